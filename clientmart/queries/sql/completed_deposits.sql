@@ -1,0 +1 @@
+SELECT * FROM fact_deposit WHERE lower(deposit_status) = 'completed'

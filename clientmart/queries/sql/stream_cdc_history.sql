@@ -1,0 +1 @@
+SELECT * FROM client_status_risk_scd
