@@ -7,40 +7,47 @@ a consumer can verify a hash without Spark.
 
 from __future__ import annotations
 
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
-_JSON_OPTIONS = """map(
-    'ignoreNullFields', 'false',
-    'writeNonAsciiCharacterAsCodePoint', 'true',
-    'timeZone', 'UTC',
-    'dateFormat', 'yyyy-MM-dd',
-    'timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ssX')"""
+from clientmart.functions.sql import literals
 
+_JSON_OPTIONS = {"writeNonAsciiCharacterAsCodePoint": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX"}
 
-def _without_exponent(number: str) -> str:
+
+def _by_json_writer(value: str) -> str:
+    options = literals(part for option in _JSON_OPTIONS.items() for part in option)
+    return f"btrim(to_json(array({value}), map({options})), '[]')"
+
+
+def _in_quotes(value: str) -> str:
+    return f"""concat('"', string({value}), '"')"""
+
+
+def _string(text: str) -> str:
+    """Most strings need only quotes. For the others, Spark's writer spells escapes in upper case and skips DEL."""
+    pieces = rf"regexp_extract_all(replace({_by_json_writer(text)}, chr(127), r'\u007f'), r'\\u....|\\.|[^\\]+', 0)"
+    escaped = rf"array_join(transform({pieces}, piece -> IF(startswith(piece, r'\u'), lower(piece), piece)), '')"
+    return rf"IF({text} NOT RLIKE r'\A[ !#-\[\]-~]*+\z', {escaped}, {_in_quotes(text)})"
+
+
+def _double(number: str) -> str:
     """The shortest text of a double. Spark switches to an exponent outside 1e-3 to 1e7."""
-    uses_exponent = f"(abs({number}) >= 1e7 OR abs({number}) < 1e-3) AND abs({number}) >= 1e-4 AND abs({number}) < 1e16"
-    padded = f"CAST(CAST({number} AS DECIMAL(38, 21)) AS STRING)"
-    return rf"IF({uses_exponent}, regexp_replace({padded}, r'(?<=\d)0+$', ''), CAST({number} AS STRING))"
+    size = f"abs({number})"
+    uses_exponent = f"({size} >= 1e7 AND {size} < 1e16) OR ({size} >= 1e-4 AND {size} < 1e-3)"
+    padded = f"string(CAST({number} AS DECIMAL(38, 21)))"
+    return rf"IF({uses_exponent}, regexp_replace({padded}, r'(?<=\d)0+\z', ''), string({number}))"
 
 
-def _with_lower_case_escapes(json: str) -> str:
-    """Spark writes ``\\u00E9`` in upper case and leaves the DEL character as it is."""
-    pieces = rf"regexp_extract_all(replace({json}, chr(127), r'\u007f'), r'\\u....|\\.|[^\\]+', 0)"
-    lowered = rf"array_join(transform({pieces}, piece -> IF(startswith(piece, r'\u'), lower(piece), piece)), '')"
-    return rf"IF(contains({json}, r'\u') OR contains({json}, chr(127)), {lowered}, {json})"
+_WRITERS = {"string": _string, "double": _double, "date": _in_quotes, "integer": "string({})".format, "long": "string({})".format}
 
 
 def canonical_json(schema: StructType) -> str:
     """The columns of ``schema`` as one canonical JSON object."""
-    doubles = [field.name for field in schema if isinstance(field.dataType, DoubleType)]
-    members = [f"'{name}', {_without_exponent(name) if name in doubles else name}" for name in sorted(schema.names)]
-    json = f"to_json(named_struct({', '.join(members)}), {_JSON_OPTIONS})"
-    if doubles:
-        # Doubles went in as text. A quote inside a value is escaped, so this pattern matches real keys only.
-        json = f"""regexp_replace({json}, '("(?:{"|".join(doubles)})":)"([^"]*)"', '$1$2')"""
-    # The one-element array names the JSON text, so that it is computed once.
-    return f"transform(array({json}), json -> {_with_lower_case_escapes('json')})[0]"
+    parts = []
+    for name in sorted(schema.names):
+        write = _WRITERS.get(schema[name].dataType.typeName(), _by_json_writer)
+        parts += [f"""'{"," if parts else "{"}"{name}":'""", f"coalesce({write(name)}, 'null')"]
+    return f"concat({', '.join(parts)}, '}}')"
 
 
 def row_hash(schema: StructType) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from clientmart.sources.warehouse import Draft
+from clientmart.sources.warehouse import Draft, Written
 
 _OUTDATED = "outdated_tables"
 
@@ -19,7 +19,7 @@ def _backlog_of(table: str) -> str:
     return f"backlog_of_{table}"
 
 
-def add(draft: Draft, table: str, changes: DataFrame) -> DataFrame:
+def add(draft: Draft, table: str, changes: DataFrame | Written) -> Written:
     """Note changes to a table for the stage that reads it."""
     return draft.append(_backlog_of(table), changes)
 

@@ -7,12 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from clientmart.functions.sql import named
 from clientmart.jobs import backlog
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.plans import bronze, quality
 from clientmart.runtime import concurrently
-from clientmart.sources.registry import FILE_KEY, MANIFEST, ROW_KEY, SOURCES, Source
+from clientmart.sources.registry import FILE_KEY, JSON_LINES, MANIFEST, ROW_KEY, SOURCES, Source
 from clientmart.sources.warehouse import Draft, Snapshot, Written
 
 DELIVERY_LOG = "delivery_log"
@@ -37,32 +36,41 @@ def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source
     spark, run_time = draft.spark, run.settings.run_time
     if set(sources) != set(SOURCES):
         deliveries = deliveries.where(" OR ".join(source.delivers("file_name") for source in sources))
-    routed = draft.hold(route(draft, deliveries, sources))
-    awaited = {row.source_system for row in routed.where(bronze.NEEDS_LANDING).select("source_system").distinct().collect()}
-    landing = [source for source in sources if source.system in awaited]
+    routed = draft.write(DELIVERY_LOG, route(draft, deliveries, sources), landing=_systems_where(bronze.NEEDS_LANDING))
+    landing = [source for source in sources if source.system in routed.observed["landing"]]
 
     def write_rows(source: Source) -> Written:
-        return draft.write(source.table, bronze.landed_rows(source, deliveries, routed, run_time))
+        return draft.write(source.table, bronze.landed_rows(source, deliveries, routed.rows, run_time))
 
     written = dict(zip(landing, concurrently(spark, [partial(write_rows, source) for source in landing]), strict=True))
     new_rows = {source: part.rows for source, part in written.items()}
     landed_files = bronze.rows_per_file(new_rows) if new_rows else stored_files(draft, sources).limit(0)
-    outcomes = draft.append(DELIVERY_LOG, run.stamped(bronze.delivery_outcomes(routed, landed_files), "seen_at"))
-    totals = named(rows="sum(rows_landed)", replaced="bool_or(replaced_rows)", unreadable="bool_or(action = 'unreadable')")
-    by_system = {row.source_system: row for row in outcomes.groupBy("source_system").agg(*totals).collect()}
-
-    steps = [
-        partial(draft.upsert, MANIFEST, bronze.manifest_entries(draft.read(MANIFEST), outcomes, run_time), FILE_KEY),
-        *(partial(_add_rows, draft, source, part, outcomes, by_system[source.system].replaced) for source, part in written.items()),
-        *(partial(_log_corrupt_lines, draft, run, rows) for rows in new_rows.values() if "is_corrupt" in rows.columns),
-    ]
-    if any(row.unreadable for row in by_system.values()):
+    log = draft.write(
+        DELIVERY_LOG,
+        run.stamped(bronze.delivery_outcomes(routed.rows, landed_files), "seen_at"),
+        replacing=_systems_where("replaced_rows"),
+        unreadable=_systems_where("action = 'unreadable'"),
+    )
+    outcomes = draft.append(DELIVERY_LOG, log).rows
+
+    entries = bronze.manifest_entries(draft.read(MANIFEST), outcomes, run_time)
+    steps = [partial(draft.upsert, MANIFEST, entries, FILE_KEY)]
+    for source, part in written.items():
+        steps.append(partial(_add_rows, draft, source, part, outcomes, source.system in log.observed["replacing"]))
+        if source.file_format == JSON_LINES:
+            broken = part.rows.where("is_corrupt").select(*ROW_KEY)
+            steps.append(partial(draft.append, CORRUPT_LINES, run.stamped(broken, "detected_at")))
+    if log.observed["unreadable"]:
         steps.append(partial(run.log_findings, draft, quality.unreadable_file_findings(outcomes)))
     concurrently(spark, steps)
-    rows_landed = sum(row.rows for row in by_system.values())
+    rows_landed = sum(part.row_count for part in written.values())
     return RowCounts(rows_read=rows_landed, rows_loaded=rows_landed)
 
 
+def _systems_where(condition: str) -> str:
+    return f"collect_set(IF({condition}, source_system, NULL))"
+
+
 def _add_rows(draft: Draft, source: Source, rows: Written, outcomes: DataFrame, replaces_rows: bool) -> None:
     files = outcomes.where(f"source_system = '{source.system}' AND {bronze.NEEDS_LANDING}")
     if replaces_rows:
@@ -70,7 +78,3 @@ def _add_rows(draft: Draft, source: Source, rows: Written, outcomes: DataFrame,
     else:
         draft.append(source.table, rows)
     backlog.add(draft, source.table, files.select(*FILE_KEY, "replaced_rows"))
-
-
-def _log_corrupt_lines(draft: Draft, run: Run, rows: DataFrame) -> None:
-    draft.append(CORRUPT_LINES, run.stamped(rows.where("is_corrupt").select(*ROW_KEY), "detected_at"))

@@ -7,9 +7,8 @@ from clientmart.jobs.gold import GOLD_CLIENTS
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.changes import compare
 from clientmart.operators.joins import having_keys
-from clientmart.operators.validation import verify_table
 from clientmart.plans.layers import Layers
-from clientmart.sources.warehouse import Draft, Written
+from clientmart.sources.warehouse import Draft
 
 ACTIVITY = "client_activity"
 ACTIVITY_CHANGES = "client_activity_changes"
@@ -21,7 +20,7 @@ def rebuild(draft: Draft, run: Run) -> RowCounts:
     backlog.clear(draft, GOLD_CLIENTS)
     backlog.mark_rebuilt(draft, ACTIVITY)
     activity = draft.replace(ACTIVITY, Layers(draft, run.settings).derive(ACTIVITY))
-    return RowCounts(rows_loaded=verify_table(ACTIVITY, activity, ["client_id"]))
+    return RowCounts(rows_loaded=activity.row_count)
 
 
 def update(draft: Draft, run: Run) -> RowCounts:
@@ -39,8 +38,6 @@ def update(draft: Draft, run: Run) -> RowCounts:
         .selectExpr("client_id", "coalesce(after, before) AS shown", "change_type")
         .select("client_id", "shown.*", "change_type")
     )
-    changes = draft.write(ACTIVITY_CHANGES, run.stamped(differences, "changed_at"))
-    draft.append(ACTIVITY_CHANGES, changes)
+    changes = draft.append(ACTIVITY_CHANGES, run.stamped(differences, "changed_at"))
     live = changes.rows.where("change_type != 'removed'").select(*before.columns)
-    loaded = draft.replace_keys(ACTIVITY, live, Written(changes.folder, changes.rows.select("client_id")))
-    return RowCounts(rows_loaded=verify_table(ACTIVITY, loaded, ["client_id"]))
+    return RowCounts(rows_loaded=draft.replace_keys(ACTIVITY, live, changes.only("client_id")).row_count)

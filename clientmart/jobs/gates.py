@@ -6,10 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from clientmart.functions.sql import literals, named
+from clientmart.functions.sql import literals
 from clientmart.jobs.runs import RowCounts, Run
-from clientmart.operators.frames import union_all
-from clientmart.operators.validation import DataQualityError
+from clientmart.operators.validation import fail_on_any
 from clientmart.plans import quality
 from clientmart.plans.entities import ENTITIES, SEQUENCE_UNIQUENESS, VALUE_VALIDITY, VENDOR_DEPOSIT, Entity
 from clientmart.plans.layers import Layers
@@ -19,12 +18,6 @@ from clientmart.sources.warehouse import Draft
 FILE_METRICS = "dq_file_metrics"
 
 
-def fail_on_any(offenders: DataFrame, problem: str) -> None:
-    """Raise, with an example, if there is an offending row."""
-    if example := offenders.first():
-        raise DataQualityError(f"{problem}, for example {example.asDict()}.")
-
-
 def enforce_strictness(rejected: DataFrame, settings: Settings) -> None:
     """In strict mode, stop at an invalid value or a repeated sequence number instead of quarantining the row."""
     if settings.strict:
@@ -42,28 +35,29 @@ def measure_files(draft: Draft, run: Run, layers: Layers, entities: Sequence[Ent
     """Store each file's metrics and total them. If the gate is on, stop at a file with too many missing keys."""
     rows_read = {entity: layers.rows_read(entity) for entity in entities}
     per_file = quality.file_metrics(rows_read, rejected, run.settings.null_key_percent)
-    per_file = draft.append(FILE_METRICS, run.stamped(per_file, "measured_at"))
+    totals = {name: f"coalesce(sum({name}), 0)" for name in ("rows_read", "rows_quarantined")}
+    written = draft.append(FILE_METRICS, draft.write(FILE_METRICS, run.stamped(per_file, "measured_at"), **totals))
     if run.settings.enforce_null_key_gate:
-        failed = per_file.where("NOT passed").select("source_file_name", "null_key_rows", "rows_read")
+        failed = written.rows.where("NOT passed").select("source_file_name", "null_key_rows", "rows_read")
         fail_on_any(failed, "A file has too many rows without a key")
-    blocked = [quality.blocked_files(layers["vendor_headers"])] if VENDOR_DEPOSIT in entities else []
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("rows_read", "rows_loaded", "rows_quarantined")}
-    return RowCounts(**union_all([per_file, *blocked]).agg(*named(**totals)).first().asDict())
+    read, quarantined = (written.observed[name] for name in totals)
+    blocked = quality.blocked_files(layers["vendor_headers"]).count() if VENDOR_DEPOSIT in entities else 0
+    return RowCounts(read, read - quarantined, quarantined + blocked)
 
 
 def check_files(draft: Draft, run: Run) -> RowCounts:
     """Measure every file in bronze against the gate on missing keys, without building silver."""
-    layers = Layers(draft, run.settings).keep("known_clients")
-    return measure_files(draft, run, layers, ENTITIES, layers.derive("silver_quarantine"))
+    layers = Layers(draft, run.settings).keep_rejections()
+    return measure_files(draft, run, layers, ENTITIES, layers["silver_quarantine"])
 
 
 def check_vendor_headers(draft: Draft, run: Run) -> RowCounts:
     """Log a finding for every vendor file that is blocked or needs the alias."""
     findings = quality.header_findings(Layers(draft, run.settings)["vendor_headers"])
-    return RowCounts(rows_loaded=run.log_findings(draft, findings).count())
+    return RowCounts(rows_loaded=run.log_findings(draft, findings).row_count)
 
 
 def log_current_findings(draft: Draft, run: Run) -> RowCounts:
     """Log the findings of the silver checks and the change log, without building any table."""
-    findings = Layers(draft, run.settings).keep("known_clients")["current_findings"]
-    return RowCounts(rows_loaded=run.log_findings(draft, findings).count())
+    findings = Layers(draft, run.settings).keep_rejections()["current_findings"]
+    return RowCounts(rows_loaded=run.log_findings(draft, findings).row_count)

@@ -12,13 +12,13 @@ from clientmart.jobs import backlog
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.frames import union_all
 from clientmart.operators.joins import having_keys
-from clientmart.operators.validation import DataQualityError, verify_table
+from clientmart.operators.validation import fail_on_any, verify_table
 from clientmart.plans import quality
 from clientmart.plans.entities import CHANGE, DEPOSIT, PROFILE, SIGNUP, TRADE, VENDOR_DEPOSIT, Entity
-from clientmart.plans.gold import TABLE_KEYS
+from clientmart.plans.gold import TABLE_KEYS, vendor_reconciliation
 from clientmart.plans.layers import Layers
 from clientmart.runtime import concurrently
-from clientmart.sources.warehouse import Draft
+from clientmart.sources.warehouse import Draft, Written
 
 GOLD_TABLES = tuple(TABLE_KEYS)
 CLIENT_TABLES = ("dim_client_current", "dim_client_status_risk_scd", "fact_client_balance_history")
@@ -27,13 +27,60 @@ RECONCILIATION = "fact_vendor_deposit_reconciliation"
 # The name under which the clients with changed gold rows are noted for the curated stage.
 GOLD_CLIENTS = "gold_clients"
 
-# The rows read by the stage are the silver rows that each fact takes in, so vendor deposits count twice.
-_FACT_INPUTS = {
-    "fact_signup": (SIGNUP,),
-    "fact_deposit": (DEPOSIT, VENDOR_DEPOSIT),
-    "fact_trade": (TRADE,),
-    RECONCILIATION: (VENDOR_DEPOSIT,),
-}
+
+@dataclass(frozen=True)
+class _Build:
+    """Gold tables to be derived from ``layers``: whole, or just the rows of ``keys`` if silver was cut to those."""
+
+    draft: Draft
+    run: Run
+    tables: tuple[str, ...]
+    layers: Layers
+    keys: Written | None = None
+    new_events: DataFrame | None = None
+
+    def store(self, table: str, rows: DataFrame | None = None) -> Written:
+        """Write a table, derived as usual unless ``rows`` are given, and verify its key."""
+        rows = self.layers.derive(table) if rows is None else rows
+        written = self.draft.replace_keys(table, rows, self.keys) if self.keys else self.draft.replace(table, rows)
+        verify_table(table, written.rows, TABLE_KEYS[table])
+        return written
+
+
+def _build_clients(build: _Build) -> RowCounts:
+    layers = build.layers
+    if len(build.tables) > 1:
+        layers.keep(SIGNUP.table, PROFILE.table, CHANGE.table)
+    elif "fact_signup" not in build.tables:
+        layers.keep(CHANGE.table)
+
+    def log_findings() -> None:
+        events = build.new_events if build.keys else layers[CHANGE.table]
+        if "dim_client_current" in build.tables and events is not None:
+            build.run.log_findings(build.draft, quality.change_log_findings(events, layers["known_clients"]))
+
+    _, *written = concurrently(build.draft.spark, [log_findings, *(partial(build.store, table) for table in build.tables)])
+    counts = {table: part.row_count for table, part in zip(build.tables, written, strict=True)}
+    return RowCounts(rows_read=counts.get("fact_signup", 0), rows_loaded=sum(counts.values()))
+
+
+def _build_deposits(build: _Build) -> RowCounts:
+    """Vendor deposits are read, and counted as read, twice: into the facts and into the reconciliation."""
+    draft, run, layers = build.draft, build.run, build.layers.keep(DEPOSIT.table, VENDOR_DEPOSIT.table)
+    findings = quality.shared_deposit_id_findings(layers[DEPOSIT.table], layers[VENDOR_DEPOSIT.table])
+    facts, shared = concurrently(draft.spark, [partial(build.store, "fact_deposit"), partial(run.log_findings, draft, findings)])
+    if run.settings.strict:
+        fail_on_any(shared.rows.select("business_key", "source_file_name"), "Both deposit sources hold the same id")
+    reconciled = 0
+    if RECONCILIATION in build.tables:
+        rows = vendor_reconciliation(layers[VENDOR_DEPOSIT.table], facts.rows)
+        reconciled = build.store(RECONCILIATION, run.stamped(rows, "reconciled_at", "reconciliation_run_id")).row_count
+    return RowCounts(facts.row_count + shared.row_count + reconciled, facts.row_count + reconciled)
+
+
+def _build_trades(build: _Build) -> RowCounts:
+    trades = build.store("fact_trade").row_count
+    return RowCounts(rows_read=trades, rows_loaded=trades)
 
 
 @dataclass(frozen=True)
@@ -43,18 +90,19 @@ class _Subject:
     key: str
     entities: tuple[Entity, ...]
     tables: tuple[str, ...]
+    build: Callable[[_Build], RowCounts]
 
 
 _SUBJECTS = (
-    _Subject("client_id", (SIGNUP, PROFILE, CHANGE), (*CLIENT_TABLES, "fact_signup")),
-    _Subject("deposit_id", (DEPOSIT, VENDOR_DEPOSIT), ("fact_deposit", RECONCILIATION)),
-    _Subject("trade_id", (TRADE,), ("fact_trade",)),
+    _Subject("client_id", (SIGNUP, PROFILE, CHANGE), (*CLIENT_TABLES, "fact_signup"), _build_clients),
+    _Subject("deposit_id", (DEPOSIT, VENDOR_DEPOSIT), ("fact_deposit", RECONCILIATION), _build_deposits),
+    _Subject("trade_id", (TRADE,), ("fact_trade",), _build_trades),
 )
 
 
 def rebuild(draft: Draft, run: Run, tables: Sequence[str] = GOLD_TABLES) -> RowCounts:
     """Replace gold tables from all of silver, verifying their keys before anything is published."""
-    return _build(draft, run, rebuilt=_subjects(draft, tables), refreshed=[])
+    return _build_subjects(draft, run, rebuilt=_subjects(draft, tables), refreshed=[])
 
 
 def update(draft: Draft, run: Run, tables: Sequence[str] = GOLD_TABLES) -> RowCounts:
@@ -64,7 +112,7 @@ def update(draft: Draft, run: Run, tables: Sequence[str] = GOLD_TABLES) -> RowCo
     """
     subjects = _subjects(draft, tables)
     rebuilt = [subject for subject in subjects if any(backlog.needs_rebuild(draft, table) for table in subject.tables)]
-    return _build(draft, run, rebuilt, refreshed=[subject for subject in subjects if subject not in rebuilt])
+    return _build_subjects(draft, run, rebuilt, refreshed=[subject for subject in subjects if subject not in rebuilt])
 
 
 def _subjects(draft: Draft, tables: Sequence[str]) -> list[_Subject]:
@@ -76,7 +124,7 @@ def _subjects(draft: Draft, tables: Sequence[str]) -> list[_Subject]:
     ]
 
 
-def _build(draft: Draft, run: Run, rebuilt: Sequence[_Subject], refreshed: Sequence[_Subject]) -> RowCounts:
+def _build_subjects(draft: Draft, run: Run, rebuilt: Sequence[_Subject], refreshed: Sequence[_Subject]) -> RowCounts:
     for subject in rebuilt:
         backlog.mark_rebuilt(draft, *subject.tables)
         backlog.mark_outdated(draft, "client_activity")
@@ -89,9 +137,7 @@ def _build(draft: Draft, run: Run, rebuilt: Sequence[_Subject], refreshed: Seque
 def _rebuild_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
     for entity in subject.entities:
         backlog.clear(draft, entity.table)
-    layers = Layers(draft, run.settings).keep(*(entity.table for entity in subject.entities))
-    inputs = {entity.table: layers[entity.table] for entity in subject.entities}
-    return _write_subject(draft, run, subject, inputs, inputs.get(CHANGE.table), draft.replace)
+    return subject.build(_Build(draft, run, subject.tables, Layers(draft, run.settings)))
 
 
 def _refresh_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
@@ -101,61 +147,13 @@ def _refresh_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
     owners = [rows.selectExpr("explode(client_ids) AS client_id") for rows in changes.values()]
     touched = owners if subject.key == "client_id" else [rows.select(subject.key) for rows in changes.values()]
     keys = draft.write(subject.tables[0], union_all(touched).distinct())
-    slices = [partial(draft.hold, having_keys(draft.read(entity.table), keys.rows)) for entity in subject.entities]
-    inputs = dict(zip((entity.table for entity in subject.entities), concurrently(draft.spark, slices), strict=True))
-    new_events = having_keys(inputs[CHANGE.table], changes[CHANGE].select("lsn")) if CHANGE in changes else None
+    slices = {entity.table: having_keys(draft.read(entity.table), keys.rows) for entity in subject.entities}
+    layers = Layers(draft, run.settings, slices).keep(*slices)
+    new_events = having_keys(layers[CHANGE.table], changes[CHANGE].select("lsn")) if CHANGE in changes else None
 
     # An unchanged vendor deposit still leaves or enters the facts when the baseline claims or frees its id.
-    affected = union_all([*owners, *(rows.select("client_id") for rows in inputs.values())]).distinct()
-    counts, _ = concurrently(
-        draft.spark,
-        [
-            partial(_write_subject, draft, run, subject, inputs, new_events, partial(draft.replace_keys, keys=keys)),
-            partial(backlog.add, draft, GOLD_CLIENTS, affected),
-        ],
-    )
+    clients = union_all([*owners, *(layers[table].select("client_id") for table in slices)]).distinct()
+    build = partial(subject.build, _Build(draft, run, subject.tables, layers, keys, new_events))
+    note_clients = partial(backlog.add, draft, GOLD_CLIENTS, keys if subject.key == "client_id" else clients)
+    counts, _ = concurrently(draft.spark, [build, note_clients])
     return counts
-
-
-def _write_subject(
-    draft: Draft,
-    run: Run,
-    subject: _Subject,
-    inputs: dict[str, DataFrame],
-    new_events: DataFrame | None,
-    store: Callable[[str, DataFrame], DataFrame],
-) -> RowCounts:
-    """Derive the subject's tables from the silver ``inputs``, store and verify them, and log what stands out."""
-    layers = Layers(draft, run.settings, inputs)
-    if len(set(subject.tables) & set(CLIENT_TABLES)) > 1:
-        layers.keep("client_base_state")
-
-    def write(table: str, rows: DataFrame) -> int:
-        return verify_table(table, store(table, rows), TABLE_KEYS[table])
-
-    def write_derived(table: str) -> int:
-        return write(table, layers.derive(table))
-
-    def write_deposits() -> int:
-        facts = store("fact_deposit", layers.derive("fact_deposit"))
-        steps = [partial(verify_table, "fact_deposit", facts, TABLE_KEYS["fact_deposit"])]
-        if RECONCILIATION in subject.tables:
-            reconciled = Layers(draft, run.settings, {**inputs, "fact_deposit": facts}).derive(RECONCILIATION)
-            steps.append(partial(write, RECONCILIATION, run.stamped(reconciled, "reconciled_at", "reconciliation_run_id")))
-        return sum(concurrently(draft.spark, steps))
-
-    def log_findings() -> None:
-        if "dim_client_current" in subject.tables and new_events is not None:
-            run.log_findings(draft, quality.change_log_findings(new_events, inputs[SIGNUP.table]))
-        if DEPOSIT in subject.entities:
-            shared = run.log_findings(draft, quality.shared_deposit_id_findings(inputs[DEPOSIT.table], inputs[VENDOR_DEPOSIT.table]))
-            if run.settings.strict and (example := shared.first()):
-                raise DataQualityError(f"Both deposit sources hold the same id, for example {example.business_key}.")
-
-    def count_inputs() -> int:
-        read = [inputs[entity.table].select() for table in subject.tables for entity in _FACT_INPUTS.get(table, ())]
-        return union_all(read).count() if read else 0
-
-    writes = [write_deposits] if DEPOSIT in subject.entities else [partial(write_derived, table) for table in subject.tables]
-    _, rows_read, *rows_loaded = concurrently(draft.spark, [log_findings, count_inputs, *writes])
-    return RowCounts(rows_read, sum(rows_loaded))

@@ -33,45 +33,40 @@ def _breaches(draft: Draft, run: Run) -> DataFrame:
 
 def record_sla_breaches(draft: Draft, run: Run) -> RowCounts:
     """Append the vendor files that are missing or came late, by the delivery calendar."""
-    return RowCounts(rows_loaded=draft.append(SLA_BREACHES, run.stamped(_breaches(draft, run), "detected_at")).count())
+    return RowCounts(rows_loaded=draft.append(SLA_BREACHES, run.stamped(_breaches(draft, run), "detected_at")).row_count)
 
 
 def publish_alerts(draft: Draft, run: Run) -> RowCounts:
     """Replace the list of open alerts, for a notifier to pick up."""
-    alerts = quality.alerts(Layers(draft, run.settings)["current_findings"], _breaches(draft, run))
-    return RowCounts(rows_loaded=draft.replace(ALERTS, run.stamped(alerts, "raised_at")).count())
+    alerts = quality.alerts(Layers(draft, run.settings).keep_rejections()["current_findings"], _breaches(draft, run))
+    return RowCounts(rows_loaded=draft.replace(ALERTS, run.stamped(alerts, "raised_at")).row_count)
 
 
 def track_late_members(draft: Draft, run: Run) -> RowCounts:
     """Store who is waiting for a signup as temporary members, and log those whose wait has expired."""
     referring = [draft.read(entity.source.table) for entity in (*members.PROVISIONAL_FACTS, CHANGE)]
     late = draft.replace(LATE_MEMBERS, members.lifecycle(draft.read(SIGNUP.source.table), referring, run.settings))
-    count, *_ = concurrently(
-        draft.spark,
-        [
-            late.count,
-            partial(draft.replace, TEMPORARY_MEMBERS, members.temporary_members(late)),
-            partial(run.log_findings, draft, quality.expired_member_findings(late)),
-        ],
-    )
-    return RowCounts(rows_loaded=count)
+    store_waiting = partial(draft.replace, TEMPORARY_MEMBERS, members.temporary_members(late.rows))
+    log_expired = partial(run.log_findings, draft, quality.expired_member_findings(late.rows))
+    concurrently(draft.spark, [store_waiting, log_expired])
+    return RowCounts(rows_loaded=late.row_count)
 
 
 def admit_provisional_facts(draft: Draft, run: Run) -> RowCounts:
     """Store the facts of temporary members, and quarantine those of expired ones. Follows ``track_late_members``."""
     layers = Layers(draft, run.settings)
-    late, known = draft.read(LATE_MEMBERS), layers["known_clients"]
-    entities = list(members.PROVISIONAL_FACTS)
-    holds = [partial(draft.hold, members.contested_rows(entity, layers.rows_read(entity), late)) for entity in entities]
-    slices = list(zip(entities, concurrently(draft.spark, holds), strict=True))
+    late, entities = draft.read(LATE_MEMBERS), members.PROVISIONAL_FACTS
+    contested = [members.contested_rows(entity, layers.rows_read(entity), late) for entity in entities]
+    known, *held = concurrently(draft.spark, [partial(draft.hold, rows) for rows in (layers["known_clients"], *contested)])
+    slices = list(zip(entities, held, strict=True))
 
     def admit() -> int:
         facts = union_all(members.provisional_facts(entity, rows, known, late, run.settings) for entity, rows in slices)
-        return draft.replace(PROVISIONAL_FACTS, facts).count()
+        return draft.replace(PROVISIONAL_FACTS, facts).row_count
 
     def expire() -> int:
         facts = union_all(members.expired_facts(entity, rows, known, late) for entity, rows in slices)
-        return draft.replace(EXPIRED_FACTS, run.stamped(facts, "quarantined_at")).count()
+        return draft.replace(EXPIRED_FACTS, run.stamped(facts, "quarantined_at")).row_count
 
     admitted, expired = concurrently(draft.spark, [admit, expire])
     return RowCounts(admitted + expired, admitted, expired)
@@ -87,8 +82,8 @@ def backfill_vendor_totals(draft: Draft, run: Run) -> RowCounts:
     deposits = Layers(draft, run.settings)[VENDOR_DEPOSIT.table]
     load_date = last_vendor_load_date(draft)
     if VENDOR_TOTALS not in draft or load_date is None:
-        return RowCounts(rows_loaded=draft.replace(VENDOR_TOTALS, vendor.daily_totals(deposits)).count())
+        return RowCounts(rows_loaded=draft.replace(VENDOR_TOTALS, vendor.daily_totals(deposits)).row_count)
     in_lookback = f"deposit_date >= {literal(load_date - timedelta(run.settings.lookback_days))}"
     closed = draft.read(VENDOR_TOTALS).where(f"NOT {in_lookback}")
     totals = draft.replace(VENDOR_TOTALS, closed.unionByName(vendor.daily_totals(deposits.where(in_lookback))))
-    return RowCounts(rows_loaded=totals.where(in_lookback).count())
+    return RowCounts(rows_loaded=totals.row_count)

@@ -15,7 +15,7 @@ from clientmart.functions.sql import literal
 from clientmart.operators.ranking import last_per_key
 from clientmart.settings import Settings, utc_now
 from clientmart.sources.files import Journal
-from clientmart.sources.warehouse import Draft, Warehouse
+from clientmart.sources.warehouse import Draft, Warehouse, Written
 
 FINDINGS_LOG = "dq_failures"
 
@@ -91,7 +91,7 @@ class Run:
         """The rows with this run's id and time."""
         return rows.selectExpr(f"'{self.run_id}' AS {id_column}", "*", f"{literal(self.settings.run_time)} AS {time_column}")
 
-    def log_findings(self, draft: Draft, findings: DataFrame) -> DataFrame:
+    def log_findings(self, draft: Draft, findings: DataFrame) -> Written:
         """Append findings to the log that all runs share."""
         return draft.append(FINDINGS_LOG, self.stamped(findings, "detected_at"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,34 +39,36 @@ def rebuild(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Ro
     if any(entity.needs_known_client for entity in entities):
         layers.keep("known_clients")
 
-    def write_table(entity: Entity) -> None:
-        table = draft.replace(entity.table, silver.with_row_hash(entity, layers.derive(entity.table), run.settings))
-        verify_table(entity.table, table, [entity.key], entity.required)
+    def write_table(entity: Entity) -> int | None:
+        rows = silver.with_row_hash(entity, layers.derive(entity.table), run.settings)
+        table = draft.write(entity.table, rows, max_lsn="max(lsn)" if entity is CHANGE else "NULL")
+        verify_table(entity.table, draft.replace(entity.table, table).rows, [entity.key], entity.required)
+        return table.observed["max_lsn"]
 
     def account() -> RowCounts:
-        rejected = _rebuild_rejected(draft, run, layers, entities)
+        rejected = union_all(part.rows for part in _rebuild_rejected(draft, run, layers, entities))
         return _account(draft, run, layers, entities, rejected, newly_rejected=rejected)
 
-    counts, *_ = concurrently(draft.spark, [account, *(partial(write_table, entity) for entity in entities)])
-    return _with_max_lsn(draft, counts) if CHANGE in entities else counts
+    counts, *lsns = concurrently(draft.spark, [account, *(partial(write_table, entity) for entity in entities)])
+    return replace(counts, max_lsn_applied=dict(zip(entities, lsns, strict=True)).get(CHANGE))
 
 
 def rebuild_quarantine(draft: Draft, run: Run) -> RowCounts:
     """Replace only the quarantine, to see what a rebuild would reject."""
     layers = Layers(draft, run.settings).keep("known_clients")
-    return RowCounts(rows_quarantined=_rebuild_rejected(draft, run, layers, ENTITIES).count())
+    return RowCounts(rows_quarantined=sum(part.row_count for part in _rebuild_rejected(draft, run, layers, ENTITIES)))
 
 
-def _rebuild_rejected(draft: Draft, run: Run, layers: Layers, entities: Sequence[Entity]) -> DataFrame:
+def _rebuild_rejected(draft: Draft, run: Run, layers: Layers, entities: Sequence[Entity]) -> list[Written]:
     if QUARANTINE in draft and set(entities) != set(ENTITIES):
         draft.replace(QUARANTINE, draft.read(QUARANTINE).where(f"NOT {_is_one_of(entities)}"))
     else:
         draft.drop(QUARANTINE)
 
-    def write(entity: Entity) -> DataFrame:
+    def write(entity: Entity) -> Written:
         return draft.append(QUARANTINE, _quarantined(run, layers.rejected(entity)))
 
-    return union_all(concurrently(draft.spark, [partial(write, entity) for entity in entities]))
+    return concurrently(draft.spark, [partial(write, entity) for entity in entities])
 
 
 def update(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> RowCounts:
@@ -149,11 +151,11 @@ def _replace_accepted(draft: Draft, run: Run, piece: _Slice) -> DataFrame:
     entity, settings = piece.entity, run.settings
     before = having_keys(draft.read(entity.table), piece.keys.rows)
     accepted = silver.accepted(entity, piece.rows, Layers(draft, settings).known_clients_for(entity), settings)
-    after = draft.replace_keys(entity.table, silver.with_row_hash(entity, accepted, settings), piece.keys)
+    after = draft.replace_keys(entity.table, silver.with_row_hash(entity, accepted, settings), piece.keys).rows
     states = (rows.selectExpr("*", "client_id AS owner") for rows in (before, after))
     changes = compare(*states, [entity.key]).where("change_type != 'unchanged'")
     clients = "array_compact(array(before.owner, after.owner)) AS client_ids"
-    return backlog.add(draft, entity.table, changes.selectExpr(entity.key, "change_type", clients))
+    return backlog.add(draft, entity.table, changes.selectExpr(entity.key, "change_type", clients)).rows
 
 
 def _replace_rejected(draft: Draft, run: Run, slices: Sequence[_Slice], arrivals: Mapping[Entity, Arrival]) -> RowCounts:
@@ -167,7 +169,7 @@ def _replace_rejected(draft: Draft, run: Run, slices: Sequence[_Slice], arrivals
         lapsed += arrival.replaced(stored.where(_is_one_of([entity])))
     verdicts = union_all(silver.rejected(piece.entity, piece.rows, new.known_clients_for(piece.entity)) for piece in slices)
     writes = [_quarantined(run, verdicts), union_all(lapsed).select(*_QUARANTINE_KEY)]
-    rejected = draft.replace_keys(QUARANTINE, *concurrently(draft.spark, [partial(draft.write, QUARANTINE, rows) for rows in writes]))
+    rejected = draft.replace_keys(QUARANTINE, *concurrently(draft.spark, [partial(draft.write, QUARANTINE, rows) for rows in writes])).rows
 
     if VENDOR_DEPOSIT in arrivals:
         # Headers are reported once, when their file lands.
@@ -205,7 +207,7 @@ def _with_max_lsn(draft: Draft, counts: RowCounts) -> RowCounts:
     if CHANGE.table not in draft:
         return counts
     (max_lsn,) = draft.read(CHANGE.table).selectExpr("max(lsn)").first()
-    return RowCounts(counts.rows_read, counts.rows_loaded, counts.rows_quarantined, max_lsn)
+    return replace(counts, max_lsn_applied=max_lsn)
 
 
 def _depends_on_signups(draft: Draft, entity: Entity) -> bool:

@@ -15,17 +15,26 @@ from clientmart.operators.sequences import Sequences, following, max_before, pre
 
 
 def build_history(
-    events: DataFrame, key: str, sequence: str, time: str, attributes: Sequence[str], name_changes: bool = False
+    events: DataFrame,
+    key: str,
+    sequence: str,
+    time: str,
+    attributes: Sequence[str],
+    starts: DataFrame | None = None,
+    name_changes: bool = False,
 ) -> DataFrame:
     """One row per key and version: every event that changes an attribute opens the next version.
 
-    A starting state is an event with a null ``sequence``. The result has the key, ``version_no``, the opening
+    ``starts`` holds each key's state before its first event. The result has the key, ``version_no``, the opening
     event's sequence number, the attributes in force, ``effective_from``, ``effective_to`` (the next version's
     start) and ``is_current``. With ``name_changes``, ``changed_attributes`` lists what the version changed.
     """
     changed = {name: f"({name} IS NOT NULL AND NOT {name} <=> _before_{name})" for name in attributes}
+    timeline = events.selectExpr(key, sequence, time, *attributes)
+    if starts is not None:
+        timeline = timeline.union(starts.selectExpr(key, "NULL", time, *attributes))
     versions = (
-        Sequences.of(events.selectExpr(key, sequence, time, *attributes), [key], [sequence])
+        Sequences.of(timeline, [key], [sequence], bulk=events)
         .with_running(**{f"_before_{name}": previous(name) for name in attributes})
         .where(" OR ".join(changed.values()))
         .with_running(_earlier_versions=sum_before("1"), effective_to=following(time))

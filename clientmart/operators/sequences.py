@@ -86,24 +86,28 @@ class Sequences:
     is_cut: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], bulk: DataFrame | None = None) -> Sequences:
         """Count the keys of ``rows`` (a Spark job) and cut those that are too long for one task.
 
-        ``order`` must be unique within a key. Its first column is a number or a time; null sorts first.
+        ``order`` must be unique within a key. Its first column is a number or a time; null sorts first. If most
+        rows come from a table that is cheaper to read, pass it as ``bulk`` to be counted in their place.
         """
+        bulk = rows if bulk is None else bulk
         limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(_DEFAULT_MAX_WINDOW_ROWS)))
         key_hash = f"xxhash64({', '.join(keys)})"
-        lengths = rows.groupBy(*named(key_hash=key_hash)).count()
+        lengths = bulk.groupBy(*named(key_hash=key_hash)).count()
         long_keys = lengths.where(f"count > {limit}").orderBy("count", ascending=False).take(_MAX_CUT_KEYS)
         if not long_keys:
             return cls(rows, keys, order, is_cut=False)
 
         is_long = f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in long_keys)})"
         blocks = min(max(math.ceil(sum(key["count"] for key in long_keys) / limit), _MIN_BLOCKS), _MAX_BLOCKS)
-        placed = rows.selectExpr("*", f"coalesce(CAST({order[0]} AS DOUBLE), -1e300) AS _place")
-        cuts = placed.where(is_long).approxQuantile("_place", [n / blocks for n in range(1, blocks)], 0.1 / blocks)
+        place = f"coalesce(CAST({order[0]} AS DOUBLE), -1e300) AS _place"
+        quantiles = [block / blocks for block in range(1, blocks)]
+        cuts = bulk.where(is_long).selectExpr(place).approxQuantile("_place", quantiles, 0.1 / blocks)
         cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_place", outputCol="_bucket")
-        cut = cutter.transform(placed).selectExpr(*rows.columns, f"IF({is_long}, int(_bucket), -1) AS _block")
+        placed = cutter.transform(rows.selectExpr("*", place))
+        cut = placed.selectExpr(*rows.columns, f"IF({is_long}, int(_bucket), -1) AS _block")
         return cls(cut, keys, order, is_cut=True)
 
     @property

@@ -71,15 +71,14 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check], key: str, order: Sequ
     )
 
 
-def verify_table(name: str, rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> int:
-    """Raise unless the key is unique and the key and ``required`` columns are filled. Returns the row count."""
+def fail_on_any(offenders: DataFrame, problem: str) -> None:
+    """Raise, with an example, if there is an offending row."""
+    if example := offenders.first():
+        raise DataQualityError(f"{problem}, for example {example.asDict()}.")
+
+
+def verify_table(name: str, rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> None:
+    """Raise unless the key is unique, and the key and the ``required`` columns are filled."""
     has_gap = " OR ".join(f"{column} IS NULL" for column in (*key, *required))
-    found = (
-        rows.groupBy(*key)
-        .agg(*named(copies="count(*)", gaps=f"count_if({has_gap})"))
-        .selectExpr("coalesce(sum(copies), 0) AS row_count", "count_if(copies > 1) AS repeats", "sum(gaps) AS gaps")
-        .first()
-    )
-    if found.repeats or found.gaps:
-        raise DataQualityError(f"{name} has {found.repeats} repeated keys and {found.gaps} incomplete rows.")
-    return found.row_count
+    keys = rows.groupBy(*key).agg(*named(copies="count(*)", incomplete=f"count_if({has_gap})"))
+    fail_on_any(keys.where("copies > 1 OR incomplete > 0"), f"{name} has a repeated key or an incomplete row")

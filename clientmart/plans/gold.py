@@ -13,6 +13,7 @@ from clientmart.functions.text import or_unknown
 from clientmart.operators.frames import union_all
 from clientmart.operators.history import build_history, latest_state
 from clientmart.operators.ranking import first_per_key
+from clientmart.settings import Settings
 from clientmart.sources.registry import BASELINE_DEPOSITS, VENDOR_DEPOSITS
 
 # Each gold table with its key.
@@ -103,12 +104,12 @@ def vendor_reconciliation(vendor: DataFrame, deposits: DataFrame) -> DataFrame:
     )
 
 
-def base_state(signups: DataFrame, profiles: DataFrame, events: DataFrame, run_time: datetime) -> DataFrame:
-    """Each client's state before any change event. Clients known only from events are inferred members."""
+def _base_state_of(signups: DataFrame, profiles: DataFrame, changed_clients: DataFrame, run_time: datetime) -> DataFrame:
+    """The base state of all signed-up and all changed clients, followed by the other columns of ``changed_clients``."""
     status_from_kyc = case({f"lower(kyc_status) = '{kyc}'": literal(status) for kyc, status in STATUS_BY_KYC.items()})
     return (
-        signups.join(profiles.select("client_id", "risk_category", "account_status", "account_balance_usd"), "client_id", "left")
-        .join(events.select("client_id").distinct(), "client_id", "full")
+        signups.join(profiles, "client_id", "left")
+        .join(changed_clients, "client_id", "full")
         .selectExpr(
             "client_id",
             "signup_date",
@@ -117,10 +118,16 @@ def base_state(signups: DataFrame, profiles: DataFrame, events: DataFrame, run_t
             f"{or_unknown('account_status', status_from_kyc)} AS account_status",
             "coalesce(account_balance_usd, 0) AS account_balance_usd",
             f"coalesce({start_of_day('signup_date')}, {literal(run_time)}) AS effective_from",
+            *(name for name in changed_clients.columns if name != "client_id"),
         )
     )
 
 
+def base_state(signups: DataFrame, profiles: DataFrame, events: DataFrame, run_time: datetime) -> DataFrame:
+    """Each client's state before any change event. Clients known only from events are inferred members."""
+    return _base_state_of(signups, profiles, events.select("client_id").distinct(), run_time)
+
+
 def _as_changes(events: DataFrame, carry_balance: bool) -> DataFrame:
     """Events as attribute values, null for unchanged. Every event sets ``is_deleted``, so a later one revives."""
     balance = "IF(states_balance, account_balance_usd, NULL)" if carry_balance else "account_balance_usd"
@@ -135,13 +142,10 @@ def _as_changes(events: DataFrame, carry_balance: bool) -> DataFrame:
     )
 
 
-def _timeline(base: DataFrame, events: DataFrame, carry_balance: bool) -> DataFrame:
-    return union_all([base.selectExpr("*", "0 AS is_deleted"), _as_changes(events, carry_balance)])
-
-
 def status_history(base: DataFrame, events: DataFrame) -> DataFrame:
     """The type 2 history of risk category, account status and deletion."""
-    return build_history(_timeline(base, events, False), "client_id", "lsn", "effective_from", _STATUS_ATTRIBUTES).selectExpr(
+    changes, starts = _as_changes(events, carry_balance=False), base.selectExpr("*", "0 AS is_deleted")
+    return build_history(changes, "client_id", "lsn", "effective_from", _STATUS_ATTRIBUTES, starts).selectExpr(
         "client_id",
         "version_no",
         "risk_category",
@@ -155,30 +159,27 @@ def status_history(base: DataFrame, events: DataFrame) -> DataFrame:
 
 def balance_history(base: DataFrame, events: DataFrame, carry_balance: bool = False) -> DataFrame:
     """The history of the balance, kept apart because it changes far more often than the status."""
-    timeline = _timeline(base, events, carry_balance)
-    return build_history(timeline, "client_id", "lsn", "effective_from", ["account_balance_usd"]).drop("lsn")
+    changes = _as_changes(events, carry_balance)
+    return build_history(changes, "client_id", "lsn", "effective_from", ["account_balance_usd"], base).drop("lsn")
 
 
-def current_clients(base: DataFrame, events: DataFrame, carry_balance: bool = False) -> DataFrame:
-    """Each client's state after all its events. Deleted clients stay, flagged."""
+def current_clients(signups: DataFrame, profiles: DataFrame, events: DataFrame, settings: Settings) -> DataFrame:
+    """Each client's base state with all its events applied. Deleted clients stay, flagged."""
     attributes = [*_STATUS_ATTRIBUTES, "account_balance_usd", "effective_from"]
-    latest = latest_state(_as_changes(events, carry_balance), "client_id", "lsn", attributes)
-    return (
-        base.alias("base")
-        .join(latest.alias("latest"), "client_id", "left")
-        .selectExpr(
-            "client_id",
-            "signup_date",
-            "country",
-            "account_type",
-            "kyc_status",
-            "coalesce(latest.risk_category, base.risk_category) AS risk_category",
-            "coalesce(latest.account_status, base.account_status) AS account_status",
-            "coalesce(latest.account_balance_usd, base.account_balance_usd) AS account_balance_usd",
-            "coalesce(is_deleted, 0) AS is_deleted",
-            "coalesce(latest.effective_from, base.effective_from) AS current_effective_from",
-            "lsn AS latest_cdc_lsn",
-        )
+    latest = latest_state(_as_changes(events, settings.carry_balance), "client_id", "lsn", attributes)
+    latest = latest.selectExpr("client_id", "lsn", *(f"{name} AS latest_{name}" for name in attributes))
+    return _base_state_of(signups, profiles, latest, settings.run_time).selectExpr(
+        "client_id",
+        "signup_date",
+        "country",
+        "account_type",
+        "kyc_status",
+        "coalesce(latest_risk_category, risk_category) AS risk_category",
+        "coalesce(latest_account_status, account_status) AS account_status",
+        "coalesce(latest_account_balance_usd, account_balance_usd) AS account_balance_usd",
+        "coalesce(latest_is_deleted, 0) AS is_deleted",
+        "coalesce(latest_effective_from, effective_from) AS current_effective_from",
+        "lsn AS latest_cdc_lsn",
     )
 
 

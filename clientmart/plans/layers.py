@@ -28,6 +28,7 @@ class Layers:
         self.stored = stored
         self.settings = settings
         self._tables = dict(given or {})
+        self._on_disk = set(stored.tables) - set(self._tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -41,9 +42,18 @@ class Layers:
 
     def keep(self, *names: str) -> Layers:
         """Compute the named tables once, unless they are stored, because they will be read several times."""
-        derived = [name for name in names if name not in self.stored]
+        derived = [name for name in names if name not in self._on_disk]
         kept = concurrently(self.stored.spark, [lambda name=name: self.stored.hold(self[name]) for name in derived])
         self._tables.update(zip(derived, kept, strict=True))
+        self._on_disk.update(derived)
+        return self
+
+    def keep_rejections(self) -> Layers:
+        """Compute the quarantine once, unless it is stored, with the six sources judged side by side."""
+        if "silver_quarantine" not in self.stored:
+            self.keep("known_clients")
+            holds = [lambda entity=entity: self.stored.hold(self.rejected(entity)) for entity in ENTITIES]
+            self._tables["silver_quarantine"] = union_all(concurrently(self.stored.spark, holds))
         return self
 
     def rows_read(self, entity: Entity) -> DataFrame:
@@ -97,7 +107,7 @@ _DEFINITIONS: dict[str, Callable[[Layers], DataFrame]] = {
         t["silver_client_signup"], t["silver_client_profile"], t["silver_client_cdc"], t.settings.run_time
     ),
     "dim_client_current": lambda t: gold.current_clients(
-        t["client_base_state"], t["silver_client_cdc"], t.settings.carry_balance
+        t["silver_client_signup"], t["silver_client_profile"], t["silver_client_cdc"], t.settings
     ),
     "dim_client_status_risk_scd": lambda t: gold.status_history(t["client_base_state"], t["silver_client_cdc"]),
     "fact_client_balance_history": lambda t: gold.balance_history(

@@ -82,7 +82,7 @@ def risk_estimates(profiles: DataFrame, trades: DataFrame, held_out: str = "righ
     else:
         model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20, tol=1e-4).fit(training)
         estimated = model.transform(estimated)
-    return estimated.selectExpr("client_id", f"{categories}[label] AS known_risk", f"{categories}[int(prediction)] AS estimated_risk")
+    return estimated.selectExpr("client_id", f"get({categories}, label) AS known_risk", f"{categories}[int(prediction)] AS estimated_risk")
 
 
 def _standardized_points(activity: DataFrame) -> DataFrame | None:
@@ -114,7 +114,8 @@ def segments(activity: DataFrame, count: int = 5) -> DataFrame:
     if points is None:
         return activity.limit(0).selectExpr("client_id", "0 AS segment", "0D AS distance")
 
-    centres = KMeans(featuresCol="point", k=count, seed=1, maxIter=30, tol=0.01).fit(points).clusterCenters()
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    centres = KMeans(k=count, seed=1, maxIter=30, tol=0.01).fit(vectors).clusterCenters()
     mean = f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(SEGMENT_MEASURES)))})"
     while True:
         assigned = points.selectExpr("*", f"{_distances(centres)} AS distances").selectExpr(

@@ -32,7 +32,7 @@ def dq_findings(spark: SparkSession, data_dir: str, settings: Settings = AS_OF)
 
 def dq_summary(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """The findings counted by stage, check and severity, with the worst file of each."""
-    return quality.summary(open_layers(spark, data_dir, settings).keep("known_clients")["current_findings"])
+    return quality.summary(open_layers(spark, data_dir, settings).keep_rejections()["current_findings"])
 
 
 def dq_threshold_gate(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:

@@ -15,9 +15,10 @@ from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from clientmart.functions.sql import named
 from clientmart.operators.frames import union_all
 from clientmart.runtime import materialize, scratch_folder
 from clientmart.sources.files import Folder, Journal, TemporaryFolder
@@ -50,6 +51,16 @@ class Written:
 
     folder: str
     rows: DataFrame
+    observed: dict[str, Any]
+
+    @property
+    def row_count(self) -> int:
+        """The number of rows, as counted while they were written."""
+        return self.observed["row_count"]
+
+    def only(self, *columns: str) -> Written:
+        """The same folder, seen as just these columns."""
+        return replace(self, rows=self.rows.select(*columns))
 
 
 @cache
@@ -115,35 +126,38 @@ class Draft(Snapshot):
         super().__init__(base.spark, base.tables, base.marks)
         self.root = root
 
-    def write(self, name: str, rows: DataFrame | Written) -> Written:
-        """Write rows to a new folder below ``name`` without making them part of a table yet."""
+    def write(self, name: str, rows: DataFrame | Written, **aggregates: str) -> Written:
+        """Write rows to a new folder below ``name`` without making them part of a table yet.
+
+        The row count and any other ``aggregates`` are observed on the way, at no further pass over the data.
+        """
         if isinstance(rows, Written):
             return rows
-        folder = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        return Written(folder, self.spark.read.schema(rows.schema).parquet(folder))
+        folder, observation = f"{self.root}/tables/{name}/{uuid.uuid4().hex}", Observation()
+        rows.observe(observation, *named(row_count="count(*)", **aggregates)).write.parquet(folder)
+        return Written(folder, self.spark.read.schema(rows.schema).parquet(folder), observation.get)
 
-    def replace(self, name: str, rows: DataFrame | Written) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame | Written) -> Written:
         """Make ``rows`` the whole table. Like all changes, it returns the rows as written."""
         written = self.write(name, rows)
         self.tables[name] = Table(self._schema(name, written), (Part((written.folder,)),))
-        return written.rows
+        return written
 
-    def append(self, name: str, rows: DataFrame | Written) -> DataFrame:
+    def append(self, name: str, rows: DataFrame | Written) -> Written:
         """Add rows to a table, creating it if need be."""
         written = self.write(name, rows)
         with self._lock:
             table = self.tables.get(name) or Table(self._schema(name, written), (Part(()),))
             *earlier, last = table.parts
             self.tables[name] = replace(table, parts=(*earlier, replace(last, folders=(*last.folders, written.folder))))
-        return written.rows
+        return written
 
-    def upsert(self, name: str, rows: DataFrame | Written, key: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame | Written, key: Sequence[str]) -> Written:
         """Add rows in place of the stored rows with the same key."""
         written = self.write(name, rows)
-        return self.replace_keys(name, written, Written(written.folder, written.rows.select(*key)))
+        return self.replace_keys(name, written, written.only(*key))
 
-    def replace_keys(self, name: str, rows: DataFrame | Written, keys: DataFrame | Written) -> DataFrame:
+    def replace_keys(self, name: str, rows: DataFrame | Written, keys: DataFrame | Written) -> Written:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``. Other rows are not rewritten."""
         written = self.write(name, rows)
         if name not in self:
@@ -154,7 +168,7 @@ class Draft(Snapshot):
             self.compact(name)
             table = self.tables[name]
         self.tables[name] = Table(table.schema, (*table.parts, Part((written.folder,), hidden.folder)), key)
-        return written.rows
+        return written
 
     def compact(self, name: str) -> None:
         """Write a table afresh as one folder of evenly sized files."""

@@ -41,7 +41,7 @@ def land_deliveries(warehouse: Warehouse, inbox: str, settings: Settings, pace:
 
 def _merge_into_silver(draft: Draft, run: Run, entity: Entity, batch: DataFrame) -> RowCounts:
     """Keep the batch in bronze, where later batches find the rows that they compete with, and merge it."""
-    rows = draft.append(entity.source.table, batch)
+    rows = draft.append(entity.source.table, batch).rows
     if backlog.needs_rebuild(draft, entity.table):
         return silver.rebuild(draft, run, [entity])
     return silver.merge(draft, run, {entity: silver.Arrival(rows)})
@@ -85,12 +85,12 @@ def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
         .selectExpr("trade_id", "client_id", "trade_date", "realized_pnl_usd", "lower(status) = 'closed' AS is_closed", *LANDING_ORDER)
     )
     if COUNTED_TRADES not in draft:
-        counted = draft.replace(COUNTED_TRADES, contenders)
-        return RowCounts(rows_loaded=draft.replace(TRADE_TOTALS, curated.trade_totals(counted.where("is_closed"))).count())
+        counted = draft.replace(COUNTED_TRADES, contenders).rows
+        return RowCounts(rows_loaded=draft.replace(TRADE_TOTALS, curated.trade_totals(counted.where("is_closed"))).row_count)
 
     arrived = draft.hold(contenders)
     contenders = arrived.unionByName(draft.hold(having_keys(draft.read(COUNTED_TRADES), arrived.select("trade_id"))))
     draft.upsert(COUNTED_TRADES, first_per_key(contenders, ["trade_id"], LANDING_ORDER), ["trade_id"])
     clients = draft.write(TRADE_TOTALS, contenders.select("client_id").distinct())
     totals = curated.trade_totals(having_keys(draft.read(COUNTED_TRADES).where("is_closed"), clients.rows))
-    return RowCounts(rows_loaded=draft.replace_keys(TRADE_TOTALS, totals, clients).count())
+    return RowCounts(rows_loaded=draft.replace_keys(TRADE_TOTALS, totals, clients).row_count)

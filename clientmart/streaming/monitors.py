@@ -50,7 +50,7 @@ def watch_null_keys(warehouse: Warehouse, input_dir: str, settings: Settings, pa
     streams = (stream_bronze(warehouse, input_dir, entity, pace) for entity in (TRADE, VENDOR_DEPOSIT))
 
     def apply(draft: Draft, _: Run, changed_hours: DataFrame) -> RowCounts:
-        return RowCounts(rows_loaded=draft.upsert(HOURLY_NULL_KEYS, changed_hours, ["entity_name", "hour_start"]).count())
+        return RowCounts(rows_loaded=draft.upsert(HOURLY_NULL_KEYS, changed_hours, ["entity_name", "hour_start"]).row_count)
 
     return apply_batches(hourly_null_keys(*streams, settings.null_key_percent), warehouse, "stream_null_keys", apply, settings, pace)
 
@@ -75,4 +75,4 @@ def _hold_and_release(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
         awaiting = awaiting.unionByName(draft.read(ORPHAN_DEPOSITS).select(*awaiting.columns))
     draft.upsert(SIGNUP_SIGHTINGS, sightings.groupBy("client_id").agg(*named(signup_seen_at="min(signup_seen_at)")), ["client_id"])
     orphans = members.without_timely_signup(awaiting, draft.read(SIGNUP_SIGHTINGS))
-    return RowCounts(rows_loaded=draft.replace(ORPHAN_DEPOSITS, members.with_orphan_outcome(orphans, run.settings)).count())
+    return RowCounts(rows_loaded=draft.replace(ORPHAN_DEPOSITS, members.with_orphan_outcome(orphans, run.settings)).row_count)

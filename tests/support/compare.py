@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import UTC, datetime
@@ -32,17 +33,19 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(
     actual: DataFrame | Iterable[Record], expected: DataFrame | Iterable[Record], ignore: Collection[str] = ()
 ) -> None:
-    """Both hold the same rows equally often. Doubles must agree in twelve significant digits."""
-
-    def comparable(value: Any) -> Any:
-        return f"{value + 0.0:.11e}" if isinstance(value, float) else value
+    """Both hold the same rows equally often. Doubles may differ by one part in 10**12."""
 
     def bag(rows: DataFrame | Iterable[Record]) -> Counter:
-        return Counter(
-            tuple((name, comparable(row[name])) for name in sorted(row) if name not in ignore) for row in records(rows)
-        )
+        return Counter(tuple((name, row[name]) for name in sorted(row) if name not in ignore) for row in records(rows))
+
+    def exact_part(row: tuple) -> str:
+        return str([item for item in row if not isinstance(item[1], float)])
+
+    def is_close(row: tuple, other: tuple) -> bool:
+        doubles = ((a, b) for (_, a), (_, b) in zip(row, other, strict=True) if isinstance(a, float))
+        return exact_part(row) == exact_part(other) and all(math.isclose(a, b, rel_tol=1e-12) for a, b in doubles)
 
     found, wanted = bag(actual), bag(expected)
-    surplus, missing = sorted(found - wanted, key=str), sorted(wanted - found, key=str)
-    if surplus or missing:
+    surplus, missing = (sorted(rest.elements(), key=exact_part) for rest in (found - wanted, wanted - found))
+    if len(surplus) != len(missing) or not all(map(is_close, surplus, missing)):
         raise AssertionError(f"{len(surplus)} surplus rows: {surplus[:2]}\n{len(missing)} missing rows: {missing[:2]}")
