@@ -1,6 +1,6 @@
 """How one stage tells the next what changed.
 
-An incremental stage publishes, together with its tables, a backlog of the files or keys that it touched. The
+An incremental stage publishes, together with its tables, a backlog of the rows or keys that it touched. The
 next stage works the backlog off and drops it in the same transaction. A job can thus stop between stages, or
 leave the next stage to another job, without losing a change. A full rebuild tracks nothing; it marks the next
 layer as outdated, which makes an incremental stage rebuild it.
@@ -8,8 +8,11 @@ layer as outdated, which makes an incremental stage rebuild it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
+from clientmart.sources.registry import MANIFEST, Source
 from clientmart.sources.warehouse import Draft, Written
 
 _OUTDATED = "outdated_tables"
@@ -38,6 +41,33 @@ def clear(draft: Draft, table: str) -> None:
     draft.drop(_backlog_of(table))
 
 
+@dataclass(frozen=True)
+class Landing:
+    """What bronze has for silver: new rows, the rows of half-finished loads that they replaced, and new files."""
+
+    rows: DataFrame
+    withdrawn: DataFrame | None
+    files: DataFrame
+
+
+def add_landing(
+    draft: Draft, source: Source, rows: Written, withdrawn: Written | None = None, files: Written | None = None
+) -> None:
+    """Note rows that were added to a bronze table. The backlog points at their folders, so nothing is copied."""
+    for kind, written in {"rows": rows, "withdrawn": withdrawn, "files": files}.items():
+        if written:
+            add(draft, f"{source.table}_{kind}", written)
+
+
+def take_landing(draft: Draft, source: Source) -> Landing | None:
+    """Everything that was landed for a source since silver last took it."""
+    rows, withdrawn, files = (take(draft, f"{source.table}_{kind}") for kind in ("rows", "withdrawn", "files"))
+    if rows is None:
+        return None
+    files = draft.read(MANIFEST).limit(0) if files is None else files.where("ingest_status = 'ingested'")
+    return Landing(rows, withdrawn, files)
+
+
 def mark_outdated(draft: Draft, *tables: str) -> None:
     """Note that the input of these tables was rebuilt."""
     draft.marks[_OUTDATED] = sorted({*draft.marks.get(_OUTDATED, ()), *tables})

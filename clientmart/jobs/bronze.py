@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from clientmart.jobs import backlog
 from clientmart.jobs.runs import RowCounts, Run
+from clientmart.operators.joins import having_keys
 from clientmart.plans import bronze, quality
-from clientmart.runtime import concurrently
-from clientmart.sources.registry import FILE_KEY, JSON_LINES, MANIFEST, ROW_KEY, SOURCES, Source
+from clientmart.runtime import concurrently, for_each
+from clientmart.sources.registry import AUDIT_COLUMNS, CHANGE_LOG, FILE_KEY, MANIFEST, ROW_KEY, SOURCES, Source
 from clientmart.sources.warehouse import Draft, Snapshot, Written
 
 DELIVERY_LOG = "delivery_log"
@@ -36,45 +37,45 @@ def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source
     spark, run_time = draft.spark, run.settings.run_time
     if set(sources) != set(SOURCES):
         deliveries = deliveries.where(" OR ".join(source.delivers("file_name") for source in sources))
-    routed = draft.write(DELIVERY_LOG, route(draft, deliveries, sources), landing=_systems_where(bronze.NEEDS_LANDING))
-    landing = [source for source in sources if source.system in routed.observed["landing"]]
+    routed = draft.hold(route(draft, deliveries, sources))
+    (systems,) = routed.selectExpr(_systems_where(bronze.NEEDS_LANDING)).first()
 
     def write_rows(source: Source) -> Written:
-        return draft.write(source.table, bronze.landed_rows(source, deliveries, routed.rows, run_time))
+        return draft.write(source.table, bronze.landed_rows(source, deliveries, routed, run_time))
 
-    written = dict(zip(landing, concurrently(spark, [partial(write_rows, source) for source in landing]), strict=True))
+    written = for_each(spark, [source for source in sources if source.system in systems], write_rows)
     new_rows = {source: part.rows for source, part in written.items()}
     landed_files = bronze.rows_per_file(new_rows) if new_rows else stored_files(draft, sources).limit(0)
     log = draft.write(
         DELIVERY_LOG,
-        run.stamped(bronze.delivery_outcomes(routed.rows, landed_files), "seen_at"),
+        run.stamped(bronze.delivery_outcomes(routed, landed_files), "seen_at"),
         replacing=_systems_where("replaced_rows"),
         unreadable=_systems_where("action = 'unreadable'"),
     )
     outcomes = draft.append(DELIVERY_LOG, log).rows
-
-    entries = bronze.manifest_entries(draft.read(MANIFEST), outcomes, run_time)
-    steps = [partial(draft.upsert, MANIFEST, entries, FILE_KEY)]
-    for source, part in written.items():
-        steps.append(partial(_add_rows, draft, source, part, outcomes, source.system in log.observed["replacing"]))
-        if source.file_format == JSON_LINES:
-            broken = part.rows.where("is_corrupt").select(*ROW_KEY)
-            steps.append(partial(draft.append, CORRUPT_LINES, run.stamped(broken, "detected_at")))
-    if log.observed["unreadable"]:
-        steps.append(partial(run.log_findings, draft, quality.unreadable_file_findings(outcomes)))
-    concurrently(spark, steps)
+    entries = draft.upsert(MANIFEST, bronze.manifest_entries(draft.read(MANIFEST), outcomes, run_time), FILE_KEY)
+
+    def add_rows(source: Source) -> None:
+        rows, withdrawn = written[source].only(*source.columns, *AUDIT_COLUMNS), None
+        if source.system in log.observed["replacing"]:
+            files = outcomes.where(f"source_system = '{source.system}' AND replaced_rows").select(*FILE_KEY)
+            withdrawn = draft.write(source.table, having_keys(draft.read(source.table), files))
+            draft.replace_keys(source.table, rows, files)
+        else:
+            draft.append(source.table, rows)
+        backlog.add_landing(draft, source, rows, withdrawn, entries)
+
+    def report_damage() -> None:
+        if CHANGE_LOG in written:
+            broken = written[CHANGE_LOG].rows.where("is_corrupt").select(*ROW_KEY)
+            draft.append(CORRUPT_LINES, run.stamped(broken, "detected_at"))
+        if log.observed["unreadable"]:
+            run.log_findings(draft, quality.unreadable_file_findings(outcomes))
+
+    concurrently(spark, [report_damage, *(partial(add_rows, source) for source in written)])
     rows_landed = sum(part.row_count for part in written.values())
     return RowCounts(rows_read=rows_landed, rows_loaded=rows_landed)
 
 
 def _systems_where(condition: str) -> str:
     return f"collect_set(IF({condition}, source_system, NULL))"
-
-
-def _add_rows(draft: Draft, source: Source, rows: Written, outcomes: DataFrame, replaces_rows: bool) -> None:
-    files = outcomes.where(f"source_system = '{source.system}' AND {bronze.NEEDS_LANDING}")
-    if replaces_rows:
-        draft.replace_keys(source.table, rows, files.where("replaced_rows").select(*FILE_KEY))
-    else:
-        draft.append(source.table, rows)
-    backlog.add(draft, source.table, files.select(*FILE_KEY, "replaced_rows"))

@@ -13,7 +13,7 @@ from clientmart.jobs.bronze import DELIVERY_LOG
 from clientmart.jobs.curated import ACTIVITY
 from clientmart.jobs.gold import GOLD_TABLES
 from clientmart.jobs.monitoring import ALERTS, SLA_BREACHES
-from clientmart.jobs.runs import FINDINGS_LOG, RowCounts, Run, run_log, stage_log
+from clientmart.jobs.runs import FINDINGS_LOG, RowCounts, Run, run_tables
 from clientmart.jobs.silver import QUARANTINE
 from clientmart.plans.entities import ENTITIES
 from clientmart.runtime import concurrently
@@ -37,7 +37,7 @@ def export(draft: Draft, run: Run, layers: Sequence[str] = tuple(LAYER_TABLES))
         draft.marks[f"{layer}_export"] = f"exports/{run.run_id}/{layer}"
         tables = {table: draft.read(table) for table in LAYER_TABLES[layer] if table in draft}
         if layer == "ops":
-            tables.update(pipeline_runs=run_log(run.warehouse), pipeline_stage_runs=stage_log(run.warehouse))
+            tables |= run_tables(run.warehouse)
         write = write_csv_per_source_file if layer == "bronze" else write_csv
         folder = f"{draft.root}/{draft.marks[f'{layer}_export']}"
         steps += [partial(write, rows, f"{folder}/{table}") for table, rows in tables.items()]

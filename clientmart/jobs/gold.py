@@ -17,7 +17,7 @@ from clientmart.plans import quality
 from clientmart.plans.entities import CHANGE, DEPOSIT, PROFILE, SIGNUP, TRADE, VENDOR_DEPOSIT, Entity
 from clientmart.plans.gold import TABLE_KEYS, vendor_reconciliation
 from clientmart.plans.layers import Layers
-from clientmart.runtime import concurrently
+from clientmart.runtime import concurrently, for_each
 from clientmart.sources.warehouse import Draft, Written
 
 GOLD_TABLES = tuple(TABLE_KEYS)
@@ -59,8 +59,9 @@ def _build_clients(build: _Build) -> RowCounts:
         if "dim_client_current" in build.tables and events is not None:
             build.run.log_findings(build.draft, quality.change_log_findings(events, layers["known_clients"]))
 
-    _, *written = concurrently(build.draft.spark, [log_findings, *(partial(build.store, table) for table in build.tables)])
-    counts = {table: part.row_count for table, part in zip(build.tables, written, strict=True)}
+    spark = build.draft.spark
+    written, _ = concurrently(spark, [partial(for_each, spark, build.tables, build.store), log_findings])
+    counts = {table: part.row_count for table, part in written.items()}
     return RowCounts(rows_read=counts.get("fact_signup", 0), rows_loaded=sum(counts.values()))
 
 
@@ -144,15 +145,14 @@ def _refresh_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
     changes = {entity: rows for entity in subject.entities if (rows := backlog.take(draft, entity.table)) is not None}
     if not changes:
         return RowCounts()
-    owners = [rows.selectExpr("explode(client_ids) AS client_id") for rows in changes.values()]
-    touched = owners if subject.key == "client_id" else [rows.select(subject.key) for rows in changes.values()]
-    keys = draft.write(subject.tables[0], union_all(touched).distinct())
+    touched = union_all(changes.values())
+    keys = draft.write(subject.tables[0], touched.select(subject.key).dropna().distinct())
     slices = {entity.table: having_keys(draft.read(entity.table), keys.rows) for entity in subject.entities}
     layers = Layers(draft, run.settings, slices).keep(*slices)
-    new_events = having_keys(layers[CHANGE.table], changes[CHANGE].select("lsn")) if CHANGE in changes else None
+    new_events = having_keys(layers[CHANGE.table], changes[CHANGE].select("lsn").distinct()) if CHANGE in changes else None
 
     # An unchanged vendor deposit still leaves or enters the facts when the baseline claims or frees its id.
-    clients = union_all([*owners, *(layers[table].select("client_id") for table in slices)]).distinct()
+    clients = union_all(rows.select("client_id") for rows in (touched, *(layers[table] for table in slices))).distinct()
     build = partial(subject.build, _Build(draft, run, subject.tables, layers, keys, new_events))
     note_clients = partial(backlog.add, draft, GOLD_CLIENTS, keys if subject.key == "client_id" else clients)
     counts, _ = concurrently(draft.spark, [build, note_clients])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from clientmart.functions.sql import literal
 from clientmart.operators.ranking import last_per_key
 from clientmart.settings import Settings, utc_now
-from clientmart.sources.files import Journal
+from clientmart.sources.files import Folder, Journal
 from clientmart.sources.warehouse import Draft, Warehouse, Written
 
 FINDINGS_LOG = "dq_failures"
@@ -113,3 +113,10 @@ def run_log(warehouse: Warehouse) -> DataFrame:
 def stage_log(warehouse: Warehouse) -> DataFrame:
     """One row per stage of each run, with its times, status, error and row counts."""
     return _latest_records(warehouse).selectExpr("run_id", "inline(stages)")
+
+
+def run_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Both logs under their table names; nothing before the first run."""
+    if not Folder(warehouse.spark, warehouse.root).contains("runs"):
+        return {}
+    return {"pipeline_runs": run_log(warehouse), "pipeline_stage_runs": stage_log(warehouse)}

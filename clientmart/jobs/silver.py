@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame
 from clientmart.functions.sql import literal, literals
 from clientmart.jobs import backlog, gates
 from clientmart.jobs.runs import RowCounts, Run
-from clientmart.operators.changes import compare
 from clientmart.operators.frames import union_all
 from clientmart.operators.joins import having_keys
 from clientmart.operators.validation import verify_table
 from clientmart.plans import gold, quality, silver
 from clientmart.plans.entities import CHANGE, ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
 from clientmart.plans.layers import Layers
-from clientmart.runtime import concurrently
-from clientmart.sources.registry import FILE_KEY, MANIFEST, ROW_KEY
+from clientmart.runtime import concurrently, for_each
+from clientmart.sources.registry import MANIFEST, ROW_KEY
 from clientmart.sources.warehouse import Draft, Written
 
 QUARANTINE = "silver_quarantine"
@@ -28,199 +27,160 @@ _QUARANTINE_KEY = ["entity_name", *ROW_KEY]
 
 
 def rebuild(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> RowCounts:
-    """Replace the entities' silver tables and their quarantine rows, and log their findings."""
-    if SIGNUP in entities:
-        entities = [entity for entity in ENTITIES if entity in entities or _depends_on_signups(draft, entity)]
+    """Replace the entities' silver tables and their quarantine rows, verify the tables and log the findings."""
+    entities = _with_dependents(draft, entities)
     for entity in entities:
         draft.drop(entity.table)
-        backlog.clear(draft, entity.source.table)
+        backlog.take_landing(draft, entity.source)
     backlog.mark_outdated(draft, *gold.TABLE_KEYS)
     layers = Layers(draft, run.settings)
     if any(entity.needs_known_client for entity in entities):
         layers.keep("known_clients")
 
-    def write_table(entity: Entity) -> int | None:
+    def write_table(entity: Entity) -> Written:
         rows = silver.with_row_hash(entity, layers.derive(entity.table), run.settings)
-        table = draft.write(entity.table, rows, max_lsn="max(lsn)" if entity is CHANGE else "NULL")
-        verify_table(entity.table, draft.replace(entity.table, table).rows, [entity.key], entity.required)
-        return table.observed["max_lsn"]
+        table = draft.write(entity.table, rows, greatest_key=f"max({entity.key})")
+        verify_table(entity.table, table.rows, [entity.key], entity.required)
+        return draft.replace(entity.table, table)
 
     def account() -> RowCounts:
-        rejected = union_all(part.rows for part in _rebuild_rejected(draft, run, layers, entities))
+        rejected = _rebuild_rejected(draft, run, layers, entities).rows
         return _account(draft, run, layers, entities, rejected, newly_rejected=rejected)
 
-    counts, *lsns = concurrently(draft.spark, [account, *(partial(write_table, entity) for entity in entities)])
-    return replace(counts, max_lsn_applied=dict(zip(entities, lsns, strict=True)).get(CHANGE))
+    counts, tables = concurrently(draft.spark, [account, partial(for_each, draft.spark, entities, write_table)])
+    return replace(counts, max_lsn_applied=tables[CHANGE].observed["greatest_key"]) if CHANGE in tables else counts
 
 
 def rebuild_quarantine(draft: Draft, run: Run) -> RowCounts:
     """Replace only the quarantine, to see what a rebuild would reject."""
     layers = Layers(draft, run.settings).keep("known_clients")
-    return RowCounts(rows_quarantined=sum(part.row_count for part in _rebuild_rejected(draft, run, layers, ENTITIES)))
+    return RowCounts(rows_quarantined=_rebuild_rejected(draft, run, layers, ENTITIES).row_count)
 
 
-def _rebuild_rejected(draft: Draft, run: Run, layers: Layers, entities: Sequence[Entity]) -> list[Written]:
+def _rebuild_rejected(draft: Draft, run: Run, layers: Layers, entities: Sequence[Entity]) -> Written:
     if QUARANTINE in draft and set(entities) != set(ENTITIES):
-        draft.replace(QUARANTINE, draft.read(QUARANTINE).where(f"NOT {_is_one_of(entities)}"))
+        names = literals(entity.name for entity in entities)
+        draft.replace(QUARANTINE, draft.read(QUARANTINE).where(f"entity_name NOT IN ({names})"))
     else:
         draft.drop(QUARANTINE)
+    parts = for_each(draft.spark, entities, lambda entity: _write_rejected(draft, run, layers.rejected(entity)))
+    return draft.append(QUARANTINE, Written.together(parts.values()))
 
-    def write(entity: Entity) -> Written:
-        return draft.append(QUARANTINE, _quarantined(run, layers.rejected(entity)))
 
-    return concurrently(draft.spark, [partial(write, entity) for entity in entities])
+@dataclass(frozen=True)
+class _Revision:
+    """The outcome of judging some keys of an entity again."""
+
+    accepted_before: DataFrame
+    accepted: Written
+    rejected: Written
+    judged: Written
 
 
 def update(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> RowCounts:
-    """Merge the files that were landed since the entities were last built. The outcome equals a rebuild."""
+    """Merge the rows that were landed since the entities were last built. The outcome equals a rebuild.
+
+    A new row can sort before the stored winner of its key, and a late signup can make quarantined rows valid.
+    Both are handled by applying the ordinary rules again to all bronze rows of just the touched keys.
+    """
     if any(entity.table not in draft for entity in entities):
         return rebuild(draft, run, entities)
-    files = {entity: landed for entity in entities if (landed := backlog.take(draft, entity.source.table)) is not None}
-    arrivals = {
-        entity: Arrival(having_keys(draft.read(entity.source.table), landed.select(*FILE_KEY)), landed)
-        for entity, landed in files.items()
-    }
-    return merge(draft, run, arrivals)
-
-
-@dataclass(frozen=True)
-class Arrival:
-    """Rows that were just added to a bronze table and, if they came as whole files, those files."""
-
-    rows: DataFrame
-    files: DataFrame | None = None
-
-    def replaced(self, table: DataFrame) -> list[DataFrame]:
-        """The rows of ``table`` that stem from an earlier, half-finished load of the same files."""
-        return [] if self.files is None else [having_keys(table, self.files.where("replaced_rows").select(*FILE_KEY))]
+    landings = {entity: landing for entity in entities if (landing := backlog.take_landing(draft, entity.source))}
+    revisions, reconsidered = {}, None
+    if SIGNUP in landings:
+        revisions[SIGNUP] = _revise(draft, run, SIGNUP, landings[SIGNUP], None)
+        reconsidered = draft.hold(_clients_gained_or_lost(revisions[SIGNUP]))
+    others = [entity for entity in _with_dependents(draft, list(landings)) if entity is not SIGNUP]
+    revisions |= for_each(draft.spark, others, lambda entity: _revise(draft, run, entity, landings.get(entity), reconsidered))
+
+    counts = _merge_rejected(draft, run, landings, list(revisions.values())) if landings else RowCounts()
+    if CHANGE in entities:
+        counts = replace(counts, max_lsn_applied=draft.read(CHANGE.table).selectExpr("max(lsn)").first()[0])
+    return counts
 
 
-@dataclass(frozen=True)
-class _Slice:
-    """Some keys of an entity with all bronze rows that compete for them. It can be judged on its own."""
+def _revise(
+    draft: Draft, run: Run, entity: Entity, landing: backlog.Landing | None, reconsidered: DataFrame | None
+) -> _Revision:
+    """Replace the silver rows of the keys that a landing, or a reconsidered client, touches."""
+    layers = Layers(draft, run.settings)
+    bronze, known = layers.rows_read(entity), layers.known_clients_for(entity)
+    arrived = [layers.readable(entity, landing.rows)] if landing else []
+    withdrawn = [landing.withdrawn] if landing and landing.withdrawn is not None else []
+    touched = [*arrived, *withdrawn]
+    if reconsidered is not None and entity.needs_known_client:
+        touched.append(silver.rows_matching(bronze, reconsidered))
+    keys = draft.write(entity.table, silver.keys_in(entity, union_all(touched)).distinct())
+    keyless = [rows.where(f"{silver.parsed_column(entity.key)} IS NULL") for rows in arrived]
+    rows = draft.hold(union_all([silver.rows_matching(bronze, keys.rows), *keyless]))
+
+    def replace_accepted() -> Written:
+        accepted = silver.accepted(entity, rows, known, run.settings)
+        return draft.replace_keys(entity.table, silver.with_row_hash(entity, accepted, run.settings), keys)
+
+    steps = [
+        replace_accepted,
+        lambda: _write_rejected(draft, run, silver.rejected(entity, rows, known)),
+        lambda: backlog.add(draft, entity.table, silver.identities(entity, union_all([rows, *withdrawn]))),
+    ]
+    accepted_before = having_keys(layers[entity.table], keys.rows)
+    return _Revision(accepted_before, *concurrently(draft.spark, steps))
 
-    entity: Entity
-    keys: Written
-    rows: DataFrame
 
+def _clients_gained_or_lost(signups: _Revision) -> DataFrame:
+    both_states = union_all([signups.accepted_before, signups.accepted.rows])
+    return both_states.groupBy("client_id").count().where("count = 1").select("client_id")
 
-def merge(draft: Draft, run: Run, arrivals: Mapping[Entity, Arrival]) -> RowCounts:
-    """Judge again the keys that new bronze rows touch, and replace just those in silver and the quarantine.
 
-    A new row can sort before the stored winner, and a late signup can make quarantined rows valid. Both are
-    handled by applying the ordinary rules to all bronze rows of the touched keys.
-    """
-    if not arrivals:
-        return _with_max_lsn(draft, RowCounts())
-    spark = draft.spark
-    slices, reconsidered = [], None
-    if SIGNUP in arrivals:
-        slices.append(_slice(draft, run, SIGNUP, arrivals[SIGNUP], None))
-        reconsidered = _replace_accepted(draft, run, slices[0]).where("change_type != 'updated'").select("client_id")
-    others = [
-        entity
-        for entity in ENTITIES
-        if entity is not SIGNUP and (entity in arrivals or (SIGNUP in arrivals and _depends_on_signups(draft, entity)))
-    ]
-    other_slices = concurrently(spark, [partial(_slice, draft, run, entity, arrivals.get(entity), reconsidered) for entity in others])
-    counts, *_ = concurrently(
-        spark,
-        [
-            partial(_replace_rejected, draft, run, [*slices, *other_slices], arrivals),
-            *(partial(_replace_accepted, draft, run, piece) for piece in other_slices),
-        ],
-    )
-    return _with_max_lsn(draft, counts)
-
-
-def _slice(draft: Draft, run: Run, entity: Entity, arrival: Arrival | None, reconsidered: DataFrame | None) -> _Slice:
-    bronze = Layers(draft, run.settings).rows_read(entity)
-    touched, keyless = [], []
-    if arrival:
-        new_rows = Layers(draft, run.settings, {entity.source.table: arrival.rows}).rows_read(entity)
-        touched += [silver.keys_in(entity, new_rows), *arrival.replaced(draft.read(entity.table))]
-        keyless.append(new_rows.where(f"{silver.parsed_column(entity.key)} IS NULL"))
-    if reconsidered is not None and entity.needs_known_client:
-        touched.append(silver.keys_in(entity, silver.rows_matching(bronze, reconsidered)))
-    keys = draft.write(entity.table, union_all(rows.select(entity.key) for rows in touched).distinct())
-    return _Slice(entity, keys, draft.hold(union_all([silver.rows_matching(bronze, keys.rows), *keyless])))
-
-
-def _replace_accepted(draft: Draft, run: Run, piece: _Slice) -> DataFrame:
-    """Replace a slice's silver rows. Returns the backlog entries: each changed key with its old and new client."""
-    entity, settings = piece.entity, run.settings
-    before = having_keys(draft.read(entity.table), piece.keys.rows)
-    accepted = silver.accepted(entity, piece.rows, Layers(draft, settings).known_clients_for(entity), settings)
-    after = draft.replace_keys(entity.table, silver.with_row_hash(entity, accepted, settings), piece.keys).rows
-    states = (rows.selectExpr("*", "client_id AS owner") for rows in (before, after))
-    changes = compare(*states, [entity.key]).where("change_type != 'unchanged'")
-    clients = "array_compact(array(before.owner, after.owner)) AS client_ids"
-    return backlog.add(draft, entity.table, changes.selectExpr(entity.key, "change_type", clients)).rows
-
-
-def _replace_rejected(draft: Draft, run: Run, slices: Sequence[_Slice], arrivals: Mapping[Entity, Arrival]) -> RowCounts:
-    """Replace the slices' quarantine rows, and account for the rows that arrived."""
-    given = {entity.source.table: arrival.rows for entity, arrival in arrivals.items()}
-    new = Layers(draft, run.settings, given)
-    stored = draft.read(QUARANTINE)
-    judged = union_all(_identities(piece.entity, piece.rows) for piece in slices)
-    lapsed = [stored.join(judged, _QUARANTINE_KEY, "left_semi")]
-    for entity, arrival in arrivals.items():
-        lapsed += arrival.replaced(stored.where(_is_one_of([entity])))
-    verdicts = union_all(silver.rejected(piece.entity, piece.rows, new.known_clients_for(piece.entity)) for piece in slices)
-    writes = [_quarantined(run, verdicts), union_all(lapsed).select(*_QUARANTINE_KEY)]
-    rejected = draft.replace_keys(QUARANTINE, *concurrently(draft.spark, [partial(draft.write, QUARANTINE, rows) for rows in writes])).rows
-
-    if VENDOR_DEPOSIT in arrivals:
-        # Headers are reported once, when their file lands.
-        files = arrivals[VENDOR_DEPOSIT].files
-        listed = draft.read(MANIFEST).limit(0) if files is None else having_keys(draft.read(MANIFEST), files.select(*FILE_KEY))
-        new = Layers(draft, run.settings, {**given, "readable_vendor_rows": new["readable_vendor_rows"], MANIFEST: listed})
-    arrived = union_all(_identities(entity, arrival.rows) for entity, arrival in arrivals.items())
+def _merge_rejected(
+    draft: Draft, run: Run, landings: dict[Entity, backlog.Landing], revisions: Sequence[_Revision]
+) -> RowCounts:
+    """Give every row that was judged again its new verdict in the quarantine, and account for those that arrived."""
+    before = draft.read(QUARANTINE)
+    judged = Written.together(revision.judged.only(*_QUARANTINE_KEY) for revision in revisions)
+    rejected = draft.replace_keys(QUARANTINE, Written.together(revision.rejected for revision in revisions), judged).rows
+
+    new = {entity.source.table: landing.rows for entity, landing in landings.items()}
+    if vendor := landings.get(VENDOR_DEPOSIT):
+        # Rows are read by the whole manifest, but a header is reported only when its file lands.
+        new["readable_vendor_rows"] = Layers(draft, run.settings).readable(VENDOR_DEPOSIT, vendor.rows)
+        new[MANIFEST] = vendor.files
+    arrived = union_all(silver.identities(entity, landing.rows).select(*_QUARANTINE_KEY) for entity, landing in landings.items())
     return _account(
         draft,
         run,
-        new,
-        list(arrivals),
+        Layers(draft, run.settings, new),
+        list(landings),
         rejected.join(arrived, _QUARANTINE_KEY, "left_semi"),
-        newly_rejected=rejected.join(stored, [*_QUARANTINE_KEY, "dq_check"], "left_anti"),
+        newly_rejected=rejected.join(before, [*_QUARANTINE_KEY, "dq_check"], "left_anti"),
     )
 
 
 def _account(
     draft: Draft, run: Run, layers: Layers, entities: Sequence[Entity], rejected: DataFrame, newly_rejected: DataFrame
 ) -> RowCounts:
-    """Log the findings, store the metrics of each file, apply the gates and total the rows."""
+    """Apply the gates, log the findings and store the metrics of the bronze rows in ``layers``."""
+    gates.enforce_strictness(newly_rejected, run.settings)
+    if CHANGE in entities:
+        gates.enforce_sequence_gate(draft.read(CHANGE.source.table), run.settings)
 
     def log_findings() -> None:
         warnings = [rows for entity in entities for rows in layers.warnings(entity)]
         run.log_findings(draft, union_all([quality.rejection_findings(newly_rejected), *warnings]))
 
-    gates.enforce_strictness(newly_rejected, run.settings)
-    if CHANGE in entities:
-        gates.enforce_sequence_gate(draft.read(CHANGE.source.table), run.settings)
-    counts, _ = concurrently(draft.spark, [partial(gates.measure_files, draft, run, layers, entities, rejected), log_findings])
+    measure = partial(gates.measure_files, draft, run, layers, entities, rejected)
+    counts, _ = concurrently(draft.spark, [measure, log_findings])
     return counts
 
 
-def _with_max_lsn(draft: Draft, counts: RowCounts) -> RowCounts:
-    if CHANGE.table not in draft:
-        return counts
-    (max_lsn,) = draft.read(CHANGE.table).selectExpr("max(lsn)").first()
-    return replace(counts, max_lsn_applied=max_lsn)
-
-
-def _depends_on_signups(draft: Draft, entity: Entity) -> bool:
-    return entity.needs_known_client and entity.table in draft
-
-
-def _is_one_of(entities: Sequence[Entity]) -> str:
-    return f"entity_name IN ({literals(entity.name for entity in entities)})"
-
-
-def _identities(entity: Entity, bronze: DataFrame) -> DataFrame:
-    return bronze.selectExpr(f"'{entity.name}' AS entity_name", *ROW_KEY)
+def _with_dependents(draft: Draft, entities: Sequence[Entity]) -> list[Entity]:
+    """The entities and, if signups are among them, every stored table that checks its rows against the signups."""
+    return [
+        entity
+        for entity in ENTITIES
+        if entity in entities or (SIGNUP in entities and entity.needs_known_client and entity.table in draft)
+    ]
 
 
-def _quarantined(run: Run, rejected: DataFrame) -> DataFrame:
-    return rejected.selectExpr("*", f"{literal(run.settings.run_time)} AS quarantined_at")
+def _write_rejected(draft: Draft, run: Run, rejected: DataFrame) -> Written:
+    return draft.write(QUARANTINE, rejected.selectExpr("*", f"{literal(run.settings.run_time)} AS quarantined_at"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from clientmart.jobs.curated import ACTIVITY_INPUTS
+from clientmart.jobs.runs import run_tables
 from clientmart.plans import curated, privacy
 from clientmart.plans.layers import Layers
+from clientmart.sources.warehouse import Warehouse
 
 ACTIVITY_VIEW = "client_activity_all"
 
@@ -29,3 +31,9 @@ def publish_all_views(layers: Layers) -> None:
         layers[table].createOrReplaceTempView(table)
     publish_activity_view(layers)
     publish_identity_views(layers)
+
+
+def publish_run_views(warehouse: Warehouse) -> None:
+    """Make the records of runs and stages available to ``spark.sql``."""
+    for name, rows in run_tables(warehouse).items():
+        rows.createOrReplaceTempView(name)

@@ -10,7 +10,6 @@ from clientmart.functions.dates import start_of_day
 from clientmart.functions.money import to_cents, total
 from clientmart.functions.sql import case, literal, named
 from clientmart.functions.text import or_unknown
-from clientmart.operators.frames import union_all
 from clientmart.operators.history import build_history, latest_state
 from clientmart.operators.ranking import first_per_key
 from clientmart.settings import Settings

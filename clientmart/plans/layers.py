@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from clientmart.operators.frames import union_all
 from clientmart.plans import curated, gold, quality, silver
 from clientmart.plans.entities import ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
-from clientmart.runtime import concurrently
+from clientmart.runtime import for_each
 from clientmart.settings import Settings
 from clientmart.sources.registry import MANIFEST
 from clientmart.sources.warehouse import Snapshot
@@ -42,24 +42,31 @@ class Layers:
 
     def keep(self, *names: str) -> Layers:
         """Compute the named tables once, unless they are stored, because they will be read several times."""
-        derived = [name for name in names if name not in self._on_disk]
-        kept = concurrently(self.stored.spark, [lambda name=name: self.stored.hold(self[name]) for name in derived])
-        self._tables.update(zip(derived, kept, strict=True))
+        derived = [name for name in names if not self.is_on_disk(name)]
+        self._tables |= for_each(self.stored.spark, derived, lambda name: self.stored.hold(self[name]))
         self._on_disk.update(derived)
         return self
 
+    def is_on_disk(self, name: str) -> bool:
+        """Whether reading the table is a mere scan."""
+        return name in self._on_disk
+
     def keep_rejections(self) -> Layers:
         """Compute the quarantine once, unless it is stored, with the six sources judged side by side."""
         if "silver_quarantine" not in self.stored:
             self.keep("known_clients")
-            holds = [lambda entity=entity: self.stored.hold(self.rejected(entity)) for entity in ENTITIES]
-            self._tables["silver_quarantine"] = union_all(concurrently(self.stored.spark, holds))
+            held = for_each(self.stored.spark, ENTITIES, lambda entity: self.stored.hold(self.rejected(entity)))
+            self._tables["silver_quarantine"] = union_all(held.values())
         return self
 
     def rows_read(self, entity: Entity) -> DataFrame:
         """The bronze rows that silver judges."""
         return self["readable_vendor_rows" if entity is VENDOR_DEPOSIT else entity.source.table]
 
+    def readable(self, entity: Entity, rows: DataFrame) -> DataFrame:
+        """Those of the entity's given bronze rows that silver judges."""
+        return silver.readable_vendor_rows(rows, self["vendor_headers"]) if entity is VENDOR_DEPOSIT else rows
+
     def known_clients_for(self, entity: Entity) -> DataFrame | None:
         """The clients with a signup, if the entity's checks ask for them."""
         return self["known_clients"] if entity.needs_known_client else None
@@ -75,7 +82,7 @@ class Layers:
 
 
 def _known_clients(layers: Layers) -> DataFrame:
-    if SIGNUP.table in layers.stored:
+    if layers.is_on_disk(SIGNUP.table):
         return layers[SIGNUP.table].select("client_id")
     return silver.candidates(SIGNUP, layers.rows_read(SIGNUP)).select("client_id").distinct()
 
@@ -97,7 +104,7 @@ def _current_findings(layers: Layers) -> DataFrame:
 _DEFINITIONS: dict[str, Callable[[Layers], DataFrame]] = {
     # Silver
     "vendor_headers": lambda t: silver.header_verdicts(t[MANIFEST]),
-    "readable_vendor_rows": lambda t: silver.readable_vendor_rows(t["bronze_vendor_deposit"], t["vendor_headers"]),
+    "readable_vendor_rows": lambda t: t.readable(VENDOR_DEPOSIT, t["bronze_vendor_deposit"]),
     "known_clients": _known_clients,
     **{entity.table: partial(_silver_table, entity) for entity in ENTITIES},
     "silver_quarantine": lambda t: union_all(t.rejected(entity) for entity in ENTITIES),

@@ -147,6 +147,12 @@ def keys_in(entity: Entity, bronze: DataFrame) -> DataFrame:
     return bronze.selectExpr(f"{parsed_column(entity.key)} AS {entity.key}").where(f"{entity.key} IS NOT NULL")
 
 
+def identities(entity: Entity, bronze: DataFrame) -> DataFrame:
+    """What tells bronze rows apart, with the key and the client that each one names."""
+    names = [f"{parsed_column(column)} AS {column}" for column in dict.fromkeys([entity.key, "client_id"])]
+    return bronze.selectExpr(f"'{entity.name}' AS entity_name", *ROW_KEY, *names)
+
+
 def rows_matching(bronze: DataFrame, values: DataFrame) -> DataFrame:
     """The bronze rows, unchanged, whose parsed value occurs in the only column of ``values``."""
     (column,) = values.columns

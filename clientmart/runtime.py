@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientmart.sources.files import Folder, TemporaryFolder
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 16
@@ -53,3 +55,9 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
+    """Execute the action for all items concurrently, and return its result by item."""
+    items = list(items)
+    return dict(zip(items, concurrently(spark, [partial(action, item) for item in items]), strict=True))

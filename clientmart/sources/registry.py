@@ -15,10 +15,14 @@ ROW_KEY = (*FILE_KEY, "source_row_number")
 # Spark keeps no row order, so "first" and "last" always mean first and last by these columns.
 LANDING_ORDER = ("source_file_name", "source_row_number", "load_timestamp", "source_file_sha256")
 
-_AUDIT_SCHEMA = (
-    "source_system STRING, source_file_name STRING, source_file_sha256 STRING, "
-    "load_timestamp TIMESTAMP, source_row_number BIGINT"
-)
+# What bronze adds to each delivered row.
+AUDIT_COLUMNS = {
+    "source_system": "STRING",
+    "source_file_name": "STRING",
+    "source_file_sha256": "STRING",
+    "load_timestamp": "TIMESTAMP",
+    "source_row_number": "BIGINT",
+}
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ class Source:
     @property
     def bronze_schema(self) -> str:
         """The delivered columns followed by the five audit columns."""
-        return f"{self.raw_schema}, {_AUDIT_SCHEMA}"
+        return ", ".join([self.raw_schema, *(f"{name} {data_type}" for name, data_type in AUDIT_COLUMNS.items())])
 
     def delivers(self, file_name: str) -> str:
         """The SQL condition that a file name belongs to this source."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cache
@@ -30,10 +30,10 @@ MAX_REPLACEMENTS = 8
 
 @dataclass(frozen=True)
 class Part:
-    """Folders of rows. The keys in the folder ``replaces`` are hidden in all earlier parts."""
+    """Folders of rows. The keys in the folders ``replaces`` are hidden in all earlier parts."""
 
     folders: tuple[str, ...]
-    replaces: str | None = None
+    replaces: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -47,22 +47,34 @@ class Table:
 
 @dataclass(frozen=True)
 class Written:
-    """Rows that lie in a folder of the warehouse, and so can join any table without being written again."""
+    """Rows that lie in folders of the warehouse, and so can join any table without being written again."""
 
-    folder: str
+    folders: tuple[str, ...]
     rows: DataFrame
     observed: dict[str, Any]
 
+    @classmethod
+    def together(cls, parts: Iterable[Written]) -> Written:
+        """Several writes of the same columns, as one."""
+        parts = list(parts)
+        folders = tuple(folder for part in parts for folder in part.folders)
+        rows = _scan(parts[0].rows.sparkSession, folders, parts[0].rows.schema)
+        return cls(folders, rows, {"row_count": sum(part.row_count for part in parts)})
+
     @property
     def row_count(self) -> int:
         """The number of rows, as counted while they were written."""
         return self.observed["row_count"]
 
     def only(self, *columns: str) -> Written:
-        """The same folder, seen as just these columns."""
+        """The same folders, seen as just these columns."""
         return replace(self, rows=self.rows.select(*columns))
 
 
+def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders)
+
+
 @cache
 def _input_schema(name: str) -> StructType:
     return StructType.fromDDL(INPUT_SCHEMAS[name])
@@ -101,12 +113,11 @@ class Snapshot:
         key_schema = StructType([table.schema[column] for column in table.key])
         frames, later_keys = [], []
         for part in reversed(table.parts):
-            rows = self.spark.read.schema(table.schema).parquet(*part.folders)
+            rows = _scan(self.spark, part.folders, table.schema)
             if later_keys:
-                hidden = self.spark.read.schema(key_schema).parquet(*later_keys)
-                rows = rows.join(hidden, list(table.key), "left_anti")
+                rows = rows.join(_scan(self.spark, later_keys, key_schema), list(table.key), "left_anti")
             frames.append(rows)
-            later_keys.append(part.replaces)
+            later_keys += part.replaces
         return union_all(frames)
 
     def hold(self, rows: DataFrame) -> DataFrame:
@@ -135,12 +146,12 @@ class Draft(Snapshot):
             return rows
         folder, observation = f"{self.root}/tables/{name}/{uuid.uuid4().hex}", Observation()
         rows.observe(observation, *named(row_count="count(*)", **aggregates)).write.parquet(folder)
-        return Written(folder, self.spark.read.schema(rows.schema).parquet(folder), observation.get)
+        return Written((folder,), _scan(self.spark, [folder], rows.schema), observation.get)
 
     def replace(self, name: str, rows: DataFrame | Written) -> Written:
         """Make ``rows`` the whole table. Like all changes, it returns the rows as written."""
         written = self.write(name, rows)
-        self.tables[name] = Table(self._schema(name, written), (Part((written.folder,)),))
+        self.tables[name] = Table(self._schema(name, written), (Part(written.folders),))
         return written
 
     def append(self, name: str, rows: DataFrame | Written) -> Written:
@@ -149,7 +160,7 @@ class Draft(Snapshot):
         with self._lock:
             table = self.tables.get(name) or Table(self._schema(name, written), (Part(()),))
             *earlier, last = table.parts
-            self.tables[name] = replace(table, parts=(*earlier, replace(last, folders=(*last.folders, written.folder))))
+            self.tables[name] = replace(table, parts=(*earlier, replace(last, folders=last.folders + written.folders)))
         return written
 
     def upsert(self, name: str, rows: DataFrame | Written, key: Sequence[str]) -> Written:
@@ -167,7 +178,7 @@ class Draft(Snapshot):
         if len(table.parts) > MAX_REPLACEMENTS or table.key not in ((), key):
             self.compact(name)
             table = self.tables[name]
-        self.tables[name] = Table(table.schema, (*table.parts, Part((written.folder,), hidden.folder)), key)
+        self.tables[name] = Table(table.schema, (*table.parts, Part(written.folders, hidden.folders)), key)
         return written
 
     def compact(self, name: str) -> None:
@@ -227,31 +238,28 @@ class Warehouse:
     def publish(self, draft: Draft, version: int) -> None:
         """Write the catalog. Folders below the root are named relative to it, so that the root can move."""
 
-        def relative(folder: str | None) -> str | None:
-            return folder and folder.removeprefix(f"{self.root}/")
+        def relative(folders: Sequence[str]) -> list[str]:
+            return [folder.removeprefix(f"{self.root}/") for folder in folders]
 
         tables = {
             name: {
                 "schema": table.schema.jsonValue(),
                 "key": table.key,
-                "parts": [
-                    {"folders": [relative(folder) for folder in part.folders], "replaces": relative(part.replaces)}
-                    for part in table.parts
-                ],
+                "parts": [{"folders": relative(part.folders), "replaces": relative(part.replaces)} for part in table.parts],
             }
             for name, table in sorted(draft.tables.items())
         }
         self._catalog.write(version, {"marks": draft.marks, "tables": tables})
 
     def _load(self, version: int) -> Snapshot:
-        def absolute(folder: str | None) -> str | None:
-            return f"{self.root}/{folder}" if folder and folder.startswith("tables/") else folder
+        def absolute(folders: Sequence[str]) -> tuple[str, ...]:
+            return tuple(folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders)
 
         entry = self._catalog.read(version) if version else {"marks": {}, "tables": {}}
         tables = {
             name: Table(
                 StructType.fromJson(table["schema"]),
-                tuple(Part(tuple(map(absolute, part["folders"])), absolute(part["replaces"])) for part in table["parts"]),
+                tuple(Part(absolute(part["folders"]), absolute(part["replaces"])) for part in table["parts"]),
                 tuple(table["key"]),
             )
             for name, table in entry["tables"].items()

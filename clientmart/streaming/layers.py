@@ -41,10 +41,8 @@ def land_deliveries(warehouse: Warehouse, inbox: str, settings: Settings, pace:
 
 def _merge_into_silver(draft: Draft, run: Run, entity: Entity, batch: DataFrame) -> RowCounts:
     """Keep the batch in bronze, where later batches find the rows that they compete with, and merge it."""
-    rows = draft.append(entity.source.table, batch).rows
-    if backlog.needs_rebuild(draft, entity.table):
-        return silver.rebuild(draft, run, [entity])
-    return silver.merge(draft, run, {entity: silver.Arrival(rows)})
+    backlog.add_landing(draft, entity.source, draft.append(entity.source.table, batch))
+    return silver.update(draft, run, [entity])
 
 
 def upsert_vendor_deposits(warehouse: Warehouse, input_dir: str, settings: Settings, pace: Pace) -> StreamingQuery:
