@@ -147,7 +147,8 @@ def _refresh_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
         return RowCounts()
     touched = union_all(changes.values())
     keys = draft.write(subject.tables[0], touched.select(subject.key).dropna().distinct())
-    slices = {entity.table: having_keys(draft.read(entity.table), keys.rows) for entity in subject.entities}
+    whole = Layers(draft, run.settings)
+    slices = {entity.table: having_keys(whole[entity.table], keys.rows) for entity in subject.entities}
     layers = Layers(draft, run.settings, slices).keep(*slices)
     new_events = having_keys(layers[CHANGE.table], changes[CHANGE].select("lsn").distinct()) if CHANGE in changes else None
 

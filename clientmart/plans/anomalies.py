@@ -22,7 +22,7 @@ def _signed_log(value: str) -> str:
 # Each measure on a log scale, with the least spread assumed for it: a method's fee is often one fixed percentage.
 _MEASURES = {
     "amount": (_signed_log("amount_usd"), 0.25),
-    "fee": (_signed_log("fee_usd / greatest(abs(amount_usd) / 100, 1)"), 0.1),
+    "fee": (_signed_log("least(greatest(fee_usd / greatest(abs(amount_usd), 1), -1e9), 1e9) * 100"), 0.1),
     "days": (_signed_log("double(processing_days)"), 0.4),
 }
 

@@ -1,4 +1,4 @@
-"""Client models, trained and applied with Spark ML: who will fund, how risky, and which segment."""
+"""Client models: who will fund, how risky, and which segment. All are applied as plain column expressions."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientmart.functions.sql import literal, literals, named
 from clientmart.functions.text import or_unknown
+from clientmart.operators.joins import lookup
 from clientmart.plans.gold import IS_CLOSED, IS_COMPLETED
 from clientmart.runtime import materialize
 
@@ -22,41 +22,51 @@ RISK_CATEGORIES = ("low", "medium", "high")
 SEGMENT_MEASURES = ("total_deposit_count", "total_deposit_amount_usd", "total_trade_count", "total_realized_pnl_usd")
 
 _FUNDING_DAYS = 30
-# The precision of a normal prior on each coefficient. It keeps rare values, like one-off promo codes, near zero.
-_PRIOR_PRECISION = 5.0
+# Each attribute value starts with this many imaginary, average clients, so that a rare value proves little.
+_PRIOR_CLIENTS = 10
+
+
+def _funding_outcomes(signups: DataFrame, deposits: DataFrame) -> DataFrame:
+    """Each signup with ``funded_in_30_days``. Deposits are reduced to days first, which bounds a client's rows."""
+    deposit_days = deposits.where(IS_COMPLETED).groupBy("client_id").agg(*named(days="collect_set(deposit_date)"))
+    in_time = f"exists(days, day -> datediff(day, signup_date) >= 0 AND datediff(day, signup_date) <= {_FUNDING_DAYS})"
+    return signups.join(deposit_days, "client_id", "left").selectExpr(*signups.columns, f"int({in_time} IS TRUE) AS funded_in_30_days")
 
 
 def funding_propensity(signups: DataFrame, deposits: DataFrame, scored_from: date) -> DataFrame:
     """The probability that each client who signed up on or after ``scored_from`` funds within 30 days.
 
-    A logistic regression learns from earlier clients' signup attributes. Values are hashed, so no vocabulary is
-    collected and unseen ones get a score too. It trains on one weighted row per combination of values.
+    The model is a weight-of-evidence scorecard, learned from earlier clients in one aggregation: every value of
+    a signup attribute moves the log-odds by as much as it did for them. An unseen value moves nothing.
     """
-    deposit_days = deposits.where(IS_COMPLETED).selectExpr("client_id AS depositor", "deposit_date").distinct()
-    in_time = F.expr(f"client_id = depositor AND datediff(deposit_date, signup_date) BETWEEN 0 AND {_FUNDING_DAYS}")
-    attributes = named(**{name: or_unknown(f"lower({name})") for name in SIGNUP_ATTRIBUTES})
-    clients = materialize(
-        signups.join(deposit_days, in_time, "left")
-        .groupBy("client_id", *named(is_scored=f"signup_date >= {literal(scored_from)}"), *attributes)
-        .agg(*named(funded_in_30_days="int(count(depositor) > 0)"))
+    clients = materialize(_funding_outcomes(signups, deposits))
+    is_history = f"signup_date < {literal(scored_from)}"
+    (share,) = clients.where(is_history).selectExpr("(count_if(funded_in_30_days = 1) + 1) / (count(*) + 2)").first()
+    base_log_odds = f"ln({share!r}D / (1 - {share!r}D))"
+
+    pairs = ", ".join(f"'{name}', {or_unknown(f'lower({name})')}" for name in SIGNUP_ATTRIBUTES)
+    values = clients.selectExpr("*", f"stack({len(SIGNUP_ATTRIBUTES)}, {pairs}) AS (attribute, value)")
+    funded = f"(sum(funded_in_30_days) + {_PRIOR_CLIENTS * share!r}D)"
+    # Weights are whole millionths, so that they add up to the same score in any order.
+    weight = f"bigint(1e6 * (ln({funded} / (count(*) + {_PRIOR_CLIENTS} - {funded})) - {base_log_odds}))"
+    scorecard = values.where(is_history).groupBy("attribute", "value").agg(*named(weight=weight))
+    return (
+        lookup(values.where(f"NOT {is_history}"), scorecard, ["attribute", "value"])
+        .groupBy("client_id", "funded_in_30_days")
+        .agg(*named(score=f"1 / (1 + exp(-({base_log_odds} + coalesce(sum(weight), 0) / 1e6)))"))
     )
-    history, scored = clients.where("NOT is_scored"), clients.where("is_scored")
-    seen = history.selectExpr("count(*) AS clients", "coalesce(avg(funded_in_30_days), 0.5D) AS share").first()
-    if seen.clients == 0 or seen.share in (0, 1):
-        return scored.select("client_id", "funded_in_30_days", F.lit(seen.share).alias("score"))
-
-    hasher = FeatureHasher(inputCols=list(SIGNUP_ATTRIBUTES), outputCol="features", numFeatures=2**14)
-    combinations = history.groupBy(*SIGNUP_ATTRIBUTES, "funded_in_30_days").count()
-    model = LogisticRegression(
-        labelCol="funded_in_30_days",
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / seen.clients,
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
-    ).fit(hasher.transform(combinations))
-    score = F.round(vector_to_array(F.col("probability"))[1], 6).alias("score")
-    return model.transform(hasher.transform(scored)).select("client_id", "funded_in_30_days", score)
+
+
+def _likeliest_label(training: DataFrame, features: str) -> str:
+    """Fit a multinomial logistic regression of ``label`` on an array column, and return its prediction as SQL."""
+    vectors = training.select("label", array_to_vector(F.col(features)).alias("features"))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20, tol=1e-4).fit(vectors)
+    margins = [
+        " + ".join([f"double('{intercept}')", *(f"{features}[{axis}] * {weight}D" for axis, weight in enumerate(weights))])
+        for intercept, weights in zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray(), strict=True)
+    ]
+    labelled = ", ".join(f"struct({margin} AS margin, {label} AS label)" for label, margin in enumerate(margins))
+    return f"array_max(array({labelled})).label"
 
 
 def risk_estimates(profiles: DataFrame, trades: DataFrame, held_out: str = "right(client_id, 1) IN ('0', '5')") -> DataFrame:
@@ -74,28 +84,26 @@ def risk_estimates(profiles: DataFrame, trades: DataFrame, held_out: str = "righ
     categories = f"array({literals(RISK_CATEGORIES)})"
     labels = profiles.selectExpr("client_id", f"int(nullif(array_position({categories}, lower(risk_category)), 0)) - 1 AS label")
     traders = trades.where(IS_CLOSED).groupBy("client_id").agg(*named(behaviour=f"array({', '.join(behaviour)})"))
-    clients = materialize(traders.join(labels, "client_id", "left")).withColumn("features", array_to_vector(F.col("behaviour")))
+    clients = materialize(traders.join(labels, "client_id", "left"))
     is_training = f"label IS NOT NULL AND NOT ({held_out})"
-    training, estimated = clients.where(is_training), clients.where(f"NOT ({is_training})")
-    if training.isEmpty():
-        estimated = estimated.withColumn("prediction", F.lit(RISK_CATEGORIES.index("medium")))
-    else:
-        model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20, tol=1e-4).fit(training)
-        estimated = model.transform(estimated)
-    return estimated.selectExpr("client_id", f"get({categories}, label) AS known_risk", f"{categories}[int(prediction)] AS estimated_risk")
+    training = clients.where(is_training)
+    estimate = "'medium'" if training.isEmpty() else f"get({categories}, {_likeliest_label(training, 'behaviour')})"
+    return clients.where(f"NOT ({is_training})").select(
+        "client_id", *named(known_risk=f"get({categories}, label)", estimated_risk=estimate)
+    )
 
 
-def _standardized_points(activity: DataFrame) -> DataFrame | None:
-    """The funded clients' log measures at mean 0 and deviation 1, as the array ``point``; None without clients."""
-    logs = named(**{name: f"log1p(abs({name}))" for name in SEGMENT_MEASURES})
-    clients = materialize(activity.where("is_funded_client = 1").select("client_id", *logs).sortWithinPartitions("client_id"))
+def _standardized_points(clients: DataFrame) -> DataFrame | None:
+    """The measures at mean 0 and deviation 1, as the array ``point``; None unless at least two clients differ."""
     spreads = [f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0))" for name in SEGMENT_MEASURES]
-    count, *moments = clients.selectExpr("count(*)", *spreads).first()
+    moments = clients.selectExpr(*spreads).first()
+    if not any(deviation for _, deviation in moments):
+        return None
     coordinates = [
-        f"({name} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
+        f"({name} - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
         for name, (mean, deviation) in zip(SEGMENT_MEASURES, moments, strict=True)
     ]
-    return clients.selectExpr("client_id", f"array({', '.join(coordinates)}) AS point") if count else None
+    return clients.selectExpr("client_id", f"array({', '.join(coordinates)}) AS point")
 
 
 def _distances(centres: Sequence[Sequence[float]]) -> str:
@@ -110,9 +118,11 @@ def segments(activity: DataFrame, count: int = 5) -> DataFrame:
 
     Segments are numbered from the least to the most active. ``distance`` is to the mean of the client's segment.
     """
-    points = _standardized_points(activity)
+    logs = named(**{name: f"log1p(abs({name}))" for name in SEGMENT_MEASURES})
+    clients = materialize(activity.where("is_funded_client = 1").select("client_id", *logs).sortWithinPartitions("client_id"))
+    points = _standardized_points(clients)
     if points is None:
-        return activity.limit(0).selectExpr("client_id", "0 AS segment", "0D AS distance")
+        return clients.selectExpr("client_id", "0 AS segment", "0D AS distance")
 
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
     centres = KMeans(k=count, seed=1, maxIter=30, tol=0.01).fit(vectors).clusterCenters()

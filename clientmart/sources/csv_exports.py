@@ -39,4 +39,5 @@ def write_csv_per_source_file(bronze: DataFrame, path: str, rows_per_part: int =
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    # Empty fields are null under any nullValue. With the default one, quoted empty text would be null too.
+    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST", nullValue="\0null\0")

@@ -7,17 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from clientmart.queries.context import AS_OF, built_warehouse
+from clientmart.session import session_builder
+from clientmart.sources.warehouse import Warehouse
+from tests.support.expected import Expected, expected_from
+from tests.support.messy import write_messy_inputs
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("clientmart-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -27,9 +33,31 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the generated tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def generated_dir() -> Path:
+    """Generated input tables of realistic shape."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def generated(generated_dir: Path) -> Expected:
+    return expected_from(generated_dir)
+
+
+@pytest.fixture(scope="session")
+def published(spark: SparkSession, generated_dir: Path) -> Warehouse:
+    """A warehouse built from the generated tables. Tests only read it."""
+    return built_warehouse(spark, str(generated_dir), AS_OF)
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Tiny input tables that are dense with repeats, ties and bad values."""
+    return write_messy_inputs(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def messy(messy_dir: Path) -> Expected:
+    return expected_from(messy_dir)
 
 
 @pytest.fixture

@@ -101,6 +101,8 @@ def write_messy_inputs(folder: Path, seed: int = 0) -> Path:
     for source in (vendor, registry.TRADES):
         awaited = [{**row, "client_id": "awaited"} for row in _rows(chance, source)]
         listed += landed(source, f"{source.file_prefix}2", awaited, utc(2026, 6, 26))
+    for source, ids in ((registry.BASELINE_DEPOSITS, "AB"), (vendor, "XYZ")):
+        listed += landed(source, f"{source.file_prefix}twice", [{"deposit_id": letter} for letter in ids])
 
     manifest = manifest_of(listed + lost)
     drifted = [entry for entry in manifest if entry["source_system"] == vendor.system]
