@@ -47,7 +47,9 @@ _STREAMS = {
 }
 
 
-def _stream(spark: SparkSession, name: str, input_dir: str, warehouse_dir: str, interval: str | None, settings: Settings) -> None:
+def _stream(
+    spark: SparkSession, name: str, input_dir: str, warehouse_dir: str, interval: str | None, settings: Settings
+) -> None:
     """Work off a stream's waiting input, or keep following it if an interval is given."""
     _STREAMS[name](Warehouse(spark, warehouse_dir), input_dir, settings, Pace(interval)).awaitTermination()
 

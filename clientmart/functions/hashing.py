@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from clientmart.functions.sql import literals
 
-_JSON_OPTIONS = {"writeNonAsciiCharacterAsCodePoint": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX"}
+_JSON_OPTIONS = {
+    "writeNonAsciiCharacterAsCodePoint": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX"
+}
 
 
 def _by_json_writer(value: str) -> str:
@@ -38,7 +40,13 @@ def _double(number: str) -> str:
     return rf"IF({uses_exponent}, regexp_replace({padded}, r'(?<=\d)0+\z', ''), string({number}))"
 
 
-_WRITERS = {"string": _string, "double": _double, "date": _in_quotes, "integer": "string({})".format, "long": "string({})".format}
+_WRITERS = {
+    "string": _string,
+    "double": _double,
+    "date": _in_quotes,
+    "integer": "string({})".format,
+    "long": "string({})".format,
+}
 
 
 def canonical_json(schema: StructType) -> str:

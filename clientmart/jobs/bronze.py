@@ -26,7 +26,9 @@ def stored_files(tables: Snapshot, sources: Sequence[Source] = SOURCES) -> DataF
 
 def route(tables: Snapshot, deliveries: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """Fingerprint the deliveries, reading each once, and decide what to do with them."""
-    return bronze.route(tables.hold(bronze.fingerprints(deliveries)), tables.read(MANIFEST), stored_files(tables, sources))
+    return bronze.route(
+        tables.hold(bronze.fingerprints(deliveries)), tables.read(MANIFEST), stored_files(tables, sources)
+    )
 
 
 def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source] = SOURCES) -> RowCounts:

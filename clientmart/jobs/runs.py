@@ -90,7 +90,9 @@ class Run:
 
     def stamped(self, rows: DataFrame, time_column: str, id_column: str = "run_id") -> DataFrame:
         """The rows with this run's id and time."""
-        return rows.selectExpr(f"'{self.run_id}' AS {id_column}", "*", f"{literal(self.settings.run_time)} AS {time_column}")
+        return rows.selectExpr(
+            f"'{self.run_id}' AS {id_column}", "*", f"{literal(self.settings.run_time)} AS {time_column}"
+        )
 
     def log_findings(self, draft: Draft, findings: DataFrame) -> Written:
         """Append findings to the log that all runs share."""

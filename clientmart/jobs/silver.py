@@ -91,7 +91,9 @@ def update(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Row
         revisions[SIGNUP] = _revise(draft, run, SIGNUP, landings[SIGNUP], None)
         reconsidered = draft.hold(_clients_gained_or_lost(revisions[SIGNUP]))
     others = [entity for entity in _with_dependents(draft, list(landings)) if entity is not SIGNUP]
-    revisions |= for_each(draft.spark, others, lambda entity: _revise(draft, run, entity, landings.get(entity), reconsidered))
+    revisions |= for_each(
+        draft.spark, others, lambda entity: _revise(draft, run, entity, landings.get(entity), reconsidered)
+    )
 
     counts = _merge_rejected(draft, run, landings, list(revisions.values())) if landings else RowCounts()
     if CHANGE in entities:
@@ -138,14 +140,18 @@ def _merge_rejected(
     """Give every row that was judged again its new verdict in the quarantine, and account for those that arrived."""
     before = draft.read(QUARANTINE)
     judged = Written.together(revision.judged.only(*_QUARANTINE_KEY) for revision in revisions)
-    rejected = draft.replace_keys(QUARANTINE, Written.together(revision.rejected for revision in revisions), judged).rows
+    rejected = draft.replace_keys(
+        QUARANTINE, Written.together(revision.rejected for revision in revisions), judged
+    ).rows
 
     new = {entity.source.table: landing.rows for entity, landing in landings.items()}
     if vendor := landings.get(VENDOR_DEPOSIT):
         # Rows are read by the whole manifest, but a header is reported only when its file lands.
         new["readable_vendor_rows"] = Layers(draft, run.settings).readable(VENDOR_DEPOSIT, vendor.rows)
         new[MANIFEST] = vendor.files
-    arrived = union_all(silver.identities(entity, landing.rows).select(*_QUARANTINE_KEY) for entity, landing in landings.items())
+    arrived = union_all(
+        silver.identities(entity, landing.rows).select(*_QUARANTINE_KEY) for entity, landing in landings.items()
+    )
     return _account(
         draft,
         run,

@@ -48,7 +48,9 @@ def combined_spans(histories: Mapping[str, DataFrame], key: str, period: str) ->
     starts = []
     for name, history in histories.items():
         values = [column for column in history.columns if column not in (key, "version_no", "effective_from")]
-        starts.append(history.selectExpr(key, f"{period} AS span_start", f"{struct(['version_no', *values])} AS {name}"))
+        starts.append(
+            history.selectExpr(key, f"{period} AS span_start", f"{struct(['version_no', *values])} AS {name}")
+        )
     in_order = f"OVER (PARTITION BY {key} ORDER BY span_start)"
     return (
         union_all(starts)

@@ -26,7 +26,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its other parents, at its smallest parent."""
     smallest = edges.groupBy("node").agg(*named(smallest="min(parent)"))
-    moved = lookup(edges, smallest, ["node"]).selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent")
+    moved = lookup(edges, smallest, ["node"]).selectExpr(
+        "IF(parent = smallest, node, parent) AS node", "smallest AS parent"
+    )
     return moved.distinct()
 
 

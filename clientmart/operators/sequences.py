@@ -125,14 +125,18 @@ class Sequences:
         own = [f"{_windowed(how, how.value, groups, self.order)} AS {name}" for name, how in columns.items()]
         result = self._rows.selectExpr("*", *own)
         if self.is_cut:
-            merged = [f"{how.merge.format(own=name, others=f'_rest_{name}')} AS {name}" for name, how in columns.items()]
+            merged = [
+                f"{how.merge.format(own=name, others=f'_rest_{name}')} AS {name}" for name, how in columns.items()
+            ]
             result = result.join(self._other_blocks(columns), groups, "left").selectExpr(*self._rows.columns, *merged)
         return replace(self, _rows=result)
 
     def _other_blocks(self, columns: dict[str, Running]) -> DataFrame:
         """For each block of a cut key, what its other blocks contribute to each column."""
         position = struct(self.order)
-        summaries = {name: how.block_summary.format(value=f"({how.value})", position=position) for name, how in columns.items()}
+        summaries = {
+            name: how.block_summary.format(value=f"({how.value})", position=position) for name, how in columns.items()
+        }
         rest = [f"{_windowed(how, name, self.keys, ['_block'])} AS _rest_{name}" for name, how in columns.items()]
         blocks = self._rows.where("_block >= 0").groupBy(*self.keys, "_block").agg(*named(**summaries))
         return blocks.selectExpr(*self.keys, "_block", *rest)

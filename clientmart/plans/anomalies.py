@@ -29,7 +29,9 @@ _MEASURES = {
 
 def _method_norms(measured: DataFrame) -> DataFrame:
     """Quartiles of each measure per method. They are exact over values rounded to a grid, so the state is small."""
-    quartiles = {f"{name}_quartiles": f"percentile(rint({name} * 50) / 50, array(0.25, 0.5, 0.75))" for name in _MEASURES}
+    quartiles = {
+        f"{name}_quartiles": f"percentile(rint({name} * 50) / 50, array(0.25, 0.5, 0.75))" for name in _MEASURES
+    }
     return measured.groupBy("payment_method").agg(*named(**quartiles))
 
 
@@ -42,7 +44,8 @@ def deposit_scores(deposits: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
     """
     identity = ["deposit_id", "client_id", "deposit_date", "amount_usd", "fee_usd", "processing_days"]
     measured = deposits.select(
-        *identity, *named(payment_method="lower(payment_method)", **{name: value for name, (value, _) in _MEASURES.items()})
+        *identity,
+        *named(payment_method="lower(payment_method)", **{name: value for name, (value, _) in _MEASURES.items()}),
     )
     by_method = {
         f"{name}_for_method": (
@@ -51,7 +54,9 @@ def deposit_scores(deposits: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
         )
         for name, (_, least_spread) in _MEASURES.items()
     }
-    scored = lookup(measured, _method_norms(measured), ["payment_method"]).select(*identity, "payment_method", *named(**by_method))
+    scored = lookup(measured, _method_norms(measured), ["payment_method"]).select(
+        *identity, "payment_method", *named(**by_method)
+    )
 
     habits = scored.groupBy("client_id").agg(
         *named(deposits="count(*)", sizes="sum(amount_for_method)", squares="sum(pow(amount_for_method, 2))")
@@ -65,9 +70,15 @@ def deposit_scores(deposits: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
     largest = f"greatest({', '.join(f'''struct(abs({name}) AS size, '{name}' AS name)''' for name in deviations)})"
     return (
         lookup(scored, habits, ["client_id"])
-        .select(*identity, "payment_method", *named(**{name: f"round({value}, 3)" for name, value in deviations.items()}))
+        .select(
+            *identity, "payment_method", *named(**{name: f"round({value}, 3)" for name, value in deviations.items()})
+        )
         .select(
             "*",
-            *named(anomaly_score=f"{largest}.size", main_deviation=f"{largest}.name", needs_review=f"{largest}.size >= {threshold}"),
+            *named(
+                anomaly_score=f"{largest}.size",
+                main_deviation=f"{largest}.name",
+                needs_review=f"{largest}.size >= {threshold}",
+            ),
         )
     )

@@ -103,7 +103,9 @@ def vendor_reconciliation(vendor: DataFrame, deposits: DataFrame) -> DataFrame:
     )
 
 
-def _base_state_of(signups: DataFrame, profiles: DataFrame, changed_clients: DataFrame, run_time: datetime) -> DataFrame:
+def _base_state_of(
+    signups: DataFrame, profiles: DataFrame, changed_clients: DataFrame, run_time: datetime
+) -> DataFrame:
     """The base state of all signed-up and all changed clients, followed by the other columns of ``changed_clients``."""
     status_from_kyc = case({f"lower(kyc_status) = '{kyc}'": literal(status) for kyc, status in STATUS_BY_KYC.items()})
     return (
@@ -186,5 +188,10 @@ def control_totals(name: str, table: DataFrame) -> DataFrame:
     """One row with a gold table's row count, client count and money total, for comparing builds."""
     money = next((column for column in _MONEY_COLUMNS if column in table.columns), "0D")
     return table.agg(
-        *named(table_name=literal(name), row_count="count(*)", client_count="count(DISTINCT client_id)", total_usd=total(money))
+        *named(
+            table_name=literal(name),
+            row_count="count(*)",
+            client_count="count(DISTINCT client_id)",
+            total_usd=total(money),
+        )
     )

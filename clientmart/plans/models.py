@@ -30,7 +30,9 @@ def _funding_outcomes(signups: DataFrame, deposits: DataFrame) -> DataFrame:
     """Each signup with ``funded_in_30_days``. Deposits are reduced to days first, which bounds a client's rows."""
     deposit_days = deposits.where(IS_COMPLETED).groupBy("client_id").agg(*named(days="collect_set(deposit_date)"))
     in_time = f"exists(days, day -> datediff(day, signup_date) >= 0 AND datediff(day, signup_date) <= {_FUNDING_DAYS})"
-    return signups.join(deposit_days, "client_id", "left").selectExpr(*signups.columns, f"int({in_time} IS TRUE) AS funded_in_30_days")
+    return signups.join(deposit_days, "client_id", "left").selectExpr(
+        *signups.columns, f"int({in_time} IS TRUE) AS funded_in_30_days"
+    )
 
 
 def funding_propensity(signups: DataFrame, deposits: DataFrame, scored_from: date) -> DataFrame:
@@ -62,14 +64,18 @@ def _likeliest_label(training: DataFrame, features: str) -> str:
     vectors = training.select("label", array_to_vector(F.col(features)).alias("features"))
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20, tol=1e-4).fit(vectors)
     margins = [
-        " + ".join([f"double('{intercept}')", *(f"{features}[{axis}] * {weight}D" for axis, weight in enumerate(weights))])
+        " + ".join(
+            [f"double('{intercept}')", *(f"{features}[{axis}] * {weight}D" for axis, weight in enumerate(weights))]
+        )
         for intercept, weights in zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray(), strict=True)
     ]
     labelled = ", ".join(f"struct({margin} AS margin, {label} AS label)" for label, margin in enumerate(margins))
     return f"array_max(array({labelled})).label"
 
 
-def risk_estimates(profiles: DataFrame, trades: DataFrame, held_out: str = "right(client_id, 1) IN ('0', '5')") -> DataFrame:
+def risk_estimates(
+    profiles: DataFrame, trades: DataFrame, held_out: str = "right(client_id, 1) IN ('0', '5')"
+) -> DataFrame:
     """Estimate the risk category of trading clients whose profile gives none, from the size of their trades.
 
     Clients that meet ``held_out`` are estimated too and kept out of training, so that accuracy can be measured.
@@ -82,7 +88,9 @@ def risk_estimates(profiles: DataFrame, trades: DataFrame, held_out: str = "righ
         "avg(int(realized_pnl_usd < 0))",
     ]
     categories = f"array({literals(RISK_CATEGORIES)})"
-    labels = profiles.selectExpr("client_id", f"int(nullif(array_position({categories}, lower(risk_category)), 0)) - 1 AS label")
+    labels = profiles.selectExpr(
+        "client_id", f"int(nullif(array_position({categories}, lower(risk_category)), 0)) - 1 AS label"
+    )
     traders = trades.where(IS_CLOSED).groupBy("client_id").agg(*named(behaviour=f"array({', '.join(behaviour)})"))
     clients = materialize(traders.join(labels, "client_id", "left"))
     is_training = f"label IS NOT NULL AND NOT ({held_out})"
@@ -95,7 +103,9 @@ def risk_estimates(profiles: DataFrame, trades: DataFrame, held_out: str = "righ
 
 def _standardized_points(clients: DataFrame) -> DataFrame | None:
     """The measures at mean 0 and deviation 1, as the array ``point``; None unless at least two clients differ."""
-    spreads = [f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0))" for name in SEGMENT_MEASURES]
+    spreads = [
+        f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0))" for name in SEGMENT_MEASURES
+    ]
     moments = clients.selectExpr(*spreads).first()
     if not any(deviation for _, deviation in moments):
         return None
@@ -119,7 +129,9 @@ def segments(activity: DataFrame, count: int = 5) -> DataFrame:
     Segments are numbered from the least to the most active. ``distance`` is to the mean of the client's segment.
     """
     logs = named(**{name: f"log1p(abs({name}))" for name in SEGMENT_MEASURES})
-    clients = materialize(activity.where("is_funded_client = 1").select("client_id", *logs).sortWithinPartitions("client_id"))
+    clients = materialize(
+        activity.where("is_funded_client = 1").select("client_id", *logs).sortWithinPartitions("client_id")
+    )
     points = _standardized_points(clients)
     if points is None:
         return clients.selectExpr("client_id", "0 AS segment", "0D AS distance")
@@ -131,7 +143,9 @@ def segments(activity: DataFrame, count: int = 5) -> DataFrame:
         assigned = points.selectExpr("*", f"{_distances(centres)} AS distances").selectExpr(
             "*", "int(array_position(distances, array_min(distances))) - 1 AS cluster"
         )
-        summary = named(mean=mean, is_divisible="min(point) != max(point)", farthest="max_by(point, array_min(distances))")
+        summary = named(
+            mean=mean, is_divisible="min(point) != max(point)", farthest="max_by(point, array_min(distances))"
+        )
         clusters = sorted(assigned.groupBy("cluster").agg(*summary).collect(), key=lambda cluster: sum(cluster.mean))
         divisible = [cluster for cluster in clusters if cluster.is_divisible]
         if len(clusters) == count or not divisible:

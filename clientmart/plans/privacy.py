@@ -81,7 +81,9 @@ def leaks(table_name: str, table: DataFrame) -> DataFrame:
     leak_kind = case({masking.contains_email("value"): "'email'", masking.is_card_number("value"): "'card'"})
     return (
         table.selectExpr(key, f"stack({len(columns)}, {values}) AS (column_name, value)")
-        .selectExpr(f"'{table_name}' AS table_name", "column_name", f"{key} AS business_key", f"{leak_kind} AS leak_kind")
+        .selectExpr(
+            f"'{table_name}' AS table_name", "column_name", f"{key} AS business_key", f"{leak_kind} AS leak_kind"
+        )
         .where("leak_kind IS NOT NULL")
     )
 
@@ -98,5 +100,9 @@ def linked_accounts(signups: DataFrame, bronze_profiles: DataFrame, salt: str =
     )
     links = smallest_connected_node(materialize(union_all([emails, phones]))).toDF("client_id", "group_id")
     sizes = links.groupBy("group_id").agg(*named(other_members="count(*)"))
-    grouped = clients.join(links, "client_id", "left").selectExpr("client_id", "coalesce(group_id, client_id) AS group_id")
-    return lookup(grouped, sizes, ["group_id"]).selectExpr("client_id", "group_id", "1 + coalesce(other_members, 0) AS group_size")
+    grouped = clients.join(links, "client_id", "left").selectExpr(
+        "client_id", "coalesce(group_id, client_id) AS group_id"
+    )
+    return lookup(grouped, sizes, ["group_id"]).selectExpr(
+        "client_id", "group_id", "1 + coalesce(other_members, 0) AS group_size"
+    )

@@ -55,7 +55,9 @@ def rejection_findings(quarantine: DataFrame) -> DataFrame:
 def header_findings(verdicts: DataFrame) -> DataFrame:
     """One finding per vendor file that is blocked or uses the alias."""
     details = "coalesce('File blocked; its header lacks ' || missing_headers || '.', 'The header says method for payment_method.')"
-    return _findings(verdicts.where("verdict != 'ok'"), "silver", literal(entities.VENDOR_SCHEMA), "severity", "NULL", details)
+    return _findings(
+        verdicts.where("verdict != 'ok'"), "silver", literal(entities.VENDOR_SCHEMA), "severity", "NULL", details
+    )
 
 
 def _alias_warnings(entity: Entity, bronze: DataFrame, alias: str, check: str) -> DataFrame:
@@ -72,7 +74,9 @@ def row_warnings(entity: Entity, bronze: DataFrame, known_clients: DataFrame | N
         return [_alias_warnings(entity, bronze, "method", entities.VENDOR_SCHEMA)]
     if entity is entities.PROFILE:
         rows = silver.candidates(entity, bronze, known_clients).where(is_implausible_birth("date_of_birth"))
-        return [_warnings(rows, "silver", entities.PII_PLAUSIBILITY, "client_id", "The birth year is implausibly early.")]
+        return [
+            _warnings(rows, "silver", entities.PII_PLAUSIBILITY, "client_id", "The birth year is implausibly early.")
+        ]
     return []
 
 
@@ -86,13 +90,17 @@ def change_log_findings(events: DataFrame, known_clients: DataFrame) -> DataFram
     checks = case({condition: literal(check) for condition, (check, _) in outcomes.items()})
     details = case({condition: literal(text) for condition, (_, text) in outcomes.items()})
     rows = lookup(events, known_clients.selectExpr("client_id", "true AS is_known"), ["client_id"])
-    return _findings(rows.where("op = 'insert' OR is_known IS NULL"), "gold", checks, literal(WARNING), "client_id", details)
+    return _findings(
+        rows.where("op = 'insert' OR is_known IS NULL"), "gold", checks, literal(WARNING), "client_id", details
+    )
 
 
 def shared_deposit_id_findings(baseline: DataFrame, vendor: DataFrame) -> DataFrame:
     """A warning for each vendor deposit that the fact table leaves out because the baseline holds its id."""
     shared = vendor.join(baseline, "deposit_id", "left_semi")
-    return _warnings(shared, "gold", SHARED_DEPOSIT_ID, "deposit_id", "Both sources hold this id; the baseline row is kept.")
+    return _warnings(
+        shared, "gold", SHARED_DEPOSIT_ID, "deposit_id", "Both sources hold this id; the baseline row is kept."
+    )
 
 
 def expired_member_findings(members: DataFrame) -> DataFrame:
@@ -216,6 +224,10 @@ def alerts(findings: DataFrame, breaches: DataFrame) -> DataFrame:
         .agg(*named(finding_count="count(*)", checks="array_join(sort_array(collect_set(dq_check)), ',')"))
     )
     overdue = breaches.selectExpr(
-        "status || '_file' AS alert_type", "source_file_name", "severity", "1L AS finding_count", f"'{VENDOR_FRESHNESS}' AS checks"
+        "status || '_file' AS alert_type",
+        "source_file_name",
+        "severity",
+        "1L AS finding_count",
+        f"'{VENDOR_FRESHNESS}' AS checks",
     )
     return critical.unionByName(overdue)

@@ -82,14 +82,18 @@ def cohort_retention(signups: DataFrame, deposits: DataFrame, trades: DataFrame)
     """The share of each month's signups that is active in that and every later month."""
     cohorts = signups.selectExpr("client_id", f"{month_of('signup_date')} AS cohort_month")
     sizes = cohorts.groupBy("cohort_month").agg(*named(cohort_size="count(*)"))
-    active_months = _activity_events(deposits, trades).selectExpr("client_id", f"{month_of('activity_date')} AS month").distinct()
+    active_months = _activity_events(deposits, trades).selectExpr(
+        "client_id", f"{month_of('activity_date')} AS month"
+    ).distinct()
     return (
         active_months.join(cohorts, "client_id")
         .where("month >= cohort_month")
         .groupBy("cohort_month", *named(month_offset=months_from("cohort_month", "month")))
         .agg(*named(active_clients="count(*)"))
         .join(sizes, "cohort_month")
-        .selectExpr("cohort_month", "month_offset", "cohort_size", "active_clients", "active_clients / cohort_size AS retention")
+        .selectExpr(
+            "cohort_month", "month_offset", "cohort_size", "active_clients", "active_clients / cohort_size AS retention"
+        )
     )
 
 
@@ -97,7 +101,11 @@ def deposit_methods(deposits: DataFrame) -> DataFrame:
     """Volume, completion, fees and processing time by business month, source and payment method."""
     return (
         deposits.selectExpr("*", f"{IS_COMPLETED} AS is_completed")
-        .groupBy(*named(deposit_month=month_of("deposit_date")), "source_system", *named(payment_method="lower(payment_method)"))
+        .groupBy(
+            *named(deposit_month=month_of("deposit_date")),
+            "source_system",
+            *named(payment_method="lower(payment_method)"),
+        )
         .agg(
             *named(
                 deposit_count="count(*)",
@@ -128,7 +136,9 @@ def top_depositors(activity: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def dormant_clients(activity: DataFrame, clients: DataFrame, signups: DataFrame, today: date, idle_days: int = 90) -> DataFrame:
+def dormant_clients(
+    activity: DataFrame, clients: DataFrame, signups: DataFrame, today: date, idle_days: int = 90
+) -> DataFrame:
     """Funded clients without a completed deposit or closed trade in ``idle_days``, and who looks after them."""
     last_activity = "greatest(last_deposit_date, last_trade_date)"
     idle_for = f"datediff({literal(today)}, {last_activity})"
@@ -196,5 +206,7 @@ def deposit_quantiles(deposits: DataFrame, signups: DataFrame) -> DataFrame:
         lookup(deposits.where(IS_COMPLETED), signups.select("client_id", "country"), ["client_id"], "inner")
         .groupBy("country")
         .agg(*named(deposit_count="count(*)", quantiles=quantiles))
-        .selectExpr("country", "deposit_count", "quantiles[0] AS p50_usd", "quantiles[1] AS p90_usd", "quantiles[2] AS p99_usd")
+        .selectExpr(
+            "country", "deposit_count", "quantiles[0] AS p50_usd", "quantiles[1] AS p90_usd", "quantiles[2] AS p99_usd"
+        )
     )

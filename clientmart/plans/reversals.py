@@ -45,7 +45,9 @@ def net_deposits(deposits: DataFrame, negatives: DataFrame) -> DataFrame:
     # Entries sort by day, deposits first. The hash spreads a day's entries, so that a hot day can be cut too.
     position = "shiftleft(unix_date(deposit_date) * 2L + int(amount_usd < 0), 32) + crc32(deposit_id)"
     entries = materialize(
-        entries.selectExpr(*columns, "abs(amount_usd) AS size", "IF(amount_usd < 0, -1, 1) AS step", f"{position} AS position")
+        entries.selectExpr(
+            *columns, "abs(amount_usd) AS size", "IF(amount_usd < 0, -1, 1) AS step", f"{position} AS position"
+        )
     )
     order = ["position", "deposit_id"]
     counted = Sequences.of(entries, ["client_id", "size"], order).with_running(open_before=sum_before("step"))

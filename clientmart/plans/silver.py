@@ -36,12 +36,16 @@ _CHECKED_TEXT = ("client_id", "deposit_id", "trade_id", "op", "country")
 _PERSONAL_COLUMNS = ("email", "full_name", "date_of_birth", "phone_number", "credit_card")
 
 # What a vendor file's header must hold, besides payment_method or its alias method.
-REQUIRED_VENDOR_HEADERS = ("deposit_id", "client_id", "deposit_date", "amount_usd", "fee_usd", "processing_days", "status")
+REQUIRED_VENDOR_HEADERS = (
+    "deposit_id", "client_id", "deposit_date", "amount_usd", "fee_usd", "processing_days", "status"
+)
 
 
 def cleaned(source: Source, bronze: DataFrame) -> DataFrame:
     """The rows with every raw column cleaned."""
-    return bronze.selectExpr(*(f"{clean(name)} AS {name}" if name in source.columns else name for name in bronze.columns))
+    return bronze.selectExpr(
+        *(f"{clean(name)} AS {name}" if name in source.columns else name for name in bronze.columns)
+    )
 
 
 def parsed(source: Source, bronze: DataFrame) -> DataFrame:

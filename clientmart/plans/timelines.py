@@ -21,13 +21,17 @@ from clientmart.plans.reports import daily_activity
 def trades_with_state(trades: DataFrame, status_history: DataFrame) -> DataFrame:
     """Each trade with the risk category and status in force at the start of its day."""
     facts = trades.select("trade_id", "client_id", "trade_date")
-    return attach_to_facts(facts, status_history, "client_id", "trade_date", ["risk_category", "account_status", "is_deleted"])
+    return attach_to_facts(
+        facts, status_history, "client_id", "trade_date", ["risk_category", "account_status", "is_deleted"]
+    )
 
 
 def deposits_with_balance(deposits: DataFrame, balance_history: DataFrame) -> DataFrame:
     """Each deposit with the balance at the start of its day, and its size relative to that balance."""
     facts = deposits.select("deposit_id", "client_id", "deposit_date", "amount_usd")
-    return attach_to_facts(facts, balance_history, "client_id", "deposit_date", ["account_balance_usd", "effective_from"]).selectExpr(
+    return attach_to_facts(
+        facts, balance_history, "client_id", "deposit_date", ["account_balance_usd", "effective_from"]
+    ).selectExpr(
         *facts.columns,
         "account_balance_usd AS opening_balance_usd",
         "effective_from AS balance_since",
@@ -72,7 +76,9 @@ def pnl_by_risk_and_instrument(trades: DataFrame, status_history: DataFrame) ->
     )
     return (
         attach_to_daily_rows(daily, status_history, "client_id", "trade_date", ["risk_category"])
-        .groupBy(*named(trade_month=month_of("trade_date"), risk_category=or_unknown("lower(risk_category)")), "instrument")
+        .groupBy(
+            *named(trade_month=month_of("trade_date"), risk_category=or_unknown("lower(risk_category)")), "instrument"
+        )
         .agg(
             *named(
                 trade_count="sum(trades)",
@@ -96,11 +102,19 @@ def _state_spans(status_history: DataFrame, balance_history: DataFrame, period:
     return (
         combined_spans(histories, "client_id", period)
         .where(f"status IS NOT NULL AND span_start <= {end}")
-        .selectExpr("client_id", "status.*", "balance.account_balance_usd", "span_start", f"least(span_end - 1, {end}) AS span_last")
+        .selectExpr(
+            "client_id",
+            "status.*",
+            "balance.account_balance_usd",
+            "span_start",
+            f"least(span_end - 1, {end}) AS span_last",
+        )
     )
 
 
-def month_end_snapshots(status_history: DataFrame, balance_history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def month_end_snapshots(
+    status_history: DataFrame, balance_history: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Each client's risk, status and balance at the close of every month that ends within the dates."""
     period = f"last_day(greatest({utc_date('effective_from')}, {literal(first_day)}))"
     month_ends = f"explode(sequence(0, {months_from('span_start', 'span_last + 1')} - 1)) AS months"
@@ -118,7 +132,9 @@ def month_end_snapshots(status_history: DataFrame, balance_history: DataFrame, f
     )
 
 
-def daily_balance_by_risk(status_history: DataFrame, balance_history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def daily_balance_by_risk(
+    status_history: DataFrame, balance_history: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Live clients and their money at the close of each day, by risk category.
 
     Clients with the same span are summed before spans are unrolled into days, so the unrolling depends on
@@ -200,4 +216,6 @@ def doubtful_timelines(status_history: DataFrame, balance_history: DataFrame) ->
         history.selectExpr(f"'{name}' AS history_name", "client_id", "effective_from", "effective_to")
         for name, history in {"status": status_history, "balance": balance_history}.items()
     )
-    return period_defects(periods, ["history_name", "client_id"]).where("inverted_count + empty_count + overlap_count > 0")
+    return period_defects(periods, ["history_name", "client_id"]).where(
+        "inverted_count + empty_count + overlap_count > 0"
+    )

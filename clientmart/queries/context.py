@@ -45,7 +45,9 @@ def trial_warehouse(spark: SparkSession, data_dir: str, without: Collection[str]
     return warehouse
 
 
-def try_stage(spark: SparkSession, data_dir: str, settings: Settings, work: Callable[..., RowCounts], *arguments: Any) -> Snapshot:
+def try_stage(
+    spark: SparkSession, data_dir: str, settings: Settings, work: Callable[..., RowCounts], *arguments: Any
+) -> Snapshot:
     """Execute one stage on a trial warehouse and return what it published."""
     with Run(trial_warehouse(spark, data_dir), "trial", settings) as run:
         run.stage(work.__name__, work, *arguments)

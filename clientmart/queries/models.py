@@ -18,7 +18,9 @@ def funding_propensity(spark: SparkSession, data_dir: str, settings: Settings =
     """For recent signups, the probability of a completed deposit within 30 days, beside what was observed."""
     layers = open_layers(spark, data_dir, settings)
     year, month = divmod(settings.run_date.year * 12 + settings.run_date.month - 1 - _SCORED_MONTHS, 12)
-    return models.funding_propensity(layers["fact_signup"], layers["fact_deposit"], scored_from=date(year, month + 1, 1))
+    return models.funding_propensity(
+        layers["fact_signup"], layers["fact_deposit"], scored_from=date(year, month + 1, 1)
+    )
 
 
 def risk_category_estimate(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:

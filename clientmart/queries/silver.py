@@ -51,7 +51,9 @@ def silver_client_cdc(spark: SparkSession, data_dir: str, settings: Settings = A
 
 def silver_quarantine(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Every rejected row of the six sources, with its first failing check and where it came from."""
-    return try_stage(spark, data_dir, settings, silver.rebuild_quarantine).read(silver.QUARANTINE).drop("quarantined_at")
+    return try_stage(
+        spark, data_dir, settings, silver.rebuild_quarantine
+    ).read(silver.QUARANTINE).drop("quarantined_at")
 
 
 def silver_row_hashes(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
@@ -70,10 +72,16 @@ def silver_rebuild(spark: SparkSession, data_dir: str, settings: Settings = AS_O
     tables = try_stage(spark, data_dir, settings, silver.rebuild)
     stored = [
         tables.read(entity.table).selectExpr(
-            f"'{entity.name}' AS entity_name", "count(*) AS table_rows", *(["max(lsn) AS lsn"] if entity is CHANGE else [])
+            f"'{entity.name}' AS entity_name",
+            "count(*) AS table_rows",
+            *(["max(lsn) AS lsn"] if entity is CHANGE else []),
         )
         for entity in ENTITIES
     ]
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("rows_read", "rows_loaded", "rows_quarantined", "table_rows")}
-    figures = union_all([tables.read(gates.FILE_METRICS), blocked_files(Layers(tables, settings)["vendor_headers"]), *stored])
+    totals = {
+        name: f"coalesce(sum({name}), 0)" for name in ("rows_read", "rows_loaded", "rows_quarantined", "table_rows")
+    }
+    figures = union_all(
+        [tables.read(gates.FILE_METRICS), blocked_files(Layers(tables, settings)["vendor_headers"]), *stored]
+    )
     return figures.groupBy("entity_name").agg(*named(**totals, max_lsn_applied="max(lsn)"))

@@ -15,7 +15,9 @@ _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 def statements(*more_folders: Path) -> dict[str, str]:
     """Each file as a self-contained statement, with the files that it reads as common table expressions."""
-    files = {path.stem: path.read_text("utf-8") for folder in (_SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")}
+    files = {
+        path.stem: path.read_text("utf-8") for folder in (_SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")
+    }
 
     def in_build_order(name: str) -> list[str]:
         inputs = [table for table in dict.fromkeys(_TABLE_NAME.findall(files[name])) if table in files]

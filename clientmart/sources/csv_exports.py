@@ -28,7 +28,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_csv_per_source_file(bronze: DataFrame, path: str, rows_per_part: int = ROWS_PER_PART) -> None:
     """Write one folder ``export_name=<stem>.csv`` per source file, with the rows of all its versions in row order."""
     (
-        bronze.selectExpr("*", r"concat(regexp_replace(source_file_name, r'(?<=.)\.[^.]*\z', ''), '.csv') AS export_name")
+        bronze.selectExpr(
+            "*", r"concat(regexp_replace(source_file_name, r'(?<=.)\.[^.]*\z', ''), '.csv') AS export_name"
+        )
         .repartitionByRange("export_name", F.expr(f"source_row_number DIV {rows_per_part}"))
         .sortWithinPartitions("export_name", "source_row_number", "load_timestamp", "source_file_sha256")
         .write.options(**_DIALECT)

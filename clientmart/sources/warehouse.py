@@ -245,7 +245,9 @@ class Warehouse:
             name: {
                 "schema": table.schema.jsonValue(),
                 "key": table.key,
-                "parts": [{"folders": relative(part.folders), "replaces": relative(part.replaces)} for part in table.parts],
+                "parts": [
+                    {"folders": relative(part.folders), "replaces": relative(part.replaces)} for part in table.parts
+                ],
             }
             for name, table in sorted(draft.tables.items())
         }

@@ -80,11 +80,20 @@ def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
     contenders = (
         Layers(draft, run.settings, {TRADE.source.table: batch})
         .derive(TRADE.table)
-        .selectExpr("trade_id", "client_id", "trade_date", "realized_pnl_usd", "lower(status) = 'closed' AS is_closed", *LANDING_ORDER)
+        .selectExpr(
+            "trade_id",
+            "client_id",
+            "trade_date",
+            "realized_pnl_usd",
+            "lower(status) = 'closed' AS is_closed",
+            *LANDING_ORDER,
+        )
     )
     if COUNTED_TRADES not in draft:
         counted = draft.replace(COUNTED_TRADES, contenders).rows
-        return RowCounts(rows_loaded=draft.replace(TRADE_TOTALS, curated.trade_totals(counted.where("is_closed"))).row_count)
+        return RowCounts(
+            rows_loaded=draft.replace(TRADE_TOTALS, curated.trade_totals(counted.where("is_closed"))).row_count
+        )
 
     arrived = draft.hold(contenders)
     contenders = arrived.unionByName(draft.hold(having_keys(draft.read(COUNTED_TRADES), arrived.select("trade_id"))))

@@ -93,7 +93,9 @@ class Expected:
         manifest = {_key(row): row for row in self.tables[MANIFEST].to_pylist()}
         landed, landed_files = [], set()
         for delivery in self.rows("inbox_routing"):
-            source, file = by_system.get(delivery["source_system"]), (delivery["file_name"], delivery["source_file_sha256"])
+            source, file = by_system.get(delivery["source_system"]), (
+                delivery["file_name"], delivery["source_file_sha256"]
+            )
             if source and delivery["action"] == "skip":
                 manifest[file].update(last_seen_at=AS_OF.run_time, ingest_status="duplicate_skip")
             if not source or delivery["action"] not in ("ingest", "reingest"):
@@ -140,7 +142,9 @@ def _land_json_snapshots(given: Expected) -> list[Record]:
 
 
 def _land_cdc_lines(given: Expected) -> list[Record]:
-    return _only(given.after_landing(registry.CHANGE_LOG).landed, [*ROW_KEY, *registry.CHANGE_LOG.columns, "is_corrupt"])
+    return _only(
+        given.after_landing(registry.CHANGE_LOG).landed, [*ROW_KEY, *registry.CHANGE_LOG.columns, "is_corrupt"]
+    )
 
 
 def _land_vendor_csv(given: Expected) -> list[Record]:
@@ -171,7 +175,9 @@ def _silver_row_hashes(given: Expected) -> list[Record]:
         return value.isoformat() + ("Z" if isinstance(value, datetime) else "")
 
     def digest(row: Record) -> str:
-        return hashlib.sha256(json.dumps(row, sort_keys=True, separators=(",", ":"), default=as_text).encode()).hexdigest()
+        return hashlib.sha256(
+            json.dumps(row, sort_keys=True, separators=(",", ":"), default=as_text).encode()
+        ).hexdigest()
 
     return [
         {"entity_name": entity.name, "business_key": str(row[entity.key]), "row_hash": digest(row)}
@@ -187,7 +193,9 @@ def _warehouse_daily_run(given: Expected) -> list[Record]:
     measures = ["rows_read", "rows_loaded", "rows_quarantined", "max_lsn_applied"]
     stages = {
         "bronze": [len(after.landed), len(after.landed), 0, None],
-        "silver": [*(sum(row[name] for row in silver.values()) for name in measures[:3]), silver["client_cdc"][measures[3]]],
+        "silver": [
+            *(sum(row[name] for row in silver.values()) for name in measures[:3]), silver["client_cdc"][measures[3]]
+        ],
         "gold": [
             sum(silver[name]["table_rows"] for name in fact_inputs),
             sum(row["row_count"] for row in after.rows("gold_rebuild")),
@@ -197,7 +205,8 @@ def _warehouse_daily_run(given: Expected) -> list[Record]:
         "curated": [0, len(after.rows("client_activity")), 0, None],
     }
     return [
-        {"stage_name": stage, "status": "success", **dict(zip(measures, values, strict=True))} for stage, values in stages.items()
+        {"stage_name": stage, "status": "success", **dict(zip(measures, values, strict=True))}
+        for stage, values in stages.items()
     ]
 
 
@@ -213,7 +222,9 @@ def _vendor_deposits_daily(given: Expected) -> list[Record]:
 
 
 def _gold_curated_refresh(given: Expected) -> list[Record]:
-    before, after = ({row["client_id"]: row for row in state.rows("client_activity")} for state in (given, given.after_landing()))
+    before, after = (
+        {row["client_id"]: row for row in state.rows("client_activity")} for state in (given, given.after_landing())
+    )
     removed = [{**row, "change_type": "removed"} for client, row in before.items() if client not in after]
     return removed + [
         {**row, "change_type": "updated" if client in before else "inserted"}
@@ -224,7 +235,9 @@ def _gold_curated_refresh(given: Expected) -> list[Record]:
 
 def _quarantine_release(given: Expected) -> list[Record]:
     identity = ["entity_name", *ROW_KEY]
-    now = {_key(row, identity): row["dq_check"] for row in given.after_landing(registry.SIGNUPS).rows("silver_quarantine")}
+    now = {
+        _key(row, identity): row["dq_check"] for row in given.after_landing(registry.SIGNUPS).rows("silver_quarantine")
+    }
     held = [row for row in given.rows("silver_quarantine") if row["dq_check"] == "Referential integrity to client"]
     return [
         {**row, "released": _key(row, identity) not in now, "new_dq_check": now.get(_key(row, identity))}

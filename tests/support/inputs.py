@@ -62,7 +62,9 @@ def record(source: Source, **values: str | None) -> Record:
     return {column: values.get(column, defaults.get(column)) for column in source.columns}
 
 
-def landed(source: Source, file_name: str, rows: Sequence[Record], loaded_at: datetime = utc(2026, 6, 1)) -> list[Record]:
+def landed(
+    source: Source, file_name: str, rows: Sequence[Record], loaded_at: datetime = utc(2026, 6, 1)
+) -> list[Record]:
     """The bronze rows of one file version."""
     audit = {
         "source_system": source.system,

@@ -109,8 +109,14 @@ def write_messy_inputs(folder: Path, seed: int = 0) -> Path:
     drifted[1]["header_columns"] = None
     drifted[3]["header_columns"] = drifted[3]["header_columns"].replace("payment_method,", "")
     calendar = [
-        {"source_file_name": name, "expected_delivery_date": date(2026, 6, 18), "due_at": utc(2026, 6, 19) + timedelta(days)}
-        for name, days in {**{entry["source_file_name"]: 0 for entry in drifted}, "never.csv": 1, "undue.csv": 14}.items()
+        {
+            "source_file_name": name,
+            "expected_delivery_date": date(2026, 6, 18),
+            "due_at": utc(2026, 6, 19) + timedelta(days),
+        }
+        for name, days in {
+            **{entry["source_file_name"]: 0 for entry in drifted}, "never.csv": 1, "undue.csv": 14
+        }.items()
     ]
     write_inputs(folder, listed + unlisted, inbox, {MANIFEST: manifest, DELIVERY_CALENDAR: calendar})
     pq.write_table(_wide_change_log(chance), folder / f"{WIDE_CHANGE_LOG}.parquet")

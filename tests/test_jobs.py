@@ -34,7 +34,9 @@ from tests.support.expected import FREE_COLUMNS, Expected
 from tests.support.inputs import file_text, frame, landed, utc, write_inputs, write_table
 
 NOW = ["--run-time", "2026-07-03T00:00:00Z"]
-PERSONAL = {"email": "ada.king@mail.example", "full_name": "Ada King", "date_of_birth": "1885-12-10", "phone_number": "5550123"}
+PERSONAL = {
+    "email": "ada.king@mail.example", "full_name": "Ada King", "date_of_birth": "1885-12-10", "phone_number": "5550123"
+}
 DRIFTED_HEADER = [column for column in reversed(VENDOR_DEPOSITS.columns) if column != "payment_method"]
 
 FIRST_DELIVERY = {
@@ -46,7 +48,9 @@ FIRST_DELIVERY = {
         PROFILES,
         [{**PERSONAL, "risk_category": "low", "account_status": "active"}, {**PERSONAL, "client_id": "late"}],
     ),
-    "client_deposit.json": file_text(BASELINE_DEPOSITS, [{"deposit_id": "B1", "payment_method": None, "credit_card": "card"}]),
+    "client_deposit.json": file_text(
+        BASELINE_DEPOSITS, [{"deposit_id": "B1", "payment_method": None, "credit_card": "card"}]
+    ),
     "client_trade.json": file_text(
         TRADES,
         [
@@ -59,7 +63,12 @@ FIRST_DELIVERY = {
     "client_profile_cdc_1.jsonl": file_text(
         CHANGE_LOG,
         [
-            {"lsn": "30", "effective_at": "2026-03-03T00:00:00Z", "account_status": "restricted", "account_balance_usd": "5"},
+            {
+                "lsn": "30",
+                "effective_at": "2026-03-03T00:00:00Z",
+                "account_status": "restricted",
+                "account_balance_usd": "5",
+            },
             {"lsn": "9", "effective_at": "2026-03-01T00:00:00Z", "risk_category": "high", "account_balance_usd": "5"},
             {"lsn": "10", "op": "delete", "client_id": "C2"},
             {"lsn": "11", "op": "insert", "client_id": "C4"},
@@ -67,10 +76,16 @@ FIRST_DELIVERY = {
     ),
     "deposits_vendor_1.csv": file_text(
         VENDOR_DEPOSITS,
-        [{"deposit_id": "V1", "amount_usd": "20.25"}, {"deposit_id": "V2", "amount_usd": "-1"}, {"deposit_id": "V3", "client_id": "late"}],
+        [
+            {"deposit_id": "V1", "amount_usd": "20.25"},
+            {"deposit_id": "V2", "amount_usd": "-1"},
+            {"deposit_id": "V3", "client_id": "late"},
+        ],
     ),
     "deposits_vendor_2.csv": file_text(
-        VENDOR_DEPOSITS, [{"deposit_id": "V1"}, {"deposit_id": "V4", "status": "pending", "method": "wallet"}], DRIFTED_HEADER
+        VENDOR_DEPOSITS,
+        [{"deposit_id": "V1"}, {"deposit_id": "V4", "status": "pending", "method": "wallet"}],
+        DRIFTED_HEADER,
     ),
     "deposits_vendor_3.csv": "deposit_id,client_id\nV5,C1\n",
     "client_trade_cut_off.json": '[{"trade_id": "T9"',
@@ -120,7 +135,9 @@ def exported(warehouse, layer):
 
 
 def test_first_run_publishes_the_activity_of_live_clients(warehouse):
-    columns = ["client_id", "country", "kyc_status", "total_deposit_amount_usd", "total_trade_count", "total_realized_pnl_usd"]
+    columns = [
+        "client_id", "country", "kyc_status", "total_deposit_amount_usd", "total_trade_count", "total_realized_pnl_usd"
+    ]
     assert tuples(warehouse.read("client_activity"), *columns) == [
         ("C1", "Arland", "approved", 120.25, 1, -2.5),
         ("C3", "Borvia", "approved", 0.0, 1, 1.0),
@@ -130,7 +147,9 @@ def test_first_run_publishes_the_activity_of_live_clients(warehouse):
 
 def test_events_apply_in_numeric_log_order(warehouse):
     history = warehouse.read("dim_client_status_risk_scd").where("client_id IN ('C1', 'C2')")
-    assert tuples(history, "client_id", "version_no", "risk_category", "account_status", "is_deleted", "effective_to") == [
+    assert tuples(
+        history, "client_id", "version_no", "risk_category", "account_status", "is_deleted", "effective_to"
+    ) == [
         ("C1", 1, "low", "active", 0, datetime(2026, 3, 1)),
         ("C1", 2, "high", "active", 0, datetime(2026, 3, 3)),
         ("C1", 3, "high", "restricted", 0, None),
@@ -141,7 +160,9 @@ def test_events_apply_in_numeric_log_order(warehouse):
 
 def test_first_run_accounts_for_every_row_and_logs_its_findings(warehouse):
     assert tuples(run_log(warehouse), "job_name", "status") == [("bootstrap", "success")]
-    assert tuples(stage_log(warehouse), "stage_name", "rows_read", "rows_loaded", "rows_quarantined", "max_lsn_applied") == [
+    assert tuples(
+        stage_log(warehouse), "stage_name", "rows_read", "rows_loaded", "rows_quarantined", "max_lsn_applied"
+    ) == [
         ("bronze", 20, 20, 0, None),
         ("curated", 0, 3, 0, None),
         ("export", 0, 0, 0, None),
@@ -182,8 +203,12 @@ def test_a_second_run_lands_nothing_and_keeps_the_earlier_records(spark, home, w
 
 def test_the_daily_jobs_in_turn_equal_a_rebuild_and_can_be_repeated(spark, warehouse, tmp_path):
     files = {
-        "deposits_vendor_0.csv": file_text(VENDOR_DEPOSITS, [{"deposit_id": "V1", "client_id": "C3"}, {"deposit_id": None}]),
-        "client_profile_cdc_0.jsonl": file_text(CHANGE_LOG, [{"lsn": "011", "client_id": "C2"}, {"lsn": "8", "risk_category": "high"}]),
+        "deposits_vendor_0.csv": file_text(
+            VENDOR_DEPOSITS, [{"deposit_id": "V1", "client_id": "C3"}, {"deposit_id": None}]
+        ),
+        "client_profile_cdc_0.jsonl": file_text(
+            CHANGE_LOG, [{"lsn": "011", "client_id": "C2"}, {"lsn": "8", "risk_category": "high"}]
+        ),
         "client_signup_2.json": file_text(SIGNUPS, [{"client_id": "late"}]),
         "client_deposit_2.json": file_text(BASELINE_DEPOSITS, [{"deposit_id": "V3", "amount_usd": "7"}]),
     }
@@ -207,7 +232,9 @@ def test_the_daily_jobs_in_turn_equal_a_rebuild_and_can_be_repeated(spark, wareh
 
 def test_a_failed_run_publishes_nothing_of_its_stage_and_the_next_catches_up(spark, warehouse, tmp_path):
     files = {"client_trade_2.json": file_text(TRADES, [{"trade_id": "T7", "volume_lots": "many"}, {"trade_id": "T8"}])}
-    command = ["gold-curated-refresh", "--input", deliver(tmp_path / "inbox", files), "--warehouse", warehouse.root, *NOW]
+    command = [
+        "gold-curated-refresh", "--input", deliver(tmp_path / "inbox", files), "--warehouse", warehouse.root, *NOW
+    ]
     trades = warehouse.snapshot().tables[TRADE.table]
     assert main([*command, "--strict"], spark) == 1
     assert warehouse.snapshot().tables[TRADE.table] == trades
@@ -240,7 +267,11 @@ def test_gates_stop_silver_before_anything_is_published(spark, tmp_path, option,
 
 
 def test_strict_gold_refuses_an_id_held_by_both_deposit_sources(spark, tmp_path):
-    rows = [row for source in (SIGNUPS, DEPOSIT.source, VENDOR_DEPOSITS) for row in landed(source, source.system, [{"deposit_id": "D1"}])]
+    rows = [
+        row
+        for source in (SIGNUPS, DEPOSIT.source, VENDOR_DEPOSITS)
+        for row in landed(source, source.system, [{"deposit_id": "D1"}])
+    ]
     run = Run(trial_warehouse(spark, write_inputs(tmp_path, rows)), "gated", replace(AS_OF, strict=True))
     with pytest.raises(DataQualityError, match="D1"):
         run.stage("gold", gold.rebuild, ["fact_deposit"])
@@ -267,7 +298,11 @@ def test_a_reload_that_fails_validation_changes_nothing(spark, warehouse, monkey
 
 def test_monitoring_reports_overdue_files_and_awaited_clients(spark, warehouse, tmp_path):
     calendar = [
-        {"source_file_name": f"deposits_vendor_{number}.csv", "expected_delivery_date": date(2026, 7, 1), "due_at": utc(2026, 7, 2)}
+        {
+            "source_file_name": f"deposits_vendor_{number}.csv",
+            "expected_delivery_date": date(2026, 7, 1),
+            "due_at": utc(2026, 7, 2),
+        }
         for number in (1, 9)
     ]
     write_table(tmp_path / "calendar" / f"{DELIVERY_CALENDAR}.parquet", DELIVERY_CALENDAR, calendar)
@@ -287,7 +322,9 @@ def test_monitoring_reports_overdue_files_and_awaited_clients(spark, warehouse,
         run.stage("late_members", monitoring.track_late_members)
         run.stage("provisional_facts", monitoring.admit_provisional_facts)
     assert warehouse.read(monitoring.PROVISIONAL_FACTS).isEmpty()
-    assert tuples(warehouse.read(monitoring.EXPIRED_FACTS), "business_key", "severity") == [("T3", "critical"), ("V3", "critical")]
+    assert tuples(warehouse.read(monitoring.EXPIRED_FACTS), "business_key", "severity") == [
+        ("T3", "critical"), ("V3", "critical")
+    ]
     findings = warehouse.read(FINDINGS_LOG).where(f"run_id = '{run.run_id}'")
     assert tuples(findings, "business_key", "severity") == [("C4", "critical"), ("late", "critical")]
 
@@ -298,10 +335,14 @@ def test_backfill_reopens_only_the_lookback(spark, tmp_path):
     warehouse = trial_warehouse(spark, write_inputs(tmp_path, rows))
     stale = [(date(2026, 6, day), 9, 9.0) for day in (2, 3, 4)]
     with warehouse.transaction() as draft:
-        draft.replace(monitoring.VENDOR_TOTALS, frame(spark, "deposit_date DATE, deposit_count BIGINT, amount_usd DOUBLE", stale))
+        draft.replace(
+            monitoring.VENDOR_TOTALS, frame(spark, "deposit_date DATE, deposit_count BIGINT, amount_usd DOUBLE", stale)
+        )
     for _ in range(2):
         Run(warehouse, "backfill", AS_OF).stage("vendor_totals", monitoring.backfill_vendor_totals)
-        assert tuples(warehouse.read(monitoring.VENDOR_TOTALS), "day(deposit_date)", "amount_usd") == [(2, 9), (3, 100), (10, 100)]
+        assert tuples(
+            warehouse.read(monitoring.VENDOR_TOTALS), "day(deposit_date)", "amount_usd"
+        ) == [(2, 9), (3, 100), (10, 100)]
 
 
 def test_reports_and_sql_run_from_the_command_line(spark, warehouse, tmp_path):
@@ -311,7 +352,9 @@ def test_reports_and_sql_run_from_the_command_line(spark, warehouse, tmp_path):
         return spark.read.parquet(output)
 
     countries = result("query", "deposit_count_by_country")
-    assert tuples(countries, "sort_position", "country", "deposit_count") == [(1, "Borvia", 0), (2, "unknown", 0), (3, "Arland", 2)]
+    assert tuples(countries, "sort_position", "country", "deposit_count") == [
+        (1, "Borvia", 0), (2, "unknown", 0), (3, "Arland", 2)
+    ]
     trades = result("sql", "SELECT client_id, total_trade_count FROM client_activity_all WHERE country = 'Arland'")
     assert tuples(trades, "*") == [("C1", 2), ("C2", 0)]
     assert spark.table("curated_client_identity").columns == ["client_id", "age_band"]
@@ -321,13 +364,19 @@ def test_a_new_export_holds_nothing_of_an_earlier_one(warehouse):
     replicas = {folder.name for folder in exported(warehouse, "bronze").glob("*/*=*")}
     assert {"export_name=client_signup.csv", "export_name=deposits_vendor_2.csv"} < replicas
     with warehouse.transaction() as draft:
-        draft.replace(VENDOR_DEPOSITS.table, draft.read(VENDOR_DEPOSITS.table).where("source_file_name NOT LIKE '%2.csv'"))
+        draft.replace(
+            VENDOR_DEPOSITS.table, draft.read(VENDOR_DEPOSITS.table).where("source_file_name NOT LIKE '%2.csv'")
+        )
     Run(warehouse, "export").stage("export", exports.export, ["bronze"])
-    assert replicas - {folder.name for folder in exported(warehouse, "bronze").glob("*/*=*")} == {"export_name=deposits_vendor_2.csv"}
+    assert replicas - {folder.name for folder in exported(warehouse, "bronze").glob("*/*=*")} == {
+        "export_name=deposits_vendor_2.csv"
+    }
 
 
 def test_a_large_replica_is_split_into_ordered_parts_that_any_csv_reader_understands(spark, tmp_path):
-    values = [" padded ", "a,b", 'say "hi"', "two\nlines", "two\r\nlines", "lone\rreturn", "#", "\\", "é😀", "", None] * 3
+    values = [
+        " padded ", "a,b", 'say "hi"', "two\nlines", "two\r\nlines", "lone\rreturn", "#", "\\", "é😀", "", None
+    ] * 3
     rows = landed(TRADES, "client_trade.1.json", [{"trade_id": value} for value in values])
     table = frame(spark, TRADES.bronze_schema, reversed(rows))
     write_csv_per_source_file(table, str(tmp_path / "out"), rows_per_part=5)

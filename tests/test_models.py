@@ -26,13 +26,25 @@ SCORED_FROM = date(2026, 3, 1)
 
 
 def deposit(deposit_id, client_id, amount, fee=0.0, days=1, day=0):
-    return (deposit_id, client_id, date(2026, 1, 1) + timedelta(day), amount, fee, days, "wire", "completed", "vendor_deposit")
+    return (
+        deposit_id,
+        client_id,
+        date(2026, 1, 1) + timedelta(day),
+        amount,
+        fee,
+        days,
+        "wire",
+        "completed",
+        "vendor_deposit",
+    )
 
 
 def test_active_trader_estimates_are_close(spark, published, generated):
     found = {row["trade_date"]: row for row in records(QUERIES["approx_active_traders"](spark, published.root))}
     exact = generated.rows("exact_active_traders")
-    assert {day: row["trade_count"] for day, row in found.items()} == {row["trade_date"]: row["trade_count"] for row in exact}
+    assert {day: row["trade_count"] for day, row in found.items()} == {
+        row["trade_date"]: row["trade_count"] for row in exact
+    }
     for row in exact:
         for column in ("daily_traders", "monthly_traders"):
             assert found[row["trade_date"]][column] == pytest.approx(row[column], rel=0.03, abs=1)
@@ -52,9 +64,13 @@ def test_quantile_estimates_are_real_amounts_near_their_rank(spark, published, g
 def test_funding_scores_beat_the_base_rate_on_later_clients(spark, published, generated):
     signed_up = {row["client_id"]: row["signup_date"] for row in generated.rows("fact_signup")}
     deposits = generated.rows("completed_deposits")
-    funded = {row["client_id"] for row in deposits if 0 <= (row["deposit_date"] - signed_up[row["client_id"]]).days <= 30}
+    funded = {
+        row["client_id"] for row in deposits if 0 <= (row["deposit_date"] - signed_up[row["client_id"]]).days <= 30
+    }
     found = tuples(QUERIES["funding_propensity"](spark, published.root), "*")
-    assert [row[:2] for row in found] == sorted((client, client in funded) for client, day in signed_up.items() if day >= SCORED_FROM)
+    assert [row[:2] for row in found] == sorted(
+        (client, client in funded) for client, day in signed_up.items() if day >= SCORED_FROM
+    )
 
     base_rate = np.mean([client in funded for client, day in signed_up.items() if day < SCORED_FROM])
     labels, scores = np.array([row[1:] for row in found if signed_up[row[0]] <= date(2026, 5, 31)]).T
@@ -64,7 +80,9 @@ def test_funding_scores_beat_the_base_rate_on_later_clients(spark, published, ge
 def test_scored_clients_deposits_do_not_move_their_scores(published):
     signups, deposits = published.read("fact_signup"), published.read("fact_deposit")
     of_earlier_clients = deposits.join(signups.where(f"signup_date < '{SCORED_FROM}'"), "client_id", "left_semi")
-    with_all, without = (models.funding_propensity(signups, rows, SCORED_FROM) for rows in (deposits, of_earlier_clients))
+    with_all, without = (
+        models.funding_propensity(signups, rows, SCORED_FROM) for rows in (deposits, of_earlier_clients)
+    )
     assert tuples(with_all, "client_id", "score") == tuples(without, "client_id", "score")
 
 
@@ -79,7 +97,9 @@ def test_risk_estimates_beat_the_commonest_label_on_held_out_clients(spark, publ
     known = {client: stated[client] for client in traders if stated.get(client) in models.RISK_CATEGORIES}
     training = {client: risk for client, risk in known.items() if client[-1] not in "05"}
     found = tuples(QUERIES["risk_category_estimate"](spark, published.root), "*")
-    assert {client: risk for client, risk, _ in found} == {client: known.get(client) for client in traders - training.keys()}
+    assert {client: risk for client, risk, _ in found} == {
+        client: known.get(client) for client in traders - training.keys()
+    }
     assert {estimate for *_, estimate in found} == set(models.RISK_CATEGORIES)
 
     ((commonest, _),) = Counter(training.values()).most_common(1)
@@ -100,14 +120,20 @@ def test_risk_estimates_ignore_held_out_labels_and_need_little_training(spark, t
 
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, published, generated):
-    funded = sorted((row for row in generated.rows("client_activity") if row["is_funded_client"]), key=lambda row: row["client_id"])
+    funded = sorted(
+        (row for row in generated.rows("client_activity") if row["is_funded_client"]), key=lambda row: row["client_id"]
+    )
     points = np.log1p(np.abs([[row[name] for name in models.SEGMENT_MEASURES] for row in funded]))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    clients, segments, distances = map(np.array, zip(*tuples(QUERIES["client_segments"](spark, published.root), "*"), strict=True))
+    clients, segments, distances = map(
+        np.array, zip(*tuples(QUERIES["client_segments"](spark, published.root), "*"), strict=True)
+    )
     assert list(clients) == [row["client_id"] for row in funded]
     assert set(segments) == set(range(5))
 
-    to_means = np.array([np.linalg.norm(points - points[segments == segment].mean(axis=0), axis=1) for segment in range(5)])
+    to_means = np.array(
+        [np.linalg.norm(points - points[segments == segment].mean(axis=0), axis=1) for segment in range(5)]
+    )
     assert distances == pytest.approx(to_means[segments, np.arange(len(points))])
     assert np.mean(to_means.argmin(axis=0) == segments) >= 0.97
     assert np.sum(distances**2) <= 0.45 * np.sum(points**2)
@@ -116,7 +142,9 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, published, g
 @pytest.mark.parametrize("sizes", [[], [7, 7, 7], [1, 1, 2, 9], [1] * 300 + [2, 3, 4, 5]])
 def test_there_are_as_many_segments_as_distinct_clients_allow(spark, sizes):
     activity = frame(spark, "client_id STRING, size INT", [(f"C{number}", size) for number, size in enumerate(sizes)])
-    activity = activity.selectExpr("*", "1 AS is_funded_client", *(f"size AS {name}" for name in models.SEGMENT_MEASURES))
+    activity = activity.selectExpr(
+        "*", "1 AS is_funded_client", *(f"size AS {name}" for name in models.SEGMENT_MEASURES)
+    )
     found = set(tuples(models.segments(activity).join(activity, "client_id"), "segment", "size", "round(distance, 9)"))
     assert found == {(segment, size, 0) for segment, size in enumerate(sorted(set(sizes)))}
 
@@ -124,8 +152,13 @@ def test_there_are_as_many_segments_as_distinct_clients_allow(spark, sizes):
 def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
     chance = random.Random(6)
     habits = {f"C{number}": 5 + chance.gauss(0, 0.7) for number in range(60)} | {"modest": 3.8}
-    amounts = [(client, float(np.exp(habit + chance.gauss(0, 0.2)))) for client, habit in habits.items() for _ in range(30)]
-    ordinary = [deposit(f"D{n}", client, amount, amount * 0.02, chance.randrange(4)) for n, (client, amount) in enumerate(amounts)]
+    amounts = [
+        (client, float(np.exp(habit + chance.gauss(0, 0.2)))) for client, habit in habits.items() for _ in range(30)
+    ]
+    ordinary = [
+        deposit(f"D{n}", client, amount, amount * 0.02, chance.randrange(4))
+        for n, (client, amount) in enumerate(amounts)
+    ]
     planted = [
         deposit("amount_for_method", "new", 500_000.0, 10_000.0),
         deposit("amount_for_client", "modest", 1_000.0, 20.0),
@@ -134,7 +167,9 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
     ]
     scores = anomalies.deposit_scores(frame(spark, DEPOSITS, ordinary + planted))
     assert scores.where("anomaly_score >= 0").count() == len(ordinary + planted)
-    assert tuples(scores.where("needs_review"), "deposit_id", "main_deviation") == sorted((row[0], row[0]) for row in planted)
+    assert tuples(scores.where("needs_review"), "deposit_id", "main_deviation") == sorted(
+        (row[0], row[0]) for row in planted
+    )
 
 
 @pytest.mark.parametrize("max_window_rows", [20, 10**6])
@@ -142,11 +177,18 @@ def test_each_reversal_cancels_the_latest_open_deposit_of_its_size(spark, config
     configure({MAX_WINDOW_ROWS_SETTING: max_window_rows})
     chance = random.Random(7)
     rows = [
-        deposit(f"D{number}", chance.choice("aaab"), chance.choice([10.0, 10.0, -10.0, -10.0, 5.0, -5.0]), day=chance.randrange(60))
+        deposit(
+            f"D{number}",
+            chance.choice("aaab"),
+            chance.choice([10.0, 10.0, -10.0, -10.0, 5.0, -5.0]),
+            day=chance.randrange(60),
+        )
         for number in range(400)
     ]
     still_open, pairs = defaultdict(list), {}
-    for deposit_id, client, _, amount, *_ in sorted(rows, key=lambda row: (row[2], row[3] < 0, zlib.crc32(row[0].encode()))):
+    for deposit_id, client, _, amount, *_ in sorted(
+        rows, key=lambda row: (row[2], row[3] < 0, zlib.crc32(row[0].encode()))
+    ):
         if amount > 0:
             still_open[client, amount].append(deposit_id)
         elif still_open[client, -amount]:

@@ -79,7 +79,9 @@ def test_running_values_see_all_other_rows_of_their_key(spark, chance, is_cut):
     expected = []
     for group in by_key(sorted(rows, key=lambda row: row[1])).values():
         for index, (_, place, _) in enumerate(group):
-            before, after = ([row[2] for row in part if row[2] is not None] for part in (group[:index], group[index + 1 :]))
+            before, after = (
+                [row[2] for row in part if row[2] is not None] for part in (group[:index], group[index + 1 :])
+            )
             nearest = (before[-1] if before else None, after[0] if after else None)
             expected.append((place, *nearest, sum(before), max(before, default=None), min(after, default=None)))
 
@@ -92,7 +94,13 @@ def test_running_values_see_all_other_rows_of_their_key(spark, chance, is_cut):
 
 def test_history_and_latest_state_equal_a_fold_over_the_events(spark, chance, is_cut):
     events = [
-        (skewed_key(chance), lsn, some_time(chance), chance.choice([*[None] * 9, "a", "b"]), chance.choice([None, 1, 1, 1, 2]))
+        (
+            skewed_key(chance),
+            lsn,
+            some_time(chance),
+            chance.choice([*[None] * 9, "a", "b"]),
+            chance.choice([None, 1, 1, 1, 2]),
+        )
         for lsn in range(-50, 350)
     ]
     starts = [(key, some_time(chance), "a", 1) for key in (*by_key(events), "quiet")]
@@ -109,7 +117,9 @@ def test_history_and_latest_state_equal_a_fold_over_the_events(spark, chance, is
             expected.append({"key": key, "version_no": number, **values, **period})
         latest += [(key, *stated)] if key != "quiet" else []
 
-    log = frame(spark, "key STRING, lsn BIGINT, time TIMESTAMP, colour STRING, size INT", chance.sample(events, len(events)))
+    log = frame(
+        spark, "key STRING, lsn BIGINT, time TIMESTAMP, colour STRING, size INT", chance.sample(events, len(events))
+    )
     base = frame(spark, "key STRING, time TIMESTAMP, colour STRING, size INT", starts)
     assert_same_rows(build_history(log, "key", "lsn", "time", ["colour", "size"], base), expected, ignore=["lsn"])
     assert tuples(latest_state(log, "key", "lsn", ["colour", "size"]), "*") == sorted(latest)
@@ -146,7 +156,9 @@ def test_period_defects_equal_a_comparison_of_all_pairs(spark, chance, is_cut):
     expected = []
     for key, group in by_key(periods).items():
         spans = [(start, end or utc(9999, 1, 1)) for _, start, end in group]
-        overlapping = [span for span in spans if sum(max(span[0], start) < min(span[1], end) for start, end in spans) > 1]
+        overlapping = [
+            span for span in spans if sum(max(span[0], start) < min(span[1], end) for start, end in spans) > 1
+        ]
         inverted, empty = sum(end < start for start, end in spans), sum(end == start for start, end in spans)
         expected.append((key, len(spans), inverted, empty, len(overlapping)))
     history = frame(spark, "key STRING, effective_from TIMESTAMP, effective_to TIMESTAMP", periods)
@@ -158,7 +170,9 @@ def test_as_of_lookup_takes_the_highest_version_started_by_midnight(spark, chanc
     facts = [(number, skewed_key(chance), date(2026, 2, 27) + timedelta(chance.randrange(16))) for number in range(300)]
     expected = []
     for number, key, day in facts:
-        started = [(no, state) for _, no, start, state in by_key(versions)[key] if start <= utc(day.year, day.month, day.day)]
+        started = [
+            (no, state) for _, no, start, state in by_key(versions)[key] if start <= utc(day.year, day.month, day.day)
+        ]
         expected.append((number, *max(started, default=(None, None))))
     history = frame(spark, "key STRING, version_no BIGINT, effective_from TIMESTAMP, state STRING", versions)
     found = attach_to_facts(frame(spark, "id INT, key STRING, day DATE", facts), history, "key", "day", ["state"])
@@ -167,13 +181,20 @@ def test_as_of_lookup_takes_the_highest_version_started_by_midnight(spark, chanc
 
 def test_components_span_long_chains_large_groups_and_cycles(spark, chance):
     nodes = chance.sample(range(1000, 3000), 2000)
-    groups = [*pairwise(range(200)), *pairwise(nodes[:300]), nodes[300:1300], *(chance.sample(nodes[1290:], 2) for _ in range(400))]
+    groups = [
+        *pairwise(range(200)),
+        *pairwise(nodes[:300]),
+        nodes[300:1300],
+        *(chance.sample(nodes[1290:], 2) for _ in range(400)),
+    ]
     component = {node: {node} for group in groups for node in group}
     for group in groups:
         merged = set().union(*(component[node] for node in group))
         component.update(dict.fromkeys(merged, merged))
     expected = sorted((node, min(members)) for node, members in component.items() if node != min(members))
-    memberships = frame(spark, "node INT, group INT", [(node, number) for number, group in enumerate(groups) for node in group])
+    memberships = frame(
+        spark, "node INT, group INT", [(node, number) for number, group in enumerate(groups) for node in group]
+    )
     assert tuples(smallest_connected_node(memberships), "node", "root") == expected
 
 

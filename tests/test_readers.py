@@ -23,7 +23,9 @@ READERS = {TRADES: read_json_arrays, CHANGE_LOG: read_json_lines, VENDOR_DEPOSIT
 
 
 def files(spark, contents):
-    rows = [(str(number), hashlib.sha256(content.encode()).hexdigest(), content) for number, content in enumerate(contents)]
+    rows = [
+        (str(number), hashlib.sha256(content.encode()).hexdigest(), content) for number, content in enumerate(contents)
+    ]
     return frame(spark, "source_file_name STRING, source_file_sha256 STRING, content STRING", rows)
 
 
@@ -54,24 +56,43 @@ def test_json_arrays_are_read_whole_or_not_at_all(spark):
     unreadable = ["", "null", "{}", good[:-1], f"{good} x", good * 2, f"{good},{good}", f"{good}]", f"\ufeff{good}"]
     unreadable += ["[{}, null]", "[{}, 1]", '[{}, ""]', "[[{}]]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]', "[{1.5: 2}]"]
     unreadable += ['[{"status": "open\n}]', '[{"volume_lots": 01.5}]', '[{"volume_lots": 1.}]']
-    readable = [good, "[]", f" \r\n{good}\n", '[{}, {}, {"Status": "x", "status": "a", "status": "b", "extra": {"a": [1.5]}}]']
+    readable = [
+        good, "[]", f" \r\n{good}\n", '[{}, {}, {"Status": "x", "status": "a", "status": "b", "extra": {"a": [1.5]}}]'
+    ]
     assert_read_like_python(spark, TRADES, [*unreadable, *readable])
 
 
 def test_json_values_keep_their_written_form(spark):
-    values = ["7", "100.0", "12345678.9", "0.0001", "-0.50", "1e3", "9" * 30, "null", '""', '" a "', r'": 1.5, \" \\"', r'"\u00e9"']
+    values = [
+        "7",
+        "100.0",
+        "12345678.9",
+        "0.0001",
+        "-0.50",
+        "1e3",
+        "9" * 30,
+        "null",
+        '""',
+        '" a "',
+        r'": 1.5, \" \\"',
+        r'"\u00e9"',
+    ]
     content = f"""[{", ".join(f'{{"instrument": {value}, "volume_lots": 2.50}}' for value in values)}]"""
     assert_read_like_python(spark, TRADES, [content])
 
 
 def test_damaged_json_is_judged_like_python_judges_it(spark):
-    row = json.dumps({"client_id": 'C "1"\\', "lsn": 12, "volume_lots": -1.25, "meta": {"tags": ["a", 0.5]}, "op": None})
+    row = json.dumps(
+        {"client_id": 'C "1"\\', "lsn": 12, "volume_lots": -1.25, "meta": {"tags": ["a", 0.5]}, "op": None}
+    )
     assert_read_like_python(spark, TRADES, list(damaged_copies(f"[\n{row},\n{row}\n]", 1500)))
     assert_read_like_python(spark, CHANGE_LOG, ["\n".join(damaged_copies(row, 1500))])
 
 
 def test_json_lines_number_broken_lines_but_not_blank_ones(spark):
-    lines = ['{"lsn": 1}\r', "", " \xa0\r", '{"lsn": ', "[{}]", "null", "7", "{}", "{} {}", "{},{}", '{"op": "a\u2028b"}']
+    lines = [
+        '{"lsn": 1}\r', "", " \xa0\r", '{"lsn": ', "[{}]", "null", "7", "{}", "{} {}", "{},{}", '{"op": "a\u2028b"}'
+    ]
     assert_read_like_python(spark, CHANGE_LOG, ["\n".join(lines), "", "\n"])
 
 
@@ -96,14 +117,18 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
         writer = csv.writer(text, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
         writer.writerow(chance.choices([*VENDOR_DEPOSITS.columns, "note"], k=6))
         for _ in range(5):
-            writer.writerow("".join(chance.choices('a,"\r\n\\ é😀', k=chance.randrange(4))) for _ in range(chance.randrange(8)))
+            writer.writerow(
+                "".join(chance.choices('a,"\r\n\\ é😀', k=chance.randrange(4))) for _ in range(chance.randrange(8))
+            )
         contents.append(text.getvalue())
     assert_read_like_python(spark, VENDOR_DEPOSITS, contents)
 
 
 def test_long_files_and_long_values_are_read_to_the_end(spark):
     value = 'a"\n' * 30_000
-    assert_read_like_python(spark, TRADES, [json.dumps([*[{"status": "a"}] * 30_000, {"status": value, "volume_lots": 1e-4}])])
+    assert_read_like_python(
+        spark, TRADES, [json.dumps([*[{"status": "a"}] * 30_000, {"status": value, "volume_lots": 1e-4}])]
+    )
     quoted = value.replace('"', '""')
     assert_read_like_python(spark, VENDOR_DEPOSITS, ["status\n" + "a\n" * 30_000 + f'"{quoted}"' + ",x" * 30_000])
 
@@ -129,6 +154,8 @@ def test_a_folder_of_files_is_routed_by_name_and_hashed_by_bytes(spark, tmp_path
 def test_a_file_that_changes_after_routing_is_not_landed(spark, tmp_path):
     (tmp_path / "client_trade.json").write_text("[{}]")
     deliveries = read_deliveries(spark, str(tmp_path))
-    routed = deliveries.selectExpr("delivery_id", "file_name AS source_file_name", "'old' AS source_file_sha256", "'ingest' AS action")
+    routed = deliveries.selectExpr(
+        "delivery_id", "file_name AS source_file_name", "'old' AS source_file_sha256", "'ingest' AS action"
+    )
     with pytest.raises(Exception, match="changed while it was being landed"):
         bronze.landed_rows(TRADES, deliveries, routed, utc(2026, 7, 3)).collect()

@@ -55,10 +55,16 @@ def test_copies_of_a_key_are_thinned_before_the_shuffle(skewed, plan_of):
 
 def test_a_hot_sequence_is_spread_over_tasks(skewed, configure):
     configure(
-        {MAX_WINDOW_ROWS_SETTING: 2000, "spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        {
+            MAX_WINDOW_ROWS_SETTING: 2000,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
     )
     numbered = Sequences.of(skewed, ["key"], ["position"]).with_running(number=sum_before("1")).rows
-    tasks = numbered.selectExpr("spark_partition_id() AS task", "number").groupBy("task").agg({"*": "count", "number": "max"})
+    tasks = numbered.selectExpr("spark_partition_id() AS task", "number").groupBy("task").agg(
+        {"*": "count", "number": "max"}
+    )
     largest_task, greatest_number = tasks.selectExpr("max(`count(1)`)", "max(`max(number)`)").first()
     assert greatest_number == ROWS // 2 - 1
     assert largest_task < ROWS / 8
@@ -82,7 +88,9 @@ def test_reports_over_a_warehouse_scan_only_the_gold_columns_they_need(spark, pu
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<client_id:string,trade_date:date,trade_status:string>"]
 
 
-@pytest.mark.parametrize("name", ["trades_with_client_state", "daily_balance_by_risk", "deposit_anomaly_scores", "dq_summary"])
+@pytest.mark.parametrize(
+    "name", ["trades_with_client_state", "daily_balance_by_risk", "deposit_anomaly_scores", "dq_summary"]
+)
 def test_nothing_forces_a_broadcast_pairs_rows_or_leaves_the_jvm(spark, published, configure, plan_of, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan_of(QUERIES[name](spark, published.root)))

@@ -120,5 +120,7 @@ def test_runs_record_success_failure_and_being_killed(warehouse):
     assert outcomes[killed.run_id][0] == "failed"
     assert outcomes[failed.run_id] == ["failed", "ValueError: no space left"]
     assert outcomes[succeeded.run_id] == ["success", None]
-    stages = tuples(stage_log(warehouse), "stage_name", "status", "rows_read", "max_lsn_applied", "ended_at >= started_at")
+    stages = tuples(
+        stage_log(warehouse), "stage_name", "status", "rows_read", "max_lsn_applied", "ended_at >= started_at"
+    )
     assert stages == [("first", "success", 3, 9, True), ("second", "failed", None, None, True)]
