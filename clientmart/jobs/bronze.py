@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clientmart.functions.sql import named
 from clientmart.jobs import backlog
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.joins import having_keys
@@ -18,17 +20,26 @@ from clientmart.sources.warehouse import Draft, Snapshot, Written
 DELIVERY_LOG = "delivery_log"
 CORRUPT_LINES = "corrupt_lines"
 
+# Above this size it pays to shuffle a file's records, so that many tasks parse and write them.
+LARGE_FILE_BYTES = 16 * 2**20
 
-def stored_files(tables: Snapshot, sources: Sequence[Source] = SOURCES) -> DataFrame:
+
+def stored_files(tables: Snapshot) -> DataFrame:
     """The number of rows that bronze holds of each file."""
-    return bronze.rows_per_file({source: tables.read(source.table) for source in sources})
+    return bronze.rows_per_file({source: tables.read(source.table) for source in SOURCES})
 
 
-def route(tables: Snapshot, deliveries: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """Fingerprint the deliveries, reading each once, and decide what to do with them."""
-    return bronze.route(
-        tables.hold(bronze.fingerprints(deliveries)), tables.read(MANIFEST), stored_files(tables, sources)
-    )
+def route(tables: Snapshot, deliveries: DataFrame) -> DataFrame:
+    """Fingerprint the deliveries, reading each once, and decide what to do with them.
+
+    Bronze is searched only within the range of the delivered names. Names carry dates, so Parquet statistics
+    then skip nearly all of its history.
+    """
+    files = tables.hold(bronze.fingerprints(deliveries))
+    ranges = files.groupBy("source_system").agg(*named(low="min(source_file_name)", high="max(source_file_name)"))
+    in_range = {system: F.col("source_file_name").between(low, high) for system, low, high in ranges.collect()}
+    searched = {source: tables.read(source.table).where(in_range.get(source.system, "false")) for source in SOURCES}
+    return bronze.route(files, tables.read(MANIFEST), bronze.rows_per_file(searched))
 
 
 def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source] = SOURCES) -> RowCounts:
@@ -39,15 +50,16 @@ def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source
     spark, run_time = draft.spark, run.settings.run_time
     if set(sources) != set(SOURCES):
         deliveries = deliveries.where(" OR ".join(source.delivers("file_name") for source in sources))
-    routed = draft.hold(route(draft, deliveries, sources))
-    (systems,) = routed.selectExpr(_systems_where(bronze.NEEDS_LANDING)).first()
+    routed = draft.hold(route(draft, deliveries))
+    largest_file = dict(routed.where(bronze.NEEDS_LANDING).groupBy("source_system").max("size").collect())
 
     def write_rows(source: Source) -> Written:
-        return draft.write(source.table, bronze.landed_rows(source, deliveries, routed, run_time))
+        spread = largest_file[source.system] > LARGE_FILE_BYTES
+        return draft.write(source.table, bronze.landed_rows(source, deliveries, routed, run_time, spread))
 
-    written = for_each(spark, [source for source in sources if source.system in systems], write_rows)
+    written = for_each(spark, [source for source in sources if source.system in largest_file], write_rows)
     new_rows = {source: part.rows for source, part in written.items()}
-    landed_files = bronze.rows_per_file(new_rows) if new_rows else stored_files(draft, sources).limit(0)
+    landed_files = bronze.rows_per_file(new_rows) if new_rows else stored_files(draft).limit(0)
     log = draft.write(
         DELIVERY_LOG,
         run.stamped(bronze.delivery_outcomes(routed, landed_files), "seen_at"),

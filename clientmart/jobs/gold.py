@@ -21,7 +21,8 @@ from clientmart.runtime import concurrently, for_each
 from clientmart.sources.warehouse import Draft, Written
 
 GOLD_TABLES = tuple(TABLE_KEYS)
-CLIENT_TABLES = ("dim_client_current", "dim_client_status_risk_scd", "fact_client_balance_history")
+_HISTORIES = ("dim_client_status_risk_scd", "fact_client_balance_history")
+CLIENT_TABLES = ("dim_client_current", *_HISTORIES)
 RECONCILIATION = "fact_vendor_deposit_reconciliation"
 
 # The name under which the clients with changed gold rows are noted for the curated stage.
@@ -53,6 +54,8 @@ def _build_clients(build: _Build) -> RowCounts:
         layers.keep(SIGNUP.table, PROFILE.table, CHANGE.table)
     elif "fact_signup" not in build.tables:
         layers.keep(CHANGE.table)
+    if set(_HISTORIES) <= set(build.tables):
+        layers.keep("client_base_state")
 
     def log_findings() -> None:
         events = build.new_events if build.keys else layers[CHANGE.table]

@@ -88,6 +88,6 @@ def backfill_vendor_totals(draft: Draft, run: Run) -> RowCounts:
     if VENDOR_TOTALS not in draft or load_date is None:
         return RowCounts(rows_loaded=draft.replace(VENDOR_TOTALS, vendor.daily_totals(deposits)).row_count)
     in_lookback = f"deposit_date >= {literal(load_date - timedelta(run.settings.lookback_days))}"
-    closed = draft.read(VENDOR_TOTALS).where(f"NOT {in_lookback}")
-    totals = draft.replace(VENDOR_TOTALS, closed.unionByName(vendor.daily_totals(deposits.where(in_lookback))))
+    reopened = draft.read(VENDOR_TOTALS).where(in_lookback).select("deposit_date")
+    totals = draft.replace_keys(VENDOR_TOTALS, vendor.daily_totals(deposits.where(in_lookback)), reopened)
     return RowCounts(rows_loaded=totals.row_count)

@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deal rows out over all cores by a hash of ``columns``, which gives the same deal when a task is retried."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep later filters from recomputing costly ``columns``.
 

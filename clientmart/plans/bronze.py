@@ -37,6 +37,7 @@ def fingerprints(deliveries: DataFrame) -> DataFrame:
         *named(
             source_file_name="file_name",
             source_file_sha256="sha2(content, 256)",
+            size="octet_length(content)",
             source_system=case({match: literal(source.system) for match, source in sources.items()}),
             source_format=case({match: literal(source.file_format) for match, source in sources.items()}),
             header_columns=case({match: _header_columns(source) for match, source in sources.items()}),
@@ -70,8 +71,10 @@ def route(files: DataFrame, manifest: DataFrame, stored_files: DataFrame) -> Dat
     return routed.select(*files.columns, *named(action=case(action, "'skip'"), has_rows="bronze_rows IS NOT NULL"))
 
 
-def landed_rows(source: Source, deliveries: DataFrame, routed: DataFrame, run_time: datetime) -> DataFrame:
-    """The bronze rows of the source's files that need landing."""
+def landed_rows(
+    source: Source, deliveries: DataFrame, routed: DataFrame, run_time: datetime, spread: bool = False
+) -> DataFrame:
+    """The bronze rows of the source's files that need landing. With ``spread``, tasks share a file's records."""
     files = (
         deliveries.where(source.delivers("file_name"))
         .selectExpr("delivery_id", "file_name AS source_file_name", "content")
@@ -80,7 +83,7 @@ def landed_rows(source: Source, deliveries: DataFrame, routed: DataFrame, run_ti
     # A file that is rewritten during the run must not land under the hash of its old content.
     changed = "raise_error(concat(source_file_name, ' changed while it was being landed.'))"
     files = files.selectExpr(*FILE_KEY, f"IF(sha2(content, 256) = source_file_sha256, content, {changed}) AS content")
-    rows = _READERS[source.file_format](files, source)
+    rows = _READERS[source.file_format](files, source, spread)
     return rows.selectExpr("*", f"'{source.system}' AS source_system", f"{literal(run_time)} AS load_timestamp")
 
 

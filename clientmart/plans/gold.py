@@ -13,7 +13,7 @@ from clientmart.functions.text import or_unknown
 from clientmart.operators.history import build_history, latest_state
 from clientmart.operators.ranking import first_per_key
 from clientmart.settings import Settings
-from clientmart.sources.registry import BASELINE_DEPOSITS, VENDOR_DEPOSITS
+from clientmart.sources.registry import BASELINE_DEPOSITS, LANDING_ORDER, VENDOR_DEPOSITS
 
 # Each gold table with its key.
 TABLE_KEYS = {
@@ -69,7 +69,7 @@ def fact_trade(trades: DataFrame) -> DataFrame:
 
 
 def as_deposit_facts(deposits: DataFrame, source_system: str) -> DataFrame:
-    """The silver deposits of one source in the shape of the fact table."""
+    """The deposits of one source in the shape of the fact table, with their place in landing order."""
     return deposits.selectExpr(
         "deposit_id",
         "client_id",
@@ -80,14 +80,18 @@ def as_deposit_facts(deposits: DataFrame, source_system: str) -> DataFrame:
         "processing_days",
         "status AS deposit_status",
         f"'{source_system}' AS source_system",
-        "source_file_name",
+        *LANDING_ORDER,
     )
 
 
 def fact_deposit(baseline: DataFrame, vendor: DataFrame) -> DataFrame:
-    """One row per deposit id of either source. Where both hold an id, the firm's own record is kept."""
+    """One row per deposit id of either source. Where both hold an id, the firm's own record is kept.
+
+    Within a source the first row wins, so the inputs need not be de-duplicated yet.
+    """
     both = as_deposit_facts(baseline, BASELINE_DEPOSITS.system).union(as_deposit_facts(vendor, VENDOR_DEPOSITS.system))
-    return first_per_key(both, ["deposit_id"], [f"source_system = '{VENDOR_DEPOSITS.system}'"])
+    order = [f"source_system = '{VENDOR_DEPOSITS.system}'", *LANDING_ORDER]
+    return first_per_key(both, ["deposit_id"], order).drop("source_row_number", "load_timestamp", "source_file_sha256")
 
 
 def vendor_reconciliation(vendor: DataFrame, deposits: DataFrame) -> DataFrame:

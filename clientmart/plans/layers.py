@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from clientmart.operators.frames import union_all
 from clientmart.plans import curated, gold, quality, silver
-from clientmart.plans.entities import ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
+from clientmart.plans.entities import DEPOSIT, ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
 from clientmart.runtime import for_each
 from clientmart.settings import Settings
 from clientmart.sources.registry import MANIFEST
@@ -28,11 +28,12 @@ class Layers:
         self.stored = stored
         self.settings = settings
         self._tables = dict(given or {})
-        self._on_disk = set(stored.tables) - set(self._tables)
+        self._on_disk = stored.tables.keys() - self._tables.keys()
+        self._at_hand = stored.tables.keys() | self._tables.keys()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            is_derived = name in _DEFINITIONS and name not in self.stored
+            is_derived = name in _DEFINITIONS and not self.has(name)
             self._tables[name] = self.derive(name) if is_derived else self.stored.read(name)
         return self._tables[name]
 
@@ -42,18 +43,19 @@ class Layers:
 
     def keep(self, *names: str) -> Layers:
         """Compute the named tables once, unless they are stored, because they will be read several times."""
-        derived = [name for name in names if not self.is_on_disk(name)]
+        derived = [name for name in names if name not in self._on_disk]
         self._tables |= for_each(self.stored.spark, derived, lambda name: self.stored.hold(self[name]))
         self._on_disk.update(derived)
+        self._at_hand.update(derived)
         return self
 
-    def is_on_disk(self, name: str) -> bool:
-        """Whether reading the table is a mere scan."""
-        return name in self._on_disk
+    def has(self, name: str) -> bool:
+        """Whether the table is stored, given or kept, rather than still to be derived."""
+        return name in self._at_hand
 
     def keep_rejections(self) -> Layers:
         """Compute the quarantine once, unless it is stored, with the six sources judged side by side."""
-        if "silver_quarantine" not in self.stored:
+        if not self.has("silver_quarantine"):
             self.keep("known_clients")
             held = for_each(self.stored.spark, ENTITIES, lambda entity: self.stored.hold(self.rejected(entity)))
             self._tables["silver_quarantine"] = union_all(held.values())
@@ -82,7 +84,7 @@ class Layers:
 
 
 def _known_clients(layers: Layers) -> DataFrame:
-    if layers.is_on_disk(SIGNUP.table):
+    if layers.has(SIGNUP.table):
         return layers[SIGNUP.table].select("client_id")
     return silver.candidates(SIGNUP, layers.rows_read(SIGNUP)).select("client_id").distinct()
 
@@ -91,6 +93,14 @@ def _silver_table(entity: Entity, layers: Layers) -> DataFrame:
     return silver.accepted(entity, layers.rows_read(entity), layers.known_clients_for(entity), layers.settings)
 
 
+def _contenders(entity: Entity, layers: Layers) -> DataFrame:
+    """The silver table or, for a reader that picks winners itself, its candidates. That saves a shuffle."""
+    if layers.has(entity.table):
+        return layers[entity.table]
+    candidates = silver.candidates(entity, layers.rows_read(entity), layers.known_clients_for(entity))
+    return silver.standardized(entity, candidates, layers.settings)
+
+
 def _current_findings(layers: Layers) -> DataFrame:
     return union_all(
         [
@@ -121,7 +131,7 @@ _DEFINITIONS: dict[str, Callable[[Layers], DataFrame]] = {
         t["client_base_state"], t["silver_client_cdc"], t.settings.carry_balance
     ),
     "fact_signup": lambda t: gold.fact_signup(t["silver_client_signup"]),
-    "fact_deposit": lambda t: gold.fact_deposit(t["silver_client_deposit"], t["silver_vendor_deposit"]),
+    "fact_deposit": lambda t: gold.fact_deposit(_contenders(DEPOSIT, t), _contenders(VENDOR_DEPOSIT, t)),
     "fact_trade": lambda t: gold.fact_trade(t["silver_client_trade"]),
     "fact_vendor_deposit_reconciliation": lambda t: gold.vendor_reconciliation(
         t["silver_vendor_deposit"], t["fact_deposit"]

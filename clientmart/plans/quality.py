@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from clientmart.functions.masking import is_implausible_birth
 from clientmart.functions.sql import case, literal, named, struct
 from clientmart.functions.text import clean
-from clientmart.operators.frames import evaluate_once, union_all
+from clientmart.operators.frames import union_all
 from clientmart.operators.joins import lookup
 from clientmart.operators.validation import CRITICAL, WARNING
 from clientmart.plans import entities, silver
@@ -54,7 +54,7 @@ def rejection_findings(quarantine: DataFrame) -> DataFrame:
 
 def header_findings(verdicts: DataFrame) -> DataFrame:
     """One finding per vendor file that is blocked or uses the alias."""
-    details = "coalesce('File blocked; its header lacks ' || missing_headers || '.', 'The header says method for payment_method.')"
+    details = "coalesce('Blocked: the header lacks ' || missing_headers || '.', 'The header uses the alias method.')"
     return _findings(
         verdicts.where("verdict != 'ok'"), "silver", literal(entities.VENDOR_SCHEMA), "severity", "NULL", details
     )
@@ -174,13 +174,11 @@ def blocked_files(verdicts: DataFrame) -> DataFrame:
 
 def repeated_sequence_numbers(change_log: DataFrame) -> DataFrame:
     """Each ``lsn`` that bronze holds more than once: a ``replay`` if all copies agree, else a ``conflict``."""
+    repeated = silver.keys_in(entities.CHANGE, change_log).groupBy("lsn").count().where("count > 1").select("lsn")
     payload = struct(column for column in CHANGE_LOG.columns if column != "lsn")
-    copies = silver.cleaned(CHANGE_LOG, change_log).selectExpr(
-        f"{silver.PARSERS['lsn']('lsn')} AS lsn", "source_file_name", f"{payload} AS payload"
-    )
     return (
-        evaluate_once(copies, ["lsn"])
-        .where("lsn IS NOT NULL")
+        silver.cleaned(CHANGE_LOG, silver.rows_matching(change_log, repeated))
+        .selectExpr("bigint(lsn) AS lsn", "source_file_name", f"{payload} AS payload")
         .groupBy("lsn")
         .agg(
             *named(
@@ -190,7 +188,6 @@ def repeated_sequence_numbers(change_log: DataFrame) -> DataFrame:
                 repeat_kind="IF(min(payload) = max(payload), 'replay', 'conflict')",
             )
         )
-        .where("copy_count > 1")
     )
 
 

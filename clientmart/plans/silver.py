@@ -111,10 +111,15 @@ def winners(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None =
     return pick(candidates(entity, bronze, known_clients), [entity.key], LANDING_ORDER)
 
 
-def accepted(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None, settings: Settings) -> DataFrame:
-    """The silver rows: winners standardized and masked, with their place in landing order."""
+def standardized(entity: Entity, rows: DataFrame, settings: Settings) -> DataFrame:
+    """Candidates with defaults filled in and personal values masked, and their place in landing order."""
     columns = [f"{expression} AS {name}" for name, expression in entity.columns(settings).items()]
-    return winners(entity, bronze, known_clients).selectExpr(*columns, *LANDING_ORDER, *entity.unhashed_columns)
+    return rows.selectExpr(*columns, *LANDING_ORDER, *entity.unhashed_columns)
+
+
+def accepted(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None, settings: Settings) -> DataFrame:
+    """The silver rows."""
+    return standardized(entity, winners(entity, bronze, known_clients), settings)
 
 
 def rejected(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None = None) -> DataFrame:
@@ -148,7 +153,8 @@ def with_row_hash(entity: Entity, rows: DataFrame, settings: Settings) -> DataFr
 
 def keys_in(entity: Entity, bronze: DataFrame) -> DataFrame:
     """The entity's key in each bronze row that has a well-formed one."""
-    return bronze.selectExpr(f"{parsed_column(entity.key)} AS {entity.key}").where(f"{entity.key} IS NOT NULL")
+    keys = bronze.selectExpr(f"{parsed_column(entity.key)} AS {entity.key}")
+    return evaluate_once(keys, [entity.key]).where(f"{entity.key} IS NOT NULL")
 
 
 def identities(entity: Entity, bronze: DataFrame) -> DataFrame:

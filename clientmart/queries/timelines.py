@@ -18,6 +18,11 @@ def _with_events(spark: SparkSession, data_dir: str, settings: Settings, *also_k
     return open_layers(spark, data_dir, settings).keep(_EVENTS, *also_kept)
 
 
+def _histories(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    layers = _with_events(spark, data_dir, settings).keep("client_base_state").keep(_STATUS, _BALANCE)
+    return layers[_STATUS], layers[_BALANCE]
+
+
 def _last_twelve_months(settings: Settings) -> tuple[date, date]:
     this_month = settings.run_date.replace(day=1)
     return this_month.replace(year=this_month.year - 1), this_month - timedelta(days=1)
@@ -49,14 +54,12 @@ def pnl_by_risk_and_instrument(spark: SparkSession, data_dir: str, settings: Set
 
 def client_month_end_snapshots(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Every client's risk, status and balance at the end of each of the last twelve whole months."""
-    layers = _with_events(spark, data_dir, settings)
-    return timelines.month_end_snapshots(layers[_STATUS], layers[_BALANCE], *_last_twelve_months(settings))
+    return timelines.month_end_snapshots(*_histories(spark, data_dir, settings), *_last_twelve_months(settings))
 
 
 def daily_balance_by_risk(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """The money held for live clients by risk category, for each day of the last twelve whole months."""
-    layers = _with_events(spark, data_dir, settings)
-    return timelines.daily_balance_by_risk(layers[_STATUS], layers[_BALANCE], *_last_twelve_months(settings))
+    return timelines.daily_balance_by_risk(*_histories(spark, data_dir, settings), *_last_twelve_months(settings))
 
 
 def risk_status_transitions(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
@@ -66,8 +69,7 @@ def risk_status_transitions(spark: SparkSession, data_dir: str, settings: Settin
 
 def timeline_validation(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """The client histories with inverted, empty or overlapping periods, whose point-in-time answers are doubtful."""
-    layers = _with_events(spark, data_dir, settings).keep(_STATUS, _BALANCE)
-    return timelines.doubtful_timelines(layers[_STATUS], layers[_BALANCE])
+    return timelines.doubtful_timelines(*_histories(spark, data_dir, settings))
 
 
 def soft_delete_audit(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from clientmart.sources.registry import FILE_KEY, Source
+from clientmart.operators.frames import spread_by
+from clientmart.sources.registry import FILE_KEY, ROW_KEY, Source
 
 # A field may start with a quoted part, in which commas, line breaks and doubled quotes are plain text.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -26,7 +27,7 @@ def header_names(content: str) -> str:
     return _fields(rf"regexp_extract({content}, r'\A(?:\r?\n)*+{_RECORD}')")
 
 
-def read_csv_files(files: DataFrame, source: Source) -> DataFrame:
+def read_csv_files(files: DataFrame, source: Source, spread: bool = False) -> DataFrame:
     """One row per record after the header. Absent columns and empty fields are null; nothing is trimmed.
 
     Names match exactly, and of a repeated name the last counts.
@@ -34,13 +35,14 @@ def read_csv_files(files: DataFrame, source: Source) -> DataFrame:
     places = ", ".join(
         f"int(size(header) - nullif(array_position(reverse(header), '{column}'), 0))" for column in source.columns
     )
-    records = f"array_remove(regexp_extract_all(content, r'{_RECORD}'), '')"
+    filled_records = f"array_remove(regexp_extract_all(content, r'{_RECORD}'), '')"
     values = [f"nullif(get(fields, places[{index}]), '') AS {column}" for index, column in enumerate(source.columns)]
-    return (
+    records = (
         files.selectExpr(*FILE_KEY, "content", f"{header_names('content')} AS header")
         .selectExpr(*FILE_KEY, "content", f"array({places}) AS places")
-        .selectExpr(*FILE_KEY, "places", f"posexplode({records}) AS (position, record)")
+        .selectExpr(*FILE_KEY, "places", f"posexplode({filled_records}) AS (position, record)")
         .where("position > 0")
-        .selectExpr(*FILE_KEY, "places", "position", f"{_fields('record')} AS fields")
-        .selectExpr(*FILE_KEY, "bigint(position) AS source_row_number", *values)
+        .selectExpr(*FILE_KEY, "bigint(position) AS source_row_number", "places", "record")
     )
+    records = spread_by(records, ROW_KEY) if spread else records
+    return records.selectExpr("*", f"{_fields('record')} AS fields").selectExpr(*ROW_KEY, *values)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clientmart.functions.text import is_blank
-from clientmart.sources.registry import FILE_KEY, Source
+from clientmart.operators.frames import spread_by
+from clientmart.sources.registry import FILE_KEY, ROW_KEY, Source
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"""
@@ -55,20 +56,23 @@ def is_empty_array(json: str) -> str:
     return rf"{json} RLIKE r'\A[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z'"
 
 
-def read_json_arrays(files: DataFrame, source: Source) -> DataFrame:
-    """One row per array element. A file that isn't one valid array of objects gives no rows at all."""
-    return (
+def read_json_arrays(files: DataFrame, source: Source, spread: bool = False) -> DataFrame:
+    """One row per array element. A file that isn't one valid array of objects gives no rows at all.
+
+    An array has no record boundaries to split at, so its rows can be spread only after one task has parsed it.
+    """
+    rows = (
         _parse_whole(files, "content", source, is_array=True)
         .selectExpr(*FILE_KEY, "posexplode(value) AS (position, record)")
         .selectExpr(*FILE_KEY, "position + 1L AS source_row_number", "record.*")
     )
+    return spread_by(rows, ROW_KEY) if spread else rows
 
 
-def read_json_lines(files: DataFrame, source: Source) -> DataFrame:
+def read_json_lines(files: DataFrame, source: Source, spread: bool = False) -> DataFrame:
     """One row per line that isn't blank. A broken line keeps its number, with nulls and ``is_corrupt`` set."""
-    lines = files.selectExpr(
-        *FILE_KEY, rf"posexplode(filter(split(content, '\n'), line -> NOT {is_blank('line')})) AS (position, line)"
-    )
-    return _parse_whole(lines, "line", source, is_array=False).selectExpr(
-        *FILE_KEY, "position + 1L AS source_row_number", "value.*", "value IS NULL AS is_corrupt"
-    )
+    filled_lines = rf"filter(split(content, '\n'), line -> NOT {is_blank('line')})"
+    lines = files.selectExpr(*FILE_KEY, f"posexplode({filled_lines}) AS (position, line)")
+    lines = lines.selectExpr(*FILE_KEY, "position + 1L AS source_row_number", "line")
+    parsed = _parse_whole(spread_by(lines, ROW_KEY) if spread else lines, "line", source, is_array=False)
+    return parsed.selectExpr(*ROW_KEY, "value.*", "value IS NULL AS is_corrupt")

@@ -17,7 +17,7 @@ from clientmart.sources.json_files import read_json_arrays, read_json_lines
 from clientmart.sources.registry import CHANGE_LOG, TRADES, VENDOR_DEPOSITS
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.expected import parse_file
-from tests.support.inputs import frame, utc
+from tests.support.inputs import file_text, frame, utc
 
 READERS = {TRADES: read_json_arrays, CHANGE_LOG: read_json_lines, VENDOR_DEPOSITS: read_csv_files}
 
@@ -29,7 +29,7 @@ def files(spark, contents):
     return frame(spark, "source_file_name STRING, source_file_sha256 STRING, content STRING", rows)
 
 
-def assert_read_like_python(spark, source, contents):
+def assert_read_like_python(spark, source, contents, spread=False):
     expected = [
         {
             "source_file_name": str(number),
@@ -41,7 +41,7 @@ def assert_read_like_python(spark, source, contents):
         for row_number, line in enumerate((parse_file(source, content) or ((), ()))[1], 1)
     ]
     assert expected
-    assert_same_rows(READERS[source](files(spark, contents), source), expected, ignore=["source_file_sha256"])
+    assert_same_rows(READERS[source](files(spark, contents), source, spread), expected, ignore=["source_file_sha256"])
 
 
 def damaged_copies(text, count):
@@ -133,6 +133,14 @@ def test_long_files_and_long_values_are_read_to_the_end(spark):
     assert_read_like_python(spark, VENDOR_DEPOSITS, ["status\n" + "a\n" * 30_000 + f'"{quoted}"' + ",x" * 30_000])
 
 
+@pytest.mark.parametrize("source", READERS, ids=lambda source: source.file_format)
+def test_the_records_of_one_file_can_be_spread_over_tasks(spark, source):
+    content = file_text(source, [{"client_id": f"C{number}"} for number in range(200)])
+    assert_read_like_python(spark, source, [content], spread=True)
+    tasks = READERS[source](files(spark, [content]), source, True).selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_a_folder_of_files_is_routed_by_name_and_hashed_by_bytes(spark, tmp_path):
     systems = {
         "client_signup.json": "baseline_signup",
