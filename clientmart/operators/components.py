@@ -35,7 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other neighbour."""
     degrees = _both_ways(edges).groupBy("node").agg(*named(degree="count(*)", parents="count_if(neighbour < node)"))
-    return degrees.where("parents > 0 AND degree > 1").isEmpty()
+    return degrees.where("parents > 0 AND degree > 1").count() == 0
 
 
 def smallest_connected_node(memberships: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from clientmart.functions.sql import named, struct
+from clientmart.operators.frames import evaluate_once
 
 MAX_WINDOW_ROWS_SETTING = "spark.clientmart.maxWindowRows"
 _DEFAULT_MAX_WINDOW_ROWS = 250_000
@@ -117,7 +118,11 @@ class Sequences:
 
     def where(self, condition: str) -> Sequences:
         """Keep some rows; later steps no longer see the others."""
-        return replace(self, _rows=self._rows.where(condition))
+        if not self.is_cut:
+            return replace(self, _rows=self._rows.where(condition))
+        # Catalyst would restate a filter over n merged columns in 2**n ways while inferring constraints.
+        flagged = evaluate_once(self._rows.selectExpr("*", f"({condition}) AS _is_kept"), ["_is_kept"])
+        return replace(self, _rows=flagged.where("_is_kept").drop("_is_kept"))
 
     def with_running(self, **columns: Running) -> Sequences:
         """Add one column per keyword."""

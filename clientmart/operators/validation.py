@@ -73,7 +73,8 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check], key: str, order: Sequ
 
 def fail_on_any(offenders: DataFrame, problem: str) -> None:
     """Raise, with an example, if there is an offending row."""
-    if example := offenders.first():
+    # Sorting makes this one pass over all partitions; a bare first() would search them in many small waves.
+    if example := offenders.orderBy(offenders.columns[0]).first():
         raise DataQualityError(f"{problem}, for example {example.asDict()}.")
 
 

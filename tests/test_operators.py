@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import pytest
 
+from clientmart.functions.sql import named
 from clientmart.operators import sequences
 from clientmart.operators.asof import attach_to_facts
 from clientmart.operators.changes import compare
@@ -16,7 +17,7 @@ from clientmart.operators.components import smallest_connected_node
 from clientmart.operators.history import broken_links, build_history, latest_state, period_defects
 from clientmart.operators.sequences import MAX_WINDOW_ROWS_SETTING, Sequences
 from clientmart.operators.validation import KEY_ALREADY_CLAIMED, Check, DataQualityError, failing_rows, verify_table
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, records, tuples
 from tests.support.inputs import frame, utc
 
 HISTORY = "key STRING, version_no BIGINT, effective_from TIMESTAMP, effective_to TIMESTAMP, is_current INT"
@@ -133,6 +134,15 @@ def test_history_names_changes_and_treats_nan_as_a_value(spark):
     assert tuples(history, "version_no", "lsn", "changed_attributes") == [(1, 1, "a,b"), (2, 3, "a"), (3, 4, "b")]
 
 
+def test_history_of_many_attributes_plans_quickly_for_a_hot_key_too(spark, is_cut):
+    attributes = {f"a{number}": f"IF(id % 50 = {number}, id DIV 100, NULL)" for number in range(50)}
+    log = spark.range(200).select(*named(key="'hot'", lsn="id", time="timestamp_seconds(id)", **attributes))
+    history = build_history(log, "key", "lsn", "time", list(attributes), name_changes=True)
+    changing = [*range(50), *range(100, 150)]
+    expected = [(version, f"a{lsn % 50}", lsn // 100) for version, lsn in enumerate(changing, 1)]
+    assert sorted((row["version_no"], row["changed_attributes"], row["a0"]) for row in records(history)) == expected
+
+
 def test_broken_links_finds_every_kind_of_break(spark):
     one, two, three = (utc(2026, 1, day) for day in (1, 2, 3))
     timelines = {
