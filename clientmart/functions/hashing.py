@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
-from clientmart.functions.sql import literals
+from clientmart.functions.sql import literal, literals
 
 _JSON_OPTIONS = {
-    "writeNonAsciiCharacterAsCodePoint": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX"
+    "writeNonAsciiCharacterAsCodePoint": "true",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX",
 }
 
 
@@ -40,13 +42,11 @@ def _double(number: str) -> str:
     return rf"IF({uses_exponent}, regexp_replace({padded}, r'(?<=\d)0+\z', ''), string({number}))"
 
 
-_WRITERS = {
-    "string": _string,
-    "double": _double,
-    "date": _in_quotes,
-    "integer": "string({})".format,
-    "long": "string({})".format,
-}
+def _integer(number: str) -> str:
+    return f"string({number})"
+
+
+_WRITERS = {"string": _string, "double": _double, "date": _in_quotes, "integer": _integer, "long": _integer}
 
 
 def canonical_json(schema: StructType) -> str:
@@ -54,7 +54,8 @@ def canonical_json(schema: StructType) -> str:
     parts = []
     for name in sorted(schema.names):
         write = _WRITERS.get(schema[name].dataType.typeName(), _by_json_writer)
-        parts += [f"""'{"," if parts else "{"}"{name}":'""", f"coalesce({write(name)}, 'null')"]
+        opener = "," if parts else "{"
+        parts += [literal(f'{opener}"{name}":'), f"coalesce({write(name)}, 'null')"]
     return f"concat({', '.join(parts)}, '}}')"
 
 

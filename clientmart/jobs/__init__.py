@@ -1,5 +1,6 @@
 """Jobs that change a warehouse.
 
 A stage is a function of ``(draft, run, ...)`` that changes tables in the draft and returns its metrics.
-``Run.stage`` executes one, records it and publishes its changes at once. ``daily`` and ``upkeep`` hold the entry points.
+``Run.stage`` executes one, records it and publishes its changes at once.
+The entry points are in ``daily`` and ``upkeep``.
 """

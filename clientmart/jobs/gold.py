@@ -50,6 +50,7 @@ class _Build:
 
 def _build_clients(build: _Build) -> RowCounts:
     layers = build.layers
+    # Inputs that are read more than once are computed once. Stored silver tables need nothing.
     if len(build.tables) > 1:
         layers.keep(SIGNUP.table, PROFILE.table, CHANGE.table)
     elif "fact_signup" not in build.tables:
@@ -72,9 +73,8 @@ def _build_deposits(build: _Build) -> RowCounts:
     """Vendor deposits are read, and counted as read, twice: into the facts and into the reconciliation."""
     draft, run, layers = build.draft, build.run, build.layers.keep(DEPOSIT.table, VENDOR_DEPOSIT.table)
     findings = quality.shared_deposit_id_findings(layers[DEPOSIT.table], layers[VENDOR_DEPOSIT.table])
-    facts, shared = concurrently(
-        draft.spark, [partial(build.store, "fact_deposit"), partial(run.log_findings, draft, findings)]
-    )
+    steps = [partial(build.store, "fact_deposit"), partial(run.log_findings, draft, findings)]
+    facts, shared = concurrently(draft.spark, steps)
     if run.settings.strict:
         fail_on_any(shared.rows.select("business_key", "source_file_name"), "Both deposit sources hold the same id")
     reconciled = 0
@@ -155,9 +155,9 @@ def _refresh_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
     whole = Layers(draft, run.settings)
     slices = {entity.table: having_keys(whole[entity.table], keys.rows) for entity in subject.entities}
     layers = Layers(draft, run.settings, slices).keep(*slices)
-    new_events = having_keys(
-        layers[CHANGE.table], changes[CHANGE].select("lsn").distinct()
-    ) if CHANGE in changes else None
+    new_events = None
+    if CHANGE in changes:
+        new_events = having_keys(layers[CHANGE.table], changes[CHANGE].select("lsn").distinct())
 
     # An unchanged vendor deposit still leaves or enters the facts when the baseline claims or frees its id.
     clients = union_all(rows.select("client_id") for rows in (touched, *(layers[table] for table in slices))).distinct()

@@ -33,9 +33,8 @@ def _breaches(draft: Draft, run: Run) -> DataFrame:
 
 def record_sla_breaches(draft: Draft, run: Run) -> RowCounts:
     """Append the vendor files that are missing or came late, by the delivery calendar."""
-    return RowCounts(
-        rows_loaded=draft.append(SLA_BREACHES, run.stamped(_breaches(draft, run), "detected_at")).row_count
-    )
+    breaches = run.stamped(_breaches(draft, run), "detected_at")
+    return RowCounts(rows_loaded=draft.append(SLA_BREACHES, breaches).row_count)
 
 
 def publish_alerts(draft: Draft, run: Run) -> RowCounts:
@@ -59,9 +58,8 @@ def admit_provisional_facts(draft: Draft, run: Run) -> RowCounts:
     layers = Layers(draft, run.settings)
     late, entities = draft.read(LATE_MEMBERS), members.PROVISIONAL_FACTS
     contested = [members.contested_rows(entity, layers.rows_read(entity), late) for entity in entities]
-    known, *held = concurrently(
-        draft.spark, [partial(draft.hold, rows) for rows in (layers["known_clients"], *contested)]
-    )
+    holds = [partial(draft.hold, rows) for rows in (layers["known_clients"], *contested)]
+    known, *held = concurrently(draft.spark, holds)
     slices = list(zip(entities, held, strict=True))
 
     def admit() -> int:

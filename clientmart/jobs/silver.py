@@ -140,9 +140,8 @@ def _merge_rejected(
     """Give every row that was judged again its new verdict in the quarantine, and account for those that arrived."""
     before = draft.read(QUARANTINE)
     judged = Written.together(revision.judged.only(*_QUARANTINE_KEY) for revision in revisions)
-    rejected = draft.replace_keys(
-        QUARANTINE, Written.together(revision.rejected for revision in revisions), judged
-    ).rows
+    verdicts = Written.together(revision.rejected for revision in revisions)
+    rejected = draft.replace_keys(QUARANTINE, verdicts, judged).rows
 
     new = {entity.source.table: landing.rows for entity, landing in landings.items()}
     if vendor := landings.get(VENDOR_DEPOSIT):

@@ -13,9 +13,8 @@ ACTIVITY_VIEW = "client_activity_all"
 
 def publish_activity_view(layers: Layers) -> None:
     """Create or replace the view of client activity that hides neither deleted clients nor open trades."""
-    curated.unfiltered_client_activity(
-        *(layers[table] for table in ACTIVITY_INPUTS)
-    ).createOrReplaceTempView(ACTIVITY_VIEW)
+    activity = curated.unfiltered_client_activity(*(layers[table] for table in ACTIVITY_INPUTS))
+    activity.createOrReplaceTempView(ACTIVITY_VIEW)
 
 
 def publish_identity_views(layers: Layers) -> dict[str, str]:

@@ -70,7 +70,8 @@ def broken_links(history: DataFrame, key: str) -> DataFrame:
     statements = history.selectExpr(
         key,
         "is_current = int(effective_to IS NULL) AS is_flagged_right",
-        "stack(2, version_no, effective_from, true, version_no + 1, effective_to, false) AS (version_no, start, is_own)",
+        "stack(2, version_no, effective_from, true, version_no + 1, effective_to, false)"
+        " AS (version_no, start, is_own)",
     )
     is_sound = (
         "count_if(is_own) = 1 AND count_if(NOT is_own) = int(version_no > 1)"

@@ -13,6 +13,8 @@ REVIEW_THRESHOLD = 4.0
 _QUARTILE_RANGE = 1.349
 # A client's own habit counts against this many imaginary, ordinary deposits.
 _PRIOR_DEPOSITS = 2
+# Keeps a client who always pays the same sum from being flagged for a slightly different one.
+_LEAST_CLIENT_VARIANCE = 0.1
 
 
 def _signed_log(value: str) -> str:
@@ -27,58 +29,48 @@ _MEASURES = {
 }
 
 
-def _method_norms(measured: DataFrame) -> DataFrame:
-    """Quartiles of each measure per method. They are exact over values rounded to a grid, so the state is small."""
-    quartiles = {
-        f"{name}_quartiles": f"percentile(rint({name} * 50) / 50, array(0.25, 0.5, 0.75))" for name in _MEASURES
-    }
-    return measured.groupBy("payment_method").agg(*named(**quartiles))
+def _with_method_deviations(deposits: DataFrame) -> DataFrame:
+    """Add ``<measure>_for_method``: the distance from the method's median, scaled by its quartiles.
+
+    Outliers can't shift either. The quartiles are exact over values rounded to a grid, so their state is small.
+    """
+    measured = deposits.select("*", *named(**{name: value for name, (value, _) in _MEASURES.items()}))
+    quartiles, deviations = {}, {}
+    for name, (_, least_spread) in _MEASURES.items():
+        usual = f"usual_{name}"
+        quartiles[usual] = f"percentile(rint({name} * 50) / 50, array(0.25, 0.5, 0.75))"
+        spread = f"greatest(({usual}[2] - {usual}[0]) / {_QUARTILE_RANGE}, {least_spread})"
+        deviations[f"{name}_for_method"] = f"round(({name} - {usual}[1]) / {spread}, 3)"
+    norms = measured.groupBy("payment_method").agg(*named(**quartiles))
+    return lookup(measured, norms, ["payment_method"]).select(*deposits.columns, *named(**deviations))
+
+
+def _with_client_deviation(deposits: DataFrame) -> DataFrame:
+    """Add ``amount_for_client``: the distance from the mean size of the client's other deposits."""
+    size = "amount_for_method"
+    habits = deposits.groupBy("client_id").agg(
+        *named(n="count(*)", sizes=f"sum({size})", squares=f"sum(pow({size}, 2))")
+    )
+    others = f"(n - 1 + {_PRIOR_DEPOSITS})"
+    usual = f"(sizes - {size}) / {others}"
+    variance = f"(squares - pow({size}, 2) + {_PRIOR_DEPOSITS}) / {others} - pow({usual}, 2)"
+    deviation = f"round(({size} - {usual}) / sqrt(greatest({variance}, {_LEAST_CLIENT_VARIANCE})), 3)"
+    return lookup(deposits, habits, ["client_id"]).select(*deposits.columns, *named(amount_for_client=deviation))
 
 
 def deposit_scores(deposits: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Score every deposit by its largest deviation, in standard deviations, and name that deviation.
 
-    Amount, fee rate and processing time are set against the median and quartiles of the payment method, which
-    outliers can't shift. The amount is also set against the client's other deposits. ``needs_review`` marks
-    scores of at least ``threshold``.
+    Amount, fee rate and processing time are set against the payment method, and the amount also against the
+    client's other deposits. ``needs_review`` marks scores of at least ``threshold``.
     """
-    identity = ["deposit_id", "client_id", "deposit_date", "amount_usd", "fee_usd", "processing_days"]
-    measured = deposits.select(
-        *identity,
-        *named(payment_method="lower(payment_method)", **{name: value for name, (value, _) in _MEASURES.items()}),
-    )
-    by_method = {
-        f"{name}_for_method": (
-            f"({name} - {name}_quartiles[1])"
-            f" / greatest(({name}_quartiles[2] - {name}_quartiles[0]) / {_QUARTILE_RANGE}, {least_spread})"
-        )
-        for name, (_, least_spread) in _MEASURES.items()
-    }
-    scored = lookup(measured, _method_norms(measured), ["payment_method"]).select(
-        *identity, "payment_method", *named(**by_method)
-    )
-
-    habits = scored.groupBy("client_id").agg(
-        *named(deposits="count(*)", sizes="sum(amount_for_method)", squares="sum(pow(amount_for_method, 2))")
-    )
-    others = f"(deposits - 1 + {_PRIOR_DEPOSITS})"
-    usual = f"(sizes - amount_for_method) / {others}"
-    variance = f"(squares - pow(amount_for_method, 2) + {_PRIOR_DEPOSITS}) / {others} - pow({usual}, 2)"
-    for_client = f"(amount_for_method - {usual}) / sqrt(greatest({variance}, 0.1))"
-
-    deviations = {**{name: name for name in by_method}, "amount_for_client": for_client}
-    largest = f"greatest({', '.join(f'''struct(abs({name}) AS size, '{name}' AS name)''' for name in deviations)})"
+    facts = ["deposit_id", "client_id", "deposit_date", "amount_usd", "fee_usd", "processing_days"]
+    deviations = [*(f"{name}_for_method" for name in _MEASURES), "amount_for_client"]
+    sizes = ", ".join(f"struct(abs({name}) AS anomaly_score, '{name}' AS main_deviation)" for name in deviations)
     return (
-        lookup(scored, habits, ["client_id"])
-        .select(
-            *identity, "payment_method", *named(**{name: f"round({value}, 3)" for name, value in deviations.items()})
-        )
-        .select(
-            "*",
-            *named(
-                anomaly_score=f"{largest}.size",
-                main_deviation=f"{largest}.name",
-                needs_review=f"{largest}.size >= {threshold}",
-            ),
-        )
+        deposits.selectExpr(*facts, "lower(payment_method) AS payment_method")
+        .transform(_with_method_deviations)
+        .transform(_with_client_deviation)
+        .selectExpr("*", f"inline(array(greatest({sizes})))")
+        .selectExpr("*", f"anomaly_score >= {threshold} AS needs_review")
     )

@@ -28,9 +28,8 @@ PROVISIONAL_FACTS = {
 
 def signup_sightings(bronze_signups: DataFrame) -> DataFrame:
     """When each client's first valid signup row was loaded."""
-    return silver.candidates(SIGNUP, bronze_signups).groupBy("client_id").agg(
-        *named(signup_seen_at="min(load_timestamp)")
-    )
+    valid = silver.candidates(SIGNUP, bronze_signups)
+    return valid.groupBy("client_id").agg(*named(signup_seen_at="min(load_timestamp)"))
 
 
 def lifecycle(bronze_signups: DataFrame, referring_tables: Iterable[DataFrame], settings: Settings) -> DataFrame:
@@ -85,9 +84,8 @@ def provisional_facts(
     """The rows of waiting clients that silver would accept if those clients were known."""
     day, amount = PROVISIONAL_FACTS[entity]
     accepted = silver.accepted(entity, bronze, _admitted_clients(known_clients, members), settings)
-    return lookup(
-        accepted, temporary_members(members).select("client_id", "expires_at"), ["client_id"], "inner"
-    ).selectExpr(
+    waiting = temporary_members(members).select("client_id", "expires_at")
+    return lookup(accepted, waiting, ["client_id"], "inner").selectExpr(
         f"'{entity.name}' AS entity_name",
         f"{entity.key} AS business_key",
         "client_id",
@@ -132,6 +130,7 @@ def without_timely_signup(awaiting: DataFrame, sightings: DataFrame) -> DataFram
 def with_orphan_outcome(orphans: DataFrame, settings: Settings) -> DataFrame:
     """Add ``outcome``: the signup came late, the wait has expired, or it goes on."""
     outcome = {
-        "signup_seen_at IS NOT NULL": "'late_signup'", f"deadline_at < {literal(settings.run_time)}": "'expired'"
+        "signup_seen_at IS NOT NULL": "'late_signup'",
+        f"deadline_at < {literal(settings.run_time)}": "'expired'",
     }
     return orphans.select("*", *named(outcome=case(outcome, "'waiting'")))

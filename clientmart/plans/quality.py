@@ -196,14 +196,14 @@ def raw_value_profile(source: Source, bronze: DataFrame) -> DataFrame:
     profiles = []
     for name in source.columns:
         text = f"_clean_{name}"
-        is_malformed = f"{text} IS NOT NULL AND {silver.PARSERS[name](text)} IS NULL" if name in silver.PARSERS else "false"
+        typed = silver.PARSERS[name](text) if name in silver.PARSERS else text
         measures = [
             f"'{source.table}' AS table_name",
             f"'{name}' AS column_name",
             "count(*) AS row_count",
             f"count_if({text} IS NULL) AS missing_count",
             f"count_if({text} != {name}) AS padded_count",
-            f"count_if({is_malformed}) AS malformed_count",
+            f"count({text}) - count({typed}) AS malformed_count",
         ]
         profiles.append(struct(measures))
     return (

@@ -82,9 +82,8 @@ def cohort_retention(signups: DataFrame, deposits: DataFrame, trades: DataFrame)
     """The share of each month's signups that is active in that and every later month."""
     cohorts = signups.selectExpr("client_id", f"{month_of('signup_date')} AS cohort_month")
     sizes = cohorts.groupBy("cohort_month").agg(*named(cohort_size="count(*)"))
-    active_months = _activity_events(deposits, trades).selectExpr(
-        "client_id", f"{month_of('activity_date')} AS month"
-    ).distinct()
+    events = _activity_events(deposits, trades)
+    active_months = events.selectExpr("client_id", f"{month_of('activity_date')} AS month").distinct()
     return (
         active_months.join(cohorts, "client_id")
         .where("month >= cohort_month")

@@ -37,7 +37,13 @@ _PERSONAL_COLUMNS = ("email", "full_name", "date_of_birth", "phone_number", "cre
 
 # What a vendor file's header must hold, besides payment_method or its alias method.
 REQUIRED_VENDOR_HEADERS = (
-    "deposit_id", "client_id", "deposit_date", "amount_usd", "fee_usd", "processing_days", "status"
+    "deposit_id",
+    "client_id",
+    "deposit_date",
+    "amount_usd",
+    "fee_usd",
+    "processing_days",
+    "status",
 )
 
 

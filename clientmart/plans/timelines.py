@@ -21,17 +21,15 @@ from clientmart.plans.reports import daily_activity
 def trades_with_state(trades: DataFrame, status_history: DataFrame) -> DataFrame:
     """Each trade with the risk category and status in force at the start of its day."""
     facts = trades.select("trade_id", "client_id", "trade_date")
-    return attach_to_facts(
-        facts, status_history, "client_id", "trade_date", ["risk_category", "account_status", "is_deleted"]
-    )
+    state = ["risk_category", "account_status", "is_deleted"]
+    return attach_to_facts(facts, status_history, "client_id", "trade_date", state)
 
 
 def deposits_with_balance(deposits: DataFrame, balance_history: DataFrame) -> DataFrame:
     """Each deposit with the balance at the start of its day, and its size relative to that balance."""
     facts = deposits.select("deposit_id", "client_id", "deposit_date", "amount_usd")
-    return attach_to_facts(
-        facts, balance_history, "client_id", "deposit_date", ["account_balance_usd", "effective_from"]
-    ).selectExpr(
+    state = ["account_balance_usd", "effective_from"]
+    return attach_to_facts(facts, balance_history, "client_id", "deposit_date", state).selectExpr(
         *facts.columns,
         "account_balance_usd AS opening_balance_usd",
         "effective_from AS balance_since",
@@ -216,6 +214,5 @@ def doubtful_timelines(status_history: DataFrame, balance_history: DataFrame) ->
         history.selectExpr(f"'{name}' AS history_name", "client_id", "effective_from", "effective_to")
         for name, history in {"status": status_history, "balance": balance_history}.items()
     )
-    return period_defects(periods, ["history_name", "client_id"]).where(
-        "inverted_count + empty_count + overlap_count > 0"
-    )
+    defects = period_defects(periods, ["history_name", "client_id"])
+    return defects.where("inverted_count + empty_count + overlap_count > 0")

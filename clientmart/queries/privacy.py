@@ -13,9 +13,8 @@ from clientmart.settings import Settings
 
 def pii_layer_views(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Publish each layer's view of a client's identity and stack them; what a layer withholds is null."""
-    names = views.publish_identity_views(
-        open_layers(spark, data_dir, settings).keep("silver_client_signup", "silver_client_profile")
-    )
+    layers = open_layers(spark, data_dir, settings).keep("silver_client_signup", "silver_client_profile")
+    names = views.publish_identity_views(layers)
     return union_all(spark.table(view).selectExpr(f"'{layer}' AS layer", "*") for layer, view in names.items())
 
 

@@ -27,9 +27,8 @@ def vendor_header_conformance(spark: SparkSession, data_dir: str, settings: Sett
 
 def dq_findings(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Log and return every finding: rejections, drifted columns, implausible values and unexpected events."""
-    return try_stage(
-        spark, data_dir, settings, gates.log_current_findings
-    ).read(FINDINGS_LOG).drop("run_id", "detected_at")
+    tables = try_stage(spark, data_dir, settings, gates.log_current_findings)
+    return tables.read(FINDINGS_LOG).drop("run_id", "detected_at")
 
 
 def dq_summary(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
@@ -39,9 +38,8 @@ def dq_summary(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -
 
 def dq_threshold_gate(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Rows read and rejected per source file, and whether its share of missing keys is acceptable."""
-    return try_stage(spark, data_dir, settings, gates.check_files).read(gates.FILE_METRICS).drop(
-        "run_id", "measured_at"
-    )
+    tables = try_stage(spark, data_dir, settings, gates.check_files)
+    return tables.read(gates.FILE_METRICS).drop("run_id", "measured_at")
 
 
 def cdc_sequence_gate(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
@@ -53,6 +51,5 @@ def cdc_sequence_gate(spark: SparkSession, data_dir: str, settings: Settings = A
 
 def ops_alerts(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Publish and return the alerts: files with critical findings, and late or missing vendor files."""
-    return try_stage(
-        spark, data_dir, settings, monitoring.publish_alerts
-    ).read(monitoring.ALERTS).drop("run_id", "raised_at")
+    tables = try_stage(spark, data_dir, settings, monitoring.publish_alerts)
+    return tables.read(monitoring.ALERTS).drop("run_id", "raised_at")

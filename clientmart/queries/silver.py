@@ -51,9 +51,8 @@ def silver_client_cdc(spark: SparkSession, data_dir: str, settings: Settings = A
 
 def silver_quarantine(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Every rejected row of the six sources, with its first failing check and where it came from."""
-    return try_stage(
-        spark, data_dir, settings, silver.rebuild_quarantine
-    ).read(silver.QUARANTINE).drop("quarantined_at")
+    tables = try_stage(spark, data_dir, settings, silver.rebuild_quarantine)
+    return tables.read(silver.QUARANTINE).drop("quarantined_at")
 
 
 def silver_row_hashes(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
@@ -81,7 +80,6 @@ def silver_rebuild(spark: SparkSession, data_dir: str, settings: Settings = AS_O
     totals = {
         name: f"coalesce(sum({name}), 0)" for name in ("rows_read", "rows_loaded", "rows_quarantined", "table_rows")
     }
-    figures = union_all(
-        [tables.read(gates.FILE_METRICS), blocked_files(Layers(tables, settings)["vendor_headers"]), *stored]
-    )
+    blocked = blocked_files(Layers(tables, settings)["vendor_headers"])
+    figures = union_all([tables.read(gates.FILE_METRICS), blocked, *stored])
     return figures.groupBy("entity_name").agg(*named(**totals, max_lsn_applied="max(lsn)"))

@@ -1,7 +1,7 @@
 """The queries stated a second time, in plain DuckDB SQL that ignores scale, as a check on the Spark code.
 
-Each file in ``sql/`` is one ``SELECT``, named for what it computes. It reads the input tables, and other files
-under their names.
+The queries of ``<module>.py`` are stated in ``sql/<module>/``. Each file is one ``SELECT``, named for what it
+computes. It reads the input tables, and other files under their names.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 def statements(*more_folders: Path) -> dict[str, str]:
     """Each file as a self-contained statement, with the files that it reads as common table expressions."""
     files = {
-        path.stem: path.read_text("utf-8") for folder in (_SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")
+        path.stem: path.read_text("utf-8") for folder in (_SQL_FOLDER, *more_folders) for path in folder.rglob("*.sql")
     }
 
     def in_build_order(name: str) -> list[str]:

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from clientmart.sources.files import Folder, TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+OBSERVATION_WAIT_SECONDS = 60
 _MAX_CONCURRENT_ACTIONS = 16
 
 
@@ -47,6 +49,18 @@ def materialize(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observed_values(observation: Observation) -> dict[str, Any]:
+    """The values of a finished action's observation, or none if they don't arrive.
+
+    They travel as a listener event, which a very busy application may drop; ``get`` would then wait forever.
+    """
+    values: dict[str, Any] = {}
+    waiter = threading.Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_WAIT_SECONDS)
+    return dict(values)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't leave the cluster idle.
 

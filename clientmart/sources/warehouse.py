@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from clientmart.functions.sql import named
 from clientmart.operators.frames import union_all
-from clientmart.runtime import materialize, scratch_folder
+from clientmart.runtime import materialize, observed_values, scratch_folder
 from clientmart.sources.files import Folder, Journal, TemporaryFolder
 from clientmart.sources.registry import INPUT_SCHEMAS
 
@@ -145,8 +145,10 @@ class Draft(Snapshot):
         if isinstance(rows, Written):
             return rows
         folder, observation = f"{self.root}/tables/{name}/{uuid.uuid4().hex}", Observation()
-        rows.observe(observation, *named(row_count="count(*)", **aggregates)).write.parquet(folder)
-        return Written((folder,), _scan(self.spark, [folder], rows.schema), observation.get)
+        figures = named(row_count="count(*)", **aggregates)
+        rows.observe(observation, *figures).write.parquet(folder)
+        stored = _scan(self.spark, [folder], rows.schema)
+        return Written((folder,), stored, observed_values(observation) or stored.agg(*figures).first().asDict())
 
     def replace(self, name: str, rows: DataFrame | Written) -> Written:
         """Make ``rows`` the whole table. Like all changes, it returns the rows as written."""

@@ -77,26 +77,16 @@ def total_trades(warehouse: Warehouse, input_dir: str, settings: Settings, pace:
 
 def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
     """A first or last date can't be subtracted, so the clients that gain or lose a trade are summed afresh."""
-    contenders = (
-        Layers(draft, run.settings, {TRADE.source.table: batch})
-        .derive(TRADE.table)
-        .selectExpr(
-            "trade_id",
-            "client_id",
-            "trade_date",
-            "realized_pnl_usd",
-            "lower(status) = 'closed' AS is_closed",
-            *LANDING_ORDER,
-        )
-    )
+    accepted = Layers(draft, run.settings, {TRADE.source.table: batch}).derive(TRADE.table)
+    is_closed = "lower(status) = 'closed' AS is_closed"
+    arrived = accepted.selectExpr("trade_id", "client_id", "trade_date", "realized_pnl_usd", is_closed, *LANDING_ORDER)
     if COUNTED_TRADES not in draft:
-        counted = draft.replace(COUNTED_TRADES, contenders).rows
-        return RowCounts(
-            rows_loaded=draft.replace(TRADE_TOTALS, curated.trade_totals(counted.where("is_closed"))).row_count
-        )
+        totals = curated.trade_totals(draft.replace(COUNTED_TRADES, arrived).rows.where("is_closed"))
+        return RowCounts(rows_loaded=draft.replace(TRADE_TOTALS, totals).row_count)
 
-    arrived = draft.hold(contenders)
-    contenders = arrived.unionByName(draft.hold(having_keys(draft.read(COUNTED_TRADES), arrived.select("trade_id"))))
+    arrived = draft.hold(arrived)
+    challenged = draft.hold(having_keys(draft.read(COUNTED_TRADES), arrived.select("trade_id")))
+    contenders = arrived.unionByName(challenged)
     draft.upsert(COUNTED_TRADES, first_per_key(contenders, ["trade_id"], LANDING_ORDER), ["trade_id"])
     clients = draft.write(TRADE_TOTALS, contenders.select("client_id").distinct())
     totals = curated.trade_totals(having_keys(draft.read(COUNTED_TRADES).where("is_closed"), clients.rows))

@@ -52,13 +52,11 @@ def watch_null_keys(warehouse: Warehouse, input_dir: str, settings: Settings, pa
     streams = (stream_bronze(warehouse, input_dir, entity, pace) for entity in (TRADE, VENDOR_DEPOSIT))
 
     def apply(draft: Draft, _: Run, changed_hours: DataFrame) -> RowCounts:
-        return RowCounts(
-            rows_loaded=draft.upsert(HOURLY_NULL_KEYS, changed_hours, ["entity_name", "hour_start"]).row_count
-        )
+        written = draft.upsert(HOURLY_NULL_KEYS, changed_hours, ["entity_name", "hour_start"])
+        return RowCounts(rows_loaded=written.row_count)
 
-    return apply_batches(
-        hourly_null_keys(*streams, settings.null_key_percent), warehouse, "stream_null_keys", apply, settings, pace
-    )
+    hours = hourly_null_keys(*streams, settings.null_key_percent)
+    return apply_batches(hours, warehouse, "stream_null_keys", apply, settings, pace)
 
 
 def watch_orphan_deposits(warehouse: Warehouse, input_dir: str, settings: Settings, pace: Pace) -> StreamingQuery:
@@ -66,9 +64,8 @@ def watch_orphan_deposits(warehouse: Warehouse, input_dir: str, settings: Settin
 
     A stream-stream outer join would need a watermark, and would then drop late signups.
     """
-    deposits = members.deposits_awaiting_signup(
-        stream_bronze(warehouse, input_dir, VENDOR_DEPOSIT, pace), settings.signup_wait_days
-    )
+    vendor_rows = stream_bronze(warehouse, input_dir, VENDOR_DEPOSIT, pace)
+    deposits = members.deposits_awaiting_signup(vendor_rows, settings.signup_wait_days)
     signups = silver.candidates(SIGNUP, stream_bronze(warehouse, input_dir, SIGNUP, pace))
     both = union_all([deposits, signups.selectExpr("client_id", "load_timestamp AS signup_seen_at")])
     return apply_batches(both, warehouse, "stream_orphan_deposits", _hold_and_release, settings, pace)
@@ -79,16 +76,11 @@ def _hold_and_release(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
     sightings = batch.where("signup_seen_at IS NOT NULL").select("client_id", "signup_seen_at")
     awaiting = batch.where("signup_seen_at IS NULL").drop("signup_seen_at")
     if ORPHAN_DEPOSITS in draft:
-        sightings = sightings.unionByName(
-            having_keys(draft.read(SIGNUP_SIGHTINGS), sightings.select("client_id").distinct())
-        )
+        seen_before = having_keys(draft.read(SIGNUP_SIGHTINGS), sightings.select("client_id").distinct())
+        sightings = sightings.unionByName(seen_before)
         awaiting = awaiting.unionByName(draft.read(ORPHAN_DEPOSITS).select(*awaiting.columns))
-    draft.upsert(
-        SIGNUP_SIGHTINGS,
-        sightings.groupBy("client_id").agg(*named(signup_seen_at="min(signup_seen_at)")),
-        ["client_id"],
-    )
+    earliest = sightings.groupBy("client_id").agg(*named(signup_seen_at="min(signup_seen_at)"))
+    draft.upsert(SIGNUP_SIGHTINGS, earliest, ["client_id"])
     orphans = members.without_timely_signup(awaiting, draft.read(SIGNUP_SIGHTINGS))
-    return RowCounts(
-        rows_loaded=draft.replace(ORPHAN_DEPOSITS, members.with_orphan_outcome(orphans, run.settings)).row_count
-    )
+    held = draft.replace(ORPHAN_DEPOSITS, members.with_orphan_outcome(orphans, run.settings))
+    return RowCounts(rows_loaded=held.row_count)

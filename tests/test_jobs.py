@@ -279,13 +279,15 @@ def test_strict_gold_refuses_an_id_held_by_both_deposit_sources(spark, tmp_path)
 
 def test_a_reload_restores_whole_timelines_of_affected_clients_only(spark, warehouse):
     table = "dim_client_status_risk_scd"
-    sound = warehouse.read(table)
+    sound, events = warehouse.read(table), warehouse.read(CHANGE.table)
     damaged = sound.replace(["high", "unknown"], "damaged", "risk_category").where("version_no != 3")
     with warehouse.transaction() as draft:
         draft.replace(table, damaged)
+        draft.replace(CHANGE.table, events.where("lsn != 30"))
     days = ["--first-day", "2026-03-03", "--last-day", "2026-03-31"]
     assert main(["reload-history", "--warehouse", warehouse.root, *days, *NOW], spark) == 0
     assert_same_rows(warehouse.read(table), sound.where("client_id = 'C1'").union(damaged.where("client_id != 'C1'")))
+    assert_same_rows(warehouse.read(CHANGE.table), events)
 
 
 def test_a_reload_that_fails_validation_changes_nothing(spark, warehouse, monkeypatch):

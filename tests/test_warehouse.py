@@ -80,6 +80,15 @@ def test_many_upserts_keep_reads_bounded(warehouse, rows):
     assert tuples(warehouse.read("table"), "*") == sorted(expected.items())
 
 
+@pytest.mark.parametrize("is_lost", [False, True])
+def test_a_write_reports_its_figures_even_if_the_observation_is_lost(warehouse, rows, monkeypatch, is_lost):
+    if is_lost:
+        monkeypatch.setattr("clientmart.sources.warehouse.observed_values", lambda _: {})
+    with warehouse.transaction() as draft:
+        written = draft.write("table", rows(("a", 1), ("b", 5)), largest="max(value)")
+    assert written.observed == {"row_count": 2, "largest": 5}
+
+
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, rows, tmp_path):
     with warehouse.transaction() as draft:
         draft.replace("table", rows(("a", 1)))
