@@ -41,6 +41,8 @@ def _with_method_deviations(deposits: DataFrame) -> DataFrame:
         quartiles[usual] = f"percentile(rint({name} * 50) / 50, array(0.25, 0.5, 0.75))"
         spread = f"greatest(({usual}[2] - {usual}[0]) / {_QUARTILE_RANGE}, {least_spread})"
         deviations[f"{name}_for_method"] = f"round(({name} - {usual}[1]) / {spread}, 3)"
+    # Silver stores a missing fee as zero, so a zero fee says nothing.
+    deviations["fee_for_method"] = f"IF(fee_usd = 0, 0, {deviations['fee_for_method']})"
     norms = measured.groupBy("payment_method").agg(*named(**quartiles))
     return lookup(measured, norms, ["payment_method"]).select(*deposits.columns, *named(**deviations))
 

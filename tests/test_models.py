@@ -159,6 +159,7 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
         deposit(f"D{n}", client, amount, amount * 0.02, chance.randrange(4))
         for n, (client, amount) in enumerate(amounts)
     ]
+    ordinary.append(deposit("fee not stated", "quiet", 150.0, fee=0.0))
     planted = [
         deposit("amount_for_method", "new", 500_000.0, 10_000.0),
         deposit("amount_for_client", "modest", 1_000.0, 20.0),
