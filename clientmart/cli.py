@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientmart.jobs import daily, upkeep, views
+from clientmart.jobs import daily, exports, upkeep, views
 from clientmart.plans.layers import Layers
 from clientmart.queries.index import QUERIES
 from clientmart.session import session_builder
@@ -66,6 +66,16 @@ def _sql(spark: SparkSession, statement: str, data_dir: str, output: str | None,
     _deliver(spark.sql(statement), output)
 
 
+def _folders(spark: SparkSession, kind: str, warehouse_dir: str, settings: Settings) -> None:
+    """List the folders of the current CSV exports, or those that the warehouse no longer uses."""
+    if kind == "exports":
+        folders = list(exports.export_folders(Warehouse(spark, warehouse_dir)).values())
+    else:
+        folders = upkeep.unused_folders(spark, warehouse_dir)
+    for folder in folders:
+        print(folder)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -97,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser.add_argument
 
-    for name, action in {**_JOBS_WITH_INPUT, **_JOBS_WITHOUT_INPUT, "stream": _stream}.items():
+    for name, action in {**_JOBS_WITH_INPUT, **_JOBS_WITHOUT_INPUT, "stream": _stream, "folders": _folders}.items():
         add = command(name, action)
         add("--warehouse", dest="warehouse_dir", required=True, help="the warehouse's root folder")
         if name not in _JOBS_WITHOUT_INPUT:
@@ -115,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     add_day("--last-day")
     add_to["stream"]("name", choices=_STREAMS)
     add_to["stream"]("--interval", help="keep running and look for new files this often, such as '5 minutes'")
+    add_to["folders"]("kind", choices=["exports", "unused"])
     add_to["query"]("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     add_to["sql"]("statement")
     return parser

@@ -1,7 +1,7 @@
 """The export stage: the layers as CSV for consumers without Spark.
 
 Each export goes to a new folder and replaces the one before it when the stage is published. A consumer that asks
-``export_folder`` thus never meets a partial export or a file left from an earlier one.
+``export_folders`` thus never meets a partial export or a file left from an earlier one.
 """
 
 from __future__ import annotations
@@ -29,22 +29,26 @@ LAYER_TABLES = {
     "ops": (MANIFEST, FINDINGS_LOG, DELIVERY_LOG, SLA_BREACHES, ALERTS),
 }
 
+_EXPORTS = "exports"
+
 
 def export(draft: Draft, run: Run, layers: Sequence[str] = tuple(LAYER_TABLES)) -> RowCounts:
     """Write each stored table of the layers to ``<layer folder>/<table>``; bronze as one replica per source file."""
+    folders = {layer: f"exports/{run.run_id}/{layer}" for layer in layers}
     steps = []
-    for layer in layers:
-        draft.marks[f"{layer}_export"] = f"exports/{run.run_id}/{layer}"
+    for layer, folder in folders.items():
         tables = {table: draft.read(table) for table in LAYER_TABLES[layer] if table in draft}
         if layer == "ops":
             tables |= run_tables(run.warehouse)
         write = write_csv_per_source_file if layer == "bronze" else write_csv
-        folder = f"{draft.root}/{draft.marks[f'{layer}_export']}"
-        steps += [partial(write, rows, f"{folder}/{table}") for table, rows in tables.items()]
+        steps += [partial(write, rows, f"{draft.root}/{folder}/{table}") for table, rows in tables.items()]
     concurrently(draft.spark, steps)
+    draft.marks[_EXPORTS] = draft.marks.get(_EXPORTS, {}) | folders
     return RowCounts()
 
 
-def export_folder(warehouse: Warehouse, layer: str) -> str:
-    """The folder of a layer's current export."""
-    return f"{warehouse.root}/{warehouse.snapshot().marks[f'{layer}_export']}"
+def export_folders(warehouse: Warehouse) -> dict[str, str]:
+    """The folder of each layer's current export."""
+    return {
+        layer: f"{warehouse.root}/{folder}" for layer, folder in warehouse.snapshot().marks.get(_EXPORTS, {}).items()
+    }

@@ -28,6 +28,11 @@ class Folder:
         """Whether a file or folder of that name lies in this folder."""
         return self._file_system.exists(self._to_path(self._location, name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        matches = self._file_system.globStatus(self._to_path(self._location, pattern)) or ()
+        return [match.getPath().toString() for match in matches]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._to_path(self._location, name))

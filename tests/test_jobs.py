@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from clientmart.cli import main
-from clientmart.jobs import bronze, daily, exports, gold, monitoring, repairs, silver, upkeep
+from clientmart.jobs import bronze, daily, exports, gold, marts, monitoring, repairs, silver, upkeep
 from clientmart.jobs.runs import FINDINGS_LOG, Run, run_log, stage_log
 from clientmart.operators.validation import DataQualityError
 from clientmart.plans.entities import CHANGE, DEPOSIT, ENTITIES, TRADE
@@ -131,7 +131,7 @@ def assert_equal_to_a_rebuild(warehouse):
 
 
 def exported(warehouse, layer):
-    return Path(exports.export_folder(warehouse, layer).removeprefix("file:"))
+    return Path(exports.export_folders(warehouse)[layer].removeprefix("file:"))
 
 
 def test_first_run_publishes_the_activity_of_live_clients(warehouse):
@@ -375,6 +375,37 @@ def test_a_new_export_holds_nothing_of_an_earlier_one(warehouse):
     }
 
 
+def test_superseded_folders_are_listed_but_never_those_in_use(spark, warehouse, capsys):
+    def listed(kind):
+        capsys.readouterr()
+        assert main(["folders", kind, "--warehouse", warehouse.root], spark) == 0
+        return set(capsys.readouterr().out.splitlines())
+
+    assert not listed("unused")
+    old_exports = listed("exports")
+    (old_trades,) = warehouse.snapshot().tables["fact_trade"].parts[0].folders
+    with warehouse.transaction() as draft:
+        draft.compact("fact_trade")
+        draft.replace_keys("fact_trade", draft.read("fact_trade"), draft.read("fact_trade").select("trade_id"))
+    Run(warehouse, "export").stage("export", exports.export, ["curated"])
+    (replaced_export,) = old_exports - listed("exports")
+    assert listed("unused") == {old_trades, replaced_export}
+
+
+def test_the_optional_marts_are_built_from_the_command_line(spark, warehouse, messy_dir, messy):
+    assert main(["deposit-marts", "--warehouse", warehouse.root], spark) == 0
+    assert tuples(warehouse.read(marts.NET_DEPOSITS), "deposit_id", "net_amount_usd") == [
+        ("B1", 100), ("V1", 20.25), ("V2", 0)
+    ]
+    assert main(
+        ["wide-record", "--input", str(messy_dir / "wide_client_cdc.parquet"), "--warehouse", warehouse.root], spark
+    ) == 0
+    current = warehouse.read(marts.group_history_table("kyc")).where("is_current = 1")
+    assert tuples(current, "client_id", "kyc_01", "kyc_02") == sorted(
+        (row["client_id"], row["kyc_01"], row["kyc_02"]) for row in messy.rows("wide_client_current")
+    )
+
+
 def test_a_large_replica_is_split_into_ordered_parts_that_any_csv_reader_understands(spark, tmp_path):
     values = [
         " padded ", "a,b", 'say "hi"', "two\nlines", "two\r\nlines", "lone\rreturn", "#", "\\", "é😀", "", None
