@@ -110,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, action in {**_JOBS_WITH_INPUT, **_JOBS_WITHOUT_INPUT, "stream": _stream, "folders": _folders}.items():
         add = command(name, action)
         add("--warehouse", dest="warehouse_dir", required=True, help="the warehouse's root folder")
-        if name not in _JOBS_WITHOUT_INPUT:
+        if name in (*_JOBS_WITH_INPUT, "stream"):
             add("--input", dest="input_dir", required=True, help="where the job's input lies")
     for name, action in {"query": _query, "sql": _sql}.items():
         add = command(name, action)

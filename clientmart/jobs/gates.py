@@ -13,6 +13,7 @@ from clientmart.plans import quality
 from clientmart.plans.entities import ENTITIES, SEQUENCE_UNIQUENESS, VALUE_VALIDITY, VENDOR_DEPOSIT, Entity
 from clientmart.plans.layers import Layers
 from clientmart.settings import Settings
+from clientmart.sources.registry import FILE_KEY
 from clientmart.sources.warehouse import Draft
 
 FILE_METRICS = "dq_file_metrics"
@@ -33,7 +34,9 @@ def enforce_sequence_gate(change_log: DataFrame, settings: Settings) -> None:
 
 def measure_files(draft: Draft, run: Run, layers: Layers, entities: Sequence[Entity], rejected: DataFrame) -> RowCounts:
     """Store each file's metrics and total them. If the gate is on, stop at a file with too many missing keys."""
-    rows_read = {entity: layers.rows_read(entity) for entity in entities}
+    # Files are counted before they meet the manifest, so that a very large one can't skew that join.
+    sizes = {entity: layers[entity.source.table].groupBy(*FILE_KEY).count() for entity in entities}
+    rows_read = {entity: Layers(draft, run.settings).readable(entity, files) for entity, files in sizes.items()}
     per_file = quality.file_metrics(rows_read, rejected, run.settings.null_key_percent)
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("rows_read", "rows_quarantined")}
     written = draft.append(FILE_METRICS, draft.write(FILE_METRICS, run.stamped(per_file, "measured_at"), **totals))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clientmart.functions.sql import named
-from clientmart.operators.joins import lookup
+from clientmart.operators.joins import salted_lookup
 from clientmart.runtime import materialize, scratch_folder
 
 
@@ -20,16 +20,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at its parent's smallest parent."""
     grandparents = edges.groupBy("node").agg(*named(grandparent="min(parent)")).toDF("parent", "grandparent")
-    return lookup(edges, grandparents, ["parent"]).selectExpr("node", "coalesce(grandparent, parent) AS parent")
+    linked = salted_lookup(edges, grandparents, "parent", salt_from="node")
+    return linked.selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its other parents, at its smallest parent."""
     smallest = edges.groupBy("node").agg(*named(smallest="min(parent)"))
-    moved = lookup(edges, smallest, ["node"]).selectExpr(
-        "IF(parent = smallest, node, parent) AS node", "smallest AS parent"
-    )
-    return moved.distinct()
+    linked = salted_lookup(edges, smallest, "node", salt_from="parent")
+    return linked.selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -47,8 +46,8 @@ def smallest_connected_node(memberships: DataFrame) -> DataFrame:
     """
     scratch = scratch_folder(memberships.sparkSession)
     leaders = memberships.groupBy("group").agg(*named(parent="min(node)", size="count(*)")).where("size > 1")
-    edges = lookup(memberships, leaders, ["group"], "inner").where("node > parent").select("node", "parent")
-    edges = materialize(edges, scratch)
+    members = salted_lookup(memberships, leaders, "group", salt_from="node", how="inner")
+    edges = materialize(members.where("node > parent").select("node", "parent"), scratch)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), scratch)
+        edges = materialize(_small_star(materialize(_large_star(edges), scratch)), scratch)
     return edges.toDF("node", "root")

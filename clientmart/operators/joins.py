@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# The number of tasks that one key's rows can be spread over.
+_SALTS = 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key.
@@ -21,6 +24,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.selectExpr("*", *copies).join(table.selectExpr(*copies, *values), names, how).drop(*names)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_from: str, how: str = "left") -> DataFrame:
+    """Like ``lookup``, for rows that consist of little more than their key.
+
+    Adaptive execution detects skew in compressed bytes, and a repeated key compresses to almost nothing. Here a
+    hash of the column ``salt_from`` spreads each key, and a table row is copied only to the salts that occur
+    with its key, so the table never outgrows ``rows``. The rows are read twice.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({salt_from}), {_SALTS}) AS _salt")
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return lookup(salted, copies, [key, "_salt"], how).drop("_salt")
+
+
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values in the columns of ``keys`` occur in ``keys``."""
     return lookup(rows, keys, keys.columns, "left_semi")

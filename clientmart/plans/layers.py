@@ -66,7 +66,7 @@ class Layers:
         return self["readable_vendor_rows" if entity is VENDOR_DEPOSIT else entity.source.table]
 
     def readable(self, entity: Entity, rows: DataFrame) -> DataFrame:
-        """Those of the entity's given bronze rows that silver judges."""
+        """Those of the given rows that belong to a file which silver reads."""
         return silver.readable_vendor_rows(rows, self["vendor_headers"]) if entity is VENDOR_DEPOSIT else rows
 
     def known_clients_for(self, entity: Entity) -> DataFrame | None:

@@ -11,7 +11,7 @@ from clientmart.functions.sql import case, named
 from clientmart.functions.text import digits_only
 from clientmart.operators.components import smallest_connected_node
 from clientmart.operators.frames import union_all
-from clientmart.operators.joins import lookup
+from clientmart.operators.joins import salted_lookup
 from clientmart.plans import silver
 from clientmart.plans.entities import DEPOSIT, PROFILE
 from clientmart.plans.gold import TABLE_KEYS
@@ -99,10 +99,9 @@ def linked_accounts(signups: DataFrame, bronze_profiles: DataFrame, salt: str =
         .selectExpr("client_id AS node", f"{masking.token(digits, salt)} AS group")
     )
     links = smallest_connected_node(materialize(union_all([emails, phones]))).toDF("client_id", "group_id")
-    sizes = links.groupBy("group_id").agg(*named(other_members="count(*)"))
-    grouped = clients.join(links, "client_id", "left").selectExpr(
-        "client_id", "coalesce(group_id, client_id) AS group_id"
-    )
-    return lookup(grouped, sizes, ["group_id"]).selectExpr(
-        "client_id", "group_id", "1 + coalesce(other_members, 0) AS group_size"
+    sizes = links.groupBy("group_id").agg(*named(group_size="count(*) + 1"))
+    followers = salted_lookup(links, sizes, "group_id", salt_from="client_id")
+    linked = followers.unionByName(sizes.selectExpr("group_id AS client_id", "*"))
+    return clients.join(linked, "client_id", "left").selectExpr(
+        "client_id", "coalesce(group_id, client_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

@@ -140,14 +140,17 @@ def exceeds_percent(part: str, whole: str, percent: float) -> str:
 
 
 def file_metrics(rows_read: Mapping[Entity, DataFrame], quarantine: DataFrame, null_key_percent: float) -> DataFrame:
-    """Rows read, loaded and rejected per entity and file, and whether few enough rows lack a key."""
-    read = [rows.selectExpr(f"'{entity.name}' AS entity_name", *FILE_KEY) for entity, rows in rows_read.items()]
+    """Rows read, loaded and rejected per entity and file, and whether few enough rows lack a key.
+
+    ``rows_read`` holds the ``count`` of rows in each file that silver reads.
+    """
+    read = [files.selectExpr(f"'{entity.name}' AS entity_name", "*") for entity, files in rows_read.items()]
     return (
         union_all([*read, quarantine.select("entity_name", *FILE_KEY, "dq_check")])
         .groupBy("entity_name", *FILE_KEY)
         .agg(
             *named(
-                rows_read="count_if(dq_check IS NULL)",
+                rows_read="sum(count)",
                 rows_quarantined="count(dq_check)",
                 null_key_rows=f"count_if(dq_check = '{entities.NULL_KEY}')",
             )

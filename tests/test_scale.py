@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
-from clientmart.operators.joins import lookup
+from clientmart.operators.joins import lookup, salted_lookup
 from clientmart.operators.ranking import first_per_key
 from clientmart.operators.sequences import MAX_WINDOW_ROWS_SETTING, Sequences, sum_before
 from clientmart.queries.context import AS_OF, open_layers
@@ -48,6 +49,19 @@ def test_lookup_lets_a_hot_key_be_split_even_between_aggregations(skewed, config
     assert "skew=true" in plan_of(joined)
 
 
+def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    joined = salted_lookup(skewed, skewed.where("key < 100").groupBy("key").count(), "key", salt_from="position")
+    tasks = joined.selectExpr(
+        "spark_partition_id() AS task", "count AS found"
+    ).groupBy("task", "found").count().collect()
+    rows_by_value = Counter()
+    for _, found, rows in tasks:
+        rows_by_value[found] += rows
+    assert rows_by_value == {ROWS // 2: ROWS // 2, 24: 50 * 24, None: ROWS // 2 - 50 * 24}
+    assert max(rows for *_, rows in tasks) < ROWS / 10
+
+
 def test_copies_of_a_key_are_thinned_before_the_shuffle(skewed, plan_of):
     plan = plan_of(first_per_key(skewed, ["key"], ["position"]))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
