@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from clientmart.functions.sql import named
 from clientmart.operators.joins import salted_lookup
 from clientmart.runtime import materialize, scratch_folder
+from clientmart.sources.files import Folder
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -37,6 +38,14 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("parents > 0 AND degree > 1").count() == 0
 
 
+def roots_of(edges: DataFrame, scratch: Folder) -> DataFrame:
+    """Follow edges from a ``node`` to a smaller ``parent`` to the ``root`` of every node that isn't one itself."""
+    edges = materialize(edges, scratch)
+    while not _are_stars(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges), scratch)), scratch)
+    return edges.toDF("node", "root")
+
+
 def smallest_connected_node(memberships: DataFrame) -> DataFrame:
     """Connect nodes that share a group, through chains of any length.
 
@@ -44,10 +53,6 @@ def smallest_connected_node(memberships: DataFrame) -> DataFrame:
     of its component, for every node that isn't that root itself. A group enters as one edge per member, to its
     smallest member, and never as pairs.
     """
-    scratch = scratch_folder(memberships.sparkSession)
     leaders = memberships.groupBy("group").agg(*named(parent="min(node)", size="count(*)")).where("size > 1")
     members = salted_lookup(memberships, leaders, "group", salt_from="node", how="inner")
-    edges = materialize(members.where("node > parent").select("node", "parent"), scratch)
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), scratch)), scratch)
-    return edges.toDF("node", "root")
+    return roots_of(members.where("node > parent").select("node", "parent"), scratch_folder(memberships.sparkSession))
