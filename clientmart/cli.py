@@ -7,12 +7,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
-from functools import partial
+from functools import partial, wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientmart.jobs import daily, exports, upkeep, views
+from clientmart.jobs import daily, exports, serving, upkeep, views
 from clientmart.plans.layers import Layers
 from clientmart.queries.index import QUERIES
 from clientmart.session import session_builder
@@ -36,7 +36,9 @@ _JOBS_WITHOUT_INPUT = {
     "reload-history": upkeep.reload_history,
     "export": upkeep.export_layers,
     "compact": upkeep.compact_tables,
+    "serve": serving.serve,
 }
+_JOBS_WITH_A_LIST = {"repair-clients": upkeep.repair_clients, "withdraw-deliveries": upkeep.withdraw_deliveries}
 _STREAMS = {
     "landing": layers.land_deliveries,
     "vendor-deposits": layers.upsert_vendor_deposits,
@@ -54,6 +56,14 @@ def _stream(
     _STREAMS[name](Warehouse(spark, warehouse_dir), input_dir, settings, Pace(interval)).awaitTermination()
 
 
+def _reading_a_list(job: Callable[..., object]) -> Callable[..., object]:
+    @wraps(job)
+    def action(spark: SparkSession, input_dir: str, warehouse_dir: str, settings: Settings) -> None:
+        job(spark, warehouse_dir, spark.read.csv(input_dir, header=True, escape='"'), settings)
+
+    return action
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None, settings: Settings) -> None:
     """Compute a named report, or give a job a trial run."""
     _deliver(QUERIES[name](spark, data_dir, settings), output)
@@ -107,11 +117,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser.add_argument
 
-    for name, action in {**_JOBS_WITH_INPUT, **_JOBS_WITHOUT_INPUT, "stream": _stream, "folders": _folders}.items():
+    listed = {name: _reading_a_list(job) for name, job in _JOBS_WITH_A_LIST.items()}
+    jobs = {**_JOBS_WITH_INPUT, **_JOBS_WITHOUT_INPUT, **listed, "stream": _stream, "folders": _folders}
+    for name, action in jobs.items():
         add = command(name, action)
         add("--warehouse", dest="warehouse_dir", required=True, help="the warehouse's root folder")
         if name in (*_JOBS_WITH_INPUT, "stream"):
             add("--input", dest="input_dir", required=True, help="where the job's input lies")
+        if name in listed:
+            add("--list", dest="input_dir", required=True, help="the list, as CSV with a header")
     for name, action in {"query": _query, "sql": _sql}.items():
         add = command(name, action)
         add("--data", dest="data_dir", required=True, help="a warehouse, or a folder of input tables")
@@ -123,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     add_day = partial(add_to["reload-history"], type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     add_day("--first-day")
     add_day("--last-day")
+    add_to["serve"]("--database", required=True, help="the database that gets the views")
     add_to["stream"]("name", choices=_STREAMS)
     add_to["stream"]("--interval", help="keep running and look for new files this often, such as '5 minutes'")
     add_to["folders"]("kind", choices=["exports", "unused"])

@@ -18,7 +18,8 @@ def _summed_parts(amount: str, over: str) -> tuple[str, str]:
 def total(amount: str, over: str = "") -> str:
     """The sum rounded to cents, halves away from zero; 0.0 without rows. ``over`` makes it a window function."""
     whole, fraction = _summed_parts(amount, over)
-    return f"IF(abs({whole}) < 1e13, round({whole} * 100 + {fraction} / 1e6) / 100, {whole} + {fraction} / 1e8)"
+    in_cents, in_units = f"round({whole} * 100 + {fraction} / 1e6) / 100", f"round({whole} + {fraction} / 1e8, 2)"
+    return f"IF(abs({whole}) < 1e13, {in_cents}, {in_units})"
 
 
 def subtotal(amount: str) -> str:

@@ -43,7 +43,7 @@ def clear(draft: Draft, table: str) -> None:
 
 @dataclass(frozen=True)
 class Landing:
-    """What bronze has for silver: new rows, the rows of half-finished loads that they replaced, and new files."""
+    """What bronze has for silver: new rows, the file versions whose earlier rows no longer count, and new files."""
 
     rows: DataFrame
     withdrawn: DataFrame | None
@@ -51,7 +51,7 @@ class Landing:
 
 
 def add_landing(
-    draft: Draft, source: Source, rows: Written, withdrawn: Written | None = None, files: Written | None = None
+    draft: Draft, source: Source, rows: Written | None, withdrawn: Written | None = None, files: Written | None = None
 ) -> None:
     """Note rows that were added to a bronze table. The backlog points at their folders, so nothing is copied."""
     for kind, written in {"rows": rows, "withdrawn": withdrawn, "files": files}.items():
@@ -62,8 +62,9 @@ def add_landing(
 def take_landing(draft: Draft, source: Source) -> Landing | None:
     """Everything that was landed for a source since silver last took it."""
     rows, withdrawn, files = (take(draft, f"{source.table}_{kind}") for kind in ("rows", "withdrawn", "files"))
-    if rows is None:
+    if rows is None and withdrawn is None:
         return None
+    rows = draft.read(source.table).limit(0) if rows is None else rows
     files = draft.read(MANIFEST).limit(0) if files is None else files.where("ingest_status = 'ingested'")
     return Landing(rows, withdrawn, files)
 

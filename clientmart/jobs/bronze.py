@@ -11,16 +11,27 @@ from pyspark.sql import functions as F
 from clientmart.functions.sql import named
 from clientmart.jobs import backlog
 from clientmart.jobs.runs import RowCounts, Run
-from clientmart.operators.joins import having_keys
+from clientmart.operators.keys import Keys
 from clientmart.plans import bronze, quality
 from clientmart.runtime import concurrently, for_each
-from clientmart.sources.registry import AUDIT_COLUMNS, CHANGE_LOG, FILE_KEY, MANIFEST, ROW_KEY, SOURCES, Source
+from clientmart.sources import line_files
+from clientmart.sources.registry import (
+    AUDIT_COLUMNS,
+    CHANGE_LOG,
+    FILE_KEY,
+    JSON_ARRAY,
+    MANIFEST,
+    ROW_KEY,
+    SOURCES,
+    VENDOR_DEPOSITS,
+    Source,
+)
 from clientmart.sources.warehouse import Draft, Snapshot, Written
 
 DELIVERY_LOG = "delivery_log"
 CORRUPT_LINES = "corrupt_lines"
 
-# Above this size it pays to shuffle a file's records, so that many tasks parse and write them.
+# Above this size it pays to shuffle the records of a file that came whole, so that many tasks parse and write them.
 LARGE_FILE_BYTES = 16 * 2**20
 
 
@@ -29,17 +40,27 @@ def stored_files(tables: Snapshot) -> DataFrame:
     return bronze.rows_per_file({source: tables.read(source.table) for source in SOURCES})
 
 
+def _lines_of(tables: Snapshot, deliveries: DataFrame) -> DataFrame | None:
+    """The lines of the deliveries that are read in splits, if there are any."""
+    if "path" not in deliveries.columns:
+        return None
+    paths = [path for (path,) in deliveries.where("is_split").select("path").collect()]
+    return line_files.restored(tables.hold(line_files.read_lines(tables.spark, paths))) if paths else None
+
+
+def _route(tables: Snapshot, deliveries: DataFrame, lines: DataFrame | None) -> DataFrame:
+    files = tables.hold(bronze.fingerprints(deliveries, lines))
+    names = Keys(files.select("source_file_name"))
+    searched = {source: names.near(tables.read(source.table)) for source in SOURCES}
+    return bronze.route(files, names.near(tables.read(MANIFEST)), bronze.rows_per_file(searched))
+
+
 def route(tables: Snapshot, deliveries: DataFrame) -> DataFrame:
     """Fingerprint the deliveries, reading each once, and decide what to do with them.
 
-    Bronze is searched only within the range of the delivered names. Names carry dates, so Parquet statistics
-    then skip nearly all of its history.
+    Bronze is searched only for the delivered names, so Parquet statistics skip nearly all of its history.
     """
-    files = tables.hold(bronze.fingerprints(deliveries))
-    ranges = files.groupBy("source_system").agg(*named(low="min(source_file_name)", high="max(source_file_name)"))
-    in_range = {system: F.col("source_file_name").between(low, high) for system, low, high in ranges.collect()}
-    searched = {source: tables.read(source.table).where(in_range.get(source.system, "false")) for source in SOURCES}
-    return bronze.route(files, tables.read(MANIFEST), bronze.rows_per_file(searched))
+    return _route(tables, deliveries, _lines_of(tables, deliveries))
 
 
 def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source] = SOURCES) -> RowCounts:
@@ -50,14 +71,25 @@ def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source
     spark, run_time = draft.spark, run.settings.run_time
     if set(sources) != set(SOURCES):
         deliveries = deliveries.where(" OR ".join(source.delivers("file_name") for source in sources))
-    routed = draft.hold(route(draft, deliveries))
+    lines = _lines_of(draft, deliveries)
+    routed = draft.hold(_route(draft, deliveries, lines))
     largest_file = dict(routed.where(bronze.NEEDS_LANDING).groupBy("source_system").max("size").collect())
+    landing = [source for source in sources if source.system in largest_file]
+    split = [source for source in landing if lines is not None and source.file_format != JSON_ARRAY]
+    records = for_each(spark, split, lambda source: draft.hold(bronze.split_records(source, lines, routed)))
 
     def write_rows(source: Source) -> Written:
-        spread = largest_file[source.system] > LARGE_FILE_BYTES
-        return draft.write(source.table, bronze.landed_rows(source, deliveries, routed, run_time, spread))
-
-    written = for_each(spark, [source for source in sources if source.system in largest_file], write_rows)
+        spread = (largest_file[source.system] or 0) > LARGE_FILE_BYTES
+        rows = bronze.landed_rows(source, deliveries, routed, run_time, spread)
+        if source in records:
+            rows = rows.unionByName(bronze.split_rows(source, records[source], run_time))
+        return draft.write(source.table, rows)
+
+    written = for_each(spark, landing, write_rows)
+    if VENDOR_DEPOSITS in records:
+        with_names = routed.join(bronze.split_headers(records[VENDOR_DEPOSITS]), "delivery_id", "left")
+        names = F.when(F.col("source_system") == VENDOR_DEPOSITS.system, F.concat_ws(",", "header"))
+        routed = with_names.withColumn("header_columns", F.coalesce("header_columns", names))
     new_rows = {source: part.rows for source, part in written.items()}
     landed_files = bronze.rows_per_file(new_rows) if new_rows else stored_files(draft).limit(0)
     log = draft.write(
@@ -73,8 +105,8 @@ def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source
         rows, withdrawn = written[source].only(*source.columns, *AUDIT_COLUMNS), None
         if source.system in log.observed["replacing"]:
             files = outcomes.where(f"source_system = '{source.system}' AND replaced_rows").select(*FILE_KEY)
-            withdrawn = draft.write(source.table, having_keys(draft.read(source.table), files))
-            draft.replace_keys(source.table, rows, files)
+            withdrawn = draft.write(source.table, files)
+            draft.replace_keys(source.table, rows, Keys(withdrawn.rows))
         else:
             draft.append(source.table, rows)
         backlog.add_landing(draft, source, rows, withdrawn, entries)

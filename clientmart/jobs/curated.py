@@ -6,7 +6,7 @@ from clientmart.jobs import backlog
 from clientmart.jobs.gold import GOLD_CLIENTS
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.changes import compare
-from clientmart.operators.joins import having_keys
+from clientmart.operators.keys import Keys
 from clientmart.plans.layers import Layers
 from clientmart.sources.warehouse import Draft
 
@@ -27,11 +27,12 @@ def update(draft: Draft, run: Run) -> RowCounts:
     """Insert, update and remove the rows of affected clients, and log each change for downstream consumers."""
     if backlog.needs_rebuild(draft, ACTIVITY):
         return rebuild(draft, run)
-    clients = backlog.take(draft, GOLD_CLIENTS)
-    if clients is None:
+    noted = backlog.take(draft, GOLD_CLIENTS)
+    if noted is None:
         return RowCounts()
-    before = having_keys(draft.read(ACTIVITY), clients)
-    after = Layers(draft, run.settings, {table: having_keys(draft.read(table), clients) for table in ACTIVITY_INPUTS})
+    clients = Keys(noted)
+    before = clients.matching(draft.read(ACTIVITY))
+    after = Layers(draft, run.settings, {table: clients.matching(draft.read(table)) for table in ACTIVITY_INPUTS})
     differences = (
         compare(before, after.derive(ACTIVITY), ["client_id"])
         .where("change_type != 'unchanged'")
@@ -40,4 +41,4 @@ def update(draft: Draft, run: Run) -> RowCounts:
     )
     changes = draft.append(ACTIVITY_CHANGES, run.stamped(differences, "changed_at"))
     live = changes.rows.where("change_type != 'removed'").select(*before.columns)
-    return RowCounts(rows_loaded=draft.replace_keys(ACTIVITY, live, changes.only("client_id")).row_count)
+    return RowCounts(rows_loaded=draft.replace_keys(ACTIVITY, live, Keys(changes.rows.select("client_id"))).row_count)

@@ -1,7 +1,8 @@
 """The export stage: the layers as CSV for consumers without Spark.
 
-Each export goes to a new folder and replaces the one before it when the stage is published. A consumer that asks
-``export_folders`` thus never meets a partial export or a file left from an earlier one.
+Each export goes to a new folder. Once it is whole and published, the text file ``exports/current/<table>`` names that
+folder, relative to the warehouse. A consumer that starts there never meets a partial export or a file left from an
+earlier one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from clientmart.jobs.silver import QUARANTINE
 from clientmart.plans.entities import ENTITIES
 from clientmart.runtime import concurrently
 from clientmart.sources.csv_exports import write_csv, write_csv_per_source_file
+from clientmart.sources.files import Folder
 from clientmart.sources.registry import MANIFEST, SOURCES
 from clientmart.sources.warehouse import Draft, Warehouse
 
@@ -29,6 +31,8 @@ LAYER_TABLES = {
     "ops": (MANIFEST, FINDINGS_LOG, DELIVERY_LOG, SLA_BREACHES, ALERTS),
 }
 
+CURRENT_EXPORTS = "exports/current"
+
 _EXPORTS = "exports"
 
 
@@ -47,6 +51,16 @@ def export(draft: Draft, run: Run, layers: Sequence[str] = tuple(LAYER_TABLES))
     return RowCounts()
 
 
+def publish(run: Run, layers: Sequence[str] = tuple(LAYER_TABLES)) -> None:
+    """Export the layers as a stage of the run, and point each table's fixed path at its new export."""
+    run.stage("export", export, layers)
+    warehouse, folders = run.warehouse, export_folders(run.warehouse)
+    pointers = Folder(warehouse.spark, f"{warehouse.root}/{CURRENT_EXPORTS}")
+    for layer in layers:
+        for path in Folder(warehouse.spark, folders[layer]).find("*"):
+            pointers.set_text(path.rpartition("/")[2], path.removeprefix(f"{warehouse.root}/"))
+
+
 def export_folders(warehouse: Warehouse) -> dict[str, str]:
     """The folder of each layer's current export."""
     return {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -32,26 +32,27 @@ def enforce_sequence_gate(change_log: DataFrame, settings: Settings) -> None:
         fail_on_any(quality.repeated_sequence_numbers(change_log), "The change log repeats an lsn")
 
 
-def measure_files(draft: Draft, run: Run, layers: Layers, entities: Sequence[Entity], rejected: DataFrame) -> RowCounts:
+def measure_files(
+    draft: Draft, run: Run, rows_read: Mapping[Entity, DataFrame], vendor_headers: DataFrame, rejected: DataFrame
+) -> RowCounts:
     """Store each file's metrics and total them. If the gate is on, stop at a file with too many missing keys."""
-    # Files are counted before they meet the manifest, so that a very large one can't skew that join.
-    sizes = {entity: layers[entity.source.table].groupBy(*FILE_KEY).count() for entity in entities}
-    rows_read = {entity: Layers(draft, run.settings).readable(entity, files) for entity, files in sizes.items()}
-    per_file = quality.file_metrics(rows_read, rejected, run.settings.null_key_percent)
+    sizes = {entity: rows.groupBy(*FILE_KEY).count() for entity, rows in rows_read.items()}
+    per_file = quality.file_metrics(sizes, rejected, run.settings.null_key_percent)
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("rows_read", "rows_quarantined")}
     written = draft.append(FILE_METRICS, draft.write(FILE_METRICS, run.stamped(per_file, "measured_at"), **totals))
     if run.settings.enforce_null_key_gate:
         failed = written.rows.where("NOT passed").select("source_file_name", "null_key_rows", "rows_read")
         fail_on_any(failed, "A file has too many rows without a key")
     read, quarantined = (written.observed[name] for name in totals)
-    blocked = quality.blocked_files(layers["vendor_headers"]).count() if VENDOR_DEPOSIT in entities else 0
+    blocked = quality.blocked_files(vendor_headers).count() if VENDOR_DEPOSIT in rows_read else 0
     return RowCounts(read, read - quarantined, quarantined + blocked)
 
 
 def check_files(draft: Draft, run: Run) -> RowCounts:
     """Measure every file in bronze against the gate on missing keys, without building silver."""
     layers = Layers(draft, run.settings).keep_rejections()
-    return measure_files(draft, run, layers, ENTITIES, layers["silver_quarantine"])
+    rows_read = {entity: layers.rows_read(entity) for entity in ENTITIES}
+    return measure_files(draft, run, rows_read, layers["vendor_headers"], layers["silver_quarantine"])
 
 
 def check_vendor_headers(draft: Draft, run: Run) -> RowCounts:

@@ -12,6 +12,7 @@ from clientmart.jobs import backlog
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.frames import union_all
 from clientmart.operators.joins import having_keys
+from clientmart.operators.keys import Keys
 from clientmart.operators.validation import fail_on_any, verify_table
 from clientmart.plans import quality
 from clientmart.plans.entities import CHANGE, DEPOSIT, PROFILE, SIGNUP, TRADE, VENDOR_DEPOSIT, Entity
@@ -37,7 +38,7 @@ class _Build:
     run: Run
     tables: tuple[str, ...]
     layers: Layers
-    keys: Written | None = None
+    keys: Keys | None = None
     new_events: DataFrame | None = None
 
     def store(self, table: str, rows: DataFrame | None = None) -> Written:
@@ -151,17 +152,20 @@ def _refresh_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
     if not changes:
         return RowCounts()
     touched = union_all(changes.values())
-    keys = draft.write(subject.tables[0], touched.select(subject.key).dropna().distinct())
+    keys = Keys(draft.hold(touched.select(subject.key).dropna().distinct()))
     whole = Layers(draft, run.settings)
-    slices = {entity.table: having_keys(whole[entity.table], keys.rows) for entity in subject.entities}
+    slices = {entity.table: keys.matching(whole[entity.table]) for entity in subject.entities}
     layers = Layers(draft, run.settings, slices).keep(*slices)
     new_events = None
     if CHANGE in changes:
         new_events = having_keys(layers[CHANGE.table], changes[CHANGE].select("lsn").distinct())
 
-    # An unchanged vendor deposit still leaves or enters the facts when the baseline claims or frees its id.
-    clients = union_all(rows.select("client_id") for rows in (touched, *(layers[table] for table in slices))).distinct()
+    if subject.key != "client_id":
+        # Facts are stored by client. An unchanged vendor deposit, too, leaves or enters them when the baseline
+        # claims or frees its id.
+        holders = (rows.select("client_id", subject.key) for rows in (touched, *(layers[table] for table in slices)))
+        keys = Keys(draft.hold(union_all(holders).dropna().distinct()))
     build = partial(subject.build, _Build(draft, run, subject.tables, layers, keys, new_events))
-    note_clients = partial(backlog.add, draft, GOLD_CLIENTS, keys if subject.key == "client_id" else clients)
+    note_clients = partial(backlog.add, draft, GOLD_CLIENTS, keys.rows.select("client_id").distinct())
     counts, _ = concurrently(draft.spark, [build, note_clients])
     return counts

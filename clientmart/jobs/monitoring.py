@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from clientmart.functions.dates import utc_date
 from clientmart.functions.sql import literal
-from clientmart.jobs.runs import RowCounts, Run
+from clientmart.jobs.runs import FINDINGS_LOG, RowCounts, Run, stage_log
 from clientmart.operators.frames import union_all
-from clientmart.plans import members, quality, vendor
+from clientmart.operators.keys import Keys
+from clientmart.plans import members, quality, silver, vendor
 from clientmart.plans.entities import CHANGE, SIGNUP, VENDOR_DEPOSIT
 from clientmart.plans.layers import Layers
 from clientmart.runtime import concurrently
@@ -20,6 +21,7 @@ from clientmart.sources.warehouse import Draft, Snapshot
 
 SLA_BREACHES = "sla_breaches"
 ALERTS = "alerts"
+INCIDENT_ALERTS = "incident_alerts"
 LATE_MEMBERS = "late_members"
 TEMPORARY_MEMBERS = "dim_client_temporary"
 PROVISIONAL_FACTS = "fact_provisional"
@@ -45,25 +47,36 @@ def publish_alerts(draft: Draft, run: Run) -> RowCounts:
 
 def track_late_members(draft: Draft, run: Run) -> RowCounts:
     """Store who is waiting for a signup as temporary members, and log those whose wait has expired."""
-    referring = [draft.read(entity.source.table) for entity in (*members.PROVISIONAL_FACTS, CHANGE)]
-    late = draft.replace(LATE_MEMBERS, members.lifecycle(draft.read(SIGNUP.source.table), referring, run.settings))
+    layers = Layers(draft, run.settings)
+    entities = (SIGNUP, *members.PROVISIONAL_FACTS, CHANGE)
+    signups, *referring = (layers.without_withdrawn(layers[entity.source.table]) for entity in entities)
+    late = draft.replace(LATE_MEMBERS, members.lifecycle(signups, referring, run.settings))
     store_waiting = partial(draft.replace, TEMPORARY_MEMBERS, members.temporary_members(late.rows))
     log_expired = partial(run.log_findings, draft, quality.expired_member_findings(late.rows))
     concurrently(draft.spark, [store_waiting, log_expired])
     return RowCounts(rows_loaded=late.row_count)
 
 
+def publish_incident_alerts(draft: Draft, run: Run) -> RowCounts:
+    """Replace the alerts on what the runs of any job have logged. Follows ``track_late_members``."""
+    alerts = quality.incident_alerts(stage_log(run.warehouse), draft.read(FINDINGS_LOG), draft.read(LATE_MEMBERS))
+    return RowCounts(rows_loaded=draft.replace(INCIDENT_ALERTS, alerts).row_count)
+
+
 def admit_provisional_facts(draft: Draft, run: Run) -> RowCounts:
     """Store the facts of temporary members, and quarantine those of expired ones. Follows ``track_late_members``."""
     layers = Layers(draft, run.settings)
     late, entities = draft.read(LATE_MEMBERS), members.PROVISIONAL_FACTS
-    contested = [members.contested_rows(entity, layers.rows_read(entity), late) for entity in entities]
+    contested = [
+        silver.staged(entity, members.contested_rows(entity, layers.rows_read(entity), late), run.settings)
+        for entity in entities
+    ]
     holds = [partial(draft.hold, rows) for rows in (layers["known_clients"], *contested)]
     known, *held = concurrently(draft.spark, holds)
     slices = list(zip(entities, held, strict=True))
 
     def admit() -> int:
-        facts = union_all(members.provisional_facts(entity, rows, known, late, run.settings) for entity, rows in slices)
+        facts = union_all(members.provisional_facts(entity, rows, known, late) for entity, rows in slices)
         return draft.replace(PROVISIONAL_FACTS, facts).row_count
 
     def expire() -> int:
@@ -86,6 +99,6 @@ def backfill_vendor_totals(draft: Draft, run: Run) -> RowCounts:
     if VENDOR_TOTALS not in draft or load_date is None:
         return RowCounts(rows_loaded=draft.replace(VENDOR_TOTALS, vendor.daily_totals(deposits)).row_count)
     in_lookback = f"deposit_date >= {literal(load_date - timedelta(run.settings.lookback_days))}"
-    reopened = draft.read(VENDOR_TOTALS).where(in_lookback).select("deposit_date")
+    reopened = Keys(draft.read(VENDOR_TOTALS).where(in_lookback).select("deposit_date"))
     totals = draft.replace_keys(VENDOR_TOTALS, vendor.daily_totals(deposits.where(in_lookback)), reopened)
     return RowCounts(rows_loaded=totals.row_count)

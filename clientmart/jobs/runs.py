@@ -24,7 +24,7 @@ _logger = logging.getLogger(__name__)
 _PROGRESS_SCHEMA = "started_at TIMESTAMP, ended_at TIMESTAMP, status STRING, error_message STRING"
 _METRICS_SCHEMA = "rows_read BIGINT, rows_loaded BIGINT, rows_quarantined BIGINT, max_lsn_applied BIGINT"
 _RECORD_SCHEMA = (
-    f"entry BIGINT, run_id STRING, job_name STRING, {_PROGRESS_SCHEMA}, "
+    f"entry BIGINT, run_id STRING, job_name STRING, run_time TIMESTAMP, {_PROGRESS_SCHEMA}, "
     f"stages ARRAY<STRUCT<stage_name STRING, {_PROGRESS_SCHEMA}, {_METRICS_SCHEMA}>>"
 )
 
@@ -60,15 +60,18 @@ class Run:
         self.warehouse = warehouse
         self.settings = settings or Settings()
         self.run_id = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        self.record = _started(run_id=self.run_id, job_name=job_name, stages=[])
+        run_time = self.settings.run_time.isoformat()
+        self.record = _started(run_id=self.run_id, job_name=job_name, run_time=run_time, stages=[])
         folder = "".join(character if character.isalnum() else "-" for character in job_name)
         self._journal = Journal(warehouse.spark, f"{warehouse.root}/runs/job-{folder}")
 
     def __enter__(self) -> Run:
-        last = self._journal.last_number()
-        if last and (previous := self._journal.read(last))["status"] == "running":
-            _end(previous, "The run was stopped before it could record an outcome.")
-            self._save(previous)
+        """One job writes at a time, so a run of any job that is still open was killed, and is recorded as failed."""
+        for folder in Folder(self.warehouse.spark, self.warehouse.root).find("runs/job-*"):
+            journal = Journal(self.warehouse.spark, folder)
+            if (last := journal.last_number()) and (previous := journal.read(last))["status"] == "running":
+                _end(previous, "The run was stopped before it could record an outcome.")
+                journal.write(last + 1, {**previous, "entry": last + 1})
         return self
 
     def __exit__(self, kind: type[BaseException] | None, error: BaseException | None, _: TracebackType | None) -> None:
@@ -115,7 +118,7 @@ def run_log(warehouse: Warehouse) -> DataFrame:
 
 def stage_log(warehouse: Warehouse) -> DataFrame:
     """One row per stage of each run, with its times, status, error and row counts."""
-    return _latest_records(warehouse).selectExpr("run_id", "inline(stages)")
+    return _latest_records(warehouse).selectExpr("run_id", "job_name", "run_time", "inline(stages)")
 
 
 def run_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

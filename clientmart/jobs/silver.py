@@ -1,29 +1,43 @@
-"""The silver stage: rebuild tables from all of bronze, or merge newly landed rows into them."""
+"""The silver stage: rebuild tables from all of bronze, or merge newly landed rows into them.
+
+Each bronze row is parsed and masked once, into its entity's staged table. Accepted rows, quarantine, findings and
+metrics all follow from there, and a merge finds there the rows that a new one competes with.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from clientmart.functions.sql import literal, literals
+from clientmart.functions.text import clean
 from clientmart.jobs import backlog, gates
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.frames import union_all
-from clientmart.operators.joins import having_keys
+from clientmart.operators.keys import Keys
 from clientmart.operators.validation import verify_table
 from clientmart.plans import gold, quality, silver
 from clientmart.plans.entities import CHANGE, ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
 from clientmart.plans.layers import Layers
 from clientmart.runtime import concurrently, for_each
-from clientmart.sources.registry import MANIFEST, ROW_KEY
+from clientmart.sources.registry import ROW_KEY
 from clientmart.sources.warehouse import Draft, Written
 
 QUARANTINE = "silver_quarantine"
 
-_QUARANTINE_KEY = ["entity_name", *ROW_KEY]
+_QUARANTINE_KEY = [*ROW_KEY, "entity_name"]
+_GREATEST_LSN = "greatest_lsn"
+
+
+@dataclass(frozen=True)
+class _Staged:
+    """Staged rows of an entity, and clients with a signup that include all of theirs."""
+
+    rows: DataFrame
+    known_clients: DataFrame | None
 
 
 def rebuild(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> RowCounts:
@@ -34,36 +48,54 @@ def rebuild(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Ro
         backlog.take_landing(draft, entity.source)
     backlog.mark_outdated(draft, *gold.TABLE_KEYS)
     layers = Layers(draft, run.settings)
-    if any(entity.needs_known_client for entity in entities):
-        layers.keep("known_clients")
+
+    def stage(entity: Entity) -> DataFrame:
+        return draft.replace(entity.staged_table, silver.staged(entity, layers.rows_read(entity), run.settings)).rows
+
+    def stage_signups() -> tuple[dict[Entity, DataFrame], DataFrame | None]:
+        signups = {SIGNUP: stage(SIGNUP)} if SIGNUP in entities else {}
+        if not any(entity.needs_known_client for entity in entities):
+            return signups, None
+        clients = silver.valid_staged(SIGNUP, signups[SIGNUP]) if signups else layers["known_clients"]
+        return signups, draft.hold(clients.select("client_id").distinct())
+
+    stage_others = partial(for_each, draft.spark, [entity for entity in entities if entity is not SIGNUP], stage)
+    (signups, known), others = concurrently(draft.spark, [stage_signups, stage_others])
+    staged = signups | others
 
     def write_table(entity: Entity) -> Written:
-        rows = silver.with_row_hash(entity, layers.derive(entity.table), run.settings)
+        rows = silver.with_row_hash(entity, silver.accepted_staged(entity, staged[entity], known), run.settings)
         table = draft.write(entity.table, rows, greatest_key=f"max({entity.key})")
         verify_table(entity.table, table.rows, [entity.key], entity.required)
         return draft.replace(entity.table, table)
 
     def account() -> RowCounts:
-        rejected = _rebuild_rejected(draft, run, layers, entities).rows
-        return _account(draft, run, layers, entities, rejected, newly_rejected=rejected)
+        verdicts = {entity: silver.rejected_staged(entity, rows, known) for entity, rows in staged.items()}
+        rejected = _rebuild_rejected(draft, run, verdicts).rows
+        read = {entity: _Staged(rows, known) for entity, rows in staged.items()}
+        return _account(draft, run, read, layers["vendor_headers"], rejected, newly_rejected=rejected)
 
     counts, tables = concurrently(draft.spark, [account, partial(for_each, draft.spark, entities, write_table)])
-    return replace(counts, max_lsn_applied=tables[CHANGE].observed["greatest_key"]) if CHANGE in tables else counts
+    if CHANGE not in tables:
+        return counts
+    draft.marks[_GREATEST_LSN] = tables[CHANGE].observed["greatest_key"]
+    return replace(counts, max_lsn_applied=draft.marks[_GREATEST_LSN])
 
 
 def rebuild_quarantine(draft: Draft, run: Run) -> RowCounts:
     """Replace only the quarantine, to see what a rebuild would reject."""
     layers = Layers(draft, run.settings).keep("known_clients")
-    return RowCounts(rows_quarantined=_rebuild_rejected(draft, run, layers, ENTITIES).row_count)
+    verdicts = {entity: layers.rejected(entity) for entity in ENTITIES}
+    return RowCounts(rows_quarantined=_rebuild_rejected(draft, run, verdicts).row_count)
 
 
-def _rebuild_rejected(draft: Draft, run: Run, layers: Layers, entities: Sequence[Entity]) -> Written:
-    if QUARANTINE in draft and set(entities) != set(ENTITIES):
-        names = literals(entity.name for entity in entities)
+def _rebuild_rejected(draft: Draft, run: Run, verdicts: Mapping[Entity, DataFrame]) -> Written:
+    if QUARANTINE in draft and set(verdicts) != set(ENTITIES):
+        names = literals(entity.name for entity in verdicts)
         draft.replace(QUARANTINE, draft.read(QUARANTINE).where(f"entity_name NOT IN ({names})"))
     else:
         draft.drop(QUARANTINE)
-    parts = for_each(draft.spark, entities, lambda entity: _write_rejected(draft, run, layers.rejected(entity)))
+    parts = for_each(draft.spark, verdicts, lambda entity: _write_rejected(draft, run, verdicts[entity]))
     return draft.append(QUARANTINE, Written.together(parts.values()))
 
 
@@ -71,6 +103,7 @@ def _rebuild_rejected(draft: Draft, run: Run, layers: Layers, entities: Sequence
 class _Revision:
     """The outcome of judging some keys of an entity again."""
 
+    arrived: _Staged | None
     accepted_before: DataFrame
     accepted: Written
     rejected: Written
@@ -81,99 +114,132 @@ def update(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Row
     """Merge the rows that were landed since the entities were last built. The outcome equals a rebuild.
 
     A new row can sort before the stored winner of its key, and a late signup can make quarantined rows valid.
-    Both are handled by applying the ordinary rules again to all bronze rows of just the touched keys.
+    Both are handled by applying the ordinary rules again to the staged rows of just the touched keys.
     """
-    if any(entity.table not in draft for entity in entities):
+    if any(table not in draft for entity in entities for table in (entity.table, entity.staged_table)):
         return rebuild(draft, run, entities)
     landings = {entity: landing for entity in entities if (landing := backlog.take_landing(draft, entity.source))}
     revisions, reconsidered = {}, None
     if SIGNUP in landings:
         revisions[SIGNUP] = _revise(draft, run, SIGNUP, landings[SIGNUP], None)
-        reconsidered = draft.hold(_clients_gained_or_lost(revisions[SIGNUP]))
+        reconsidered = _clients_gained_and_lost(draft, revisions[SIGNUP])
     others = [entity for entity in _with_dependents(draft, list(landings)) if entity is not SIGNUP]
     revisions |= for_each(
         draft.spark, others, lambda entity: _revise(draft, run, entity, landings.get(entity), reconsidered)
     )
 
-    counts = _merge_rejected(draft, run, landings, list(revisions.values())) if landings else RowCounts()
-    if CHANGE in entities:
-        counts = replace(counts, max_lsn_applied=draft.read(CHANGE.table).selectExpr("max(lsn)").first()[0])
-    return counts
+    counts = _merge_rejected(draft, run, landings, revisions) if landings else RowCounts()
+    if CHANGE in revisions:
+        # Only a withdrawal can take the greatest number away.
+        is_rising = landings[CHANGE].withdrawn is None
+        greatest = revisions[CHANGE].accepted.rows if is_rising else draft.read(CHANGE.table)
+        numbers = [greatest.selectExpr("max(lsn)").first()[0], draft.marks.get(_GREATEST_LSN) if is_rising else None]
+        draft.marks[_GREATEST_LSN] = max((number for number in numbers if number is not None), default=None)
+    return replace(counts, max_lsn_applied=draft.marks.get(_GREATEST_LSN)) if CHANGE in entities else counts
+
+
+def _clients_gained_and_lost(draft: Draft, signups: _Revision) -> tuple[Keys, Keys]:
+    before = signups.accepted_before.selectExpr("client_id", "-1 AS step")
+    steps = before.union(signups.accepted.rows.selectExpr("client_id", "1")).groupBy("client_id").sum("step")
+    changed = draft.hold(steps.toDF("client_id", "step").where("step != 0"))
+    return Keys(changed.where("step > 0").drop("step")), Keys(changed.where("step < 0").drop("step"))
+
+
+def _keys_of_clients(draft: Draft, entity: Entity, gained: Keys, lost: Keys) -> DataFrame:
+    """The keys that the clients have rows of. All rows of a client that had no signup lie in the quarantine."""
+    client = clean("get_json_object(raw_record, '$.client_id')")
+    held = draft.read(QUARANTINE).where(f"entity_name = '{entity.name}'")
+    waiting = held.selectExpr(f"{client} AS client_id", "business_key")
+    released = gained.matching(waiting).selectExpr(f"business_key AS {entity.key}")
+    return released.union(lost.matching(draft.read(entity.staged_table)).select(entity.key))
+
+
+def _stage_landing(draft: Draft, run: Run, entity: Entity, landing: backlog.Landing) -> tuple[DataFrame, DataFrame]:
+    """Bring the staged table up to date, and return the rows that came and those that went."""
+    readable = Layers(draft, run.settings).readable(entity, landing.rows)
+    new = draft.write(entity.staged_table, silver.staged(entity, readable, run.settings))
+    if landing.withdrawn is None:
+        return draft.append(entity.staged_table, new).rows, new.rows.limit(0)
+    files = Keys(landing.withdrawn)
+    gone = files.matching(draft.read(entity.staged_table))
+    return draft.replace_keys(entity.staged_table, new, files).rows, gone
 
 
 def _revise(
-    draft: Draft, run: Run, entity: Entity, landing: backlog.Landing | None, reconsidered: DataFrame | None
+    draft: Draft, run: Run, entity: Entity, landing: backlog.Landing | None, reconsidered: tuple[Keys, Keys] | None
 ) -> _Revision:
-    """Replace the silver rows of the keys that a landing, or a reconsidered client, touches."""
-    layers = Layers(draft, run.settings)
-    bronze, known = layers.rows_read(entity), layers.known_clients_for(entity)
-    arrived = [layers.readable(entity, landing.rows)] if landing else []
-    withdrawn = [landing.withdrawn] if landing and landing.withdrawn is not None else []
-    touched = [*arrived, *withdrawn]
-    if reconsidered is not None and entity.needs_known_client:
-        touched.append(silver.rows_matching(bronze, reconsidered))
-    keys = draft.write(entity.table, silver.keys_in(entity, union_all(touched)).distinct())
-    keyless = [rows.where(f"{silver.parsed_column(entity.key)} IS NULL") for rows in arrived]
-    rows = draft.hold(union_all([silver.rows_matching(bronze, keys.rows), *keyless]))
+    """Replace the silver rows of the keys that a landing, or a client that was gained or lost, touches."""
+    nothing = draft.read(entity.staged_table).limit(0)
+    arrived, gone = _stage_landing(draft, run, entity, landing) if landing else (nothing, nothing)
+    touched = [arrived.select(entity.key), gone.select(entity.key)]
+    if reconsidered and entity.needs_known_client:
+        touched.append(_keys_of_clients(draft, entity, *reconsidered))
+    keys = Keys(draft.hold(union_all(touched).dropna().distinct()))
+    contenders = keys.matching(draft.read(entity.staged_table))
+    rows = draft.hold(contenders.unionByName(arrived.where(f"{entity.key} IS NULL")))
+    judged = backlog.add(draft, entity.table, silver.identities(entity, rows.unionByName(gone)))
+
+    known = None
+    if entity.needs_known_client:
+        known = Keys(rows.select("client_id")).near(Layers(draft, run.settings)["known_clients"])
+    # Events are stored by client, as the histories need them.
+    places = Keys(judged.rows.select("client_id", entity.key)) if entity is CHANGE else keys
+    accepted_before = places.matching(draft.read(entity.table))
 
     def replace_accepted() -> Written:
-        accepted = silver.accepted(entity, rows, known, run.settings)
-        return draft.replace_keys(entity.table, silver.with_row_hash(entity, accepted, run.settings), keys)
+        accepted = silver.with_row_hash(entity, silver.accepted_staged(entity, rows, known), run.settings)
+        return draft.replace_keys(entity.table, accepted, places)
 
-    steps = [
-        replace_accepted,
-        lambda: _write_rejected(draft, run, silver.rejected(entity, rows, known)),
-        lambda: backlog.add(draft, entity.table, silver.identities(entity, union_all([rows, *withdrawn]))),
-    ]
-    accepted_before = having_keys(layers[entity.table], keys.rows)
-    return _Revision(accepted_before, *concurrently(draft.spark, steps))
-
-
-def _clients_gained_or_lost(signups: _Revision) -> DataFrame:
-    both_states = union_all([signups.accepted_before, signups.accepted.rows])
-    return both_states.groupBy("client_id").count().where("count = 1").select("client_id")
+    write_rejected = partial(_write_rejected, draft, run, silver.rejected_staged(entity, rows, known))
+    accepted, rejected = concurrently(draft.spark, [replace_accepted, write_rejected])
+    return _Revision(_Staged(arrived, known) if landing else None, accepted_before, accepted, rejected, judged)
 
 
 def _merge_rejected(
-    draft: Draft, run: Run, landings: dict[Entity, backlog.Landing], revisions: Sequence[_Revision]
+    draft: Draft, run: Run, landings: Mapping[Entity, backlog.Landing], revisions: Mapping[Entity, _Revision]
 ) -> RowCounts:
     """Give every row that was judged again its new verdict in the quarantine, and account for those that arrived."""
-    before = draft.read(QUARANTINE)
-    judged = Written.together(revision.judged.only(*_QUARANTINE_KEY) for revision in revisions)
-    verdicts = Written.together(revision.rejected for revision in revisions)
+    judged = Keys(Written.together(revision.judged.only(*_QUARANTINE_KEY) for revision in revisions.values()).rows)
+    before = judged.near(draft.read(QUARANTINE))
+    verdicts = Written.together(revision.rejected for revision in revisions.values())
     rejected = draft.replace_keys(QUARANTINE, verdicts, judged).rows
 
-    new = {entity.source.table: landing.rows for entity, landing in landings.items()}
-    if vendor := landings.get(VENDOR_DEPOSIT):
-        # Rows are read by the whole manifest, but a header is reported only when its file lands.
-        new["readable_vendor_rows"] = Layers(draft, run.settings).readable(VENDOR_DEPOSIT, vendor.rows)
-        new[MANIFEST] = vendor.files
-    arrived = union_all(
-        silver.identities(entity, landing.rows).select(*_QUARANTINE_KEY) for entity, landing in landings.items()
-    )
+    read = {entity: revisions[entity].arrived for entity in landings}
+    arrived = union_all(silver.identities(entity, new.rows).select(*_QUARANTINE_KEY) for entity, new in read.items())
+    # Rows are read by the whole manifest, but a header is reported only when its file lands.
+    new_files = (landings.get(VENDOR_DEPOSIT) or next(iter(landings.values()))).files
     return _account(
         draft,
         run,
-        Layers(draft, run.settings, new),
-        list(landings),
+        read,
+        silver.header_verdicts(new_files),
         rejected.join(arrived, _QUARANTINE_KEY, "left_semi"),
         newly_rejected=rejected.join(before, [*_QUARANTINE_KEY, "dq_check"], "left_anti"),
     )
 
 
 def _account(
-    draft: Draft, run: Run, layers: Layers, entities: Sequence[Entity], rejected: DataFrame, newly_rejected: DataFrame
+    draft: Draft,
+    run: Run,
+    read: Mapping[Entity, _Staged],
+    vendor_headers: DataFrame,
+    rejected: DataFrame,
+    newly_rejected: DataFrame,
 ) -> RowCounts:
-    """Apply the gates, log the findings and store the metrics of the bronze rows in ``layers``."""
+    """Apply the gates, log the findings and store the metrics of the rows that were ``read``."""
     gates.enforce_strictness(newly_rejected, run.settings)
-    if CHANGE in entities:
-        gates.enforce_sequence_gate(draft.read(CHANGE.source.table), run.settings)
+    if CHANGE in read:
+        gates.enforce_sequence_gate(Layers(draft, run.settings).rows_read(CHANGE), run.settings)
 
     def log_findings() -> None:
-        warnings = [rows for entity in entities for rows in layers.warnings(entity)]
-        run.log_findings(draft, union_all([quality.rejection_findings(newly_rejected), *warnings]))
-
-    measure = partial(gates.measure_files, draft, run, layers, entities, rejected)
+        findings = [quality.rejection_findings(newly_rejected)]
+        findings += [quality.header_findings(vendor_headers)] if VENDOR_DEPOSIT in read else []
+        for entity, staged in read.items():
+            findings += quality.row_warnings(entity, staged.rows, staged.known_clients)
+        run.log_findings(draft, union_all(findings))
+
+    rows_read = {entity: staged.rows for entity, staged in read.items()}
+    measure = partial(gates.measure_files, draft, run, rows_read, vendor_headers, rejected)
     counts, _ = concurrently(draft.spark, [measure, log_findings])
     return counts
 

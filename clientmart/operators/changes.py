@@ -23,3 +23,17 @@ def compare(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFra
         .join(after.selectExpr(*keys, f"{values} AS after"), list(keys), "full")
         .selectExpr("*", f"{change_type} AS change_type")
     )
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys that differ, as ``business_key`` with ``change_type`` and, for an update, the ``changed_columns``."""
+    names = ", ".join(f"IF(before.{name} <=> after.{name}, NULL, '{name}')" for name in sorted(after.drop(key).columns))
+    return (
+        compare(before, after, [key])
+        .where("change_type != 'unchanged'")
+        .selectExpr(
+            f"string({key}) AS business_key",
+            "change_type",
+            f"IF(change_type = 'updated', concat_ws(',', {names}), NULL) AS changed_columns",
+        )
+    )

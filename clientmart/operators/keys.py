@@ -1,0 +1,67 @@
+"""Finding the rows of a few keys in a large table without reading the rest."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import pairwise
+from os.path import commonprefix
+
+from pyspark.sql import DataFrame
+
+from clientmart.functions.sql import literal
+from clientmart.operators.joins import having_keys
+
+# These bound the size of a filter, and have no effect on the rows that are found.
+_MAX_LISTED_KEYS = 20_000
+_MAX_RANGES = 32
+
+
+def _covering_ranges(values: Sequence[str] | Sequence[int]) -> list[tuple[str, str] | tuple[int, int]]:
+    """Cover sorted values with few ranges, which part where neighbours are furthest from each other."""
+
+    def closeness(index: int) -> int:
+        low, high = values[index - 1], values[index]
+        return len(commonprefix([low, high])) if isinstance(low, str) else low - high
+
+    cuts = sorted(sorted(range(1, len(values)), key=closeness)[: _MAX_RANGES - 1])
+    return [(values[start], values[end - 1]) for start, end in pairwise([0, *cuts, len(values)]) if values]
+
+
+class Keys:
+    """Distinct values of one or more columns, to be looked up in tables that are sorted by the first of them.
+
+    A join alone would scan the whole table. So the first column is also stated as a filter of a few ranges, by which
+    Parquet skips the files, row groups and pages that can't hold any of the keys.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    @cached_property
+    def _within_reach(self) -> str:
+        column, data_type = self.rows.dtypes[0]
+        if data_type not in ("string", "bigint"):
+            return "true"
+        filled = self.rows.select(column).dropna()
+        listed = [value for (value,) in filled.orderBy(column).take(_MAX_LISTED_KEYS)]
+        ranges = _covering_ranges(sorted(set(listed)))
+        if len(listed) == _MAX_LISTED_KEYS:
+            ranges[-1] = (ranges[-1][0], filled.selectExpr(f"max({column})").first()[0])
+        # Bytes that aren't UTF-8 don't survive the way through Python.
+        if data_type == "string" and any("\ufffd" in value for values in (listed, *ranges) for value in values):
+            return "true"
+        write = literal if data_type == "string" else "{}L".format
+        conditions = (
+            f"{column} = {write(low)}" if low == high else f"({column} >= {write(low)} AND {column} <= {write(high)})"
+            for low, high in ranges
+        )
+        return " OR ".join(conditions) or "false"
+
+    def near(self, table: DataFrame) -> DataFrame:
+        """The rows of the table that may hold one of the keys, for a caller that joins them itself."""
+        return table.where(self._within_reach)
+
+    def matching(self, table: DataFrame) -> DataFrame:
+        """The rows of the table that hold one of the keys."""
+        return having_keys(self.near(table), self.rows)

@@ -1,30 +1,26 @@
 """Running calculations over each key's ordered rows, without putting a hot key into one task.
 
 A window partitioned by key sends all rows of a key to one task. ``Sequences`` first counts the keys. Those that
-are too long are cut into blocks at quantiles of their order, and the window runs per block. Each block also
-gets a one-row summary; a second, tiny window over the summaries yields what the other blocks contribute, which
-is merged into the block's own result. The outcome equals that of the plain window.
+are too long are cut into blocks along their order, however many they are, and the window runs per block. Each
+block also gets a one-row summary; a second, tiny window over the summaries yields what the other blocks contribute,
+which is merged into the block's own result. The outcome equals that of the plain window.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from clientmart.functions.sql import named, struct
 from clientmart.operators.frames import evaluate_once
+from clientmart.operators.joins import lookup
+from clientmart.runtime import materialize
 
 MAX_WINDOW_ROWS_SETTING = "spark.clientmart.maxWindowRows"
 _DEFAULT_MAX_WINDOW_ROWS = 250_000
 
-# Only the longest keys are cut. Any other key then holds at most a thousandth of the rows, and is windowed whole.
-_MAX_CUT_KEYS = 1_000
-_MIN_BLOCKS, _MAX_BLOCKS = 16, 20_000
-
 _EARLIER = "({partition} ORDER BY {ascending} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _LATER = "({partition} ORDER BY {descending} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
@@ -90,25 +86,21 @@ class Sequences:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], bulk: DataFrame | None = None) -> Sequences:
         """Count the keys of ``rows`` (a Spark job) and cut those that are too long for one task.
 
-        ``order`` must be unique within a key. Its first column is a number or a time; null sorts first. If most
-        rows come from a table that is cheaper to read, pass it as ``bulk`` to be counted in their place.
+        ``order`` must be unique within a key; null sorts first. If most rows come from a table that is cheaper to
+        read, pass it as ``bulk`` to be counted in their place.
         """
         bulk = rows if bulk is None else bulk
         limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(_DEFAULT_MAX_WINDOW_ROWS)))
         key_hash = f"xxhash64({', '.join(keys)})"
-        lengths = bulk.groupBy(*named(key_hash=key_hash)).count()
-        long_keys = lengths.where(f"count > {limit}").orderBy("count", ascending=False).take(_MAX_CUT_KEYS)
-        if not long_keys:
+        long_keys = bulk.groupBy(*named(_key_hash=key_hash)).count().where(f"count > {limit}").select("_key_hash")
+        if not long_keys.orderBy("_key_hash").first():
             return cls(rows, keys, order, is_cut=False)
 
-        is_long = f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in long_keys)})"
-        blocks = min(max(math.ceil(sum(key["count"] for key in long_keys) / limit), _MIN_BLOCKS), _MAX_BLOCKS)
-        place = f"coalesce(CAST({order[0]} AS DOUBLE), -1e300) AS _place"
-        quantiles = [block / blocks for block in range(1, blocks)]
-        cuts = bulk.where(is_long).selectExpr(place).approxQuantile("_place", quantiles, 0.1 / blocks)
-        cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_place", outputCol="_bucket")
-        placed = cutter.transform(rows.selectExpr("*", place))
-        cut = placed.selectExpr(*rows.columns, f"IF({is_long}, int(_bucket), -1) AS _block")
+        hashed, long_keys = rows.selectExpr("*", f"{key_hash} AS _key_hash"), materialize(long_keys)
+        long, short = (lookup(hashed, long_keys, ["_key_hash"], how) for how in ("left_semi", "left_anti"))
+        # Sorted rows get rising numbers. They are written, so that a task which runs again finds the same blocks.
+        blocks = long.orderBy(*keys, *order).selectExpr("*", f"monotonically_increasing_id() DIV {limit} AS _block")
+        cut = materialize(blocks).unionByName(short.selectExpr("*", "-1L AS _block")).select(*rows.columns, "_block")
         return cls(cut, keys, order, is_cut=True)
 
     @property

@@ -11,6 +11,8 @@ REVIEW_THRESHOLD = 4.0
 
 # For a normal distribution, the distance between the quartiles in standard deviations.
 _QUARTILE_RANGE = 1.349
+# A method's own norm counts against this many deposits that follow the norm of all methods.
+_PRIOR_METHOD_DEPOSITS = 20
 # A client's own habit counts against this many imaginary, ordinary deposits.
 _PRIOR_DEPOSITS = 2
 # Keeps a client who always pays the same sum from being flagged for a slightly different one.
@@ -21,10 +23,13 @@ def _signed_log(value: str) -> str:
     return f"sign({value}) * log1p(abs({value}))"
 
 
+# Silver stores a missing fee as zero, so a zero fee says nothing.
+_FEE_PERCENT = "IF(fee_usd = 0, NULL, least(greatest(fee_usd / greatest(abs(amount_usd), 1), -1e9), 1e9) * 100)"
+
 # Each measure on a log scale, with the least spread assumed for it: a method's fee is often one fixed percentage.
 _MEASURES = {
     "amount": (_signed_log("amount_usd"), 0.25),
-    "fee": (_signed_log("least(greatest(fee_usd / greatest(abs(amount_usd), 1), -1e9), 1e9) * 100"), 0.1),
+    "fee": (_signed_log(_FEE_PERCENT), 0.1),
     "days": (_signed_log("double(processing_days)"), 0.4),
 }
 
@@ -32,47 +37,56 @@ _MEASURES = {
 def _with_method_deviations(deposits: DataFrame) -> DataFrame:
     """Add ``<measure>_for_method``: the distance from the method's median, scaled by its quartiles.
 
-    Outliers can't shift either. The quartiles are exact over values rounded to a grid, so their state is small.
+    Outliers can't shift either. Both are drawn towards those of all deposits, the more the rarer the method is, so
+    that a deposit never sets its own norm. Quartiles are exact over values rounded to a grid, which keeps them small.
     """
     measured = deposits.select("*", *named(**{name: value for name, (value, _) in _MEASURES.items()}))
-    quartiles, deviations = {}, {}
+    quartiles = {f"usual_{name}": f"percentile(rint({name} * 50) / 50, array(0.25, 0.5, 0.75))" for name in _MEASURES}
+    weights = {
+        f"weight_{name}": f"greatest(count({name}) - 1, 0) / (count({name}) - 1 + {_PRIOR_METHOD_DEPOSITS})"
+        for name in _MEASURES
+    }
+    overall, deviations = measured.agg(*named(**quartiles)).first(), {}
     for name, (_, least_spread) in _MEASURES.items():
-        usual = f"usual_{name}"
-        quartiles[usual] = f"percentile(rint({name} * 50) / 50, array(0.25, 0.5, 0.75))"
-        spread = f"greatest(({usual}[2] - {usual}[0]) / {_QUARTILE_RANGE}, {least_spread})"
-        deviations[f"{name}_for_method"] = f"round(({name} - {usual}[1]) / {spread}, 3)"
-    # Silver stores a missing fee as zero, so a zero fee says nothing.
-    deviations["fee_for_method"] = f"IF(fee_usd = 0, 0, {deviations['fee_for_method']})"
-    norms = measured.groupBy("payment_method").agg(*named(**quartiles))
+        low, median, high = (
+            f"(weight_{name} * usual_{name}[{index}] + (1 - weight_{name}) * {value}D)"
+            for index, value in enumerate(overall[f"usual_{name}"] or (0, 0, 0))
+        )
+        spread = f"greatest(({high} - {low}) / {_QUARTILE_RANGE}, {least_spread})"
+        deviations[f"{name}_for_method"] = f"round(({name} - {median}) / {spread}, 3)"
+    norms = measured.groupBy("payment_method").agg(*named(**quartiles, **weights))
     return lookup(measured, norms, ["payment_method"]).select(*deposits.columns, *named(**deviations))
 
 
-def _with_client_deviation(deposits: DataFrame) -> DataFrame:
-    """Add ``amount_for_client``: the distance from the mean size of the client's other deposits."""
-    size = "amount_for_method"
-    habits = deposits.groupBy("client_id").agg(
-        *named(n="count(*)", sizes=f"sum({size})", squares=f"sum(pow({size}, 2))")
-    )
-    others = f"(n - 1 + {_PRIOR_DEPOSITS})"
-    usual = f"(sizes - {size}) / {others}"
-    variance = f"(squares - pow({size}, 2) + {_PRIOR_DEPOSITS}) / {others} - pow({usual}, 2)"
-    deviation = f"round(({size} - {usual}) / sqrt(greatest({variance}, {_LEAST_CLIENT_VARIANCE})), 3)"
-    return lookup(deposits, habits, ["client_id"]).select(*deposits.columns, *named(amount_for_client=deviation))
+def _with_client_deviations(deposits: DataFrame) -> DataFrame:
+    """Add ``<measure>_for_client``: the distance from the mean of the client's other deposits, whatever their method."""
+    sums, deviations = {}, {}
+    for name in _MEASURES:
+        own = f"{name}_for_method"
+        sums |= {f"n_{name}": f"count({own})", f"sum_{name}": f"sum({own})", f"squares_{name}": f"sum(pow({own}, 2))"}
+        others = f"(n_{name} - 1 + {_PRIOR_DEPOSITS})"
+        usual = f"(sum_{name} - {own}) / {others}"
+        variance = f"(squares_{name} - pow({own}, 2) + {_PRIOR_DEPOSITS}) / {others} - pow({usual}, 2)"
+        spread = f"sqrt(greatest({variance}, {_LEAST_CLIENT_VARIANCE}))"
+        deviations[f"{name}_for_client"] = f"round(({own} - {usual}) / {spread}, 3)"
+    habits = deposits.groupBy("client_id").agg(*named(**sums))
+    return lookup(deposits, habits, ["client_id"]).select(*deposits.columns, *named(**deviations))
 
 
 def deposit_scores(deposits: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Score every deposit by its largest deviation, in standard deviations, and name that deviation.
 
-    Amount, fee rate and processing time are set against the payment method, and the amount also against the
-    client's other deposits. ``needs_review`` marks scores of at least ``threshold``.
+    Amount, fee rate and processing time are set against the payment method and against the client's other deposits.
+    ``needs_review`` marks scores of at least ``threshold``.
     """
     facts = ["deposit_id", "client_id", "deposit_date", "amount_usd", "fee_usd", "processing_days"]
-    deviations = [*(f"{name}_for_method" for name in _MEASURES), "amount_for_client"]
+    deviations = [f"{name}_for_{group}" for group in ("method", "client") for name in _MEASURES]
     sizes = ", ".join(f"struct(abs({name}) AS anomaly_score, '{name}' AS main_deviation)" for name in deviations)
     return (
         deposits.selectExpr(*facts, "lower(payment_method) AS payment_method")
         .transform(_with_method_deviations)
-        .transform(_with_client_deviation)
+        .transform(_with_client_deviations)
+        .fillna(0, deviations)
         .selectExpr("*", f"inline(array(greatest({sizes})))")
         .selectExpr("*", f"anomaly_score >= {threshold} AS needs_review")
     )

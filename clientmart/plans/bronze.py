@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from clientmart.functions.sql import case, literal, named
 from clientmart.operators.frames import union_all
-from clientmart.operators.joins import lookup
-from clientmart.sources import csv_files, json_files
+from clientmart.operators.joins import having_keys, lookup
+from clientmart.operators.ranking import last_per_key
+from clientmart.sources import csv_files, json_files, line_files
 from clientmart.sources.registry import CSV, FILE_KEY, JSON_ARRAY, JSON_LINES, SOURCES, Source
 
 NEEDS_LANDING = "action IN ('ingest', 'reingest')"
@@ -28,15 +29,22 @@ def _header_columns(source: Source) -> str:
     return literal(",".join(source.columns))
 
 
-def fingerprints(deliveries: DataFrame) -> DataFrame:
-    """Describe each delivery without its content, so that routing never shuffles whole files."""
+def fingerprints(deliveries: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Describe each delivery without its content, so that routing never shuffles whole files.
+
+    ``lines`` are those of the files that come without a content.
+    """
     sources = {source.delivers("file_name"): source for source in SOURCES}
+    digest = "sha2(content, 256)"
+    if lines is not None:
+        deliveries = deliveries.join(line_files.digests(lines), "delivery_id", "left")
+        digest = f"coalesce({digest}, digest)"
     return deliveries.select(
         "delivery_id",
         "arrived_at",
         *named(
             source_file_name="file_name",
-            source_file_sha256="sha2(content, 256)",
+            source_file_sha256=digest,
             size="octet_length(content)",
             source_system=case({match: literal(source.system) for match, source in sources.items()}),
             source_format=case({match: literal(source.file_format) for match, source in sources.items()}),
@@ -76,14 +84,39 @@ def landed_rows(
 ) -> DataFrame:
     """The bronze rows of the source's files that need landing. With ``spread``, tasks share a file's records."""
     files = (
-        deliveries.where(source.delivers("file_name"))
+        deliveries.where(f"{source.delivers('file_name')} AND content IS NOT NULL")
         .selectExpr("delivery_id", "file_name AS source_file_name", "content")
         .join(routed.where(NEEDS_LANDING).select("delivery_id", *FILE_KEY), ["delivery_id", "source_file_name"])
     )
     # A file that is rewritten during the run must not land under the hash of its old content.
     changed = "raise_error(concat(source_file_name, ' changed while it was being landed.'))"
     files = files.selectExpr(*FILE_KEY, f"IF(sha2(content, 256) = source_file_sha256, content, {changed}) AS content")
-    rows = _READERS[source.file_format](files, source, spread)
+    return with_audit_columns(source, _READERS[source.file_format](files, source, spread), run_time)
+
+
+def split_records(source: Source, lines: DataFrame, routed: DataFrame) -> DataFrame:
+    """The numbered records, with name and hash, of the source's files that are read by line and need landing."""
+    files = routed.where(f"source_system = '{source.system}' AND {NEEDS_LANDING}").select("delivery_id", *FILE_KEY)
+    number = line_files.csv_records if source.file_format == CSV else line_files.json_records
+    return lookup(number(having_keys(lines, files.select("delivery_id"))), files, ["delivery_id"])
+
+
+def split_headers(records: DataFrame) -> DataFrame:
+    """The ``header`` names of each file among numbered CSV records."""
+    return records.where("position = 0").selectExpr("delivery_id", f"{csv_files.header_names('record')} AS header")
+
+
+def split_rows(source: Source, records: DataFrame, run_time: datetime) -> DataFrame:
+    """The bronze rows of ``split_records``."""
+    if source.file_format == JSON_LINES:
+        return with_audit_columns(source, json_files.parse_json_lines(records, source), run_time)
+    places = split_headers(records).selectExpr("delivery_id", f"{csv_files.column_places('header', source)} AS places")
+    rows = csv_files.parse_csv_records(lookup(records, places, ["delivery_id"]), source)
+    return with_audit_columns(source, rows, run_time)
+
+
+def with_audit_columns(source: Source, rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Add the source and the load time to rows that have their file and number."""
     return rows.selectExpr("*", f"'{source.system}' AS source_system", f"{literal(run_time)} AS load_timestamp")
 
 
@@ -141,3 +174,10 @@ def manifest_audit(manifest: DataFrame, stored_files: DataFrame) -> DataFrame:
     return lookup(files, versions, ["source_file_name"]).select(
         *files.columns, *named(load_state=case(load_state, "'count_differs'")), "version_count"
     )
+
+
+def superseded_versions(bronze: DataFrame) -> DataFrame:
+    """Name and hash of all but the last version of each file, by when they were first loaded and then by hash."""
+    versions = bronze.groupBy(*FILE_KEY).agg(*named(loaded_at="min(load_timestamp)"))
+    last = last_per_key(versions, ["source_file_name"], ["loaded_at", "source_file_sha256"])
+    return versions.join(last, list(FILE_KEY), "left_anti").select(*FILE_KEY)

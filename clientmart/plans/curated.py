@@ -8,58 +8,51 @@ from clientmart.functions.money import total
 from clientmart.functions.sql import named
 from clientmart.plans.gold import IS_CLOSED, IS_COMPLETED
 
+_DEPOSIT_TOTALS = {
+    "total_deposit_count": "count(*)",
+    "total_deposit_amount_usd": total("amount_usd"),
+    "first_deposit_date": "min(deposit_date)",
+    "last_deposit_date": "max(deposit_date)",
+}
+_TRADE_TOTALS = {
+    "total_trade_count": "count(*)",
+    "total_realized_pnl_usd": total("realized_pnl_usd"),
+    "first_trade_date": "min(trade_date)",
+    "last_trade_date": "max(trade_date)",
+}
+_ACTIVITY_COLUMNS = (
+    "client_id",
+    "country",
+    "signup_date",
+    "account_type",
+    "kyc_status",
+    "first_deposit_date",
+    "first_trade_date",
+    "coalesce(total_deposit_count, 0) AS total_deposit_count",
+    "coalesce(total_deposit_amount_usd, 0) AS total_deposit_amount_usd",
+    "coalesce(total_trade_count, 0) AS total_trade_count",
+    "coalesce(total_realized_pnl_usd, 0) AS total_realized_pnl_usd",
+    "last_trade_date",
+    "last_deposit_date",
+    "int(first_deposit_date IS NOT NULL) AS is_funded_client",
+    "int(first_trade_date IS NOT NULL) AS is_trading_client",
+)
+
 
 def deposit_totals(deposits: DataFrame) -> DataFrame:
     """Each client's completed deposits in one row."""
-    return (
-        deposits.where(IS_COMPLETED)
-        .groupBy("client_id")
-        .agg(
-            *named(
-                total_deposit_count="count(*)",
-                total_deposit_amount_usd=total("amount_usd"),
-                first_deposit_date="min(deposit_date)",
-                last_deposit_date="max(deposit_date)",
-            )
-        )
-    )
+    return deposits.where(IS_COMPLETED).groupBy("client_id").agg(*named(**_DEPOSIT_TOTALS))
 
 
 def trade_totals(trades: DataFrame) -> DataFrame:
     """Each client's share of the given trades in one row."""
-    return trades.groupBy("client_id").agg(
-        *named(
-            total_trade_count="count(*)",
-            total_realized_pnl_usd=total("realized_pnl_usd"),
-            first_trade_date="min(trade_date)",
-            last_trade_date="max(trade_date)",
-        )
-    )
+    return trades.groupBy("client_id").agg(*named(**_TRADE_TOTALS))
 
 
 def _activity(clients: DataFrame, deposits: DataFrame, trades: DataFrame) -> DataFrame:
     """Facts are summed before the joins: deposits and trades can't multiply each other, and no join is skewed."""
-    return (
-        clients.join(deposit_totals(deposits), "client_id", "left")
-        .join(trade_totals(trades), "client_id", "left")
-        .selectExpr(
-            "client_id",
-            "country",
-            "signup_date",
-            "account_type",
-            "kyc_status",
-            "first_deposit_date",
-            "first_trade_date",
-            "coalesce(total_deposit_count, 0) AS total_deposit_count",
-            "coalesce(total_deposit_amount_usd, 0) AS total_deposit_amount_usd",
-            "coalesce(total_trade_count, 0) AS total_trade_count",
-            "coalesce(total_realized_pnl_usd, 0) AS total_realized_pnl_usd",
-            "last_trade_date",
-            "last_deposit_date",
-            "int(first_deposit_date IS NOT NULL) AS is_funded_client",
-            "int(first_trade_date IS NOT NULL) AS is_trading_client",
-        )
-    )
+    with_deposits = clients.join(deposit_totals(deposits), "client_id", "left")
+    return with_deposits.join(trade_totals(trades), "client_id", "left").selectExpr(*_ACTIVITY_COLUMNS)
 
 
 def client_activity(clients: DataFrame, deposits: DataFrame, trades: DataFrame) -> DataFrame:
@@ -79,6 +72,17 @@ def unfiltered_client_activity(clients: DataFrame, deposits: DataFrame, trades:
     return _activity(clients, deposits, trades)
 
 
+def unfiltered_activity_statement(clients: str, deposits: str, trades: str) -> str:
+    """``unfiltered_client_activity`` over tables of these names, as the text that a stored view needs."""
+
+    def totals(figures: dict[str, str], rows: str) -> str:
+        listed = ", ".join(f"{figure} AS {name}" for name, figure in figures.items())
+        return f"LEFT JOIN (SELECT client_id, {listed} FROM {rows} GROUP BY client_id) USING (client_id)"
+
+    joins = f"{totals(_DEPOSIT_TOTALS, f'{deposits} WHERE {IS_COMPLETED}')} {totals(_TRADE_TOTALS, trades)}"
+    return f"SELECT {', '.join(_ACTIVITY_COLUMNS)} FROM {clients} {joins}"
+
+
 def deposit_count_by_country(clients: DataFrame, deposits: DataFrame) -> DataFrame:
     """Completed deposits per country. Countries without any come first, then the busiest."""
     per_country = (

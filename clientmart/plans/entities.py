@@ -40,12 +40,23 @@ class Entity:
     required: tuple[str, ...]
     columns: Callable[[Settings], dict[str, str]]
     unhashed_columns: tuple[str, ...] = ()
+    method_alias: str | None = None
 
     @property
     def table(self) -> str:
         """The name of the silver table."""
         return f"silver_{self.name}"
 
+    @property
+    def staged_table(self) -> str:
+        """The name of the table that holds all rows parsed and masked, before any wins its key."""
+        return f"staged_{self.name}"
+
+    @property
+    def own_checks(self) -> tuple[Check, ...]:
+        """The checks that a row passes or fails whatever the other rows are."""
+        return tuple(check for check in self.checks if check != _UNKNOWN_CLIENT and check.fails != KEY_ALREADY_CLAIMED)
+
     @property
     def first_row_wins(self) -> bool:
         """Facts and events keep their first valid row; without a uniqueness check the last row supersedes."""
@@ -123,7 +134,7 @@ PROFILE = Entity(
 )
 
 
-def _deposit_entity(name: str, source: Source, method_alias: str) -> Entity:
+def _deposit_entity(name: str, source: Source, method_alias: str, fallback_method: str) -> Entity:
     return Entity(
         name=name,
         source=source,
@@ -139,15 +150,19 @@ def _deposit_entity(name: str, source: Source, method_alias: str) -> Entity:
         columns=lambda _: {
             **_kept("deposit_id", "client_id", "deposit_date"),
             **_zero_if_null("amount_usd", "fee_usd"),
-            "payment_method": or_unknown("payment_method", method_alias),
+            "payment_method": or_unknown("payment_method", fallback_method),
             **_zero_if_null("processing_days"),
             **_unknown_if_null("status"),
         },
+        method_alias=method_alias,
     )
 
 
-DEPOSIT = _deposit_entity("client_deposit", registry.BASELINE_DEPOSITS, method_alias="credit_card")
-VENDOR_DEPOSIT = _deposit_entity("vendor_deposit", registry.VENDOR_DEPOSITS, method_alias="method")
+# The baseline's alias column holds either a method or a card number, and card numbers stay in bronze.
+_NAMED_METHOD = f"IF({masking.is_card_number('credit_card')}, NULL, credit_card)"
+
+DEPOSIT = _deposit_entity("client_deposit", registry.BASELINE_DEPOSITS, "credit_card", _NAMED_METHOD)
+VENDOR_DEPOSIT = _deposit_entity("vendor_deposit", registry.VENDOR_DEPOSITS, "method", "method")
 
 TRADE = Entity(
     name="client_trade",

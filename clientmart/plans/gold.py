@@ -36,7 +36,13 @@ STATUS_BY_KYC = {"approved": "active", "pending": "pending_review", "rejected":
 INFERRED_MEMBER = {"country": "unknown", "account_type": "inferred", "kyc_status": "unknown"}
 
 _STATUS_ATTRIBUTES = ("risk_category", "account_status", "is_deleted")
-_MONEY_COLUMNS = ("account_balance_usd", "amount_usd", "realized_pnl_usd", "variance_amount_usd")
+_MONEY_COLUMNS = (
+    "account_balance_usd",
+    "amount_usd",
+    "realized_pnl_usd",
+    "variance_amount_usd",
+    "total_deposit_amount_usd",
+)
 
 
 def fact_signup(signups: DataFrame) -> DataFrame:

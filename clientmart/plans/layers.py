@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from clientmart.operators.frames import union_all
+from clientmart.operators.joins import lookup
 from clientmart.plans import curated, gold, quality, silver
 from clientmart.plans.entities import DEPOSIT, ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
 from clientmart.runtime import for_each
 from clientmart.settings import Settings
-from clientmart.sources.registry import MANIFEST
+from clientmart.sources.registry import FILE_KEY, MANIFEST, WITHDRAWN_FILES
 from clientmart.sources.warehouse import Snapshot
 
 
@@ -63,11 +64,19 @@ class Layers:
 
     def rows_read(self, entity: Entity) -> DataFrame:
         """The bronze rows that silver judges."""
-        return self["readable_vendor_rows" if entity is VENDOR_DEPOSIT else entity.source.table]
+        return self.readable(entity, self[entity.source.table])
+
+    def without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """Those of the given rows whose file version hasn't been withdrawn."""
+        if WITHDRAWN_FILES not in self.stored:
+            return rows
+        return lookup(rows, self[WITHDRAWN_FILES].select(*FILE_KEY), FILE_KEY, "left_anti")
 
     def readable(self, entity: Entity, rows: DataFrame) -> DataFrame:
         """Those of the given rows that belong to a file which silver reads."""
-        return silver.readable_vendor_rows(rows, self["vendor_headers"]) if entity is VENDOR_DEPOSIT else rows
+        if entity is VENDOR_DEPOSIT:
+            return silver.readable_vendor_rows(rows, self["vendor_headers"])
+        return self.without_withdrawn(rows)
 
     def known_clients_for(self, entity: Entity) -> DataFrame | None:
         """The clients with a signup, if the entity's checks ask for them."""
@@ -75,12 +84,15 @@ class Layers:
 
     def rejected(self, entity: Entity) -> DataFrame:
         """The entity's share of the quarantine."""
-        return silver.rejected(entity, self.rows_read(entity), self.known_clients_for(entity))
+        staged = silver.staged(entity, self.rows_read(entity), self.settings)
+        return silver.rejected_staged(entity, staged, self.known_clients_for(entity))
 
     def warnings(self, entity: Entity) -> list[DataFrame]:
         """The entity's silver findings that aren't rejections."""
         per_file = [quality.header_findings(self["vendor_headers"])] if entity is VENDOR_DEPOSIT else []
-        return [*per_file, *quality.row_warnings(entity, self.rows_read(entity), self.known_clients_for(entity))]
+        rows = self.rows_read(entity).where(f"{entity.method_alias} IS NOT NULL" if entity.method_alias else "true")
+        staged = silver.staged(entity, rows, self.settings)
+        return [*per_file, *quality.row_warnings(entity, staged, self.known_clients_for(entity))]
 
 
 def _known_clients(layers: Layers) -> DataFrame:
@@ -113,8 +125,7 @@ def _current_findings(layers: Layers) -> DataFrame:
 
 _DEFINITIONS: dict[str, Callable[[Layers], DataFrame]] = {
     # Silver
-    "vendor_headers": lambda t: silver.header_verdicts(t[MANIFEST]),
-    "readable_vendor_rows": lambda t: t.readable(VENDOR_DEPOSIT, t["bronze_vendor_deposit"]),
+    "vendor_headers": lambda t: silver.header_verdicts(t.without_withdrawn(t[MANIFEST])),
     "known_clients": _known_clients,
     **{entity.table: partial(_silver_table, entity) for entity in ENTITIES},
     "silver_quarantine": lambda t: union_all(t.rejected(entity) for entity in ENTITIES),

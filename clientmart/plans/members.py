@@ -78,12 +78,10 @@ def _admitted_clients(known_clients: DataFrame, members: DataFrame) -> DataFrame
     return known_clients.union(temporary_members(members).select("client_id"))
 
 
-def provisional_facts(
-    entity: Entity, bronze: DataFrame, known_clients: DataFrame, members: DataFrame, settings: Settings
-) -> DataFrame:
+def provisional_facts(entity: Entity, staged: DataFrame, known_clients: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of waiting clients that silver would accept if those clients were known."""
     day, amount = PROVISIONAL_FACTS[entity]
-    accepted = silver.accepted(entity, bronze, _admitted_clients(known_clients, members), settings)
+    accepted = silver.accepted_staged(entity, staged, _admitted_clients(known_clients, members))
     waiting = temporary_members(members).select("client_id", "expires_at")
     return lookup(accepted, waiting, ["client_id"], "inner").selectExpr(
         f"'{entity.name}' AS entity_name",
@@ -95,10 +93,10 @@ def provisional_facts(
     )
 
 
-def expired_facts(entity: Entity, bronze: DataFrame, known_clients: DataFrame, members: DataFrame) -> DataFrame:
+def expired_facts(entity: Entity, staged: DataFrame, known_clients: DataFrame, members: DataFrame) -> DataFrame:
     """Quarantine rows, now critical, for the facts whose client didn't sign up in time."""
     return (
-        silver.rejected(entity, bronze, _admitted_clients(known_clients, members))
+        silver.rejected_staged(entity, staged, _admitted_clients(known_clients, members))
         .where(f"dq_check = '{CLIENT_INTEGRITY}'")
         .selectExpr(
             "entity_name",

@@ -6,11 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from clientmart.functions.masking import is_implausible_birth
 from clientmart.functions.sql import case, literal, named, struct
 from clientmart.functions.text import clean
 from clientmart.operators.frames import union_all
 from clientmart.operators.joins import lookup
+from clientmart.operators.ranking import last_per_key
 from clientmart.operators.validation import CRITICAL, WARNING
 from clientmart.plans import entities, silver
 from clientmart.plans.entities import Entity
@@ -60,20 +60,15 @@ def header_findings(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _alias_warnings(entity: Entity, bronze: DataFrame, alias: str, check: str) -> DataFrame:
-    uses_alias = f"{alias} IS NOT NULL AND payment_method IS NULL AND deposit_id IS NOT NULL AND client_id IS NOT NULL"
-    rows = silver.cleaned(entity.source, bronze.where(f"{alias} IS NOT NULL")).where(uses_alias)
-    return _warnings(rows, "silver", check, "deposit_id", f"The payment method was taken from {alias}.")
-
-
-def row_warnings(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None) -> list[DataFrame]:
-    """The entity's findings that don't reject a row: drifted columns and implausible birth years."""
-    if entity is entities.DEPOSIT:
-        return [_alias_warnings(entity, bronze, "credit_card", entities.BASELINE_SCHEMA)]
-    if entity is entities.VENDOR_DEPOSIT:
-        return [_alias_warnings(entity, bronze, "method", entities.VENDOR_SCHEMA)]
+def row_warnings(entity: Entity, staged: DataFrame, known_clients: DataFrame | None) -> list[DataFrame]:
+    """The findings of staged rows that don't reject a row: drifted columns and implausible birth years."""
+    if entity.method_alias:
+        check = entities.BASELINE_SCHEMA if entity is entities.DEPOSIT else entities.VENDOR_SCHEMA
+        rows = staged.where("uses_alias AND deposit_id IS NOT NULL AND client_id IS NOT NULL")
+        details = f"The payment method is missing, and {entity.method_alias} is filled instead."
+        return [_warnings(rows, "silver", check, "deposit_id", details)]
     if entity is entities.PROFILE:
-        rows = silver.candidates(entity, bronze, known_clients).where(is_implausible_birth("date_of_birth"))
+        rows = silver.valid_staged(entity, staged, known_clients).where("is_dob_anomaly = 1")
         return [
             _warnings(rows, "silver", entities.PII_PLAUSIBILITY, "client_id", "The birth year is implausibly early.")
         ]
@@ -231,3 +226,27 @@ def alerts(findings: DataFrame, breaches: DataFrame) -> DataFrame:
         f"'{VENDOR_FRESHNESS}' AS checks",
     )
     return critical.unionByName(overdue)
+
+
+def incident_alerts(stages: DataFrame, findings: DataFrame, members: DataFrame) -> DataFrame:
+    """One alert per failed stage, unreadable file and client that is still expired, from its latest log entry."""
+    critical = findings.where(f"severity = '{CRITICAL}'")
+    # An error's text may quote a row, so an alert names only its kind.
+    failed = stages.where("status = 'failed'").selectExpr(
+        "'stage_failed' AS alert_type",
+        "stage_name AS subject",
+        "run_time AS occurred_at",
+        "run_id",
+        "concat('A stage of the job ', job_name, ' failed: ', substring_index(error_message, ':', 1)) AS message",
+    )
+    unreadable = critical.where(f"dq_check = '{FILE_READABILITY}'").selectExpr(
+        "'unreadable_file'", "source_file_name", "detected_at", "run_id", "details"
+    )
+    expired = (
+        critical.where(f"dq_check = '{entities.CLIENT_INTEGRITY}'")
+        .selectExpr("business_key AS client_id", "run_id", "details")
+        .join(members.where("member_state = 'expired'"), "client_id")
+        .selectExpr("'member_expired'", "client_id", "expires_at", "run_id", "details")
+    )
+    latest = last_per_key(failed.union(unreadable).union(expired), ["alert_type", "subject"], ["run_id"])
+    return latest.selectExpr("alert_type", "subject", f"'{CRITICAL}' AS severity", "occurred_at", "run_id", "message")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 
 from clientmart.functions.sql import case
 from clientmart.operators.frames import union_all
+from clientmart.operators.joins import lookup
 from clientmart.operators.sequences import Sequences, following, previous, sum_before
+from clientmart.operators.validation import CRITICAL, WARNING
 from clientmart.plans import gold, silver
 from clientmart.plans.entities import FINANCIAL_VALIDITY, Entity
 from clientmart.runtime import materialize
@@ -66,3 +68,11 @@ def net_deposits(deposits: DataFrame, negatives: DataFrame) -> DataFrame:
         "IF(step > 0, closed_by, opened_by) AS paired_deposit_id",
         "IF(step < 0 AND opened_by IS NULL, 0, amount_usd) AS net_amount_usd",
     )
+
+
+def regraded_quarantine(quarantine: DataFrame, netted: DataFrame) -> DataFrame:
+    """The quarantine rows of negative deposits: warnings where ``netted`` proves a reversal, and otherwise critical."""
+    proven = netted.where("entry_type = 'reversal'").selectExpr("deposit_id AS business_key", "true AS is_proven")
+    negatives = lookup(quarantine.where(f"dq_check = '{FINANCIAL_VALIDITY}'"), proven, ["business_key"])
+    severity = f"IF(is_proven, '{WARNING}', '{CRITICAL}') AS severity"
+    return negatives.selectExpr(*(severity if name == "severity" else name for name in quarantine.columns))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -12,7 +14,7 @@ from clientmart.functions.text import clean
 from clientmart.operators.frames import evaluate_once
 from clientmart.operators.joins import having_keys, lookup
 from clientmart.operators.ranking import first_per_key, last_per_key
-from clientmart.operators.validation import CRITICAL, WARNING, failing_rows, valid_rows
+from clientmart.operators.validation import CRITICAL, WARNING, Check, failing_rows, valid_rows
 from clientmart.plans.entities import Entity
 from clientmart.settings import Settings
 from clientmart.sources.registry import FILE_KEY, LANDING_ORDER, ROW_KEY, Source
@@ -99,43 +101,75 @@ def readable_vendor_rows(bronze: DataFrame, verdicts: DataFrame) -> DataFrame:
     return having_keys(bronze, verdicts.where("verdict != 'blocked'").select(*FILE_KEY))
 
 
-def _checkable(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None) -> DataFrame:
-    rows = parsed(entity.source, bronze)
-    if entity.needs_known_client:
-        rows = lookup(rows, known_clients.selectExpr("client_id", "true AS is_known_client"), ["client_id"])
-    return rows
+def _with_known_client(entity: Entity, rows: DataFrame, known_clients: DataFrame | None) -> DataFrame:
+    if not entity.needs_known_client:
+        return rows
+    return lookup(rows, known_clients.selectExpr("client_id", "true AS is_known_client"), ["client_id"])
 
 
 def candidates(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None = None) -> DataFrame:
     """The parsed rows that pass every check but uniqueness. They still hold raw personal values."""
-    return valid_rows(_checkable(entity, bronze, known_clients), entity.checks)
+    return valid_rows(_with_known_client(entity, parsed(entity.source, bronze), known_clients), entity.checks)
+
+
+def _one_per_key(entity: Entity, rows: DataFrame) -> DataFrame:
+    return (first_per_key if entity.first_row_wins else last_per_key)(rows, [entity.key], LANDING_ORDER)
 
 
 def winners(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None = None) -> DataFrame:
     """The one candidate that counts for each key."""
-    pick = first_per_key if entity.first_row_wins else last_per_key
-    return pick(candidates(entity, bronze, known_clients), [entity.key], LANDING_ORDER)
+    return _one_per_key(entity, candidates(entity, bronze, known_clients))
 
 
-def standardized(entity: Entity, rows: DataFrame, settings: Settings) -> DataFrame:
-    """Candidates with defaults filled in and personal values masked, and their place in landing order."""
+def standardized(entity: Entity, rows: DataFrame, settings: Settings, *more: str) -> DataFrame:
+    """Parsed rows with defaults filled in and personal values masked, and their place in landing order."""
     columns = [f"{expression} AS {name}" for name, expression in entity.columns(settings).items()]
-    return rows.selectExpr(*columns, *LANDING_ORDER, *entity.unhashed_columns)
+    return rows.selectExpr(*columns, *LANDING_ORDER, *entity.unhashed_columns, *more)
 
 
 def accepted(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None, settings: Settings) -> DataFrame:
-    """The silver rows."""
+    """The silver rows straight from bronze, for a reader that needs nothing else."""
     return standardized(entity, winners(entity, bronze, known_clients), settings)
 
 
-def rejected(entity: Entity, bronze: DataFrame, known_clients: DataFrame | None = None) -> DataFrame:
-    """The quarantine rows. ``raw_record`` shows the values as landed, except that personal ones are starred out."""
+def _flags(entity: Entity) -> dict[Check, str]:
+    return {check: f"fails_{check.name.lower().replace(' ', '_')}" for check in entity.own_checks}
+
+
+def _checks_of_staged(entity: Entity) -> list[Check]:
+    return [replace(check, fails=_flags(entity).get(check, check.fails)) for check in entity.checks]
+
+
+def staged(entity: Entity, bronze: DataFrame, settings: Settings) -> DataFrame:
+    """Every row standardized and masked, with the outcome of its own checks. No later step has to parse it again.
+
+    ``raw`` shows the values as landed, except that personal ones are starred out.
+    """
     raw = struct(
         f"IF({name} IS NULL, NULL, '***') AS {name}" if name in _PERSONAL_COLUMNS else name
         for name in sorted(entity.source.columns)
     )
-    rows = _checkable(entity, bronze.selectExpr("*", f"{raw} AS raw"), known_clients)
-    return failing_rows(rows, entity.checks, entity.key, LANDING_ORDER).selectExpr(
+    uses_alias = f"payment_method IS NULL AND {entity.method_alias} IS NOT NULL" if entity.method_alias else "false"
+    flags = [f"({check.fails}) IS TRUE AS {flag}" for check, flag in _flags(entity).items()]
+    rows = parsed(entity.source, bronze.selectExpr("*", f"{raw} AS raw"))
+    return standardized(entity, rows, settings, "raw", f"{uses_alias} AS uses_alias", *flags)
+
+
+def valid_staged(entity: Entity, rows: DataFrame, known_clients: DataFrame | None = None) -> DataFrame:
+    """As silver rows, the staged rows that pass every check but uniqueness."""
+    valid = valid_rows(_with_known_client(entity, rows, known_clients), _checks_of_staged(entity))
+    return valid.drop("raw", "uses_alias", "is_known_client", *_flags(entity).values())
+
+
+def accepted_staged(entity: Entity, rows: DataFrame, known_clients: DataFrame | None = None) -> DataFrame:
+    """The silver rows among staged ones."""
+    return _one_per_key(entity, valid_staged(entity, rows, known_clients))
+
+
+def rejected_staged(entity: Entity, rows: DataFrame, known_clients: DataFrame | None = None) -> DataFrame:
+    """The quarantine rows among staged ones."""
+    rows = _with_known_client(entity, rows, known_clients)
+    return failing_rows(rows, _checks_of_staged(entity), entity.key, LANDING_ORDER).selectExpr(
         f"'{entity.name}' AS entity_name",
         *ROW_KEY,
         "severity",
@@ -163,10 +197,9 @@ def keys_in(entity: Entity, bronze: DataFrame) -> DataFrame:
     return evaluate_once(keys, [entity.key]).where(f"{entity.key} IS NOT NULL")
 
 
-def identities(entity: Entity, bronze: DataFrame) -> DataFrame:
-    """What tells bronze rows apart, with the key and the client that each one names."""
-    names = [f"{parsed_column(column)} AS {column}" for column in dict.fromkeys([entity.key, "client_id"])]
-    return bronze.selectExpr(f"'{entity.name}' AS entity_name", *ROW_KEY, *names)
+def identities(entity: Entity, rows: DataFrame) -> DataFrame:
+    """What tells staged rows apart, with the key and the client that each one names."""
+    return rows.selectExpr(*ROW_KEY, f"'{entity.name}' AS entity_name", *dict.fromkeys([entity.key, "client_id"]))
 
 
 def rows_matching(bronze: DataFrame, values: DataFrame) -> DataFrame:

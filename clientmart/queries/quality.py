@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clientmart.jobs import gates, monitoring
-from clientmart.jobs.runs import FINDINGS_LOG
+from clientmart.jobs import daily, gates, monitoring
+from clientmart.jobs.runs import FINDINGS_LOG, Run
 from clientmart.operators.frames import union_all
-from clientmart.plans import quality
+from clientmart.operators.validation import DataQualityError
+from clientmart.plans import lineage, quality
 from clientmart.plans.layers import Layers
-from clientmart.queries.context import AS_OF, open_layers, try_stage
+from clientmart.queries.context import AS_OF, inbox_of, open_layers, trial_warehouse, try_stage
 from clientmart.settings import Settings
 from clientmart.sources.registry import CHANGE_LOG, SOURCES
 
@@ -53,3 +57,19 @@ def ops_alerts(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -
     """Publish and return the alerts: files with critical findings, and late or missing vendor files."""
     tables = try_stage(spark, data_dir, settings, monitoring.publish_alerts)
     return tables.read(monitoring.ALERTS).drop("run_id", "raised_at")
+
+
+def run_incident_alerts(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
+    """Attempt a run behind the sequence gate, then alert on failed stages, unreadable files and expired members."""
+    warehouse, gated = trial_warehouse(spark, data_dir), replace(settings, enforce_sequence_gate=True)
+    with suppress(DataQualityError):
+        daily.run_warehouse(spark, inbox_of(data_dir), warehouse.root, gated, export=False)
+    with Run(warehouse, "monitor", settings) as run:
+        run.stage("late_members", monitoring.track_late_members)
+        run.stage("incident_alerts", monitoring.publish_incident_alerts)
+    return warehouse.read(monitoring.INCIDENT_ALERTS)
+
+
+def fact_row_lineage(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
+    """For every landed deposit and trade row: whether it counts, why not, and which row stands for it in gold."""
+    return lineage.fact_row_lineage(open_layers(spark, data_dir, settings).keep("silver_client_signup"))

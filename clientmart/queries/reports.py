@@ -45,7 +45,7 @@ def top_clients_by_country(spark: SparkSession, data_dir: str, settings: Setting
 
 def dormant_funded_clients(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Funded clients idle for 90 days or more, with their balance and manager, for follow-up."""
-    layers = open_layers(spark, data_dir, settings)
+    layers = open_layers(spark, data_dir, settings).keep("silver_client_signup").keep("dim_client_current")
     return reports.dormant_clients(
         layers["client_activity"], layers["dim_client_current"], layers["fact_signup"], settings.run_date
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,11 @@ OBSERVATION_WAIT_SECONDS = 60
 _MAX_CONCURRENT_ACTIONS = 16
 
 
+@cache
+def _local_scratch_root() -> str:
+    return tempfile.mkdtemp(prefix="clientmart-")
+
+
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """Make a new folder that every executor can reach and that lasts until the application ends.
 
@@ -30,10 +36,9 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="clientmart-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch_root()
     return Folder(spark, shared).new_temporary_child(f"clientmart-{uuid.uuid4().hex}")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -16,24 +15,21 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX",
 }
 
-# A source file with more rows is exported as several parts, whose names sort in row order.
-ROWS_PER_PART = 1_000_000
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table to a new folder of CSV parts, each with a header."""
     rows.write.options(**_DIALECT).csv(path)
 
 
-def write_csv_per_source_file(bronze: DataFrame, path: str, rows_per_part: int = ROWS_PER_PART) -> None:
-    """Write one folder ``export_name=<stem>.csv`` per source file, with the rows of all its versions in row order."""
+def write_csv_per_source_file(bronze: DataFrame, path: str) -> None:
+    """Write one CSV per source file, in ``export_name=<stem>.csv``, with the rows of all its versions in row order."""
     (
         bronze.selectExpr(
             "*", r"concat(regexp_replace(source_file_name, r'(?<=.)\.[^.]*\z', ''), '.csv') AS export_name"
         )
-        .repartitionByRange("export_name", F.expr(f"source_row_number DIV {rows_per_part}"))
+        .repartitionByRange("export_name")
         .sortWithinPartitions("export_name", "source_row_number", "load_timestamp", "source_file_sha256")
-        .write.options(**_DIALECT)
+        .write.options(**_DIALECT, maxRecordsPerFile=0)
         .partitionBy("export_name")
         .csv(path)
     )

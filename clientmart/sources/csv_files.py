@@ -27,22 +27,28 @@ def header_names(content: str) -> str:
     return _fields(rf"regexp_extract({content}, r'\A(?:\r?\n)*+{_RECORD}')")
 
 
-def read_csv_files(files: DataFrame, source: Source, spread: bool = False) -> DataFrame:
-    """One row per record after the header. Absent columns and empty fields are null; nothing is trimmed.
+def column_places(header: str, source: Source) -> str:
+    """Where each of the source's columns stands in an array of names. They match exactly, and of repeats the last."""
+    places = (f"int(size({header}) - nullif(array_position(reverse({header}), '{name}'), 0))" for name in source.columns)
+    return f"array({', '.join(places)})"
 
-    Names match exactly, and of a repeated name the last counts.
-    """
-    places = ", ".join(
-        f"int(size(header) - nullif(array_position(reverse(header), '{column}'), 0))" for column in source.columns
-    )
+
+def read_csv_files(files: DataFrame, source: Source, spread: bool = False) -> DataFrame:
+    """One row per record after the header. Absent columns and empty fields are null; nothing is trimmed."""
     filled_records = f"array_remove(regexp_extract_all(content, r'{_RECORD}'), '')"
-    values = [f"nullif(get(fields, places[{index}]), '') AS {column}" for index, column in enumerate(source.columns)]
     records = (
         files.selectExpr(*FILE_KEY, "content", f"{header_names('content')} AS header")
-        .selectExpr(*FILE_KEY, "content", f"array({places}) AS places")
+        .selectExpr(*FILE_KEY, "content", f"{column_places('header', source)} AS places")
         .selectExpr(*FILE_KEY, "places", f"posexplode({filled_records}) AS (position, record)")
-        .where("position > 0")
-        .selectExpr(*FILE_KEY, "bigint(position) AS source_row_number", "places", "record")
     )
-    records = spread_by(records, ROW_KEY) if spread else records
-    return records.selectExpr("*", f"{_fields('record')} AS fields").selectExpr(*ROW_KEY, *values)
+    return parse_csv_records(spread_by(records, [*FILE_KEY, "position"]) if spread else records, source)
+
+
+def parse_csv_records(records: DataFrame, source: Source) -> DataFrame:
+    """The rows of ``record``s that have their file, their ``position`` in it and the ``places`` of its columns."""
+    values = [f"nullif(get(fields, places[{index}]), '') AS {column}" for index, column in enumerate(source.columns)]
+    return (
+        records.where("position > 0")
+        .selectExpr("*", "bigint(position) AS source_row_number", f"{_fields('record')} AS fields")
+        .selectExpr(*ROW_KEY, *values)
+    )

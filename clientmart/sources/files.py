@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def decoded_path(uri: str) -> str:
+    """A file as Spark reports it, in the form in which ``Folder`` names it."""
+    return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))
+
+
+def without_globbing(path: str) -> str:
+    """A path for Spark's readers that stands for just itself, whatever characters it has."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class ConcurrentWriteError(Exception):
     """Another job wrote first. Nothing was changed, so the job can simply run again."""
 
@@ -41,17 +54,33 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    def modified_at(self) -> datetime:
+        """When the folder, or the file at its path, was last changed."""
+        return datetime.fromtimestamp(self._file_system.getFileStatus(self._location).getModificationTime() / 1000, UTC)
+
+    def _write_hidden(self, text: str) -> Any:
         hidden = self._to_path(self._location, f"_{uuid.uuid4().hex}")
         stream = self._file_system.create(hidden, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return hidden
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+        hidden = self._write_hidden(text)
         if self.contains(name) or not self._file_system.rename(hidden, self._to_path(self._location, name)):
             raise ConcurrentWriteError(f"{self.path}/{name} was written by another job.")
 
+    def set_text(self, name: str, text: str) -> None:
+        """Give a small file new content, of which a reader never sees just a part."""
+        hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
+        options = gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._location.toUri(), self._spark._jsc.hadoopConfiguration())
+        context.rename(self._write_hidden(text), self._to_path(self._location, name), options)
+
     def new_temporary_child(self, name: str) -> TemporaryFolder:
         """Make a new subfolder that is removed when the application ends."""
         if self.contains(name):

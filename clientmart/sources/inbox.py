@@ -1,12 +1,19 @@
-"""Delivered files as a DataFrame with one row per file: ``delivery_id``, ``file_name``, ``arrived_at``, ``content``."""
+"""Delivered files as a DataFrame with one row per file: ``delivery_id``, ``file_name``, ``arrived_at``, ``content``.
+
+The deliveries of a folder also have ``path``, ``size`` and ``is_split``. That marks its CSV and JSON Lines files, whose
+``content`` is null: they may be of any size, and are read in splits (``line_files``).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientmart.sources.registry import INBOX, INPUT_SCHEMAS
+from clientmart.functions.sql import case, literal
+from clientmart.sources.files import Folder, decoded_path
+from clientmart.sources.registry import INBOX, INPUT_SCHEMAS, JSON_ARRAY, SOURCES
 
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Spark's text source finds no line in a file that holds just a byte order mark.
+_SHORTEST_SPLIT_FILE = 4
 
 
 def is_delivery_table(path: str) -> bool:
@@ -14,21 +21,48 @@ def is_delivery_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def as_deliveries(binary_files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source into deliveries.
+def _as_deliveries(files: DataFrame, content: str, is_split: str = "false") -> DataFrame:
+    described = ["file_name", "arrived_at", "path", "size", f"{is_split} AS is_split"]
+    return files.selectExpr("xxhash64(path) AS delivery_id", *described, f"{content} AS content")
+
 
-    The name comes from the file listing, so a filter on it skips other files without opening them.
-    """
+def _listed(binary_files: DataFrame, *more: str) -> DataFrame:
+    """Everything here comes from the file listing, so a filter on it skips other files without opening them."""
     return binary_files.selectExpr(
-        "xxhash64(path) AS delivery_id",
+        "_metadata.file_path AS path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "modificationTime AS arrived_at",
-        "CAST(content AS STRING) AS content",
+        "_metadata.file_modification_time AS arrived_at",
+        "_metadata.file_size AS size",
+        *more,
+    )
+
+
+def _empty_files(binary_files: DataFrame) -> DataFrame | None:
+    """The files of zero bytes, which Spark lists but gives no row."""
+    spark = binary_files.sparkSession
+    filled = {decoded_path(path) for (path,) in _listed(binary_files).select("path").collect()}
+    empty = [path for path in map(decoded_path, binary_files.inputFiles()) if path not in filled]
+    rows = [(path, path.rpartition("/")[2], Folder(spark, path).modified_at(), 0) for path in empty]
+    return spark.createDataFrame(rows, _listed(binary_files).schema) if rows else None
+
+
+def _folder_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    has_lines = " OR ".join(source.delivers("file_name") for source in SOURCES if source.file_format != JSON_ARRAY)
+    is_split = f"(({has_lines}) AND size >= {_SHORTEST_SPLIT_FILE})"
+    is_whole = f"NOT {is_split} AND size <= {spark.conf.get('spark.sql.sources.binaryFile.maxLength')}"
+
+    # A JSON array that doesn't fit in one value is stood in for by a note, and so is reported as unreadable.
+    note = f"concat_ws(' ', {literal('Too large to read:')}, size, unix_micros(arrived_at))"
+    deliveries = _as_deliveries(_listed(files, "content").where(is_whole), "CAST(content AS STRING)").union(
+        _as_deliveries(_listed(files).where(f"NOT ({is_whole})"), case({f"NOT {is_split}": note}), is_split)
     )
+    empty = _empty_files(files)
+    return deliveries if empty is None else deliveries.union(_as_deliveries(empty, "''"))
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read an inbox: a folder tree of delivered files, or a ``*.parquet`` table of deliveries."""
     if is_delivery_table(path):
         return spark.read.schema(INPUT_SCHEMAS[INBOX]).parquet(str(path))
-    return as_deliveries(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path)))
+    return _folder_deliveries(spark, str(path))

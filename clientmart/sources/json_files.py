@@ -73,6 +73,11 @@ def read_json_lines(files: DataFrame, source: Source, spread: bool = False) -> D
     """One row per line that isn't blank. A broken line keeps its number, with nulls and ``is_corrupt`` set."""
     filled_lines = rf"filter(split(content, '\n'), line -> NOT {is_blank('line')})"
     lines = files.selectExpr(*FILE_KEY, f"posexplode({filled_lines}) AS (position, line)")
-    lines = lines.selectExpr(*FILE_KEY, "position + 1L AS source_row_number", "line")
-    parsed = _parse_whole(spread_by(lines, ROW_KEY) if spread else lines, "line", source, is_array=False)
+    return parse_json_lines(spread_by(lines, [*FILE_KEY, "position"]) if spread else lines, source)
+
+
+def parse_json_lines(lines: DataFrame, source: Source) -> DataFrame:
+    """The rows of ``line``s that have their file and their ``position`` in it."""
+    numbered = lines.selectExpr(*FILE_KEY, "position + 1L AS source_row_number", "line")
+    parsed = _parse_whole(numbered, "line", source, is_array=False)
     return parsed.selectExpr(*ROW_KEY, "value.*", "value IS NULL AS is_corrupt")

@@ -137,6 +137,7 @@ CHANGE_LOG = Source(
 SOURCES = (SIGNUPS, PROFILES, BASELINE_DEPOSITS, VENDOR_DEPOSITS, TRADES, CHANGE_LOG)
 
 MANIFEST = "source_file_manifest"
+WITHDRAWN_FILES = "withdrawn_files"
 INBOX = "inbox_files"
 DELIVERY_CALENDAR = "expected_deliveries"
 WIDE_CHANGE_LOG = "wide_client_cdc"
@@ -152,3 +153,30 @@ INPUT_SCHEMAS = {
     INBOX: "delivery_id BIGINT, file_name STRING, arrived_at TIMESTAMP, content STRING",
     DELIVERY_CALENDAR: "source_file_name STRING, expected_delivery_date DATE, due_at TIMESTAMP",
 }
+
+# The tables that incremental jobs look rows up in, under the column by which their files are sorted.
+SORTED_TABLES = {
+    "client_id": (
+        "staged_client_signup",
+        "staged_client_profile",
+        "silver_client_signup",
+        "silver_client_profile",
+        "silver_client_cdc",
+        "dim_client_current",
+        "dim_client_status_risk_scd",
+        "fact_client_balance_history",
+        "fact_signup",
+        "fact_deposit",
+        "fact_trade",
+        "fact_vendor_deposit_reconciliation",
+        "client_activity",
+        "stream_closed_trades",
+        "client_trade_totals",
+        "signup_sightings",
+        "orphan_deposits",
+    ),
+    "deposit_id": ("staged_client_deposit", "staged_vendor_deposit", "silver_client_deposit", "silver_vendor_deposit"),
+    "trade_id": ("staged_client_trade", "silver_client_trade", "stream_counted_trades"),
+    "lsn": ("staged_client_cdc",),
+    "source_file_name": (MANIFEST, "silver_quarantine"),
+}

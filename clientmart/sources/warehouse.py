@@ -1,8 +1,10 @@
 """Publishing Parquet tables so that readers never see a half-built layer.
 
-Jobs only ever write new Parquet folders. A small JSON catalog says which folders make up each table, and a set
-of changes becomes visible at once when the next catalog file appears. A job that fails or is killed before
+Jobs only ever write new Parquet folders. A small JSON catalog lists the folders and files that make up each table, and
+a set of changes becomes visible at once when the next catalog file appears. A job that fails or is killed before
 that changes nothing, and can simply run again. One job writes to a warehouse at a time.
+
+Reading a table is a plain scan of its paths. Changing some of its rows rewrites just the files that hold them.
 """
 
 from __future__ import annotations
@@ -16,33 +18,28 @@ from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientmart.functions.sql import named
-from clientmart.operators.frames import union_all
+from clientmart.operators.joins import lookup
+from clientmart.operators.keys import Keys
 from clientmart.runtime import materialize, observed_values, scratch_folder
-from clientmart.sources.files import Folder, Journal, TemporaryFolder
-from clientmart.sources.registry import INPUT_SCHEMAS
-
-# Readers pay one anti-join per replacement, so after this many the table is written afresh.
-MAX_REPLACEMENTS = 8
+from clientmart.sources.files import Folder, Journal, TemporaryFolder, decoded_path, without_globbing
+from clientmart.sources.registry import INPUT_SCHEMAS, SORTED_TABLES
 
+_SORT_COLUMNS = {table: column for column, tables in SORTED_TABLES.items() for table in tables}
 
-@dataclass(frozen=True)
-class Part:
-    """Folders of rows. The keys in the folders ``replaces`` are hidden in all earlier parts."""
-
-    folders: tuple[str, ...]
-    replaces: tuple[str, ...] = ()
+# A page is the least that Parquet reads for one key.
+_SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": 1000}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog entry."""
+    """A catalog entry: the table's folders, and single files of folders from which others were replaced."""
 
     schema: StructType
-    parts: tuple[Part, ...]
-    key: tuple[str, ...] = ()
+    paths: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -71,8 +68,8 @@ class Written:
         return replace(self, rows=self.rows.select(*columns))
 
 
-def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders)
+def _scan(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*map(without_globbing, paths))
 
 
 @cache
@@ -97,8 +94,7 @@ class Snapshot:
         present = [name for name in INPUT_SCHEMAS if folder.contains(f"{name}.parquet")]
         if not present:
             raise FileNotFoundError(f"{folder.path} holds no input table.")
-        parts = {name: (Part((f"{folder.path}/{name}.parquet",)),) for name in present}
-        return cls(spark, {name: Table(_input_schema(name), parts[name]) for name in present})
+        return cls(spark, {name: Table(_input_schema(name), (f"{folder.path}/{name}.parquet",)) for name in present})
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -109,16 +105,7 @@ class Snapshot:
             if name not in INPUT_SCHEMAS:
                 raise LookupError(f"The table {name} has not been built yet.")
             return self.spark.createDataFrame([], _input_schema(name)).limit(0)
-        table = self.tables[name]
-        key_schema = StructType([table.schema[column] for column in table.key])
-        frames, later_keys = [], []
-        for part in reversed(table.parts):
-            rows = _scan(self.spark, part.folders, table.schema)
-            if later_keys:
-                rows = rows.join(_scan(self.spark, later_keys, key_schema), list(table.key), "left_anti")
-            frames.append(rows)
-            later_keys += part.replaces
-        return union_all(frames)
+        return _scan(self.spark, self.tables[name].paths, self.tables[name].schema)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once. A draft frees it when its transaction ends."""
@@ -146,46 +133,59 @@ class Draft(Snapshot):
             return rows
         folder, observation = f"{self.root}/tables/{name}/{uuid.uuid4().hex}", Observation()
         figures = named(row_count="count(*)", **aggregates)
-        rows.observe(observation, *figures).write.parquet(folder)
+        sort_column = _SORT_COLUMNS.get(name)
+        writer = (rows.sortWithinPartitions(sort_column) if sort_column else rows).observe(observation, *figures).write
+        writer.options(**(_SORTED_FILE_OPTIONS if sort_column else {})).parquet(folder)
         stored = _scan(self.spark, [folder], rows.schema)
         return Written((folder,), stored, observed_values(observation) or stored.agg(*figures).first().asDict())
 
     def replace(self, name: str, rows: DataFrame | Written) -> Written:
         """Make ``rows`` the whole table. Like all changes, it returns the rows as written."""
         written = self.write(name, rows)
-        self.tables[name] = Table(self._schema(name, written), (Part(written.folders),))
+        self.tables[name] = Table(self._schema(name, written), written.folders)
         return written
 
     def append(self, name: str, rows: DataFrame | Written) -> Written:
         """Add rows to a table, creating it if need be."""
         written = self.write(name, rows)
         with self._lock:
-            table = self.tables.get(name) or Table(self._schema(name, written), (Part(()),))
-            *earlier, last = table.parts
-            self.tables[name] = replace(table, parts=(*earlier, replace(last, folders=last.folders + written.folders)))
+            table = self.tables.get(name) or Table(self._schema(name, written), ())
+            self.tables[name] = replace(table, paths=table.paths + written.folders)
         return written
 
     def upsert(self, name: str, rows: DataFrame | Written, key: Sequence[str]) -> Written:
         """Add rows in place of the stored rows with the same key."""
         written = self.write(name, rows)
-        return self.replace_keys(name, written, written.only(*key))
+        return self.replace_keys(name, written, Keys(written.rows.select(*key)))
 
-    def replace_keys(self, name: str, rows: DataFrame | Written, keys: DataFrame | Written) -> Written:
-        """Drop the stored rows that match a row of ``keys`` and add ``rows``. Other rows are not rewritten."""
+    def replace_keys(self, name: str, rows: DataFrame | Written, keys: Keys) -> Written:
+        """Drop the stored rows that hold one of the keys and add ``rows``. Files without such a row stay."""
         written = self.write(name, rows)
         if name not in self:
             return self.replace(name, written)
-        hidden = self.write(name, keys)
-        table, key = self.tables[name], tuple(hidden.rows.columns)
-        if len(table.parts) > MAX_REPLACEMENTS or table.key not in ((), key):
-            self.compact(name)
-            table = self.tables[name]
-        self.tables[name] = Table(table.schema, (*table.parts, Part(written.folders, hidden.folders)), key)
+        table, columns = self.tables[name], keys.rows.columns
+        holders = keys.matching(self.read(name).select(*columns, "_metadata.file_path")).select("file_path").distinct()
+        outdated, additions = {decoded_path(path) for (path,) in holders.collect()}, [written]
+        if outdated:
+            others = lookup(_scan(self.spark, outdated, table.schema), keys.rows, columns, "left_anti")
+            additions.append(self.write(name, others))
+        paths = (*self._paths_without(table, outdated), *(f for new in additions if new.row_count for f in new.folders))
+        self.tables[name] = replace(table, paths=paths or written.folders)
         return written
 
+    def _paths_without(self, table: Table, files: set[str]) -> Iterator[str]:
+        opened = {file.rpartition("/")[0] for file in files}
+        for path in table.paths:
+            if any(f"{folder}/".startswith(f"{path}/") for folder in opened):
+                yield from sorted(set(map(decoded_path, _scan(self.spark, [path], table.schema).inputFiles())) - files)
+            elif path not in files:
+                yield path
+
     def compact(self, name: str) -> None:
-        """Write a table afresh as one folder of evenly sized files."""
-        self.replace(name, self.read(name).hint("rebalance"))
+        """Write a table afresh as one folder of evenly sized files; if it is sorted, with one range of keys each."""
+        rows, sort_column = self.read(name), _SORT_COLUMNS.get(name)
+        by_range = sort_column and rows.repartitionByRange(sort_column, F.xxhash64(*rows.columns))
+        self.replace(name, by_range or rows.hint("rebalance"))
 
     def drop(self, name: str) -> None:
         """Take a table out of the catalog, if it is there."""
@@ -239,33 +239,22 @@ class Warehouse:
 
     def publish(self, draft: Draft, version: int) -> None:
         """Write the catalog. Folders below the root are named relative to it, so that the root can move."""
-
-        def relative(folders: Sequence[str]) -> list[str]:
-            return [folder.removeprefix(f"{self.root}/") for folder in folders]
-
         tables = {
             name: {
                 "schema": table.schema.jsonValue(),
-                "key": table.key,
-                "parts": [
-                    {"folders": relative(part.folders), "replaces": relative(part.replaces)} for part in table.parts
-                ],
+                "paths": [path.removeprefix(f"{self.root}/") for path in table.paths],
             }
             for name, table in sorted(draft.tables.items())
         }
         self._catalog.write(version, {"marks": draft.marks, "tables": tables})
 
     def _load(self, version: int) -> Snapshot:
-        def absolute(folders: Sequence[str]) -> tuple[str, ...]:
-            return tuple(folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders)
+        def absolute(paths: Sequence[str]) -> tuple[str, ...]:
+            return tuple(path if ":/" in path else f"{self.root}/{path}" for path in paths)
 
         entry = self._catalog.read(version) if version else {"marks": {}, "tables": {}}
         tables = {
-            name: Table(
-                StructType.fromJson(table["schema"]),
-                tuple(Part(absolute(part["folders"]), absolute(part["replaces"])) for part in table["parts"]),
-                tuple(table["key"]),
-            )
+            name: Table(StructType.fromJson(table["schema"]), absolute(table["paths"]))
             for name, table in entry["tables"].items()
         }
         return Snapshot(self.spark, tables, entry["marks"])

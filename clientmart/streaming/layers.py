@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clientmart.functions.sql import literals
+from clientmart.functions.text import clean
 from clientmart.jobs import backlog, bronze, gold, silver
 from clientmart.jobs.runs import RowCounts, Run
-from clientmart.operators.joins import having_keys
+from clientmart.operators.keys import Keys
 from clientmart.operators.ranking import first_per_key
 from clientmart.plans import curated
 from clientmart.plans.entities import CHANGE, TRADE, VENDOR_DEPOSIT, Entity
 from clientmart.plans.layers import Layers
+from clientmart.runtime import concurrently, materialize, scratch_folder
 from clientmart.settings import Settings
-from clientmart.sources.registry import LANDING_ORDER
+from clientmart.sources.inbox import is_delivery_table, read_deliveries
+from clientmart.sources.registry import INBOX, LANDING_ORDER, ROW_KEY
 from clientmart.sources.warehouse import Draft, Warehouse
-from clientmart.streaming.batches import Pace, apply_batches, stream_deliveries, stream_table
+from clientmart.streaming.batches import Pace, apply_batches, stream_table
 
 COUNTED_TRADES = "stream_counted_trades"
+CLOSED_TRADES = "stream_closed_trades"
 TRADE_TOTALS = "client_trade_totals"
 
 
@@ -30,8 +37,17 @@ def stream_bronze(warehouse: Warehouse, input_dir: str, entity: Entity, pace: Pa
 
 
 def land_deliveries(warehouse: Warehouse, inbox: str, settings: Settings, pace: Pace) -> StreamingQuery:
-    """Land files in bronze as they arrive, each name and content once."""
-    deliveries = stream_deliveries(warehouse.spark, inbox, pace)
+    """Land files in bronze as they arrive, each name and content once.
+
+    Spark's file source reads a path only once, and a file may be sent again under its name. So a folder is swept on
+    every trigger instead, and the delivery log, not a checkpoint, remembers what was seen.
+    """
+    spark = warehouse.spark
+    if not is_delivery_table(inbox):
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.foreachBatch(lambda *_: _sweep(warehouse, inbox, pace.settings_now(settings), pace))
+        return pace.start(writer, scratch_folder(spark).path)
+    deliveries = stream_table(spark, inbox, INBOX, pace)
 
     def apply(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
         return bronze.land(draft, run, draft.hold(batch))
@@ -39,8 +55,29 @@ def land_deliveries(warehouse: Warehouse, inbox: str, settings: Settings, pace:
     return apply_batches(deliveries, warehouse, "stream_landing", apply, settings, pace)
 
 
+def _sweep(warehouse: Warehouse, inbox: str, settings: Settings, pace: Pace) -> None:
+    """Land the files whose path and modification time are not in the delivery log, in steps of about a batch each."""
+    tables, scratch, seen = warehouse.snapshot(), scratch_folder(warehouse.spark), ["delivery_id", "arrived_at"]
+    deliveries = read_deliveries(warehouse.spark, inbox)
+    listing = deliveries.drop("content")
+    if bronze.DELIVERY_LOG in tables:
+        listing = listing.join(tables.read(bronze.DELIVERY_LOG), seen, "left_anti")
+    new = materialize(listing, scratch)
+    files, size = new.selectExpr("count(*)", "coalesce(sum(size + 1), 0)").first()
+    steps = math.ceil(files / pace.max_batch_files if pace.max_batch_files else size / pace.max_batch_bytes)
+    for step in range(steps):
+        # A filter on the path, unlike a join, keeps the other files from being opened.
+        if paths := [path for (path,) in new.where(f"pmod(delivery_id, {steps}) = {step}").select("path").collect()]:
+            with Run(warehouse, "stream_landing", settings) as run:
+                run.stage("batch", bronze.land, deliveries.where(f"path IN ({literals(paths)})"))
+    scratch.remove()
+
+
 def _merge_into_silver(draft: Draft, run: Run, entity: Entity, batch: DataFrame) -> RowCounts:
-    """Keep the batch in bronze, where later batches find the rows that they compete with, and merge it."""
+    """Add to bronze the rows of the batch that it doesn't hold yet, and merge them."""
+    if entity.source.table in draft:
+        held = Keys(batch.select("source_file_name").distinct()).near(draft.read(entity.source.table))
+        batch = batch.join(held, list(ROW_KEY), "left_anti")
     backlog.add_landing(draft, entity.source, draft.append(entity.source.table, batch))
     return silver.update(draft, run, [entity])
 
@@ -76,18 +113,29 @@ def total_trades(warehouse: Warehouse, input_dir: str, settings: Settings, pace:
 
 
 def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
-    """A first or last date can't be subtracted, so the clients that gain or lose a trade are summed afresh."""
-    accepted = Layers(draft, run.settings, {TRADE.source.table: batch}).derive(TRADE.table)
-    is_closed = "lower(status) = 'closed' AS is_closed"
-    arrived = accepted.selectExpr("trade_id", "client_id", "trade_date", "realized_pnl_usd", is_closed, *LANDING_ORDER)
+    """A first or last date can't be subtracted, so the clients that gain or lose a trade are summed afresh.
+
+    The trades that count are kept twice: by id, to find what a new row competes with, and the closed ones by client.
+    """
+    known = Layers(draft, run.settings)["known_clients"]
+    if COUNTED_TRADES in draft:
+        known = Keys(batch.selectExpr(f"{clean('client_id')} AS client_id").distinct()).near(known)
+    accepted = Layers(draft, run.settings, {TRADE.source.table: batch, "known_clients": known}).derive(TRADE.table)
+    values = ["client_id", "trade_id", "trade_date", "realized_pnl_usd"]
+    arrived = accepted.selectExpr(*values, "lower(status) = 'closed' AS is_closed", *LANDING_ORDER)
     if COUNTED_TRADES not in draft:
-        totals = curated.trade_totals(draft.replace(COUNTED_TRADES, arrived).rows.where("is_closed"))
-        return RowCounts(rows_loaded=draft.replace(TRADE_TOTALS, totals).row_count)
+        closed = draft.replace(COUNTED_TRADES, arrived).rows.where("is_closed").select(*values)
+        tables = {TRADE_TOTALS: curated.trade_totals(closed), CLOSED_TRADES: closed}
+        totals, _ = concurrently(draft.spark, [partial(draft.replace, *table) for table in tables.items()])
+        return RowCounts(rows_loaded=totals.row_count)
 
     arrived = draft.hold(arrived)
-    challenged = draft.hold(having_keys(draft.read(COUNTED_TRADES), arrived.select("trade_id")))
+    ids = Keys(arrived.select("trade_id"))
+    challenged = draft.hold(ids.matching(draft.read(COUNTED_TRADES)))
     contenders = arrived.unionByName(challenged)
-    draft.upsert(COUNTED_TRADES, first_per_key(contenders, ["trade_id"], LANDING_ORDER), ["trade_id"])
-    clients = draft.write(TRADE_TOTALS, contenders.select("client_id").distinct())
-    totals = curated.trade_totals(having_keys(draft.read(COUNTED_TRADES).where("is_closed"), clients.rows))
+    winners = draft.replace_keys(COUNTED_TRADES, first_per_key(contenders, ["trade_id"], LANDING_ORDER), ids).rows
+    places = Keys(challenged.where("is_closed").select("client_id", "trade_id"))
+    draft.replace_keys(CLOSED_TRADES, winners.where("is_closed").select(*values), places)
+    clients = Keys(draft.hold(contenders.select("client_id").distinct()))
+    totals = curated.trade_totals(clients.matching(draft.read(CLOSED_TRADES)))
     return RowCounts(rows_loaded=draft.replace_keys(TRADE_TOTALS, totals, clients).row_count)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clientmart.functions.sql import named
+from clientmart.functions.sql import literal, named
 from clientmart.functions.text import is_blank
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.frames import union_all
-from clientmart.operators.joins import having_keys
+from clientmart.operators.keys import Keys
 from clientmart.plans import members, silver
 from clientmart.plans.entities import SIGNUP, TRADE, VENDOR_DEPOSIT
 from clientmart.plans.quality import exceeds_percent
@@ -56,7 +56,7 @@ def watch_null_keys(warehouse: Warehouse, input_dir: str, settings: Settings, pa
         return RowCounts(rows_loaded=written.row_count)
 
     hours = hourly_null_keys(*streams, settings.null_key_percent)
-    return apply_batches(hours, warehouse, "stream_null_keys", apply, settings, pace)
+    return apply_batches(hours, warehouse, "stream_null_keys", apply, settings, pace, is_stateful=True)
 
 
 def watch_orphan_deposits(warehouse: Warehouse, input_dir: str, settings: Settings, pace: Pace) -> StreamingQuery:
@@ -72,15 +72,18 @@ def watch_orphan_deposits(warehouse: Warehouse, input_dir: str, settings: Settin
 
 
 def _hold_and_release(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
+    """Judge again the held deposits of the batch's clients, and of those whose wait has run out since the last one."""
     batch = draft.hold(batch)
     sightings = batch.where("signup_seen_at IS NOT NULL").select("client_id", "signup_seen_at")
     awaiting = batch.where("signup_seen_at IS NULL").drop("signup_seen_at")
+    clients = Keys(batch.select("client_id").distinct())
     if ORPHAN_DEPOSITS in draft:
-        seen_before = having_keys(draft.read(SIGNUP_SIGHTINGS), sightings.select("client_id").distinct())
-        sightings = sightings.unionByName(seen_before)
-        awaiting = awaiting.unionByName(draft.read(ORPHAN_DEPOSITS).select(*awaiting.columns))
+        held = draft.read(ORPHAN_DEPOSITS)
+        overdue = held.where(f"outcome = 'waiting' AND deadline_at < {literal(run.settings.run_time)}")
+        clients = Keys(draft.hold(batch.select("client_id").union(overdue.select("client_id")).distinct()))
+        sightings = sightings.unionByName(clients.matching(draft.read(SIGNUP_SIGHTINGS)))
+        awaiting = awaiting.unionByName(clients.matching(held).select(*awaiting.columns)).distinct()
     earliest = sightings.groupBy("client_id").agg(*named(signup_seen_at="min(signup_seen_at)"))
-    draft.upsert(SIGNUP_SIGHTINGS, earliest, ["client_id"])
-    orphans = members.without_timely_signup(awaiting, draft.read(SIGNUP_SIGHTINGS))
-    held = draft.replace(ORPHAN_DEPOSITS, members.with_orphan_outcome(orphans, run.settings))
-    return RowCounts(rows_loaded=held.row_count)
+    orphans = members.without_timely_signup(awaiting, draft.upsert(SIGNUP_SIGHTINGS, earliest, ["client_id"]).rows)
+    written = draft.replace_keys(ORPHAN_DEPOSITS, members.with_orphan_outcome(orphans, run.settings), clients)
+    return RowCounts(rows_loaded=written.row_count)

@@ -13,14 +13,21 @@ from clientmart.sources.warehouse import Warehouse
 from tests.support.expected import Expected, expected_from
 from tests.support.messy import write_messy_inputs
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         session_builder("clientmart-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        # The tests compile thousands of plans and write thousands of tiny folders, each at the price of a process.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("databases")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
@@ -35,6 +42,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def generated_dir() -> Path:
     """Generated input tables of realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

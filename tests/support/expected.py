@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import cache
+from itertools import filterfalse
 from pathlib import Path
 from typing import Any
 
@@ -28,7 +29,7 @@ from tests.support.compare import Record, records
 STATEMENTS = statements()
 
 # Columns whose wording, or whose value from run to run, is free.
-FREE_COLUMNS = ("run_id", "reconciliation_run_id", "raw_record", "error_message", "details")
+FREE_COLUMNS = ("run_id", "reconciliation_run_id", "raw_record", "error_message", "details", "message")
 
 
 def _strict_json(text: str) -> Any:
@@ -86,6 +87,10 @@ class Expected:
     def emptied(self) -> Expected:
         return self.with_rows({name: [] for name in (MANIFEST, *(source.table for source in SOURCES))})
 
+    def without(self, is_withdrawn: Callable[[Record], bool]) -> Expected:
+        tables = [source.table for source in SOURCES]
+        return self.with_rows({name: list(filterfalse(is_withdrawn, self.tables[name].to_pylist())) for name in tables})
+
     def after_landing(self, *sources: Source) -> Expected:
         """The tables after the inbox files of the sources have been landed one by one."""
         by_system = {source.system: source for source in sources or SOURCES}
@@ -245,6 +250,55 @@ def _quarantine_release(given: Expected) -> list[Record]:
     ]
 
 
+def _delivery_rollback(given: Expected) -> list[Record]:
+    versions = dict.fromkeys(map(_key, sorted(given.bronze_rows(), key=lambda row: (row["load_timestamp"], _key(row)))))
+    last = dict(list(versions))
+    after = given.without(lambda row: row["source_file_sha256"] != last[row["source_file_name"]])
+    changes = []
+    for table, key in {**{entity.table: entity.key for entity in ENTITIES}, "client_activity": "client_id"}.items():
+        old, new = ({row[key]: row for row in state.rows(table)} for state in (given, after))
+        for value in (value for value in old | new if old.get(value) != new.get(value)):
+            kind = "inserted" if value not in old else "updated" if value in new else "removed"
+            names = sorted(n for n in old[value] if old[value][n] != new[value][n]) if kind == "updated" else ()
+            change = {"business_key": str(value), "change_type": kind, "changed_columns": ",".join(names) or None}
+            changes.append({"table_name": table, **change})
+    return changes
+
+
+def _warehouse_serving(given: Expected) -> list[Record]:
+    def figures(state: Expected) -> list[Record]:
+        totals = state.rows("gold_rebuild")
+        for name in ("client_activity", "client_activity_view"):
+            amounts = [row["total_deposit_amount_usd"] for row in state.rows(name)]
+            counts = {"row_count": len(amounts), "client_count": len(amounts)}
+            totals.append({"table_name": name, **counts, "total_usd": round(sum(amounts), 2)})
+        return [{"object_name": row.pop("table_name"), **row} for row in totals]
+
+    return [
+        {"moment": moment, "channel": channel, **row}
+        for moment, state in {"before": given, "after": given.after_landing()}.items()
+        for row in figures(state)
+        for channel in ("sql", "csv")
+        if channel == "sql" or row["object_name"] != "client_activity_view"
+    ]
+
+
+def _run_incident_alerts(given: Expected) -> list[Record]:
+    after, now = given.after_landing(), AS_OF.run_time
+    alerts = {("stage_failed", "silver"): now} if after.rows("cdc_sequence_gate") else {}
+    listed = set(map(_key, after.tables[MANIFEST].to_pylist()))
+    for row in given.rows("inbox_routing"):
+        if row["action"] == "ingest" and (row["file_name"], row["source_file_sha256"]) not in listed:
+            alerts["unreadable_file", row["file_name"]] = now
+    for row in after.rows("inferred_member_lifecycle"):
+        if row["member_state"] == "expired":
+            alerts["member_expired", row["client_id"]] = row["expires_at"]
+    return [
+        {"alert_type": kind, "subject": subject, "severity": "critical", "occurred_at": at}
+        for (kind, subject), at in alerts.items()
+    ]
+
+
 WORKED_OUT: dict[str, Callable[[Expected], list[Record]]] = {
     "land_json_snapshots": _land_json_snapshots,
     "land_cdc_lines": _land_cdc_lines,
@@ -258,4 +312,7 @@ WORKED_OUT: dict[str, Callable[[Expected], list[Record]]] = {
     "client_cdc_apply": lambda given: given.after_landing(registry.CHANGE_LOG).rows("client_status_risk_scd"),
     "gold_curated_refresh": _gold_curated_refresh,
     "quarantine_release": _quarantine_release,
+    "delivery_rollback": _delivery_rollback,
+    "warehouse_serving": _warehouse_serving,
+    "run_incident_alerts": _run_incident_alerts,
 }

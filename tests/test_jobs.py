@@ -11,11 +11,13 @@ from pathlib import Path
 import pytest
 
 from clientmart.cli import main
-from clientmart.jobs import bronze, daily, exports, gold, marts, monitoring, repairs, silver, upkeep
+from clientmart.jobs import bronze, daily, exports, gold, marts, monitoring, repairs, serving, silver, upkeep
 from clientmart.jobs.runs import FINDINGS_LOG, Run, run_log, stage_log
+from clientmart.operators.keys import Keys
 from clientmart.operators.validation import DataQualityError
+from clientmart.plans import vendor
 from clientmart.plans.entities import CHANGE, DEPOSIT, ENTITIES, TRADE
-from clientmart.queries.context import AS_OF, silver_content, trial_warehouse
+from clientmart.queries.context import AS_OF, open_layers, silver_content, trial_warehouse
 from clientmart.sources.csv_exports import read_csv, write_csv, write_csv_per_source_file
 from clientmart.sources.registry import (
     BASELINE_DEPOSITS,
@@ -115,9 +117,11 @@ def warehouse(spark, home, tmp_path):
     return Warehouse(spark, shutil.copytree(home / "warehouse", tmp_path / "warehouse"))
 
 
-def assert_equal_to_a_rebuild(warehouse):
+def assert_equal_to_a_rebuild(warehouse, without_files=()):
     tables = warehouse.snapshot()
-    expected = Expected({name: tables.read(name).toArrow() for name in INPUT_SCHEMAS})
+    expected = Expected({name: tables.read(name).toArrow() for name in INPUT_SCHEMAS}).without(
+        lambda row: row["source_file_name"] in without_files
+    )
     for entity in ENTITIES:
         assert_same_rows(silver_content(tables, entity, AS_OF), expected.rows(entity.table))
     statements = {
@@ -290,6 +294,42 @@ def test_a_reload_restores_whole_timelines_of_affected_clients_only(spark, wareh
     assert_same_rows(warehouse.read(CHANGE.table), events)
 
 
+def test_a_repair_mends_the_listed_clients_only_and_can_be_repeated(spark, warehouse, tmp_path):
+    tables = [*(entity.table for entity in ENTITIES), *gold.GOLD_TABLES, "client_activity"]
+    sound = warehouse.snapshot()
+    with warehouse.transaction() as draft:
+        for table in set(tables) - {gold.RECONCILIATION}:
+            draft.replace(table, draft.read(table).where("client_id NOT IN ('C1', 'C3')"))
+    (tmp_path / "clients.csv").write_text("client_id\nC1\nC1\nnobody\n")
+    assert main(["repair-clients", "--list", f"{tmp_path}/clients.csv", "--warehouse", warehouse.root, *NOW], spark) == 0
+    for table in tables:
+        assert_same_rows(warehouse.read(table), sound.read(table).where("client_id != 'C3'"))
+
+
+def test_withdrawn_deliveries_leave_what_is_served_and_stay_out(spark, warehouse):
+    def served_trades():
+        root = Path(warehouse.root.removeprefix("file:"))
+        parts = (root / (root / exports.CURRENT_EXPORTS / "fact_trade").read_text()).glob("part-*.csv")
+        in_view = consumer.sql(f"SELECT sum(total_trade_count) FROM served.{serving.SERVED_VIEW}").first()[0]
+        return in_view, sum(len(part.read_text().splitlines()[1:]) for part in parts)
+
+    consumer, wrong = spark.newSession(), ("deposits_vendor_1.csv", "client_trade.json")
+    assert main(["serve", "--database", "served", "--warehouse", warehouse.root], spark) == 0
+    assert served_trades() == (3, 3)
+
+    landed_trades = warehouse.snapshot().tables[TRADES.table]
+    versions = warehouse.read(MANIFEST).where(f"source_file_name IN {wrong}")
+    after = upkeep.withdraw_deliveries(spark, warehouse.root, versions, AS_OF).warehouse.snapshot().tables
+    assert served_trades() == (0, 0)
+    assert after[TRADES.table] == landed_trades
+    assert_equal_to_a_rebuild(warehouse, without_files=wrong)
+
+    Run(warehouse, "again", AS_OF).stage("rollback", repairs.withdraw_deliveries, versions)
+    assert warehouse.snapshot().tables == after
+    Run(warehouse, "later", AS_OF).stage("silver", silver.rebuild, [TRADE])
+    assert warehouse.read(TRADE.table).isEmpty()
+
+
 def test_a_reload_that_fails_validation_changes_nothing(spark, warehouse, monkeypatch):
     monkeypatch.setattr(repairs, "broken_links", lambda history, key: history.select(key))
     before = warehouse.snapshot().tables
@@ -317,6 +357,8 @@ def test_monitoring_reports_overdue_files_and_awaited_clients(spark, warehouse,
         ("late_file", "1.csv"),
         ("missing_file", "9.csv"),
     ]
+    incidents = [("unreadable_file", "client_trade_cut_off.json")]
+    assert tuples(warehouse.read(monitoring.INCIDENT_ALERTS), "alert_type", "subject") == incidents
     assert tuples(warehouse.read(monitoring.TEMPORARY_MEMBERS), "client_id") == [("C4",), ("late",)]
     assert tuples(warehouse.read(monitoring.PROVISIONAL_FACTS), "business_key") == [("T3",), ("V3",)]
 
@@ -345,6 +387,9 @@ def test_backfill_reopens_only_the_lookback(spark, tmp_path):
         assert tuples(
             warehouse.read(monitoring.VENDOR_TOTALS), "day(deposit_date)", "amount_usd"
         ) == [(2, 9), (3, 100), (10, 100)]
+    accepted = open_layers(spark, warehouse.root, AS_OF)["silver_vendor_deposit"]
+    report = vendor.backfill_report(warehouse.read(monitoring.VENDOR_TOTALS), accepted, date(2026, 6, 10), date(2026, 6, 3))
+    assert tuples(report, "day(deposit_date)") == [(2,), (3,), (10,)]
 
 
 def test_reports_and_sql_run_from_the_command_line(spark, warehouse, tmp_path):
@@ -383,13 +428,19 @@ def test_superseded_folders_are_listed_but_never_those_in_use(spark, warehouse,
 
     assert not listed("unused")
     old_exports = listed("exports")
-    (old_trades,) = warehouse.snapshot().tables["fact_trade"].parts[0].folders
+    (old_trades,) = warehouse.snapshot().tables["fact_trade"].paths
     with warehouse.transaction() as draft:
-        draft.compact("fact_trade")
-        draft.replace_keys("fact_trade", draft.read("fact_trade"), draft.read("fact_trade").select("trade_id"))
+        trades = draft.read("fact_trade")
+        draft.replace("fact_trade", trades.repartitionByRange(3, "trade_id"))
+        changed = draft.read("fact_trade").where("trade_id = 'T1'")
+        ((replaced_file,),) = changed.select("_metadata.file_path").collect()
+        draft.replace_keys("fact_trade", changed, Keys(changed.select("trade_id")))
     Run(warehouse, "export").stage("export", exports.export, ["curated"])
     (replaced_export,) = old_exports - listed("exports")
-    assert listed("unused") == {old_trades, replaced_export}
+    unused = listed("unused")
+    assert unused >= {old_trades, replaced_file, replaced_export}
+    in_use = [file.replace("file://", "file:") for file in warehouse.read("fact_trade").inputFiles()]
+    assert not any(file.startswith(path) for file in in_use for path in unused)
 
 
 def test_the_optional_marts_are_built_from_the_command_line(spark, warehouse, messy_dir, messy):
@@ -406,17 +457,17 @@ def test_the_optional_marts_are_built_from_the_command_line(spark, warehouse, me
     )
 
 
-def test_a_large_replica_is_split_into_ordered_parts_that_any_csv_reader_understands(spark, tmp_path):
+def test_a_replica_is_one_ordered_file_that_any_csv_reader_understands(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 5})
     values = [
         " padded ", "a,b", 'say "hi"', "two\nlines", "two\r\nlines", "lone\rreturn", "#", "\\", "é😀", "", None
     ] * 3
     rows = landed(TRADES, "client_trade.1.json", [{"trade_id": value} for value in values])
-    table = frame(spark, TRADES.bronze_schema, reversed(rows))
-    write_csv_per_source_file(table, str(tmp_path / "out"), rows_per_part=5)
-    read = []
-    for part in sorted((tmp_path / "out" / "export_name=client_trade.1.csv").glob("part-*.csv")):
-        with part.open(newline="") as lines:
-            read += [row["trade_id"] for row in csv.DictReader(lines)]
+    rows = [{**row, "source_row_number": row["source_row_number"] * 10**6} for row in rows]
+    write_csv_per_source_file(frame(spark, TRADES.bronze_schema, reversed(rows)), str(tmp_path / "out"))
+    (replica,) = (tmp_path / "out" / "export_name=client_trade.1.csv").glob("part-*.csv")
+    with replica.open(newline="") as lines:
+        read = [row["trade_id"] for row in csv.DictReader(lines)]
     assert read == [value or "" for value in values]
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), TRADES.bronze_schema), rows, ignore=["export_name"])
 

@@ -11,8 +11,11 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from clientmart.jobs import marts, silver
+from clientmart.jobs.runs import Run
 from clientmart.operators.sequences import MAX_WINDOW_ROWS_SETTING
 from clientmart.plans import anomalies, models, reversals
+from clientmart.queries.context import AS_OF, trial_warehouse
 from clientmart.queries.index import QUERIES
 from clientmart.sources.registry import BASELINE_DEPOSITS, SIGNUPS, VENDOR_DEPOSITS
 from tests.support.compare import records, tuples
@@ -225,3 +228,37 @@ def test_only_otherwise_valid_negatives_become_reversals(spark, tmp_path):
         ("too early", "unproven_negative", 0),
         ("typo", "deposit", 7),
     ]
+
+
+def test_a_reversal_that_both_sources_report_counts_once(spark, tmp_path):
+    reversal = {"deposit_id": "R", "amount_usd": "-100", "deposit_date": "2026-02-02"}
+    bronze = [
+        *landed(SIGNUPS, "signups", [{}]),
+        *landed(BASELINE_DEPOSITS, "baseline", [{"deposit_id": "A"}, {"deposit_id": "B"}, reversal]),
+        *landed(VENDOR_DEPOSITS, "vendor", [reversal, {"deposit_id": "S", "amount_usd": "-7"}]),
+    ]
+    with Run(trial_warehouse(spark, write_inputs(tmp_path, bronze)), "marts", AS_OF) as run:
+        run.stage("quarantine", silver.rebuild_quarantine)
+        run.stage("reversals", marts.net_reversals)
+    netted = run.warehouse.read(marts.NET_DEPOSITS)
+    assert tuples(netted.where("deposit_id = 'R'"), "source_system") == [(BASELINE_DEPOSITS.system,)]
+    assert tuples(netted, "sum(net_amount_usd)") == [(100,)]
+    assert tuples(run.warehouse.read(silver.QUARANTINE), "business_key", "severity") == [
+        ("R", "warning"), ("R", "warning"), ("S", "critical")
+    ]
+
+
+def test_a_rare_method_is_no_excuse_and_fees_and_times_are_judged_per_client(spark):
+    terms = {f"C{number}": (0.005 * 1.1**number, 1 + number) for number in range(30)}
+    ordinary = [
+        deposit(f"{client}-{n}", client, 100.0 + n, (100 + n) * rate, days)
+        for client, (rate, days) in terms.items()
+        for n in range(60)
+    ]
+    one_off = list(deposit("one-off", "C15", 1e9, 5e8, 900))
+    one_off[6] = "seen only here"
+    planted = [deposit("fee_for_client", "C3", 100.0, 7.0, 4), deposit("days_for_client", "C4", 100.0, 0.73, 40)]
+    scores = anomalies.deposit_scores(frame(spark, DEPOSITS, [*ordinary, *planted, tuple(one_off)]))
+    found = dict(tuples(scores.where("needs_review"), "deposit_id", "main_deviation"))
+    assert found.pop("one-off")
+    assert found == {row[0]: row[0] for row in planted}

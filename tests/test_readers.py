@@ -10,14 +10,18 @@ import random
 
 import pytest
 
+from clientmart.jobs.bronze import DELIVERY_LOG, land, route
+from clientmart.jobs.runs import Run
+from clientmart.operators.sequences import MAX_WINDOW_ROWS_SETTING
 from clientmart.plans import bronze
+from clientmart.queries.context import AS_OF, empty_warehouse, inbox_of
 from clientmart.sources.csv_files import header_names, read_csv_files
 from clientmart.sources.inbox import read_deliveries
 from clientmart.sources.json_files import read_json_arrays, read_json_lines
-from clientmart.sources.registry import CHANGE_LOG, TRADES, VENDOR_DEPOSITS
+from clientmart.sources.registry import CHANGE_LOG, MANIFEST, TRADES, VENDOR_DEPOSITS
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.expected import parse_file
-from tests.support.inputs import file_text, frame, utc
+from tests.support.inputs import file_text, frame, utc, write_inputs
 
 READERS = {TRADES: read_json_arrays, CHANGE_LOG: read_json_lines, VENDOR_DEPOSITS: read_csv_files}
 
@@ -154,7 +158,7 @@ def test_a_folder_of_files_is_routed_by_name_and_hashed_by_bytes(spark, tmp_path
     content = b"not UTF-8: \xff"
     for name in systems:
         (tmp_path / name).write_bytes(content)
-    found = bronze.fingerprints(read_deliveries(spark, str(tmp_path)))
+    found = route(empty_warehouse(spark).snapshot(), read_deliveries(spark, str(tmp_path)))
     expected = sorted((name, system, hashlib.sha256(content).hexdigest()) for name, system in systems.items())
     assert tuples(found, "source_file_name", "source_system", "source_file_sha256") == expected
 
@@ -167,3 +171,49 @@ def test_a_file_that_changes_after_routing_is_not_landed(spark, tmp_path):
     )
     with pytest.raises(Exception, match="changed while it was being landed"):
         bronze.landed_rows(TRADES, deliveries, routed, utc(2026, 7, 3)).collect()
+
+
+def landed_from(spark, inbox):
+    with Run(empty_warehouse(spark), "landing", AS_OF) as run:
+        run.stage("bronze", land, read_deliveries(spark, str(inbox)))
+    return run.warehouse.snapshot()
+
+
+def test_files_read_in_small_splits_land_like_whole_ones(spark, configure, tmp_path):
+    chance, text = random.Random(5), io.StringIO()
+    writer = csv.writer(text)
+    writer.writerow(["status", "no\nte", "deposit_id"])
+    writer.writerows(
+        ["".join(chance.choices('a,"\r\n é', k=chance.randrange(9))) for _ in range(chance.randrange(5))]
+        for _ in range(150)
+    )
+    events = file_text(CHANGE_LOG, [{"lsn": str(number)} for number in range(12)])
+    contents = {
+        "deposits_vendor_[1] %.csv": text.getvalue(),
+        "deposits_vendor_2.csv": '\ufeffnote,status\n\nsay "hi,a\nb,"never closed\nc,d',
+        "deposits_vendor_3.csv": "\n\r\nstatus,deposit_id\n",
+        "deposits_vendor_4.csv": "\n\n\n\n",
+        "deposits_vendor_empty.csv": "",
+        "client_profile_cdc.jsonl": f'{events}\n \r\n{{"lsn":\n{events}{{}}',
+        "client_trade_empty.json": "",
+    }
+    whole = landed_from(spark, inbox_of(write_inputs(tmp_path / "tables", inbox=list(contents.items()))))
+    (tmp_path / "inbox").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "inbox" / name).write_bytes(content.encode())
+    configure({"spark.sql.files.maxPartitionBytes": 900, MAX_WINDOW_ROWS_SETTING: 20})
+    split = landed_from(spark, tmp_path / "inbox")
+    for table in (MANIFEST, VENDOR_DEPOSITS.table, CHANGE_LOG.table):
+        assert_same_rows(split.read(table), whole.read(table))
+    assert tuples(split.read(DELIVERY_LOG).where("source_file_name LIKE '%empty%'"), "action", "rows_landed") == [
+        ("ingest", 0), ("unreadable", 0)
+    ]
+
+
+def test_no_file_is_too_large_for_a_run(spark, configure, tmp_path):
+    configure({"spark.sql.sources.binaryFile.maxLength": 100})
+    for name, source in {"client_trade.json": TRADES, "deposits_vendor_1.csv": VENDOR_DEPOSITS}.items():
+        (tmp_path / name).write_text(file_text(source, [{}] * 9), newline="")
+    assert tuples(landed_from(spark, tmp_path).read(DELIVERY_LOG), "action", "rows_landed") == [
+        ("ingest", 9), ("unreadable", 0)
+    ]

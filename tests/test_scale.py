@@ -6,12 +6,16 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from clientmart.jobs import silver
 from clientmart.operators.joins import lookup, salted_lookup
+from clientmart.operators.keys import Keys
 from clientmart.operators.ranking import first_per_key
 from clientmart.operators.sequences import MAX_WINDOW_ROWS_SETTING, Sequences, sum_before
-from clientmart.queries.context import AS_OF, open_layers
+from clientmart.queries.context import AS_OF, empty_warehouse, open_layers, try_stage
 from clientmart.queries.index import QUERIES
+from clientmart.sources.registry import SOURCES
 
 ROWS = 120_000
 
@@ -84,6 +88,37 @@ def test_a_hot_sequence_is_spread_over_tasks(skewed, configure):
     assert largest_task < ROWS / 8
 
 
+def test_thousands_of_long_keys_are_all_cut(spark, configure):
+    configure({MAX_WINDOW_ROWS_SETTING: 10})
+    rows = spark.range(2000 * 25).selectExpr("id % 2000 AS key", "id DIV 2000 AS position")
+    ordered = Sequences.of(rows, ["key"], ["position"])
+    assert ordered._rows.groupBy("key", "_block").count().selectExpr("max(count)").first()[0] <= 10
+    assert ordered.with_running(number=sum_before("1")).rows.where("number = position").count() == 2000 * 25
+
+
+def test_silver_scans_each_bronze_table_once(spark, messy_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans.append(writer._df.inputFiles())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    try_stage(spark, str(messy_dir), AS_OF, silver.rebuild)
+    scans = Counter(file.rpartition("/")[2] for files in plans for file in files if "/bronze_" in file)
+    assert scans == {f"{source.table}.parquet": 1 for source in SOURCES}
+
+
+def test_looking_up_a_key_reads_only_the_pages_around_it(spark):
+    trades = spark.range(200_000, numPartitions=2).selectExpr("format_string('T%06d', id * 7919 % 200000) AS trade_id")
+    with empty_warehouse(spark).transaction() as draft:
+        stored = draft.replace("silver_client_trade", trades).rows
+    found = Keys(spark.sql("SELECT 'T123456' AS trade_id")).near(stored)
+    assert len(found.collect()) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
+
+
 def test_a_history_takes_one_shuffle_beyond_its_base_state(spark, published, plan_of):
     layers = open_layers(spark, published.root, AS_OF).keep("client_base_state")
     plan = plan_of(layers.derive("dim_client_status_risk_scd"))

@@ -8,10 +8,11 @@ import pytest
 
 from clientmart.jobs import upkeep
 from clientmart.jobs.runs import RowCounts, Run, run_log, stage_log
+from clientmart.operators.keys import Keys
 from clientmart.runtime import materialize
 from clientmart.sources.files import ConcurrentWriteError
 from clientmart.sources.registry import MANIFEST
-from clientmart.sources.warehouse import MAX_REPLACEMENTS, Warehouse
+from clientmart.sources.warehouse import Warehouse
 from tests.support.compare import tuples
 from tests.support.inputs import frame
 
@@ -55,29 +56,44 @@ def test_the_later_of_two_concurrent_writers_is_refused(warehouse, rows):
     assert tuples(warehouse.read("table"), "key") == [("quick",)]
 
 
-def test_replacing_keys_leaves_other_rows_and_their_files_alone(spark, warehouse, rows):
+def test_replacing_keys_leaves_other_rows_and_their_files_alone(warehouse, rows):
     with warehouse.transaction() as draft:
-        base = draft.replace("table", rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)).select("value", "key"))
-        draft.replace_keys("table", rows(("a", 5)), rows(("a", 0), ("b", 0)).select("key"))
+        draft.replace("table", rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)).select("value", "key").coalesce(1))
+        other = draft.append("table", rows(("d", 7)))
+        draft.replace_keys("table", rows(("a", 5)), Keys(rows(("a", 0), ("b", 0)).select("key")))
         draft.append("table", rows(("b", 6)))
-    expected = [(4, "c"), (5, "a"), (6, "b")]
-    assert tuples(warehouse.read("table"), "*") == expected
-    assert set(base.rows.inputFiles()) <= set(warehouse.read("table").inputFiles())
+    assert tuples(warehouse.read("table"), "*") == [(4, "c"), (5, "a"), (6, "b"), (7, "d")]
+    assert set(other.rows.inputFiles()) <= set(warehouse.read("table").inputFiles())
 
-    upkeep.compact_tables(spark, warehouse.root)
-    assert len(warehouse.snapshot().tables["table"].parts) == 1
-    assert tuples(warehouse.read("table"), "*") == expected
 
+def test_twenty_small_batches_each_rewrite_at_most_the_file_they_touch(spark, warehouse):
+    def trades(numbers, value):
+        return frame(spark, "trade_id STRING, value INT", [(f"T{number:05}", value) for number in numbers])
 
-def test_many_upserts_keep_reads_bounded(warehouse, rows):
-    expected = {}
+    table, expected = "silver_client_trade", dict.fromkeys(range(8000), -1)
     with warehouse.transaction() as draft:
-        for number in range(MAX_REPLACEMENTS + 4):
-            changes = {"always": number, f"once{number}": number}
-            draft.upsert("table", rows(*changes.items()), ["key"])
-            expected |= changes
-            assert len(draft.tables["table"].parts) <= MAX_REPLACEMENTS + 1
-    assert tuples(warehouse.read("table"), "*") == sorted(expected.items())
+        draft.replace(table, trades(expected, -1).repartitionByRange(8, "trade_id"))
+        for batch in range(20):
+            before, changes = set(draft.read(table).inputFiles()), (batch * 400, 9000 + batch)
+            draft.upsert(table, trades(changes, batch), ["trade_id"])
+            expected |= dict.fromkeys(changes, batch)
+            assert len(before - set(draft.read(table).inputFiles())) == 1
+        for _ in range(5):
+            draft.append(table, trades([], 0))
+    stored = sorted((f"T{number:05}", value) for number, value in expected.items())
+    assert tuples(warehouse.read(table), "*") == stored
+
+    upkeep.compact_tables(spark, warehouse.root)
+    assert len(warehouse.snapshot().tables[table].paths) == 1
+    assert tuples(warehouse.read(table), "*") == stored
+
+
+@pytest.mark.parametrize("step", [7, 3001, 10**6])
+@pytest.mark.parametrize("key", ["id - 9", "concat('é\\'', id)", "concat(string(X'FF'), id)"])
+def test_keys_find_exactly_their_rows_however_many_they_are(spark, key, step):
+    table = spark.range(1, 150_000).selectExpr(f"{key} AS key", "id")
+    found = Keys(table.where(f"id % {step} = 0").select("key")).matching(table)
+    assert found.count() == len(range(step, 150_000, step))
 
 
 @pytest.mark.parametrize("is_lost", [False, True])
@@ -105,7 +121,7 @@ def test_unwritten_inputs_are_empty_and_unbuilt_tables_are_errors(warehouse):
 
 def test_intermediate_results_go_to_the_shared_folder_and_only_they_are_freed(spark, warehouse, rows):
     kept = materialize(rows(("a", 1)))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     with warehouse.transaction() as draft:
         held = draft.hold(rows(("b", 2)))
         assert all(shared.removeprefix("file:") in path for path in (*held.inputFiles(), *kept.inputFiles()))
@@ -118,7 +134,7 @@ def test_runs_record_success_failure_and_being_killed(warehouse):
     def fail(*_):
         raise ValueError("no space left")
 
-    killed = Run(warehouse, "nightly").__enter__()
+    killed = Run(warehouse, "another job").__enter__()
     killed.stage("first", lambda *_: RowCounts(3, 2, 1, 9))
     with pytest.raises(ValueError), Run(warehouse, "nightly") as failed:
         failed.stage("second", fail)
