@@ -43,7 +43,7 @@ _WORD_SPLITTERS = [
 _WORDS = regex.compile(_WORD_PATTERN)
 
 # Up to here (Latin, Greek and Cyrillic) the Unicode versions in use agree on case, class and composition.
-_LAST_SETTLED_CHARACTER = "ԯ"
+_LAST_SETTLED_CHARACTER = chr(0x052F)
 
 
 def _byte_alphabet() -> list[str]:

@@ -124,7 +124,8 @@ class _Block:
         self.previous = np.arange(len(self.tokens)) - 1
         self.previous[offsets[:-1]] = offsets[1:] - 1
 
-        self.bigrams, self.bigram_at = np.unique(self.tokens[self.previous] * n_words + self.tokens, return_inverse=True)
+        pairs = self.tokens[self.previous] * n_words + self.tokens
+        self.bigrams, self.bigram_at = np.unique(pairs, return_inverse=True)
         mixed = self.bigrams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         self.shards = (mixed >> np.uint64(24)).astype(np.int64) % n_shards
         self.by_shard = np.argsort(self.shards, kind="stable")

@@ -100,7 +100,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), forest:
     return classified.select("key.doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
     """One row of each class of ``jaccard_join``, with all its columns: that with the smallest id, null last.
 
     Among rows with the same id, the choice depends only on their content.

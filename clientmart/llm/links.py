@@ -107,7 +107,8 @@ def _screened(candidates: DataFrame, similarity: Similarity, scratch: Folder) ->
 
     homes = having_keys(members.select("node", "cell"), crowds).groupBy("node").agg(F.min("cell").alias("home"))
     verdicts = materialize(_screen_crowds(candidates.join(homes, "node"), similarity, scratch), scratch)
-    judged = lookup(_members(candidates.join(verdicts, "node", "left")), crowds.withColumn("crowd", F.lit(True)), ["cell"])
+    flagged = crowds.withColumn("crowd", F.lit(True))
+    judged = lookup(_members(candidates.join(verdicts, "node", "left")), flagged, ["cell"])
     in_cliques = candidates.join(verdicts.where("clique IS NOT NULL"), "node").select("node", "copies", "clique")
     return judged.where("crowd IS NULL OR NOT isolated"), in_cliques
 
@@ -161,7 +162,8 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     counted_here &= (cliques[:, None] != cliques) | (cliques == _NO_CLIQUE)
     if tile["low"][0] != tile["high"][0]:
         counted_here &= blocks[:, None] != blocks
-    found = pa.table({"node": nodes, "root": nodes[_first_connected(linked)], "partners": (linked & counted_here) @ copies})
+    partners = (linked & counted_here) @ copies
+    found = pa.table({"node": nodes, "root": nodes[_first_connected(linked)], "partners": partners})
     return found.filter(linked.any(axis=1))
 
 

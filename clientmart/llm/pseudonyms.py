@@ -53,7 +53,8 @@ def feistel(numbers: Column, ranges: Column, key: Column) -> Column:
             def add_noise(seed: Column) -> Column:
                 def moved(value: Column, place: Column) -> Column:
                     noise = F.conv(F.substring(F.sha2(F.concat_ws(":", seed, place), 256), 1, 15), 16, 10).cast("long")
-                    return F.when((place + number) % 2 == 0, (value + noise) % sizes[place]).otherwise(value).cast("int")
+                    shifted = ((value + noise) % sizes[place]).cast("int")
+                    return F.when((place + number) % 2 == 0, shifted).otherwise(value)
 
                 return F.transform(state, moved)
 

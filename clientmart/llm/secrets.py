@@ -116,13 +116,17 @@ def _looks_random(run: Column, scan: EntropyScan) -> Column:
     return ~allowed & let(narrowest, lambda own: peak_entropy(run, own.alphabet, scan.window) >= own.min_entropy)
 
 
+def _assigns_a_long_value(found: Column) -> Column:
+    return F.length(F.regexp_extract(found.match, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_LENGTH
+
+
 def secret_spans(text: Column, scan: EntropyScan = EntropyScan()) -> Column:
     """The secrets of a text as ``kind``, ``start`` and ``end``, by start and then in the order of ``KINDS``."""
     text = or_empty(text)
     assignments = F.when(text.contains("=") | text.contains(":"), locate_all(text, _ASSIGNMENT)).otherwise(F.array())
     runs = locate_all(text, f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{scan.window},}}+={{0,2}}")
     by_kind = (
-        F.filter(assignments, lambda found: F.length(F.regexp_extract(found.match, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_LENGTH),
+        F.filter(assignments, _assigns_a_long_value),
         locate_all(text, _ACCESS_KEY),
         locate_all(text, _HEXADECIMAL),
         F.filter(runs, lambda found: _looks_random(found.match, scan)),

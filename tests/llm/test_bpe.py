@@ -18,9 +18,9 @@ ODD_TEXTS = [
     None,
     "",
     " \t\n",
-    "It's ΟΔΟΣ İstanbul's école 'LL !'s",
+    "It's ΟΔΟΣ İstanbul's e\u0301cole 'LL !'s",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|>",
-    "no break\u0085next\x1cfile　漢字 😀 12.5",
+    "no\u00a0break\u0085next\x1cfile\u3000漢字 😀 12.5",
     "a" * 5000,
     "".join(random.Random(0).choices("abc", k=3000)),
 ]
@@ -47,11 +47,11 @@ def test_odd_texts(both):
 
 def test_every_early_character_in_several_places(both):
     characters = map(chr, range(0x600))
-    assert_like_the_library(both, [f"{each} A{each}̣b 1{each}{each}'s á{each}" for each in characters])
+    assert_like_the_library(both, [f"{each} A{each}\u0323b 1{each}{each}'s a\u0301{each}" for each in characters])
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(max_size=30) | st.text("aeéth' .Σ́\n", max_size=40), min_size=1, max_size=5))
+@given(st.lists(st.text(max_size=30) | st.text("aeéth' .Σ\u0301\n", max_size=40), min_size=1, max_size=5))
 def test_any_texts(both, texts):
     assert_like_the_library(both, texts)
 

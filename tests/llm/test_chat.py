@@ -35,7 +35,8 @@ def result(call_id, content="ok"):
 
 def outline(row):
     def describe(message):
-        return message.get("tool_call_id") or [each["id"] for each in message.get("tool_calls", [])] or message["content"]
+        calls = [each["id"] for each in message.get("tool_calls", [])]
+        return message.get("tool_call_id") or calls or message["content"]
 
     return [describe(message) for message in json.loads(row.transcript)["messages"]]
 
@@ -45,7 +46,7 @@ def chats(spark):
     turns = [
         (1, 0, "user", "hi"),
         (1, 1, "tool", result("b")),
-        (1, 2, "assistant", "wait " + call("c", {"$result": "b"}) + call("b", {"$result": "a"}) + call("a") + call("d")),
+        (1, 2, "assistant", "so " + call("c", {"$result": "b"}) + call("b", {"$result": "a"}) + call("a") + call("d")),
         (1, 3, "tool", "".join(f"<tool_response>{result(each)}</tool_response>" for each in "dc")),
         (1, 4, " Assistant", "done"),
         (1, 5, "tool", result("a")),

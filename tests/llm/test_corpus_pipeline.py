@@ -10,9 +10,10 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     clean, quoting, leaking, nameless = (" ".join(random_words(seed, 100)) for seed in range(4))
     item = " ".join(random_words(9, 12))
     # The password is made up.
-    texts = [clean, f"{clean} again", "too short", None, f"{quoting} {item}", f"{leaking} password=correct-horse-battery"]
+    texts = [clean, f"{clean} again", "too short", None, f"{quoting} {item}", f"{leaking} password=not-a-real-one"]
     docs = [(at, text, "en", "web", len(text or "")) for at, text in enumerate(texts)]
-    frame(spark, [*docs, docs[0], (None, nameless, None, None, None)], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    docs += [docs[0], (None, nameless, None, None, None)]
+    frame(spark, docs, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
     given = {}

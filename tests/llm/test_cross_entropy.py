@@ -42,7 +42,7 @@ def test_losses_equal_models_counted_by_hand(spark, block_tokens):
     chance, words = random.Random(5), [f"W{number}" for number in range(40)]
     weights = [1 / (1 + number) for number in range(40)]
     docs = [(n, " ".join(chance.choices(words, weights, k=chance.randint(1, 40))), n % 3 == 0) for n in range(30)]
-    docs += [(30, None, True), (31, " \n", False), (None, " w1  w2\n", None), (32, "w1 w2 " * 300, False)]
+    docs += [(30, None, True), (31, " \n", False), (None, " w1\u00a0 w2\n", None), (32, "w1 w2 " * 300, False)]
     docs += [docs[0]]
     models = BigramModels(min_word_share=0.01, prior=5, block_tokens=block_tokens)
     scored = score_cross_entropy(with_clashing_columns(frame(spark, docs, FLAGGED)), F.col("good"), models, True)

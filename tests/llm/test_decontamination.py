@@ -71,7 +71,8 @@ def test_a_whole_item_is_found_despite_a_replaced_word(spark):
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
     docs = frame(spark, [(1, PASSAGE), (1, "clean"), (None, PASSAGE), (None, None), (2, "twice"), (2, "twice")])
     kept = drop_contaminated(with_clashing_columns(docs), frame(spark, [(1, PASSAGE)], ITEMS))
-    assert bag(kept) == {(1, "clean", *CLASHING_NAMES): 1, (None, None, *CLASHING_NAMES): 1, (2, "twice", *CLASHING_NAMES): 2}
+    expected = {(1, "clean"): 1, (None, None): 1, (2, "twice"): 2}
+    assert bag(kept) == {(*row, *CLASHING_NAMES): count for row, count in expected.items()}
 
 
 def test_empty_tables(spark):

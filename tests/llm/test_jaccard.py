@@ -85,7 +85,8 @@ def test_an_empty_table(spark):
 def test_signatures_agree_as_often_as_the_sets_overlap():
     forest, chance = Forest(), np.random.default_rng(0)
     pairs = chance.integers(1 << 64, size=(200, 500), dtype=np.uint64)
-    left, right = (np.array([np.frombuffer(forest.signature(row), "<u2") for row in side]) for side in (pairs[:, :450], pairs[:, 50:]))
+    sides = pairs[:, :450], pairs[:, 50:]
+    left, right = (np.array([np.frombuffer(forest.signature(row), "<u2") for row in side]) for side in sides)
     assert (left == right).mean() == pytest.approx(0.8, abs=0.01)
     assert (left == right).reshape(-1, forest.depth)[:, :5].all(axis=1).mean() == pytest.approx(0.8**5, abs=0.02)
 

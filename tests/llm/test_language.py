@@ -48,7 +48,7 @@ def test_spans_of_a_mixed_text(spark, model):
 
 def test_odd_rows(spark, model):
     assert model.languages == ("de", "en", "ru")
-    docs = [(1, None), (2, ""), (3, "12 ́!"), (4, "漢字"), (None, GERMAN), (5, f"{RUSSIAN} " * 5000), (5, RUSSIAN)]
+    docs = [(1, None), (2, ""), (3, "12 \u0301!"), (4, "漢字"), (None, GERMAN), (5, f"{RUSSIAN} " * 5000), (5, RUSSIAN)]
     rows = identify_languages(with_clashing_columns(frame(spark, docs)), model).collect()
     assert len(rows) == len(docs) and all(0 <= row.score <= 1 for row in rows)
     found = {row.doc_id: row.lang_pred for row in rows}

@@ -42,7 +42,7 @@ def references(spark):
 
 def test_measures_equal_a_brute_force_count(spark, references):
     chance = random.Random(6)
-    pieces = ["a ", "b ", "A ", "a\n", "\n", "\r\n", "\x0b", " ", "#<", "😀 ", "\x1c"]
+    pieces = ["a ", "b ", "A ", "a\n", "\n", "\r\n", "\x0b", "\u00a0", "#<", "😀 ", "\x1c"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(150))) for _ in range(200)]
     texts += [None, "", "a", "a a a", "a a a a", "ab c d a bc d", prose(1, 200_000), "same " * 50_000]
     docs = with_clashing_columns(frame(spark, [(at, text, "en") for at, text in enumerate(texts)], DOCUMENTS))
@@ -60,7 +60,8 @@ def test_the_distance(spark):
 def test_what_is_unlike_its_language_is_dropped(spark, references):
     assert {row.lang for row in references.collect()} == {"en", None}
     keywords = " ".join(random_words(7, 400))
-    good = [(1, prose(99), "en"), (1, prose(99), "en"), (None, prose(98, 50), "en"), (2, keywords, None), (3, keywords, "xx")]
+    good = [(1, prose(99), "en"), (1, prose(99), "en"), (None, prose(98, 50), "en")]
+    good += [(2, keywords, None), (3, keywords, "xx")]
     bad = [(4, keywords, "en"), (5, prose(97).upper(), None), (6, prose(96).replace(" ", " | "), "en"), (7, None, "en")]
     kept = drop_low_quality(with_clashing_columns(frame(spark, good + bad, DOCUMENTS)), references)
     assert bag(kept) == Counter((*row, *CLASHING_NAMES) for row in good)

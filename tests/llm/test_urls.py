@@ -69,7 +69,8 @@ def test_the_query_applies_the_longest_site_rule(spark, generated_dir):
     found = {row.page_id: row for row in queries.url_verdicts(spark, str(generated_dir)).collect()}
     for page in stored_rows(generated_dir, "pages"):
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
-        fitting = [r for r in queries.SITE_RULES if f".{host.lower()}".endswith(f".{r.host}") and path.startswith(r.path)]
+        for_host = [rule for rule in queries.SITE_RULES if f".{host.lower()}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in for_host if path.startswith(rule.path)]
         rule, row = max(fitting, key=lambda each: len(each.name), default=None), found[page["page_id"]]
         assert (row.host, row.path, row.rule) == (host.lower(), path, rule and rule.name)
         assert row.verdict == (rule.verdict if rule else "block" if row.glob else "allow")
