@@ -140,11 +140,23 @@ def jensen_shannon_distance(counts: Column, reference_counts: Column) -> Column:
 
 
 def _common_word_counts(words: Column, common_words: Column) -> Column:
-    def count(found: Column) -> Column:
-        each = F.transform(common_words, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
-        return F.array_append(each, F.size(words) - F.size(found))
+    """How often each common word occurs, and how many other words there are.
 
-    return let(F.filter(words, lambda word: F.array_contains(common_words, word)), count)
+    Searching one text is far cheaper than comparing array elements, so the words that are short enough to be common
+    are joined, each between two spaces of its own.
+    """
+
+    def count_in(joined: Column) -> Column:
+        def occurrences(word: Column) -> Column:
+            spaced = F.concat(F.lit(" "), word, F.lit(" "))
+            return (F.octet_length(joined) - F.octet_length(F.replace(joined, spaced))) / F.octet_length(spaced)
+
+        counts = F.transform(common_words, occurrences)
+        return let(counts, lambda each: F.array_append(each, F.size(words) - total(each)))
+
+    longest = F.array_max(F.transform(common_words, lambda word: F.octet_length(word)))
+    short = let(longest, lambda limit: F.filter(words, lambda word: F.octet_length(word) <= limit))
+    return let(F.concat(F.lit(" "), F.concat_ws("  ", short), F.lit(" ")), count_in)
 
 
 def _duplicate_lines(text: Column) -> Column:

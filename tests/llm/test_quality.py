@@ -57,6 +57,15 @@ def test_the_distance(spark):
     assert list(row) == [0, 1, pytest.approx(math.sqrt(1.5 - 0.75 * math.log2(3))), None]
 
 
+def test_the_word_distance_equals_that_of_counts_by_hand(spark, references):
+    english, text = references.where("lang = 'en'").first(), f"the the\tthe of, thethe {prose(5)}\nof"
+    counts = [text.split().count(word) for word in english.common_words]
+    histogram = F.lit([*counts, len(text.split()) - sum(counts)])
+    (expected,) = spark.range(1).select(jensen_shannon_distance(histogram, F.lit(english.word_counts))).first()
+    found = judge_quality(frame(spark, [(1, text, "en")], DOCUMENTS), references).first()
+    assert found.word_distance == pytest.approx(expected)
+
+
 def test_what_is_unlike_its_language_is_dropped(spark, references):
     assert {row.lang for row in references.collect()} == {"en", None}
     keywords = " ".join(random_words(7, 400))
