@@ -99,7 +99,7 @@ def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source
         unreadable=_systems_where("action = 'unreadable'"),
     )
     outcomes = draft.append(DELIVERY_LOG, log).rows
-    entries = draft.upsert(MANIFEST, bronze.manifest_entries(draft.read(MANIFEST), outcomes, run_time), FILE_KEY)
+    entries = draft.write(MANIFEST, bronze.manifest_entries(draft.read(MANIFEST), outcomes, run_time))
 
     def add_rows(source: Source) -> None:
         rows, withdrawn = written[source].only(*source.columns, *AUDIT_COLUMNS), None
@@ -118,7 +118,8 @@ def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source
         if log.observed["unreadable"]:
             run.log_findings(draft, quality.unreadable_file_findings(outcomes))
 
-    concurrently(spark, [report_damage, *(partial(add_rows, source) for source in written)])
+    list_files = partial(draft.upsert, MANIFEST, entries, FILE_KEY)
+    concurrently(spark, [list_files, report_damage, *(partial(add_rows, source) for source in written)])
     rows_landed = sum(part.row_count for part in written.values())
     return RowCounts(rows_read=rows_landed, rows_loaded=rows_landed)
 

@@ -59,7 +59,7 @@ def _with_method_deviations(deposits: DataFrame) -> DataFrame:
 
 
 def _with_client_deviations(deposits: DataFrame) -> DataFrame:
-    """Add ``<measure>_for_client``: the distance from the mean of the client's other deposits, whatever their method."""
+    """Add ``<measure>_for_client``: the distance from the mean of the client's other deposits, of any method."""
     sums, deviations = {}, {}
     for name in _MEASURES:
         own = f"{name}_for_method"

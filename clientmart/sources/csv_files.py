@@ -29,7 +29,8 @@ def header_names(content: str) -> str:
 
 def column_places(header: str, source: Source) -> str:
     """Where each of the source's columns stands in an array of names. They match exactly, and of repeats the last."""
-    places = (f"int(size({header}) - nullif(array_position(reverse({header}), '{name}'), 0))" for name in source.columns)
+    from_the_end = (f"nullif(array_position(reverse({header}), '{name}'), 0)" for name in source.columns)
+    places = (f"int(size({header}) - {position})" for position in from_the_end)
     return f"array({', '.join(places)})"
 
 

@@ -184,8 +184,10 @@ class Draft(Snapshot):
     def compact(self, name: str) -> None:
         """Write a table afresh as one folder of evenly sized files; if it is sorted, with one range of keys each."""
         rows, sort_column = self.read(name), _SORT_COLUMNS.get(name)
-        by_range = sort_column and rows.repartitionByRange(sort_column, F.xxhash64(*rows.columns))
-        self.replace(name, by_range or rows.hint("rebalance"))
+        if sort_column:
+            self.replace(name, rows.repartitionByRange(sort_column, F.xxhash64(*rows.columns)))
+        else:
+            self.replace(name, rows.hint("rebalance"))
 
     def drop(self, name: str) -> None:
         """Take a table out of the catalog, if it is there."""

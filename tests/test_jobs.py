@@ -294,14 +294,15 @@ def test_a_reload_restores_whole_timelines_of_affected_clients_only(spark, wareh
     assert_same_rows(warehouse.read(CHANGE.table), events)
 
 
-def test_a_repair_mends_the_listed_clients_only_and_can_be_repeated(spark, warehouse, tmp_path):
+def test_a_repair_mends_the_listed_clients_only_and_restamps_no_sound_row(spark, warehouse, tmp_path):
     tables = [*(entity.table for entity in ENTITIES), *gold.GOLD_TABLES, "client_activity"]
     sound = warehouse.snapshot()
     with warehouse.transaction() as draft:
         for table in set(tables) - {gold.RECONCILIATION}:
             draft.replace(table, draft.read(table).where("client_id NOT IN ('C1', 'C3')"))
     (tmp_path / "clients.csv").write_text("client_id\nC1\nC1\nnobody\n")
-    assert main(["repair-clients", "--list", f"{tmp_path}/clients.csv", "--warehouse", warehouse.root, *NOW], spark) == 0
+    arguments = ["--list", f"{tmp_path}/clients.csv", "--warehouse", warehouse.root, *NOW]
+    assert main(["repair-clients", *arguments], spark) == 0
     for table in tables:
         assert_same_rows(warehouse.read(table), sound.read(table).where("client_id != 'C3'"))
 
@@ -388,7 +389,8 @@ def test_backfill_reopens_only_the_lookback(spark, tmp_path):
             warehouse.read(monitoring.VENDOR_TOTALS), "day(deposit_date)", "amount_usd"
         ) == [(2, 9), (3, 100), (10, 100)]
     accepted = open_layers(spark, warehouse.root, AS_OF)["silver_vendor_deposit"]
-    report = vendor.backfill_report(warehouse.read(monitoring.VENDOR_TOTALS), accepted, date(2026, 6, 10), date(2026, 6, 3))
+    totals = warehouse.read(monitoring.VENDOR_TOTALS)
+    report = vendor.backfill_report(totals, accepted, date(2026, 6, 10), date(2026, 6, 3))
     assert tuples(report, "day(deposit_date)") == [(2,), (3,), (10,)]
 
 
