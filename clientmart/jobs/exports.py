@@ -13,7 +13,7 @@ from functools import partial
 from clientmart.jobs.bronze import DELIVERY_LOG
 from clientmart.jobs.curated import ACTIVITY
 from clientmart.jobs.gold import GOLD_TABLES
-from clientmart.jobs.monitoring import ALERTS, SLA_BREACHES
+from clientmart.jobs.monitoring import ALERTS, INCIDENT_ALERTS, SLA_BREACHES
 from clientmart.jobs.runs import FINDINGS_LOG, RowCounts, Run, run_tables
 from clientmart.jobs.silver import QUARANTINE
 from clientmart.plans.entities import ENTITIES
@@ -28,7 +28,7 @@ LAYER_TABLES = {
     "silver": (*(entity.table for entity in ENTITIES), QUARANTINE),
     "gold": GOLD_TABLES,
     "curated": (ACTIVITY,),
-    "ops": (MANIFEST, FINDINGS_LOG, DELIVERY_LOG, SLA_BREACHES, ALERTS),
+    "ops": (MANIFEST, FINDINGS_LOG, DELIVERY_LOG, SLA_BREACHES, ALERTS, INCIDENT_ALERTS),
 }
 
 CURRENT_EXPORTS = "exports/current"

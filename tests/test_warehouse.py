@@ -68,7 +68,7 @@ def test_replacing_keys_leaves_other_rows_and_their_files_alone(warehouse, rows)
 
 def test_twenty_small_batches_each_rewrite_at_most_the_file_they_touch(spark, warehouse):
     def trades(numbers, value):
-        return frame(spark, "trade_id STRING, value INT", [(f"T{number:05}", value) for number in numbers])
+        return frame(spark, "trade_id STRING, value INT", [(f"T{number:05}", value) for number in numbers]).coalesce(1)
 
     table, expected = "silver_client_trade", dict.fromkeys(range(8000), -1)
     with warehouse.transaction() as draft:
