@@ -130,12 +130,13 @@ def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
         return RowCounts(rows_loaded=totals.row_count)
 
     arrived = draft.hold(arrived)
-    ids = Keys(arrived.select("trade_id"))
-    challenged = draft.hold(ids.matching(draft.read(COUNTED_TRADES)))
-    contenders = arrived.unionByName(challenged)
-    winners = draft.replace_keys(COUNTED_TRADES, first_per_key(contenders, ["trade_id"], LANDING_ORDER), ids).rows
-    places = Keys(challenged.where("is_closed").select("client_id", "trade_id"))
-    draft.replace_keys(CLOSED_TRADES, winners.where("is_closed").select(*values), places)
-    clients = Keys(draft.hold(contenders.select("client_id").distinct()))
+    challenged = draft.hold(Keys(arrived.select("trade_id")).matching(draft.read(COUNTED_TRADES)))
+    contenders = arrived.selectExpr("*", "true AS is_new").unionByName(challenged.selectExpr("*", "false AS is_new"))
+    # A trade that is merely sent again loses to the stored one, and changes nothing.
+    won = draft.hold(first_per_key(contenders, ["trade_id"], [*LANDING_ORDER, "is_new"]).where("is_new").drop("is_new"))
+    displaced = challenged.join(won, "trade_id", "left_semi").select("client_id", "trade_id")
+    draft.replace_keys(COUNTED_TRADES, won, Keys(displaced.select("trade_id")))
+    draft.replace_keys(CLOSED_TRADES, won.where("is_closed").select(*values), Keys(displaced))
+    clients = Keys(draft.hold(won.select("client_id").union(displaced.select("client_id")).distinct()))
     totals = curated.trade_totals(clients.matching(draft.read(CLOSED_TRADES)))
     return RowCounts(rows_loaded=draft.replace_keys(TRADE_TOTALS, totals, clients).row_count)
