@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientmart.functions.sql import named
 from clientmart.jobs import backlog
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.keys import Keys
