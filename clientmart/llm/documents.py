@@ -9,7 +9,9 @@ from clientmart.llm.expressions import fields
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 BROADCAST_ROWS_SETTING = "spark.clientmart.maxBroadcastRows"
+BROADCAST_BYTES_SETTING = "spark.clientmart.maxBroadcastBytes"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
+_DEFAULT_BROADCAST_BYTES = 128_000_000
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -18,9 +20,15 @@ def document_key(docs: DataFrame) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count rows of a fixed, narrow width and mark them for broadcast if they are few. Otherwise a join shuffles."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    """Measure a table and mark it for broadcast if it has few rows and few bytes. Otherwise a join shuffles.
+
+    The bytes are those of the rows as JSON, which covers strings and arrays of any length and nesting.
+    """
+    settings = rows.sparkSession.conf
+    max_rows = int(settings.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    max_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if n_rows <= max_rows and (n_bytes or 0) <= max_bytes else rows
 
 
 def _filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
