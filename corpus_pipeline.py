@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality rules, near duplicates, benchmark passages, secrets and encoding.
 
 Each stage takes the session, what the stage before it kept, and the folder of the input tables. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``, and pass further columns on unchanged, whatever their names. An empty table gives
+an empty table.
 """
 
 from __future__ import annotations
@@ -23,27 +24,46 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike their language."""
+    """Drop documents that are too short, too repetitive or unlike their language.
+
+    Null and empty texts go, and long ones are measured whole. A text with a null ``lang`` is held against the
+    characters of the whole corpus. Nulls in other columns play no part, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Whole texts are compared. Null and empty ones are like no other, so all of them stay. Of other repeated rows one
+    stays. A null id ranks last, and the content decides between equal ids.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote the benchmark."""
+    """Drop documents that quote the benchmark anywhere in their text.
+
+    Null and empty texts stay. Rows with a null or shared id are judged by their own text, and repeated rows stay or go
+    together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a placeholder, and bring ``n_chars`` up to date."""
+    """Replace credentials with a placeholder, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too, and is searched to its end. An empty text stays empty, and a null text stays
+    null with a null ``n_chars``.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids``, the ``decoded`` text as a model will see it, and ``n_tokens``."""
+    """``doc_id``, ``token_ids``, the ``decoded`` text as a model will see it, and ``n_tokens``.
+
+    One row per input row, whatever its id. No text is truncated, and a null or empty one has no tokens.
+    """
     encoded = bpe.encode(docs, word_vocabulary(), with_decoded=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

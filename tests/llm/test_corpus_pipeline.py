@@ -1,9 +1,73 @@
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
-from tests.llm.support import frame, random_words
+from tests.llm.support import CLASHING_NAMES, bag, frame, random_words, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+STAGES = dict(corpus_pipeline.STAGES)
+
+
+def document(doc_id, seed, n_words=100, lang="en", source="web"):
+    text = " ".join(random_words(seed, n_words))
+    return doc_id, text, lang, source, len(text)
+
+
+ODD_ROWS = {
+    "original": document(1, seed=1),
+    "repeated": document(1, seed=1),
+    "copy": document(2, seed=1),
+    "same_id": document(1, seed=2),
+    "only_text": document(None, seed=3, lang=None, source=None),
+    "long": document(3, seed=4, n_words=30_000),
+    "empty": document(4, seed=5, n_words=0),
+    "no_text": (5, None, "en", "web", None),
+    "all_null": (None,) * 5,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_corpus(spark, tmp_path_factory):
+    """A folder with no documents, and a benchmark that none of the odd rows quotes."""
+    folder = tmp_path_factory.mktemp("corpus")
+    items = [(1, " ".join(random_words(9, 12))), (None, None)]
+    frame(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
+    frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def odd_docs(spark):
+    return with_clashing_columns(frame(spark, ODD_ROWS.values(), DOCUMENTS))
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        ("quality_rules", {"empty", "no_text", "all_null"}),
+        ("near_duplicates", {"repeated", "copy"}),
+        ("decontamination", set()),
+        ("secret_scan", set()),
+    ],
+)
+def test_a_stage_passes_on_the_odd_rows_that_it_keeps_unchanged(spark, empty_corpus, odd_docs, stage, dropped):
+    kept = STAGES[stage](spark, odd_docs, empty_corpus)
+    assert kept.dtypes == odd_docs.dtypes
+    assert bag(kept) == Counter((*row, *CLASHING_NAMES) for name, row in ODD_ROWS.items() if name not in dropped)
+
+
+def test_every_odd_row_is_encoded(spark, empty_corpus, odd_docs):
+    encoded = STAGES["bpe_encoding"](spark, odd_docs, empty_corpus).collect()
+    found = Counter((row.doc_id, row.decoded.replace(" ", "").replace("</w>", " ").strip()) for row in encoded)
+    assert found == Counter((doc_id, text or "") for doc_id, text, *_ in ODD_ROWS.values())
+
+
+def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus):
+    result = corpus_pipeline.run(spark, empty_corpus)
+    assert (result.columns, result.count()) == (["doc_id", "token_ids", "decoded", "n_tokens"], 0)
 
 
 def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
