@@ -7,12 +7,12 @@ from clientmart.jobs.gold import GOLD_CLIENTS
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.changes import compare
 from clientmart.operators.keys import Keys
+from clientmart.plans.curated import ACTIVITY_INPUTS
 from clientmart.plans.layers import Layers
 from clientmart.sources.warehouse import Draft
 
 ACTIVITY = "client_activity"
 ACTIVITY_CHANGES = "client_activity_changes"
-ACTIVITY_INPUTS = ("dim_client_current", "fact_deposit", "fact_trade")
 
 
 def rebuild(draft: Draft, run: Run) -> RowCounts:

@@ -11,10 +11,10 @@ import re
 from pyspark.sql import SparkSession
 
 from clientmart.jobs import exports
-from clientmart.jobs.curated import ACTIVITY, ACTIVITY_INPUTS
+from clientmart.jobs.curated import ACTIVITY
 from clientmart.jobs.gold import GOLD_TABLES
 from clientmart.jobs.runs import RowCounts, Run
-from clientmart.plans.curated import unfiltered_activity_statement
+from clientmart.plans.curated import ACTIVITY_INPUTS, unfiltered_activity_statement
 from clientmart.settings import Settings
 from clientmart.sources.files import without_globbing
 from clientmart.sources.warehouse import Draft, Warehouse

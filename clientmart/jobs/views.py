@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from clientmart.jobs.curated import ACTIVITY_INPUTS
 from clientmart.jobs.runs import run_tables
 from clientmart.plans import curated, privacy
 from clientmart.plans.layers import Layers
@@ -13,7 +12,7 @@ ACTIVITY_VIEW = "client_activity_all"
 
 def publish_activity_view(layers: Layers) -> None:
     """Create or replace the view of client activity that hides neither deleted clients nor open trades."""
-    activity = curated.unfiltered_client_activity(*(layers[table] for table in ACTIVITY_INPUTS))
+    activity = curated.unfiltered_client_activity(*(layers[table] for table in curated.ACTIVITY_INPUTS))
     activity.createOrReplaceTempView(ACTIVITY_VIEW)
 
 

@@ -113,6 +113,13 @@ def _contenders(entity: Entity, layers: Layers) -> DataFrame:
     return silver.standardized(entity, candidates, layers.settings)
 
 
+def _client_activity(layers: Layers) -> DataFrame:
+    """Every input that has to be derived asks for the signups, so these are judged once beforehand."""
+    if not all(map(layers.has, curated.ACTIVITY_INPUTS)):
+        layers.keep(SIGNUP.table)
+    return curated.client_activity(*(layers[table] for table in curated.ACTIVITY_INPUTS))
+
+
 def _current_findings(layers: Layers) -> DataFrame:
     return union_all(
         [
@@ -148,5 +155,5 @@ _DEFINITIONS: dict[str, Callable[[Layers], DataFrame]] = {
         t["silver_vendor_deposit"], t["fact_deposit"]
     ),
     # Curated
-    "client_activity": lambda t: curated.client_activity(t["dim_client_current"], t["fact_deposit"], t["fact_trade"]),
+    "client_activity": _client_activity,
 }

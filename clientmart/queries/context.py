@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientmart.jobs import curated, gold, silver
 from clientmart.jobs.runs import RowCounts, Run
+from clientmart.plans.curated import ACTIVITY_INPUTS
 from clientmart.plans.entities import ENTITIES, Entity
 from clientmart.plans.layers import Layers
 from clientmart.plans.silver import content_columns
@@ -66,7 +67,7 @@ def built_warehouse(
         run.stage("silver", silver.rebuild, entities)
         if gold_tables:
             run.stage("gold", gold.rebuild, gold_tables)
-        if set(curated.ACTIVITY_INPUTS) <= set(gold_tables):
+        if set(ACTIVITY_INPUTS) <= set(gold_tables):
             run.stage("curated", curated.rebuild)
     return run.warehouse
 

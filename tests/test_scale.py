@@ -109,6 +109,12 @@ def test_silver_scans_each_bronze_table_once(spark, messy_dir, monkeypatch):
     assert scans == {f"{source.table}.parquet": 1 for source in SOURCES}
 
 
+def test_activity_over_bare_bronze_shares_one_copy_of_the_signups(spark, messy_dir):
+    files = open_layers(spark, str(messy_dir), AS_OF)["client_activity"].inputFiles()
+    assert any("bronze_client_trade" in file for file in files)
+    assert not any("bronze_client_signup" in file for file in files)
+
+
 def test_looking_up_a_key_reads_only_the_pages_around_it(spark):
     trades = spark.range(200_000, numPartitions=2).selectExpr("format_string('T%06d', id * 7919 % 200000) AS trade_id")
     with empty_warehouse(spark).transaction() as draft:
