@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientmart.llm.documents import broadcast_if_small
-from clientmart.llm.expressions import fields, find_all, index_range, let, or_empty, total, words_at
+from clientmart.llm.expressions import fields, index_range, let, or_empty, total, words_at
 from clientmart.operators.frames import evaluate_once
 from clientmart.runtime import materialize, scratch_folder
 
@@ -72,6 +72,11 @@ class QualityRules:
     min_reference_words: int = 2000
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at one plain character is several times faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
+
+
 def _class_counts(text: Column, n_chars: Column) -> Column:
     """The characters of a text per class, symbols first. ``n_chars`` is their number without white space."""
 
@@ -82,8 +87,9 @@ def _class_counts(text: Column, n_chars: Column) -> Column:
             lambda known: F.concat(known, F.array(n_chars - F.length(rest), F.length(rest) - total(known).cast("int"))),
         )
 
-    # Prose is mostly lower case, so the other classes are counted in the little that is left without it.
-    return let(F.regexp_replace(text, rf"[ {_LOWER_CASE}\s]+", ""), count)
+    # Prose is mostly lower case, so the other classes are counted in the little that is left without it. The first
+    # alternative takes runs of ASCII without consulting the Unicode tables.
+    return let(F.regexp_replace(text, rf"[ a-z]+|[{_LOWER_CASE}\s]+", ""), count)
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -94,7 +100,7 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     the whole corpus and no words. The result may be stored and used for other documents.
     """
     scratch = scratch_folder(docs.sparkSession)
-    words = docs.select("lang", F.explode(find_all(F.col("text"), WORD)).alias("word"))
+    words = docs.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     counts = materialize(words.groupBy("lang", "word").count(), scratch).where(~F.col("word").rlike(f"[{_SYMBOLS}]"))
 
     classified = counts.select("lang", "count", _class_counts(F.col("word"), F.length("word")).alias("classes"))
@@ -212,7 +218,7 @@ def _judged(docs: DataFrame, carried: Column, references: DataFrame | None, rule
     tokenized = (
         docs.select(carried.alias("carried"), "lang", or_empty("text").alias("text"))
         .join(broadcast_if_small(references), "lang", "left")
-        .withColumn("words", find_all(text, WORD))
+        .withColumn("words", _words(text))
         .withColumns({"codes": _sorted_window_codes(words), "word_chars": F.length(F.concat_ws("", words))})
     )
     measured = tokenized.select(
