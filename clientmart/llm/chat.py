@@ -1,8 +1,8 @@
 """Turning logged turns into training transcripts in which every tool call is followed by its result.
 
-Each turn is read on its own (``tool_calls``). Calls and results then meet in a hash join on their identifier, which
-moves each result behind its call, wherever the log had it, and shows what is missing or out of order. The text of
-ordinary turns is shuffled once, when the transcript is put together.
+Calls and results meet in a partitioned hash join on their identifier. Turns are shuffled once, into parts of bounded
+size, and each part is read (``tool_calls``), joined and written (``transcripts``) by one task. Most conversations are
+one part. Where one has several, a join across them hands each part the calls and results that it refers to.
 """
 
 from __future__ import annotations
@@ -10,68 +10,87 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientmart.llm.batches import Columns, map_slices
 from clientmart.llm.documents import broadcast_if_small
 from clientmart.llm.expressions import fields, or_empty
 from clientmart.llm.tool_calls import CALL_TAG, Entry, Schema, turn_entries
-from clientmart.operators.joins import lookup
-from clientmart.runtime import materialize
+from clientmart.llm.transcripts import Logged, write_transcript
+from clientmart.operators.joins import having_keys, lookup
+from clientmart.runtime import materialize, scratch_folder
 
-_ENTRY_COLUMNS = (
-    "conversation struct<id: long, orphan: long>, turn long, tie long, "
-    "kind string, wave int, step int, call_id string, json string, problem string"
-)
+_PART = ["conversation", "section", "piece"]
 _LINK = ["conversation", "call_id"]
+_MENTION_COLUMNS = (
+    "conversation struct<id: long, orphan: long>, section long, piece long, turn long, tie long, "
+    "entry struct<kind: string, wave: int, step: int, call_id: string, json: string, problem: string>"
+)
+_TRANSCRIPT_COLUMNS = (
+    "conv_id long, section long, piece long, transcript string, n_messages long, n_calls long, n_linked long, "
+    "problems array<struct<turn: long, call_id: string, problem: string>>"
+)
+_SLICE_TURNS = 2000
 
 
-def _entries(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """What the turns hold, each with its ``place`` in the conversation."""
+def _in_parts(turns: DataFrame, section_turns: int) -> DataFrame:
+    """The turns with their ``section`` and ``piece``, and whether their conversation is ``divided`` into several."""
+    role, text = F.coalesce(F.lower(F.trim("role")), F.lit("unknown")), or_empty("text")
+    turn, tie = F.col("turn").cast("long"), F.xxhash64(role, text)
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64(turn, tie))
+    rows = turns.select(
+        fields(id=F.col("conv_id").cast("long"), orphan=alone).alias("conversation"),
+        F.floor(F.coalesce(turn, F.lit(0)) / section_turns).alias("section"),
+        turn,
+        tie.alias("tie"),
+        role.alias("role"),
+        text.alias("text"),
+    )
+
+    scratch = scratch_folder(turns.sparkSession)
+    pieces = F.ceil(F.count_distinct(F.struct("turn", "tie")) / section_turns).alias("pieces")
+    sections = materialize(rows.groupBy("conversation", "section").agg(pieces), scratch)
+    several = sections.groupBy("conversation").agg(F.sum("pieces").alias("parts")).where("parts > 1")
+    divided = broadcast_if_small(materialize(having_keys(sections, several.select("conversation"))))
+    scratch.remove()
+    piece = F.pmod(F.xxhash64("turn", "tie"), F.coalesce("pieces", F.lit(1)))
+    return rows.join(divided, ["conversation", "section"], "left").withColumns(
+        {"piece": piece, "divided": F.col("pieces").isNotNull()}
+    )
+
+
+def _links_across_parts(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Per part, the first call and the first result ``elsewhere`` in the conversation for each identifier it has."""
 
     def read(batch: pa.RecordBatch) -> Columns:
         texts = zip(batch["role"].to_pylist(), batch["text"].to_pylist(), strict=True)
-        found = [(row, *entry) for row, (role, text) in enumerate(texts) for entry in turn_entries(role, text, tools)]
-        rows, *values = zip(*found, strict=True)
-        origin = {name: batch[name].take(list(rows)) for name in ("conversation", "turn", "tie")}
-        return origin | dict(zip(Entry._fields, values, strict=True))
-
-    place = F.struct("turn", "tie", "wave", "step").alias("place")
-    return map_slices(turns, read, _ENTRY_COLUMNS).select("conversation", place, "kind", "call_id", "json", "problem")
-
-
-def _linked(entries: DataFrame) -> DataFrame:
-    """Give each result the place of its call, and name the faults that show only across turns."""
-
-    def first(kind: str) -> DataFrame:
-        return entries.where(F.col("kind") == kind).groupBy(*_LINK).agg(F.min("place").alias(f"{kind}_place"))
-
-    links = first("call").join(first("result").hint("shuffle_hash"), _LINK, "left")
-    place, call_place, result_place = map(F.col, ("place", "call_place", "result_place"))
-    is_call, is_result, is_need = (F.col("kind") == kind for kind in ("call", "result", "need"))
-    answers = is_result & (place == result_place)
-    problem = (
-        F.when(is_call & (place != call_place), "repeated_call")
-        .when(is_call & result_place.isNull(), "missing_result")
-        .when(is_result & call_place.isNull(), "result_without_call")
-        .when(is_result & (place != result_place), "repeated_result")
-        .when(is_need & call_place.isNull(), "unknown_dependency")
-        .when(is_need & (call_place > place), "dependency_on_later_turn")
-        .otherwise(F.col("problem"))
+        found = [(row, entry) for row, (role, text) in enumerate(texts) for entry in turn_entries(role, text, tools)]
+        named = [(row, entry) for row, entry in found if entry.call_id is not None]
+        rows = pa.array([row for row, _ in named], pa.int64())
+        origin = {name: batch[name].take(rows) for name in (*_PART, "turn", "tie")}
+        return origin | {"entry": [entry._asdict() for _, entry in named]}
+
+    scratch = scratch_folder(turns.sparkSession)
+    uses_tools = (F.col("role") == "tool") | F.col("text").contains(CALL_TAG)
+    mentions = materialize(map_slices(turns.where(uses_tools), read, _MENTION_COLUMNS), scratch)
+    mentions = mentions.select("*", "entry.kind", "entry.call_id")
+    firsts = (
+        mentions.where("kind IN ('call', 'result')")
+        .groupBy(*_LINK, "kind")
+        .agg(F.min(F.struct("turn", "tie", "entry", "section", "piece")).alias("first"))
+        .groupBy(*_LINK)
+        .agg(F.collect_list("first").alias("firsts"))
     )
-    named = lookup(entries.where("call_id IS NOT NULL"), links, _LINK).withColumns(
-        {
-            "problem": problem,
-            "place": F.when(answers, call_place).otherwise(place),
-            "kind": F.when(answers, "answer").otherwise(F.col("kind")),
-        }
+    links = materialize(
+        lookup(mentions.select(*_PART, "call_id").distinct(), firsts, _LINK, "inner")
+        .select(*_PART, F.explode("firsts").alias("first"))
+        .where("first.section != section OR first.piece != piece")
+        .groupBy(*_PART)
+        .agg(F.collect_list("first").alias("elsewhere"))
     )
-    return entries.where("call_id IS NULL").unionByName(named.select(*entries.columns))
-
-
-def _count(kind: str) -> Column:
-    return F.size(F.filter("entries", lambda entry: entry.kind == kind)).cast("long")
+    scratch.remove()
+    return links
 
 
 def format_chats(turns: DataFrame, tools: Mapping[str, Schema], section_turns: int = 1024) -> DataFrame:
@@ -86,49 +105,24 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Schema], section_turns: i
 
     A null text is empty, a null role is ``unknown``, and a null turn comes first in section 0. A turn without a
     conversation stands alone. Repeated rows count once; other rows of one turn are ordered by a hash of their content.
+    Texts of any length stay whole, further columns are ignored, and an empty table gives an empty table.
     """
-    role, text = F.coalesce(F.lower(F.trim("role")), F.lit("unknown")), or_empty("text")
-    turn, tie = F.col("turn").cast("long"), F.xxhash64(role, text)
-    alone = F.when(F.col("conv_id").isNull(), F.xxhash64(turn, tie))
-    rows = turns.select(
-        fields(id=F.col("conv_id").cast("long"), orphan=alone).alias("conversation"),
-        turn,
-        tie.alias("tie"),
-        role.alias("role"),
-        text.alias("text"),
-    )
-    uses_tools = (F.col("role") == "tool") | F.col("text").contains(CALL_TAG)
-    tool_entries = materialize(_entries(rows.where(uses_tools), tools))
-    entries = _entries(rows.where(~uses_tools), tools).unionByName(_linked(tool_entries))
-
-    def section(number: str) -> Column:
-        return F.floor(F.coalesce(number, F.lit(0)) / section_turns).alias("section")
 
-    sizes = rows.groupBy("conversation", section("turn")).agg(
-        F.ceil(F.count_distinct(F.struct("turn", "tie")) / section_turns).alias("pieces")
-    )
-    overfull = broadcast_if_small(materialize(sizes.where("pieces > 1")))
-    piece = F.pmod(F.xxhash64("place.turn", "place.tie"), F.coalesce("pieces", F.lit(1)))
-    grouped = (
-        entries.select("*", section("place.turn"))
-        .join(overfull, ["conversation", "section"], "left")
-        .groupBy("conversation", "section", piece.alias("piece"))
-        .agg(F.sort_array(F.collect_set(F.struct("place", "kind", "call_id", "json", "problem"))).alias("entries"))
-    )
-
-    messages = F.array_compact("entries.json")
-    problems = F.transform(
-        F.filter("entries", lambda entry: entry.problem.isNotNull()),
-        lambda entry: fields(turn=entry.place.turn, call_id=entry.call_id, problem=entry.problem),
-    )
-    return grouped.select(
-        F.col("conversation.id").alias("conv_id"),
-        "section",
-        "piece",
-        F.concat(F.lit('{"messages":['), F.array_join(messages, ","), F.lit("]}")).alias("transcript"),
-        F.size(messages).cast("long").alias("n_messages"),
-        _count("call").alias("n_calls"),
-        _count("answer").alias("n_linked"),
-        problems.alias("problems"),
-        (F.size(problems) == 0).alias("valid"),
+    def write(batch: pa.RecordBatch) -> Columns:
+        written = [
+            write_transcript(own, [Logged(at["turn"], at["tie"], Entry(**at["entry"])) for at in others or ()], tools)
+            for own, others in zip(batch["turns"].to_pylist(), batch["elsewhere"].to_pylist(), strict=True)
+        ]
+        part = {name: batch[name] for name in ("conv_id", "section", "piece")}
+        return part | {name: [each[name] for each in written] for name in written[0]}
+
+    rows = _in_parts(turns, section_turns)
+    parts = (
+        rows.groupBy(*_PART)
+        .agg(F.collect_set(F.struct("turn", "tie", "role", "text")).alias("turns"))
+        .join(broadcast_if_small(_links_across_parts(rows.where("divided"), tools)), _PART, "left")
+        .select(F.col("conversation.id").alias("conv_id"), "section", "piece", "turns", "elsewhere")
     )
+    transcripts = map_slices(parts, write, _TRANSCRIPT_COLUMNS, column="turns", size=_SLICE_TURNS)
+    # A part that held nothing but results is empty once they have moved to their calls.
+    return transcripts.where("n_messages > 0").withColumn("valid", F.size("problems") == 0)

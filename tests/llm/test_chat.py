@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import random
+from collections import defaultdict
 
 import pytest
 
 from clientmart.llm.chat import format_chats
+from clientmart.llm.documents import BROADCAST_ROWS_SETTING
 from clientmart.llm.tool_calls import canonical_json, schema_errors, turn_entries
 from tests.llm.support import frame, with_clashing_columns
 
@@ -107,6 +110,34 @@ def test_a_long_conversation_is_split_but_linked_whole(spark):
     assert format_chats(frame(spark, [], TURNS), TOOLS).count() == 0
 
 
+def test_sections_put_together_equal_the_undivided_conversation(spark, configure):
+    chance = random.Random(3)
+
+    def any_turn():
+        first, second, needed = chance.choices("abcdefgh", k=3)
+        calls = call(first, {"$result": needed}) + call(second, chance.randint(0, 12))
+        return chance.choice([("user", first), ("assistant", calls), ("tool", result(first, second))])
+
+    def put_together(section_turns):
+        whole = defaultdict(lambda: ([], [], []))
+        for row in format_chats(turns, TOOLS, section_turns).sort("section").collect():
+            messages, problems, linked = whole[row.conv_id]
+            messages += json.loads(row.transcript)["messages"]
+            problems += row.problems
+            linked += [True] * row.n_linked
+        return whole
+
+    turns = frame(spark, [(conv_id, turn, *any_turn()) for conv_id in range(30) for turn in range(conv_id)], TURNS)
+    undivided = put_together(1024)
+    configure({BROADCAST_ROWS_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert put_together(3) == undivided and len(undivided) == 29
+
+
+def test_turns_are_shuffled_once(spark, generated_dir):
+    transcripts = format_chats(spark.read.parquet(str(generated_dir / "conversations.parquet")), TOOLS)
+    assert transcripts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize(
     ("arguments", "errors"),
     [
