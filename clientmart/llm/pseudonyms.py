@@ -41,6 +41,36 @@ _DATE_LAYOUTS = (
 _SSN_RANGES = [898, 99, 9999]
 _UNUSED_AREA = 666
 
+# The countries whose IBANs have each length, by ISO 13616. The length tells an IBAN's end from the word after it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_LAYOUTS = (
+    *(rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()),
+    r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
+)
+
+# A value stands between characters that are neither letters nor digits, except that a time may follow a date.
+_VALUE_START = r"(?<![\p{L}\d])"
+_VALUE_END = r"(?:(?![\p{L}\d])|(?=T\d\d)(?<=-\d\d-\d\d))"
+
 
 def feistel(numbers: Column, ranges: Column, key: Column) -> Column:
     """Permute an array of integers, each from 0 to below its range, under a key.
@@ -105,6 +135,17 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(is_valid, completed(F.concat(network, _permute_characters(account, key))))
 
 
+def _account_number(value: Column, key: Column) -> Column:
+    """As for a card, but the last digit misses the check digit by as much as before. So it never becomes a card."""
+    first, middle, last = F.substring(value, 1, 1), F.substring(value, 2, F.length(value) - 2), F.right(value, F.lit(1))
+    miss = last.cast("int") - _luhn_check_digit(F.concat(first, middle))
+
+    def completed(body: Column) -> Column:
+        return F.concat(body, F.pmod(_luhn_check_digit(body) + miss, 10).cast("string"))
+
+    return let(F.concat(first, _permute_characters(middle, key)), completed)
+
+
 def _iban(value: Column, key: Column) -> Column:
     """The country stays, and the check digits are made anew."""
     country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
@@ -177,10 +218,10 @@ class Kind:
     pseudonym: Callable[[Column, Column], Column]
 
 
-# Where two kinds match at one place, the earlier one counts.
+# Where two kinds match at one place, the earlier one counts. A value that it finds invalid is offered to the next.
 KINDS = (
     Kind("email", r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@[\p{L}\d-]{1,63}+(?:\.[\p{L}\d-]{1,63}+){1,8}", _email),
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
+    Kind("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_IBAN_LAYOUTS)})", _iban),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     Kind("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
@@ -192,6 +233,10 @@ KINDS = (
     ),
 )
 
+# Sixteen digits that are no valid card. A mistyped card or a customer number names a person too, but can't be told
+# from a harmless serial number. Callers who would rather change both append this to ``KINDS``.
+ACCOUNT_NUMBER = Kind("account_number", r"\d{16}|\d{4}(?:-\d{4}){3}", _account_number)
+
 
 def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Replace valid personal values with pseudonyms that depend only on the value and on ``secret``.
@@ -199,29 +244,30 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) ->
     One row per input row: ``doc_id``, the new ``text``, which has the old one's length, ``n_replaced`` and
     ``n_<kind>`` for each kind. Look-alikes that fail validation (a wrong check digit, 30 February, an address with
     300 in it) stay as they are, and so do dates outside 1900 to 2099 and letters beyond Latin-1. A null text stays
-    null, with counts of 0. Ids play no part.
+    null and an empty one empty, with counts of 0, and a long one is searched to its end. Ids and further columns play
+    no part, so repeated rows get equal results. An empty table gives an empty table.
 
     A key derived from the secret is part of the query plan, so plans and event logs need the secret's protection.
     """
     if not secret:
         raise ValueError("pseudonyms without a secret could be reversed by anyone")
     text = F.col("text")
-    pattern = rf"(?<![\p{{L}}\d])(?:{'|'.join(f'(?:{kind.pattern})' for kind in kinds)})(?![\p{{L}}\d])"
+    pattern = f"{_VALUE_START}(?:{'|'.join(f'(?:{kind.pattern})' for kind in kinds)}){_VALUE_END}"
 
     def replacement(value: Column) -> Column:
         def of_kind(kind: Kind) -> Column:
             key = F.lit(hashlib.sha256(f"{kind.name}:{secret}".encode()).hexdigest())
-            found = fields(kind=F.lit(kind.name), old=value, new=kind.pseudonym(value, key))
-            return F.when(value.rlike(f"^(?:{kind.pattern})$"), found)
+            pseudonym = F.when(value.rlike(f"^(?:{kind.pattern})$"), kind.pseudonym(value, key))
+            return let(pseudonym, lambda new: F.when(new.isNotNull(), fields(kind=F.lit(kind.name), new=new)))
 
-        return F.coalesce(*map(of_kind, kinds))
+        return F.coalesce(*map(of_kind, kinds), fields(kind=F.lit(None).cast("string"), new=value))
 
     def count(condition: Callable[[Column], Column]) -> Column:
-        return F.size(F.filter("found", lambda each: each.new.isNotNull() & condition(each.kind))).cast("long")
+        return F.size(F.filter("found", lambda each: condition(each.kind))).cast("long")
 
     values = F.when(text.rlike(r"[\d@]"), find_all(text, pattern)).otherwise(F.array())
     found = docs.select("doc_id", "text", F.transform(values, replacement).alias("found"))
-    replaced = replace_all(text, pattern, F.transform("found", lambda each: F.coalesce(each.new, each.old)))
+    replaced = replace_all(text, pattern, F.col("found.new"))
     return found.select(
         "doc_id",
         F.when(F.size("found") > 0, replaced).otherwise(text).alias("text"),

@@ -14,7 +14,7 @@ from clientmart.llm.decontamination import find_contamination
 from clientmart.llm.documents import broadcast_if_small
 from clientmart.llm.jaccard import jaccard_join
 from clientmart.llm.language import identify_languages, train_language_model
-from clientmart.llm.pseudonyms import pseudonymize
+from clientmart.llm.pseudonyms import ACCOUNT_NUMBER, KINDS, pseudonymize
 from clientmart.llm.quality import judge_quality
 from clientmart.llm.secrets import PATTERN_KINDS, scan_secrets
 from clientmart.llm.urls import ALLOW, BLOCK, SiteRule, filter_urls
@@ -100,13 +100,13 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with pseudonyms for its personal data.
+    """Every document with pseudonyms for its personal data, sixteen-digit account numbers included.
 
     The secret is the session's ``spark.clientmart.pseudonymSecret``. Without it this is a trial run under a published
     secret, whose pseudonyms anyone can reverse.
     """
     secret = spark.conf.get(PSEUDONYM_SECRET_SETTING, _TRIAL_SECRET)
-    return pseudonymize(read_table(spark, data_dir, "documents"), secret)
+    return pseudonymize(read_table(spark, data_dir, "documents"), secret, (*KINDS, ACCOUNT_NUMBER))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

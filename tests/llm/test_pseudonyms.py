@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientmart.llm import queries
-from clientmart.llm.pseudonyms import feistel, pseudonymize
+from clientmart.llm.pseudonyms import ACCOUNT_NUMBER, KINDS, feistel, pseudonymize
 from tests.llm.support import frame, runs_python, stored_rows, with_clashing_columns
 
 VALID = {
@@ -27,10 +27,12 @@ LOOK_ALIKES = (
     "x4111111111111111 version 4.0 @home"
 )
 
+NEIGHBOURS = ["BE68 5390 0754 7034", "BE68 5390 0754 7034 BIC", "BE68 5390 0754 7034 2000-02-29T10:30:00Z"]
+
 
 @pytest.fixture(scope="module")
 def results(spark):
-    texts = [value for values in VALID.values() for value in values]
+    texts = [value for values in VALID.values() for value in values] + NEIGHBOURS
     texts += [LOOK_ALIKES, None, "", "😀 call 202-555-0143, or (202) 555-0143.", "pad 10.0.0.1 " * 2000]
     rows = pseudonymize(with_clashing_columns(frame(spark, enumerate(texts))), "test").collect()
     return {texts[row.doc_id]: row for row in rows}
@@ -72,6 +74,26 @@ def test_other_text_stays(results):
     assert long.n_ip_address == 2000 and len(set(long.text.split())) == 2
 
 
+def test_what_follows_a_value_does_not_hide_it(results):
+    iban, before_word, before_time = (results[text].text for text in NEIGHBOURS)
+    assert iban != NEIGHBOURS[0]
+    assert (before_word, before_time) == (f"{iban} BIC", f"{iban} {results['2000-02-29'].text}T10:30:00Z")
+
+
+def test_account_numbers_are_permuted_apart_from_cards(spark):
+    def checksum(number):
+        return sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(number[::-1])) % 10
+
+    numbers = [f"{first}1111111111111{last:02d}" for first in "049" for last in range(30)]
+    rows = pseudonymize(frame(spark, enumerate(numbers)), "test", (*KINDS, ACCOUNT_NUMBER)).collect()
+    assert len({row.text for row in rows} - set(numbers)) == len(numbers)
+    for row in rows:
+        old = numbers[row.doc_id]
+        is_card = old[0] == "4" and checksum(old) == 0
+        assert (shape(row.text), row.text[0], checksum(row.text)) == (shape(old), old[0], checksum(old))
+        assert (row.n_replaced, row.n_card, row.n_account_number) == (1, is_card, not is_card)
+
+
 def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
     numbers = F.array(F.col("id") % 3, F.floor(F.col("id") / 3) % 10, F.floor(F.col("id") / 30))
     permuted = spark.range(210).select(*(feistel(numbers, F.lit([3, 10, 7]), F.lit(key)) for key in "ab")).collect()
@@ -94,6 +116,6 @@ def test_the_query_leaves_no_address_and_runs_no_python(spark, generated_dir):
     assert not runs_python(result)
     texts = dict(result.select("doc_id", "text").collect())
     for doc in stored_rows(generated_dir, "documents"):
-        personal = re.findall(r"[\w.]+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+", doc["text"])
+        personal = re.findall(r"[\w.]+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b", doc["text"])
         assert not any(value in texts[doc["doc_id"]] for value in personal)
         assert re.search(r"[\d@]", doc["text"]) or texts[doc["doc_id"]] == doc["text"]
