@@ -3,9 +3,9 @@
 The method is from Moore and Lewis, "Intelligent Selection of Language Model Training Data" (ACL 2010). Both models
 are word bigram models with one vocabulary and the same smoothing, counted over every token.
 
-The bigram counts grow with the corpus and are never gathered in one place. Documents are dealt into blocks and
-bigrams into shards, both of a fixed size. Each block sends its distinct bigrams, with their counts, to the shards; a
-shard adds up what it gets and answers with the totals. However common a bigram is, a block mentions it once.
+The bigram counts grow with the corpus and are never gathered in one place. Documents are dealt into blocks of a fixed
+size. Each block counts its distinct bigrams and trades these counts for those of the whole corpus (``totals``).
+However common a bigram is, a block mentions it once.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientmart.llm.batches import Columns, arrow_schema, map_slices, offsets_of
+from clientmart.llm.totals import MESSAGE_COLUMNS, answered, pack, plan_hops, unpack
 from clientmart.runtime import materialize, scratch_folder
 
 # Texts are lower-cased, so no word can be spelled like these two tokens.
@@ -37,13 +37,14 @@ class BigramModels:
 
     A word is in the vocabulary if it occurs twice and makes up ``min_word_share`` of the target or of the corpus, so
     there are at most ``2 / min_word_share`` of them. All others are counted and scored as ``UNKNOWN``. ``prior`` is
-    the weight, in tokens, of the next simpler model in each estimate. ``block_tokens`` sizes the units of work and
-    has no effect on the result.
+    the weight, in tokens, of the next simpler model in each estimate. ``block_tokens`` sizes the units of work, and
+    ``fan_out`` bounds the messages that one sends or gets; neither has an effect on the result.
     """
 
     min_word_share: float = 1e-6
     prior: float = 1000.0
     block_tokens: int = 600_000
+    fan_out: int = 1024
 
 
 @dataclass(frozen=True)
@@ -54,16 +55,6 @@ class _Vocabulary:
     counts: np.ndarray
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Integers in a fraction of the space of an array column: their bytes are grouped by place and compressed."""
-    return zstandard.compress(np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(column: pa.ChunkedArray, rows: int = 1) -> list[np.ndarray]:
-    planes = (np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(8, -1) for cell in column.to_pylist())
-    return [np.ascontiguousarray(each.T).view("<i8").reshape(rows, -1) for each in planes]
-
-
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """The lower-cased words of each text followed by ``END``; null for a text without words."""
     trimmed = pc.utf8_trim_whitespace(pc.utf8_lower(texts))
@@ -103,7 +94,7 @@ def _encoded(rows: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
         tokens = _tokens(batch["text"])
         numbers = pc.index_in(tokens.flatten(), vocabulary.words).fill_null(unknown).to_numpy()
         offsets = offsets_of(tokens.value_lengths().fill_null(0).to_numpy())
-        packed = [_pack(numbers[start:end]) for start, end in pairwise(offsets)]
+        packed = [pack(numbers[start:end]) for start, end in pairwise(offsets)]
         return {"doc_id": batch["doc_id"], "in_target": batch["in_target"], "tokens": packed}
 
     return map_slices(rows, encode, "doc_id long, in_target boolean, tokens binary", size=_SLICE_BYTES)
@@ -112,8 +103,8 @@ def _encoded(rows: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
 class _Block:
     """The tokens of some documents laid end to end, and their distinct bigrams, which don't depend on row order."""
 
-    def __init__(self, docs: pa.Table, n_words: int, n_shards: int):
-        by_document = [tokens[0] for tokens in _unpack(docs["tokens"])]
+    def __init__(self, docs: pa.Table, n_words: int):
+        by_document = [tokens[0] for tokens in unpack(docs["tokens"])]
         self.lengths = np.array([len(tokens) for tokens in by_document])
         self.tokens = np.concatenate(by_document)
         self.owners = np.repeat(np.arange(len(docs)), self.lengths)
@@ -126,9 +117,11 @@ class _Block:
 
         pairs = self.tokens[self.previous] * n_words + self.tokens
         self.bigrams, self.bigram_at = np.unique(pairs, return_inverse=True)
-        mixed = self.bigrams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        self.shards = (mixed >> np.uint64(24)).astype(np.int64) % n_shards
-        self.by_shard = np.argsort(self.shards, kind="stable")
+
+    def bigram_counts(self) -> np.ndarray:
+        """Two rows: how often each bigram occurs in the block's target documents, and in all of its documents."""
+        sides = (self.bigram_at[self.in_target], self.bigram_at)
+        return np.stack([np.bincount(at, minlength=len(self.bigrams)) for at in sides])
 
     def own_counts(self, numbers: np.ndarray) -> np.ndarray:
         """For a number per token, how often it occurs in the token's document."""
@@ -136,31 +129,8 @@ class _Block:
         return counts[index]
 
 
-def _requests(block: _Block) -> Columns:
-    """Per shard, three rows: the steps between the block's ascending bigrams, and their two counts in the block."""
-    size = len(block.bigrams)
-    counts = [np.bincount(at, minlength=size) for at in (block.bigram_at[block.in_target], block.bigram_at)]
-    entries = np.stack([block.bigrams, *counts])[:, block.by_shard]
-    shards, starts = np.unique(block.shards[block.by_shard], return_index=True)
-    parts = (entries[:, start:end] for start, end in pairwise([*starts, size]))
-    return {"shard": shards, "entries": [_pack(np.vstack([np.diff(part[0], prepend=0), part[1:]])) for part in parts]}
-
-
-def _totals(requests: pa.Table) -> pa.Table:
-    """Answer each request to one shard with the corpus-wide counts of its bigrams, in the order asked."""
-    entries = _unpack(requests["entries"], rows=3)
-    _, index = np.unique(np.concatenate([np.cumsum(part[0]) for part in entries]), return_inverse=True)
-    totals = np.stack([np.bincount(index, counts)[index] for counts in np.hstack([part[1:] for part in entries])])
-    offsets = offsets_of([part.shape[1] for part in entries])
-    packed = [_pack(totals[:, start:end]) for start, end in pairwise(offsets)]
-    return pa.table({"block": requests["block"], "shard": requests["shard"], "totals": packed})
-
-
-def _token_losses(block: _Block, answers: pa.Table, word_counts: np.ndarray, prior: float) -> list[np.ndarray]:
+def _token_losses(block: _Block, word_counts: np.ndarray, bigram_counts: np.ndarray, prior: float) -> list[np.ndarray]:
     """The bits that each token costs under the target and the background model, its own document left out of both."""
-    bigram_counts = np.empty((2, len(block.bigrams)), np.int64)
-    if len(answers):
-        bigram_counts[:, block.by_shard] = np.hstack(_unpack(answers.sort_by("shard")["totals"], rows=2))
     own_words, own_bigrams = block.own_counts(block.tokens), block.own_counts(block.bigram_at)
 
     def losses(words: np.ndarray, bigrams: np.ndarray, is_member: np.ndarray | bool) -> np.ndarray:
@@ -196,18 +166,18 @@ def score_cross_entropy(
     spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_parts))
     blocks = materialize(_encoded(rows, vocabulary).withColumn("block", spread))
 
-    request_columns = "block long, shard long, entries binary"
+    first_hop, *further_hops = plan_hops(n_parts, models.fan_out)
     score_columns = _SCORES + (", token_differences array<float>" if per_token else "")
-    request_schema, score_schema = arrow_schema(request_columns), arrow_schema(score_columns)
+    score_schema, n_models = arrow_schema(score_columns), len(word_counts)
 
     def ask(members: pa.Table) -> pa.Table:
-        requests = _requests(_Block(members, n_words, n_parts))
-        sender = pa.repeat(members["block"][0], len(requests["shard"]))
-        return pa.Table.from_pydict({"block": sender, **requests}, request_schema)
+        block = _Block(members, n_words)
+        return first_hop.requests(members["block"][0].as_py(), block.bigrams, block.bigram_counts())
 
     def score(members: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(members, n_words, n_parts)
-        target, background = _token_losses(block, answers, word_counts, models.prior)
+        block = _Block(members, n_words)
+        bigram_counts = first_hop.totals(block.bigrams, answers, n_models)
+        target, background = _token_losses(block, word_counts, bigram_counts, models.prior)
 
         def mean(losses: np.ndarray) -> pa.Array:
             sums = np.bincount(block.owners, losses, len(members))
@@ -224,6 +194,5 @@ def score_cross_entropy(
         }
         return pa.Table.from_pydict(columns, score_schema)
 
-    requests = blocks.groupBy("block").applyInArrow(ask, request_columns)
-    answers = requests.groupBy("shard").applyInArrow(_totals, "block long, shard long, totals binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, score_columns)
+    answers = answered(blocks.groupBy("block").applyInArrow(ask, MESSAGE_COLUMNS), further_hops, n_models)
+    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, score_columns)

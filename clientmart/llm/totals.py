@@ -1,0 +1,115 @@
+"""Giving every block of a corpus the corpus-wide totals of the keys that it has counted.
+
+A block sends its counts, packed, to the shards that own the keys, and a shard answers with the sums. If every block
+wrote to every shard, the messages would grow with the square of the corpus, and the shard of a common key would hear
+from all blocks. So counts travel in hops, as in a butterfly network: blocks and shards are numbered with one digit per
+hop, and a hop replaces one digit of the sender's number with a digit of the key's hash. Counts of one key are added up
+wherever they meet, and the totals come back the same way. No task gets more messages than a digit has values.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count, pairwise
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from clientmart.llm.batches import offsets_of
+
+MESSAGE_COLUMNS = "asker long, shard long, numbers binary"
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Integers in a fraction of the space of an array column: their bytes are grouped by place and compressed."""
+    return zstandard.compress(np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(column: pa.ChunkedArray, rows: int = 1) -> list[np.ndarray]:
+    """What ``pack`` was given for each cell, as a matrix of so many rows."""
+    planes = (np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(8, -1) for cell in column.to_pylist())
+    return [np.ascontiguousarray(each.T).view("<i8").reshape(rows, -1) for each in planes]
+
+
+@dataclass(frozen=True)
+class Hop:
+    """The step that settles the digit at ``place`` of a shard's number, written to the base ``base``."""
+
+    base: int
+    place: int
+
+    def _shards(self, asker: int, keys: np.ndarray) -> np.ndarray:
+        unit = self.base**self.place
+        owners = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(24)).astype(np.int64)
+        return asker + (owners // unit % self.base - asker // unit % self.base) * unit
+
+    def requests(self, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One message per shard: the steps between its share of the ascending ``keys``, then their rows of counts."""
+        shards = self._shards(asker, keys)
+        order = np.argsort(shards, kind="stable")
+        entries = np.vstack([keys, counts])[:, order]
+        addressed, starts = np.unique(shards[order], return_index=True)
+        parts = (entries[:, start:end] for start, end in pairwise([*starts, len(keys)]))
+        packed = pa.array([pack(np.vstack([np.diff(part[0], prepend=0), part[1:]])) for part in parts], pa.binary())
+        return pa.table({"asker": np.full_like(addressed, asker), "shard": addressed, "numbers": packed})
+
+    def totals(self, keys: np.ndarray, answers: pa.Table, n_counts: int) -> np.ndarray:
+        """The answers to the ``requests`` of one asker, as rows of counts in the order of its keys."""
+        totals = np.empty((n_counts, len(keys)), np.int64)
+        if len(keys):
+            order = np.argsort(self._shards(answers["asker"][0].as_py(), keys), kind="stable")
+            totals[:, order] = np.hstack(unpack(answers.sort_by("shard")["numbers"], n_counts))
+        return totals
+
+
+def plan_hops(n_blocks: int, fan_out: int) -> list[Hop]:
+    """The fewest hops that connect so many blocks with at most ``fan_out`` messages from and to each."""
+    if fan_out < 2:
+        raise ValueError("a hop needs at least two ways to go")
+    n_hops = next(n for n in count(1) if fan_out**n >= n_blocks)
+    base = next(base for base in count(math.floor(n_blocks ** (1 / n_hops))) if base**n_hops >= n_blocks)
+    return [Hop(base, place) for place in range(n_hops)]
+
+
+class _Shard:
+    """The requests that one shard has got, and their distinct ``keys`` with summed ``counts``."""
+
+    def __init__(self, requests: pa.Table, n_counts: int):
+        entries = unpack(requests["numbers"], 1 + n_counts)
+        self._requests, self._offsets = requests, offsets_of([part.shape[1] for part in entries])
+        self.number = requests["shard"][0].as_py()
+        self.keys, self._at = np.unique(np.concatenate([np.cumsum(part[0]) for part in entries]), return_inverse=True)
+        sums = [np.bincount(self._at, counts) for counts in np.hstack([part[1:] for part in entries])]
+        self.counts = np.stack(sums).astype(np.int64)
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """Answer each request with the totals of its keys, in the order asked."""
+        packed = [pack(totals[:, self._at[start:end]]) for start, end in pairwise(self._offsets)]
+        return pa.table({"asker": self._requests["asker"], "shard": self._requests["shard"], "numbers": packed})
+
+
+def answered(requests: DataFrame, further_hops: Sequence[Hop], n_counts: int) -> DataFrame:
+    """One answer per request. The requests have made one hop, and carry ``n_counts`` counts per key."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        shard = _Shard(received, n_counts)
+        return shard.answers(shard.counts)
+
+    def ask_on(received: pa.Table) -> pa.Table:
+        shard = _Shard(received, n_counts)
+        return further_hops[0].requests(shard.number, shard.keys, shard.counts)
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        shard = _Shard(received, n_counts)
+        return shard.answers(further_hops[0].totals(shard.keys, answers, n_counts))
+
+    if not further_hops:
+        return requests.groupBy("shard").applyInArrow(answer, MESSAGE_COLUMNS)
+    # Both steps read the same shuffle, so the requests are computed and written once.
+    by_shard = requests.repartition("shard").groupBy("shard")
+    onward = answered(by_shard.applyInArrow(ask_on, MESSAGE_COLUMNS), further_hops[1:], n_counts)
+    return by_shard.cogroup(onward.groupBy("asker")).applyInArrow(hand_back, MESSAGE_COLUMNS)

@@ -37,14 +37,14 @@ def brute_force(docs, models):
     return [[a - b for a, b in zip(*(losses(own, side) for side in sides), strict=True)] for own in range(len(docs))]
 
 
-@pytest.mark.parametrize("block_tokens", [20, 100_000])
-def test_losses_equal_models_counted_by_hand(spark, block_tokens):
+@pytest.mark.parametrize(("block_tokens", "fan_out"), [(20, 1024), (20, 5), (100_000, 1024)])
+def test_losses_equal_models_counted_by_hand(spark, block_tokens, fan_out):
     chance, words = random.Random(5), [f"W{number}" for number in range(40)]
     weights = [1 / (1 + number) for number in range(40)]
     docs = [(n, " ".join(chance.choices(words, weights, k=chance.randint(1, 40))), n % 3 == 0) for n in range(30)]
     docs += [(30, None, True), (31, " \n", False), (None, " w1\u00a0 w2\n", None), (32, "w1 w2 " * 300, False)]
     docs += [docs[0]]
-    models = BigramModels(min_word_share=0.01, prior=5, block_tokens=block_tokens)
+    models = BigramModels(min_word_share=0.01, prior=5, block_tokens=block_tokens, fan_out=fan_out)
     scored = score_cross_entropy(with_clashing_columns(frame(spark, docs, FLAGGED)), F.col("good"), models, True)
     rows, expected = scored.collect(), dict(zip((doc[0] for doc in docs), brute_force(docs, models), strict=True))
     assert len(rows) == len(docs)

@@ -1,0 +1,28 @@
+from __future__ import annotations
+
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from clientmart.llm.totals import plan_hops
+
+
+@pytest.mark.parametrize(("n_blocks", "n_hops"), [(1, 1), (1024, 1), (1025, 2), (1024**2, 2), (50_000_000, 3)])
+def test_few_hops_reach_all_blocks(n_blocks, n_hops):
+    hops = plan_hops(n_blocks, 1024)
+    assert len(hops) == n_hops and hops[0].base <= 1024 and hops[0].base ** n_hops >= n_blocks
+
+
+def test_a_key_of_every_block_meets_in_one_shard_without_flooding_any():
+    askers, key = range(1000), np.array([7])
+    for hop in plan_hops(1000, 6):
+        received = Counter(hop.requests(asker, key, np.array([[1]]))["shard"][0].as_py() for asker in askers)
+        assert max(received.values()) <= 6
+        askers = list(received)
+    assert len(askers) == 1
+
+
+def test_a_fan_out_of_one_is_refused():
+    with pytest.raises(ValueError):
+        plan_hops(10, 1)
