@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 
 from clientmart.jobs import backlog
 from clientmart.jobs.runs import RowCounts, Run
+from clientmart.operators.frames import union_all
 from clientmart.operators.keys import Keys
 from clientmart.plans import bronze, quality
 from clientmart.runtime import concurrently, for_each
 from clientmart.sources import line_files
+from clientmart.sources.inbox import is_json_array
 from clientmart.sources.registry import (
     AUDIT_COLUMNS,
     CHANGE_LOG,
     FILE_KEY,
-    JSON_ARRAY,
     MANIFEST,
     ROW_KEY,
     SOURCES,
@@ -43,8 +45,11 @@ def _lines_of(tables: Snapshot, deliveries: DataFrame) -> DataFrame | None:
     """The lines of the deliveries that are read in splits, if there are any."""
     if "path" not in deliveries.columns:
         return None
-    paths = [path for (path,) in deliveries.where("is_split").select("path").collect()]
-    return line_files.restored(tables.hold(line_files.read_lines(tables.spark, paths))) if paths else None
+    paths = defaultdict(list)
+    for path, is_array in deliveries.where("is_split").selectExpr("path", is_json_array()).collect():
+        paths["}" if is_array else "\n"].append(path)
+    lines = [line_files.read_lines(tables.spark, files, ending) for ending, files in paths.items()]
+    return line_files.restored(tables.hold(union_all(lines))) if lines else None
 
 
 def _route(tables: Snapshot, deliveries: DataFrame, lines: DataFrame | None) -> DataFrame:
@@ -72,9 +77,11 @@ def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source
         deliveries = deliveries.where(" OR ".join(source.delivers("file_name") for source in sources))
     lines = _lines_of(draft, deliveries)
     routed = draft.hold(_route(draft, deliveries, lines))
-    largest_file = dict(routed.where(bronze.NEEDS_LANDING).groupBy("source_system").max("size").collect())
+    due = routed.where(bronze.NEEDS_LANDING)
+    largest_file = dict(due.groupBy("source_system").max("size").collect())
     landing = [source for source in sources if source.system in largest_file]
-    split = [source for source in landing if lines is not None and source.file_format != JSON_ARRAY]
+    without_content = [] if lines is None else due.where("size IS NULL").select("source_system").distinct().collect()
+    split = [source for source in landing if (source.system,) in without_content]
     records = for_each(spark, split, lambda source: draft.hold(bronze.split_records(source, lines, routed)))
 
     def write_rows(source: Source) -> Written:

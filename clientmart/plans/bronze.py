@@ -21,6 +21,7 @@ _READERS = {
     JSON_LINES: json_files.read_json_lines,
     CSV: csv_files.read_csv_files,
 }
+_RECORDS = {JSON_ARRAY: line_files.array_records, JSON_LINES: line_files.json_records, CSV: line_files.csv_records}
 
 
 def _header_columns(source: Source) -> str:
@@ -35,10 +36,11 @@ def fingerprints(deliveries: DataFrame, lines: DataFrame | None = None) -> DataF
     ``lines`` are those of the files that come without a content.
     """
     sources = {source.delivers("file_name"): source for source in SOURCES}
-    digest = "sha2(content, 256)"
+    digest, is_empty_array = "sha2(content, 256)", json_files.is_empty_array("content")
     if lines is not None:
-        deliveries = deliveries.join(line_files.digests(lines), "delivery_id", "left")
-        digest = f"coalesce({digest}, digest)"
+        emptiness = lines.groupBy("delivery_id").agg(*named(is_empty=f"every({json_files.is_empty_array('line')})"))
+        deliveries = deliveries.join(line_files.digests(lines).join(emptiness, "delivery_id"), "delivery_id", "left")
+        digest, is_empty_array = f"coalesce({digest}, digest)", f"coalesce({is_empty_array}, is_empty)"
     return deliveries.select(
         "delivery_id",
         "arrived_at",
@@ -49,7 +51,7 @@ def fingerprints(deliveries: DataFrame, lines: DataFrame | None = None) -> DataF
             source_system=case({match: literal(source.system) for match, source in sources.items()}),
             source_format=case({match: literal(source.file_format) for match, source in sources.items()}),
             header_columns=case({match: _header_columns(source) for match, source in sources.items()}),
-            is_empty_array=json_files.is_empty_array("content"),
+            is_empty_array=is_empty_array,
         ),
     )
 
@@ -95,10 +97,14 @@ def landed_rows(
 
 
 def split_records(source: Source, lines: DataFrame, routed: DataFrame) -> DataFrame:
-    """The numbered records, with name and hash, of the source's files that are read by line and need landing."""
+    """The numbered records, with name and hash, of the source's files that are read by line and need landing.
+
+    Those of JSON arrays are parsed already, because one bad record decides about all rows of its file.
+    """
     files = routed.where(f"source_system = '{source.system}' AND {NEEDS_LANDING}").select("delivery_id", *FILE_KEY)
-    number = line_files.csv_records if source.file_format == CSV else line_files.json_records
-    return lookup(number(having_keys(lines, files.select("delivery_id"))), files, ["delivery_id"])
+    numbered = _RECORDS[source.file_format](having_keys(lines, files.select("delivery_id")))
+    records = lookup(numbered, files, ["delivery_id"])
+    return json_files.parse_array_records(records, source) if source.file_format == JSON_ARRAY else records
 
 
 def split_headers(records: DataFrame) -> DataFrame:
@@ -108,6 +114,8 @@ def split_headers(records: DataFrame) -> DataFrame:
 
 def split_rows(source: Source, records: DataFrame, run_time: datetime) -> DataFrame:
     """The bronze rows of ``split_records``."""
+    if source.file_format == JSON_ARRAY:
+        return with_audit_columns(source, json_files.rows_of_valid_arrays(records), run_time)
     if source.file_format == JSON_LINES:
         return with_audit_columns(source, json_files.parse_json_lines(records, source), run_time)
     places = split_headers(records).selectExpr("delivery_id", f"{csv_files.column_places('header', source)} AS places")

@@ -1,7 +1,7 @@
 """Delivered files as a DataFrame with one row per file: ``delivery_id``, ``file_name``, ``arrived_at``, ``content``.
 
-The deliveries of a folder also have ``path``, ``size`` and ``is_split``. That marks its CSV and JSON Lines files, whose
-``content`` is null: they may be of any size, and are read in splits (``line_files``).
+The deliveries of a folder also have ``path``, ``size`` and ``is_split``. That marks its CSV and JSON Lines files and
+its large JSON arrays, whose ``content`` is null: they may be of any size, and are read in splits (``line_files``).
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from clientmart.sources.registry import INBOX, INPUT_SCHEMAS, JSON_ARRAY, SOURCE
 
 # Spark's text source finds no line in a file that holds just a byte order mark.
 _SHORTEST_SPLIT_FILE = 4
+# Up to this size, one task parses a JSON array sooner than many can find its objects. The rows are the same.
+_LONGEST_WHOLE_ARRAY = 64 * 2**20
 
 
 def is_delivery_table(path: str) -> bool:
@@ -21,6 +23,11 @@ def is_delivery_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+def is_json_array() -> str:
+    """Whether a delivery's ``file_name`` is that of a source which comes as a JSON array."""
+    return f"({' OR '.join(source.delivers('file_name') for source in SOURCES if source.file_format == JSON_ARRAY)})"
+
+
 def _as_deliveries(files: DataFrame, content: str, is_split: str = "false") -> DataFrame:
     described = ["file_name", "arrived_at", "path", "size", f"{is_split} AS is_split"]
     return files.selectExpr("xxhash64(path) AS delivery_id", *described, f"{content} AS content")
@@ -49,10 +56,12 @@ def _empty_files(binary_files: DataFrame) -> DataFrame | None:
 def _folder_deliveries(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     has_lines = " OR ".join(source.delivers("file_name") for source in SOURCES if source.file_format != JSON_ARRAY)
-    is_split = f"(({has_lines}) AND size >= {_SHORTEST_SPLIT_FILE})"
-    is_whole = f"NOT {is_split} AND size <= {spark.conf.get('spark.sql.sources.binaryFile.maxLength')}"
+    longest_value = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    is_large_array = f"{is_json_array()} AND size > {min(_LONGEST_WHOLE_ARRAY, longest_value)}"
+    is_split = f"(({has_lines} OR {is_large_array}) AND size >= {_SHORTEST_SPLIT_FILE})"
+    is_whole = f"NOT {is_split} AND size <= {longest_value}"
 
-    # A JSON array that doesn't fit in one value is stood in for by a note, and so is reported as unreadable.
+    # A file of no source is only logged, so a note stands in for one that doesn't fit in one value.
     note = f"concat_ws(' ', {literal('Too large to read:')}, size, unix_micros(arrived_at))"
     deliveries = _as_deliveries(_listed(files, "content").where(is_whole), "CAST(content AS STRING)").union(
         _as_deliveries(_listed(files).where(f"NOT ({is_whole})"), case({f"NOT {is_split}": note}), is_split)

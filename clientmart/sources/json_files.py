@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from clientmart.functions.sql import named
 from clientmart.functions.text import is_blank
 from clientmart.operators.frames import spread_by
+from clientmart.operators.joins import having_keys
 from clientmart.sources.registry import FILE_KEY, ROW_KEY, Source
 
 _STRICT_JSON = """map(
@@ -59,7 +61,7 @@ def is_empty_array(json: str) -> str:
 def read_json_arrays(files: DataFrame, source: Source, spread: bool = False) -> DataFrame:
     """One row per array element. A file that isn't one valid array of objects gives no rows at all.
 
-    An array has no record boundaries to split at, so its rows can be spread only after one task has parsed it.
+    Each file is one value here, so its rows can be spread only after one task has parsed it.
     """
     rows = (
         _parse_whole(files, "content", source, is_array=True)
@@ -81,3 +83,29 @@ def parse_json_lines(lines: DataFrame, source: Source) -> DataFrame:
     numbered = lines.selectExpr(*FILE_KEY, "position + 1L AS source_row_number", "line")
     parsed = _parse_whole(numbered, "line", source, is_array=False)
     return parsed.selectExpr(*ROW_KEY, "value.*", "value IS NULL AS is_corrupt")
+
+
+def parse_array_records(records: DataFrame, source: Source) -> DataFrame:
+    """Parse the numbered ``record``s of arrays that were cut after each object.
+
+    ``value`` is null unless the record is one object after the opening bracket or a comma. ``is_end`` marks a
+    closing bracket.
+    """
+    trimmed = r"regexp_replace(record, r'\A[ \t\r\n]++', '')"
+    elements = records.select(
+        *FILE_KEY,
+        *named(
+            source_row_number="position + 1L",
+            is_end=rf"{trimmed} RLIKE r'\A\][ \t\r\n]*+\z'",
+            element=f"IF(startswith({trimmed}, IF(position = 0, '[', ',')), substr({trimmed}, 2), '')",
+        ),
+    )
+    return _parse_whole(elements, "element", source, is_array=False).drop("element")
+
+
+def rows_of_valid_arrays(parsed: DataFrame) -> DataFrame:
+    """The rows of those files in ``parse_array_records`` that hold nothing but objects and end after the last."""
+    ends_last = "max(IF(is_end, source_row_number, NULL)) = max(source_row_number)"
+    files = parsed.groupBy(*FILE_KEY).agg(*named(is_valid=f"count_if(value IS NULL) = 1 AND {ends_last}"))
+    valid = files.where("is_valid").select(*FILE_KEY)
+    return having_keys(parsed.where("NOT is_end"), valid).select(*ROW_KEY, "value.*")

@@ -1,4 +1,7 @@
-"""CSV and JSON Lines files of any size: read in splits by many tasks, then hashed and numbered as a whole."""
+"""Files of any size: read in splits by many tasks, then hashed and numbered as a whole.
+
+A JSON array need not hold a single line feed, so its lines are taken to end at closing braces.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientmart.functions.sql import named
 from clientmart.functions.text import is_blank
-from clientmart.operators.joins import lookup
+from clientmart.operators.joins import having_keys, lookup
 from clientmart.operators.sequences import Sequences, following, previous, sum_before
 from clientmart.sources.files import decoded_path, without_globbing
 
@@ -21,26 +24,32 @@ _FILE, _PLACE = ["delivery_id"], ["split_start", "split_row"]
 # A line that begins outside quotes and ends inside them.
 _LEAVES_QUOTE_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
+# All that valid JSON holds outside its strings.
+_JSON_TOKENS = r"\A(?:[ \t\r\n,:\[\]{}\d.eE+-]++|true|false|null)*+\z"
+
+_JOINED_LINES = f"array_join(sort_array(collect_list(struct({', '.join(_PLACE)}, line))).line, '')"
+
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Sequence[str], ending: str = "\n") -> DataFrame:
     """The lines of files, each with its place. Store them before use, so that all steps see the same bytes."""
-    return spark.read.text([without_globbing(decoded_path(path)) for path in paths], lineSep="\n").selectExpr(
+    return spark.read.text([without_globbing(decoded_path(path)) for path in paths], lineSep=ending).selectExpr(
         "xxhash64(_metadata.file_path) AS delivery_id",
         "_metadata.file_size AS size",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS split_row",
         "value AS line",
+        f"char({ord(ending)}) AS ending",
     )
 
 
 def restored(lines: DataFrame) -> DataFrame:
-    """Give lines back the line feeds and the byte order mark that the text source drops. The file's size tells both."""
+    """Give lines back the endings and the byte order mark that the text source drops. The file's size tells both."""
     place = f"struct({', '.join(_PLACE)})"
     ends = lines.groupBy(*_FILE).agg(
         *named(first=f"min({place})", last=f"max({place})", surplus="max(size) - sum(octet_length(line) + 1)")
     )
     mark = f"IF(surplus > 0 AND {place} = first, '\\ufeff', '')"
-    feed = f"IF(surplus IN (-1, 2) AND {place} = last, '', '\\n')"
+    feed = f"IF(surplus IN (-1, 2) AND {place} = last, '', ending)"
     changed = "raise_error('A file changed while it was being landed.')"
     text = f"IF(surplus IN (-1, 0, 2, 3), concat({mark}, line, {feed}), {changed}) AS line"
     return lookup(lines, ends, _FILE).selectExpr(*_FILE, *_PLACE, text)
@@ -90,7 +99,30 @@ def csv_records(lines: DataFrame) -> DataFrame:
         .where(rf"{continues} OR line NOT IN ('\n', '\r\n')")
         .with_running(records_before=sum_before(f"int(NOT {continues})"))
     )
-    joined = f"array_join(sort_array(collect_list(struct({', '.join(_PLACE)}, line))).line, '')"
     return numbered.rows.groupBy(*_FILE, *named(position=f"records_before - int({continues})")).agg(
-        *named(record=rf"regexp_replace({joined}, r'\r?\n\z', '')")
+        *named(record=rf"regexp_replace({_JOINED_LINES}, r'\r?\n\z', '')")
     )
+
+
+def array_records(lines: DataFrame) -> DataFrame:
+    """Cut JSON arrays after each of their objects. Each ``record`` has its ``position`` from 0; the last is the rest.
+
+    The quotes before a line tell whether it begins in a string, and with that the braces before it tell its depth. A
+    file in which these don't add up is damaged. It gives no records, since one might run on for gigabytes.
+    """
+    unescaped = r"regexp_replace(line, r'(?s)\\.', '_')"
+    quotes = f"""regexp_count({unescaped}, '"')"""
+    reopened = f"""concat(IF(quotes_before % 2 = 1, '"', ''), {unescaped})"""
+    unquoted = rf"""regexp_replace({reopened}, r'"[^"]*+(?:"|\z)', '')"""
+    deepening = f"regexp_count({unquoted}, '[{{]') - regexp_count({unquoted}, '[}}]')"
+    continues = "(quotes_before % 2 = 1 OR depth > 0)"
+    numbered = (
+        Sequences.of(lines, _FILE, _PLACE)
+        .with_running(quotes_before=sum_before(quotes))
+        .with_running(depth=sum_before(deepening))
+        .with_running(records_before=sum_before(f"int(NOT {continues})"))
+    ).rows
+    adds_up = f"sum({quotes}) % 2 = 0 AND sum({deepening}) = 0 AND every({unquoted} RLIKE r'{_JSON_TOKENS}')"
+    sound = numbered.groupBy(*_FILE).agg(*named(adds_up=adds_up)).where("adds_up").select(*_FILE)
+    position = named(position=f"records_before - int({continues})")
+    return having_keys(numbered, sound).groupBy(*_FILE, *position).agg(*named(record=_JOINED_LINES))

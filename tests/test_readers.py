@@ -215,5 +215,33 @@ def test_no_file_is_too_large_for_a_run(spark, configure, tmp_path):
     for name, source in {"client_trade.json": TRADES, "deposits_vendor_1.csv": VENDOR_DEPOSITS}.items():
         (tmp_path / name).write_text(file_text(source, [{}] * 9), newline="")
     assert tuples(landed_from(spark, tmp_path).read(DELIVERY_LOG), "action", "rows_landed") == [
-        ("ingest", 9), ("unreadable", 0)
+        ("ingest", 9), ("ingest", 9)
     ]
+
+
+def test_json_arrays_read_in_small_splits_land_like_whole_ones(spark, configure, tmp_path):
+    chance = random.Random(7)
+
+    def tricky():
+        return "".join(chance.choices('a{}[],"\\\n é', k=chance.randrange(7)))
+
+    objects = [{"trade_id": tricky(), "note": {tricky(): [{}, {"x": tricky()}]}, "client_id": 1.5} for _ in range(40)]
+    good, two = json.dumps(objects[:1]), json.dumps(objects[1:3])
+    contents = [json.dumps(objects, ensure_ascii=False), json.dumps(objects, indent=1) + "\r\n", " [  ] ", "[{}]"]
+    contents += [good[:-1], good[1:], good * 2, f"{good},{good}", f"{good}]", f"{good}}}", f"\ufeff{good}", "[{},]"]
+    contents += ["[null, {}]", "[{}, 1]", "[[{}]]", "[{} {}]", "   ]", "no json", *damaged_copies(two, 25)]
+    named = {f"client_trade_{number}.json": content for number, content in enumerate(contents)}
+    named["client_profile_cdc.jsonl"] = file_text(CHANGE_LOG, [{"lsn": "1"}, {"lsn": "2"}])
+
+    whole = landed_from(spark, inbox_of(write_inputs(tmp_path / "tables", inbox=list(named.items()))))
+    (tmp_path / "inbox").mkdir()
+    for name, content in named.items():
+        (tmp_path / "inbox" / name).write_bytes(content.encode())
+    configure({"spark.sql.sources.binaryFile.maxLength": 3, "spark.sql.files.maxPartitionBytes": 900})
+    configure({MAX_WINDOW_ROWS_SETTING: 50})
+    split = landed_from(spark, tmp_path / "inbox")
+    assert whole.read(TRADES.table).count() > 2 * len(objects)
+    for table in (MANIFEST, TRADES.table, CHANGE_LOG.table):
+        assert_same_rows(split.read(table), whole.read(table))
+    outcome = ("source_file_name", "source_file_sha256", "action", "rows_landed")
+    assert_same_rows(split.read(DELIVERY_LOG).select(*outcome), whole.read(DELIVERY_LOG).select(*outcome))
