@@ -3,31 +3,37 @@
 The method is from Moore and Lewis, "Intelligent Selection of Language Model Training Data" (ACL 2010). Both models
 are word bigram models with one vocabulary and the same smoothing, counted over every token.
 
-The bigram counts grow with the corpus and are never gathered in one place. Documents are dealt into blocks of a fixed
-size. Each block counts its distinct bigrams and trades these counts for those of the whole corpus (``totals``).
-However common a bigram is, a block mentions it once.
+The vocabulary and the bigrams grow with the corpus and are never gathered in one place. Documents are cut into blocks
+of a bounded size. Each block counts its distinct words and bigrams, and Spark sums these counts and hands the totals
+back. However common a word or a bigram is, a block mentions it once.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientmart.llm.batches import Columns, arrow_schema, map_slices, offsets_of
-from clientmart.llm.totals import MESSAGE_COLUMNS, answered, pack, plan_hops, unpack
-from clientmart.runtime import materialize, scratch_folder
+from clientmart.llm.batches import Columns, arrow_schema, offsets_of, slices
+from clientmart.runtime import materialize
 
-# Texts are lower-cased, so no word can be spelled like these two tokens.
-END, UNKNOWN = "END", "UNKNOWN"
+# Texts are lower-cased, so no word can be spelled like this token.
+END = "END"
 
+_MIN_WORD_COUNT = 2
+_UNKNOWN_ID = -1
+_SIDES = ("target", "corpus")
 _SLICE_BYTES = 8_000_000
+_BLOCKS = "block long, doc_id long, in_target boolean, tokens binary, place int, word string, target long, corpus long"
+_BIGRAMS = "block long, place int, first long, second long, target long, corpus long"
 _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy double, score double"
 
 
@@ -35,24 +41,21 @@ _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy
 class BigramModels:
     """The settings that both models share.
 
-    A word is in the vocabulary if it occurs twice and makes up ``min_word_share`` of the target or of the corpus, so
-    there are at most ``2 / min_word_share`` of them. All others are counted and scored as ``UNKNOWN``. ``prior`` is
-    the weight, in tokens, of the next simpler model in each estimate. ``block_tokens`` sizes the units of work, and
-    ``fan_out`` bounds the messages that one sends or gets; neither has an effect on the result.
+    ``prior`` is the weight, in tokens, of the next simpler model in each estimate. ``block_tokens`` sizes the units of
+    work and has no effect on the result.
     """
 
-    min_word_share: float = 1e-6
     prior: float = 1000.0
     block_tokens: int = 600_000
-    fan_out: int = 1024
 
 
 @dataclass(frozen=True)
-class _Vocabulary:
-    """The words, and their counts as two rows: in the target and in the whole corpus."""
+class _Census:
+    """The size of the vocabulary, and how many tokens and unknown tokens the target and the whole corpus have."""
 
-    words: pa.Array
-    counts: np.ndarray
+    n_words: int
+    n_tokens: tuple[int, int]
+    n_unknown: tuple[int, int]
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -62,66 +65,98 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.utf8_split_whitespace(pc.binary_join_element_wise(worded, END, " "))
 
 
-def _shared_vocabulary(rows: DataFrame, models: BigramModels) -> _Vocabulary:
-    def count_words(batch: pa.RecordBatch) -> Columns:
-        tokens = _tokens(batch["text"])
-        words = tokens.flatten().dictionary_encode()
-        numbers, size = words.indices.to_numpy(), len(words.dictionary)
-        in_target = batch["in_target"].take(tokens.value_parent_indices()).to_numpy(zero_copy_only=False)
-        return {
-            "word": words.dictionary,
-            "target": np.bincount(numbers[in_target], minlength=size),
-            "corpus": np.bincount(numbers, minlength=size),
-        }
+def _pack(numbers: np.ndarray) -> bytes:
+    """Integers in a fraction of the space of an array column: their bytes are grouped by place and compressed."""
+    return zstandard.compress(np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<i4")
+
+
+def _counts(numbers: np.ndarray, in_target: np.ndarray, size: int) -> np.ndarray:
+    """Two rows: how often each number below ``size`` occurs in target documents, and in all documents."""
+    return np.stack([np.bincount(side, minlength=size) for side in (numbers[in_target], numbers)])
+
+
+def _cut_into_blocks(rows: DataFrame, block_tokens: int) -> DataFrame:
+    """Per block, a row for each distinct word and one for each document, whose ``tokens`` are its words' places."""
+    schema = arrow_schema(_BLOCKS)
+
+    def padded(block: int, size: int, columns: Columns) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(size, field.type) for field in schema}
+        return pa.RecordBatch.from_pydict({**nulls, **columns, "block": np.full(size, block)}, schema)
 
-    sides = ("target", "corpus")
-    sums = [F.sum(side).alias(side) for side in sides]
-    scratch = scratch_folder(rows.sparkSession)
-    partial = map_slices(rows, count_words, "word string, target long, corpus long", size=_SLICE_BYTES)
-    counts = materialize(partial.groupBy("word").agg(*sums), scratch)
-    totals = counts.agg(*sums).first()
-    in_target, in_corpus = (F.col(side) >= max(2, (totals[side] or 0) * models.min_word_share) for side in sides)
-    word = F.when(in_target | in_corpus, F.col("word")).otherwise(UNKNOWN)
-    table = counts.groupBy(word.alias("word")).agg(*sums).toArrow()
-    scratch.remove()
-    return _Vocabulary(table["word"].combine_chunks(), np.stack([table[side].to_numpy() for side in sides]))
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenized = (part.append_column("tokens", _tokens(part["text"])) for part in slices(batches, size=_SLICE_BYTES))
+        for block, docs in enumerate(slices(tokenized, "tokens", block_tokens), TaskContext.get().partitionId() << 32):
+            encoded, lengths = docs["tokens"].flatten().dictionary_encode(), docs["tokens"].value_lengths().fill_null(0)
+            words, places = encoded.dictionary, encoded.indices.to_numpy()
+            packed = [_pack(places[start:end]) for start, end in pairwise(offsets_of(lengths.to_numpy()))]
+            yield padded(block, len(docs), {"doc_id": docs["doc_id"], "in_target": docs["in_target"], "tokens": packed})
 
+            in_target = np.repeat(docs["in_target"].to_numpy(zero_copy_only=False), lengths.to_numpy())
+            counts = dict(zip(_SIDES, _counts(places, in_target, len(words)), strict=True))
+            yield padded(block, len(words), {"place": np.arange(len(words)), "word": words, **counts})
 
-def _encoded(rows: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    unknown = vocabulary.words.index(UNKNOWN).as_py()
+    return rows.mapInArrow(cut, _BLOCKS)
 
-    def encode(batch: pa.RecordBatch) -> Columns:
-        tokens = _tokens(batch["text"])
-        numbers = pc.index_in(tokens.flatten(), vocabulary.words).fill_null(unknown).to_numpy()
-        offsets = offsets_of(tokens.value_lengths().fill_null(0).to_numpy())
-        packed = [pack(numbers[start:end]) for start, end in pairwise(offsets)]
-        return {"doc_id": batch["doc_id"], "in_target": batch["in_target"], "tokens": packed}
 
-    return map_slices(rows, encode, "doc_id long, in_target boolean, tokens binary", size=_SLICE_BYTES)
+def _with_vocabulary(blocks: DataFrame) -> tuple[DataFrame, _Census]:
+    """Give each block's words their ``id`` and corpus-wide counts. Words that occur only once lose their row."""
+    word_rows = blocks.where(F.col("word").isNotNull())
+    summed = word_rows.groupBy("word").agg(*(F.sum(side).alias(side) for side in _SIDES))
+    words = materialize(summed.withColumn("id", F.monotonically_increasing_id()))
+
+    known = F.col("corpus") >= _MIN_WORD_COUNT
+    unknown_sums = (F.sum(F.when(~known, F.col(side))) for side in _SIDES)
+    n_known, *sums = (n or 0 for n in words.agg(F.count_if(known), *map(F.sum, _SIDES), *unknown_sums).first())
+    n_tokens, n_unknown = tuple(sums[:2]), tuple(sums[2:])
+
+    docs = blocks.where(F.col("tokens").isNotNull()).select("block", "doc_id", "in_target", "tokens")
+    entries = word_rows.select("block", "place", "word").join(words.where(known), "word").drop("word")
+    return docs.unionByName(entries, allowMissingColumns=True), _Census(n_known + any(n_unknown), n_tokens, n_unknown)
+
+
+def _shared_bigrams(counts: DataFrame) -> DataFrame:
+    """The corpus-wide counts of each block's bigrams, except of those that no other block holds."""
+    # A window shuffles the counts once, where a sum and a join would do so twice. The hash only speeds up its sort.
+    bigram = Window.partitionBy(F.xxhash64("first", "second"), "first", "second")
+    totals = (F.sum(side).over(bigram).alias(side) for side in _SIDES)
+    summed = counts.repartition("first", "second").select("block", "place", F.col("corpus").alias("own"), *totals)
+    return summed.where(F.col("corpus") > F.col("own")).select(F.col("block").alias("holder"), "place", *_SIDES)
 
 
 class _Block:
-    """The tokens of some documents laid end to end, and their distinct bigrams, which don't depend on row order."""
+    """The tokens of some documents laid end to end, and their distinct bigrams, which don't depend on row order.
 
-    def __init__(self, docs: pa.Table, n_words: int):
-        by_document = [tokens[0] for tokens in unpack(docs["tokens"])]
+    A token is an index into ``word_ids`` and ``word_counts``, whose first entry stands for all unknown words.
+    """
+
+    def __init__(self, members: pa.Table, census: _Census):
+        self.docs = members.filter(members["tokens"].is_valid())
+        words = members.select(["place", "id", *_SIDES]).drop_null().sort_by("place")
+        self.word_ids = np.append(_UNKNOWN_ID, words["id"].to_numpy())
+        self.word_counts = np.column_stack([census.n_unknown, [words[side].to_numpy() for side in _SIDES]])
+
+        by_document = [_unpack(tokens) for tokens in self.docs["tokens"].to_pylist()]
         self.lengths = np.array([len(tokens) for tokens in by_document])
-        self.tokens = np.concatenate(by_document)
-        self.owners = np.repeat(np.arange(len(docs)), self.lengths)
-        self.in_target = docs["in_target"].to_numpy()[self.owners]
+        found = pc.index_in(np.concatenate(by_document), words["place"].combine_chunks())
+        self.tokens = found.fill_null(-1).to_numpy().astype(np.int64) + 1
+        self.owners = np.repeat(np.arange(len(self.docs)), self.lengths)
+        self.in_target = self.docs["in_target"].to_numpy()[self.owners]
 
         # A document's first word follows its own END.
         offsets = offsets_of(self.lengths[self.lengths > 0])
         self.previous = np.arange(len(self.tokens)) - 1
         self.previous[offsets[:-1]] = offsets[1:] - 1
 
-        pairs = self.tokens[self.previous] * n_words + self.tokens
+        pairs = self.tokens[self.previous] * len(self.word_ids) + self.tokens
         self.bigrams, self.bigram_at = np.unique(pairs, return_inverse=True)
 
     def bigram_counts(self) -> np.ndarray:
         """Two rows: how often each bigram occurs in the block's target documents, and in all of its documents."""
-        sides = (self.bigram_at[self.in_target], self.bigram_at)
-        return np.stack([np.bincount(at, minlength=len(self.bigrams)) for at in sides])
+        return _counts(self.bigram_at, self.in_target, len(self.bigrams))
 
     def own_counts(self, numbers: np.ndarray) -> np.ndarray:
         """For a number per token, how often it occurs in the token's document."""
@@ -129,18 +164,18 @@ class _Block:
         return counts[index]
 
 
-def _token_losses(block: _Block, word_counts: np.ndarray, bigram_counts: np.ndarray, prior: float) -> list[np.ndarray]:
+def _token_losses(block: _Block, census: _Census, bigram_counts: np.ndarray, prior: float) -> list[np.ndarray]:
     """The bits that each token costs under the target and the background model, its own document left out of both."""
     own_words, own_bigrams = block.own_counts(block.tokens), block.own_counts(block.bigram_at)
 
-    def losses(words: np.ndarray, bigrams: np.ndarray, is_member: np.ndarray | bool) -> np.ndarray:
+    def losses(words: np.ndarray, bigrams: np.ndarray, n_tokens: int, is_member: np.ndarray | bool) -> np.ndarray:
         seen = words[block.tokens] - own_words * is_member
-        size = words.sum() - block.lengths[block.owners] * is_member
-        alone = (seen + prior / max(1, len(words))) / (size + prior)
+        size = n_tokens - block.lengths[block.owners] * is_member
+        alone = (seen + prior / max(1, census.n_words)) / (size + prior)
         together = bigrams[block.bigram_at] - own_bigrams * is_member
         return -np.log2((together + prior * alone) / (seen[block.previous] + prior))
 
-    return list(map(losses, word_counts, bigram_counts, (block.in_target, True)))
+    return list(map(losses, block.word_counts, bigram_counts, census.n_tokens, (block.in_target, True)))
 
 
 def score_cross_entropy(
@@ -153,39 +188,40 @@ def score_cross_entropy(
     more the document resembles the target. ``per_token`` adds the single ``token_differences``. A document's own
     counts are left out when it is scored, so that being part of the target is no advantage.
 
+    The vocabulary is every word that occurs at least twice, however large the corpus. Words that occur once are
+    counted and scored as one unknown token.
+
     A text without words has no tokens and null scores. A null ``in_target`` is false, and without any target the
     target model is uniform. Ids play no part, and repeated rows count as often as they occur.
     """
     flag = F.coalesce(in_target, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long"), "text", flag.alias("in_target"))
-    vocabulary = _shared_vocabulary(rows, models)
-    word_counts = vocabulary.counts
-    n_words, n_parts = word_counts.shape[1], max(1, math.ceil(word_counts[1].sum() / models.block_tokens))
 
     # Written once, so that a document stays in its block when a task is run again.
-    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_parts))
-    blocks = materialize(_encoded(rows, vocabulary).withColumn("block", spread))
+    blocks, census = _with_vocabulary(materialize(_cut_into_blocks(rows, models.block_tokens)))
 
-    first_hop, *further_hops = plan_hops(n_parts, models.fan_out)
     score_columns = _SCORES + (", token_differences array<float>" if per_token else "")
-    score_schema, n_models = arrow_schema(score_columns), len(word_counts)
+    score_schema, bigram_schema = arrow_schema(score_columns), arrow_schema(_BIGRAMS)
 
-    def ask(members: pa.Table) -> pa.Table:
-        block = _Block(members, n_words)
-        return first_hop.requests(members["block"][0].as_py(), block.bigrams, block.bigram_counts())
+    def count_bigrams(members: pa.Table) -> pa.Table:
+        block = _Block(members, census)
+        size, ids = len(block.bigrams), (block.word_ids[at] for at in np.divmod(block.bigrams, len(block.word_ids)))
+        columns = [np.full(size, members["block"][0].as_py()), np.arange(size), *ids, *block.bigram_counts()]
+        return pa.table(columns, schema=bigram_schema)
 
-    def score(members: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(members, n_words)
-        bigram_counts = first_hop.totals(block.bigrams, answers, n_models)
-        target, background = _token_losses(block, word_counts, bigram_counts, models.prior)
+    def score(members: pa.Table, shared: pa.Table) -> pa.Table:
+        block = _Block(members, census)
+        bigram_counts = block.bigram_counts()
+        bigram_counts[:, shared["place"].to_numpy()] = [shared[side].to_numpy() for side in _SIDES]
+        target, background = _token_losses(block, census, bigram_counts, models.prior)
 
         def mean(losses: np.ndarray) -> pa.Array:
-            sums = np.bincount(block.owners, losses, len(members))
+            sums = np.bincount(block.owners, losses, len(block.docs))
             return pa.array(sums / np.maximum(block.lengths, 1), mask=block.lengths == 0)
 
         differences = target - background
         columns = {
-            "doc_id": members["doc_id"],
+            "doc_id": block.docs["doc_id"],
             "n_tokens": block.lengths,
             "target_entropy": mean(target),
             "background_entropy": mean(background),
@@ -194,5 +230,5 @@ def score_cross_entropy(
         }
         return pa.Table.from_pydict(columns, score_schema)
 
-    answers = answered(blocks.groupBy("block").applyInArrow(ask, MESSAGE_COLUMNS), further_hops, n_models)
-    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, score_columns)
+    shared = _shared_bigrams(blocks.groupBy("block").applyInArrow(count_bigrams, _BIGRAMS))
+    return blocks.groupBy("block").cogroup(shared.groupBy("holder")).applyInArrow(score, score_columns)

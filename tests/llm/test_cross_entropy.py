@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
-from statistics import mean
+from statistics import fmean, mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,10 +20,7 @@ def brute_force(docs, models):
     """The loss differences of every document, from two models that are counted anew without it."""
     texts = [[*words, "END"] if (words := (text or "").lower().split()) else [] for _, text, _ in docs]
     sides = [[at for at, doc in enumerate(docs) if doc[2]], range(len(docs))]
-    known = set()
-    for side in sides:
-        counts = Counter(word for at in side for word in texts[at])
-        known |= {word for word, n in counts.items() if n >= max(2, counts.total() * models.min_word_share)}
+    known = {word for word, n in Counter(word for text in texts for word in text).items() if n >= 2}
     texts = [[word if word in known else "UNKNOWN" for word in text] for text in texts]
     size, prior = len({word for text in texts for word in text}), models.prior
 
@@ -37,14 +34,14 @@ def brute_force(docs, models):
     return [[a - b for a, b in zip(*(losses(own, side) for side in sides), strict=True)] for own in range(len(docs))]
 
 
-@pytest.mark.parametrize(("block_tokens", "fan_out"), [(20, 1024), (20, 5), (100_000, 1024)])
-def test_losses_equal_models_counted_by_hand(spark, block_tokens, fan_out):
+@pytest.mark.parametrize("block_tokens", [1, 20, 100_000])
+def test_losses_equal_models_counted_by_hand(spark, block_tokens):
     chance, words = random.Random(5), [f"W{number}" for number in range(40)]
     weights = [1 / (1 + number) for number in range(40)]
     docs = [(n, " ".join(chance.choices(words, weights, k=chance.randint(1, 40))), n % 3 == 0) for n in range(30)]
     docs += [(30, None, True), (31, " \n", False), (None, " w1\u00a0 w2\n", None), (32, "w1 w2 " * 300, False)]
-    docs += [docs[0]]
-    models = BigramModels(min_word_share=0.01, prior=5, block_tokens=block_tokens, fan_out=fan_out)
+    docs += [docs[0], (33, "once w1 twice", True), (34, "twice single w1", False), (35, "alone", False)]
+    models = BigramModels(prior=5, block_tokens=block_tokens)
     scored = score_cross_entropy(with_clashing_columns(frame(spark, docs, FLAGGED)), F.col("good"), models, True)
     rows, expected = scored.collect(), dict(zip((doc[0] for doc in docs), brute_force(docs, models), strict=True))
     assert len(rows) == len(docs)
@@ -54,6 +51,13 @@ def test_losses_equal_models_counted_by_hand(spark, block_tokens, fan_out):
         assert row.score == (pytest.approx(mean(differences)) if differences else None)
 
 
+def test_a_word_that_occurs_twice_is_known_among_millions_of_tokens(spark):
+    docs = [(1, "rare pair", True), (2, "rare pair", False), (3, "two singles", False), (4, "a b " * 1_100_000, True)]
+    scores = dict(score_cross_entropy(frame(spark, docs, FLAGGED), F.col("good")).select("doc_id", "score").collect())
+    assert scores[2] != pytest.approx(scores[3])
+    assert [scores[doc[0]] for doc in docs] == pytest.approx(list(map(fmean, brute_force(docs, BigramModels()))))
+
+
 def test_empty_tables_empty_targets_and_long_texts(spark):
     assert score_cross_entropy(frame(spark, []), F.lit(True)).count() == 0
     assert score_cross_entropy(frame(spark, [(1, None)]), F.lit(True)).first()[1:] == (0, None, None, None)
