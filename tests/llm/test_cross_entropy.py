@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 from statistics import fmean, mean
@@ -58,6 +59,13 @@ def test_a_word_that_occurs_twice_is_known_among_millions_of_tokens(spark):
     assert [scores[doc[0]] for doc in docs] == pytest.approx(list(map(fmean, brute_force(docs, BigramModels()))))
 
 
+def test_spark_itself_sums_a_bigram_that_every_block_holds(spark):
+    docs, models = [(n, f"of the w{n % 50}", n % 3 == 0) for n in range(150)], BigramModels(block_tokens=1)
+    scored = score_cross_entropy(frame(spark, docs, FLAGGED), F.col("good"), models)
+    assert re.search(r"hashpartitioning\(first#\w+, second#", scored._jdf.queryExecution().executedPlan().toString())
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(list(map(fmean, brute_force(docs, models))))
+
+
 def test_empty_tables_empty_targets_and_long_texts(spark):
     assert score_cross_entropy(frame(spark, []), F.lit(True)).count() == 0
     assert score_cross_entropy(frame(spark, [(1, None)]), F.lit(True)).first()[1:] == (0, None, None, None)
