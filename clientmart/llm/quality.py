@@ -66,7 +66,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    character_classes: DistanceLimit = DistanceLimit(distance=0.2, min_observations=200, allowance=16)
+    # Chance adds about chi-squared / (8 ln 2) / n, which for six classes stays below 4 / n in 999 of 1,000 samples.
+    character_classes: DistanceLimit = DistanceLimit(distance=0.2, min_observations=200, allowance=4)
     common_words: DistanceLimit = DistanceLimit(distance=0.28, min_observations=50, allowance=6)
     n_common_words: int = 16
     min_reference_words: int = 2000

@@ -76,6 +76,14 @@ def test_what_is_unlike_its_language_is_dropped(spark, references):
     assert bag(kept) == Counter((*row, *CLASHING_NAMES) for row in good)
 
 
+def test_short_keyword_lists_are_dropped_and_equally_short_prose_is_kept(spark, references):
+    lengths = (56, 64, 72)
+    good = [(length, prose(length, length), lang) for length in lengths for lang in ("en", None)]
+    # Made up for the test: lists in a language without a reference, so that only their characters give them away.
+    bad = [(-length, " | ".join(random_words(length, length // 2 + 2)), None) for length in lengths]
+    assert bag(drop_low_quality(frame(spark, good + bad, DOCUMENTS), references)) == Counter(good)
+
+
 def test_without_references_only_the_plain_rules_apply(spark):
     docs = frame(spark, [(1, prose(1).upper(), "en")], DOCUMENTS)
     assert judge_quality(docs).first()[-3:] == (True, None, None)
