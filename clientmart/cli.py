@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 from functools import partial, wraps
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from clientmart.queries.index import QUERIES
 from clientmart.session import session_builder
 from clientmart.settings import Settings
 from clientmart.sources.warehouse import Warehouse, open_tables
-from clientmart.streaming import layers, monitors
+from clientmart.streaming import deliveries, layers, monitors
 from clientmart.streaming.batches import Pace
 
 _JOBS_WITH_INPUT = {
@@ -40,7 +41,8 @@ _JOBS_WITHOUT_INPUT = {
 }
 _JOBS_WITH_A_LIST = {"repair-clients": upkeep.repair_clients, "withdraw-deliveries": upkeep.withdraw_deliveries}
 _STREAMS = {
-    "landing": layers.land_deliveries,
+    "warehouse": deliveries.run_warehouse,
+    "landing": deliveries.land_deliveries,
     "vendor-deposits": layers.upsert_vendor_deposits,
     "client-changes": layers.apply_change_events,
     "trade-totals": layers.total_trades,
@@ -79,7 +81,7 @@ def _sql(spark: SparkSession, statement: str, data_dir: str, output: str | None,
 def _folders(spark: SparkSession, kind: str, warehouse_dir: str, settings: Settings) -> None:
     """List the folders of the current CSV exports, or those that the warehouse no longer uses."""
     if kind == "exports":
-        folders = list(exports.export_folders(Warehouse(spark, warehouse_dir)).values())
+        folders = chain.from_iterable(exports.export_folders(Warehouse(spark, warehouse_dir)).values())
     else:
         folders = upkeep.unused_folders(spark, warehouse_dir)
     for folder in folders:

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from clientmart.sources.registry import MANIFEST, Source
-from clientmart.sources.warehouse import Draft, Written
+from clientmart.sources.tables import Written
+from clientmart.sources.warehouse import Draft
 
 _OUTDATED = "outdated_tables"
 
@@ -51,12 +52,16 @@ class Landing:
 
 
 def add_landing(
-    draft: Draft, source: Source, rows: Written | None, withdrawn: Written | None = None, files: Written | None = None
+    draft: Draft,
+    source: Source,
+    rows: Written | None,
+    withdrawn: DataFrame | None = None,
+    files: DataFrame | None = None,
 ) -> None:
     """Note rows that were added to a bronze table. The backlog points at their folders, so nothing is copied."""
-    for kind, written in {"rows": rows, "withdrawn": withdrawn, "files": files}.items():
-        if written:
-            add(draft, f"{source.table}_{kind}", written)
+    for kind, changes in {"rows": rows, "withdrawn": withdrawn, "files": files}.items():
+        if changes is not None:
+            add(draft, f"{source.table}_{kind}", changes)
 
 
 def take_landing(draft: Draft, source: Source) -> Landing | None:

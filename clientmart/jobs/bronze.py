@@ -1,22 +1,28 @@
-"""The bronze stage: land each delivered file exactly once."""
+"""The bronze stage: land each delivered file exactly once.
+
+Files are routed before any is parsed. Each is hashed by the task that reads it, and only those that turn out to be new
+are opened a second time, so a run over files that have all been landed costs one scan and shuffles no content.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientmart.jobs import backlog
+from clientmart.functions.sql import struct
+from clientmart.jobs import backlog, client_index
 from clientmart.jobs.runs import RowCounts, Run
-from clientmart.operators.frames import union_all
-from clientmart.operators.keys import Keys
+from clientmart.operators.joins import having_keys, lookup
+from clientmart.operators.validation import fail_on_any
 from clientmart.plans import bronze, quality
-from clientmart.runtime import concurrently, for_each
+from clientmart.plans.entities import CHANGE
+from clientmart.runtime import Measured, concurrently, for_each
 from clientmart.sources import line_files
-from clientmart.sources.inbox import is_json_array
+from clientmart.sources.inbox import Deliveries, FolderDeliveries, delivered_by
 from clientmart.sources.registry import (
     AUDIT_COLUMNS,
     CHANGE_LOG,
@@ -27,7 +33,8 @@ from clientmart.sources.registry import (
     VENDOR_DEPOSITS,
     Source,
 )
-from clientmart.sources.warehouse import Draft, Snapshot, Written
+from clientmart.sources.tables import Written
+from clientmart.sources.warehouse import Draft, Snapshot
 
 DELIVERY_LOG = "delivery_log"
 CORRUPT_LINES = "corrupt_lines"
@@ -41,94 +48,174 @@ def stored_files(tables: Snapshot) -> DataFrame:
     return bronze.rows_per_file({source: tables.read(source.table) for source in SOURCES})
 
 
-def _lines_of(tables: Snapshot, deliveries: DataFrame) -> DataFrame | None:
-    """The lines of the deliveries that are read in splits, if there are any."""
-    if "path" not in deliveries.columns:
-        return None
-    paths = defaultdict(list)
-    for path, is_array in deliveries.where("is_split").selectExpr("path", is_json_array()).collect():
-        paths["}" if is_array else "\n"].append(path)
-    lines = [line_files.read_lines(tables.spark, files, ending) for ending, files in paths.items()]
-    return line_files.restored(tables.hold(union_all(lines))) if lines else None
+def _fingerprints(deliveries: Deliveries) -> DataFrame:
+    return bronze.fingerprints(deliveries.contents(), deliveries.large_digests())
 
 
-def _route(tables: Snapshot, deliveries: DataFrame, lines: DataFrame | None) -> DataFrame:
-    files = tables.hold(bronze.fingerprints(deliveries, lines))
-    names = Keys(files.select("source_file_name"))
-    searched = {source: names.near(tables.read(source.table)) for source in SOURCES}
-    return bronze.route(files, names.near(tables.read(MANIFEST)), bronze.rows_per_file(searched))
+def _route(tables: Snapshot, files: DataFrame) -> DataFrame:
+    names = files.select("source_file_name").distinct()
+    searched = {source: tables.find(source.table, names) for source in SOURCES}
+    return bronze.route(files, tables.find(MANIFEST, names), bronze.rows_per_file(searched))
 
 
-def route(tables: Snapshot, deliveries: DataFrame) -> DataFrame:
+def route(tables: Snapshot, deliveries: Deliveries) -> DataFrame:
     """Fingerprint the deliveries, reading each once, and decide what to do with them.
 
-    Bronze is searched only for the delivered names, so Parquet statistics skip nearly all of its history.
+    Bronze and the manifest are partitioned by file name, and are searched only for the delivered names.
     """
-    return _route(tables, deliveries, _lines_of(tables, deliveries))
+    return _route(tables, tables.hold(_fingerprints(deliveries)))
 
 
-def land(draft: Draft, run: Run, deliveries: DataFrame, sources: Sequence[Source] = SOURCES) -> RowCounts:
-    """Add the rows of new files to the bronze tables, update the manifest and log every delivery.
+def _arrived_between(first: int | None, last: int | None) -> str:
+    """The condition on times in microseconds. An empty file has no time, and is never left out."""
+    in_range = "false" if first is None else f"unix_micros(arrived_at) BETWEEN {first} AND {last}"
+    return f"arrived_at IS NULL OR {in_range}"
 
-    Earlier versions of a changed file stay. Rows left by a half-finished load of the same content are replaced.
+
+def changed_files(tables: Snapshot, deliveries: FolderDeliveries, distrusted: str = "true") -> Measured:
+    """The fingerprints of the files that the delivery log doesn't know as they are now, with their total ``size``.
+
+    A file whose path, time and size have all been seen is opened only if it meets the condition ``distrusted``.
     """
-    spark, run_time = draft.spark, run.settings.run_time
-    if set(sources) != set(SOURCES):
-        deliveries = deliveries.where(" OR ".join(source.delivers("file_name") for source in sources))
-    lines = _lines_of(draft, deliveries)
-    routed = draft.hold(_route(draft, deliveries, lines))
-    due = routed.where(bronze.NEEDS_LANDING)
-    largest_file = dict(due.groupBy("source_system").max("size").collect())
-    landing = [source for source in sources if source.system in largest_file]
-    without_content = [] if lines is None else due.where("size IS NULL").select("source_system").distinct().collect()
-    split = [source for source in landing if (source.system,) in without_content]
-    records = for_each(spark, split, lambda source: draft.hold(bronze.split_records(source, lines, routed)))
-
-    def write_rows(source: Source) -> Written:
-        spread = (largest_file[source.system] or 0) > LARGE_FILE_BYTES
-        rows = bronze.landed_rows(source, deliveries, routed, run_time, spread)
-        if source in records:
-            rows = rows.unionByName(bronze.split_rows(source, records[source], run_time))
-        return draft.write(source.table, rows)
-
-    written = for_each(spark, landing, write_rows)
-    if VENDOR_DEPOSITS in records:
-        with_names = routed.join(bronze.split_headers(records[VENDOR_DEPOSITS]), "delivery_id", "left")
+
+    def unseen(files: DataFrame, *traits: str) -> DataFrame:
+        if DELIVERY_LOG not in tables:
+            return files
+        sighting = f"{struct(['delivery_id', 'arrived_at', 'size', *traits])} AS sighting"
+        seen = tables.read(DELIVERY_LOG).selectExpr(sighting)
+        return files.selectExpr("*", sighting).join(seen, "sighting", "left_anti").drop("sighting")
+
+    if distrusted != "true":
+        times = unseen(deliveries.listing()).selectExpr("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))")
+        deliveries = deliveries.where(f"{distrusted} OR {_arrived_between(*times.first())}")
+    return tables.measure(unseen(tables.hold(_fingerprints(deliveries)), "source_file_sha256"), size="sum(size)")
+
+
+@dataclass(frozen=True)
+class _Due:
+    """A summary of one source's files that need landing."""
+
+    files: int
+    first_arrival: int | None
+    last_arrival: int | None
+    largest_whole_file: int | None
+    large_files: int
+    half_loaded_files: int
+
+    @staticmethod
+    def aggregate(source: Source) -> str:
+        """The SQL for the fields, over the routed deliveries."""
+        due = bronze.is_due_from(source)
+        times = (f"unix_micros({extreme}(IF({due}, arrived_at, NULL)))" for extreme in ("min", "max"))
+        kinds = (f"count_if({due} AND {kind})" for kind in ("is_large", "has_rows"))
+        return struct([f"count_if({due})", *times, f"max(IF({due} AND NOT is_large, size, NULL))", *kinds])
+
+
+@dataclass(frozen=True)
+class _Parsed:
+    """A source's new bronze rows and, if some came from large files, the numbered records of these."""
+
+    written: Written
+    large_records: DataFrame | None = None
+
+
+def _large_records(draft: Draft, source: Source, deliveries: FolderDeliveries, routed: DataFrame) -> DataFrame:
+    """Number the records of large files, and make sure that none was rewritten since it was hashed."""
+    files = routed.where(f"{bronze.is_due_from(source)} AND is_large")
+    lines = draft.hold(having_keys(deliveries.lines(source), files.select("delivery_id")))
+
+    def verify() -> None:
+        digests, changed = deliveries.large_digests(), files.withColumnRenamed("source_file_sha256", "digest")
+        if digests is not None:
+            changed = changed.join(digests, ["delivery_id", "digest"], "left_anti")
+        fail_on_any(changed.select("source_file_name"), "A file changed while it was being landed")
+
+    def number() -> DataFrame:
+        return draft.hold(bronze.split_records(source, line_files.restored(lines), files))
+
+    return concurrently(draft.spark, [number, verify])[0]
+
+
+def _parse(draft: Draft, run: Run, source: Source, deliveries: Deliveries, routed: DataFrame, due: _Due) -> _Parsed:
+    deliveries = deliveries.where(delivered_by(source)).where(_arrived_between(due.first_arrival, due.last_arrival))
+    spread = (due.largest_whole_file or 0) > LARGE_FILE_BYTES
+    rows = bronze.landed_rows(source, deliveries.contents(), routed, run.settings.run_time, spread)
+    if not due.large_files:
+        return _Parsed(draft.write(source.table, rows))
+    records = _large_records(draft, source, deliveries, routed)
+    rows = rows.unionByName(bronze.split_rows(source, records, run.settings.run_time))
+    return _Parsed(draft.write(source.table, rows), records)
+
+
+def _log_outcomes(draft: Draft, run: Run, routed: DataFrame, parsed: dict[Source, _Parsed]) -> Written:
+    if VENDOR_DEPOSITS in parsed and (records := parsed[VENDOR_DEPOSITS].large_records) is not None:
+        with_names = lookup(routed, bronze.split_headers(records), ["delivery_id"])
         names = F.when(F.col("source_system") == VENDOR_DEPOSITS.system, F.concat_ws(",", "header"))
         routed = with_names.withColumn("header_columns", F.coalesce("header_columns", names))
-    new_rows = {source: part.rows for source, part in written.items()}
+    new_rows = {source: part.written.rows for source, part in parsed.items()}
     landed_files = bronze.rows_per_file(new_rows) if new_rows else stored_files(draft).limit(0)
     log = draft.write(
         DELIVERY_LOG,
         run.stamped(bronze.delivery_outcomes(routed, landed_files), "seen_at"),
         replacing=_systems_where("replaced_rows"),
         unreadable=_systems_where("action = 'unreadable'"),
+        keeping=_systems_where("kept_rows"),
     )
-    outcomes = draft.append(DELIVERY_LOG, log).rows
-    entries = draft.write(MANIFEST, bronze.manifest_entries(draft.read(MANIFEST), outcomes, run_time))
+    return draft.append(DELIVERY_LOG, log)
+
+
+def _systems_where(condition: str) -> str:
+    return f"collect_set(IF({condition}, source_system, NULL))"
+
+
+def land(draft: Draft, run: Run, deliveries: Deliveries, sources: Sequence[Source] = SOURCES) -> RowCounts:
+    """Add the rows of new files to the bronze tables, update the manifest and log every delivery.
+
+    Earlier versions of a changed file stay. Rows left by a half-finished load of the same content are replaced.
+    """
+    if set(sources) != set(SOURCES):
+        deliveries = deliveries.where(delivered_by(*sources))
+    return land_fingerprinted(draft, run, deliveries, draft.hold(_fingerprints(deliveries)))
+
+
+def land_fingerprinted(draft: Draft, run: Run, deliveries: Deliveries, files: DataFrame) -> RowCounts:
+    """Like ``land``, for just those of the deliveries whose fingerprints are given."""
+    spark, before = draft.spark, Snapshot(draft.spark, draft.tables)
+    routing = draft.measure(_route(draft, files), **{source.system: _Due.aggregate(source) for source in SOURCES})
+    summaries, routed = {source: _Due(*routing.observed[source.system]) for source in SOURCES}, routing.rows
+    due = {source: summary for source, summary in summaries.items() if summary.files}
+
+    def parse_and_list() -> tuple[dict[Source, _Parsed], Written, DataFrame]:
+        parsed = for_each(spark, due, lambda source: _parse(draft, run, source, deliveries, routed, due[source]))
+        log = _log_outcomes(draft, run, routed, parsed)
+        listed = draft.find(MANIFEST, log.rows.select(*FILE_KEY))
+        entries = draft.hold(bronze.manifest_entries(listed, log.rows, run.settings.run_time))
+        return parsed, log, entries
+
+    def clear_half_loads(source: Source) -> None:
+        draft.remove(source.table, routed.where(f"{bronze.is_due_from(source)} AND has_rows").select(*FILE_KEY))
+
+    clearing = [partial(clear_half_loads, source) for source, summary in due.items() if summary.half_loaded_files]
+    (parsed, log, entries), *_ = concurrently(spark, [parse_and_list, *clearing])
 
     def add_rows(source: Source) -> None:
-        rows, withdrawn = written[source].only(*source.columns, *AUDIT_COLUMNS), None
-        if source.system in log.observed["replacing"]:
-            files = outcomes.where(f"source_system = '{source.system}' AND replaced_rows").select(*FILE_KEY)
-            withdrawn = draft.write(source.table, files)
-            draft.replace_keys(source.table, rows, Keys(withdrawn.rows))
-        else:
-            draft.append(source.table, rows)
-        backlog.add_landing(draft, source, rows, withdrawn, entries)
+        own = log.rows.where(f"source_system = '{source.system}'")
+        if source.system in log.observed["keeping"]:
+            draft.append(source.table, before.find(source.table, own.where("kept_rows").select(*FILE_KEY)))
+        rows = draft.append(source.table, parsed[source].written.only(*source.columns, *AUDIT_COLUMNS))
+        withdrawn = own.where("replaced_rows").select(*FILE_KEY) if source.system in log.observed["replacing"] else None
+        backlog.add_landing(draft, source, rows, withdrawn, entries if source is VENDOR_DEPOSITS else None)
+        if source is CHANGE_LOG and client_index.follows_landings(before):
+            client_index.catch_up(draft, CHANGE)
 
     def report_damage() -> None:
-        if CHANGE_LOG in written:
-            broken = written[CHANGE_LOG].rows.where("is_corrupt").select(*ROW_KEY)
+        if CHANGE_LOG in parsed:
+            broken = parsed[CHANGE_LOG].written.rows.where("is_corrupt").select(*ROW_KEY)
             draft.append(CORRUPT_LINES, run.stamped(broken, "detected_at"))
         if log.observed["unreadable"]:
-            run.log_findings(draft, quality.unreadable_file_findings(outcomes))
+            run.log_findings(draft, quality.unreadable_file_findings(log.rows))
 
-    list_files = partial(draft.upsert, MANIFEST, entries, FILE_KEY)
-    concurrently(spark, [list_files, report_damage, *(partial(add_rows, source) for source in written)])
-    rows_landed = sum(part.row_count for part in written.values())
+    list_files = partial(draft.merge, MANIFEST, entries, entries.select(*FILE_KEY))
+    concurrently(spark, [list_files, report_damage, *(partial(add_rows, source) for source in parsed)])
+    rows_landed = sum(part.written.row_count for part in parsed.values())
     return RowCounts(rows_read=rows_landed, rows_loaded=rows_landed)
-
-
-def _systems_where(condition: str) -> str:
-    return f"collect_set(IF({condition}, source_system, NULL))"

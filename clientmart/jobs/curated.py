@@ -6,7 +6,6 @@ from clientmart.jobs import backlog
 from clientmart.jobs.gold import GOLD_CLIENTS
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.changes import compare
-from clientmart.operators.keys import Keys
 from clientmart.plans.curated import ACTIVITY_INPUTS
 from clientmart.plans.layers import Layers
 from clientmart.sources.warehouse import Draft
@@ -27,18 +26,16 @@ def update(draft: Draft, run: Run) -> RowCounts:
     """Insert, update and remove the rows of affected clients, and log each change for downstream consumers."""
     if backlog.needs_rebuild(draft, ACTIVITY):
         return rebuild(draft, run)
-    noted = backlog.take(draft, GOLD_CLIENTS)
-    if noted is None:
+    clients = backlog.take(draft, GOLD_CLIENTS)
+    if clients is None:
         return RowCounts()
-    clients = Keys(noted)
-    before = clients.matching(draft.read(ACTIVITY))
-    after = Layers(draft, run.settings, {table: clients.matching(draft.read(table)) for table in ACTIVITY_INPUTS})
+    inputs = Layers(draft, run.settings, {table: draft.find(table, clients) for table in ACTIVITY_INPUTS})
+    merged = draft.merge(ACTIVITY, inputs.derive(ACTIVITY), clients)
     differences = (
-        compare(before, after.derive(ACTIVITY), ["client_id"])
-        .where("change_type != 'unchanged'")
+        compare(merged.removed, merged.added, ["client_id"])
         .selectExpr("client_id", "coalesce(after, before) AS shown", "change_type")
         .select("client_id", "shown.*", "change_type")
     )
-    changes = draft.append(ACTIVITY_CHANGES, run.stamped(differences, "changed_at"))
-    live = changes.rows.where("change_type != 'removed'").select(*before.columns)
-    return RowCounts(rows_loaded=draft.replace_keys(ACTIVITY, live, Keys(changes.rows.select("client_id"))).row_count)
+    live = "count_if(change_type != 'removed')"
+    changes = draft.write(ACTIVITY_CHANGES, run.stamped(differences, "changed_at"), live=live)
+    return RowCounts(rows_loaded=draft.append(ACTIVITY_CHANGES, changes).observed["live"])

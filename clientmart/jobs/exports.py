@@ -1,15 +1,22 @@
 """The export stage: the layers as CSV for consumers without Spark.
 
-Each export goes to a new folder. Once it is whole and published, the text file ``exports/current/<table>`` names that
-folder, relative to the warehouse. A consumer that starts there never meets a partial export or a file left from an
-earlier one.
+An export mirrors the partition folders of its table below ``exports/<layer>/<table>``. These never change, so each is
+written once, and a refresh exports only what was appended or rewritten since the last. The text file
+``exports/current/<table>`` lists the folders of the current export, one per line and relative to the warehouse. It is
+replaced in one step once they are whole, so a consumer that starts there never meets a partial export or a stale row.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from clientmart.jobs import replicas
 from clientmart.jobs.bronze import DELIVERY_LOG
 from clientmart.jobs.curated import ACTIVITY
 from clientmart.jobs.gold import GOLD_TABLES
@@ -17,14 +24,16 @@ from clientmart.jobs.monitoring import ALERTS, INCIDENT_ALERTS, SLA_BREACHES
 from clientmart.jobs.runs import FINDINGS_LOG, RowCounts, Run, run_tables
 from clientmart.jobs.silver import QUARANTINE
 from clientmart.plans.entities import ENTITIES
-from clientmart.runtime import concurrently
-from clientmart.sources.csv_exports import write_csv, write_csv_per_source_file
+from clientmart.runtime import Meter, for_each
+from clientmart.sources.csv_exports import read_csv, write_csv
 from clientmart.sources.files import Folder
-from clientmart.sources.registry import MANIFEST, SOURCES
+from clientmart.sources.registry import MANIFEST
+from clientmart.sources.tables import LOAD_COLUMN, Table
 from clientmart.sources.warehouse import Draft, Warehouse
 
+# Bronze is exported as one replica per source file. Its table here is the list of these.
 LAYER_TABLES = {
-    "bronze": tuple(source.table for source in SOURCES),
+    "bronze": (replicas.REPLICAS,),
     "silver": (*(entity.table for entity in ENTITIES), QUARANTINE),
     "gold": GOLD_TABLES,
     "curated": (ACTIVITY,),
@@ -33,36 +42,87 @@ LAYER_TABLES = {
 
 CURRENT_EXPORTS = "exports/current"
 
-_EXPORTS = "exports"
+_HEADER_ONLY = "empty-"
+
+
+@dataclass(frozen=True)
+class _Export:
+    """The folders that hold a table as CSV, and the number of rows that had to be written for that."""
+
+    folders: list[str]
+    rows_written: int = 0
+
+
+def _current_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    pointers = Folder(spark, f"{root}/{CURRENT_EXPORTS}")
+    return pointers.read_text(name).splitlines() if pointers.contains(name) else []
+
+
+def _write(draft: Draft, rows: DataFrame, folder: str, partition_columns: Sequence[str] = ()) -> _Export:
+    meter = Meter(rows)
+    write_csv(meter.rows, f"{draft.root}/{folder}", partition_columns)
+    return _Export([folder], meter.figures(lambda: rows)["row_count"])
+
+
+def _new_folder(layer: str, name: str, prefix: str = "") -> str:
+    return f"exports/{layer}/{name}/{prefix}{uuid.uuid4().hex}"
+
+
+def _partition_path(folder: str) -> str:
+    """The end of a path that a table's folder and its CSV mirror have in common."""
+    return "".join(folder.rpartition(f"{LOAD_COLUMN}=")[1:])
+
+
+def _export_table(draft: Draft, layer: str, name: str) -> _Export:
+    table: Table = draft.tables[name]
+    current = _current_folders(draft.spark, draft.root, name)
+    if table.is_empty and any(f"/{_HEADER_ONLY}" in folder for folder in current):
+        return _Export(current)
+    if table.is_empty or table.adopted:
+        return _write(draft, draft.read(name), _new_folder(layer, name, _HEADER_ONLY if table.is_empty else ""))
+
+    mirrors, target = {_partition_path(folder): folder for folder in current}, _new_folder(layer, name)
+    added = table.added_since({path.partition("/")[0] for path in mirrors})
+    folders = [mirrors.get(path, f"{target}/{path}") for path in map(_partition_path, table.folders)]
+    if added.is_empty:
+        return _Export(folders)
+    written = _write(draft, added.scan(draft.spark).partitioned, target, table.partition_columns)
+    return _Export(folders, written.rows_written)
 
 
 def export(draft: Draft, run: Run, layers: Sequence[str] = tuple(LAYER_TABLES)) -> RowCounts:
-    """Write each stored table of the layers to ``<layer folder>/<table>``; bronze as one replica per source file."""
-    folders = {layer: f"exports/{run.run_id}/{layer}" for layer in layers}
-    steps = []
-    for layer, folder in folders.items():
-        tables = {table: draft.read(table) for table in LAYER_TABLES[layer] if table in draft}
-        if layer == "ops":
-            tables |= run_tables(run.warehouse)
-        write = write_csv_per_source_file if layer == "bronze" else write_csv
-        steps += [partial(write, rows, f"{draft.root}/{folder}/{table}") for table, rows in tables.items()]
-    concurrently(draft.spark, steps)
-    draft.marks[_EXPORTS] = draft.marks.get(_EXPORTS, {}) | folders
-    return RowCounts()
-
-
-def publish(run: Run, layers: Sequence[str] = tuple(LAYER_TABLES)) -> None:
-    """Export the layers as a stage of the run, and point each table's fixed path at its new export."""
-    run.stage("export", export, layers)
-    warehouse, folders = run.warehouse, export_folders(run.warehouse)
-    pointers = Folder(warehouse.spark, f"{warehouse.root}/{CURRENT_EXPORTS}")
-    for layer in layers:
-        for path in Folder(warehouse.spark, folders[layer]).find("*"):
-            pointers.set_text(path.rpartition("/")[2], path.removeprefix(f"{warehouse.root}/"))
-
-
-def export_folders(warehouse: Warehouse) -> dict[str, str]:
-    """The folder of each layer's current export."""
-    return {
-        layer: f"{warehouse.root}/{folder}" for layer, folder in warehouse.snapshot().marks.get(_EXPORTS, {}).items()
+    """Write what the CSV exports of the layers lack, and then point each table's fixed path at its current folders."""
+    replica_rows = replicas.update(draft) if "bronze" in layers else 0
+    steps = {
+        name: partial(_export_table, draft, layer, name)
+        for layer in layers
+        for name in LAYER_TABLES[layer]
+        if name in draft
     }
+    if "ops" in layers:
+        logs = run_tables(run.warehouse)
+        steps |= {name: partial(_write, draft, rows, _new_folder("ops", name)) for name, rows in logs.items()}
+    exported = for_each(draft.spark, steps, lambda name: steps[name]())
+
+    def point_at_export(name: str) -> None:
+        if (folders := exported[name].folders) != _current_folders(draft.spark, draft.root, name):
+            pointers = Folder(draft.spark, f"{draft.root}/{CURRENT_EXPORTS}")
+            pointers.set_text(name, "".join(f"{folder}\n" for folder in folders))
+
+    for_each(draft.spark, exported, point_at_export)
+    rows_written = replica_rows + sum(part.rows_written for part in exported.values())
+    return RowCounts(rows_read=rows_written, rows_loaded=rows_written)
+
+
+def export_folders(warehouse: Warehouse) -> dict[str, list[str]]:
+    """The folders of each table's current export."""
+    spark, root = warehouse.spark, warehouse.root
+    names = (path.rpartition("/")[2] for path in Folder(spark, root).find(f"{CURRENT_EXPORTS}/[a-z]*"))
+    return {name: [f"{root}/{folder}" for folder in _current_folders(spark, root, name)] for name in names}
+
+
+def read_export(spark: SparkSession, warehouse_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    """A table's current export, found as any consumer finds it: through nothing but the fixed path."""
+    if not (folders := _current_folders(spark, warehouse_dir, name)):
+        raise LookupError(f"The table {name} has not been exported yet.")
+    return read_csv(spark, [f"{warehouse_dir}/{folder}" for folder in folders], schema)

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 
 from clientmart.jobs import backlog
 from clientmart.jobs.runs import RowCounts, Run
+from clientmart.jobs.silver import find_accepted
 from clientmart.operators.frames import union_all
 from clientmart.operators.joins import having_keys
-from clientmart.operators.keys import Keys
 from clientmart.operators.validation import fail_on_any, verify_table
 from clientmart.plans import quality
 from clientmart.plans.entities import CHANGE, DEPOSIT, PROFILE, SIGNUP, TRADE, VENDOR_DEPOSIT, Entity
 from clientmart.plans.gold import TABLE_KEYS, vendor_reconciliation
 from clientmart.plans.layers import Layers
 from clientmart.runtime import concurrently, for_each
-from clientmart.sources.warehouse import Draft, Written
+from clientmart.sources.tables import Written
+from clientmart.sources.warehouse import Draft, Merged
 
 GOLD_TABLES = tuple(TABLE_KEYS)
 _HISTORIES = ("dim_client_status_risk_scd", "fact_client_balance_history")
@@ -38,13 +39,13 @@ class _Build:
     run: Run
     tables: tuple[str, ...]
     layers: Layers
-    keys: Keys | None = None
+    keys: DataFrame | None = None
     new_events: DataFrame | None = None
 
-    def store(self, table: str, rows: DataFrame | None = None) -> Written:
+    def store(self, table: str, rows: DataFrame | None = None) -> Written | Merged:
         """Write a table, derived as usual unless ``rows`` are given, and verify its key."""
         rows = self.layers.derive(table) if rows is None else rows
-        written = self.draft.replace_keys(table, rows, self.keys) if self.keys else self.draft.replace(table, rows)
+        written = self.draft.replace(table, rows) if self.keys is None else self.draft.merge(table, rows, self.keys)
         verify_table(table, written.rows, TABLE_KEYS[table])
         return written
 
@@ -60,7 +61,7 @@ def _build_clients(build: _Build) -> RowCounts:
         layers.keep("client_base_state")
 
     def log_findings() -> None:
-        events = build.new_events if build.keys else layers[CHANGE.table]
+        events = layers[CHANGE.table] if build.keys is None else build.new_events
         if "dim_client_current" in build.tables and events is not None:
             build.run.log_findings(build.draft, quality.change_log_findings(events, layers["known_clients"]))
 
@@ -152,9 +153,9 @@ def _refresh_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
     if not changes:
         return RowCounts()
     touched = union_all(changes.values())
-    keys = Keys(draft.hold(touched.select(subject.key).dropna().distinct()))
+    keys = draft.hold(touched.select(subject.key).distinct())
     whole = Layers(draft, run.settings)
-    slices = {entity.table: keys.matching(whole[entity.table]) for entity in subject.entities}
+    slices = {entity.table: find_accepted(draft, whole, entity, keys) for entity in subject.entities}
     layers = Layers(draft, run.settings, slices).keep(*slices)
     new_events = None
     if CHANGE in changes:
@@ -164,8 +165,8 @@ def _refresh_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
         # Facts are stored by client. An unchanged vendor deposit, too, leaves or enters them when the baseline
         # claims or frees its id.
         holders = (rows.select("client_id", subject.key) for rows in (touched, *(layers[table] for table in slices)))
-        keys = Keys(draft.hold(union_all(holders).dropna().distinct()))
+        keys = draft.hold(union_all(holders).distinct())
     build = partial(subject.build, _Build(draft, run, subject.tables, layers, keys, new_events))
-    note_clients = partial(backlog.add, draft, GOLD_CLIENTS, keys.rows.select("client_id").distinct())
+    note_clients = partial(backlog.add, draft, GOLD_CLIENTS, keys.select("client_id").distinct())
     counts, _ = concurrently(draft.spark, [build, note_clients])
     return counts

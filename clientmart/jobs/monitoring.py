@@ -8,10 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from clientmart.functions.dates import utc_date
-from clientmart.functions.sql import literal
 from clientmart.jobs.runs import FINDINGS_LOG, RowCounts, Run, stage_log
 from clientmart.operators.frames import union_all
-from clientmart.operators.keys import Keys
 from clientmart.plans import members, quality, silver, vendor
 from clientmart.plans.entities import CHANGE, SIGNUP, VENDOR_DEPOSIT
 from clientmart.plans.layers import Layers
@@ -92,13 +90,18 @@ def last_vendor_load_date(tables: Snapshot) -> date | None:
     return tables.read(VENDOR_DEPOSIT.source.table).selectExpr(utc_date("max(load_timestamp)")).first()[0]
 
 
+def recent_vendor_totals(layers: Layers, first_day: date) -> DataFrame:
+    """The vendor's daily totals from a business date on. Silver's partitions of earlier dates aren't read."""
+    return vendor.daily_totals(layers.since(VENDOR_DEPOSIT.table, "deposit_date", first_day))
+
+
 def backfill_vendor_totals(draft: Draft, run: Run) -> RowCounts:
     """Recompute the vendor's daily totals for the business dates inside the lookback; earlier dates are closed."""
-    deposits = Layers(draft, run.settings)[VENDOR_DEPOSIT.table]
-    load_date = last_vendor_load_date(draft)
+    layers, load_date = Layers(draft, run.settings), last_vendor_load_date(draft)
     if VENDOR_TOTALS not in draft or load_date is None:
-        return RowCounts(rows_loaded=draft.replace(VENDOR_TOTALS, vendor.daily_totals(deposits)).row_count)
-    in_lookback = f"deposit_date >= {literal(load_date - timedelta(run.settings.lookback_days))}"
-    reopened = Keys(draft.read(VENDOR_TOTALS).where(in_lookback).select("deposit_date"))
-    totals = draft.replace_keys(VENDOR_TOTALS, vendor.daily_totals(deposits.where(in_lookback)), reopened)
+        totals = draft.replace(VENDOR_TOTALS, vendor.daily_totals(layers[VENDOR_DEPOSIT.table]))
+    else:
+        first_day = load_date - timedelta(run.settings.lookback_days)
+        reopened = draft.read_since(VENDOR_TOTALS, "deposit_date", first_day).select("deposit_date")
+        totals = draft.merge(VENDOR_TOTALS, recent_vendor_totals(layers, first_day), reopened)
     return RowCounts(rows_loaded=totals.row_count)

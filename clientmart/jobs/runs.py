@@ -15,7 +15,8 @@ from clientmart.functions.sql import literal
 from clientmart.operators.ranking import last_per_key
 from clientmart.settings import Settings, utc_now
 from clientmart.sources.files import Folder, Journal
-from clientmart.sources.warehouse import Draft, Warehouse, Written
+from clientmart.sources.tables import Written
+from clientmart.sources.warehouse import Draft, Warehouse
 
 FINDINGS_LOG = "dq_failures"
 

@@ -15,8 +15,10 @@ from clientmart.jobs.curated import ACTIVITY
 from clientmart.jobs.gold import GOLD_TABLES
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.plans.curated import ACTIVITY_INPUTS, unfiltered_activity_statement
+from clientmart.runtime import for_each
 from clientmart.settings import Settings
 from clientmart.sources.files import without_globbing
+from clientmart.sources.tables import Table
 from clientmart.sources.warehouse import Draft, Warehouse
 
 SERVED_LAYERS = ("gold", "curated")
@@ -42,10 +44,23 @@ def serve(spark: SparkSession, warehouse_dir: str, database: str, settings: Sett
 
 
 def refresh(run: Run) -> None:
-    """If the warehouse is served, bring its views and CSV exports up to date."""
+    """If the warehouse is served, export what has changed, and point the views at the same rows."""
     if _DATABASE in run.warehouse.snapshot().marks:
+        run.stage("export", exports.export, SERVED_LAYERS)
         refresh_views(run.warehouse)
-        exports.publish(run, SERVED_LAYERS)
+
+
+def _statement(table: Table) -> str:
+    """A query for the table's rows. It names each load once, with the numbers of the partitions that count."""
+    if table.is_empty:
+        columns = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in table.schema)
+        return f"SELECT {', '.join(columns)} LIMIT 0"
+    loads = (
+        f"{name}/{table.layout.name}={{{','.join(map(str, partitions))}}}"
+        for name, partitions in zip(table.load_names, table.loads.values(), strict=True)
+    )
+    pattern = f"{without_globbing(table.base_folder)}/{{{','.join(loads)}}}".replace("`", "``")
+    return f"SELECT {', '.join(table.schema.names)} FROM parquet.`{pattern}`"
 
 
 def refresh_views(warehouse: Warehouse) -> None:
@@ -53,13 +68,12 @@ def refresh_views(warehouse: Warehouse) -> None:
     spark, published = warehouse.spark, warehouse.snapshot()
     if not (database := published.marks.get(_DATABASE)):
         return
+
+    def define(name: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {_statement(published.tables[name])}")
+
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name in SERVED_TABLES:
-        if name in published:
-            paths = ",".join(path.removeprefix(f"{warehouse.root}/") for path in published.tables[name].paths)
-            files = f"{without_globbing(warehouse.root)}/{{{paths}}}".replace("`", "``")
-            columns = ", ".join(published.tables[name].schema.names)
-            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} FROM parquet.`{files}`")
+    for_each(spark, [name for name in SERVED_TABLES if name in published], define)
     if all(name in published for name in ACTIVITY_INPUTS):
         statement = unfiltered_activity_statement(*(f"{database}.{name}" for name in ACTIVITY_INPUTS))
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{SERVED_VIEW} AS {statement}")

@@ -1,12 +1,14 @@
 """The silver stage: rebuild tables from all of bronze, or merge newly landed rows into them.
 
 Each bronze row is parsed and masked once, into its entity's staged table. Accepted rows, quarantine, findings and
-metrics all follow from there, and a merge finds there the rows that a new one competes with.
+metrics all follow from there. Staged tables are partitioned by key, so that a merge finds there the rows that a new one
+competes with, and from these the partitions of silver that can hold the key: events lie by client, and vendor deposits
+by business date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,14 +19,15 @@ from clientmart.functions.text import clean
 from clientmart.jobs import backlog, gates
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.frames import union_all
-from clientmart.operators.keys import Keys
+from clientmart.operators.joins import having_keys
 from clientmart.operators.validation import verify_table
 from clientmart.plans import gold, quality, silver
 from clientmart.plans.entities import CHANGE, ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
 from clientmart.plans.layers import Layers
 from clientmart.runtime import concurrently, for_each
 from clientmart.sources.registry import ROW_KEY
-from clientmart.sources.warehouse import Draft, Written
+from clientmart.sources.tables import Written
+from clientmart.sources.warehouse import Draft, Merged
 
 QUARANTINE = "silver_quarantine"
 
@@ -71,9 +74,10 @@ def rebuild(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Ro
 
     def account() -> RowCounts:
         verdicts = {entity: silver.rejected_staged(entity, rows, known) for entity, rows in staged.items()}
-        rejected = _rebuild_rejected(draft, run, verdicts).rows
+        rejected = _hold_rejected(draft, run, verdicts)
         read = {entity: _Staged(rows, known) for entity, rows in staged.items()}
-        return _account(draft, run, read, layers["vendor_headers"], rejected, newly_rejected=rejected)
+        count = partial(_account, draft, run, read, layers["vendor_headers"], rejected, newly_rejected=rejected)
+        return concurrently(draft.spark, [count, partial(_replace_rejected, draft, entities, rejected)])[0]
 
     counts, tables = concurrently(draft.spark, [account, partial(for_each, draft.spark, entities, write_table)])
     if CHANGE not in tables:
@@ -86,17 +90,21 @@ def rebuild_quarantine(draft: Draft, run: Run) -> RowCounts:
     """Replace only the quarantine, to see what a rebuild would reject."""
     layers = Layers(draft, run.settings).keep("known_clients")
     verdicts = {entity: layers.rejected(entity) for entity in ENTITIES}
-    return RowCounts(rows_quarantined=_rebuild_rejected(draft, run, verdicts).row_count)
+    quarantine = _replace_rejected(draft, ENTITIES, _hold_rejected(draft, run, verdicts))
+    return RowCounts(rows_quarantined=quarantine.row_count)
 
 
-def _rebuild_rejected(draft: Draft, run: Run, verdicts: Mapping[Entity, DataFrame]) -> Written:
-    if QUARANTINE in draft and set(verdicts) != set(ENTITIES):
-        names = literals(entity.name for entity in verdicts)
-        draft.replace(QUARANTINE, draft.read(QUARANTINE).where(f"entity_name NOT IN ({names})"))
-    else:
-        draft.drop(QUARANTINE)
-    parts = for_each(draft.spark, verdicts, lambda entity: _write_rejected(draft, run, verdicts[entity]))
-    return draft.append(QUARANTINE, Written.together(parts.values()))
+def _hold_rejected(draft: Draft, run: Run, verdicts: Mapping[Entity, DataFrame]) -> DataFrame:
+    stamp = f"{literal(run.settings.run_time)} AS quarantined_at"
+    held = for_each(draft.spark, verdicts, lambda entity: draft.hold(verdicts[entity].selectExpr("*", stamp)))
+    return union_all(held.values())
+
+
+def _replace_rejected(draft: Draft, entities: Sequence[Entity], rejected: DataFrame) -> Written:
+    if QUARANTINE in draft and set(entities) != set(ENTITIES):
+        names = literals(entity.name for entity in entities)
+        rejected = rejected.unionByName(draft.read(QUARANTINE).where(f"entity_name NOT IN ({names})"))
+    return draft.replace(QUARANTINE, rejected)
 
 
 @dataclass(frozen=True)
@@ -104,10 +112,22 @@ class _Revision:
     """The outcome of judging some keys of an entity again."""
 
     arrived: _Staged | None
-    accepted_before: DataFrame
-    accepted: Written
-    rejected: Written
-    judged: Written
+    accepted: Merged
+    rejected: DataFrame
+    judged: DataFrame
+
+
+@dataclass(frozen=True)
+class _Membership:
+    """The clients that have gained a signup and those that have lost theirs, if there are any."""
+
+    gained: DataFrame | None = None
+    lost: DataFrame | None = None
+
+    @property
+    def has_changed(self) -> bool:
+        """Whether any row may have to be judged again."""
+        return self.gained is not None or self.lost is not None
 
 
 def update(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> RowCounts:
@@ -119,13 +139,14 @@ def update(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Row
     if any(table not in draft for entity in entities for table in (entity.table, entity.staged_table)):
         return rebuild(draft, run, entities)
     landings = {entity: landing for entity in entities if (landing := backlog.take_landing(draft, entity.source))}
-    revisions, reconsidered = {}, None
+    revisions, members = {}, _Membership()
     if SIGNUP in landings:
-        revisions[SIGNUP] = _revise(draft, run, SIGNUP, landings[SIGNUP], None)
-        reconsidered = _clients_gained_and_lost(draft, revisions[SIGNUP])
-    others = [entity for entity in _with_dependents(draft, list(landings)) if entity is not SIGNUP]
+        revisions[SIGNUP] = _revise(draft, run, SIGNUP, landings[SIGNUP], members)
+        members = _membership(draft, revisions[SIGNUP].accepted)
+    affected = _with_dependents(draft, list(landings)) if members.has_changed else landings
+    others = [entity for entity in affected if entity is not SIGNUP]
     revisions |= for_each(
-        draft.spark, others, lambda entity: _revise(draft, run, entity, landings.get(entity), reconsidered)
+        draft.spark, others, lambda entity: _revise(draft, run, entity, landings.get(entity), members)
     )
 
     counts = _merge_rejected(draft, run, landings, revisions) if landings else RowCounts()
@@ -138,77 +159,98 @@ def update(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Row
     return replace(counts, max_lsn_applied=draft.marks.get(_GREATEST_LSN)) if CHANGE in entities else counts
 
 
-def _clients_gained_and_lost(draft: Draft, signups: _Revision) -> tuple[Keys, Keys]:
-    before = signups.accepted_before.selectExpr("client_id", "-1 AS step")
-    steps = before.union(signups.accepted.rows.selectExpr("client_id", "1")).groupBy("client_id").sum("step")
-    changed = draft.hold(steps.toDF("client_id", "step").where("step != 0"))
-    return Keys(changed.where("step > 0").drop("step")), Keys(changed.where("step < 0").drop("step"))
+def _membership(draft: Draft, signups: Merged) -> _Membership:
+    if not signups.changed_count:
+        return _Membership()
+    steps = signups.removed.selectExpr("client_id", "-1 AS step").union(signups.added.selectExpr("client_id", "1"))
+    net = steps.groupBy("client_id").sum("step").toDF("client_id", "step").where("step != 0")
+    directions = {"gained": "step > 0", "lost": "step < 0"}
+    moved = draft.measure(net, **{name: f"count_if({condition})" for name, condition in directions.items()})
+    clients = {name: moved.rows.where(condition).select("client_id") for name, condition in directions.items()}
+    return _Membership(**{name: rows for name, rows in clients.items() if moved.observed[name]})
 
 
-def _keys_of_clients(draft: Draft, entity: Entity, gained: Keys, lost: Keys) -> DataFrame:
+def _keys_of_clients(draft: Draft, entity: Entity, members: _Membership) -> Iterator[DataFrame]:
     """The keys that the clients have rows of. All rows of a client that had no signup lie in the quarantine."""
-    client = clean("get_json_object(raw_record, '$.client_id')")
-    held = draft.read(QUARANTINE).where(f"entity_name = '{entity.name}'")
-    waiting = held.selectExpr(f"{client} AS client_id", "business_key")
-    released = gained.matching(waiting).selectExpr(f"business_key AS {entity.key}")
-    return released.union(lost.matching(draft.read(entity.staged_table)).select(entity.key))
+    if members.gained is not None:
+        client = clean("get_json_object(raw_record, '$.client_id')")
+        held = draft.read(QUARANTINE).where(f"entity_name = '{entity.name}'")
+        waiting = held.selectExpr(f"{client} AS client_id", "business_key")
+        yield having_keys(waiting, members.gained).selectExpr(f"business_key AS {entity.key}")
+    if members.lost is not None:
+        yield draft.find(entity.staged_table, members.lost).select(entity.key)
 
 
 def _stage_landing(draft: Draft, run: Run, entity: Entity, landing: backlog.Landing) -> tuple[DataFrame, DataFrame]:
     """Bring the staged table up to date, and return the rows that came and those that went."""
-    readable = Layers(draft, run.settings).readable(entity, landing.rows)
-    new = draft.write(entity.staged_table, silver.staged(entity, readable, run.settings))
-    if landing.withdrawn is None:
-        return draft.append(entity.staged_table, new).rows, new.rows.limit(0)
-    files = Keys(landing.withdrawn)
-    gone = files.matching(draft.read(entity.staged_table))
-    return draft.replace_keys(entity.staged_table, new, files).rows, gone
-
-
-def _revise(
-    draft: Draft, run: Run, entity: Entity, landing: backlog.Landing | None, reconsidered: tuple[Keys, Keys] | None
-) -> _Revision:
-    """Replace the silver rows of the keys that a landing, or a client that was gained or lost, touches."""
+    rows = silver.staged(entity, Layers(draft, run.settings).readable(entity, landing.rows), run.settings)
+
+    def withdraw() -> DataFrame:
+        if landing.withdrawn is None:
+            return draft.read(entity.staged_table).limit(0)
+        gone = draft.measure(draft.find(entity.staged_table, landing.withdrawn))
+        if gone.row_count:
+            draft.remove(entity.staged_table, landing.withdrawn)
+        return gone.rows
+
+    new, gone = concurrently(draft.spark, [partial(draft.write, entity.staged_table, rows), withdraw])
+    return draft.append(entity.staged_table, new).rows, gone
+
+
+def _places(draft: Draft, entity: Entity, staged: DataFrame) -> DataFrame:
+    """The keys of staged rows, each with the value that would decide its partition in silver."""
+    return staged.select(*dict.fromkeys([entity.key, draft.tables[entity.table].layout.column]))
+
+
+def find_accepted(draft: Draft, layers: Layers, entity: Entity, keys: DataFrame) -> DataFrame:
+    """The silver rows that hold one of the keys. Where a key doesn't tell its partition, its staged rows do."""
+    is_stored = entity.table in draft and entity.staged_table in draft
+    if is_stored and draft.tables[entity.table].layout.column not in keys.columns:
+        keys = draft.hold(_places(draft, entity, draft.find(entity.staged_table, keys)))
+    return layers.find(entity.table, keys)
+
+
+def _revise(draft: Draft, run: Run, entity: Entity, landing: backlog.Landing | None, members: _Membership) -> _Revision:
+    """Merge the silver rows of the keys that a landing, or a client that was gained or lost, touches."""
     nothing = draft.read(entity.staged_table).limit(0)
     arrived, gone = _stage_landing(draft, run, entity, landing) if landing else (nothing, nothing)
     touched = [arrived.select(entity.key), gone.select(entity.key)]
-    if reconsidered and entity.needs_known_client:
-        touched.append(_keys_of_clients(draft, entity, *reconsidered))
-    keys = Keys(draft.hold(union_all(touched).dropna().distinct()))
-    contenders = keys.matching(draft.read(entity.staged_table))
-    rows = draft.hold(contenders.unionByName(arrived.where(f"{entity.key} IS NULL")))
-    judged = backlog.add(draft, entity.table, silver.identities(entity, rows.unionByName(gone)))
-
+    if entity.needs_known_client:
+        touched += _keys_of_clients(draft, entity, members)
+    keys = draft.hold(union_all(touched).dropna().distinct())
+    rows = draft.hold(draft.find(entity.staged_table, keys).unionByName(arrived.where(f"{entity.key} IS NULL")))
+    judged = rows.unionByName(gone)
     known = None
     if entity.needs_known_client:
-        known = Keys(rows.select("client_id")).near(Layers(draft, run.settings)["known_clients"])
-    # Events are stored by client, as the histories need them.
-    places = Keys(judged.rows.select("client_id", entity.key)) if entity is CHANGE else keys
-    accepted_before = places.matching(draft.read(entity.table))
+        known = draft.hold(Layers(draft, run.settings).known_among(rows.select("client_id").distinct()))
 
-    def replace_accepted() -> Written:
+    def merge_accepted() -> Merged:
         accepted = silver.with_row_hash(entity, silver.accepted_staged(entity, rows, known), run.settings)
-        return draft.replace_keys(entity.table, accepted, places)
+        merged = draft.merge(entity.table, accepted, _places(draft, entity, judged).distinct())
+        if merged.changed_count:
+            backlog.add(draft, entity.table, merged.changed.select(*dict.fromkeys([entity.key, "client_id"])))
+        return merged
 
-    write_rejected = partial(_write_rejected, draft, run, silver.rejected_staged(entity, rows, known))
-    accepted, rejected = concurrently(draft.spark, [replace_accepted, write_rejected])
-    return _Revision(_Staged(arrived, known) if landing else None, accepted_before, accepted, rejected, judged)
+    hold_rejected = partial(_hold_rejected, draft, run, {entity: silver.rejected_staged(entity, rows, known)})
+    accepted, rejected = concurrently(draft.spark, [merge_accepted, hold_rejected])
+    new = _Staged(arrived, known) if landing else None
+    return _Revision(new, accepted, rejected, silver.identities(entity, judged))
 
 
 def _merge_rejected(
     draft: Draft, run: Run, landings: Mapping[Entity, backlog.Landing], revisions: Mapping[Entity, _Revision]
 ) -> RowCounts:
     """Give every row that was judged again its new verdict in the quarantine, and account for those that arrived."""
-    judged = Keys(Written.together(revision.judged.only(*_QUARANTINE_KEY) for revision in revisions.values()).rows)
-    before = judged.near(draft.read(QUARANTINE))
-    verdicts = Written.together(revision.rejected for revision in revisions.values())
-    rejected = draft.replace_keys(QUARANTINE, verdicts, judged).rows
+    judged = draft.hold(union_all(revision.judged for revision in revisions.values()))
+    rejected = union_all(revision.rejected for revision in revisions.values())
+    before = draft.find(QUARANTINE, judged)
 
     read = {entity: revisions[entity].arrived for entity in landings}
-    arrived = union_all(silver.identities(entity, new.rows).select(*_QUARANTINE_KEY) for entity, new in read.items())
+    arrived = union_all(silver.identities(entity, new.rows) for entity, new in read.items())
     # Rows are read by the whole manifest, but a header is reported only when its file lands.
     new_files = (landings.get(VENDOR_DEPOSIT) or next(iter(landings.values()))).files
-    return _account(
+    count = partial(
+        _account,
         draft,
         run,
         read,
@@ -216,6 +258,7 @@ def _merge_rejected(
         rejected.join(arrived, _QUARANTINE_KEY, "left_semi"),
         newly_rejected=rejected.join(before, [*_QUARANTINE_KEY, "dq_check"], "left_anti"),
     )
+    return concurrently(draft.spark, [count, partial(draft.merge, QUARANTINE, rejected, judged)])[0]
 
 
 def _account(
@@ -251,7 +294,3 @@ def _with_dependents(draft: Draft, entities: Sequence[Entity]) -> list[Entity]:
         for entity in ENTITIES
         if entity in entities or (SIGNUP in entities and entity.needs_known_client and entity.table in draft)
     ]
-
-
-def _write_rejected(draft: Draft, run: Run, rejected: DataFrame) -> Written:
-    return draft.write(QUARANTINE, rejected.selectExpr("*", f"{literal(run.settings.run_time)} AS quarantined_at"))

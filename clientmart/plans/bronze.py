@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from clientmart.functions.sql import case, literal, named
 from clientmart.operators.frames import union_all
-from clientmart.operators.joins import having_keys, lookup
+from clientmart.operators.joins import lookup
 from clientmart.operators.ranking import last_per_key
 from clientmart.sources import csv_files, json_files, line_files
 from clientmart.sources.registry import CSV, FILE_KEY, JSON_ARRAY, JSON_LINES, SOURCES, Source
@@ -30,28 +30,30 @@ def _header_columns(source: Source) -> str:
     return literal(",".join(source.columns))
 
 
-def fingerprints(deliveries: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-    """Describe each delivery without its content, so that routing never shuffles whole files.
+def is_due_from(source: Source) -> str:
+    """Whether a routed delivery belongs to the source and needs landing."""
+    return f"(source_system <=> '{source.system}' AND {NEEDS_LANDING})"
 
-    ``lines`` are those of the files that come without a content.
-    """
+
+def fingerprints(contents: DataFrame, large_digests: DataFrame | None = None) -> DataFrame:
+    """Describe each delivery without its content, so that routing never shuffles whole files."""
     sources = {source.delivers("file_name"): source for source in SOURCES}
-    digest, is_empty_array = "sha2(content, 256)", json_files.is_empty_array("content")
-    if lines is not None:
-        emptiness = lines.groupBy("delivery_id").agg(*named(is_empty=f"every({json_files.is_empty_array('line')})"))
-        deliveries = deliveries.join(line_files.digests(lines).join(emptiness, "delivery_id"), "delivery_id", "left")
-        digest, is_empty_array = f"coalesce({digest}, digest)", f"coalesce({is_empty_array}, is_empty)"
-    return deliveries.select(
+    is_empty_array = json_files.is_empty_array("content")
+    files = contents.select("*", *named(digest="sha2(content, 256)", is_empty_array=is_empty_array, is_large="false"))
+    if large_digests is not None:
+        files = union_all([files, large_digests.selectExpr("*", "true AS is_large")])
+    return files.select(
         "delivery_id",
         "arrived_at",
+        "size",
+        "is_large",
+        "is_empty_array",
         *named(
             source_file_name="file_name",
-            source_file_sha256=digest,
-            size="octet_length(content)",
+            source_file_sha256="digest",
             source_system=case({match: literal(source.system) for match, source in sources.items()}),
             source_format=case({match: literal(source.file_format) for match, source in sources.items()}),
             header_columns=case({match: _header_columns(source) for match, source in sources.items()}),
-            is_empty_array=is_empty_array,
         ),
     )
 
@@ -96,14 +98,12 @@ def landed_rows(
     return with_audit_columns(source, _READERS[source.file_format](files, source, spread), run_time)
 
 
-def split_records(source: Source, lines: DataFrame, routed: DataFrame) -> DataFrame:
-    """The numbered records, with name and hash, of the source's files that are read by line and need landing.
+def split_records(source: Source, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The numbered records in the lines of the source's large files, each with the name and hash from ``files``.
 
     Those of JSON arrays are parsed already, because one bad record decides about all rows of its file.
     """
-    files = routed.where(f"source_system = '{source.system}' AND {NEEDS_LANDING}").select("delivery_id", *FILE_KEY)
-    numbered = _RECORDS[source.file_format](having_keys(lines, files.select("delivery_id")))
-    records = lookup(numbered, files, ["delivery_id"])
+    records = lookup(_RECORDS[source.file_format](lines), files.select("delivery_id", *FILE_KEY), ["delivery_id"])
     return json_files.parse_array_records(records, source) if source.file_format == JSON_ARRAY else records
 
 
@@ -129,11 +129,15 @@ def with_audit_columns(source: Source, rows: DataFrame, run_time: datetime) -> D
 
 
 def delivery_outcomes(routed: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """What became of each delivery: its action, or ``unreadable``, and the number of rows landed."""
+    """What became of each delivery: its action, or ``unreadable``, and the number of rows landed.
+
+    Rows of an earlier, half-finished load were either replaced or, if the file is unreadable, kept.
+    """
     is_unreadable = f"{NEEDS_LANDING} AND source_format = '{JSON_ARRAY}' AND bronze_rows IS NULL AND NOT is_empty_array"
     return lookup(routed, landed_files, ["source_system", *FILE_KEY]).selectExpr(
         "delivery_id",
         "arrived_at",
+        "size",
         *FILE_KEY,
         "source_system",
         "source_format",
@@ -141,6 +145,7 @@ def delivery_outcomes(routed: DataFrame, landed_files: DataFrame) -> DataFrame:
         f"IF({is_unreadable}, 'unreadable', action) AS action",
         f"IF({NEEDS_LANDING}, coalesce(bronze_rows, 0), 0) AS rows_landed",
         f"has_rows AND {NEEDS_LANDING} AND NOT ({is_unreadable}) AS replaced_rows",
+        f"has_rows AND {is_unreadable} AS kept_rows",
     )
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from clientmart.functions.sql import literal
 from clientmart.operators.frames import union_all
-from clientmart.operators.joins import lookup
+from clientmart.operators.joins import having_keys, lookup
 from clientmart.plans import curated, gold, quality, silver
 from clientmart.plans.entities import DEPOSIT, ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
 from clientmart.runtime import for_each
@@ -29,7 +31,8 @@ class Layers:
         self.stored = stored
         self.settings = settings
         self._tables = dict(given or {})
-        self._on_disk = stored.tables.keys() - self._tables.keys()
+        self._published = stored.tables.keys() - self._tables.keys()
+        self._on_disk = set(self._published)
         self._at_hand = stored.tables.keys() | self._tables.keys()
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -38,6 +41,20 @@ class Layers:
             self._tables[name] = self.derive(name) if is_derived else self.stored.read(name)
         return self._tables[name]
 
+    def find(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table's rows that hold one of the keys. Of a stored table, only the partitions of the keys are read."""
+        return self.stored.find(name, keys) if name in self._published else having_keys(self[name], keys)
+
+    def since(self, name: str, column: str, first_day: date) -> DataFrame:
+        """A table's rows from a date on. Of a stored table, only the partitions from that date on are read."""
+        if name in self._published:
+            return self.stored.read_since(name, column, first_day)
+        return self[name].where(f"{column} >= {literal(first_day)}")
+
+    def known_among(self, clients: DataFrame) -> DataFrame:
+        """Those of the clients (client_id) that have a signup, each once."""
+        return self.find(SIGNUP.table if self.has(SIGNUP.table) else "known_clients", clients).select("client_id")
+
     def derive(self, name: str) -> DataFrame:
         """Build a table from its inputs, even if it is stored."""
         return _DEFINITIONS[name](self)

@@ -198,8 +198,8 @@ def keys_in(entity: Entity, bronze: DataFrame) -> DataFrame:
 
 
 def identities(entity: Entity, rows: DataFrame) -> DataFrame:
-    """What tells staged rows apart, with the key and the client that each one names."""
-    return rows.selectExpr(*ROW_KEY, f"'{entity.name}' AS entity_name", *dict.fromkeys([entity.key, "client_id"]))
+    """What tells staged rows apart, also from those of other entities."""
+    return rows.selectExpr(*ROW_KEY, f"'{entity.name}' AS entity_name")
 
 
 def rows_matching(bronze: DataFrame, values: DataFrame) -> DataFrame:

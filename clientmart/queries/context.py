@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientmart.jobs import curated, gold, silver
+from clientmart.jobs import curated, gold, serving, silver
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.plans.curated import ACTIVITY_INPUTS
 from clientmart.plans.entities import ENTITIES, Entity
@@ -72,6 +74,17 @@ def built_warehouse(
     return run.warehouse
 
 
+@contextmanager
+def served_for_a_trial(spark: SparkSession, warehouse_dir: str, settings: Settings) -> Iterator[str]:
+    """Serve a warehouse from a new database, whose name this yields, and drop that afterwards."""
+    database = f"trial_{uuid.uuid4().hex}"
+    try:
+        serving.serve(spark, warehouse_dir, database, settings)
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
 def silver_content(tables: Snapshot, entity: Entity, settings: Settings) -> DataFrame:
     """A stored silver table without its hashes and load time."""
     return tables.read(entity.table).selectExpr(*content_columns(entity, settings))

@@ -1,4 +1,4 @@
-"""What jobs need from the Spark session: shared scratch space and concurrent actions."""
+"""What jobs need from the Spark session: shared scratch space, measured writes and concurrent actions."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import cache, partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from clientmart.functions.sql import named
 from clientmart.sources.files import Folder, TemporaryFolder
 
 Item = TypeVar("Item")
@@ -66,6 +68,54 @@ def observed_values(observation: Observation) -> dict[str, Any]:
     return dict(values)
 
 
+class Meter:
+    """Observes the count of ``rows`` and any SQL ``aggregates`` while they are written, at no further pass."""
+
+    def __init__(self, rows: DataFrame, **aggregates: str):
+        self._observation, self._figures = Observation(), named(row_count="count(*)", **aggregates)
+        self.rows = rows.observe(self._observation, *self._figures)
+
+    def figures(self, read_back: Callable[[], DataFrame]) -> dict[str, Any]:
+        """The figures after the write. If the observation was lost, they are taken from the rows as read back."""
+        return observed_values(self._observation) or read_back().agg(*self._figures).first().asDict()
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Rows that have been written, with the figures that were observed on the way."""
+
+    rows: DataFrame
+    observed: dict[str, Any]
+
+    @property
+    def row_count(self) -> int:
+        """The number of rows."""
+        return self.observed["row_count"]
+
+
+def materialize_measured(rows: DataFrame, scratch: Folder | None = None, **aggregates: str) -> Measured:
+    """Like ``materialize``, with the row count and any SQL ``aggregates``."""
+    meter = Meter(rows, **aggregates)
+    stored = materialize(meter.rows, scratch)
+    return Measured(stored, meter.figures(lambda: stored))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest set of files that the rows are computed from, as Spark knows it from its listing."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return max((scan.relation().sizeInBytes() for scan in scans), default=0)
+
+
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A session like this one but for some settings, which thus don't reach the queries of other threads."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (*inherited, *settings.items()):
+        session.conf.set(name, str(value))
+    return session
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't leave the cluster idle.
 

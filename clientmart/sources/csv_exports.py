@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clientmart.sources.files import without_globbing
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -16,17 +20,21 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_columns: Sequence[str] = ()) -> None:
     """Write a table to a new folder of CSV parts, each with a header."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT).partitionBy(*partition_columns).csv(path)
+
+
+def with_export_name(bronze: DataFrame) -> DataFrame:
+    """Add the name of each row's replica: that of its file, with ``.csv`` for the extension."""
+    stem = r"regexp_replace(source_file_name, r'(?<=.)\.[^.]*\z', '')"
+    return bronze.selectExpr("*", f"concat({stem}, '.csv') AS export_name")
 
 
 def write_csv_per_source_file(bronze: DataFrame, path: str) -> None:
     """Write one CSV per source file, in ``export_name=<stem>.csv``, with the rows of all its versions in row order."""
     (
-        bronze.selectExpr(
-            "*", r"concat(regexp_replace(source_file_name, r'(?<=.)\.[^.]*\z', ''), '.csv') AS export_name"
-        )
+        with_export_name(bronze)
         .repartitionByRange("export_name")
         .sortWithinPartitions("export_name", "source_row_number", "load_timestamp", "source_file_sha256")
         .write.options(**_DIALECT, maxRecordsPerFile=0)
@@ -35,7 +43,8 @@ def write_csv_per_source_file(bronze: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export back."""
+def read_csv(spark: SparkSession, folders: str | Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read an export back from its folder or folders."""
+    paths = [without_globbing(folder) for folder in ([folders] if isinstance(folders, str) else folders)]
     # Empty fields are null under any nullValue. With the default one, quoted empty text would be null too.
-    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST", nullValue="\0null\0")
+    return spark.read.options(**_DIALECT).csv(paths, schema, multiLine=True, mode="FAILFAST", nullValue="\0null\0")

@@ -5,18 +5,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from datetime import UTC, datetime
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
-def decoded_path(uri: str) -> str:
-    """A file as Spark reports it, in the form in which ``Folder`` names it."""
-    return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))
-
-
 def without_globbing(path: str) -> str:
     """A path for Spark's readers that stands for just itself, whatever characters it has."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
@@ -54,10 +47,6 @@ class Folder:
         finally:
             stream.close()
 
-    def modified_at(self) -> datetime:
-        """When the folder, or the file at its path, was last changed."""
-        return datetime.fromtimestamp(self._file_system.getFileStatus(self._location).getModificationTime() / 1000, UTC)
-
     def _write_hidden(self, text: str) -> Any:
         hidden = self._to_path(self._location, f"_{uuid.uuid4().hex}")
         stream = self._file_system.create(hidden, False)

@@ -1,21 +1,28 @@
-"""Delivered files as a DataFrame with one row per file: ``delivery_id``, ``file_name``, ``arrived_at``, ``content``.
+"""Delivered files, from a table with one row per file or from a folder.
 
-The deliveries of a folder also have ``path``, ``size`` and ``is_split``. That marks its CSV and JSON Lines files and
-its large JSON arrays, whose ``content`` is null: they may be of any size, and are read in splits (``line_files``).
+Every file has a ``delivery_id``, a ``file_name``, an ``arrived_at`` and a ``size``. Most are read whole, as one
+``content``. The large files of a folder may be of any size, and are read line by line (``line_files``).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clientmart.functions.sql import case, literal
-from clientmart.sources.files import Folder, decoded_path
-from clientmart.sources.registry import INBOX, INPUT_SCHEMAS, JSON_ARRAY, SOURCES
+from clientmart.functions.sql import literal
+from clientmart.runtime import session_with
+from clientmart.sources import line_files
+from clientmart.sources.json_files import is_empty_array
+from clientmart.sources.registry import INBOX, INPUT_SCHEMAS, JSON_ARRAY, SOURCES, Source
+
+DESCRIPTION = ("delivery_id", "file_name", "arrived_at", "size")
 
 # Spark's text source finds no line in a file that holds just a byte order mark.
-_SHORTEST_SPLIT_FILE = 4
-# Up to this size, one task parses a JSON array sooner than many can find its objects. The rows are the same.
-_LONGEST_WHOLE_ARRAY = 64 * 2**20
+_SHORTEST_LARGE_FILE = 4
+# Up to this size, one task reads a file sooner than many can find its records. The rows are the same.
+_LONGEST_WHOLE_FILE = 64 * 2**20
 
 
 def is_delivery_table(path: str) -> bool:
@@ -23,55 +30,124 @@ def is_delivery_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def is_json_array() -> str:
-    """Whether a delivery's ``file_name`` is that of a source which comes as a JSON array."""
-    return f"({' OR '.join(source.delivers('file_name') for source in SOURCES if source.file_format == JSON_ARRAY)})"
+def delivered_by(*sources: Source) -> str:
+    """Whether a delivery's ``file_name`` belongs to one of the sources."""
+    return f"({' OR '.join(source.delivers('file_name') for source in sources)})"
 
 
-def _as_deliveries(files: DataFrame, content: str, is_split: str = "false") -> DataFrame:
-    described = ["file_name", "arrived_at", "path", "size", f"{is_split} AS is_split"]
-    return files.selectExpr("xxhash64(path) AS delivery_id", *described, f"{content} AS content")
+@dataclass(frozen=True)
+class Deliveries:
+    """The deliveries in ``files`` that meet a ``condition`` on their description."""
 
+    files: DataFrame
+    condition: str = "true"
 
-def _listed(binary_files: DataFrame, *more: str) -> DataFrame:
-    """Everything here comes from the file listing, so a filter on it skips other files without opening them."""
-    return binary_files.selectExpr(
-        "_metadata.file_path AS path",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_modification_time AS arrived_at",
-        "_metadata.file_size AS size",
-        *more,
-    )
+    def where(self, condition: str) -> Self:
+        """Some of the deliveries. The other files of a folder are then not opened."""
+        return replace(self, condition=f"{self.condition} AND ({condition})")
+
+    def contents(self) -> DataFrame:
+        """The description and ``content`` of the files that are read whole."""
+        return self.files.selectExpr("*", "bigint(octet_length(content)) AS size").where(self.condition)
 
+    def large_digests(self) -> DataFrame | None:
+        """The description, ``digest`` and ``is_empty_array`` of the other files, if there are any."""
+        return None
 
-def _empty_files(binary_files: DataFrame) -> DataFrame | None:
-    """The files of zero bytes, which Spark lists but gives no row."""
-    spark = binary_files.sparkSession
-    filled = {decoded_path(path) for (path,) in _listed(binary_files).select("path").collect()}
-    empty = [path for path in map(decoded_path, binary_files.inputFiles()) if path not in filled]
-    rows = [(path, path.rpartition("/")[2], Folder(spark, path).modified_at(), 0) for path in empty]
-    return spark.createDataFrame(rows, _listed(binary_files).schema) if rows else None
 
+def _name_of(path: str) -> str:
+    return f"url_decode(replace(substring_index({path}, '/', -1), '+', '%2B'))"
 
-def _folder_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    has_lines = " OR ".join(source.delivers("file_name") for source in SOURCES if source.file_format != JSON_ARRAY)
-    longest_value = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
-    is_large_array = f"{is_json_array()} AND size > {min(_LONGEST_WHOLE_ARRAY, longest_value)}"
-    is_split = f"(({has_lines} OR {is_large_array}) AND size >= {_SHORTEST_SPLIT_FILE})"
-    is_whole = f"NOT {is_split} AND size <= {longest_value}"
 
-    # A file of no source is only logged, so a note stands in for one that doesn't fit in one value.
-    note = f"concat_ws(' ', {literal('Too large to read:')}, size, unix_micros(arrived_at))"
-    deliveries = _as_deliveries(_listed(files, "content").where(is_whole), "CAST(content AS STRING)").union(
-        _as_deliveries(_listed(files).where(f"NOT ({is_whole})"), case({f"NOT {is_split}": note}), is_split)
+def _described(files: DataFrame) -> DataFrame:
+    """All of this comes from Spark's listing, so a filter on it skips other files without opening them."""
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS delivery_id",
+        f"{_name_of('_metadata.file_path')} AS file_name",
+        "_metadata.file_modification_time AS arrived_at",
+        "_metadata.file_size AS size",
+        "_metadata.file_block_start AS split_start",
+        "*",
     )
-    empty = _empty_files(files)
-    return deliveries if empty is None else deliveries.union(_as_deliveries(empty, "''"))
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+def _line_ending(source: Source) -> str:
+    return "}" if source.file_format == JSON_ARRAY else "\n"
+
+
+@dataclass(frozen=True, kw_only=True)
+class FolderDeliveries(Deliveries):
+    """The files below a folder, as Spark's ``binaryFile`` source lists them. No list of paths is ever collected."""
+
+    folder: str
+    longest_value: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> FolderDeliveries:
+        """List the folder."""
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        return cls(files, folder=folder, longest_value=int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+
+    @property
+    def _is_large(self) -> str:
+        longest = max(min(_LONGEST_WHOLE_FILE, self.longest_value), _SHORTEST_LARGE_FILE - 1)
+        return f"(size > {longest} AND {delivered_by(*SOURCES)})"
+
+    def _empty_files(self) -> DataFrame:
+        """Spark lists a file of zero bytes but gives it no row, and so no time of arrival."""
+        spark = self.files.sparkSession
+        listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self.files._jdf.inputFiles())
+        paths = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        every_file = DataFrame(paths.toDF(), spark).selectExpr(
+            r"xxhash64(regexp_replace(value, r'^(\w+):///', '$1:/')) AS delivery_id",
+            f"{_name_of('value')} AS file_name",
+            "timestamp(NULL) AS arrived_at",
+            "0L AS size",
+        )
+        filled = _described(self.files).select("delivery_id")
+        return every_file.where(self.condition).join(filled, "delivery_id", "left_anti")
+
+    def listing(self) -> DataFrame:
+        """The description of every file. None is opened."""
+        return _described(self.files).where(self.condition).select(*DESCRIPTION).union(self._empty_files())
+
+    def contents(self) -> DataFrame:
+        """The description and ``content`` of the files that are read whole."""
+        files, fits = _described(self.files).where(f"{self.condition} AND NOT {self._is_large}"), self.longest_value
+        # A file of no source is only logged, so a note stands in for one that doesn't fit in one value.
+        note = f"concat_ws(' ', {literal('Too large to read:')}, size, unix_micros(arrived_at))"
+        return (
+            files.where(f"size <= {fits}")
+            .selectExpr(*DESCRIPTION, "CAST(content AS STRING) AS content")
+            .union(files.where(f"size > {fits}").selectExpr(*DESCRIPTION, note))
+            .union(self._empty_files().selectExpr("*", "''"))
+        )
+
+    def _text(self, spark: SparkSession, ending: str) -> DataFrame:
+        sources = [source for source in SOURCES if _line_ending(source) == ending]
+        text = _described(spark.read.text(self.folder, lineSep=ending, recursiveFileLookup=True))
+        wanted = text.where(f"{self.condition} AND {self._is_large} AND {delivered_by(*sources)}")
+        return wanted.selectExpr(*DESCRIPTION, "split_start", "value AS line", f"char({ord(ending)}) AS ending")
+
+    def large_digests(self) -> DataFrame | None:
+        """The description, ``digest`` and ``is_empty_array`` of the large files, if there are any."""
+        large = _described(self.files).where(f"{self.condition} AND {self._is_large}").select(*DESCRIPTION)
+        if not (largest := large.selectExpr("max(size)").first()[0]):
+            return None
+        one_task_each = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], largest)
+        unsplit = session_with(self.files.sparkSession, one_task_each)
+        lines = self._text(unsplit, "\n").union(self._text(unsplit, "}"))
+        digests = line_files.digests(lines, is_empty_array=f"octet_length(line) = size AND {is_empty_array('line')}")
+        return large.join(digests, "delivery_id")
+
+    def lines(self, source: Source) -> DataFrame:
+        """The lines of a source's large files, read in splits. Store them before use: they are numbered as read."""
+        text = self.where(delivered_by(source))._text(self.files.sparkSession, _line_ending(source))
+        return text.drop("file_name", "arrived_at").selectExpr("*", "monotonically_increasing_id() AS split_row")
+
+
+def read_deliveries(spark: SparkSession, path: str) -> Deliveries:
     """Read an inbox: a folder tree of delivered files, or a ``*.parquet`` table of deliveries."""
     if is_delivery_table(path):
-        return spark.read.schema(INPUT_SCHEMAS[INBOX]).parquet(str(path))
-    return _folder_deliveries(spark, str(path))
+        return Deliveries(spark.read.schema(INPUT_SCHEMAS[INBOX]).parquet(str(path)))
+    return FolderDeliveries.of(spark, str(path))

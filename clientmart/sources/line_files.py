@@ -1,4 +1,4 @@
-"""Files of any size: read in splits by many tasks, then hashed and numbered as a whole.
+"""Files of any size: hashed as they stream by, then read in splits by many tasks and numbered as a whole.
 
 A JSON array need not hold a single line feed, so its lines are taken to end at closing braces.
 """
@@ -6,18 +6,17 @@ A JSON array need not hold a single line feed, so its lines are taken to end at
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from clientmart.functions.sql import named
 from clientmart.functions.text import is_blank
 from clientmart.operators.joins import having_keys, lookup
 from clientmart.operators.sequences import Sequences, following, previous, sum_before
-from clientmart.sources.files import decoded_path, without_globbing
 
 _FILE, _PLACE = ["delivery_id"], ["split_start", "split_row"]
 
@@ -30,18 +29,6 @@ _JSON_TOKENS = r"\A(?:[ \t\r\n,:\[\]{}\d.eE+-]++|true|false|null)*+\z"
 _JOINED_LINES = f"array_join(sort_array(collect_list(struct({', '.join(_PLACE)}, line))).line, '')"
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], ending: str = "\n") -> DataFrame:
-    """The lines of files, each with its place. Store them before use, so that all steps see the same bytes."""
-    return spark.read.text([without_globbing(decoded_path(path)) for path in paths], lineSep=ending).selectExpr(
-        "xxhash64(_metadata.file_path) AS delivery_id",
-        "_metadata.file_size AS size",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS split_row",
-        "value AS line",
-        f"char({ord(ending)}) AS ending",
-    )
-
-
 def restored(lines: DataFrame) -> DataFrame:
     """Give lines back the endings and the byte order mark that the text source drops. The file's size tells both."""
     place = f"struct({', '.join(_PLACE)})"
@@ -55,19 +42,45 @@ def restored(lines: DataFrame) -> DataFrame:
     return lookup(lines, ends, _FILE).selectExpr(*_FILE, *_PLACE, text)
 
 
-def digests(lines: DataFrame) -> DataFrame:
-    """The SHA-256 ``digest`` of each file. That hash is sequential, so a file streams through one task line by line."""
+def digests(lines: DataFrame, **flags: str) -> DataFrame:
+    """The SHA-256 ``digest`` of files that are each read by one task, and whether any line meets each of ``flags``.
+
+    Nothing is shuffled. The lines of an Arrow batch lie end to end in one buffer, which is hashed as a single chunk.
+    Only at a file's end does its size tell whether the text source dropped a byte order mark, so both cases are hashed.
+    """
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids = batch["delivery_id"].to_numpy()
+            for start, end in pairwise([0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(batch)]):
+                yield batch.slice(start, end - start)
+
+    def hash_file(batches: Iterable[pa.RecordBatch]) -> dict[str, object]:
+        plain, marked, length = hashlib.sha256(), hashlib.sha256("\ufeff".encode()), 0
+        found = dict.fromkeys(flags, False)
+        for number, batch in enumerate(batches):
+            values = batch["bytes"].cast(pa.large_binary())
+            offsets = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, values.offset * 8)
+            # Each line comes after the ending of the line before it, which the first one doesn't have.
+            chunk = memoryview(values.buffers()[2])[offsets[0] + (number == 0) : offsets[-1]]
+            plain.update(chunk)
+            marked.update(chunk)
+            length += len(chunk)
+            found = {name: seen or batch[name].true_count > 0 for name, seen in found.items()}
+        dropped = batch["size"][0].as_py() - length
+        if dropped not in (0, 1, 3, 4):
+            raise ValueError("A file changed while it was being landed.")
+        digest = marked if dropped >= 3 else plain
+        digest.update(values[0].as_py()[: dropped % 3])
+        return {"digest": digest.hexdigest(), **found}
 
     def hash_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for delivery_id, file_lines in groupby(rows, itemgetter(0)):
-            digest = hashlib.sha256()
-            for _, line in file_lines:
-                digest.update(line)
-            yield pa.record_batch({"delivery_id": [delivery_id], "digest": [digest.hexdigest()]})
-
-    in_order = lines.repartition(*_FILE).sortWithinPartitions(*_FILE, *_PLACE)
-    return in_order.selectExpr(*_FILE, "binary(line) AS line").mapInArrow(hash_files, "delivery_id long, digest string")
+        for delivery_id, own in groupby(runs(batches), lambda run: run["delivery_id"][0].as_py()):
+            yield pa.RecordBatch.from_pylist([{"delivery_id": delivery_id, **hash_file(own)}])
+
+    chunks = lines.select(*_FILE, "size", *named(bytes="binary(concat(ending, line))", **flags))
+    columns = ["delivery_id long", "digest string", *(f"{name} boolean" for name in flags)]
+    return chunks.mapInArrow(hash_files, ", ".join(columns))
 
 
 def json_records(lines: DataFrame) -> DataFrame:

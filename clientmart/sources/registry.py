@@ -35,6 +35,11 @@ class Source:
     file_format: str
     columns: tuple[str, ...]
 
+    @property
+    def index_table(self) -> str:
+        """The name of the table that tells which bronze rows belong to a client."""
+        return f"{self.table}_by_client"
+
     @property
     def raw_schema(self) -> str:
         """The delivered columns, all as text."""
@@ -154,9 +159,10 @@ INPUT_SCHEMAS = {
     DELIVERY_CALENDAR: "source_file_name STRING, expected_delivery_date DATE, due_at TIMESTAMP",
 }
 
-# The tables that incremental jobs look rows up in, under the column by which their files are sorted.
-SORTED_TABLES = {
+# The tables that incremental jobs look rows up in, under the column by whose hash they are partitioned.
+BUCKETED_TABLES = {
     "client_id": (
+        *(source.index_table for source in SOURCES),
         "staged_client_signup",
         "staged_client_profile",
         "silver_client_signup",
@@ -175,8 +181,14 @@ SORTED_TABLES = {
         "signup_sightings",
         "orphan_deposits",
     ),
-    "deposit_id": ("staged_client_deposit", "staged_vendor_deposit", "silver_client_deposit", "silver_vendor_deposit"),
+    "deposit_id": ("staged_client_deposit", "staged_vendor_deposit", "silver_client_deposit"),
     "trade_id": ("staged_client_trade", "silver_client_trade", "stream_counted_trades"),
     "lsn": ("staged_client_cdc",),
-    "source_file_name": (MANIFEST, "silver_quarantine"),
+    "source_file_name": (*(source.table for source in SOURCES), MANIFEST, "silver_quarantine"),
+    "export_name": ("bronze_replicas",),
+}
+
+# The tables that are read and changed by recent dates, under the date by which they are partitioned.
+DATED_TABLES = {
+    "deposit_date": ("silver_vendor_deposit", "vendor_daily_totals"),
 }

@@ -1,75 +1,33 @@
-"""Publishing Parquet tables so that readers never see a half-built layer.
+"""Publishing partitioned tables so that readers never see a half-built layer.
 
-Jobs only ever write new Parquet folders. A small JSON catalog lists the folders and files that make up each table, and
-a set of changes becomes visible at once when the next catalog file appears. A job that fails or is killed before
-that changes nothing, and can simply run again. One job writes to a warehouse at a time.
+Jobs only ever write new folders. A JSON catalog names the partition folders of each table, and a set of changes
+becomes visible at once when the next catalog file appears. A job that fails or is killed before that changes nothing,
+and can simply run again. One job writes to a warehouse at a time.
 
-Reading a table is a plain scan of its paths. Changing some of its rows rewrites just the files that hold them.
+A merge appends its new rows, and writes again only those partitions in which a stored row is displaced.
 """
 
 from __future__ import annotations
 
 import threading
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import asdict, dataclass, replace
+from datetime import date
 from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clientmart.functions.sql import named
+from clientmart.operators.frames import union_all
 from clientmart.operators.joins import lookup
-from clientmart.operators.keys import Keys
-from clientmart.runtime import materialize, observed_values, scratch_folder
-from clientmart.sources.files import Folder, Journal, TemporaryFolder, decoded_path, without_globbing
-from clientmart.sources.registry import INPUT_SCHEMAS, SORTED_TABLES
-
-_SORT_COLUMNS = {table: column for column, tables in SORTED_TABLES.items() for table in tables}
-
-# A page is the least that Parquet reads for one key.
-_SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": 1000}
-
-
-@dataclass(frozen=True)
-class Table:
-    """A catalog entry: the table's folders, and single files of folders from which others were replaced."""
-
-    schema: StructType
-    paths: tuple[str, ...]
-
-
-@dataclass(frozen=True)
-class Written:
-    """Rows that lie in folders of the warehouse, and so can join any table without being written again."""
-
-    folders: tuple[str, ...]
-    rows: DataFrame
-    observed: dict[str, Any]
-
-    @classmethod
-    def together(cls, parts: Iterable[Written]) -> Written:
-        """Several writes of the same columns, as one."""
-        parts = list(parts)
-        folders = tuple(folder for part in parts for folder in part.folders)
-        rows = _scan(parts[0].rows.sparkSession, folders, parts[0].rows.schema)
-        return cls(folders, rows, {"row_count": sum(part.row_count for part in parts)})
-
-    @property
-    def row_count(self) -> int:
-        """The number of rows, as counted while they were written."""
-        return self.observed["row_count"]
-
-    def only(self, *columns: str) -> Written:
-        """The same folders, seen as just these columns."""
-        return replace(self, rows=self.rows.select(*columns))
-
-
-def _scan(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*map(without_globbing, paths))
+from clientmart.runtime import Measured, materialize, materialize_measured, scratch_folder
+from clientmart.sources.files import Folder, Journal, TemporaryFolder
+from clientmart.sources.layouts import Layout, choose_layout
+from clientmart.sources.registry import INPUT_SCHEMAS
+from clientmart.sources.tables import Scan, Table, Written, write_load
 
 
 @cache
@@ -85,33 +43,92 @@ class Snapshot:
         self.tables = dict(tables)
         self.marks = dict(marks or {})
         self._lock = threading.Lock()
+        self._scans: dict[str, Scan] = {}
         self._scratch: TemporaryFolder | None = None
 
     @classmethod
     def of_parquet_folder(cls, spark: SparkSession, path: str) -> Snapshot:
         """The input tables that lie in a folder as ``<table>.parquet``."""
         folder = Folder(spark, path)
-        present = [name for name in INPUT_SCHEMAS if folder.contains(f"{name}.parquet")]
-        if not present:
+        paths = {name: f"{folder.path}/{name}.parquet" for name in INPUT_SCHEMAS if folder.contains(f"{name}.parquet")}
+        if not paths:
             raise FileNotFoundError(f"{folder.path} holds no input table.")
-        return cls(spark, {name: Table(_input_schema(name), (f"{folder.path}/{name}.parquet",)) for name in present})
+        return cls(spark, {name: Table(_input_schema(name), adopted=(path,)) for name, path in paths.items()})
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def _scan(self, name: str) -> Scan:
+        if name not in self.tables and name not in INPUT_SCHEMAS:
+            raise LookupError(f"The table {name} has not been built yet.")
+        table, scan = self.tables.get(name) or Table(_input_schema(name)), self._scans.get(name)
+        if scan is None or scan.table != table:
+            scan = self._scans[name] = table.scan(self.spark)
+        return scan
+
     def read(self, name: str) -> DataFrame:
         """A table's rows. An input table that nothing has been written to is empty."""
-        if name not in self.tables:
-            if name not in INPUT_SCHEMAS:
-                raise LookupError(f"The table {name} has not been built yet.")
-            return self.spark.createDataFrame([], _input_schema(name)).limit(0)
-        return _scan(self.spark, self.tables[name].paths, self.tables[name].schema)
+        return self._scan(name).rows()
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Compute an intermediate result once. A draft frees it when its transaction ends."""
+    def read_since(self, name: str, column: str, first_day: date) -> DataFrame:
+        """A table's rows from a date on, without reading the partitions of earlier dates."""
+        return self._scan(name).since(column, first_day)
+
+    def find(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table's rows that hold one of the keys. Keys with the column it is partitioned by prune the scan."""
+        return self._scan(name).having(keys)
+
+    def _scratch_folder(self) -> TemporaryFolder:
         with self._lock:
             self._scratch = self._scratch or scratch_folder(self.spark)
-        return materialize(rows, self._scratch)
+        return self._scratch
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute an intermediate result once. A draft frees it when its transaction ends."""
+        return materialize(rows, self._scratch_folder())
+
+    def measure(self, rows: DataFrame, **aggregates: str) -> Measured:
+        """Like ``hold``, and observe the row count and any ``aggregates`` on the way."""
+        return materialize_measured(rows, self._scratch_folder(), **aggregates)
+
+    def close(self) -> None:
+        """Free the intermediate results."""
+        if self._scratch:
+            self._scratch.remove()
+
+
+@dataclass(frozen=True)
+class Merged:
+    """The outcome of a merge. ``tally`` has each distinct row with how often it was ``_stored`` and is ``_given``."""
+
+    tally: DataFrame
+    row_count: int
+    changed_count: int
+
+    def repeated(self, times: str) -> DataFrame:
+        """Each distinct row as often as an expression over the tally says."""
+        copies = self.tally.selectExpr("*", f"explode(array_repeat(true, int({times}))) AS _copy")
+        return copies.drop("_stored", "_given", "_copy")
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that the merged keys have now."""
+        return self.repeated("_given")
+
+    @property
+    def added(self) -> DataFrame:
+        """The rows that weren't stored before."""
+        return self.repeated("_given - _stored")
+
+    @property
+    def removed(self) -> DataFrame:
+        """The rows that are no longer stored."""
+        return self.repeated("_stored - _given")
+
+    @property
+    def changed(self) -> DataFrame:
+        """The added and the removed rows."""
+        return self.repeated("abs(_given - _stored)")
 
 
 class Draft(Snapshot):
@@ -123,85 +140,85 @@ class Draft(Snapshot):
     def __init__(self, base: Snapshot, root: str):
         super().__init__(base.spark, base.tables, base.marks)
         self.root = root
+        self._chosen_layouts: dict[str, Layout | None] = {}
 
-    def write(self, name: str, rows: DataFrame | Written, **aggregates: str) -> Written:
-        """Write rows to a new folder below ``name`` without making them part of a table yet.
+    def _layout(self, name: str, rows: DataFrame) -> Layout | None:
+        table = self.tables.get(name)
+        if table and table.loads:
+            return table.layout
+        adopted = [self.read(name)] if table and table.adopted else []
+        return self._chosen_layouts.setdefault(name, choose_layout(name, rows, *adopted))
 
-        The row count and any other ``aggregates`` are observed on the way, at no further pass over the data.
-        """
+    def write(self, name: str, rows: DataFrame | Written, **aggregates: str) -> Written:
+        """Write rows as a load that fits the table, without making them part of it yet."""
         if isinstance(rows, Written):
             return rows
-        folder, observation = f"{self.root}/tables/{name}/{uuid.uuid4().hex}", Observation()
-        figures = named(row_count="count(*)", **aggregates)
-        sort_column = _SORT_COLUMNS.get(name)
-        writer = (rows.sortWithinPartitions(sort_column) if sort_column else rows).observe(observation, *figures).write
-        writer.options(**(_SORTED_FILE_OPTIONS if sort_column else {})).parquet(folder)
-        stored = _scan(self.spark, [folder], rows.schema)
-        return Written((folder,), stored, observed_values(observation) or stored.agg(*figures).first().asDict())
+        return write_load(rows, f"{self.root}/tables/{name}", self._layout(name, rows), **aggregates)
 
     def replace(self, name: str, rows: DataFrame | Written) -> Written:
-        """Make ``rows`` the whole table. Like all changes, it returns the rows as written."""
-        written = self.write(name, rows)
-        self.tables[name] = Table(self._schema(name, written), written.folders)
-        return written
+        """Make ``rows`` the whole table, in as many partitions as they need."""
+        if not isinstance(rows, Written):
+            rows = write_load(rows, f"{self.root}/tables/{name}", choose_layout(name, rows))
+        self.drop(name)
+        return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame | Written) -> Written:
         """Add rows to a table, creating it if need be."""
         written = self.write(name, rows)
+        schema = _input_schema(name) if name in INPUT_SCHEMAS else written.table.schema
         with self._lock:
-            table = self.tables.get(name) or Table(self._schema(name, written), ())
-            self.tables[name] = replace(table, paths=table.paths + written.folders)
+            self.tables[name] = self.tables.get(name, Table(schema)).plus(written.table)
         return written
 
-    def upsert(self, name: str, rows: DataFrame | Written, key: Sequence[str]) -> Written:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> Merged:
         """Add rows in place of the stored rows with the same key."""
-        written = self.write(name, rows)
-        return self.replace_keys(name, written, Keys(written.rows.select(*key)))
+        rows = self.hold(rows) if name in self else rows
+        return self.merge(name, rows, rows.select(*key))
 
-    def replace_keys(self, name: str, rows: DataFrame | Written, keys: Keys) -> Written:
-        """Drop the stored rows that hold one of the keys and add ``rows``. Files without such a row stay."""
-        written = self.write(name, rows)
-        if name not in self:
-            return self.replace(name, written)
-        table, columns = self.tables[name], keys.rows.columns
-        holders = keys.matching(self.read(name).select(*columns, "_metadata.file_path")).select("file_path").distinct()
-        outdated, additions = {decoded_path(path) for (path,) in holders.collect()}, [written]
-        if outdated:
-            others = lookup(_scan(self.spark, outdated, table.schema), keys.rows, columns, "left_anti")
-            additions.append(self.write(name, others))
-        paths = (*self._paths_without(table, outdated), *(f for new in additions if new.row_count for f in new.folders))
-        self.tables[name] = replace(table, paths=paths or written.folders)
-        return written
+    def merge(self, name: str, rows: DataFrame, keys: DataFrame) -> Merged:
+        """Put ``rows`` in place of the stored rows that hold one of the keys.
 
-    def _paths_without(self, table: Table, files: set[str]) -> Iterator[str]:
-        opened = {file.rpartition("/")[0] for file in files}
-        for path in table.paths:
-            if any(f"{folder}/".startswith(f"{path}/") for folder in opened):
-                yield from sorted(set(map(decoded_path, _scan(self.spark, [path], table.schema).inputFiles())) - files)
-            elif path not in files:
-                yield path
-
-    def compact(self, name: str) -> None:
-        """Write a table afresh as one folder of evenly sized files; if it is sorted, with one range of keys each."""
-        rows, sort_column = self.read(name), _SORT_COLUMNS.get(name)
-        if sort_column:
-            self.replace(name, rows.repartitionByRange(sort_column, F.xxhash64(*rows.columns)))
-        else:
-            self.replace(name, rows.hint("rebalance"))
+        A row that is stored just as it is given stays where it is, so repeating a merge writes nothing.
+        """
+        if name not in self:
+            written = self.replace(name, rows)
+            tally = written.rows.selectExpr("*", "0 AS _stored", "1 AS _given")
+            return Merged(tally, written.row_count, written.row_count)
+        table = self.tables[name]
+        stored = self.find(name, keys).selectExpr("*", "1 AS _stored", "0 AS _given")
+        both = stored.union(rows.to(table.schema).selectExpr("*", "0", "1"))
+        tally = self.measure(
+            both.groupBy(*table.schema.names).agg(*named(_stored="sum(_stored)", _given="sum(_given)")),
+            given="coalesce(sum(_given), 0)",
+            changed="coalesce(sum(abs(_given - _stored)), 0)",
+            displaced_in=f"collect_set(IF(_stored > _given, {table.partition_of_row}, NULL))",
+        )
+        merged = Merged(tally.rows, tally.observed["given"], tally.observed["changed"])
+        if reopened := tally.observed["displaced_in"]:
+            is_reopened = "true" if table.adopted else f"{table.partition_of_row} IN ({', '.join(map(str, reopened))})"
+            self._rewrite(name, reopened, keys, merged.repeated(f"IF({is_reopened}, _given, _given - _stored)"))
+        elif merged.changed_count:
+            self.append(name, merged.added)
+        return merged
+
+    def remove(self, name: str, keys: DataFrame) -> None:
+        """Take out the rows that hold one of the keys."""
+        holding = self.find(name, keys).selectExpr(f"collect_set({self.tables[name].partition_of_row})").first()[0]
+        if holding:
+            self._rewrite(name, holding, keys)
+
+    def _rewrite(self, name: str, partitions: Collection[int], keys: DataFrame, *additions: DataFrame) -> None:
+        """Write partitions again without the keys' rows. Adopted folders are partitioned on this occasion."""
+        table, partitions = self.tables[name], set(partitions)
+        reopened = table if table.adopted else table.only(partitions)
+        untouched = Table(table.schema) if table.adopted else table.without(partitions)
+        others = lookup(reopened.scan(self.spark).rows(), keys, keys.columns, "left_anti")
+        self.tables[name] = untouched.plus(self.write(name, union_all([others, *additions])).table)
 
     def drop(self, name: str) -> None:
         """Take a table out of the catalog, if it is there."""
         self.tables.pop(name, None)
 
-    def close(self) -> None:
-        """Free the intermediate results."""
-        if self._scratch:
-            self._scratch.remove()
-
-    @staticmethod
-    def _schema(name: str, written: Written) -> StructType:
-        return _input_schema(name) if name in INPUT_SCHEMAS else written.rows.schema
-
 
 class Warehouse:
     """The published tables below one root folder."""
@@ -226,37 +243,39 @@ class Warehouse:
     def adopt(self, tables: dict[str, Table]) -> None:
         """Publish existing tables as this warehouse's own. Their files are neither copied nor ever changed."""
         with self.transaction() as draft:
-            draft.tables.update(tables)
+            for name, table in tables.items():
+                draft.tables[name] = replace(table, layout=None, loads={}, adopted=(*table.adopted, *table.folders))
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
         """Collect changes in a draft and publish them together, unless the block raises."""
         version = self._catalog.last_number()
-        draft = Draft(self._load(version), self.root)
-        try:
+        with closing(Draft(self._load(version), self.root)) as draft:
             yield draft
             self.publish(draft, version + 1)
-        finally:
-            draft.close()
 
     def publish(self, draft: Draft, version: int) -> None:
-        """Write the catalog. Folders below the root are named relative to it, so that the root can move."""
+        """Write the catalog. Loads are named relative to the root, so that the root can move."""
         tables = {
             name: {
                 "schema": table.schema.jsonValue(),
-                "paths": [path.removeprefix(f"{self.root}/") for path in table.paths],
+                "layout": table.layout and asdict(table.layout),
+                "loads": {load.removeprefix(f"{self.root}/"): held for load, held in table.loads.items()},
+                "adopted": table.adopted,
             }
             for name, table in sorted(draft.tables.items())
         }
         self._catalog.write(version, {"marks": draft.marks, "tables": tables})
 
     def _load(self, version: int) -> Snapshot:
-        def absolute(paths: Sequence[str]) -> tuple[str, ...]:
-            return tuple(path if ":/" in path else f"{self.root}/{path}" for path in paths)
-
         entry = self._catalog.read(version) if version else {"marks": {}, "tables": {}}
         tables = {
-            name: Table(StructType.fromJson(table["schema"]), absolute(table["paths"]))
+            name: Table(
+                StructType.fromJson(table["schema"]),
+                table["layout"] and Layout(**table["layout"]),
+                {f"{self.root}/{load}": tuple(held) for load, held in table["loads"].items()},
+                tuple(table["adopted"]),
+            )
             for name, table in entry["tables"].items()
         }
         return Snapshot(self.spark, tables, entry["marks"])

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clientmart.functions.sql import literals
 from clientmart.functions.text import clean
-from clientmart.jobs import backlog, bronze, gold, silver
+from clientmart.jobs import backlog, client_index, gold, serving, silver
+from clientmart.jobs import curated as curated_stage
 from clientmart.jobs.runs import RowCounts, Run
-from clientmart.operators.keys import Keys
 from clientmart.operators.ranking import first_per_key
 from clientmart.plans import curated
 from clientmart.plans.entities import CHANGE, TRADE, VENDOR_DEPOSIT, Entity
 from clientmart.plans.layers import Layers
-from clientmart.runtime import concurrently, materialize, scratch_folder
+from clientmart.runtime import concurrently
 from clientmart.settings import Settings
-from clientmart.sources.inbox import is_delivery_table, read_deliveries
-from clientmart.sources.registry import INBOX, LANDING_ORDER, ROW_KEY
+from clientmart.sources.registry import LANDING_ORDER, ROW_KEY
 from clientmart.sources.warehouse import Draft, Warehouse
 from clientmart.streaming.batches import Pace, apply_batches, stream_table
 
@@ -36,50 +33,17 @@ def stream_bronze(warehouse: Warehouse, input_dir: str, entity: Entity, pace: Pa
     return stream_table(warehouse.spark, f"{input_dir}/{table}.parquet", table, pace)
 
 
-def land_deliveries(warehouse: Warehouse, inbox: str, settings: Settings, pace: Pace) -> StreamingQuery:
-    """Land files in bronze as they arrive, each name and content once.
-
-    Spark's file source reads a path only once, and a file may be sent again under its name. So a folder is swept on
-    every trigger instead, and the delivery log, not a checkpoint, remembers what was seen.
-    """
-    spark = warehouse.spark
-    if not is_delivery_table(inbox):
-        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        writer = ticks.writeStream.foreachBatch(lambda *_: _sweep(warehouse, inbox, pace.settings_now(settings), pace))
-        return pace.start(writer, scratch_folder(spark).path)
-    deliveries = stream_table(spark, inbox, INBOX, pace)
-
-    def apply(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
-        return bronze.land(draft, run, draft.hold(batch))
-
-    return apply_batches(deliveries, warehouse, "stream_landing", apply, settings, pace)
-
-
-def _sweep(warehouse: Warehouse, inbox: str, settings: Settings, pace: Pace) -> None:
-    """Land the files whose path and modification time are not in the delivery log, in steps of about a batch each."""
-    tables, scratch, seen = warehouse.snapshot(), scratch_folder(warehouse.spark), ["delivery_id", "arrived_at"]
-    deliveries = read_deliveries(warehouse.spark, inbox)
-    listing = deliveries.drop("content")
-    if bronze.DELIVERY_LOG in tables:
-        listing = listing.join(tables.read(bronze.DELIVERY_LOG), seen, "left_anti")
-    new = materialize(listing, scratch)
-    files, size = new.selectExpr("count(*)", "coalesce(sum(size + 1), 0)").first()
-    steps = math.ceil(files / pace.max_batch_files if pace.max_batch_files else size / pace.max_batch_bytes)
-    for step in range(steps):
-        # A filter on the path, unlike a join, keeps the other files from being opened.
-        if paths := [path for (path,) in new.where(f"pmod(delivery_id, {steps}) = {step}").select("path").collect()]:
-            with Run(warehouse, "stream_landing", settings) as run:
-                run.stage("batch", bronze.land, deliveries.where(f"path IN ({literals(paths)})"))
-    scratch.remove()
-
-
 def _merge_into_silver(draft: Draft, run: Run, entity: Entity, batch: DataFrame) -> RowCounts:
     """Add to bronze the rows of the batch that it doesn't hold yet, and merge them."""
+    steps = [partial(silver.update, draft, run, [entity])]
+    if entity is CHANGE and client_index.follows_landings(draft):
+        steps.append(partial(client_index.catch_up, draft, entity))
     if entity.source.table in draft:
-        held = Keys(batch.select("source_file_name").distinct()).near(draft.read(entity.source.table))
+        batch = draft.hold(batch)
+        held = draft.find(entity.source.table, batch.select("source_file_name").distinct())
         batch = batch.join(held, list(ROW_KEY), "left_anti")
     backlog.add_landing(draft, entity.source, draft.append(entity.source.table, batch))
-    return silver.update(draft, run, [entity])
+    return concurrently(draft.spark, steps)[0]
 
 
 def upsert_vendor_deposits(warehouse: Warehouse, input_dir: str, settings: Settings, pace: Pace) -> StreamingQuery:
@@ -95,15 +59,24 @@ def upsert_vendor_deposits(warehouse: Warehouse, input_dir: str, settings: Setti
 def apply_change_events(
     warehouse: Warehouse, input_dir: str, settings: Settings, pace: Pace, tables: Sequence[str] = gold.CLIENT_TABLES
 ) -> StreamingQuery:
-    """Merge events into the stored log, and rebuild the current row and timelines of the clients that they touch."""
+    """Append events to the stored log, and rebuild the current row and timelines of the clients that they touch.
+
+    The log and the client tables share their partitioning by client, so a batch reads and writes only the buckets of
+    its own clients. Where the curated table exists it follows, so that a delete hides its client from consumers.
+    """
 
     def apply(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
         counts = _merge_into_silver(draft, run, CHANGE, batch)
         gold.update(draft, run, tables)
         return counts
 
+    def carry_on(run: Run) -> None:
+        if curated_stage.ACTIVITY in warehouse.snapshot():
+            run.stage("curated", curated_stage.update)
+        serving.refresh(run)
+
     events = stream_bronze(warehouse, input_dir, CHANGE, pace)
-    return apply_batches(events, warehouse, "stream_client_changes", apply, settings, pace)
+    return apply_batches(events, warehouse, "stream_client_changes", apply, settings, pace, carry_on=carry_on)
 
 
 def total_trades(warehouse: Warehouse, input_dir: str, settings: Settings, pace: Pace) -> StreamingQuery:
@@ -117,9 +90,11 @@ def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
 
     The trades that count are kept twice: by id, to find what a new row competes with, and the closed ones by client.
     """
-    known = Layers(draft, run.settings)["known_clients"]
+    stored = Layers(draft, run.settings)
+    known = stored["known_clients"]
     if COUNTED_TRADES in draft:
-        known = Keys(batch.selectExpr(f"{clean('client_id')} AS client_id").distinct()).near(known)
+        batch = draft.hold(batch)
+        known = stored.known_among(batch.selectExpr(f"{clean('client_id')} AS client_id").distinct())
     accepted = Layers(draft, run.settings, {TRADE.source.table: batch, "known_clients": known}).derive(TRADE.table)
     values = ["client_id", "trade_id", "trade_date", "realized_pnl_usd"]
     arrived = accepted.selectExpr(*values, "lower(status) = 'closed' AS is_closed", *LANDING_ORDER)
@@ -130,13 +105,22 @@ def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
         return RowCounts(rows_loaded=totals.row_count)
 
     arrived = draft.hold(arrived)
-    challenged = draft.hold(Keys(arrived.select("trade_id")).matching(draft.read(COUNTED_TRADES)))
+    challenged = draft.hold(draft.find(COUNTED_TRADES, arrived.select("trade_id")))
     contenders = arrived.selectExpr("*", "true AS is_new").unionByName(challenged.selectExpr("*", "false AS is_new"))
     # A trade that is merely sent again loses to the stored one, and changes nothing.
-    won = draft.hold(first_per_key(contenders, ["trade_id"], [*LANDING_ORDER, "is_new"]).where("is_new").drop("is_new"))
-    displaced = challenged.join(won, "trade_id", "left_semi").select("client_id", "trade_id")
-    draft.replace_keys(COUNTED_TRADES, won, Keys(displaced.select("trade_id")))
-    draft.replace_keys(CLOSED_TRADES, won.where("is_closed").select(*values), Keys(displaced))
-    clients = Keys(draft.hold(won.select("client_id").union(displaced.select("client_id")).distinct()))
-    totals = curated.trade_totals(clients.matching(draft.read(CLOSED_TRADES)))
-    return RowCounts(rows_loaded=draft.replace_keys(TRADE_TOTALS, totals, clients).row_count)
+    firsts = first_per_key(contenders, ["trade_id"], [*LANDING_ORDER, "is_new"])
+    if not (winners := draft.measure(firsts.where("is_new").drop("is_new"))).row_count:
+        return RowCounts()
+    won = winners.rows
+    displaced = draft.measure(challenged.join(won, "trade_id", "left_semi").select("client_id", "trade_id"))
+
+    def store(table: str, rows: DataFrame) -> None:
+        if displaced.row_count:
+            draft.remove(table, displaced.rows)
+        draft.append(table, rows)
+
+    tables = {COUNTED_TRADES: won, CLOSED_TRADES: won.where("is_closed").select(*values)}
+    concurrently(draft.spark, [partial(store, *table) for table in tables.items()])
+    clients = draft.hold(won.select("client_id").union(displaced.rows.select("client_id")).distinct())
+    totals = curated.trade_totals(draft.find(CLOSED_TRADES, clients))
+    return RowCounts(rows_loaded=draft.merge(TRADE_TOTALS, totals, clients).row_count)

@@ -10,7 +10,6 @@ from clientmart.functions.sql import literal, named
 from clientmart.functions.text import is_blank
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.frames import union_all
-from clientmart.operators.keys import Keys
 from clientmart.plans import members, silver
 from clientmart.plans.entities import SIGNUP, TRADE, VENDOR_DEPOSIT
 from clientmart.plans.quality import exceeds_percent
@@ -76,14 +75,14 @@ def _hold_and_release(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
     batch = draft.hold(batch)
     sightings = batch.where("signup_seen_at IS NOT NULL").select("client_id", "signup_seen_at")
     awaiting = batch.where("signup_seen_at IS NULL").drop("signup_seen_at")
-    clients = Keys(batch.select("client_id").distinct())
+    clients = batch.select("client_id").distinct()
     if ORPHAN_DEPOSITS in draft:
         held = draft.read(ORPHAN_DEPOSITS)
         overdue = held.where(f"outcome = 'waiting' AND deadline_at < {literal(run.settings.run_time)}")
-        clients = Keys(draft.hold(batch.select("client_id").union(overdue.select("client_id")).distinct()))
-        sightings = sightings.unionByName(clients.matching(draft.read(SIGNUP_SIGHTINGS)))
-        awaiting = awaiting.unionByName(clients.matching(held).select(*awaiting.columns)).distinct()
+        clients = draft.hold(batch.select("client_id").union(overdue.select("client_id")).distinct())
+        sightings = sightings.unionByName(draft.find(SIGNUP_SIGHTINGS, clients))
+        awaiting = awaiting.unionByName(draft.find(ORPHAN_DEPOSITS, clients).select(*awaiting.columns)).distinct()
     earliest = sightings.groupBy("client_id").agg(*named(signup_seen_at="min(signup_seen_at)"))
     orphans = members.without_timely_signup(awaiting, draft.upsert(SIGNUP_SIGHTINGS, earliest, ["client_id"]).rows)
-    written = draft.replace_keys(ORPHAN_DEPOSITS, members.with_orphan_outcome(orphans, run.settings), clients)
+    written = draft.merge(ORPHAN_DEPOSITS, members.with_orphan_outcome(orphans, run.settings), clients)
     return RowCounts(rows_loaded=written.row_count)

@@ -6,6 +6,7 @@ import csv
 import hashlib
 import io
 import json
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -89,6 +90,14 @@ def file_text(source: Source, rows: Sequence[Record], header: Sequence[str] | No
     return text.getvalue()
 
 
+def rewrite_keeping_time(file: Path, text: str) -> None:
+    """Replace a file's content in one step, as a copying tool does that preserves times."""
+    stamps, incoming = file.stat(), file.with_name(".incoming")
+    incoming.write_text(text, newline="")
+    os.utime(incoming, ns=(stamps.st_atime_ns, stamps.st_mtime_ns))
+    incoming.replace(file)
+
+
 def manifest_of(bronze_rows: Iterable[Record]) -> list[Record]:
     sources, entries = {source.system: source for source in SOURCES}, {}
     for row in bronze_rows:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
@@ -11,14 +12,27 @@ from pathlib import Path
 import pytest
 
 from clientmart.cli import main
-from clientmart.jobs import bronze, daily, exports, gold, marts, monitoring, repairs, serving, silver, upkeep
+from clientmart.jobs import (
+    bronze,
+    client_index,
+    daily,
+    exports,
+    gold,
+    marts,
+    monitoring,
+    repairs,
+    replicas,
+    serving,
+    silver,
+    upkeep,
+)
 from clientmart.jobs.runs import FINDINGS_LOG, Run, run_log, stage_log
-from clientmart.operators.keys import Keys
 from clientmart.operators.validation import DataQualityError
 from clientmart.plans import vendor
 from clientmart.plans.entities import CHANGE, DEPOSIT, ENTITIES, TRADE
 from clientmart.queries.context import AS_OF, open_layers, silver_content, trial_warehouse
 from clientmart.sources.csv_exports import read_csv, write_csv, write_csv_per_source_file
+from clientmart.sources.inbox import read_deliveries
 from clientmart.sources.registry import (
     BASELINE_DEPOSITS,
     CHANGE_LOG,
@@ -34,6 +48,7 @@ from clientmart.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.expected import FREE_COLUMNS, Expected
 from tests.support.inputs import file_text, frame, landed, utc, write_inputs, write_table
+from tests.support.scans import partitions_of, partitions_read
 
 NOW = ["--run-time", "2026-07-03T00:00:00Z"]
 PERSONAL = {
@@ -135,7 +150,7 @@ def assert_equal_to_a_rebuild(warehouse, without_files=()):
 
 
 def exported(warehouse, layer):
-    return Path(exports.export_folders(warehouse)[layer].removeprefix("file:"))
+    return Path(warehouse.root.removeprefix("file:"), "exports", layer)
 
 
 def test_first_run_publishes_the_activity_of_live_clients(warehouse):
@@ -164,12 +179,13 @@ def test_events_apply_in_numeric_log_order(warehouse):
 
 def test_first_run_accounts_for_every_row_and_logs_its_findings(warehouse):
     assert tuples(run_log(warehouse), "job_name", "status") == [("bootstrap", "success")]
+    records = sum(len(part.read_text().splitlines()[1:]) for part in exported(warehouse, "").rglob("part-*.csv"))
     assert tuples(
         stage_log(warehouse), "stage_name", "rows_read", "rows_loaded", "rows_quarantined", "max_lsn_applied"
     ) == [
         ("bronze", 20, 20, 0, None),
         ("curated", 0, 3, 0, None),
-        ("export", 0, 0, 0, None),
+        ("export", records, records, 0, None),
         ("gold", 11, 27, 0, None),
         ("silver", 19, 14, 6, 30),
     ]
@@ -310,7 +326,8 @@ def test_a_repair_mends_the_listed_clients_only_and_restamps_no_sound_row(spark,
 def test_withdrawn_deliveries_leave_what_is_served_and_stay_out(spark, warehouse):
     def served_trades():
         root = Path(warehouse.root.removeprefix("file:"))
-        parts = (root / (root / exports.CURRENT_EXPORTS / "fact_trade").read_text()).glob("part-*.csv")
+        folders = (root / exports.CURRENT_EXPORTS / "fact_trade").read_text().splitlines()
+        parts = [part for folder in folders for part in (root / folder).glob("part-*.csv")]
         in_view = consumer.sql(f"SELECT sum(total_trade_count) FROM served.{serving.SERVED_VIEW}").first()[0]
         return in_view, sum(len(part.read_text().splitlines()[1:]) for part in parts)
 
@@ -409,17 +426,87 @@ def test_reports_and_sql_run_from_the_command_line(spark, warehouse, tmp_path):
     assert spark.table("curated_client_identity").columns == ["client_id", "age_band"]
 
 
-def test_a_new_export_holds_nothing_of_an_earlier_one(warehouse):
-    replicas = {folder.name for folder in exported(warehouse, "bronze").glob("*/*=*")}
-    assert {"export_name=client_signup.csv", "export_name=deposits_vendor_2.csv"} < replicas
+def test_a_new_trade_exports_one_fact_and_one_bucket_of_the_activity(spark, warehouse, tmp_path):
+    serving.serve(spark, warehouse.root, "one_trade", AS_OF)
+    before = exports.export_folders(warehouse)
+    inbox = deliver(tmp_path / "inbox", {"client_trade_2.json": file_text(TRADES, [{"trade_id": "T7"}])})
+    run = daily.refresh_affected_clients(spark, inbox, warehouse.root, AS_OF)
+
+    after = exports.export_folders(warehouse)
+    new = {name: set(folders) - set(before[name]) for name, folders in after.items() if folders != before[name]}
+    assert {name: len(folders) for name, folders in new.items()} == {"fact_trade": 1, "client_activity": 1}
+    assert set(before["fact_trade"]) < set(after["fact_trade"])
+    bucket = warehouse.read("client_activity").where("pmod(hash(client_id), 4) = pmod(hash('C1'), 4)").count()
+    assert run.record["stages"][-1]["rows_loaded"] == 1 + bucket < 1 + warehouse.read("client_activity").count()
+    for name in new:
+        stored = warehouse.read(name)
+        assert_same_rows(exports.read_export(spark, warehouse.root, name, stored.schema), stored)
+        assert_same_rows(spark.table(f"one_trade.{name}"), stored)
+
+
+def test_a_replica_is_written_again_only_when_its_file_changes(spark, warehouse):
+    def on_disk():
+        return {f"file:{folder}" for folder in exported(warehouse, "bronze").glob("*/*/export_name=*")}
+
+    first = on_disk()
+    assert {"export_name=client_signup.csv", "export_name=deposits_vendor_2.csv"} < partitions_of(first)
+    assert Run(warehouse, "export").stage("export", exports.export, ["bronze"]).rows_loaded == 0
+    assert on_disk() == first
+
+    version = frame(spark, VENDOR_DEPOSITS.bronze_schema, landed(VENDOR_DEPOSITS, "deposits_vendor_1.csv", [{}]))
     with warehouse.transaction() as draft:
-        draft.replace(
-            VENDOR_DEPOSITS.table, draft.read(VENDOR_DEPOSITS.table).where("source_file_name NOT LIKE '%2.csv'")
-        )
+        kept = draft.read(VENDOR_DEPOSITS.table).where("source_file_name NOT LIKE '%2.csv'")
+        draft.replace(VENDOR_DEPOSITS.table, kept.union(version))
     Run(warehouse, "export").stage("export", exports.export, ["bronze"])
-    assert replicas - {folder.name for folder in exported(warehouse, "bronze").glob("*/*=*")} == {
-        "export_name=deposits_vendor_2.csv"
-    }
+    assert partitions_of(on_disk() - first) == {"export_name=deposits_vendor_1.csv"}
+    current = replicas.read_back(warehouse, VENDOR_DEPOSITS)
+    assert_same_rows(current, warehouse.read(VENDOR_DEPOSITS.table), ignore=["export_name"])
+    stale = on_disk() & set(upkeep.unused_folders(spark, warehouse.root))
+    assert stale == {folder for folder in first if folder.endswith(("vendor_1.csv", "vendor_2.csv"))}
+
+
+def test_a_reload_parses_only_the_events_around_its_clients(spark, warehouse, monkeypatch):
+    parsed, accept = [], repairs.silver.accepted
+
+    def noting(entity, rows, *more):
+        parsed.extend(tuples(rows, "lsn"))
+        return accept(entity, rows, *more)
+
+    monkeypatch.setattr(repairs.silver, "accepted", noting)
+    index = warehouse.snapshot().tables[CHANGE_LOG.index_table]
+    upkeep.reload_history(spark, warehouse.root, date(2026, 3, 3), date(2026, 3, 3), AS_OF)
+    assert parsed == [("30",), ("9",)]
+    tables = warehouse.snapshot()
+    assert tables.tables[CHANGE_LOG.index_table] == index
+
+    own = tables.find(CHANGE_LOG.index_table, tables.hold(frame(spark, "client_id STRING", [("C1",)])))
+    assert len(own.collect()) == 2
+    assert partitions_read(own, CHANGE_LOG.index_table) == 1 < len(index.folders)
+
+
+def test_an_index_takes_in_each_load_once_and_points_at_rivals_too(spark, warehouse, tmp_path):
+    rival = file_text(CHANGE_LOG, [{"lsn": " 030", "client_id": "C9"}, {"lsn": "31", "client_id": "C9"}])
+    inbox = deliver(tmp_path / "inbox", {"client_profile_cdc_0.jsonl": rival})
+    Run(warehouse, "landing", AS_OF).stage("bronze", bronze.land, read_deliveries(spark, inbox))
+    with warehouse.transaction() as draft:
+        client_index.catch_up(draft, CHANGE)
+        assert draft.read(CHANGE_LOG.index_table).count() == draft.read(CHANGE_LOG.table).count()
+        entries = client_index.contenders(draft, CHANGE, frame(spark, "client_id STRING", [("C1",)]))
+        found = tuples(client_index.bronze_rows(draft, CHANGE, entries), "client_id", "lsn")
+    assert found == [("C1", "30"), ("C1", "9"), ("C9", " 030")]
+
+
+def test_a_half_loaded_file_is_replaced_unless_it_cannot_be_read(spark, tmp_path):
+    files = {"client_trade_1.json": file_text(TRADES, [{"trade_id": "new"}]), "client_trade_2.json": "[{"}
+    rows = [
+        {**row, "source_file_sha256": hashlib.sha256(content.encode()).hexdigest()}
+        for name, content in files.items()
+        for row in landed(TRADES, name, [{"trade_id": "half"}])
+    ]
+    warehouse = trial_warehouse(spark, write_inputs(tmp_path, rows, tables={MANIFEST: []}))
+    deliveries = read_deliveries(spark, deliver(tmp_path / "inbox", files))
+    Run(warehouse, "landing", AS_OF).stage("bronze", bronze.land, deliveries)
+    assert tuples(warehouse.read(TRADES.table), "source_file_name", "trade_id") == list(zip(files, ["new", "half"]))
 
 
 def test_superseded_folders_are_listed_but_never_those_in_use(spark, warehouse, capsys):
@@ -428,20 +515,19 @@ def test_superseded_folders_are_listed_but_never_those_in_use(spark, warehouse,
         assert main(["folders", kind, "--warehouse", warehouse.root], spark) == 0
         return set(capsys.readouterr().out.splitlines())
 
-    assert not listed("unused")
+    worked_off = listed("unused")
+    assert all("/tables/backlog_of_" in folder for folder in worked_off)
     old_exports = listed("exports")
-    (old_trades,) = warehouse.snapshot().tables["fact_trade"].paths
+    old = warehouse.snapshot().tables
     with warehouse.transaction() as draft:
-        trades = draft.read("fact_trade")
-        draft.replace("fact_trade", trades.repartitionByRange(3, "trade_id"))
-        changed = draft.read("fact_trade").where("trade_id = 'T1'")
-        ((replaced_file,),) = changed.select("_metadata.file_path").collect()
-        draft.replace_keys("fact_trade", changed, Keys(changed.select("trade_id")))
+        draft.replace("fact_signup", draft.read("fact_signup"))
+        draft.remove("client_activity", frame(spark, "client_id STRING", [("C1",)]))
+        (replaced_partition,) = set(old["client_activity"].folders) - set(draft.tables["client_activity"].folders)
     Run(warehouse, "export").stage("export", exports.export, ["curated"])
     (replaced_export,) = old_exports - listed("exports")
     unused = listed("unused")
-    assert unused >= {old_trades, replaced_file, replaced_export}
-    in_use = [file.replace("file://", "file:") for file in warehouse.read("fact_trade").inputFiles()]
+    assert unused - worked_off == {*old["fact_signup"].loads, replaced_partition, replaced_export}
+    in_use = [file.replace("file://", "file:") for file in warehouse.read("client_activity").inputFiles()]
     assert not any(file.startswith(path) for file in in_use for path in unused)
 
 

@@ -6,13 +6,16 @@ import csv
 import hashlib
 import io
 import json
+import os
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from clientmart.jobs.bronze import DELIVERY_LOG, land, route
+from clientmart.jobs.bronze import DELIVERY_LOG, changed_files, land, land_fingerprinted, route
 from clientmart.jobs.runs import Run
 from clientmart.operators.sequences import MAX_WINDOW_ROWS_SETTING
+from clientmart.operators.validation import DataQualityError
 from clientmart.plans import bronze
 from clientmart.queries.context import AS_OF, empty_warehouse, inbox_of
 from clientmart.sources.csv_files import header_names, read_csv_files
@@ -21,7 +24,7 @@ from clientmart.sources.json_files import read_json_arrays, read_json_lines
 from clientmart.sources.registry import CHANGE_LOG, MANIFEST, TRADES, VENDOR_DEPOSITS
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.expected import parse_file
-from tests.support.inputs import file_text, frame, utc, write_inputs
+from tests.support.inputs import file_text, frame, rewrite_keeping_time, utc, write_inputs
 
 READERS = {TRADES: read_json_arrays, CHANGE_LOG: read_json_lines, VENDOR_DEPOSITS: read_csv_files}
 
@@ -165,7 +168,7 @@ def test_a_folder_of_files_is_routed_by_name_and_hashed_by_bytes(spark, tmp_path
 
 def test_a_file_that_changes_after_routing_is_not_landed(spark, tmp_path):
     (tmp_path / "client_trade.json").write_text("[{}]")
-    deliveries = read_deliveries(spark, str(tmp_path))
+    deliveries = read_deliveries(spark, str(tmp_path)).contents()
     routed = deliveries.selectExpr(
         "delivery_id", "file_name AS source_file_name", "'old' AS source_file_sha256", "'ingest' AS action"
     )
@@ -201,7 +204,8 @@ def test_files_read_in_small_splits_land_like_whole_ones(spark, configure, tmp_p
     (tmp_path / "inbox").mkdir()
     for name, content in contents.items():
         (tmp_path / "inbox" / name).write_bytes(content.encode())
-    configure({"spark.sql.files.maxPartitionBytes": 900, MAX_WINDOW_ROWS_SETTING: 20})
+    configure({"spark.sql.sources.binaryFile.maxLength": 3, "spark.sql.files.maxPartitionBytes": 900})
+    configure({MAX_WINDOW_ROWS_SETTING: 20})
     split = landed_from(spark, tmp_path / "inbox")
     for table in (MANIFEST, VENDOR_DEPOSITS.table, CHANGE_LOG.table):
         assert_same_rows(split.read(table), whole.read(table))
@@ -245,3 +249,94 @@ def test_json_arrays_read_in_small_splits_land_like_whole_ones(spark, configure,
         assert_same_rows(split.read(table), whole.read(table))
     outcome = ("source_file_name", "source_file_sha256", "action", "rows_landed")
     assert_same_rows(split.read(DELIVERY_LOG).select(*outcome), whole.read(DELIVERY_LOG).select(*outcome))
+
+
+def test_large_files_are_hashed_by_their_bytes_where_they_are_read(spark, configure, tmp_path):
+    bodies = [b"a,b\nc}d" * 400, b"\n}\n}", b"no ending", b"\xff\xfe\r\n" * 300, b" [ ] ", b"[ ] }"]
+    variants = [mark + body + end for body in bodies for mark in (b"", "\ufeff".encode()) for end in (b"", b"\n", b"}")]
+    names = ("client_trade_{}.json", "deposits_vendor_{}.csv")
+    contents = {name.format(number): content for name in names for number, content in enumerate(variants)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    configure({"spark.sql.sources.binaryFile.maxLength": 3, "spark.sql.files.maxPartitionBytes": 500})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
+    digests = read_deliveries(spark, str(tmp_path)).large_digests()
+    assert tuples(digests, "file_name", "digest") == sorted(
+        (name, hashlib.sha256(content).hexdigest()) for name, content in contents.items()
+    )
+    empty = {contents[name] for (name,) in tuples(digests.where("is_empty_array"), "file_name") if ".json" in name}
+    assert empty == {b" [ ] ", b" [ ] \n"}
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.rpartition("MapInArrow")[2]
+
+
+def test_small_files_are_hashed_without_python(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    (tmp_path / "deposits_vendor_1.csv").write_text(file_text(VENDOR_DEPOSITS, [{}] * 9), newline="")
+    assert landed_from(spark, tmp_path).read(VENDOR_DEPOSITS.table).count() == 9
+    assert not any("MapInArrow" in plan or "FileScan text" in plan for plan in plans)
+
+
+def test_a_rerun_over_landed_files_stores_no_lines_and_collects_no_listing(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.sources.binaryFile.maxLength": 300})
+    for number, rows in enumerate((1, 9, 9)):
+        (tmp_path / f"deposits_vendor_{number}.csv").write_text(file_text(VENDOR_DEPOSITS, [{}] * rows), newline="")
+    (tmp_path / "deposits_vendor_empty.csv").touch()
+    with Run(empty_warehouse(spark), "landing", AS_OF) as run:
+        assert run.stage("bronze", land, read_deliveries(spark, str(tmp_path))).rows_loaded == 19
+
+    written, collected, write, frame_type = set(), [], DataFrameWriter.parquet, type(spark.range(0))
+    collect = frame_type.collect
+
+    def noting_columns(writer, path):
+        written.update(writer._df.columns)
+        write(writer, path)
+
+    def noting_rows(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting_columns)
+        patch.setattr(frame_type, "collect", noting_rows)
+        patch.setattr(frame_type, "inputFiles", None)
+        assert run.stage("bronze", land, read_deliveries(spark, str(tmp_path))).rows_loaded == 0
+    assert not written & {"line", "record", "content"}
+    assert "deposits_vendor" not in str(collected)
+    # A file without rows can't be told from one whose rows were lost, and so is landed again.
+    statuses = tuples(run.warehouse.read(MANIFEST), "ingest_status", "row_count > 0")
+    assert statuses == [*[("duplicate_skip", True)] * 3, ("ingested", False)]
+
+
+def test_a_large_file_that_changes_after_hashing_is_not_landed(spark, configure, tmp_path):
+    configure({"spark.sql.sources.binaryFile.maxLength": 10})
+    file, warehouse = tmp_path / "client_profile_cdc.jsonl", empty_warehouse(spark)
+    file.write_text(file_text(CHANGE_LOG, [{"lsn": "1"}]))
+    deliveries = read_deliveries(spark, str(tmp_path))
+    fingerprints = changed_files(warehouse.snapshot(), deliveries).rows
+    rewrite_keeping_time(file, file_text(CHANGE_LOG, [{"lsn": "2"}]))
+    with pytest.raises(DataQualityError, match="changed while it was being landed"):
+        Run(warehouse, "landing", AS_OF).stage("bronze", land_fingerprinted, deliveries, fingerprints)
+    assert not warehouse.exists()
+
+
+def test_a_file_that_looks_unchanged_is_opened_only_when_it_is_distrusted(spark, tmp_path):
+    def text(*trade_ids):
+        return file_text(TRADES, [{"trade_id": trade_id} for trade_id in trade_ids])
+
+    same_size, longer = tmp_path / "client_trade_1.json", tmp_path / "client_trade_2.json"
+    for second, file in enumerate((same_size, longer)):
+        file.write_text(text("T1"))
+        os.utime(file, (second, second))
+    tables = landed_from(spark, tmp_path)
+    rewrite_keeping_time(same_size, text("T2"))
+    rewrite_keeping_time(longer, text("T1", "T2"))
+    for distrusted, found in {"false": [longer], "true": [same_size, longer]}.items():
+        changed = changed_files(tables, read_deliveries(spark, str(tmp_path)), distrusted)
+        assert tuples(changed.rows, "source_file_name") == [(file.name,) for file in found]

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from clientmart.jobs import silver
+from clientmart.jobs import monitoring, silver
 from clientmart.operators.joins import lookup, salted_lookup
-from clientmart.operators.keys import Keys
 from clientmart.operators.ranking import first_per_key
 from clientmart.operators.sequences import MAX_WINDOW_ROWS_SETTING, Sequences, sum_before
-from clientmart.queries.context import AS_OF, empty_warehouse, open_layers, try_stage
+from clientmart.queries.context import AS_OF, open_layers, try_stage
 from clientmart.queries.index import QUERIES
 from clientmart.sources.registry import SOURCES
+from tests.support.scans import partitions_of, partitions_read
 
 ROWS = 120_000
 
@@ -115,14 +116,13 @@ def test_activity_over_bare_bronze_shares_one_copy_of_the_signups(spark, messy_d
     assert not any("bronze_client_signup" in file for file in files)
 
 
-def test_looking_up_a_key_reads_only_the_pages_around_it(spark):
-    trades = spark.range(200_000, numPartitions=2).selectExpr("format_string('T%06d', id * 7919 % 200000) AS trade_id")
-    with empty_warehouse(spark).transaction() as draft:
-        stored = draft.replace("silver_client_trade", trades).rows
-    found = Keys(spark.sql("SELECT 'T123456' AS trade_id")).near(stored)
-    assert len(found.collect()) == 1
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 2000
+def test_the_lookback_is_a_partition_filter(spark, published, plan_of):
+    totals = monitoring.recent_vendor_totals(open_layers(spark, published.root, AS_OF), date(2026, 6, 23))
+    assert min(row.deposit_date for row in totals.collect()) == date(2026, 6, 23)
+    assert re.search(r"PartitionFilters: \[[^]]*deposit_date_month#\d+ >= 20260601", plan_of(totals))
+    months = partitions_of(published.snapshot().tables["silver_vendor_deposit"].folders)
+    recent = {month for month in months if month >= "deposit_date_month=20260601"}
+    assert partitions_read(totals, "silver_vendor_deposit") == len(recent) < len(months) / 4
 
 
 def test_a_history_takes_one_shuffle_beyond_its_base_state(spark, published, plan_of):

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import random
 import shutil
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from clientmart.jobs import upkeep
 from clientmart.jobs.runs import RowCounts, Run, run_log, stage_log
-from clientmart.operators.keys import Keys
 from clientmart.runtime import materialize
 from clientmart.sources.files import ConcurrentWriteError
+from clientmart.sources.layouts import MIN_PARTITIONS_SETTING, PARTITION_BYTES_SETTING
 from clientmart.sources.registry import MANIFEST
+from clientmart.sources.tables import Table
 from clientmart.sources.warehouse import Warehouse
 from tests.support.compare import tuples
 from tests.support.inputs import frame
+from tests.support.scans import partitions_of, partitions_read
 
 
 @pytest.fixture
@@ -56,53 +61,126 @@ def test_the_later_of_two_concurrent_writers_is_refused(warehouse, rows):
     assert tuples(warehouse.read("table"), "key") == [("quick",)]
 
 
-def test_replacing_keys_leaves_other_rows_and_their_files_alone(warehouse, rows):
+def test_a_merge_replaces_all_rows_of_its_keys_and_tells_what_changed(warehouse, rows):
     with warehouse.transaction() as draft:
-        draft.replace("table", rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)).select("value", "key").coalesce(1))
-        other = draft.append("table", rows(("d", 7)))
-        draft.replace_keys("table", rows(("a", 5)), Keys(rows(("a", 0), ("b", 0)).select("key")))
+        draft.replace("table", rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 8)).select("value", "key"))
+        draft.append("table", rows(("d", 7)))
+        merged = draft.merge("table", rows(("a", 5), ("a", 5), ("a", 2)), rows(("a", 0), ("b", 0)).select("key"))
+        assert (merged.row_count, merged.changed_count) == (3, 4)
+        assert (tuples(merged.added, "value"), tuples(merged.removed, "value")) == ([(5,), (5,)], [(1,), (3,)])
         draft.append("table", rows(("b", 6)))
-    assert tuples(warehouse.read("table"), "*") == [(4, "c"), (5, "a"), (6, "b"), (7, "d")]
-    assert set(other.rows.inputFiles()) <= set(warehouse.read("table").inputFiles())
+    assert tuples(warehouse.read("table"), "*") == [
+        (2, "a"), (4, "c"), (5, "a"), (5, "a"), (6, "b"), (7, "d"), (8, None)
+    ]
 
 
-def test_twenty_small_batches_each_rewrite_at_most_the_file_they_touch(spark, warehouse):
-    def trades(numbers, value):
-        return frame(spark, "trade_id STRING, value INT", [(f"T{number:05}", value) for number in numbers]).coalesce(1)
+def trades(spark, values):
+    return frame(spark, "trade_id STRING, value INT", [(f"T{number:05}", value) for number, value in values.items()])
 
+
+def test_twenty_small_batches_each_rewrite_only_the_bucket_of_the_row_they_displace(spark, warehouse, configure):
+    configure({MIN_PARTITIONS_SETTING: 16})
     table, expected = "silver_client_trade", dict.fromkeys(range(8000), -1)
     with warehouse.transaction() as draft:
-        draft.replace(table, trades(expected, -1).repartitionByRange(8, "trade_id"))
+        draft.replace(table, trades(spark, expected))
         for batch in range(20):
-            before, changes = set(draft.read(table).inputFiles()), (batch * 400, 9000 + batch)
-            draft.upsert(table, trades(changes, batch), ["trade_id"])
-            expected |= dict.fromkeys(changes, batch)
-            assert len(before - set(draft.read(table).inputFiles())) == 1
-        for _ in range(5):
-            draft.append(table, trades([], 0))
+            new_and_resent = {9000 + batch: batch, 9100 + batch: batch, batch * 400 + 1: -1}
+            before, displacing = set(draft.tables[table].folders), {batch * 400: batch}
+            draft.upsert(table, trades(spark, new_and_resent | displacing), ["trade_id"])
+            expected |= new_and_resent | displacing
+            assert len(partitions_of(before - set(draft.tables[table].folders))) == 1
     stored = sorted((f"T{number:05}", value) for number, value in expected.items())
     assert tuples(warehouse.read(table), "*") == stored
+    assert all(Path(folder.removeprefix("file:")).is_dir() for folder in warehouse.snapshot().tables[table].folders)
 
+    configure({MIN_PARTITIONS_SETTING: 3})
     upkeep.compact_tables(spark, warehouse.root)
-    assert len(warehouse.snapshot().tables[table].paths) == 1
+    assert len(warehouse.snapshot().tables[table].folders) == 3
     assert tuples(warehouse.read(table), "*") == stored
 
 
+def test_scattered_new_ids_are_appended_and_resent_ones_write_nothing(spark, warehouse):
+    table, new = "silver_client_trade", trades(spark, dict.fromkeys(range(100, 300), 1))
+    with warehouse.transaction() as draft:
+        first = draft.replace(table, trades(spark, dict.fromkeys(range(200), 1))).table
+        assert draft.upsert(table, new, ["trade_id"]).changed_count == 100
+        grown = draft.tables[table]
+        assert set(first.folders) < set(grown.folders)
+        draft.upsert(table, new, ["trade_id"])
+        assert draft.tables[table] == grown
+    assert warehouse.read(table).count() == 300
+
+
+@pytest.mark.parametrize("table", ["silver_vendor_deposit", "silver_client_deposit", "unpartitioned"])
+def test_random_merges_into_an_adopted_table_equal_those_into_a_list(spark, warehouse, tmp_path, table):
+    chance, schema = random.Random(2), "deposit_id STRING, deposit_date DATE, value INT"
+    keys = [(f"D{number}", date(2026, 1, 1) + timedelta(number * 9)) for number in range(12)]
+
+    def rows_of(some_keys):
+        return [(*key, chance.randrange(2)) for key in some_keys for _ in range(chance.randrange(3))]
+
+    expected = [*rows_of(keys), (None, None, 1)]
+    frame(spark, schema, expected).write.parquet(str(tmp_path / "adopted"))
+    warehouse.adopt({table: Table(frame(spark, schema, []).schema, adopted=(str(tmp_path / "adopted"),))})
+    for _ in range(5):
+        touched = chance.sample(keys, 3)
+        new, listed = rows_of(touched), frame(spark, "deposit_id STRING, deposit_date DATE", touched)
+        expected = [row for row in expected if row[:2] not in touched] + new
+        with warehouse.transaction() as draft:
+            draft.merge(table, frame(spark, schema, new), listed)
+        assert sorted(tuples(warehouse.read(table), "*"), key=str) == sorted(expected, key=str)
+
+
 @pytest.mark.parametrize("step", [7, 3001, 10**6])
 @pytest.mark.parametrize("key", ["id - 9", "concat('é\\'', id)", "concat(string(X'FF'), id)"])
-def test_keys_find_exactly_their_rows_however_many_they_are(spark, key, step):
-    table = spark.range(1, 150_000).selectExpr(f"{key} AS key", "id")
-    found = Keys(table.where(f"id % {step} = 0").select("key")).matching(table)
-    assert found.count() == len(range(step, 150_000, step))
+def test_keys_find_exactly_their_rows_however_many_they_are(spark, warehouse, key, step):
+    table = spark.range(1, 150_000).selectExpr(f"{key} AS client_id", "id")
+    with warehouse.transaction() as draft:
+        draft.replace("fact_trade", table)
+        found = draft.find("fact_trade", table.where(f"id % {step} = 0").select("client_id"))
+        assert found.count() == len(range(step, 150_000, step))
+
+
+def test_spark_prunes_a_lookup_to_the_bucket_of_its_key(spark, warehouse, configure):
+    configure({MIN_PARTITIONS_SETTING: 16})
+    with warehouse.transaction() as draft:
+        draft.replace("staged_client_cdc", spark.range(1000).toDF("lsn"))
+        found = draft.find("staged_client_cdc", draft.hold(frame(spark, "lsn INT", [(77,)])))
+        assert [tuple(row) for row in found.collect()] == [(77,)]
+        assert partitions_read(found, "staged_client_cdc") == 1
+
+
+def test_keys_that_are_not_broadcast_still_prune_by_date(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    deposits = spark.range(365).selectExpr("id AS deposit_id", "date_add(DATE '2026-01-01', int(id)) AS deposit_date")
+    with warehouse.transaction() as draft:
+        draft.replace("silver_vendor_deposit", deposits)
+        found = draft.find("silver_vendor_deposit", draft.hold(deposits.where("deposit_id BETWEEN 20 AND 39")))
+        assert len(found.collect()) == 20
+        assert partitions_read(found, "silver_vendor_deposit") == 2
+
+
+def test_partitions_follow_the_size_of_the_input_and_outlast_a_change_of_settings(spark, warehouse, configure):
+    with warehouse.transaction() as draft:
+        held = draft.hold(spark.range(3000, numPartitions=1).selectExpr("id AS client_id"))
+        configure({PARTITION_BYTES_SETTING: Path(held.inputFiles()[0].removeprefix("file:")).stat().st_size // 6 + 1})
+        assert draft.replace("fact_trade", held).table.layout.buckets == 6
+    configure({MIN_PARTITIONS_SETTING: 400})
+    with warehouse.transaction() as draft:
+        assert draft.append("fact_trade", spark.range(9).toDF("client_id")).table.layout.buckets == 6
+        days = draft.replace("vendor_daily_totals", frame(spark, "deposit_date DATE", [(date(2026, 6, 9),)]))
+        assert partitions_of(days.table.folders) == {"deposit_date_day=20260609"}
 
 
 @pytest.mark.parametrize("is_lost", [False, True])
 def test_a_write_reports_its_figures_even_if_the_observation_is_lost(warehouse, rows, monkeypatch, is_lost):
     if is_lost:
-        monkeypatch.setattr("clientmart.sources.warehouse.observed_values", lambda _: {})
+        monkeypatch.setattr("clientmart.runtime.observed_values", lambda _: {})
     with warehouse.transaction() as draft:
         written = draft.write("table", rows(("a", 1), ("b", 5)), largest="max(value)")
-    assert written.observed == {"row_count": 2, "largest": 5}
+        bucketed = draft.write("fact_trade", rows(("a", 1), ("b", 5)).toDF("client_id", "value"), largest="max(value)")
+    assert written.observed == bucketed.observed == {"row_count": 2, "largest": 5}
+    assert tuples(bucketed.rows, "*") == [("a", 1), ("b", 5)]
 
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, rows, tmp_path):
