@@ -9,22 +9,27 @@ amount can't overflow a decimal type.
 from __future__ import annotations
 
 
-def _summed_parts(amount: str, over: str) -> tuple[str, str]:
+def summed_parts(amount: str, over: str = "") -> tuple[str, str]:
+    """The sums of the whole units and of the hundred-millionths, which can be summed further without any loss."""
     whole = f"coalesce(sum(rint({amount})) {over}, 0D)"
     fraction = f"coalesce(sum(rint(({amount} - rint({amount})) * 1e8)) {over}, 0D)"
     return whole, fraction
 
 
-def total(amount: str, over: str = "") -> str:
-    """The sum rounded to cents, halves away from zero; 0.0 without rows. ``over`` makes it a window function."""
-    whole, fraction = _summed_parts(amount, over)
+def total_of_parts(whole: str, fraction: str) -> str:
+    """The two ``summed_parts`` as one amount, rounded to cents with halves away from zero."""
     in_cents, in_units = f"round({whole} * 100 + {fraction} / 1e6) / 100", f"round({whole} + {fraction} / 1e8, 2)"
     return f"IF(abs({whole}) < 1e13, {in_cents}, {in_units})"
 
 
+def total(amount: str, over: str = "") -> str:
+    """The sum rounded to cents, halves away from zero; 0.0 without rows. ``over`` makes it a window function."""
+    return total_of_parts(*summed_parts(amount, over))
+
+
 def subtotal(amount: str) -> str:
     """The unrounded sum, for a pre-aggregation that ``total`` sums again."""
-    whole, fraction = _summed_parts(amount, "")
+    whole, fraction = summed_parts(amount)
     return f"({whole} + {fraction} / 1e8)"
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clientmart.plans import curated, reports
+from clientmart.plans import curated, reports, restatements
 from clientmart.queries.context import AS_OF, open_layers
 from clientmart.settings import Settings
 
+FIRST_CLOSE = date(2025, 8, 1)
+
 
 def deposit_count_by_country(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Completed deposits per country. Countries without any are kept and ranked first."""
@@ -32,6 +37,17 @@ def deposit_method_monthly(spark: SparkSession, data_dir: str, settings: Setting
     return reports.deposit_methods(open_layers(spark, data_dir, settings)["fact_deposit"])
 
 
+def month_close_restatements(
+    spark: SparkSession, data_dir: str, settings: Settings = AS_OF, closes: Sequence[datetime] | None = None
+) -> DataFrame:
+    """Monthly deposit and trade totals as they were known at each close, and how late deliveries restated them.
+
+    Without ``closes``, the books close on the first of each month from ``FIRST_CLOSE`` on, and at the run time.
+    """
+    closes = restatements.monthly_closes(FIRST_CLOSE, settings.run_time) if closes is None else closes
+    return restatements.restatements(open_layers(spark, data_dir, settings), closes)
+
+
 def client_daily_ledger(spark: SparkSession, data_dir: str, settings: Settings = AS_OF) -> DataFrame:
     """Each client's deposits and realized profit per day, with running totals."""
     layers = open_layers(spark, data_dir, settings)

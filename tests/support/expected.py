@@ -16,6 +16,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from clientmart.functions.text import WHITE_SPACE
@@ -134,9 +135,10 @@ class Expected:
 
 
 @cache
-def expected_from(folder: Path) -> Expected:
+def expected_from(folder: Path, *more_tables: str) -> Expected:
     """The expectations for a folder of Parquet tables."""
-    paths = {name: folder / f"{name}.parquet" for name in (*registry.INPUT_SCHEMAS, registry.WIDE_CHANGE_LOG)}
+    names = (*registry.INPUT_SCHEMAS, registry.WIDE_CHANGE_LOG, *more_tables)
+    paths = {name: folder / f"{name}.parquet" for name in names}
     return Expected({name: pq.read_table(path) for name, path in paths.items() if path.exists()})
 
 
@@ -299,6 +301,41 @@ def _run_incident_alerts(given: Expected) -> list[Record]:
     ]
 
 
+def _stream_warehouse_run(given: Expected) -> list[Record]:
+    activity = given.after_landing().rows("client_activity")
+    return [{"channel": channel, **row} for channel in ("sql", "csv") for row in activity]
+
+
+def restated_totals(given: Expected, closes: Sequence[datetime]) -> list[Record]:
+    """Build the facts afresh at every close, from just the rows that had been loaded by then."""
+    facts = {
+        "deposit": ("fact_deposit", "deposit_date", "amount_usd", "lower(deposit_status) = 'completed'"),
+        "trade": ("silver_client_trade", "trade_date", "realized_pnl_usd", "lower(status) = 'closed'"),
+    }
+    statement = " UNION ALL ".join(
+        f"SELECT '{name}' AS fact_name, date_trunc('month', {day})::DATE AS business_month, count(*) AS row_count, "
+        f"round(sum({amount}::DECIMAL(38, 8)), 2) AS total FROM ({STATEMENTS[table]}) WHERE {counts} GROUP BY ALL"
+        for name, (table, day, amount, counts) in facts.items()
+    )
+    times = {MANIFEST: "first_seen_at"} | {source.table: "load_timestamp" for source in SOURCES}
+    result, before = [], {}
+    for close in closes:
+        known = {name: given.tables[name].filter(pc.field(time) < close) for name, time in times.items()}
+        now = {(name, month): rest for name, month, *rest in map(dict.values, Expected(known).sql(statement))}
+        for name, month in now | before:
+            (count, total), (old_count, old_total) = (state.get((name, month), (0, 0)) for state in (now, before))
+            identity = {"closed_at": close, "fact_name": name, "business_month": month}
+            changes = {"count_change": count - old_count, "change_usd": round(float(total) - float(old_total), 2)}
+            result.append({**identity, "row_count": count, "total_usd": float(total), **changes})
+        before = now
+    return result
+
+
+def _month_close_restatements(given: Expected) -> list[Record]:
+    months = [(2025, month) for month in range(8, 13)] + [(2026, month) for month in range(1, 8)]
+    return restated_totals(given, [*(datetime(*month, 1, tzinfo=UTC) for month in months), AS_OF.run_time])
+
+
 WORKED_OUT: dict[str, Callable[[Expected], list[Record]]] = {
     "land_json_snapshots": _land_json_snapshots,
     "land_cdc_lines": _land_cdc_lines,
@@ -315,4 +352,6 @@ WORKED_OUT: dict[str, Callable[[Expected], list[Record]]] = {
     "delivery_rollback": _delivery_rollback,
     "warehouse_serving": _warehouse_serving,
     "run_incident_alerts": _run_incident_alerts,
+    "stream_warehouse_run": _stream_warehouse_run,
+    "month_close_restatements": _month_close_restatements,
 }
