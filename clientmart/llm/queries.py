@@ -8,20 +8,23 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientmart.llm import bpe
+from clientmart.llm import bpe, infilling
 from clientmart.llm.cross_entropy import score_cross_entropy
 from clientmart.llm.decontamination import find_contamination
 from clientmart.llm.documents import broadcast_if_small
+from clientmart.llm.hard_negatives import mine_hard_negatives
 from clientmart.llm.jaccard import jaccard_join
 from clientmart.llm.language import identify_languages, train_language_model
 from clientmart.llm.pseudonyms import ACCOUNT_NUMBER, KINDS, pseudonymize
 from clientmart.llm.quality import judge_quality
 from clientmart.llm.secrets import PATTERN_KINDS, scan_secrets
+from clientmart.llm.toxicity import score_toxicity, train_toxicity_model
 from clientmart.llm.urls import ALLOW, BLOCK, SiteRule, filter_urls
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 PSEUDONYM_SECRET_SETTING = "spark.clientmart.pseudonymSecret"
 _TRIAL_SECRET = "known to everyone who reads this file"
+TOXIC_FROM_SCORE = 0.7
 
 SITE_RULES = (
     SiteRule("net", "/", BLOCK),
@@ -64,6 +67,60 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
 FROM doc_words LEFT JOIN hits USING (doc)
 """
 
+# ``infilled_digests`` in plain DuckDB SQL.
+INFILLED_DIGESTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS text, length(coalesce(text, '')) AS n,
+        [('0x' || substr(sha256(concat('1:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN n = 0 OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, '<P>' || substr(text, 1, low) AS p, '<M>' || substr(text, low + 1, high - low) AS m,
+        '<S>' || substr(text, high + 1) AS s
+    FROM cut
+)
+SELECT doc_id, n, form,
+    CASE WHEN form != 'plain' THEN low END AS prefix_chars,
+    CASE WHEN form != 'plain' THEN high - low END AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN text WHEN 'psm' THEN p || s || m ELSE s || p || m END) AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM parts
+"""
+
+# ``hard_negative_triples`` in plain DuckDB SQL, which scores every pair.
+HARD_NEGATIVE_TRIPLES_SQL = """
+WITH usable AS MATERIALIZED (
+    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
+        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS MATERIALIZED (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same_label,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM usable AS anchor JOIN usable AS other ON anchor.vec_id != other.vec_id
+    WHERE anchor.vec_id % 50 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score
+    FROM scored
+    WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT same_label AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
+QUALIFY rank <= 3
+"""
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -112,7 +169,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages of every document. A third is ``held_out`` from training, to measure the accuracy on."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    held_out = _is_held_out()
     labelled = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
@@ -155,3 +212,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of near duplicates and its number of links, at five words and a similarity of 0.8."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def infilled_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its cuts for filling in the middle, and digests of the output and of the text restored."""
+    restored = infilling.restore(infilling.arrange(read_table(spark, data_dir, "documents")))
+    return infilling.assemble(restored, keep_text=False).withColumnRenamed("sha256", "restored_sha256")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, and where. The labels of a third are ``held_out`` from training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~_is_held_out()))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "passages")
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples for every fiftieth embedding. Every seventh label is shifted first, as noisy labels would be."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", shifted)
+    return mine_hard_negatives(vectors, is_anchor=F.col("vec_id") % 50 == 0)

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 from typing import Any
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,12 @@ def stored_rows(folder: Path, table: str) -> list[dict[str, Any]]:
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
 
 
+def bag_by_sql(statement: str, folder: Path, table: str) -> Counter:
+    with duckdb.connect() as connection:
+        connection.register(table, pq.read_table(folder / f"{table}.parquet"))
+        return Counter(connection.sql(statement).fetchall())
+
+
 def random_words(seed: int, count: int) -> list[str]:
     chance = random.Random(seed)
     return ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(count)]
