@@ -16,48 +16,56 @@ from pyspark.sql import functions as F
 from clientmart.llm.batches import Columns, map_slices
 from clientmart.llm.documents import broadcast_if_small
 from clientmart.llm.expressions import fields, or_empty
-from clientmart.llm.tool_calls import CALL_TAG, Entry, Schema, turn_entries
+from clientmart.llm.schemas import Schema, check_schema
+from clientmart.llm.tool_calls import CALL_TAG, Entry, turn_entries
 from clientmart.llm.transcripts import Logged, write_transcript
-from clientmart.operators.joins import having_keys, lookup
+from clientmart.operators.joins import lookup
+from clientmart.operators.sequences import Sequences, sum_before
 from clientmart.runtime import materialize, scratch_folder
 
-_PART = ["conversation", "section", "piece"]
+_PLACE = ["conversation", "turn", "tie"]
+_PART = ["conversation", "section"]
 _LINK = ["conversation", "call_id"]
 _MENTION_COLUMNS = (
-    "conversation struct<id: long, orphan: long>, section long, piece long, turn long, tie long, "
+    "conversation struct<id: long, orphan: long>, section long, turn long, tie long, "
     "entry struct<kind: string, wave: int, step: int, call_id: string, json: string, problem: string>"
 )
 _TRANSCRIPT_COLUMNS = (
-    "conv_id long, section long, piece long, transcript string, n_messages long, n_calls long, n_linked long, "
+    "conv_id long, section long, transcript string, n_messages long, n_calls long, n_linked long, "
     "problems array<struct<turn: long, call_id: string, problem: string>>"
 )
 _SLICE_TURNS = 2000
+# A turn counts once more for each so many bytes of its text.
+_TURN_BYTES = 65_536
 
 
 def _in_parts(turns: DataFrame, section_turns: int) -> DataFrame:
-    """The turns with their ``section`` and ``piece``, and whether their conversation is ``divided`` into several."""
+    """The turns with their ``section``, and whether their conversation is long enough to be ``divided``."""
     role, text = F.coalesce(F.lower(F.trim("role")), F.lit("unknown")), or_empty("text")
     turn, tie = F.col("turn").cast("long"), F.xxhash64(role, text)
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64(turn, tie))
     rows = turns.select(
         fields(id=F.col("conv_id").cast("long"), orphan=alone).alias("conversation"),
-        F.floor(F.coalesce(turn, F.lit(0)) / section_turns).alias("section"),
         turn,
         tie.alias("tie"),
         role.alias("role"),
         text.alias("text"),
+        (1 + F.floor(F.octet_length(text) / _TURN_BYTES)).alias("weight"),
     )
-
-    scratch = scratch_folder(turns.sparkSession)
-    pieces = F.ceil(F.count_distinct(F.struct("turn", "tie")) / section_turns).alias("pieces")
-    sections = materialize(rows.groupBy("conversation", "section").agg(pieces), scratch)
-    several = sections.groupBy("conversation").agg(F.sum("pieces").alias("parts")).where("parts > 1")
-    divided = broadcast_if_small(materialize(having_keys(sections, several.select("conversation"))))
-    scratch.remove()
-    piece = F.pmod(F.xxhash64("turn", "tie"), F.coalesce("pieces", F.lit(1)))
-    return rows.join(divided, ["conversation", "section"], "left").withColumns(
-        {"piece": piece, "divided": F.col("pieces").isNotNull()}
-    )
+    weights = rows.groupBy("conversation").agg(F.sum("weight").alias("weight"))
+    too_long = materialize(weights.where(F.col("weight") > section_turns).select("conversation"))
+    whole = {"section": F.lit(0).cast("long"), "divided": F.lit(False)}
+    if too_long.isEmpty():
+        return rows.withColumns(whole)
+
+    # Only the places of the turns are sorted and counted, and their texts follow by a join.
+    too_long = broadcast_if_small(too_long)
+    long, short = (lookup(rows, too_long, ["conversation"], how) for how in ("left_semi", "left_anti"))
+    places = Sequences.of(materialize(long.select(*_PLACE, "weight").distinct()), _PLACE[:1], _PLACE[1:])
+    counted, place = places.with_running(before=sum_before("weight")).rows, F.struct(*_PLACE).alias("place")
+    sections = materialize(counted.select(place, F.floor(F.col("before") / section_turns).alias("section")))
+    divided = lookup(long.select("*", place), broadcast_if_small(sections), ["place"]).drop("place")
+    return short.withColumns(whole).unionByName(divided.withColumn("divided", F.lit(True)))
 
 
 def _links_across_parts(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -78,14 +86,14 @@ def _links_across_parts(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFr
     firsts = (
         mentions.where("kind IN ('call', 'result')")
         .groupBy(*_LINK, "kind")
-        .agg(F.min(F.struct("turn", "tie", "entry", "section", "piece")).alias("first"))
+        .agg(F.min(F.struct("turn", "tie", "entry", "section")).alias("first"))
         .groupBy(*_LINK)
         .agg(F.collect_list("first").alias("firsts"))
     )
     links = materialize(
         lookup(mentions.select(*_PART, "call_id").distinct(), firsts, _LINK, "inner")
         .select(*_PART, F.explode("firsts").alias("first"))
-        .where("first.section != section OR first.piece != piece")
+        .where("first.section != section")
         .groupBy(*_PART)
         .agg(F.collect_list("first").alias("elsewhere"))
     )
@@ -96,16 +104,17 @@ def _links_across_parts(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFr
 def format_chats(turns: DataFrame, tools: Mapping[str, Schema], section_turns: int = 1024) -> DataFrame:
     """Serialize ``turns`` (``conv_id``, ``turn``, ``role``, ``text``); ``tools`` has each tool's argument schema.
 
-    One row per conversation: ``conv_id``, ``section``, ``piece``, the canonical JSON ``transcript``, ``n_messages``,
-    ``n_calls``, ``n_linked`` (calls with their result), ``problems`` (``turn``, ``call_id``, ``problem``) and
-    ``valid``. Faulty calls and results stay in the transcript. Of those with one identifier, the first are linked.
+    One row per conversation: ``conv_id``, ``section``, the canonical JSON ``transcript``, ``n_messages``, ``n_calls``,
+    ``n_linked`` (calls with their result), ``problems`` (``turn``, ``call_id``, ``problem``) and ``valid``. Faulty
+    calls and results stay in the transcript, as does the text around them. Of those with one identifier, the first are
+    linked. JSON may nest to any depth. A schema with a keyword that ``schemas`` doesn't know is an error.
 
-    A long conversation has one row per section of ``section_turns`` turn numbers, and is linked across them. A
-    section with more rows than that, because its numbers repeat, is dealt out over as many pieces as it needs.
+    A conversation of more than ``section_turns`` turns, whatever their numbers, has one row for each so many, and is
+    linked across them; in the order of ``section`` they join up to its transcript. Each 64 KiB of text count as a turn.
 
-    A null text is empty, a null role is ``unknown``, and a null turn comes first in section 0. A turn without a
-    conversation stands alone. Repeated rows count once; other rows of one turn are ordered by a hash of their content.
-    Texts of any length stay whole, further columns are ignored, and an empty table gives an empty table.
+    A null text is empty, a null role is ``unknown``, and a null turn comes first. A turn without a conversation
+    stands alone. Repeated rows count once; other rows of one turn are ordered by a hash of their content. Texts of any
+    length stay whole, further columns are ignored, and an empty table gives an empty table.
     """
 
     def write(batch: pa.RecordBatch) -> Columns:
@@ -113,15 +122,17 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Schema], section_turns: i
             write_transcript(own, [Logged(at["turn"], at["tie"], Entry(**at["entry"])) for at in others or ()], tools)
             for own, others in zip(batch["turns"].to_pylist(), batch["elsewhere"].to_pylist(), strict=True)
         ]
-        part = {name: batch[name] for name in ("conv_id", "section", "piece")}
+        part = {name: batch[name] for name in ("conv_id", "section")}
         return part | {name: [each[name] for each in written] for name in written[0]}
 
+    for schema in tools.values():
+        check_schema(schema)
     rows = _in_parts(turns, section_turns)
     parts = (
         rows.groupBy(*_PART)
         .agg(F.collect_set(F.struct("turn", "tie", "role", "text")).alias("turns"))
         .join(broadcast_if_small(_links_across_parts(rows.where("divided"), tools)), _PART, "left")
-        .select(F.col("conversation.id").alias("conv_id"), "section", "piece", "turns", "elsewhere")
+        .select(F.col("conversation.id").alias("conv_id"), "section", "turns", "elsewhere")
     )
     transcripts = map_slices(parts, write, _TRANSCRIPT_COLUMNS, column="turns", size=_SLICE_TURNS)
     # A part that held nothing but results is empty once they have moved to their calls.

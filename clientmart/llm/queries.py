@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientmart.llm import bpe, infilling
+from clientmart.llm.chat import format_chats
 from clientmart.llm.cross_entropy import score_cross_entropy
 from clientmart.llm.decontamination import find_contamination
 from clientmart.llm.documents import broadcast_if_small
@@ -17,6 +19,7 @@ from clientmart.llm.jaccard import jaccard_join
 from clientmart.llm.language import identify_languages, train_language_model
 from clientmart.llm.pseudonyms import ACCOUNT_NUMBER, KINDS, pseudonymize
 from clientmart.llm.quality import judge_quality
+from clientmart.llm.schemas import Schema
 from clientmart.llm.secrets import PATTERN_KINDS, scan_secrets
 from clientmart.llm.toxicity import score_toxicity, train_toxicity_model
 from clientmart.llm.urls import ALLOW, BLOCK, SiteRule, filter_urls
@@ -174,6 +177,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str, tools: Mapping[str, Schema] | None = None) -> DataFrame:
+    """Every conversation as canonical JSON, with any calls of ``tools`` ordered, checked and linked to results."""
+    return format_chats(read_table(spark, data_dir, "conversations"), tools or {})
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the secrets of known shape, and all spans as ``kind:start:end``."""
 

@@ -3,35 +3,23 @@
 An assistant calls tools with blocks of ``<tool_call>{"id": ..., "name": ..., "arguments": {...}}</tool_call>``. An
 argument ``{"$result": "<id>"}`` stands for the result of another call. A turn with the role ``tool`` answers with
 ``{"id": ..., "content": ...}``, bare or in one or more ``<tool_response>`` blocks.
+
+The JSON of a block is read before its closing tag is looked for, so a tag inside a string is just text.
 """
 
 from __future__ import annotations
 
 import graphlib
-import json
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from typing import Any, NamedTuple
 
-Schema = Mapping[str, Any]
+from clientmart.llm.json_text import canonical_json, nested_values, read_object, whole_object
+from clientmart.llm.schemas import Schema, is_reference, schema_errors
 
 CALL_TAG = "<tool_call>"
-_CALL_BLOCK = re.compile(rf"{CALL_TAG}(.*?)(?:</tool_call>|\Z)", re.DOTALL)
-_RESULT_BLOCK = re.compile(r"<tool_response>(.*?)(?:</tool_response>|\Z)", re.DOTALL)
-_MAX_NESTING = 100
-
-# The types of JSON Schema, as ``json`` reads them.
-_TYPES = {
-    "object": (dict,),
-    "array": (list,),
-    "string": (str,),
-    "integer": (int,),
-    "number": (int, float),
-    "boolean": (bool,),
-    "null": (type(None),),
-}
+_RESULT_TAG = "<tool_response>"
 
 
 class Entry(NamedTuple):
@@ -49,77 +37,24 @@ class Entry(NamedTuple):
     problem: str | None = None
 
 
-def canonical_json(value: Any) -> str:
-    """JSON with sorted keys, no spaces and no needless escapes."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
-
-
-def _number(text: str) -> int | float:
-    """One spelling per number: 2.0 and 2e0 are 2."""
-    value = float(text)
-    return int(value) if value.is_integer() and abs(value) < 2**53 else value
-
-
-def _nested_values(value: Any, depth: int = 0) -> Iterator[Any]:
-    if depth > _MAX_NESTING:
-        raise ValueError("nested too deeply")
-    yield value
-    if isinstance(value, dict | list):
-        for inner in value.values() if isinstance(value, dict) else value:
-            yield from _nested_values(inner, depth + 1)
-
-
-def _parse_object(text: str) -> dict[str, Any] | None:
-    """The JSON object in a text; None if it is anything else, or couldn't be written as valid JSON in UTF-8."""
-    try:
-        value = json.loads(text, parse_float=_number)
-        list(_nested_values(value))
-        canonical_json(value).encode()
-    except (ValueError, RecursionError):
-        return None
-    return value if isinstance(value, dict) else None
-
-
-def _is_reference(value: Any) -> bool:
-    return isinstance(value, dict) and value.keys() == {"$result"} and isinstance(value["$result"], str)
-
-
-def schema_errors(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
-    """Where a value breaks a JSON Schema. The result of another call fits anywhere.
-
-    Known keywords: ``type``, ``enum``, ``minimum``, ``maximum``, ``pattern``, ``items``, ``required``,
-    ``properties`` and ``additionalProperties``.
-    """
-    if _is_reference(value):
-        return
-    names = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([names] if isinstance(names, str) else names)):
-        yield f"{path} has the wrong type"
-    elif "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
-        yield f"{path} is none of the allowed values"
-    elif type(value) in _TYPES["number"] and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
-        yield f"{path} is out of range"
-    elif isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
-        yield f"{path} doesn't fit its pattern"
-    elif isinstance(value, list):
-        for index, item in enumerate(value):
-            yield from schema_errors(item, schema.get("items", {}), f"{path}[{index}]")
-    elif isinstance(value, dict):
-        yield from (f"{path}.{name} is missing" for name in schema.get("required", ()) if name not in value)
-        for name, item in value.items():
-            rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            if rule is False:
-                yield f"{path}.{name} is not expected"
-            elif rule is not True:
-                yield from schema_errors(item, rule, f"{path}.{name}")
-
-
-def _parse_call(block: str) -> dict[str, Any] | None:
-    call = _parse_object(block) or {}
-    arguments = call.get("arguments", {})
-    arguments = _parse_object(arguments) if isinstance(arguments, str) else arguments
-    if isinstance(call.get("id"), str) and isinstance(call.get("name"), str) and isinstance(arguments, dict):
-        return {"id": call["id"], "name": call["name"], "arguments": arguments}
+def _stretches(text: str, tag: str) -> Iterator[tuple[str, dict[str, Any]]]:
+    """Cut a text into its blocks, each with its JSON object, and the text between them, whose object is empty."""
+    closing, done, at = tag.replace("<", "</"), 0, text.find(tag)
+    while at >= 0:
+        value, end = read_object(text, at + len(tag))
+        if value is not None and (end == len(text) or text.startswith(closing, end)):
+            yield text[done:at], {}
+            done = end + len(closing)
+            yield text[at:done], value
+        at = text.find(tag, max(done, at + 1))
+    yield text[done:], {}
+
+
+def _as_call(block: dict[str, Any]) -> dict[str, Any] | None:
+    arguments = block.get("arguments", {})
+    arguments = whole_object(arguments) if isinstance(arguments, str) else arguments
+    if isinstance(block.get("id"), str) and isinstance(block.get("name"), str) and isinstance(arguments, dict):
+        return block | {"arguments": arguments}
     return None
 
 
@@ -136,14 +71,9 @@ def _waves(needs: dict[int, set[int]]) -> tuple[list[list[int]], list[int]]:
 
 
 def _call_entries(text: str, tools: Mapping[str, Schema]) -> Iterator[Entry]:
-    calls: list[dict[str, Any]] = []
-
-    def take(block: re.Match[str]) -> str:
-        if call := _parse_call(block[1]):
-            calls.append(call)
-        return "" if call else block[0]
-
-    prose = _CALL_BLOCK.sub(take, text).strip()
+    stretches = [(stretch, _as_call(block)) for stretch, block in _stretches(text, CALL_TAG)]
+    calls = [call for _, call in stretches if call]
+    prose = "".join(stretch for stretch, call in stretches if not call).strip()
     if CALL_TAG in prose:
         yield Entry("problem", problem="malformed_call")
 
@@ -151,7 +81,7 @@ def _call_entries(text: str, tools: Mapping[str, Schema]) -> Iterator[Entry]:
     inside: dict[int, set[int]] = {index: set() for index in range(len(calls))}
     outside: dict[int, set[str]] = defaultdict(set)
     for index, call in enumerate(calls):
-        for needed in (value["$result"] for value in _nested_values(call["arguments"]) if _is_reference(value)):
+        for needed in (value["$result"] for value in nested_values(call["arguments"]) if is_reference(value)):
             if needed in first_with_id:
                 inside[index].add(first_with_id[needed])
             else:
@@ -174,13 +104,16 @@ def _call_entries(text: str, tools: Mapping[str, Schema]) -> Iterator[Entry]:
 
 
 def _result_entries(text: str) -> Iterator[Entry]:
-    for step, block in enumerate(_RESULT_BLOCK.findall(text) or [text]):
-        result = _parse_object(block) or {}
+    """A result's keys other than ``id`` and ``content`` are kept under ``extra``."""
+    stretches = [(text, bare)] if (bare := whole_object(text)) else list(_stretches(text, _RESULT_TAG))
+    for step, (stretch, result) in enumerate(stretches):
         if isinstance(result.get("id"), str):
             message = {"role": "tool", "tool_call_id": result["id"], "content": result.get("content")}
+            if extra := {key: value for key, value in result.items() if key not in ("id", "content")}:
+                message["extra"] = extra
             yield Entry("result", step=step, call_id=result["id"], json=canonical_json(message))
-        else:
-            yield Entry("message", step=step, json=canonical_json({"role": "tool", "content": block}))
+        elif stretch.strip() or len(stretches) == 1:
+            yield Entry("message", step=step, json=canonical_json({"role": "tool", "content": stretch}))
             yield Entry("problem", problem="malformed_result")
 
 

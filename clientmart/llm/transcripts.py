@@ -6,7 +6,8 @@ import math
 from collections.abc import Iterable, Mapping
 from typing import Any, NamedTuple
 
-from clientmart.llm.tool_calls import Entry, Schema, turn_entries
+from clientmart.llm.schemas import Schema
+from clientmart.llm.tool_calls import Entry, turn_entries
 
 
 class Logged(NamedTuple):

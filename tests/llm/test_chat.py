@@ -8,10 +8,14 @@ from collections import defaultdict
 
 import pytest
 
+from clientmart.llm import queries
 from clientmart.llm.chat import format_chats
 from clientmart.llm.documents import BROADCAST_ROWS_SETTING
-from clientmart.llm.tool_calls import canonical_json, schema_errors, turn_entries
-from tests.llm.support import frame, with_clashing_columns
+from clientmart.llm.json_text import canonical_json, whole_object
+from clientmart.llm.schemas import check_schema, schema_errors
+from clientmart.llm.tool_calls import turn_entries
+from clientmart.operators.sequences import MAX_WINDOW_ROWS_SETTING
+from tests.llm.support import frame, stored_rows, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
 TOOLS = {
@@ -26,6 +30,8 @@ TOOLS = {
         "additionalProperties": False,
     }
 }
+DEEP = "[" * 50_000 + "]" * 50_000
+TAGGED = "docs say <tool_response> and </tool_response> or <tool_call> and </tool_call> wrap it"
 
 
 def call(call_id, x=1, name="add"):
@@ -63,6 +69,9 @@ def chats(spark):
         (3, 1, "user", "tie a"),
         (3, 1, "user", "tie b"),
         (3, 2, "user", call("quoted") + '\x1f"é' * 100_000),
+        (4, 0, "assistant", call("a") + call("b")),
+        (4, 2000, "tool", f'{{"id": "a", "content": {DEEP}}}'),
+        (4, 4000, "tool", result("b", TAGGED)),
         (None, 0, "user", "alone"),
         (None, 1, "user", "alone too"),
     ]
@@ -94,13 +103,19 @@ def test_every_fault_is_named(chats):
 
 
 def test_odd_rows_and_canonical_form(chats):
-    assert all(row.transcript == canonical_json(json.loads(row.transcript)) for row in chats)
+    assert all(row.transcript == canonical_json(whole_object(row.transcript)) for row in chats)
     assert sorted(outline(row) for row in chats if row.conv_id is None) == [["alone"], ["alone too"]]
     (row,) = (row for row in chats if row.conv_id == 3)
     assert json.loads(row.transcript)["messages"][0] == {"content": "", "role": "unknown"}
     assert (row.n_messages, row.n_calls, row.valid) == (4, 0, True)
 
 
+def test_neither_wide_turn_numbers_nor_deep_nesting_break_a_short_conversation(chats):
+    (row,) = (row for row in chats if row.conv_id == 4)
+    assert (row.section, row.n_linked, row.valid) == (0, 2, True)
+    assert DEEP in row.transcript and TAGGED in row.transcript
+
+
 def test_a_long_conversation_is_split_but_linked_whole(spark):
     turns = [(1, 0, "assistant", call("a")), (1, 99, "tool", result("a"))]
     turns += [(1, number, "user", "more") for number in range(1, 30)] + [(2, 0, "user", str(n)) for n in range(200)]
@@ -133,6 +148,70 @@ def test_sections_put_together_equal_the_undivided_conversation(spark, configure
     assert put_together(3) == undivided and len(undivided) == 29
 
 
+def plainly_linked(events):
+    """The messages of a conversation, from what its turns are meant to say."""
+    answers = {}
+    for at, (role, content) in enumerate(events):
+        if role == "tool":
+            answers.setdefault(content["id"], at)
+    called = {each["id"] for role, content in events if role == "assistant" for each in content}
+
+    def answer(at):
+        return {"role": "tool", "tool_call_id": events[at][1]["id"], "content": events[at][1]["content"]}
+
+    messages, unanswered = [], dict(answers)
+    for at, (role, content) in enumerate(events):
+        if role == "user":
+            messages.append({"role": role, "content": content})
+        elif role == "tool" and not (content["id"] in called and answers[content["id"]] == at):
+            messages.append(answer(at))
+        waiting = content if role == "assistant" else []
+        while waiting:
+            blocked = [{"$result": each["id"]} for each in waiting]
+            wave = [each for each in waiting if each["arguments"]["x"] not in blocked] or waiting
+            messages.append({"role": role, "content": "", "tool_calls": wave})
+            messages += [answer(unanswered.pop(each["id"])) for each in wave if each["id"] in unanswered]
+            waiting = [each for each in waiting if each not in wave]
+    return messages
+
+
+def test_random_conversations_equal_a_plain_linker(spark, configure):
+    chance, ids = random.Random(4), "abcdefghij"
+
+    def any_event():
+        values = [1, TAGGED, *({"$result": needed} for needed in ids)]
+        calls = [{"id": n, "name": "add", "arguments": {"x": chance.choice(values)}} for n in chance.sample(ids, 4)]
+        answer = {"id": chance.choice(ids), "content": chance.choice([TAGGED, chance.randrange(99)])}
+        return chance.choice([("user", chance.choice(ids)), ("assistant", calls), ("tool", answer), ("tool", answer)])
+
+    def spelled(role, content):
+        if role == "tool":
+            return chance.choice(["{}", " <tool_response>\n{}\n</tool_response>"]).format(json.dumps(content))
+        return content if role == "user" else "".join(f"<tool_call>{json.dumps(each)}</tool_call>" for each in content)
+
+    conversations = {conv_id: [any_event() for _ in range(conv_id)] for conv_id in range(1, 40)}
+    turns = [
+        (conv_id, number, event[0], spelled(*event))
+        for conv_id, events in conversations.items()
+        for number, event in zip(sorted(chance.sample(range(-(10**9), 10**9), conv_id)), events, strict=True)
+    ]
+    configure({MAX_WINDOW_ROWS_SETTING: 12})
+    sections = defaultdict(list)
+    for row in sorted(format_chats(frame(spark, turns + turns[::3], TURNS), TOOLS, section_turns=7).collect()):
+        sections[row.conv_id].append(json.loads(row.transcript)["messages"])
+    for conv_id, events in conversations.items():
+        assert [message for section in sections[conv_id] for message in section] == plainly_linked(events)
+        assert len(sections[conv_id]) <= -(-conv_id // 7)
+
+
+def test_the_query_keeps_every_turn_in_order(spark, generated_dir):
+    expected = defaultdict(list)
+    for turn in sorted(stored_rows(generated_dir, "conversations"), key=lambda turn: turn["turn"]):
+        expected[turn["conv_id"]].append({"role": turn["role"], "content": turn["text"]})
+    rows = queries.chat_transcripts(spark, str(generated_dir)).collect()
+    assert {row.conv_id: json.loads(row.transcript)["messages"] for row in rows} == expected
+
+
 def test_turns_are_shuffled_once(spark, generated_dir):
     transcripts = format_chats(spark.read.parquet(str(generated_dir / "conversations.parquet")), TOOLS)
     assert transcripts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
@@ -152,12 +231,56 @@ def test_schema_errors(arguments, errors):
     assert list(schema_errors(arguments, TOOLS["add"])) == errors
 
 
+@pytest.mark.parametrize(
+    ("schema", "fitting", "breaking"),
+    [
+        ({"minLength": 1, "maxLength": 2}, ["é😀", 123], ["", "abc"]),
+        ({"anyOf": [{"type": "string"}, {"minimum": 3}]}, ["a", 3], [2]),
+        ({"oneOf": [{"multipleOf": 2}, {"multipleOf": 0.3}]}, [4, 0.9], [6, 1]),
+        ({"allOf": [{"exclusiveMinimum": 0}, {"exclusiveMaximum": 2}], "not": {"const": 1}}, [0.5], [0, 1, 2]),
+        ({"prefixItems": [{"type": "null"}], "items": {"type": "integer"}}, [[None, 1]], [[1], [None, None]]),
+        ({"minItems": 1, "maxItems": 2, "uniqueItems": True}, [[1, True]], [[], [1, 2, 3], [{"a": 1}, {"a": 1}]]),
+        ({"patternProperties": {"^x": {"const": 1}}, "additionalProperties": False}, [{"x1": 1}], [{"x": 2}, {"y": 1}]),
+        ({"minProperties": 1, "maxProperties": 1, "description": "one"}, [{"a": 1}], [{}, {"a": 1, "b": 2}]),
+        ({"$defs": {"n": {"type": "array", "items": {"$ref": "#"}}}, "$ref": "#/$defs/n"}, [[[], [[]]]], [[[[1]]]]),
+    ],
+)
+def test_each_keyword_tells_good_values_from_bad(schema, fitting, breaking):
+    check_schema(schema)
+    assert not any(schema_errors(value, schema) for value in fitting)
+    assert all(schema_errors(value, schema) for value in breaking)
+
+
+@pytest.mark.parametrize("inner", [{"maxLenght": 3}, {"type": "text"}, {"$ref": "#/nowhere"}, {"items": [{}]}])
+def test_a_schema_that_is_not_understood_is_refused(spark, inner):
+    with pytest.raises(ValueError):
+        format_chats(frame(spark, [], TURNS), {"add": {"properties": {"x": {"anyOf": [inner]}}}})
+
+
+def test_no_text_or_key_around_a_result_is_lost():
+    failed = json.dumps({"id": "a", "error": "boom", "role": "other"})
+    text = f"before <tool_response>{failed}</tool_response>\n<tool_response>{result('b')}</tool_response> after"
+    assert [json.loads(entry.json) for entry in turn_entries("tool", text, TOOLS) if entry.json] == [
+        {"role": "tool", "content": "before "},
+        {"role": "tool", "tool_call_id": "a", "content": None, "extra": {"error": "boom", "role": "other"}},
+        {"role": "tool", "tool_call_id": "b", "content": "ok"},
+        {"role": "tool", "content": " after"},
+    ]
+
+
+@pytest.mark.parametrize("inner", ['{"b" : [1.0, {}], "a":"]"} ', "[ ]", "[1,]", "{1: 2}", '{"a" 1}', "[1 2]", "[}"])
+def test_deep_json_is_read_and_written_like_shallow_json(inner):
+    opening, closing = '{"k":[' * 20_000, "]}" * 20_000
+    shallow, deep = whole_object(f'{{"k":{inner}}}'), whole_object(f'{opening}{{"k":{inner}}}{closing}')
+    assert (deep and canonical_json(deep)) == (shallow and opening + canonical_json(shallow) + closing)
+
+
 def test_spellings_of_one_call_become_the_same_json():
     other = '<tool_call> {"arguments": "{\\"x\\": 1.0}", "id": "\\u0061", "name": "add"} </tool_call>'
     assert list(turn_entries("assistant", other, TOOLS)) == list(turn_entries("assistant", call("a"), TOOLS))
 
 
-@pytest.mark.parametrize("content", ["NaN", "1e999", '"\\ud800"', "[" * 5000 + "]" * 5000], ids=range(4))
+@pytest.mark.parametrize("content", ["NaN", "1e999", '"\\ud800"', "[" * 50_000], ids=range(4))
 def test_what_cannot_be_written_as_json_is_malformed(content):
     entries = turn_entries("tool", f'{{"id": "a", "content": {content}}}', TOOLS)
     assert [entry.problem for entry in entries] == [None, "malformed_result"]
