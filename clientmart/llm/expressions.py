@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import string
 from collections.abc import Callable
 
@@ -49,12 +50,12 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def running_totals(numbers: Column) -> Column:
-    """The prefix sums of an array, by adding it to itself at doubling distances."""
+def running_totals(numbers: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The prefix sums of an array, by adding it to itself at doubling distances. Adding 0 must change nothing."""
 
     def add_earlier(totals: Column, level: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(totals, lambda value, index: value + F.coalesce(F.get(totals, index - distance), F.lit(0)))
+        return F.transform(totals, lambda value, at: add(value, F.coalesce(F.get(totals, at - distance), F.lit(0))))
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))

@@ -4,6 +4,9 @@ A value is found by its shape and validated. It is then read as a row of numbers
 Feistel network permutes that row within those ranges (Black and Rogaway, "Ciphers with Arbitrary Finite Domains",
 CT-RSA 2002). So a pseudonym is a valid value of its kind, different values never share one, and equal values get the
 same one in every document, however they are punctuated. No table of values is built and nothing is shuffled.
+
+Shapes may overlap, as those of a year and the card after it do. So all candidates are validated first, and then those
+are chosen that together cover the most of the text.
 """
 
 from __future__ import annotations
@@ -12,28 +15,28 @@ import hashlib
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientmart.llm.expressions import fields, find_all, let, replace_all, total
+from clientmart.llm.overlaps import heaviest_disjoint, overlapping_matches, with_replacements
 
 ROUNDS = 10
 
-# A character of an address or a number is replaced by one of the same alphabet.
-_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
-_ALPHABETS = [string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED, _ACCENTED.upper()]
-
-# The years 1900 to 2099 have exactly 17 * 4297 days, so a date is two numbers and every such pair is a date.
-_FIRST_DAY = date(1900, 1, 1)
-_DAY_RANGES = [17, 4297]
+_ALPHABET_PAGE = 128
+_CYCLES_PER_CENTURY = 25
+# One more character covered outweighs the preference for a kind.
+_CHARACTER_WEIGHT = 1000
 
 # Per layout of a date: its pattern, and the replacements that turn it into year-month-day and back.
 _ISO_DATE = r"(\d{4})-(\d\d)-(\d\d)"
 _DATE_LAYOUTS = (
     (_ISO_DATE, "$1-$2-$3", "$1-$2-$3"),
     (r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1", "$3.$2.$1"),
+    (r"(1[3-9]|[23]\d)/(\d\d)/(\d{4})", "$3-$2-$1", "$3/$2/$1"),
     (r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2", "$2/$3/$1"),
 )
 
@@ -41,6 +44,9 @@ _DATE_LAYOUTS = (
 _SSN_RANGES = [898, 99, 9999]
 _UNUSED_AREA = 666
 
+# The calling codes of one or two digits, by ITU-T E.164. All others have three.
+_SHORT_CALLING_CODES = "1|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58]"
+
 # The countries whose IBANs have each length, by ISO 13616. The length tells an IBAN's end from the word after it.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -67,9 +73,22 @@ _IBAN_LAYOUTS = (
     r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
 )
 
-# A value stands between characters that are neither letters nor digits, except that a time may follow a date.
-_VALUE_START = r"(?<![\p{L}\d])"
-_VALUE_END = r"(?:(?![\p{L}\d])|(?=T\d\d)(?<=-\d\d-\d\d))"
+# Thai, Lao, Chinese and Japanese put no space between a word and a value.
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
+
+# A value doesn't touch other letters or digits, except that a time may follow a date.
+_IN_WORDS = rf"[\p{{L}}\d&&[^{_UNSPACED}]]"
+_VALUE_START = rf"(?<!{_IN_WORDS})"
+_VALUE_END = rf"(?:(?!{_IN_WORDS})|(?=T\d\d)(?<=-\d\d-\d\d))"
+
+
+def _whole_run(punctuation: str) -> str:
+    """A run of letters, digits and the punctuation, or of unspaced letters. It can't begin inside another."""
+    classes = (rf"[\p{{L}}\p{{M}}\p{{Nd}}{punctuation}&&[^{_UNSPACED}]]", rf"[\p{{L}}\p{{M}}&&[{_UNSPACED}]]")
+    return f"(?:{'|'.join(f'(?<!{each}){each}++' for each in classes)})"
+
+
+_MAILBOX, _DOMAIN_LABEL = _whole_run(r"._%+'’\-"), _whole_run(r"\-")
 
 
 def feistel(numbers: Column, ranges: Column, key: Column) -> Column:
@@ -89,24 +108,60 @@ def feistel(numbers: Column, ranges: Column, key: Column) -> Column:
                 return F.transform(state, moved)
 
             resting = F.filter(state, lambda _, place: (place + number) % 2 == 1)
-            return let(F.concat_ws(":", key, number, sizes.cast("string"), resting.cast("string")), add_noise)
+            source = F.concat_ws(":", key, number, sizes.cast("string"), resting.cast("string"))
+            return let(F.sha2(source, 256), add_noise)
 
         return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), numbers.cast("array<int>"), one_round)
 
     return let(ranges, permute)
 
 
-def _permute_characters(text: Column, key: Column) -> Column:
-    """Permute the letters and digits of a text together, each within its alphabet. Separators stay."""
-    pattern = f"[{''.join(_ALPHABETS)}]"
+def _is_capital(character: Column) -> Column:
+    return (F.lower(character) != character) & (F.upper(F.lower(character)) == character)
+
+
+def _character_class(character: Column) -> Column:
+    has_capital = (F.upper(character) != character) & (F.lower(F.upper(character)) == character)
+    return (
+        F.when(character.rlike(r"\p{Nd}"), "digit")
+        .when(character.rlike(r"\p{M}"), "mark")
+        .when(character.rlike(r"\p{L}") & ~_is_capital(character), F.when(has_capital, "small").otherwise("caseless"))
+    )
+
+
+def _ascii_alphabet(small: Column) -> Column:
+    return F.when(small.between("0", "9"), string.digits).when(small.between("a", "z"), string.ascii_lowercase)
+
+
+def _any_alphabet(small: Column) -> Column:
+    """The characters of the same class on the same page of Unicode, which as a rule are of the same script."""
+    first = F.ascii(small) - F.ascii(small) % _ALPHABET_PAGE
+    codes = F.sequence(first, first + _ALPHABET_PAGE - 1)
+    page = F.transform(codes, lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    alike = let(_character_class(small), lambda own: F.filter(page, lambda other: _character_class(other) == own))
+    return F.coalesce(_ascii_alphabet(small), F.array_join(alike, ""))
+
+
+def _permute_characters(text: Column, key: Column, alphabet_of: Callable[[Column], Column] = _ascii_alphabet) -> Column:
+    """Permute the letters and digits of a text together, each within its alphabet. Case and separators stay."""
+    pattern = r"[\p{L}\p{M}\p{Nd}]"
 
     def locate(character: Column) -> Column:
-        alphabet = F.filter(F.lit(_ALPHABETS), lambda each: each.contains(character))[0]
-        return let(alphabet, lambda own: fields(alphabet=own, size=F.length(own), at=F.position(character, own) - 1))
+        def within_alphabet(small: Column) -> Column:
+            def described(own: Column) -> Column:
+                at = F.position(small, own) - 1
+                return fields(alphabet=own, size=F.length(own), at=at, is_capital=small != character)
+
+            return let(alphabet_of(small), described)
+
+        return let(F.when(_is_capital(character), F.lower(character)).otherwise(character), within_alphabet)
+
+    def spelled(old: Column, at: Column) -> Column:
+        small = F.substring(old.alphabet, at + 1, 1)
+        return F.when(old.is_capital, F.upper(small)).otherwise(small)
 
     def permuted(located: Column) -> Column:
-        numbers = feistel(located.at, located.size, key)
-        return F.zip_with(located.alphabet, numbers, lambda alphabet, at: F.substring(alphabet, at + 1, 1))
+        return F.zip_with(located, feistel(located.at, located.size, key), spelled)
 
     return replace_all(text, pattern, let(F.transform(find_all(text, pattern), locate), permuted))
 
@@ -114,7 +169,7 @@ def _permute_characters(text: Column, key: Column) -> Column:
 def _email(value: Column, key: Column) -> Column:
     """The mailbox changes and the domain stays."""
     domain = F.substring_index(value, "@", -1)
-    mailbox = _permute_characters(F.substring_index(value, "@", 1), F.concat(key, F.lower(domain)))
+    mailbox = _permute_characters(F.substring_index(value, "@", 1), F.concat(key, F.lower(domain)), _any_alphabet)
     return F.concat(mailbox, F.lit("@"), domain)
 
 
@@ -183,32 +238,66 @@ def _ip_address(value: Column, key: Column) -> Column:
     return F.when(is_valid, F.array_join(permuted, "."))
 
 
-def _date(value: Column, key: Column) -> Column:
-    iso = F.coalesce(
-        *(F.when(value.rlike(layout), F.regexp_replace(value, layout, to_iso)) for layout, to_iso, _ in _DATE_LAYOUTS)
-    )
-    outer, inner = _DAY_RANGES
+def _classes_of_days() -> list[str]:
+    """The days of a four-year cycle, each as ``year-month-day;``, in the classes within which they are permuted.
 
-    def written(new: Column) -> Column:
-        text = F.date_add(F.lit(_FIRST_DAY), new[0] * inner + new[1]).cast("string")
+    A day above 12 stays so, and thus readable in either order. Where day and month could be swapped, the two readings
+    have the same place in two classes, so that the pseudonym is right whichever was meant.
+    """
+    cycle = [date(2000, 1, 1) + timedelta(days) for days in range(4 * 365 + 1)]
+    rising = [day for day in cycle if day.month < day.day <= 12]
+    swapped = [day.replace(month=day.day, day=day.month) for day in rising]
+    classes = [day for day in cycle if day.day > 12], rising, swapped, [day for day in cycle if day.month == day.day]
+    return ["".join(f"{day.year % 4}-{day:%m-%d};" for day in days) for days in classes]
+
+
+def _other_day(iso: Column, key: Column) -> Column:
+    """Permute a date within its century, as the number of its four-year cycle and its place in its class."""
+    century, year, width = F.substring(iso, 1, 2), F.substring(iso, 3, 2).cast("int"), len("0-01-31;")
+    own = F.concat((year % 4).cast("string"), F.substring(iso, 5, 6))
+
+    def within(days: Column) -> Column:
+        def written(numbers: Column) -> Column:
+            day = F.substring(days, numbers[1] * width + 1, width - 1)
+            new_year = numbers[0] * 4 + F.substring(day, 1, 1).cast("int")
+            return F.format_string("%s%02d%s", century, new_year, F.substring(day, 2, 6))
+
+        def step(numbers: Column, attempt: Column) -> Column:
+            # Most centuries lack their first 29 February. The one date that would land there goes on.
+            is_due = (attempt == 1) | written(numbers).try_cast("date").isNull()
+            ranges = F.array(F.lit(_CYCLES_PER_CENTURY), F.length(days) / width).cast("array<int>")
+            return F.when(is_due, feistel(numbers, ranges, F.concat(key, century))).otherwise(numbers)
+
+        numbers = F.array(year / 4, F.position(own, days) / width).cast("array<int>")
+        return F.aggregate(F.lit([1, 2]), numbers, step, written)
+
+    return let(F.filter(F.lit(_classes_of_days()), lambda days: days.contains(own))[0], within)
+
+
+def _date(value: Column, key: Column) -> Column:
+    def as_before(iso: Column) -> Column:
         return F.coalesce(
-            *(F.when(value.rlike(layout), F.regexp_replace(text, _ISO_DATE, back)) for layout, _, back in _DATE_LAYOUTS)
+            *(F.when(value.rlike(layout), F.regexp_replace(iso, _ISO_DATE, back)) for layout, _, back in _DATE_LAYOUTS)
         )
 
-    def permuted(day: Column) -> Column:
-        numbers = F.array(F.floor(day / inner), day % inner)
-        return F.when(day.between(0, outer * inner - 1), let(feistel(numbers, F.lit(_DAY_RANGES), key), written))
+    def permuted(iso: Column) -> Column:
+        return F.when(iso.try_cast("date").isNotNull(), let(_other_day(iso, key), as_before))
 
-    return let(F.datediff(iso.try_cast("date"), F.lit(_FIRST_DAY)), permuted)
+    readings = (F.when(value.rlike(layout), F.regexp_replace(value, layout, iso)) for layout, iso, _ in _DATE_LAYOUTS)
+    return let(F.coalesce(*readings), permuted)
 
 
 def _phone(value: Column, key: Column) -> Column:
-    """A country code that is set apart stays; of any other, the first digit does."""
-    country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?!\d)|\d)", 0)
+    """The country code stays, and so does a trunk prefix in brackets after it."""
+    country = F.regexp_extract(value, rf"^\+(?:{_SHORT_CALLING_CODES}|(?:\D*\d){{3}})(?:[ .-]?\(0\))?", 0)
     national = _permute_characters(F.substr(value, F.length(country) + 1), key)
     return F.when(F.regexp_count(value, F.lit(r"\d")).between(8, 15), F.concat(country, national))
 
 
+def _first_words(text: Column, count: Column) -> Column:
+    return F.call_function("substring_index", text, F.lit(" "), count)
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal value. ``pseudonym(value, key)`` is null for a match of ``pattern`` that isn't valid."""
@@ -217,10 +306,31 @@ class Kind:
     pattern: str
     pseudonym: Callable[[Column, Column], Column]
 
+    def candidates(self, text: Column, secret: str, preference: int) -> Column:
+        """The valid values of this kind as spans. A match may run on into its neighbour, so its heads count too."""
+        key = F.lit(hashlib.sha256(f"{self.name}:{secret}".encode()).hexdigest())
+
+        def judged(start: Column, value: Column) -> Column:
+            return fields(
+                start=start,
+                end=start + F.octet_length(value),
+                weight=F.length(F.replace(value, F.lit(" "))).cast("long") * _CHARACTER_WEIGHT + preference,
+                kind=F.lit(self.name),
+                old=value,
+                new=F.when(value.rlike(f"^(?:{self.pattern})$"), self.pseudonym(value, key)),
+            )
+
+        def heads(found: Column) -> Column:
+            values = F.transform(F.split(found.match, " "), lambda _, last: _first_words(found.match, last + 1))
+            return F.transform(values, partial(judged, found.start))
 
-# Where two kinds match at one place, the earlier one counts. A value that it finds invalid is offered to the next.
+        matches = overlapping_matches(text, self.pattern, _VALUE_START, _VALUE_END)
+        return F.filter(F.flatten(F.transform(matches, heads)), lambda span: span.new.isNotNull())
+
+
+# Of two valid values that overlap and are equally long, that of the earlier kind counts.
 KINDS = (
-    Kind("email", r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@[\p{L}\d-]{1,63}+(?:\.[\p{L}\d-]{1,63}+){1,8}", _email),
+    Kind("email", rf"{_MAILBOX}@{_DOMAIN_LABEL}(?:\.{_DOMAIN_LABEL})++", _email),
     Kind("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_IBAN_LAYOUTS)})", _iban),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
@@ -243,34 +353,27 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) ->
 
     One row per input row: ``doc_id``, the new ``text``, which has the old one's length, ``n_replaced`` and
     ``n_<kind>`` for each kind. Look-alikes that fail validation (a wrong check digit, 30 February, an address with
-    300 in it) stay as they are, and so do dates outside 1900 to 2099 and letters beyond Latin-1. A null text stays
-    null and an empty one empty, with counts of 0, and a long one is searched to its end. Ids and further columns play
-    no part, so repeated rows get equal results. An empty table gives an empty table.
+    300 in it) stay as they are. A value that happens to be its own pseudonym is not counted. A date with slashes may
+    have its day or its month first.
+
+    A null text stays null and an empty one empty, with counts of 0, and a long one is searched to its end. Ids and
+    further columns play no part, so repeated rows get equal results. An empty table gives an empty table.
 
     A key derived from the secret is part of the query plan, so plans and event logs need the secret's protection.
     """
     if not secret:
         raise ValueError("pseudonyms without a secret could be reversed by anyone")
     text = F.col("text")
-    pattern = f"{_VALUE_START}(?:{'|'.join(f'(?:{kind.pattern})' for kind in kinds)}){_VALUE_END}"
-
-    def replacement(value: Column) -> Column:
-        def of_kind(kind: Kind) -> Column:
-            key = F.lit(hashlib.sha256(f"{kind.name}:{secret}".encode()).hexdigest())
-            pseudonym = F.when(value.rlike(f"^(?:{kind.pattern})$"), kind.pseudonym(value, key))
-            return let(pseudonym, lambda new: F.when(new.isNotNull(), fields(kind=F.lit(kind.name), new=new)))
-
-        return F.coalesce(*map(of_kind, kinds), fields(kind=F.lit(None).cast("string"), new=value))
+    candidates = F.concat(*(kind.candidates(text, secret, len(kinds) - rank) for rank, kind in enumerate(kinds)))
+    changed = F.filter(heaviest_disjoint(candidates), lambda span: span.new != span.old)
 
-    def count(condition: Callable[[Column], Column]) -> Column:
-        return F.size(F.filter("found", lambda each: condition(each.kind))).cast("long")
+    def count(kind: Kind) -> Column:
+        return F.size(F.filter("found", lambda span: span.kind == kind.name)).cast("long")
 
-    values = F.when(text.rlike(r"[\d@]"), find_all(text, pattern)).otherwise(F.array())
-    found = docs.select("doc_id", "text", F.transform(values, replacement).alias("found"))
-    replaced = replace_all(text, pattern, F.col("found.new"))
-    return found.select(
+    readable = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return readable.withColumn("found", F.when(text.rlike(r"[\d@]"), changed).otherwise(F.array())).select(
         "doc_id",
-        F.when(F.size("found") > 0, replaced).otherwise(text).alias("text"),
-        count(F.isnotnull).alias("n_replaced"),
-        *(count(F.lit(kind.name).eqNullSafe).alias(f"n_{kind.name}") for kind in kinds),
+        F.when(F.size("found") > 0, with_replacements(text, F.col("found"))).otherwise(text).alias("text"),
+        F.size("found").cast("long").alias("n_replaced"),
+        *(count(kind).alias(f"n_{kind.name}") for kind in kinds),
     )

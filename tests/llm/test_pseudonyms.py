@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import ipaddress
+import random
 import re
-from datetime import date
+import string
+from datetime import date, timedelta
+from functools import cache
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from clientmart.llm import queries
-from clientmart.llm.pseudonyms import ACCOUNT_NUMBER, KINDS, feistel, pseudonymize
+from clientmart.llm.pseudonyms import ACCOUNT_NUMBER, KINDS, ROUNDS, feistel, pseudonymize
 from tests.llm.support import frame, runs_python, stored_rows, with_clashing_columns
 
 VALID = {
@@ -23,17 +28,31 @@ VALID = {
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+12025550143"],
 }
 LOOK_ALIKES = (
-    "4111111111111112 DE88370400440532013000 666-12-3456 1.2.3.300 01.2.3.4 1.2.3.4.5 2023-02-30 1850-01-01 "
+    "4111111111111112 DE88370400440532013000 666-12-3456 1.2.3.300 01.2.3.4 1.2.3.4.5 2023-02-30 1900-02-29 "
     "x4111111111111111 version 4.0 @home"
 )
 
 NEIGHBOURS = ["BE68 5390 0754 7034", "BE68 5390 0754 7034 BIC", "BE68 5390 0754 7034 2000-02-29T10:30:00Z"]
 
+# Each value with other spellings of it, and with texts in which it has awkward company.
+SPELLINGS = {
+    "4111 1111 1111 1111": ["paid in 2024 4111 1111 1111 1111 thanks", "卡号4111111111111111。"],
+    "+44 20 7946 0958": ["+442079460958", "+4420-7946-0958"],
+    "+49 30 901820": ["+49 30 901820 1980-12-25"],
+    "1980-12-25": ["+49 30 901820 1980-12-25"],
+    "1850-01-31": ["born 1850-01-31."],
+    "иван.петров@example.com": ["ИВАН.ПЕТРОВ@example.com"],
+    "Łukasz@example.com": ["请联系łukasz@example.com谢谢"],
+}
+MAILBOXES = ["иван.петров", "o'brien", "Łukasz", "Σοφία", "张三丰", "محمد", "प्रिया", "𠀀𠀁𠀂", "long" * 50]
+
 
 @pytest.fixture(scope="module")
 def results(spark):
     texts = [value for values in VALID.values() for value in values] + NEIGHBOURS
     texts += [LOOK_ALIKES, None, "", "😀 call 202-555-0143, or (202) 555-0143.", "pad 10.0.0.1 " * 2000]
+    texts += [text for value, others in SPELLINGS.items() for text in (value, *others)] + ["+44 (0)20 7946 0958"]
+    texts += [f"{mailbox}@example.com" for mailbox in [*MAILBOXES, "_", *string.digits]]
     rows = pseudonymize(with_clashing_columns(frame(spark, enumerate(texts))), "test").collect()
     return {texts[row.doc_id]: row for row in rows}
 
@@ -80,6 +99,135 @@ def test_what_follows_a_value_does_not_hide_it(results):
     assert (before_word, before_time) == (f"{iban} BIC", f"{iban} {results['2000-02-29'].text}T10:30:00Z")
 
 
+@pytest.mark.parametrize("value", SPELLINGS)
+def test_a_value_keeps_its_pseudonym_in_any_spelling_and_company(results, value):
+    def bare(text):
+        return re.sub(r"\W", "", results[text].text.lower())
+
+    assert results[value].text != value
+    assert all(bare(value) in bare(other) for other in SPELLINGS[value])
+
+
+def test_a_trunk_prefix_stays_and_changes_nothing(results):
+    assert results["+44 (0)20 7946 0958"].text == results["+44 20 7946 0958"].text.replace("+44 ", "+44 (0)")
+
+
+@pytest.mark.parametrize("mailbox", MAILBOXES)
+def test_mailboxes_of_any_script_and_length_are_replaced(results, mailbox):
+    row = results[f"{mailbox}@example.com"]
+    new = row.text.removesuffix("@example.com")
+    assert row.n_email == 1 and list(map(str.isupper, new)) == list(map(str.isupper, mailbox))
+    assert [ord(each) // 128 for each in new.lower()] == [ord(each) // 128 for each in mailbox.lower()]
+    assert new[:2] != mailbox[:2] and sum(a == b for a, b in zip(new, mailbox, strict=True)) < len(mailbox) / 2
+
+
+def test_only_values_that_changed_are_counted(results):
+    for address in (f"{mailbox}@example.com" for mailbox in ["_", *string.digits]):
+        assert results[address].n_replaced == (results[address].text != address)
+
+
+def test_dates_are_permuted_within_their_century_whichever_way_slashes_are_read(spark):
+    days = [date(1900, 1, 1) + timedelta(number) for number in range(36_524)]
+    layouts, some = ["%m/%d/%Y", "%d/%m/%Y"], days[::41]
+    texts = [" ".join(map(str, days[at::8])) for at in range(8)]
+    texts += [" ".join(day.strftime(layout) for day in some) for layout in layouts]
+    new = {}
+    for row in pseudonymize(frame(spark, enumerate(texts)).repartition(8), "test").collect():
+        new |= zip(texts[row.doc_id].split(), row.text.split(), strict=True)
+    assert {new[str(day)] for day in days} == set(map(str, days))
+    for layout in layouts:
+        assert all(new[day.strftime(layout)] == date.fromisoformat(new[str(day)]).strftime(layout) for day in some)
+
+
+def plain_feistel(numbers, sizes, kind, tweak=""):
+    def digest(*parts):
+        return hashlib.sha256(":".join(map(str, parts)).encode()).hexdigest()
+
+    numbers = list(numbers)
+    for number in range(1, ROUNDS + 1):
+        seed = digest(digest(kind, "test") + tweak, number, sizes, numbers[1 - number % 2 :: 2])
+        for place in range(number % 2, len(numbers), 2):
+            numbers[place] = (numbers[place] + int(digest(seed, place)[:15], 16)) % sizes[place]
+    return numbers
+
+
+def plain_characters(text, kind, tweak=""):
+    characters = re.findall("[a-z0-9]", text)
+    alphabets = [string.digits if each.isdigit() else string.ascii_lowercase for each in characters]
+    places = plain_feistel(map(str.index, alphabets, characters), list(map(len, alphabets)), kind, tweak)
+    new = (alphabet[place] for alphabet, place in zip(alphabets, places, strict=True))
+    return re.sub("[a-z0-9]", lambda _: next(new), text)
+
+
+def with_check_digit(body):
+    digits = re.sub(r"\D", "", body)[::-1]
+    return body + str(-sum(sum(divmod(int(digit) * (2 - at % 2), 10)) for at, digit in enumerate(digits)) % 10)
+
+
+def plain_pseudonym(value):
+    """The kind and pseudonym of those sorts of value that the random texts can hold."""
+    if re.fullmatch(r"[a-z']+@example\.com", value):
+        return "email", plain_characters(value.partition("@")[0], "email", "example.com") + "@example.com"
+    if re.fullmatch(r"[2-6]\d{3}([ -]\d{4}){3}", value) and with_check_digit(value[:-1]) == value:
+        return "card", with_check_digit(value[0] + plain_characters(value[1:-1], "card"))
+    if re.fullmatch(r"\d(\.\d){3}", value):
+        return "ip_address", plain_characters(value, "ip_address")
+    if re.fullmatch(r"19\d\d-(\d\d)-\1", value):
+        year, month = int(value[2:4]), int(value[5:7])
+        cycle, place = plain_feistel([year // 4, year % 4 * 12 + month - 1], [25, 48], "date", "19")
+        return "date", str(date(1900 + cycle * 4 + place // 12, place % 12 + 1, place % 12 + 1))
+    if re.fullmatch(r"\+49([ .-]?\d){6,13}", value):
+        return "phone", "+49" + plain_characters(value[3:], "phone")
+    return None
+
+
+def plain_results(text):
+    """Every text that results from a heaviest choice among all valid stretches."""
+    preference = {kind.name: len(KINDS) - rank for rank, kind in enumerate(KINDS)}
+    valid = [
+        (start, end, *found)
+        for start, end in combinations(range(len(text) + 1), 2)
+        if not text[:start][-1:].isalnum() and not text[end:][:1].isalnum()
+        if (found := plain_pseudonym(text[start:end]))
+    ]
+
+    @cache
+    def from_place(place):
+        outcomes = {(0, text[place:])}
+        for start, end, kind, new in valid:
+            weight = 1000 * len(new.replace(" ", "")) + preference[kind]
+            if start >= place:
+                outcomes |= {(weight + more, text[place:start] + new + rest) for more, rest in from_place(end)}
+        return {outcome for outcome in outcomes if outcome[0] == max(outcomes)[0]}
+
+    return {result for _, result in from_place(0)}
+
+
+def test_adjacent_values_equal_a_plain_finder_and_network(spark):
+    chance = random.Random(2)
+
+    def group():
+        return str(chance.randint(2000, 6999))
+
+    def any_value():
+        month = chance.randint(1, 12)
+        return chance.choice(
+            [
+                group(),
+                with_check_digit(" ".join(group() for _ in range(4))[:-1]),
+                f"+49 30 {group()}",
+                f"19{chance.randint(10, 99)}-{month:02d}-{month:02d}",
+                ".".join(chance.choices(string.digits, k=4)),
+                f"o'{''.join(chance.choices('abc', k=4))}@example.com",
+                "é😀",
+            ]
+        )
+
+    texts = [" ".join(any_value() for _ in range(6)) for _ in range(200)]
+    for row in pseudonymize(frame(spark, enumerate(texts)), "test").collect():
+        assert row.text in plain_results(texts[row.doc_id])
+
+
 def test_account_numbers_are_permuted_apart_from_cards(spark):
     def checksum(number):
         return sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(number[::-1])) % 10
