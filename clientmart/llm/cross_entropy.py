@@ -3,50 +3,52 @@
 The method is from Moore and Lewis, "Intelligent Selection of Language Model Training Data" (ACL 2010). Both models
 are word bigram models with one vocabulary and the same smoothing, counted over every token.
 
-The vocabulary and the bigrams grow with the corpus and are never gathered in one place. Documents are cut into blocks
-of a bounded size. Each block counts its distinct words and bigrams, and Spark sums these counts and hands the totals
-back. However common a word or a bigram is, a block mentions it once.
+The vocabulary and the bigrams grow with the corpus and are never gathered in one place. Each block of documents
+(``token_blocks``) counts its distinct words, and later its bigrams. Spark sums these counts, and joins back the totals
+of those that several blocks hold; for the others a block's own count is the total.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientmart.llm.batches import Columns, arrow_schema, offsets_of, slices
-from clientmart.runtime import materialize
-
-# Texts are lower-cased, so no word can be spelled like this token.
-END = "END"
+from clientmart.llm.batches import Columns, offsets_of
+from clientmart.llm.token_blocks import BLOCK_COLUMNS, SIDES, Block, apply_totals, count_rows, cut_into_blocks
+from clientmart.operators.frames import union_all
+from clientmart.runtime import scratch_folder, session_with
 
 _MIN_WORD_COUNT = 2
-_UNKNOWN_ID = -1
-_SIDES = ("target", "corpus")
-_SLICE_BYTES = 8_000_000
-_BLOCKS = "block long, doc_id long, in_target boolean, tokens binary, place int, word string, target long, corpus long"
-_BIGRAMS = "block long, place int, first long, second long, target long, corpus long"
 _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy double, score double"
 
+# Parquet's reader takes rows by the thousand, so the size of a file has to bound how many blocks it holds at once.
+_BLOCKS_PER_FILE = 16
+
+# Every step is stored, so its shuffle files can go at once. A join hashes its totals where they measure small enough.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 @dataclass(frozen=True)
 class BigramModels:
     """The settings that both models share.
 
-    ``prior`` is the weight, in tokens, of the next simpler model in each estimate. ``block_tokens`` sizes the units of
-    work and has no effect on the result.
+    Attributes:
+        prior: The weight, in tokens, of the next simpler model in each estimate.
+        block_tokens: The size of a unit of work. Like the next one, it has no effect on the result.
+        shares: Bigrams are summed in this many parts, one after another. More of them need less disk at a time.
     """
 
     prior: float = 1000.0
-    block_tokens: int = 600_000
+    block_tokens: int = 2_000_000
+    shares: int = 3
 
 
 @dataclass(frozen=True)
@@ -58,124 +60,89 @@ class _Census:
     n_unknown: tuple[int, int]
 
 
-def _tokens(texts: pa.Array) -> pa.ListArray:
-    """The lower-cased words of each text followed by ``END``; null for a text without words."""
-    trimmed = pc.utf8_trim_whitespace(pc.utf8_lower(texts))
-    worded = pc.if_else(pc.equal(trimmed, ""), None, trimmed)
-    return pc.utf8_split_whitespace(pc.binary_join_element_wise(worded, END, " "))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Integers in a fraction of the space of an array column: their bytes are grouped by place and compressed."""
-    return zstandard.compress(np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<i4")
-
-
-def _counts(numbers: np.ndarray, in_target: np.ndarray, size: int) -> np.ndarray:
-    """Two rows: how often each number below ``size`` occurs in target documents, and in all documents."""
-    return np.stack([np.bincount(side, minlength=size) for side in (numbers[in_target], numbers)])
+class _Step:
+    """Rows in a scratch folder of their own, so that they can be freed as soon as the next step is stored."""
 
+    def __init__(self, rows: DataFrame, read_by: SparkSession | None = None, rows_per_file: int = 0):
+        self._folder = scratch_folder(rows.sparkSession)
+        path = f"{self._folder.path}/rows"
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        self.rows = (read_by or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
-def _cut_into_blocks(rows: DataFrame, block_tokens: int) -> DataFrame:
-    """Per block, a row for each distinct word and one for each document, whose ``tokens`` are its words' places."""
-    schema = arrow_schema(_BLOCKS)
+    def free(self) -> None:
+        """Remove the rows."""
+        self._folder.remove()
 
-    def padded(block: int, size: int, columns: Columns) -> pa.RecordBatch:
-        nulls = {field.name: pa.nulls(size, field.type) for field in schema}
-        return pa.RecordBatch.from_pydict({**nulls, **columns, "block": np.full(size, block)}, schema)
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenized = (part.append_column("tokens", _tokens(part["text"])) for part in slices(batches, size=_SLICE_BYTES))
-        for block, docs in enumerate(slices(tokenized, "tokens", block_tokens), TaskContext.get().partitionId() << 32):
-            encoded, lengths = docs["tokens"].flatten().dictionary_encode(), docs["tokens"].value_lengths().fill_null(0)
-            words, places = encoded.dictionary, encoded.indices.to_numpy()
-            packed = [_pack(places[start:end]) for start, end in pairwise(offsets_of(lengths.to_numpy()))]
-            yield padded(block, len(docs), {"doc_id": docs["doc_id"], "in_target": docs["in_target"], "tokens": packed})
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("gram").agg(*(F.sum(side).alias(side) for side in SIDES), F.count("*").alias("blocks"))
 
-            in_target = np.repeat(docs["in_target"].to_numpy(zero_copy_only=False), lengths.to_numpy())
-            counts = dict(zip(_SIDES, _counts(places, in_target, len(words)), strict=True))
-            yield padded(block, len(words), {"place": np.arange(len(words)), "word": words, **counts})
 
-    return rows.mapInArrow(cut, _BLOCKS)
+def _handed_back(counts: DataFrame, totals: _Step) -> _Step:
+    """For each ``block``, the totals at those places whose gram other blocks hold too."""
+    shared = totals.rows.where("blocks > 1")
+    answers = _Step(counts.select("block", "place", "gram").join(shared, "gram").select("block", "place", *SIDES))
+    totals.free()
+    return answers
 
 
-def _with_vocabulary(blocks: DataFrame) -> tuple[DataFrame, _Census]:
-    """Give each block's words their ``id`` and corpus-wide counts. Words that occur only once lose their row."""
-    word_rows = blocks.where(F.col("word").isNotNull())
-    summed = word_rows.groupBy("word").agg(*(F.sum(side).alias(side) for side in _SIDES))
-    words = materialize(summed.withColumn("id", F.monotonically_increasing_id()))
-
-    known = F.col("corpus") >= _MIN_WORD_COUNT
-    unknown_sums = (F.sum(F.when(~known, F.col(side))) for side in _SIDES)
-    n_known, *sums = (n or 0 for n in words.agg(F.count_if(known), *map(F.sum, _SIDES), *unknown_sums).first())
+def _with_vocabulary(blocks: _Step) -> tuple[_Step, _Census]:
+    """Store the blocks anew, with the corpus-wide counts of their words and without those that occur only once."""
+    counts = count_rows(blocks.rows, Block.word_rows)
+    words, known = _Step(_totals(counts)), F.col("corpus") >= _MIN_WORD_COUNT
+    unknown_sums = (F.sum(F.when(~known, F.col(side))) for side in SIDES)
+    n_known, *sums = (n or 0 for n in words.rows.agg(F.count_if(known), *map(F.sum, SIDES), *unknown_sums).first())
     n_tokens, n_unknown = tuple(sums[:2]), tuple(sums[2:])
 
-    docs = blocks.where(F.col("tokens").isNotNull()).select("block", "doc_id", "in_target", "tokens")
-    entries = word_rows.select("block", "place", "word").join(words.where(known), "word").drop("word")
-    return docs.unionByName(entries, allowMissingColumns=True), _Census(n_known + any(n_unknown), n_tokens, n_unknown)
+    def resolve(block: Block, places: np.ndarray, totals: np.ndarray) -> Columns:
+        word_counts = block.word_counts.copy()
+        word_counts[:, places] = totals
+        return block.with_vocabulary(word_counts, word_counts[-1] >= _MIN_WORD_COUNT, n_unknown).as_row()
 
+    answers = _handed_back(counts, words)
+    resolved = _Step(apply_totals(blocks.rows, answers.rows, resolve, BLOCK_COLUMNS), rows_per_file=_BLOCKS_PER_FILE)
+    for step in (blocks, answers):
+        step.free()
+    return resolved, _Census(n_known + any(n_unknown), n_tokens, n_unknown)
 
-def _shared_bigrams(counts: DataFrame) -> DataFrame:
-    """The corpus-wide counts of each block's bigrams, except of those that no other block holds."""
-    # A window shuffles the counts once, where a sum and a join would do so twice. The hash only speeds up its sort.
-    bigram = Window.partitionBy(F.xxhash64("first", "second"), "first", "second")
-    totals = (F.sum(side).over(bigram).alias(side) for side in _SIDES)
-    summed = counts.repartition("first", "second").select("block", "place", F.col("corpus").alias("own"), *totals)
-    return summed.where(F.col("corpus") > F.col("own")).select(F.col("block").alias("holder"), "place", *_SIDES)
 
+def _bigram_totals(blocks: DataFrame, share: int, shares: int) -> _Step:
+    counts = count_rows(blocks, partial(Block.bigram_rows, share=share, shares=shares))
+    return _handed_back(counts, _Step(_totals(counts).where("blocks > 1")))
 
-class _Block:
-    """The tokens of some documents laid end to end, and their distinct bigrams, which don't depend on row order.
 
-    A token is an index into ``word_ids`` and ``word_counts``, whose first entry stands for all unknown words.
-    """
+def _score_block(block: Block, places: np.ndarray, totals: np.ndarray, census: _Census, prior: float) -> Columns:
+    """The bits that each token costs under the target and the background model, its own document left out of both."""
+    bigram_at, bigram_counts = block.bigrams()
+    bigram_counts[:, bigram_at[places]] = totals
+    owners = np.repeat(np.arange(len(block.lengths)), block.lengths)
 
-    def __init__(self, members: pa.Table, census: _Census):
-        self.docs = members.filter(members["tokens"].is_valid())
-        words = members.select(["place", "id", *_SIDES]).drop_null().sort_by("place")
-        self.word_ids = np.append(_UNKNOWN_ID, words["id"].to_numpy())
-        self.word_counts = np.column_stack([census.n_unknown, [words[side].to_numpy() for side in _SIDES]])
-
-        by_document = [_unpack(tokens) for tokens in self.docs["tokens"].to_pylist()]
-        self.lengths = np.array([len(tokens) for tokens in by_document])
-        found = pc.index_in(np.concatenate(by_document), words["place"].combine_chunks())
-        self.tokens = found.fill_null(-1).to_numpy().astype(np.int64) + 1
-        self.owners = np.repeat(np.arange(len(self.docs)), self.lengths)
-        self.in_target = self.docs["in_target"].to_numpy()[self.owners]
-
-        # A document's first word follows its own END.
-        offsets = offsets_of(self.lengths[self.lengths > 0])
-        self.previous = np.arange(len(self.tokens)) - 1
-        self.previous[offsets[:-1]] = offsets[1:] - 1
-
-        pairs = self.tokens[self.previous] * len(self.word_ids) + self.tokens
-        self.bigrams, self.bigram_at = np.unique(pairs, return_inverse=True)
-
-    def bigram_counts(self) -> np.ndarray:
-        """Two rows: how often each bigram occurs in the block's target documents, and in all of its documents."""
-        return _counts(self.bigram_at, self.in_target, len(self.bigrams))
-
-    def own_counts(self, numbers: np.ndarray) -> np.ndarray:
-        """For a number per token, how often it occurs in the token's document."""
-        _, index, counts = np.unique(self.owners << 32 | numbers, return_inverse=True, return_counts=True)
+    def in_own_document(numbers: np.ndarray) -> np.ndarray:
+        _, index, counts = np.unique(owners << 32 | numbers, return_inverse=True, return_counts=True)
         return counts[index]
 
-
-def _token_losses(block: _Block, census: _Census, bigram_counts: np.ndarray, prior: float) -> list[np.ndarray]:
-    """The bits that each token costs under the target and the background model, its own document left out of both."""
-    own_words, own_bigrams = block.own_counts(block.tokens), block.own_counts(block.bigram_at)
-
     def losses(words: np.ndarray, bigrams: np.ndarray, n_tokens: int, is_member: np.ndarray | bool) -> np.ndarray:
         seen = words[block.tokens] - own_words * is_member
-        size = n_tokens - block.lengths[block.owners] * is_member
+        size = n_tokens - block.lengths[owners] * is_member
         alone = (seen + prior / max(1, census.n_words)) / (size + prior)
-        together = bigrams[block.bigram_at] - own_bigrams * is_member
+        together = bigrams[bigram_at] - own_bigrams * is_member
         return -np.log2((together + prior * alone) / (seen[block.previous] + prior))
 
-    return list(map(losses, block.word_counts, bigram_counts, census.n_tokens, (block.in_target, True)))
+    def mean(bits: np.ndarray) -> pa.Array:
+        sums = np.bincount(owners, bits, len(block.lengths))
+        return pa.array(sums / np.maximum(block.lengths, 1), mask=block.lengths == 0)
+
+    own_words, own_bigrams = in_own_document(block.tokens), in_own_document(bigram_at)
+    target, background = map(losses, block.word_counts, bigram_counts, census.n_tokens, (block.token_in_target, True))
+    differences = target - background
+    return {
+        "doc_id": block.doc_ids,
+        "n_tokens": block.lengths,
+        "target_entropy": mean(target),
+        "background_entropy": mean(background),
+        "score": mean(differences),
+        "token_differences": pa.ListArray.from_arrays(offsets_of(block.lengths), differences.astype(np.float32)),
+    }
 
 
 def score_cross_entropy(
@@ -189,46 +156,21 @@ def score_cross_entropy(
     counts are left out when it is scored, so that being part of the target is no advantage.
 
     The vocabulary is every word that occurs at least twice, however large the corpus. Words that occur once are
-    counted and scored as one unknown token.
+    counted and scored as one unknown token. Every bigram is counted.
 
-    A text without words has no tokens and null scores. A null ``in_target`` is false, and without any target the
-    target model is uniform. Ids play no part, and repeated rows count as often as they occur.
+    A text without words has no tokens and null scores, and one of any length is scored whole. A null ``in_target`` is
+    false, and without any target the target model is uniform. Ids and further columns play no part, repeated rows
+    count as often as they occur, and an empty table gives an empty table.
     """
-    flag = F.coalesce(in_target, F.lit(False))
+    spark, flag = docs.sparkSession, F.coalesce(in_target, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long"), "text", flag.alias("in_target"))
-
-    # Written once, so that a document stays in its block when a task is run again.
-    blocks, census = _with_vocabulary(materialize(_cut_into_blocks(rows, models.block_tokens)))
-
-    score_columns = _SCORES + (", token_differences array<float>" if per_token else "")
-    score_schema, bigram_schema = arrow_schema(score_columns), arrow_schema(_BIGRAMS)
-
-    def count_bigrams(members: pa.Table) -> pa.Table:
-        block = _Block(members, census)
-        size, ids = len(block.bigrams), (block.word_ids[at] for at in np.divmod(block.bigrams, len(block.word_ids)))
-        columns = [np.full(size, members["block"][0].as_py()), np.arange(size), *ids, *block.bigram_counts()]
-        return pa.table(columns, schema=bigram_schema)
-
-    def score(members: pa.Table, shared: pa.Table) -> pa.Table:
-        block = _Block(members, census)
-        bigram_counts = block.bigram_counts()
-        bigram_counts[:, shared["place"].to_numpy()] = [shared[side].to_numpy() for side in _SIDES]
-        target, background = _token_losses(block, census, bigram_counts, models.prior)
-
-        def mean(losses: np.ndarray) -> pa.Array:
-            sums = np.bincount(block.owners, losses, len(block.docs))
-            return pa.array(sums / np.maximum(block.lengths, 1), mask=block.lengths == 0)
-
-        differences = target - background
-        columns = {
-            "doc_id": block.docs["doc_id"],
-            "n_tokens": block.lengths,
-            "target_entropy": mean(target),
-            "background_entropy": mean(background),
-            "score": mean(differences),
-            "token_differences": pa.ListArray.from_arrays(offsets_of(block.lengths), differences.astype(np.float32)),
-        }
-        return pa.Table.from_pydict(columns, score_schema)
-
-    shared = _shared_bigrams(blocks.groupBy("block").applyInArrow(count_bigrams, _BIGRAMS))
-    return blocks.groupBy("block").cogroup(shared.groupBy("holder")).applyInArrow(score, score_columns)
+    cut = _Step(cut_into_blocks(rows, models.block_tokens), session_with(spark, _STEP_SETTINGS), _BLOCKS_PER_FILE)
+    blocks, census = _with_vocabulary(cut)
+    totals = [_bigram_totals(blocks.rows, share, models.shares) for share in range(models.shares)]
+
+    score = partial(_score_block, census=census, prior=models.prior)
+    columns = _SCORES + (", token_differences array<float>" if per_token else "")
+    scores = _Step(apply_totals(blocks.rows, union_all(step.rows for step in totals), score, columns), spark)
+    for step in (blocks, *totals):
+        step.free()
+    return scores.rows

@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from statistics import fmean, mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from clientmart.llm import queries
+from clientmart.llm import cross_entropy, queries
 from clientmart.llm.cross_entropy import BigramModels, score_cross_entropy
 from tests.llm.support import frame, stored_rows, with_clashing_columns
 
@@ -59,13 +60,29 @@ def test_a_word_that_occurs_twice_is_known_among_millions_of_tokens(spark):
     assert [scores[doc[0]] for doc in docs] == pytest.approx(list(map(fmean, brute_force(docs, BigramModels()))))
 
 
-def test_spark_itself_sums_a_bigram_that_every_block_holds(spark):
-    docs, models = [(n, f"of the w{n % 50}", n % 3 == 0) for n in range(150)], BigramModels(block_tokens=1)
+def test_spark_itself_sums_a_bigram_that_every_block_holds(spark, monkeypatch):
+    docs, models = [(n, f"of the w{n % 50}", n % 3 == 0) for n in range(150)], BigramModels(block_tokens=1, shares=2)
+    plans, step = [], cross_entropy._Step
+
+    def watched(rows, *arguments, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return step(rows, *arguments, **options)
+
+    monkeypatch.setattr(cross_entropy, "_Step", watched)
     scored = score_cross_entropy(frame(spark, docs, FLAGGED), F.col("good"), models)
-    assert re.search(r"hashpartitioning\(first#\w+, second#", scored._jdf.queryExecution().executedPlan().toString())
+    summed = [plan for plan in plans if re.search(r"hashpartitioning\(gram#.*\n.*partial_sum\(corpus", plan)]
+    assert len(summed) == 1 + models.shares and not any("Window" in plan for plan in plans)
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(list(map(fmean, brute_force(docs, models))))
 
 
+def test_nothing_but_the_scores_is_left_behind(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders, settings = set(shared.iterdir()), spark.conf.getAll
+    scored = score_cross_entropy(frame(spark, [(1, "a b a"), (2, "b a")]), F.lit(True), BigramModels(shares=1))
+    assert len(set(shared.iterdir()) - folders) == 1
+    assert scored.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_empty_tables_empty_targets_and_long_texts(spark):
     assert score_cross_entropy(frame(spark, []), F.lit(True)).count() == 0
     assert score_cross_entropy(frame(spark, [(1, None)]), F.lit(True)).first()[1:] == (0, None, None, None)
