@@ -10,6 +10,7 @@ of those that several blocks hold; for the others a block's own count is the tot
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientmart.llm.batches import Columns, offsets_of
-from clientmart.llm.token_blocks import BLOCK_COLUMNS, SIDES, Block, apply_totals, count_rows, cut_into_blocks
+from clientmart.llm.token_blocks import BLOCK_COLUMNS, SIDES, Block, apply_totals, by_block, count_rows, cut_into_blocks
 from clientmart.operators.frames import union_all
 from clientmart.runtime import scratch_folder, session_with
 
@@ -81,7 +82,7 @@ def _totals(counts: DataFrame) -> DataFrame:
 def _handed_back(counts: DataFrame, totals: _Step) -> _Step:
     """For each ``block``, the totals at those places whose gram other blocks hold too."""
     shared = totals.rows.where("blocks > 1")
-    answers = _Step(counts.select("block", "place", "gram").join(shared, "gram").select("block", "place", *SIDES))
+    answers = _Step(by_block(counts.drop(*SIDES).join(shared, "gram").select("block", "place", *SIDES)))
     totals.free()
     return answers
 
@@ -94,10 +95,10 @@ def _with_vocabulary(blocks: _Step) -> tuple[_Step, _Census]:
     n_known, *sums = (n or 0 for n in words.rows.agg(F.count_if(known), *map(F.sum, SIDES), *unknown_sums).first())
     n_tokens, n_unknown = tuple(sums[:2]), tuple(sums[2:])
 
-    def resolve(block: Block, places: np.ndarray, totals: np.ndarray) -> Columns:
+    def resolve(block: Block, places: np.ndarray, totals: np.ndarray) -> Iterator[Columns]:
         word_counts = block.word_counts.copy()
         word_counts[:, places] = totals
-        return block.with_vocabulary(word_counts, word_counts[-1] >= _MIN_WORD_COUNT, n_unknown).as_row()
+        yield block.with_vocabulary(word_counts, word_counts[-1] >= _MIN_WORD_COUNT, n_unknown).as_row()
 
     answers = _handed_back(counts, words)
     resolved = _Step(apply_totals(blocks.rows, answers.rows, resolve, BLOCK_COLUMNS), rows_per_file=_BLOCKS_PER_FILE)
@@ -111,38 +112,44 @@ def _bigram_totals(blocks: DataFrame, share: int, shares: int) -> _Step:
     return _handed_back(counts, _Step(_totals(counts).where("blocks > 1")))
 
 
-def _score_block(block: Block, places: np.ndarray, totals: np.ndarray, census: _Census, prior: float) -> Columns:
+def _score_block(
+    block: Block, places: np.ndarray, totals: np.ndarray, census: _Census, prior: float
+) -> Iterator[Columns]:
     """The bits that each token costs under the target and the background model, its own document left out of both."""
-    bigram_at, bigram_counts = block.bigrams()
-    bigram_counts[:, bigram_at[places]] = totals
-    owners = np.repeat(np.arange(len(block.lengths)), block.lengths)
-
-    def in_own_document(numbers: np.ndarray) -> np.ndarray:
-        _, index, counts = np.unique(owners << 32 | numbers, return_inverse=True, return_counts=True)
-        return counts[index]
-
-    def losses(words: np.ndarray, bigrams: np.ndarray, n_tokens: int, is_member: np.ndarray | bool) -> np.ndarray:
-        seen = words[block.tokens] - own_words * is_member
-        size = n_tokens - block.lengths[owners] * is_member
-        alone = (seen + prior / max(1, census.n_words)) / (size + prior)
-        together = bigrams[bigram_at] - own_bigrams * is_member
-        return -np.log2((together + prior * alone) / (seen[block.previous] + prior))
-
-    def mean(bits: np.ndarray) -> pa.Array:
-        sums = np.bincount(owners, bits, len(block.lengths))
-        return pa.array(sums / np.maximum(block.lengths, 1), mask=block.lengths == 0)
-
-    own_words, own_bigrams = in_own_document(block.tokens), in_own_document(bigram_at)
-    target, background = map(losses, block.word_counts, bigram_counts, census.n_tokens, (block.token_in_target, True))
-    differences = target - background
-    return {
-        "doc_id": block.doc_ids,
-        "n_tokens": block.lengths,
-        "target_entropy": mean(target),
-        "background_entropy": mean(background),
-        "score": mean(differences),
-        "token_differences": pa.ListArray.from_arrays(offsets_of(block.lengths), differences.astype(np.float32)),
-    }
+    bigram_numbers, bigram_counts = block.bigrams()
+    bigram_counts[:, bigram_numbers[places]] = totals
+
+    def score(documents: slice, positions: slice) -> Columns:
+        lengths, tokens, bigram_at = block.lengths[documents], block.tokens[positions], bigram_numbers[positions]
+        owners, previous = np.repeat(np.arange(len(lengths)), lengths), block.previous[positions] - positions.start
+
+        def in_own_document(numbers: np.ndarray) -> np.ndarray:
+            _, index, counts = np.unique(owners << 32 | numbers, return_inverse=True, return_counts=True)
+            return counts[index]
+
+        def losses(words: np.ndarray, bigrams: np.ndarray, n_tokens: int, is_member: np.ndarray | bool) -> np.ndarray:
+            seen = words[tokens] - own_words * is_member
+            alone = (seen + prior / max(1, census.n_words)) / (n_tokens - lengths[owners] * is_member + prior)
+            together = bigrams[bigram_at] - own_bigrams * is_member
+            return -np.log2((together + prior * alone) / (seen[previous] + prior))
+
+        def mean(bits: np.ndarray) -> pa.Array:
+            return pa.array(np.bincount(owners, bits, len(lengths)) / np.maximum(lengths, 1), mask=lengths == 0)
+
+        own_words, own_bigrams = in_own_document(tokens), in_own_document(bigram_at)
+        memberships = (block.token_in_target[positions], True)
+        target, background = map(losses, block.word_counts, bigram_counts, census.n_tokens, memberships)
+        differences = target - background
+        return {
+            "doc_id": block.doc_ids[documents],
+            "n_tokens": lengths,
+            "target_entropy": mean(target),
+            "background_entropy": mean(background),
+            "score": mean(differences),
+            "token_differences": pa.ListArray.from_arrays(offsets_of(lengths), differences.astype(np.float32)),
+        }
+
+    return (score(*run) for run in block.runs())
 
 
 def score_cross_entropy(

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ _PACKED = ("in_target", "lengths", "tokens", "words", "word_counts")
 BLOCK_COLUMNS = ", ".join(["block long", "doc_ids array<long>", *(f"{name} binary" for name in _PACKED)])
 
 _UNKNOWN_WORD = 0
-_SLICE_BYTES = 10_000_000
+_SLICE_BYTES = 9_000_000
+_RUN_TOKENS = 100_000
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -101,6 +103,13 @@ class Block:
         positions[offsets[:-1]] = offsets[1:] - 1
         return positions
 
+    def runs(self) -> Iterator[tuple[slice, slice]]:
+        """The block in short runs of whole documents: their range among the documents, and among the tokens."""
+        offsets = offsets_of(self.lengths)
+        firsts = np.flatnonzero(np.diff(offsets[:-1] // _RUN_TOKENS, prepend=-1))
+        for first, end in pairwise([*firsts, len(self.lengths)]):
+            yield slice(first, end), slice(offsets[first], offsets[end])
+
     def bigrams(self, positions: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """Number the distinct bigrams that end at some positions. Returns the number at each, and their ``tally``."""
         pairs = self.tokens[self.previous[positions]] * len(self.words) + self.tokens[positions]
@@ -143,6 +152,7 @@ def cut_into_blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
         tokenized = (part.append_column("tokens", _tokens(part["text"])) for part in slices(batches, size=_SLICE_BYTES))
         for number, own in enumerate(slices(tokenized, "tokens", block_tokens), TaskContext.get().partitionId() << 32):
             yield pa.RecordBatch.from_pydict(Block.of_documents(number, own).as_row(), schema)
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(cut, BLOCK_COLUMNS)
 
@@ -159,14 +169,30 @@ def count_rows(blocks: DataFrame, count: Callable[[Block], Columns]) -> DataFram
     return blocks.mapInArrow(run, COUNT_COLUMNS)
 
 
+def by_block(totals: DataFrame) -> DataFrame:
+    """Totals (``block``, ``place`` and both sides) as one row per block, to be stored until they are applied."""
+
+    def gather(own: pa.Table) -> pa.Table:
+        columns = np.stack([own[name].to_numpy() for name in ("place", *SIDES)])
+        ordered = columns.take(np.argsort(columns[0]), axis=1)
+        return pa.table({"block": own["block"][:1], "totals": [_pack(ordered)]})
+
+    return totals.groupBy("block").applyInArrow(gather, "block long, totals binary")
+
+
 def apply_totals(
-    blocks: DataFrame, totals: DataFrame, compute: Callable[[Block, np.ndarray, np.ndarray], Columns], columns: str
+    blocks: DataFrame,
+    totals: DataFrame,
+    compute: Callable[[Block, np.ndarray, np.ndarray], Iterator[Columns]],
+    columns: str,
 ) -> DataFrame:
-    """Give ``compute`` each block, the places for which it has ``totals``, and these as two rows."""
-    schema = arrow_schema(columns)
+    """Give ``compute`` each block, the places for which ``by_block`` has ``totals``, and these as two rows."""
+    schema, height = arrow_schema(columns), 1 + len(SIDES)
 
     def run(block: pa.Table, own: pa.Table) -> pa.Table:
-        counts = np.stack([own[side].to_numpy() for side in SIDES])
-        return pa.Table.from_pydict(compute(Block.of_row(block), own["place"].to_numpy(), counts), schema)
+        parts = (_unpack(packed.as_py()).reshape(height, -1) for packed in own["totals"])
+        known = np.hstack([np.zeros((height, 0), np.int64), *parts])
+        results = compute(Block.of_row(block), known[0], known[1:])
+        return pa.Table.from_batches([pa.RecordBatch.from_pydict(result, schema) for result in results])
 
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(run, columns)
