@@ -234,8 +234,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False) -> DataFrame:
     """One row per input row: ``doc_id`` and ``token_ids``; on request also their ``decoded`` text, in the same pass.
 
-    No special tokens are added, but those spelled out in a text are recognized. A null or empty text has no tokens.
-    Ids play no part.
+    No special tokens are added, but those spelled out in a text are recognized. A null or empty text has no tokens,
+    and a long one is never truncated. Of equal pairs the leftmost merges first. Ids and further columns play no part,
+    so repeated rows stay repeated. An empty table gives an empty table.
     """
 
     def compute(batch: pa.RecordBatch) -> Columns:
@@ -249,7 +250,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per row of ``doc_id`` and ``token_ids``: ``doc_id`` and ``decoded``.
 
-    Null ids and ids that the vocabulary lacks are skipped. A null or empty list gives an empty text.
+    Null ids and ids that the vocabulary lacks are skipped. A null or empty list gives an empty text, and one of any
+    length is decoded whole. Repeated rows stay, further columns are ignored, and an empty table gives an empty table.
     """
 
     def compute(batch: pa.RecordBatch) -> Columns:

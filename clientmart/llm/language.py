@@ -201,7 +201,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text for a model that has
     learned nothing. A script that no language uses is open to all. Ties go to the alphabetically first language.
-    Ids play no part.
+    Texts of any length are labelled whole. Ids and further columns play no part, so repeated rows stay repeated. An
+    empty table gives an empty table.
     """
     alphabet = _alphabet()
 

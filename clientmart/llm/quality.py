@@ -263,7 +263,8 @@ def judge_quality(
 
     A null or empty text has no words and fails. A null language, or one too small for a reference, is held only
     against the character classes of the whole corpus, and against nothing if that is too small as well. Equally
-    common words rank alphabetically. Ids play no part, and repeated rows count as often as they occur.
+    common words rank alphabetically. Ids play no part, and repeated rows count as often as they occur. Texts of any
+    length are measured whole, further columns are ignored, and an empty table gives an empty table.
     """
     judged = _judged(docs, F.col("doc_id"), references, rules)
     return judged.select(F.col("carried").alias("doc_id"), *_REPORT_COLUMNS)

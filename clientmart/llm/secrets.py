@@ -164,7 +164,8 @@ def scan_secrets(docs: DataFrame, scan: EntropyScan = EntropyScan()) -> DataFram
     """One row per input row: ``doc_id`` and ``spans``, in code points from 0 with exclusive ends.
 
     An assignment's span runs from the name to the end of the value. Spans of different kinds may overlap, and the
-    allow-list holds back only those of kind ``entropy``. A null or empty text has none. Ids play no part.
+    allow-list holds back only those of kind ``entropy``. A null or empty text has none, and a long one is scanned to
+    its end. Ids and further columns play no part, so repeated rows stay repeated. An empty table gives an empty table.
     """
     return docs.select("doc_id", secret_spans(F.col("text"), scan).alias("spans"))
 

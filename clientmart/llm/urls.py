@@ -150,7 +150,8 @@ def filter_urls(
     equally long site rules the first counts.
 
     A URL that is null or lacks ``://`` has an empty host and path. One without a host is blocked, since its origin
-    can't be told. Any other that no rule fits gets ``default``. Ids play no part.
+    can't be told. Any other that no rule fits gets ``default``. A URL of any length is matched whole. Ids and further
+    columns play no part, so repeated rows stay repeated. An empty table gives an empty table.
     """
     sites = sorted(site_rules, key=lambda rule: -len(rule.name))
     site_automaton = GlobAutomaton([f"{labels}{rule.name}**" for rule in sites for labels in ("", "*.")])

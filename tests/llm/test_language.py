@@ -1,9 +1,15 @@
 from __future__ import annotations
 
+import math
+import random
+import re
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clientmart.llm import queries
@@ -38,6 +44,55 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert value(first, labels) == max(value(first, list(each)) for each in product(range(3), repeat=end - first))
 
 
+def gram_buckets(word):
+    codes = [0, *map(ord, word.lower()), 0]
+    for at in range(1, len(word) + 1):
+        mixed = 0
+        for code in (codes[at], codes[at - 1], codes[at + 1]):
+            mixed = (mixed + code + 1) * 0x9E3779B1 % 2**32
+            yield mixed >> 15
+
+
+def plain_word_scores(word, counts):
+    """By naive Bayes, for the languages that are written in the word's script."""
+    fitting = {lang: own for lang, own in counts.items() if (lang == "ru") == (word[0] > "\u0400")}
+    likelihoods = {
+        lang: sum(math.log(0.99 * own[bucket] / own.total() + 0.01 / 2**17) for bucket in gram_buckets(word)) / 3
+        for lang, own in fitting.items()
+    }
+    return {lang: max(-6, likelihood - max(likelihoods.values())) for lang, likelihood in likelihoods.items()}
+
+
+def test_the_query_equals_counting_by_hand_and_trying_every_labelling(spark, tmp_path):
+    chance, sentences, docs = random.Random(1), {"en": ENGLISH, "de": GERMAN, "ru": RUSSIAN}, []
+    counts = defaultdict(Counter)
+    for doc_id in range(150):
+        lang, other = chance.sample(sorted(sentences), 2)
+        words = chance.choices(sentences[lang].split(), k=chance.randint(1, 5))
+        if crc32(str(doc_id).encode()) % 3 == 1:
+            words += chance.choices(sentences[other].split(), k=chance.randint(0, 5))
+        else:
+            counts[lang].update(bucket for word in words for bucket in gram_buckets(word))
+        docs.append({"doc_id": doc_id, "lang": lang, "text": ", ".join(words)})
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+
+    def value(labels, scores):
+        return sum(map(dict.get, scores, labels)) - 12 * sum(a != b for a, b in pairwise(labels))
+
+    for row in queries.document_languages(spark, str(tmp_path)).collect():
+        words = list(re.finditer(r"\w+", docs[row.doc_id]["text"]))
+        scores = [plain_word_scores(word[0], counts) for word in words]
+        labels = [span.lang for word in words for span in row.spans if span.start <= word.start() < span.end]
+        assert value(labels, scores) == pytest.approx(max(value(each, scores) for each in product(*scores)), abs=1e-4)
+
+        letters = Counter(label for word, label in zip(words, labels, strict=True) for _ in word[0])
+        own = [score for score, label in zip(scores, labels, strict=True) if label == row.lang_pred]
+        odds = {lang: math.exp(sum(score[lang] for score in own)) for lang in own[0]}
+        assert row.lang_pred == max(sorted(letters), key=letters.get)
+        expected = letters[row.lang_pred] / letters.total() * odds[row.lang_pred] / sum(odds.values())
+        assert row.score == pytest.approx(expected, abs=1e-4)
+
+
 def test_spans_of_a_mixed_text(spark, model):
     text = f"😀 {ENGLISH}. {GERMAN}! Да; {ENGLISH.upper()}"
     row = identify_languages(frame(spark, [(1, text)]), model).first()
