@@ -74,6 +74,21 @@ def take_landing(draft: Draft, source: Source) -> Landing | None:
     return Landing(rows, withdrawn, files)
 
 
+def mark_patched(draft: Draft, table: str) -> None:
+    """Note that a repair changed a table, which may now hold rows that its backlog has yet to bring."""
+    draft.marks[f"{table}_is_patched"] = True
+
+
+def is_patched(draft: Draft, table: str) -> bool:
+    """Whether a table has to be searched for its rows, as they don't follow from what its stage has taken in."""
+    return f"{table}_is_patched" in draft.marks
+
+
+def mark_in_step(draft: Draft, table: str) -> None:
+    """Note that a table's backlog is worked off, and with it all that a repair may have anticipated."""
+    draft.marks.pop(f"{table}_is_patched", None)
+
+
 def mark_outdated(draft: Draft, *tables: str) -> None:
     """Note that the input of these tables was rebuilt."""
     draft.marks[_OUTDATED] = sorted({*draft.marks.get(_OUTDATED, ()), *tables})

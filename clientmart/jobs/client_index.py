@@ -1,25 +1,29 @@
 """Finding a client's rows in bronze without parsing all of it.
 
-Bronze holds text and is partitioned by file. Beside a bronze table lies an index that is partitioned by client: the
-place of each row with its parsed key, its client and, for an event, its date. Each load is indexed once.
+Bronze holds text and is partitioned by file. Beside a bronze table lies an index with the place of each row, its parsed
+key and its client: once partitioned by client, and once by key, to find the rows that compete with a client's. The
+clients of the change log are also listed by the dates of their events. Each load is indexed once.
 
 An index only points the way. Rows are always taken from bronze, so an entry whose row has left does no harm.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from clientmart.functions.dates import utc_date
-from clientmart.functions.sql import literal
-from clientmart.operators.joins import having_keys
-from clientmart.plans.entities import CHANGE, Entity
+from clientmart.plans.entities import CHANGE, ENTITIES, Entity
 from clientmart.plans.silver import parsed_column
+from clientmart.runtime import for_each
 from clientmart.sources.registry import ROW_KEY
 from clientmart.sources.warehouse import Draft, Snapshot
 
+EVENT_DAYS = "clients_by_event_date"
+
 
 def _entries(entity: Entity, bronze: DataFrame) -> DataFrame:
     columns = [f"{parsed_column(name)} AS {name}" for name in dict.fromkeys([entity.key, "client_id"])]
@@ -27,18 +31,40 @@ def _entries(entity: Entity, bronze: DataFrame) -> DataFrame:
     return bronze.selectExpr(*ROW_KEY, *columns, *dates)
 
 
+def _indexed_loads(entity: Entity) -> str:
+    return f"loads_in_{entity.source.index_table}"
+
+
+def _index(draft: Draft, entity: Entity, bronze: DataFrame, is_whole: bool) -> None:
+    store = draft.replace if is_whole else draft.append
+    entries, further = store(entity.source.index_table, _entries(entity, bronze)).rows, {}
+    if entity.key != "client_id":
+        further[entity.source.key_index_table] = entries
+    if entity is CHANGE:
+        further[EVENT_DAYS] = entries.select("effective_date", "client_id").distinct()
+    for_each(draft.spark, further, lambda table: store(table, further[table]))
+
+
 def catch_up(draft: Draft, entity: Entity) -> None:
     """Index those loads of the entity's bronze table that haven't been indexed yet."""
-    source = entity.source
-    mark, bronze = f"loads_in_{source.index_table}", draft.tables.get(source.table)
-    if bronze is None or source.index_table not in draft:
-        draft.replace(source.index_table, _entries(entity, draft.read(source.table)))
+    mark, bronze = _indexed_loads(entity), draft.tables.get(entity.source.table)
+    if bronze is None or entity.source.index_table not in draft:
+        _index(draft, entity, draft.read(entity.source.table), is_whole=True)
     elif not (added := bronze.added_since(set(draft.marks[mark]))).is_empty:
-        store = draft.replace if added == bronze else draft.append
-        store(source.index_table, _entries(entity, added.scan(draft.spark).rows()))
+        _index(draft, entity, added.scan(draft.spark).rows(), is_whole=added == bronze)
     draft.marks[mark] = bronze.load_names if bronze else []
 
 
+@contextmanager
+def kept_through_rewriting(draft: Draft, tables: Collection[str]) -> Iterator[None]:
+    """Let the block move the rows of some tables to new loads, without these being indexed a second time."""
+    indexed = [entity for entity in ENTITIES if entity.source.table in tables and entity.source.index_table in draft]
+    for entity in indexed:
+        catch_up(draft, entity)
+    yield
+    draft.marks |= {_indexed_loads(entity): draft.tables[entity.source.table].load_names for entity in indexed}
+
+
 def follows_landings(tables: Snapshot) -> bool:
     """Whether the change log is indexed as it lands. It is, unless that would first take a pass over its history."""
     return CHANGE.source.index_table in tables or CHANGE.source.table not in tables
@@ -46,8 +72,7 @@ def follows_landings(tables: Snapshot) -> bool:
 
 def clients_with_events(tables: Snapshot, first_day: date, last_day: date) -> DataFrame:
     """The clients of all landed events between two UTC dates, valid or not."""
-    in_range = f"effective_date BETWEEN {literal(first_day)} AND {literal(last_day)}"
-    return tables.read(CHANGE.source.index_table).where(in_range).select("client_id").distinct()
+    return tables.read_since(EVENT_DAYS, "effective_date", first_day, last_day).select("client_id").distinct()
 
 
 def contenders(tables: Snapshot, entity: Entity, clients: DataFrame) -> DataFrame:
@@ -55,7 +80,7 @@ def contenders(tables: Snapshot, entity: Entity, clients: DataFrame) -> DataFram
     own = tables.find(entity.source.index_table, clients)
     if entity.key == "client_id":
         return own
-    return having_keys(tables.read(entity.source.index_table), tables.hold(own.select(entity.key).distinct()))
+    return tables.find(entity.source.key_index_table, tables.hold(own.select(entity.key).distinct()))
 
 
 def bronze_rows(tables: Snapshot, entity: Entity, entries: DataFrame) -> DataFrame:

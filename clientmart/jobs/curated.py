@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from clientmart.jobs import backlog
+from clientmart.jobs import backlog, running_totals
 from clientmart.jobs.gold import GOLD_CLIENTS
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.changes import compare
-from clientmart.plans.curated import ACTIVITY_INPUTS
+from clientmart.plans.curated import activity_from_totals
 from clientmart.plans.layers import Layers
+from clientmart.plans.subtotals import ACTIVITY_SUBTOTALS
+from clientmart.runtime import for_each
 from clientmart.sources.warehouse import Draft
 
 ACTIVITY = "client_activity"
@@ -18,7 +20,9 @@ def rebuild(draft: Draft, run: Run) -> RowCounts:
     """Replace the curated table from all of gold."""
     backlog.clear(draft, GOLD_CLIENTS)
     backlog.mark_rebuilt(draft, ACTIVITY)
-    activity = draft.replace(ACTIVITY, Layers(draft, run.settings).derive(ACTIVITY))
+    for kind in ACTIVITY_SUBTOTALS:
+        running_totals.forget(draft, kind)
+    activity = draft.replace(ACTIVITY, Layers(draft, run.settings).derive(ACTIVITY), grouped_by="client_id")
     return RowCounts(rows_loaded=activity.row_count)
 
 
@@ -29,8 +33,9 @@ def update(draft: Draft, run: Run) -> RowCounts:
     clients = backlog.take(draft, GOLD_CLIENTS)
     if clients is None:
         return RowCounts()
-    inputs = Layers(draft, run.settings, {table: draft.find(table, clients) for table in ACTIVITY_INPUTS})
-    merged = draft.merge(ACTIVITY, inputs.derive(ACTIVITY), clients)
+    totals = for_each(draft.spark, ACTIVITY_SUBTOTALS, lambda kind: running_totals.current(draft, kind, clients))
+    activity = activity_from_totals(draft.find("dim_client_current", clients), *totals.values())
+    merged = draft.merge(ACTIVITY, activity, clients)
     differences = (
         compare(merged.removed, merged.added, ["client_id"])
         .selectExpr("client_id", "coalesce(after, before) AS shown", "change_type")

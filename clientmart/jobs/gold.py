@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from clientmart.jobs import backlog
+from clientmart.jobs import backlog, running_totals
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.jobs.silver import find_accepted
+from clientmart.operators.changes import Changes, net_steps
 from clientmart.operators.frames import union_all
 from clientmart.operators.joins import having_keys
 from clientmart.operators.validation import fail_on_any, verify_table
@@ -18,6 +19,7 @@ from clientmart.plans import quality
 from clientmart.plans.entities import CHANGE, DEPOSIT, PROFILE, SIGNUP, TRADE, VENDOR_DEPOSIT, Entity
 from clientmart.plans.gold import TABLE_KEYS, vendor_reconciliation
 from clientmart.plans.layers import Layers
+from clientmart.plans.subtotals import ACTIVITY_SUBTOTALS
 from clientmart.runtime import concurrently, for_each
 from clientmart.sources.tables import Written
 from clientmart.sources.warehouse import Draft, Merged
@@ -45,8 +47,13 @@ class _Build:
     def store(self, table: str, rows: DataFrame | None = None) -> Written | Merged:
         """Write a table, derived as usual unless ``rows`` are given, and verify its key."""
         rows = self.layers.derive(table) if rows is None else rows
-        written = self.draft.replace(table, rows) if self.keys is None else self.draft.merge(table, rows, self.keys)
-        verify_table(table, written.rows, TABLE_KEYS[table])
+        if self.keys is None:
+            written, notes = self.draft.replace(table, rows), []
+        else:
+            written = self.draft.merge(table, rows, self.keys)
+            summed = [kind for kind in ACTIVITY_SUBTOTALS if kind.fact_table == table and written.changed_count]
+            notes = [partial(running_totals.note, self.draft, kind, written.added, written.removed) for kind in summed]
+        concurrently(self.draft.spark, [partial(verify_table, table, written.rows, TABLE_KEYS[table]), *notes])
         return written
 
 
@@ -145,28 +152,56 @@ def _build_subjects(draft: Draft, run: Run, rebuilt: Sequence[_Subject], refresh
 def _rebuild_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
     for entity in subject.entities:
         backlog.clear(draft, entity.table)
+    for table in subject.tables:
+        backlog.mark_in_step(draft, table)
     return subject.build(_Build(draft, run, subject.tables, Layers(draft, run.settings)))
 
 
+def _client_slice(draft: Draft, run: Run, subject: _Subject, steps: Mapping[Entity, DataFrame]) -> _Build:
+    """All silver rows of the touched clients."""
+    keys, whole = draft.hold(union_all(steps.values()).select(subject.key).distinct()), Layers(draft, run.settings)
+    slices = {entity.table: whole.find(entity.table, keys) for entity in subject.entities}
+    layers = Layers(draft, run.settings, slices).keep(*slices)
+    new_events = having_keys(layers[CHANGE.table], steps[CHANGE].select("lsn").distinct()) if CHANGE in steps else None
+    return _Build(draft, run, subject.tables, layers, keys, new_events)
+
+
+def _fact_slice(draft: Draft, run: Run, subject: _Subject, steps: Mapping[Entity, DataFrame]) -> _Build:
+    """The silver rows of the touched ids, with the clients under which these ids can be stored already.
+
+    A source's changes are its rows of the ids that it touched. It is searched only for the ids of another source, as a
+    vendor deposit leaves or enters the facts when the baseline claims or frees its id. A new id is stored under no
+    client, and so is appended without a look at the facts.
+    """
+    whole, key = Layers(draft, run.settings), subject.key
+    is_patched = any(backlog.is_patched(draft, table) for table in subject.tables)
+
+    def now_and_before(entity: Entity) -> tuple[DataFrame, DataFrame]:
+        sought = [rows.select(key) for other, rows in steps.items() if other is not entity or is_patched]
+        found = whole[entity.table].limit(0)
+        if sought:
+            found = draft.hold(find_accepted(draft, whole, entity, draft.hold(union_all(sought).distinct())))
+        if entity not in steps:
+            return found, found
+        changes = Changes(draft.hold(net_steps(steps[entity])))
+        if is_patched:
+            return found, union_all([found, changes.added, changes.removed])
+        unchanged = found.join(changes.added, key, "left_anti")
+        return changes.added.unionByName(unchanged), changes.removed.unionByName(unchanged)
+
+    states = for_each(draft.spark, subject.entities, now_and_before)
+    holders = draft.hold(union_all(before.select("client_id", key) for _, before in states.values()).distinct())
+    layers = Layers(draft, run.settings, {entity.table: now for entity, (now, _) in states.items()})
+    return _Build(draft, run, subject.tables, layers, holders)
+
+
 def _refresh_subject(draft: Draft, run: Run, subject: _Subject) -> RowCounts:
-    changes = {entity: rows for entity in subject.entities if (rows := backlog.take(draft, entity.table)) is not None}
-    if not changes:
+    steps = {entity: rows for entity in subject.entities if (rows := backlog.take(draft, entity.table)) is not None}
+    if not steps:
         return RowCounts()
-    touched = union_all(changes.values())
-    keys = draft.hold(touched.select(subject.key).distinct())
-    whole = Layers(draft, run.settings)
-    slices = {entity.table: find_accepted(draft, whole, entity, keys) for entity in subject.entities}
-    layers = Layers(draft, run.settings, slices).keep(*slices)
-    new_events = None
-    if CHANGE in changes:
-        new_events = having_keys(layers[CHANGE.table], changes[CHANGE].select("lsn").distinct())
-
-    if subject.key != "client_id":
-        # Facts are stored by client. An unchanged vendor deposit, too, leaves or enters them when the baseline
-        # claims or frees its id.
-        holders = (rows.select("client_id", subject.key) for rows in (touched, *(layers[table] for table in slices)))
-        keys = draft.hold(union_all(holders).distinct())
-    build = partial(subject.build, _Build(draft, run, subject.tables, layers, keys, new_events))
-    note_clients = partial(backlog.add, draft, GOLD_CLIENTS, keys.select("client_id").distinct())
-    counts, _ = concurrently(draft.spark, [build, note_clients])
-    return counts
+    build = (_client_slice if subject.key == "client_id" else _fact_slice)(draft, run, subject, steps)
+    for table in subject.tables:
+        backlog.mark_in_step(draft, table)
+    clients = union_all(rows.select("client_id") for rows in (build.keys, *steps.values())).distinct()
+    note_clients = partial(backlog.add, draft, GOLD_CLIENTS, clients)
+    return concurrently(draft.spark, [partial(subject.build, build), note_clients])[0]

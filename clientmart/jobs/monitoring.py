@@ -15,7 +15,7 @@ from clientmart.plans.entities import CHANGE, SIGNUP, VENDOR_DEPOSIT
 from clientmart.plans.layers import Layers
 from clientmart.runtime import concurrently
 from clientmart.sources.registry import DELIVERY_CALENDAR, MANIFEST
-from clientmart.sources.warehouse import Draft, Snapshot
+from clientmart.sources.warehouse import Draft
 
 SLA_BREACHES = "sla_breaches"
 ALERTS = "alerts"
@@ -26,6 +26,8 @@ PROVISIONAL_FACTS = "fact_provisional"
 EXPIRED_FACTS = "expired_member_quarantine"
 VENDOR_TOTALS = "vendor_daily_totals"
 
+_LAST_VENDOR_LOAD = "last_vendor_load"
+
 
 def _breaches(draft: Draft, run: Run) -> DataFrame:
     return vendor.sla_breaches(draft.read(MANIFEST), draft.read(DELIVERY_CALENDAR), run.settings.run_time)
@@ -85,9 +87,15 @@ def admit_provisional_facts(draft: Draft, run: Run) -> RowCounts:
     return RowCounts(admitted + expired, admitted, expired)
 
 
-def last_vendor_load_date(tables: Snapshot) -> date | None:
-    """The UTC date on which vendor rows were last loaded."""
-    return tables.read(VENDOR_DEPOSIT.source.table).selectExpr(utc_date("max(load_timestamp)")).first()[0]
+def last_vendor_load_date(draft: Draft) -> date | None:
+    """The UTC date on which vendor rows were last loaded. It is remembered, so that each load is read only once."""
+    if (bronze := draft.tables.get(VENDOR_DEPOSIT.source.table)) is None:
+        return None
+    known = draft.marks.get(_LAST_VENDOR_LOAD, {"loads": [], "day": ""})
+    unseen = bronze.added_since(set(known["loads"])).scan(draft.spark).rows()
+    day = max(known["day"], unseen.selectExpr(f"string({utc_date('max(load_timestamp)')})").first()[0] or "")
+    draft.marks[_LAST_VENDOR_LOAD] = {"loads": bronze.load_names, "day": day}
+    return date.fromisoformat(day) if day else None
 
 
 def recent_vendor_totals(layers: Layers, first_day: date) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each bronze row is parsed and masked once, into its entity's staged table. Accepted rows, quarantine, findings and
 metrics all follow from there. Staged tables are partitioned by key, so that a merge finds there the rows that a new one
-competes with, and from these the partitions of silver that can hold the key: events lie by client, and vendor deposits
-by business date.
+competes with. Judged without and with the new rows, these tell what silver holds and what it should. Silver itself is
+thus read only where a row has to leave it, and gold is told the very rows that came and went.
 """
 
 from __future__ import annotations
@@ -15,11 +15,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from clientmart.functions.sql import literal, literals
-from clientmart.functions.text import clean
-from clientmart.jobs import backlog, gates
+from clientmart.jobs import awaited, backlog, gates
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.frames import union_all
-from clientmart.operators.joins import having_keys
 from clientmart.operators.validation import verify_table
 from clientmart.plans import gold, quality, silver
 from clientmart.plans.entities import CHANGE, ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
@@ -49,6 +47,8 @@ def rebuild(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Ro
     for entity in entities:
         draft.drop(entity.table)
         backlog.take_landing(draft, entity.source)
+        backlog.mark_in_step(draft, entity.table)
+    draft.drop(awaited.AWAITED_KEYS)
     backlog.mark_outdated(draft, *gold.TABLE_KEYS)
     layers = Layers(draft, run.settings)
 
@@ -68,7 +68,7 @@ def rebuild(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Ro
 
     def write_table(entity: Entity) -> Written:
         rows = silver.with_row_hash(entity, silver.accepted_staged(entity, staged[entity], known), run.settings)
-        table = draft.write(entity.table, rows, greatest_key=f"max({entity.key})")
+        table = draft.write(entity.table, rows, grouped_by=entity.key, greatest_key=f"max({entity.key})")
         verify_table(entity.table, table.rows, [entity.key], entity.required)
         return draft.replace(entity.table, table)
 
@@ -91,6 +91,7 @@ def rebuild_quarantine(draft: Draft, run: Run) -> RowCounts:
     layers = Layers(draft, run.settings).keep("known_clients")
     verdicts = {entity: layers.rejected(entity) for entity in ENTITIES}
     quarantine = _replace_rejected(draft, ENTITIES, _hold_rejected(draft, run, verdicts))
+    draft.drop(awaited.AWAITED_KEYS)
     return RowCounts(rows_quarantined=quarantine.row_count)
 
 
@@ -119,16 +120,23 @@ class _Revision:
 
 @dataclass(frozen=True)
 class _Membership:
-    """The clients that have gained a signup and those that have lost theirs, if there are any."""
+    """The clients that have gained a signup, those that have lost theirs, and the keys that ``waited`` for one."""
 
     gained: DataFrame | None = None
     lost: DataFrame | None = None
+    waited: DataFrame | None = None
 
     @property
     def has_changed(self) -> bool:
         """Whether any row may have to be judged again."""
         return self.gained is not None or self.lost is not None
 
+    def before(self, known: DataFrame | None) -> DataFrame | None:
+        """The known clients as they were."""
+        if known is not None and self.gained is not None:
+            known = known.join(self.gained, "client_id", "left_anti")
+        return known if known is None or self.lost is None else known.union(self.lost)
+
 
 def update(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> RowCounts:
     """Merge the rows that were landed since the entities were last built. The outcome equals a rebuild.
@@ -167,22 +175,20 @@ def _membership(draft: Draft, signups: Merged) -> _Membership:
     directions = {"gained": "step > 0", "lost": "step < 0"}
     moved = draft.measure(net, **{name: f"count_if({condition})" for name, condition in directions.items()})
     clients = {name: moved.rows.where(condition).select("client_id") for name, condition in directions.items()}
-    return _Membership(**{name: rows for name, rows in clients.items() if moved.observed[name]})
+    waited = awaited.release(draft, QUARANTINE, clients["gained"]) if moved.observed["gained"] else None
+    return _Membership(**{name: rows for name, rows in clients.items() if moved.observed[name]}, waited=waited)
 
 
 def _keys_of_clients(draft: Draft, entity: Entity, members: _Membership) -> Iterator[DataFrame]:
-    """The keys that the clients have rows of. All rows of a client that had no signup lie in the quarantine."""
-    if members.gained is not None:
-        client = clean("get_json_object(raw_record, '$.client_id')")
-        held = draft.read(QUARANTINE).where(f"entity_name = '{entity.name}'")
-        waiting = held.selectExpr(f"{client} AS client_id", "business_key")
-        yield having_keys(waiting, members.gained).selectExpr(f"business_key AS {entity.key}")
+    """The keys whose rows may fare differently now that clients were gained or lost."""
+    if members.waited is not None:
+        yield members.waited.where(f"entity_name = '{entity.name}'").selectExpr(f"business_key AS {entity.key}")
     if members.lost is not None:
         yield draft.find(entity.staged_table, members.lost).select(entity.key)
 
 
-def _stage_landing(draft: Draft, run: Run, entity: Entity, landing: backlog.Landing) -> tuple[DataFrame, DataFrame]:
-    """Bring the staged table up to date, and return the rows that came and those that went."""
+def _stage_landing(draft: Draft, run: Run, entity: Entity, landing: backlog.Landing) -> tuple[Written, DataFrame]:
+    """Write the new rows as a load for the staged table, and take out of it and return those that no longer count."""
     rows = silver.staged(entity, Layers(draft, run.settings).readable(entity, landing.rows), run.settings)
 
     def withdraw() -> DataFrame:
@@ -194,7 +200,7 @@ def _stage_landing(draft: Draft, run: Run, entity: Entity, landing: backlog.Land
         return gone.rows
 
     new, gone = concurrently(draft.spark, [partial(draft.write, entity.staged_table, rows), withdraw])
-    return draft.append(entity.staged_table, new).rows, gone
+    return new, gone
 
 
 def _places(draft: Draft, entity: Entity, staged: DataFrame) -> DataFrame:
@@ -213,22 +219,33 @@ def find_accepted(draft: Draft, layers: Layers, entity: Entity, keys: DataFrame)
 def _revise(draft: Draft, run: Run, entity: Entity, landing: backlog.Landing | None, members: _Membership) -> _Revision:
     """Merge the silver rows of the keys that a landing, or a client that was gained or lost, touches."""
     nothing = draft.read(entity.staged_table).limit(0)
-    arrived, gone = _stage_landing(draft, run, entity, landing) if landing else (nothing, nothing)
+    load, gone = _stage_landing(draft, run, entity, landing) if landing else (None, nothing)
+    arrived = load.rows if load else nothing
     touched = [arrived.select(entity.key), gone.select(entity.key)]
     if entity.needs_known_client:
         touched += _keys_of_clients(draft, entity, members)
-    keys = draft.hold(union_all(touched).dropna().distinct())
-    rows = draft.hold(draft.find(entity.staged_table, keys).unionByName(arrived.where(f"{entity.key} IS NULL")))
+    kept = draft.find_few(entity.staged_table, draft.hold(union_all(touched).dropna().distinct()))
+    if load:
+        draft.append(entity.staged_table, load)
+    rows, known = kept.unionByName(arrived), None
     judged = rows.unionByName(gone)
-    known = None
     if entity.needs_known_client:
-        known = draft.hold(Layers(draft, run.settings).known_among(rows.select("client_id").distinct()))
+        known = draft.hold(Layers(draft, run.settings).known_among(judged.select("client_id").distinct()))
+
+    def winners(staged: DataFrame, clients: DataFrame | None) -> DataFrame:
+        return silver.with_row_hash(entity, silver.accepted_staged(entity, staged, clients), run.settings)
 
     def merge_accepted() -> Merged:
-        accepted = silver.with_row_hash(entity, silver.accepted_staged(entity, rows, known), run.settings)
-        merged = draft.merge(entity.table, accepted, _places(draft, entity, judged).distinct())
+        # Signups that aren't stored in silver may have changed unnoticed.
+        if backlog.is_patched(draft, entity.table) or (entity.needs_known_client and SIGNUP.table not in draft):
+            stored = draft.find(entity.table, _places(draft, entity, judged).distinct())
+        else:
+            stored = winners(kept.unionByName(gone), members.before(known))
+        merged = draft.exchange(entity.table, stored, winners(rows, known), [entity.key])
         if merged.changed_count:
-            backlog.add(draft, entity.table, merged.changed.select(*dict.fromkeys([entity.key, "client_id"])))
+            backlog.add(draft, entity.table, merged.steps)
+        if landing:
+            backlog.mark_in_step(draft, entity.table)
         return merged
 
     hold_rejected = partial(_hold_rejected, draft, run, {entity: silver.rejected_staged(entity, rows, known)})
@@ -243,7 +260,8 @@ def _merge_rejected(
     """Give every row that was judged again its new verdict in the quarantine, and account for those that arrived."""
     judged = draft.hold(union_all(revision.judged for revision in revisions.values()))
     rejected = union_all(revision.rejected for revision in revisions.values())
-    before = draft.find(QUARANTINE, judged)
+    before = draft.hold(draft.find(QUARANTINE, judged))
+    newly_rejected = rejected.join(before, [*_QUARANTINE_KEY, "dq_check"], "left_anti")
 
     read = {entity: revisions[entity].arrived for entity in landings}
     arrived = union_all(silver.identities(entity, new.rows) for entity, new in read.items())
@@ -256,9 +274,10 @@ def _merge_rejected(
         read,
         silver.header_verdicts(new_files),
         rejected.join(arrived, _QUARANTINE_KEY, "left_semi"),
-        newly_rejected=rejected.join(before, [*_QUARANTINE_KEY, "dq_check"], "left_anti"),
+        newly_rejected,
     )
-    return concurrently(draft.spark, [count, partial(draft.merge, QUARANTINE, rejected, judged)])[0]
+    store = partial(draft.exchange, QUARANTINE, before, rejected, _QUARANTINE_KEY)
+    return concurrently(draft.spark, [count, store, partial(awaited.note, draft, newly_rejected)])[0]
 
 
 def _account(

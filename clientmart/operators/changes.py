@@ -3,10 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from clientmart.functions.sql import case, struct
+from clientmart.functions.sql import case, named, struct
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What happened to a table without repeated rows: each row that came has a ``_step`` of 1, each that went of -1."""
+
+    steps: DataFrame
+
+    @property
+    def added(self) -> DataFrame:
+        """The rows that came."""
+        return self.steps.where("_step > 0").drop("_step")
+
+    @property
+    def removed(self) -> DataFrame:
+        """The rows that went."""
+        return self.steps.where("_step < 0").drop("_step")
+
+
+def net_steps(steps: DataFrame) -> DataFrame:
+    """The steps of several changes in a row as those of one. A row that came and went again is left out."""
+    return steps.groupBy(*steps.drop("_step").columns).agg(*named(_step="sum(_step)")).where("_step != 0")
 
 
 def compare(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

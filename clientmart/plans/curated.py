@@ -51,14 +51,13 @@ def trade_totals(trades: DataFrame) -> DataFrame:
     return trades.groupBy("client_id").agg(*named(**_TRADE_TOTALS))
 
 
-def _activity(clients: DataFrame, deposits: DataFrame, trades: DataFrame) -> DataFrame:
+def _activity(clients: DataFrame, deposited: DataFrame, traded: DataFrame) -> DataFrame:
     """Facts are summed before the joins: deposits and trades can't multiply each other, and no join is skewed."""
-    with_deposits = clients.join(deposit_totals(deposits), "client_id", "left")
-    return with_deposits.join(trade_totals(trades), "client_id", "left").selectExpr(*_ACTIVITY_COLUMNS)
+    return clients.join(deposited, "client_id", "left").join(traded, "client_id", "left").selectExpr(*_ACTIVITY_COLUMNS)
 
 
-def client_activity(clients: DataFrame, deposits: DataFrame, trades: DataFrame) -> DataFrame:
-    """One row per live client with its completed deposits and closed trades.
+def activity_from_totals(clients: DataFrame, deposited: DataFrame, traded: DataFrame) -> DataFrame:
+    """One row per live client with its totals of deposits and of trades.
 
     The dimension repeats the signup's attributes, so the signup fact isn't joined. Inferred members have had
     no identity check, and show none.
@@ -66,12 +65,17 @@ def client_activity(clients: DataFrame, deposits: DataFrame, trades: DataFrame)
     live = clients.where("is_deleted = 0").selectExpr(
         "client_id", "country", "signup_date", "account_type", "IF(signup_date IS NULL, NULL, kyc_status) AS kyc_status"
     )
-    return _activity(live, deposits, trades.where(IS_CLOSED))
+    return _activity(live, deposited, traded)
+
+
+def client_activity(clients: DataFrame, deposits: DataFrame, trades: DataFrame) -> DataFrame:
+    """One row per live client with its completed deposits and closed trades."""
+    return activity_from_totals(clients, deposit_totals(deposits), trade_totals(trades.where(IS_CLOSED)))
 
 
 def unfiltered_client_activity(clients: DataFrame, deposits: DataFrame, trades: DataFrame) -> DataFrame:
     """Like ``client_activity``, but with deleted clients, trades of every status and the dimension's KYC status."""
-    return _activity(clients, deposits, trades)
+    return _activity(clients, deposit_totals(deposits), trade_totals(trades))
 
 
 def unfiltered_activity_statement(clients: str, deposits: str, trades: str) -> str:

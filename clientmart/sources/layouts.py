@@ -3,6 +3,9 @@
 A table gets its number of partitions whenever it is written whole, from the size of its input, and keeps it through
 all merges. Two session settings steer that: the input bytes per partition, and the least number of partitions, which
 is for a warehouse that starts small.
+
+Buckets use the hash of Spark's shuffle, and their number is rounded up to a divisor or a multiple of its partitions.
+Rows that were just grouped by their key are then sorted into buckets already, and need no second shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clientmart.runtime import input_bytes
 from clientmart.sources.registry import BUCKETED_TABLES, DATED_TABLES
@@ -51,20 +54,49 @@ class Layout:
         start = value if self.period == "day" else f"trunc({value}, '{self.period}')"
         return f"greatest(0, year({start}) * 10000 + month({start}) * 100 + day({start}))"
 
+    def follows_shuffle(self, spark: SparkSession, column: str | None) -> bool:
+        """Whether a shuffle by that column leaves each task with a part of one bucket, or with whole buckets."""
+        if not self.buckets or column != self.column:
+            return False
+        fewer, more = sorted([self.buckets, _shuffle_partitions(spark)])
+        return more % fewer == 0
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column."""
         return rows.selectExpr("*", f"{self.partition_of()} AS {self.name}")
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual))
+
+
+def _in_step_with(partitions: int, least: int) -> int:
+    divisors = (count for count in range(max(1, least), partitions) if partitions % count == 0)
+    return next(divisors, math.ceil(least / partitions) * partitions)
+
+
+def partition_bytes(spark: SparkSession) -> int:
+    """The size that a partition should have."""
+    return int(spark.conf.get(PARTITION_BYTES_SETTING, str(_DEFAULT_PARTITION_BYTES)))
+
+
 def choose_layout(table: str, *inputs: DataFrame) -> Layout | None:
     """The layout for a table that is written from these inputs. Logs and small reports have none."""
     if table not in _BUCKET_COLUMNS and table not in _DATE_COLUMNS:
         return None
-    settings = inputs[0].sparkSession.conf
-    partition_bytes = int(settings.get(PARTITION_BYTES_SETTING, str(_DEFAULT_PARTITION_BYTES)))
-    by_size = min(math.ceil(sum(map(input_bytes, inputs)) / partition_bytes), _MOST_BUCKETS_BY_SIZE)
-    count = max(by_size, int(settings.get(MIN_PARTITIONS_SETTING, str(_DEFAULT_MIN_PARTITIONS))))
+    spark = inputs[0].sparkSession
+    by_size = min(math.ceil(sum(map(input_bytes, inputs)) / partition_bytes(spark)), _MOST_BUCKETS_BY_SIZE)
+    least = int(spark.conf.get(MIN_PARTITIONS_SETTING, str(_DEFAULT_MIN_PARTITIONS)))
     if table in _BUCKET_COLUMNS:
-        return Layout(_BUCKET_COLUMNS[table], buckets=count)
-    period = next(period for period, per_year in _PERIODS_PER_YEAR.items() if count >= per_year)
+        return Layout(_BUCKET_COLUMNS[table], buckets=max(_in_step_with(_shuffle_partitions(spark), by_size), least))
+    period = next(period for period, per_year in _PERIODS_PER_YEAR.items() if max(by_size, least) >= per_year)
     return Layout(_DATE_COLUMNS[table], period=period)
+
+
+def still_fits(layout: Layout | None, table: str, rows: DataFrame) -> bool:
+    """Whether a table's rows still call for the same periods, or for its number of buckets within a factor of two."""
+    if layout is None:
+        return True
+    fitting = choose_layout(table, rows) or layout
+    return 1 / 2 < fitting.buckets / layout.buckets < 2 if layout.buckets else fitting == layout

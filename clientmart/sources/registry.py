@@ -40,6 +40,11 @@ class Source:
         """The name of the table that tells which bronze rows belong to a client."""
         return f"{self.table}_by_client"
 
+    @property
+    def key_index_table(self) -> str:
+        """The name of the table that tells which bronze rows hold a key other than the client."""
+        return f"{self.table}_by_key"
+
     @property
     def raw_schema(self) -> str:
         """The delivered columns, all as text."""
@@ -176,14 +181,24 @@ BUCKETED_TABLES = {
         "fact_trade",
         "fact_vendor_deposit_reconciliation",
         "client_activity",
+        "client_deposit_subtotals",
+        "client_trade_subtotals",
+        "keys_awaiting_signup",
         "stream_closed_trades",
+        "stream_trade_subtotals",
         "client_trade_totals",
         "signup_sightings",
         "orphan_deposits",
     ),
-    "deposit_id": ("staged_client_deposit", "staged_vendor_deposit", "silver_client_deposit"),
-    "trade_id": ("staged_client_trade", "silver_client_trade", "stream_counted_trades"),
-    "lsn": ("staged_client_cdc",),
+    "deposit_id": (
+        BASELINE_DEPOSITS.key_index_table,
+        VENDOR_DEPOSITS.key_index_table,
+        "staged_client_deposit",
+        "staged_vendor_deposit",
+        "silver_client_deposit",
+    ),
+    "trade_id": (TRADES.key_index_table, "staged_client_trade", "silver_client_trade", "stream_counted_trades"),
+    "lsn": (CHANGE_LOG.key_index_table, "staged_client_cdc"),
     "source_file_name": (*(source.table for source in SOURCES), MANIFEST, "silver_quarantine"),
     "export_name": ("bronze_replicas",),
 }
@@ -191,4 +206,5 @@ BUCKETED_TABLES = {
 # The tables that are read and changed by recent dates, under the date by which they are partitioned.
 DATED_TABLES = {
     "deposit_date": ("silver_vendor_deposit", "vendor_daily_totals"),
+    "effective_date": ("clients_by_event_date",),
 }

@@ -125,12 +125,12 @@ class Scan:
         """All rows."""
         return self._stacked(self.partitioned, self.flat)
 
-    def since(self, column: str, first_day: date) -> DataFrame:
-        """The rows from a date on. In a table that is partitioned by that date, earlier periods aren't read."""
-        layout, partitioned = self.table.layout, self.partitioned
+    def between(self, column: str, first_day: date, last_day: date) -> DataFrame:
+        """The rows of a range of dates. In a table that is partitioned by that date, other periods aren't read."""
+        layout, partitioned, ends = self.table.layout, self.partitioned, [literal(first_day), literal(last_day)]
         if partitioned is not None and layout and layout.period and layout.column == column:
-            partitioned = partitioned.where(f"{layout.name} >= {layout.partition_of(literal(first_day))}")
-        return self._stacked(partitioned, self.flat).where(f"{column} >= {literal(first_day)}")
+            partitioned = partitioned.where(f"{layout.name} BETWEEN {' AND '.join(map(layout.partition_of, ends))}")
+        return self._stacked(partitioned, self.flat).where(f"{column} BETWEEN {' AND '.join(ends)}")
 
     def having(self, keys: DataFrame) -> DataFrame:
         """The rows whose values in the columns of ``keys`` occur in ``keys``.
@@ -165,17 +165,21 @@ class Written(Measured):
         return replace(self, rows=self.rows.select(*columns), table=replace(self.table, schema=schema))
 
 
-def write_load(rows: DataFrame, table_folder: str, layout: Layout | None, **aggregates: str) -> Written:
+def write_load(
+    rows: DataFrame, table_folder: str, layout: Layout | None, grouped_by: str | None = None, **aggregates: str
+) -> Written:
     """Write rows as a new load, and observe their count and any ``aggregates`` on the way.
 
     Adaptive execution sizes the tasks: small partitions share one, and a hot key's partition is split over many.
-    A load without rows leaves no folder behind.
+    Rows that have just been ``grouped_by`` the bucket's column are written where they are. A load without rows leaves
+    no folder behind.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, f"{table_folder}/{LOAD_COLUMN}={uuid.uuid4().hex}")
     load = folder.path
     if layout:
-        dealt = layout.assign(rows).hint("rebalance", layout.name)
+        assigned = layout.assign(rows)
+        dealt = assigned if layout.follows_shuffle(spark, grouped_by) else assigned.hint("rebalance", layout.name)
         meter = Meter(dealt, **aggregates, partitions=f"collect_set({layout.name})")
         meter.rows.sortWithinPartitions(layout.name, layout.column).write.partitionBy(layout.name).parquet(load)
     else:

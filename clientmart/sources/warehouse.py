@@ -70,14 +70,19 @@ class Snapshot:
         """A table's rows. An input table that nothing has been written to is empty."""
         return self._scan(name).rows()
 
-    def read_since(self, name: str, column: str, first_day: date) -> DataFrame:
-        """A table's rows from a date on, without reading the partitions of earlier dates."""
-        return self._scan(name).since(column, first_day)
+    def read_since(self, name: str, column: str, first_day: date, last_day: date = date.max) -> DataFrame:
+        """A table's rows from a date on, perhaps only up to another, without reading the partitions of other dates."""
+        return self._scan(name).between(column, first_day, last_day)
 
     def find(self, name: str, keys: DataFrame) -> DataFrame:
         """A table's rows that hold one of the keys. Keys with the column it is partitioned by prune the scan."""
         return self._scan(name).having(keys)
 
+    def find_few(self, name: str, keys: DataFrame) -> DataFrame:
+        """Like ``find``, for mostly new keys. Beyond the key columns, only partitions that hold a match are read."""
+        present = self.measure(self.find(name, keys).select(*keys.columns).distinct())
+        return self.hold(self.find(name, present.rows)) if present.row_count else self.read(name).limit(0)
+
     def _scratch_folder(self) -> TemporaryFolder:
         with self._lock:
             self._scratch = self._scratch or scratch_folder(self.spark)
@@ -126,9 +131,10 @@ class Merged:
         return self.repeated("_stored - _given")
 
     @property
-    def changed(self) -> DataFrame:
-        """The added and the removed rows."""
-        return self.repeated("abs(_given - _stored)")
+    def steps(self) -> DataFrame:
+        """The added and the removed rows, each with the ``_step`` by which its number changed."""
+        changed = self.tally.where("_given != _stored").selectExpr("*", "bigint(_given - _stored) AS _step")
+        return changed.drop("_stored", "_given")
 
 
 class Draft(Snapshot):
@@ -149,16 +155,16 @@ class Draft(Snapshot):
         adopted = [self.read(name)] if table and table.adopted else []
         return self._chosen_layouts.setdefault(name, choose_layout(name, rows, *adopted))
 
-    def write(self, name: str, rows: DataFrame | Written, **aggregates: str) -> Written:
+    def write(self, name: str, rows: DataFrame | Written, grouped_by: str | None = None, **aggregates: str) -> Written:
         """Write rows as a load that fits the table, without making them part of it yet."""
         if isinstance(rows, Written):
             return rows
-        return write_load(rows, f"{self.root}/tables/{name}", self._layout(name, rows), **aggregates)
+        return write_load(rows, f"{self.root}/tables/{name}", self._layout(name, rows), grouped_by, **aggregates)
 
-    def replace(self, name: str, rows: DataFrame | Written) -> Written:
+    def replace(self, name: str, rows: DataFrame | Written, grouped_by: str | None = None) -> Written:
         """Make ``rows`` the whole table, in as many partitions as they need."""
         if not isinstance(rows, Written):
-            rows = write_load(rows, f"{self.root}/tables/{name}", choose_layout(name, rows))
+            rows = write_load(rows, f"{self.root}/tables/{name}", choose_layout(name, rows), grouped_by)
         self.drop(name)
         return self.append(name, rows)
 
@@ -184,8 +190,12 @@ class Draft(Snapshot):
             written = self.replace(name, rows)
             tally = written.rows.selectExpr("*", "0 AS _stored", "1 AS _given")
             return Merged(tally, written.row_count, written.row_count)
+        return self.exchange(name, self.find(name, keys), rows, keys.columns)
+
+    def exchange(self, name: str, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> Merged:
+        """Like ``merge``, for a caller who knows all ``stored`` rows of the keys. The table is not searched."""
         table = self.tables[name]
-        stored = self.find(name, keys).selectExpr("*", "1 AS _stored", "0 AS _given")
+        stored = stored.to(table.schema).selectExpr("*", "1 AS _stored", "0 AS _given")
         both = stored.union(rows.to(table.schema).selectExpr("*", "0", "1"))
         tally = self.measure(
             both.groupBy(*table.schema.names).agg(*named(_stored="sum(_stored)", _given="sum(_given)")),
@@ -196,6 +206,7 @@ class Draft(Snapshot):
         merged = Merged(tally.rows, tally.observed["given"], tally.observed["changed"])
         if reopened := tally.observed["displaced_in"]:
             is_reopened = "true" if table.adopted else f"{table.partition_of_row} IN ({', '.join(map(str, reopened))})"
+            keys = tally.rows.where(f"_stored > 0 AND {is_reopened}").select(*key)
             self._rewrite(name, reopened, keys, merged.repeated(f"IF({is_reopened}, _given, _given - _stored)"))
         elif merged.changed_count:
             self.append(name, merged.added)

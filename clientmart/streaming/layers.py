@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clientmart.functions.text import clean
-from clientmart.jobs import backlog, client_index, gold, serving, silver
+from clientmart.jobs import backlog, client_index, gold, running_totals, serving, silver
 from clientmart.jobs import curated as curated_stage
 from clientmart.jobs.runs import RowCounts, Run
 from clientmart.operators.ranking import first_per_key
 from clientmart.plans import curated
 from clientmart.plans.entities import CHANGE, TRADE, VENDOR_DEPOSIT, Entity
 from clientmart.plans.layers import Layers
+from clientmart.plans.subtotals import TRADE_SUBTOTALS
 from clientmart.runtime import concurrently
 from clientmart.settings import Settings
 from clientmart.sources.registry import LANDING_ORDER, ROW_KEY
@@ -26,6 +28,8 @@ COUNTED_TRADES = "stream_counted_trades"
 CLOSED_TRADES = "stream_closed_trades"
 TRADE_TOTALS = "client_trade_totals"
 
+_SUBTOTALS = replace(TRADE_SUBTOTALS, table="stream_trade_subtotals", fact_table=CLOSED_TRADES, counted="true")
+
 
 def stream_bronze(warehouse: Warehouse, input_dir: str, entity: Entity, pace: Pace) -> DataFrame:
     """The entity's bronze rows in ``input_dir``, as a stream."""
@@ -86,7 +90,7 @@ def total_trades(warehouse: Warehouse, input_dir: str, settings: Settings, pace:
 
 
 def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
-    """A first or last date can't be subtracted, so the clients that gain or lose a trade are summed afresh.
+    """Add the batch's new trades to their clients' totals. A client that loses a trade is summed afresh.
 
     The trades that count are kept twice: by id, to find what a new row competes with, and the closed ones by client.
     """
@@ -99,13 +103,13 @@ def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
     values = ["client_id", "trade_id", "trade_date", "realized_pnl_usd"]
     arrived = accepted.selectExpr(*values, "lower(status) = 'closed' AS is_closed", *LANDING_ORDER)
     if COUNTED_TRADES not in draft:
-        closed = draft.replace(COUNTED_TRADES, arrived).rows.where("is_closed").select(*values)
-        tables = {TRADE_TOTALS: curated.trade_totals(closed), CLOSED_TRADES: closed}
-        totals, _ = concurrently(draft.spark, [partial(draft.replace, *table) for table in tables.items()])
+        closed = draft.replace(COUNTED_TRADES, arrived, grouped_by="trade_id").rows.where("is_closed").select(*values)
+        store_totals = partial(draft.replace, TRADE_TOTALS, curated.trade_totals(closed), grouped_by="client_id")
+        totals, _ = concurrently(draft.spark, [store_totals, partial(draft.replace, CLOSED_TRADES, closed)])
         return RowCounts(rows_loaded=totals.row_count)
 
     arrived = draft.hold(arrived)
-    challenged = draft.hold(draft.find(COUNTED_TRADES, arrived.select("trade_id")))
+    challenged = draft.find_few(COUNTED_TRADES, arrived.select("trade_id"))
     contenders = arrived.selectExpr("*", "true AS is_new").unionByName(challenged.selectExpr("*", "false AS is_new"))
     # A trade that is merely sent again loses to the stored one, and changes nothing.
     firsts = first_per_key(contenders, ["trade_id"], [*LANDING_ORDER, "is_new"])
@@ -120,7 +124,8 @@ def _update_trade_totals(draft: Draft, run: Run, batch: DataFrame) -> RowCounts:
         draft.append(table, rows)
 
     tables = {COUNTED_TRADES: won, CLOSED_TRADES: won.where("is_closed").select(*values)}
-    concurrently(draft.spark, [partial(store, *table) for table in tables.items()])
-    clients = draft.hold(won.select("client_id").union(displaced.rows.select("client_id")).distinct())
-    totals = curated.trade_totals(draft.find(CLOSED_TRADES, clients))
+    note = partial(running_totals.note, draft, _SUBTOTALS, tables[CLOSED_TRADES], displaced.rows)
+    touched = partial(draft.hold, won.select("client_id").union(displaced.rows.select("client_id")).distinct())
+    clients, *_ = concurrently(draft.spark, [touched, note, *(partial(store, *table) for table in tables.items())])
+    totals = running_totals.current(draft, _SUBTOTALS, clients)
     return RowCounts(rows_loaded=draft.merge(TRADE_TOTALS, totals, clients).row_count)

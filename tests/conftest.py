@@ -1,17 +1,20 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from clientmart.cli import main
 from clientmart.queries.context import AS_OF, built_warehouse
 from clientmart.session import session_builder
 from clientmart.sources.warehouse import Warehouse
 from tests.support.expected import Expected, expected_from
 from tests.support.messy import write_messy_inputs
+from tests.support.small_warehouse import FIRST_DELIVERY, NOW, deliver
 
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
 
@@ -69,6 +72,21 @@ def messy(messy_dir: Path) -> Expected:
     return expected_from(messy_dir)
 
 
+@pytest.fixture(scope="session")
+def home(spark, tmp_path_factory):
+    """A folder with the first delivery and the warehouse built from it."""
+    folder = tmp_path_factory.mktemp("first-run")
+    paths = ["--input", deliver(folder / "inbox", FIRST_DELIVERY), "--warehouse", str(folder / "warehouse")]
+    assert main(["run", *paths, "--job", "bootstrap", *NOW], spark) == 0
+    return folder
+
+
+@pytest.fixture
+def warehouse(spark, home, tmp_path):
+    """A copy of the built warehouse that a test may change."""
+    return Warehouse(spark, shutil.copytree(home / "warehouse", tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings for the length of one test."""

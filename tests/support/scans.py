@@ -1,8 +1,10 @@
-"""What the scans of an executed query have read."""
+"""What the scans of an executed query have read, and what they must not read."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,21 @@ def partitions_of(folders: Iterable[str]) -> set[str]:
     return {folder.rpartition("/")[2] for folder in folders}
 
 
+@contextmanager
+def unreadable(folders: Iterable[str]) -> Iterator[None]:
+    """Corrupt the files of some folders on purpose, so that any task which opens one fails, and then restore them."""
+    files = [file for folder in folders for file in Path(folder.removeprefix("file:")).glob("*.parquet")]
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def _file_scans(node: Any) -> Iterator[Any]:
     kind = node.getClass().getSimpleName()
     if kind == "FileSourceScanExec":

@@ -160,10 +160,21 @@ def test_keys_that_are_not_broadcast_still_prune_by_date(spark, warehouse, confi
         assert partitions_read(found, "silver_vendor_deposit") == 2
 
 
+@pytest.mark.parametrize(("buckets", "files"), [(4, 8), (16, 16), (3, 3)])
+def test_grouped_rows_skip_the_second_shuffle_if_buckets_follow_the_first(spark, warehouse, configure, buckets, files):
+    configure({MIN_PARTITIONS_SETTING: buckets, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    counted = spark.range(1000).selectExpr("string(id) AS client_id").groupBy("client_id").count()
+    with warehouse.transaction() as draft:
+        assert len(draft.replace("client_activity", counted, grouped_by="client_id").rows.inputFiles()) == files
+
+
 def test_partitions_follow_the_size_of_the_input_and_outlast_a_change_of_settings(spark, warehouse, configure):
     with warehouse.transaction() as draft:
         held = draft.hold(spark.range(3000, numPartitions=1).selectExpr("id AS client_id"))
         configure({PARTITION_BYTES_SETTING: Path(held.inputFiles()[0].removeprefix("file:")).stat().st_size // 6 + 1})
+        configure({"spark.sql.shuffle.partitions": 4})
+        assert draft.replace("fact_trade", held).table.layout.buckets == 8
+        configure({"spark.sql.shuffle.partitions": 12})
         assert draft.replace("fact_trade", held).table.layout.buckets == 6
     configure({MIN_PARTITIONS_SETTING: 400})
     with warehouse.transaction() as draft:
