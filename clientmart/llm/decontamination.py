@@ -5,19 +5,23 @@ document contains the window if it has enough of those shingles at the same offs
 must be there, one of any ``n - needed + 1`` is, so only that many are joined: the rarest in the corpus, which yield
 the fewest candidates (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", ICDE 2006).
 
-The corpus is shingled once, and only shingles that the benchmark has leave the scan.
+The corpus is shingled once, and a sieve of bounded size lets only the benchmark's shingles, and a few others, leave the
+scan. Those that both sides have get a number, and windows are built from these alone. No shingle is shuffled as text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientmart.llm.documents import broadcast_if_small, document_key, without_keys
 from clientmart.llm.expressions import ascii_lower, fields, find_all, index_range, or_empty, words_at
+from clientmart.llm.sieve import sifted
+from clientmart.operators.joins import lookup
 from clientmart.runtime import materialize, scratch_folder
+from clientmart.sources.files import Folder
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -42,6 +46,11 @@ class Overlap:
         if self.shingle_words < 1 or (self.window_words is not None and self.window_words < 1):
             raise ValueError("windows and shingles need at least one word")
 
+    @property
+    def width(self) -> int:
+        """The words of a shingle, which is no longer than a window. A shorter item is one shingle."""
+        return min(self.shingle_words, self.window_words or self.shingle_words)
+
 
 def _words(text: str) -> Column:
     return find_all(ascii_lower(or_empty(text)), WORD)
@@ -56,64 +65,80 @@ def _shingles(words: Column, width: int) -> Column:
     return F.transform(starts, lambda start: F.concat_ws(" ", *words_at(words, start, width)))
 
 
-def _shingles_or_whole(words: Column, width: int | None) -> Column:
-    whole = F.array(F.array_join(words, " "))
-    return whole if width is None else F.when(F.size(words) > width, _shingles(words, width)).otherwise(whole)
-
-
-def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """``item_id``, the ``passage`` of each of its windows, and ``window``, which names the passage."""
-    items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
-    passages = items.select(
-        "item_id", F.explode(_shingles_or_whole(F.col("words"), overlap.window_words)).alias("passage")
+def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``item`` that has words, with the ``length`` of its windows and how many shingles each has and needs."""
+    spread = benchmark.select("item_id", "text").repartition(benchmark.sparkSession.sparkContext.defaultParallelism)
+    n_words = F.size("words")
+    length = F.least(n_words, F.lit(overlap.window_words).cast("int"))
+    n_shingles = F.greatest(F.lit(1), length - overlap.width + 1)
+    return (
+        spread.select(F.col("item_id").cast("string"), _words("text").alias("words"))
+        .where(n_words > 0)
+        .select(
+            "*",
+            F.monotonically_increasing_id().alias("item"),
+            n_words.alias("n_words"),
+            length.alias("length"),
+            n_shingles.alias("n_shingles"),
+            F.ceil(F.round(n_shingles * overlap.containment, 9)).cast("int").alias("needed"),
+        )
     )
-    return passages.where(F.col("passage") != "").withColumn("window", _digest(F.col("passage"))).distinct()
 
 
-def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row per window and ``offset``, with the window's ``length`` in words and its ``needed`` shingles."""
-    distinct = windows.select("window", "passage").distinct().select("window", F.split("passage", " ").alias("words"))
-    shingled = distinct.select(
-        "window",
-        F.size("words").alias("length"),
-        F.posexplode(_shingles_or_whole(F.col("words"), overlap.shingle_words)).alias("offset", "text"),
-    )
-    width = F.least("length", F.lit(overlap.shingle_words))
-    n_shingles = F.col("length") - width + 1
-    return shingled.select(
-        "window",
-        "length",
-        "offset",
-        width.alias("width"),
-        n_shingles.alias("n_shingles"),
-        F.ceil(F.round(n_shingles * overlap.containment, 9)).alias("needed"),
-        F.xxhash64("text").alias("probe"),
-        _digest(F.col("text")).alias("shingle"),
-    )
+def _item_shingles(items: DataFrame, overlap: Overlap) -> DataFrame:
+    words = F.col("words")
+    shingles = F.when(F.size(words) > overlap.width, _shingles(words, overlap.width))
+    or_whole = F.posexplode(shingles.otherwise(F.array(F.array_join(words, " "))))
+    return items.select("*", or_whole.alias("position", "text")).drop("words").withColumn("probe", F.xxhash64("text"))
 
 
-def _occurrences(docs: DataFrame, shingles: DataFrame, overlap: Overlap) -> DataFrame:
-    """Every ``position`` at which a document has a shingle of the benchmark."""
-    widths = {overlap.shingle_words, *(row.width for row in shingles.select("width").distinct().collect())}
+def _corpus_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     by_width = F.array(*(_shingles(F.col("words"), width) for width in sorted(widths)))
     return (
         docs.select(document_key(docs).alias("key"), _words("text").alias("words"))
         .select("key", F.size("words").alias("n_words"), F.explode(by_width).alias("shingles"))
         .select("key", "n_words", F.posexplode("shingles").alias("position", "text"))
         .withColumn("probe", F.xxhash64("text"))
-        .join(broadcast_if_small(shingles.select("probe").distinct()), "probe", "left_semi")
-        .select("key", "n_words", "position", _digest(F.col("text")).alias("shingle"))
-        .distinct()
     )
 
 
-def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _common_shingles(
+    docs: DataFrame, items: DataFrame, overlap: Overlap, scratch: Folder
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``position`` of a ``shingle`` that both sides have: in documents, and in items with its ``count``."""
+
+    def digested(shingles: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+        return sifted(shingles, wanted, n_wanted).withColumn("digest", _digest(F.col("text"))).drop("text")
+
+    n_words, widths = items.agg(F.sum("n_words"), F.collect_set(F.least("n_words", F.lit(overlap.width)))).first()
+    of_items, of_docs = _item_shingles(items, overlap), _corpus_shingles(docs, widths or [overlap.width])
+    passed = materialize(digested(of_docs, of_items, n_words or 0), scratch)
+    counted = passed.groupBy("digest", "probe").count()
+    found = materialize(counted.withColumn("shingle", F.monotonically_increasing_id()), scratch)
+    in_items = lookup(digested(of_items, found, found.count()).drop("probe"), found.drop("probe"), ["digest"], "inner")
+    in_items = materialize(in_items, scratch)
+    in_docs = lookup(passed, broadcast_if_small(in_items.select("digest", "shingle").distinct()), ["digest"], "inner")
+    return materialize(in_docs.select("key", "n_words", "position", "shingle").distinct(), scratch), in_items
+
+
+def _windows(in_items: DataFrame) -> DataFrame:
+    """Each ``window`` of which the corpus has enough ``shingles``, rarest first, with its ``item_ids``."""
+    starts = "explode(sequence(greatest(0, position - n_shingles + 1), least(position, n_words - length))) AS start"
+    shingle = fields(count=F.col("count"), offset=F.col("position") - F.col("start"), shingle=F.col("shingle"))
+    return (
+        in_items.selectExpr("*", starts)
+        .groupBy("item", "start", "item_id", "length", "needed")
+        .agg(F.sort_array(F.collect_list(shingle)).alias("shingles"))
+        .where("size(shingles) >= needed")
+        .groupBy("length", "needed", "shingles")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+        .withColumn("window", F.monotonically_increasing_id())
+    )
+
+
+def _prefixes(windows: DataFrame) -> DataFrame:
     """The rarest shingles of each window, so many that a stretch which contains the window has one of them."""
-    frequencies = occurrences.groupBy("shingle").count()
-    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = shingles.join(frequencies, "shingle", "left").withColumn("rank", F.row_number().over(rarest_first))
-    in_prefix = ranked.where("rank <= n_shingles - needed + 1 AND count IS NOT NULL")
-    return in_prefix.select("shingle", "window", "length", "offset")
+    return windows.selectExpr("window", "length", "inline(slice(shingles, 1, size(shingles) - needed + 1))")
 
 
 def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -126,9 +151,9 @@ def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _verified(candidates: DataFrame, windows: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The candidates that have the needed shingles of their window in the right places."""
-    wanted = broadcast_if_small(shingles.select("window", "length", "needed", "offset", "shingle"))
+    wanted = broadcast_if_small(windows.select("window", "length", "needed", F.inline("shingles")).drop("count"))
     return (
         candidates.join(wanted, "window")
         .withColumn("position", F.col("start") + F.col("offset"))
@@ -151,13 +176,11 @@ def _covered_words(sorted_spans: Column) -> Column:
 def _hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """``key``, ``spans`` and ``item_ids`` of the documents that contain a window."""
     scratch = scratch_folder(docs.sparkSession)
-    windows = materialize(_item_windows(benchmark, overlap), scratch)
-    shingles = materialize(_window_shingles(windows, overlap), scratch)
-    occurrences = materialize(_occurrences(docs, shingles, overlap), scratch)
-    prefixes = materialize(_prefixes(shingles, occurrences), scratch)
+    occurrences, in_items = _common_shingles(docs, materialize(_items(benchmark, overlap), scratch), overlap, scratch)
+    windows = materialize(_windows(in_items), scratch)
     hits = materialize(
-        _verified(_candidates(occurrences, prefixes), shingles, occurrences)
-        .join(broadcast_if_small(windows.select("window", "item_id")), "window")
+        _verified(_candidates(occurrences, _prefixes(windows)), windows, occurrences)
+        .join(broadcast_if_small(windows.select("window", F.explode_outer("item_ids").alias("item_id"))), "window")
         .groupBy("key")
         .agg(
             F.sort_array(F.collect_set("span")).alias("spans"),
@@ -177,6 +200,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     A null or empty text has no words, so it neither has nor causes a hit. Null and repeated document ids are
     reported like any other, each by its own text. Items that share a window are all listed, and a repeated item
     once. An item without an id marks words but isn't listed. Against an empty benchmark everything is clean.
+    Texts and items of any length are searched whole, further columns are ignored, and no documents give no rows.
     """
     n_words = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
     counted = docs.select(document_key(docs).alias("key"), n_words.alias("n_words"))

@@ -5,8 +5,9 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from clientmart.llm import queries
+from clientmart.llm import queries, sieve
 from clientmart.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from clientmart.llm.documents import BROADCAST_ROWS_SETTING
 from tests.llm.support import CLASHING_NAMES, bag, frame, random_words, with_clashing_columns
@@ -68,6 +69,15 @@ def test_a_whole_item_is_found_despite_a_replaced_word(spark):
     assert {row.doc_id: [tuple(span) for span in row.spans] for row in found.collect()} == {1: [(1, 35)], 2: [], 3: []}
 
 
+@pytest.mark.parametrize(("max_lines", "most_others"), [(2**19, 300), (1, 100_000)])
+def test_a_sieve_of_any_size_passes_all_that_is_wanted(spark, monkeypatch, max_lines, most_others):
+    monkeypatch.setattr(sieve, "_MAX_LINES", max_lines)
+    rows = spark.range(120_000).withColumn("probe", F.xxhash64("id"))
+    passed = sieve.sifted(rows, rows.where("id < 20000"), 20_000)
+    wanted, others = passed.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    assert wanted == 20_000 and others <= most_others
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
     docs = frame(spark, [(1, PASSAGE), (1, "clean"), (None, PASSAGE), (None, None), (2, "twice"), (2, "twice")])
     kept = drop_contaminated(with_clashing_columns(docs), frame(spark, [(1, PASSAGE)], ITEMS))
