@@ -4,13 +4,8 @@ The texts with a common leader form a cell. A task compares the texts of a cell
 text: how many documents it is linked to, and the smallest text that it is connected with. A pair that meets in several
 cells is counted in the first.
 
-A cell too large for one task is a crowd. Its shingles are counted, which settles the two usual causes in linear time:
-
-- Texts that only share boilerplate have too many shingles of their own to be similar to anything, and drop out.
-- Near copies of one text are all close to their core, the shingles that most of them have. Those so close that any
-  two must be similar form a clique, whose links follow from its size.
-
-What remains is cut into blocks, and every two blocks that aren't both of the clique meet in one tile.
+A cell too large for one task is a crowd. Most of its pairs are settled without a comparison (``crowds``), or have met
+in an earlier crowd. The rest of it is cut into blocks, and every two blocks meet in one tile.
 """
 
 from __future__ import annotations
@@ -22,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientmart.llm.batches import Columns, map_slices
+from clientmart.llm.crowds import Crowds
 from clientmart.llm.expressions import index_range
 from clientmart.llm.shingles import intersection_sizes, shingle_hashes
+from clientmart.operators.frames import union_all
 from clientmart.operators.joins import having_keys, lookup
 from clientmart.runtime import materialize
 from clientmart.sources.files import Folder
 
-_NO_CLIQUE = -1
+# The members of a group needn't be compared with each other. Besides these two, groups are named after a crowd.
+_NO_GROUP, _FAR = -1, -2
 # What a text weighs beyond its shingles, for its row and column in the matrix of a tile.
 _TEXT_WEIGHT = 1000
 
@@ -58,73 +55,50 @@ def _members(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _screen_crowds(crowded: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
-    """For each ``node`` of a crowd: whether it is ``isolated`` from all others of any crowd, and its ``clique``.
-
-    If a text lacks m shingles of a core of c and has e others, and (c - 2m) / (c + 2e) reaches the threshold, so does
-    its similarity with any other such text.
-    """
-
-    def shingle(batch: pa.RecordBatch) -> Columns:
-        sets = [shingle_hashes(text, similarity.shingle_words).view(np.int64) for text in batch["text"].to_pylist()]
-        return {"node": batch["node"], "home": batch["home"], "shingles": sets}
-
-    shingled = map_slices(crowded.select("node", "home", "text"), shingle, "node long, home long, shingles array<long>")
-    texts = materialize(shingled, scratch)
-    counts = materialize(
-        texts.select("node", "home", F.explode("shingles").alias("shingle"))
-        .groupBy("home", "shingle")
-        .agg(F.count("*").alias("n"), F.min("node").alias("node")),
-        scratch,
-    )
-    overall = counts.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("node").alias("node"))
-    private = overall.where("n = 1").groupBy("node").agg(F.count("*").alias("n_private"))
-    usual = lookup(counts.where("n > 1"), texts.groupBy("home").count(), ["home"]).where("2 * n > count")
-    cores = usual.groupBy("home").agg(F.collect_list("shingle").alias("core"))
-
-    measured = lookup(texts, cores, ["home"]).select(
-        "node",
-        "home",
-        F.array_size("shingles").alias("size"),
-        F.array_size("core").alias("core_size"),
-        F.array_size(F.array_intersect("shingles", "core")).alias("common"),
-    )
-    closeness = F.expr("(core_size - 2 * (core_size - common)) / (core_size + 2 * (size - common))")
-    return measured.join(private, "node", "left").select(
-        "node",
-        (F.expr("(size - coalesce(n_private, 0)) / size") < similarity.threshold).alias("isolated"),
-        F.when(closeness >= similarity.threshold, F.col("home")).alias("clique"),
-    )
-
-
 def _screened(candidates: DataFrame, similarity: Similarity, scratch: Folder) -> tuple[DataFrame, DataFrame | None]:
-    """The members that may have links, with their ``clique``; and the texts in cliques, if there is a crowd."""
-    members = _members(candidates)
-    weights = members.groupBy("cell").agg(F.sum("weight").alias("weight"))
-    crowds = materialize(weights.where(F.col("weight") > similarity.block_weight).select("cell"), scratch)
-    if crowds.count() == 0:
-        return members.withColumn("clique", F.lit(None).cast("long")), None
-
-    homes = having_keys(members.select("node", "cell"), crowds).groupBy("node").agg(F.min("cell").alias("home"))
-    verdicts = materialize(_screen_crowds(candidates.join(homes, "node"), similarity, scratch), scratch)
-    flagged = crowds.withColumn("crowd", F.lit(True))
-    judged = lookup(_members(candidates.join(verdicts, "node", "left")), flagged, ["cell"])
-    in_cliques = candidates.join(verdicts.where("clique IS NOT NULL"), "node").select("node", "copies", "clique")
-    return judged.where("crowd IS NULL OR NOT isolated"), in_cliques
+    """The members with their ``group`` and their ``text`` or ``difference``; and the texts in cliques, if any."""
+    placed = _members(candidates).select("node", "cell", "weight")
+    weights = placed.groupBy("cell").agg(F.sum("weight").alias("weight"))
+    heavy = weights.where(F.col("weight") > similarity.block_weight).selectExpr("cell", "true AS crowd")
+    if (heavy := materialize(heavy, scratch)).count() == 0:
+        absent = {"group": F.lit(None).cast("long"), "difference": F.lit(None).cast("array<long>")}
+        return _members(candidates).withColumns(absent), None
+
+    homes = having_keys(placed, heavy.select("cell")).groupBy("node").agg(F.min("cell").alias("home"))
+    half_a_block = similarity.block_weight // _TEXT_WEIGHT // 2
+    crowds = Crowds.count(candidates.join(homes, "node"), similarity.shingle_words, half_a_block, scratch)
+    verdicts = materialize(crowds.verdicts(similarity.threshold), scratch)
+
+    light = verdicts.where("is_light").select("node", "is_light")
+    staying = lookup(placed.join(light, "node", "left"), heavy, ["cell"]).where("crowd IS NULL OR is_light IS NULL")
+    cells = staying.select("node", "cell").union(crowds.prefix_cells(light, similarity.threshold))
+    leaders = cells.groupBy("node").agg(F.sort_array(F.collect_list("cell")).alias("leaders"))
+    described = candidates.drop("leaders", "text").join(verdicts, "node", "left")
+    members = materialize(lookup(_members(described.join(leaders, "node")).drop("leaders"), heavy, ["cell"]), scratch)
+
+    in_crowds = crowds.with_differences(members.where("crowd")).withColumns(
+        {
+            "group": F.expr(f"coalesce(nullif(home, cell), clique, IF(is_far, {_FAR}, NULL))"),
+            "weight": F.size("difference") + _TEXT_WEIGHT,
+        }
+    )
+    others = members.where("crowd IS NULL").join(candidates.select("node", "text"), "node")
+    in_cliques = described.where("clique IS NOT NULL").select("node", "copies", "clique")
+    return union_all([materialize(in_crowds, scratch), others.withColumn("group", F.col("clique"))]), in_cliques
 
 
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Deal each cell into blocks, those of its main clique last, and copy each block to the tiles it is part of."""
-    by_clique = members.groupBy("cell", "clique").agg(F.sum("weight").alias("weight"))
-    main = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    """Deal each cell into blocks, those of its main group last, and copy each block to the tiles it is part of."""
+    by_group = members.groupBy("cell", "group").agg(F.sum("weight").alias("weight"))
+    main = F.max(F.when(F.col("group").isNotNull(), F.struct("weight", "group")))
     settled_weight = F.coalesce(main.weight, F.lit(0))
-    cells = by_clique.groupBy("cell").agg(
-        main.clique.alias("main_clique"),
+    cells = by_group.groupBy("cell").agg(
+        main.group.alias("main_group"),
         F.ceil((F.sum("weight") - settled_weight) / block_weight).alias("n_open"),
         F.ceil(settled_weight / block_weight).alias("n_settled"),
     )
     n_open, n_settled, block, other = map(F.col, ("n_open", "n_settled", "block", "other"))
-    settled, dealt = F.col("clique") == F.col("main_clique"), F.xxhash64("node")
+    settled, dealt = F.col("group") == F.col("main_group"), F.xxhash64("node")
     return (
         lookup(members, cells.where("n_open > 0"), ["cell"], "inner")
         .withColumn("block", F.when(settled, n_open + F.pmod(dealt, n_settled)).otherwise(F.pmod(dealt, n_open)))
@@ -133,16 +107,16 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
             "cell",
             F.least(block, other).alias("low"),
             F.greatest(block, other).alias("high"),
-            F.coalesce("clique", F.lit(_NO_CLIQUE)).alias("clique"),
-            *("block", "node", "copies", "earlier", "text"),
+            F.coalesce("group", F.lit(_NO_GROUP)).alias("group"),
+            *("block", "node", "copies", "n_shingles", "earlier", "text", "difference"),
         )
     )
 
 
 def _first_connected(linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its component."""
+    """For each row of an adjacency matrix that has a link, the first row of its component."""
     roots = np.full(len(linked), -1)
-    for seed in range(len(linked)):
+    for seed in np.flatnonzero(linked.any(axis=1)):
         frontier = [seed] if roots[seed] < 0 else []
         while len(frontier):
             roots[frontier] = seed
@@ -150,19 +124,32 @@ def _first_connected(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _similarities(tile: pa.Table, low: np.ndarray, high: np.ndarray, shingle_words: int) -> np.ndarray:
+    """Of the ``low`` rows with the ``high`` ones. Two sets differ by as much as their differences from a third do."""
+    if tile["difference"].null_count:
+        sets = [shingle_hashes(text, shingle_words) for text in tile["text"].to_pylist()]
+    else:
+        sets = list(tile["difference"].to_numpy())
+    sizes = tile["n_shingles"].to_numpy()
+    left_out = (sizes - [len(each) for each in sets]) / 2
+    common = intersection_sizes(sets, low, high) + left_out[low, None] + left_out[high]
+    return common / (sizes[low, None] + sizes[high] - common)
+
+
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     tile = tile.sort_by("node")
-    nodes, copies, cliques, blocks = (tile[name].to_numpy() for name in ("node", "copies", "clique", "block"))
-    sets = [shingle_hashes(text, similarity.shingle_words) for text in tile["text"].to_pylist()]
-    sizes, common = np.array([len(each) for each in sets]), intersection_sizes(sets)
-    linked = common / (sizes[:, None] + sizes - common) >= similarity.threshold
-    np.fill_diagonal(linked, False)
-
-    counted_here = intersection_sizes([np.array(cells, np.int64) for cells in tile["earlier"].to_pylist()]) == 0
-    counted_here &= (cliques[:, None] != cliques) | (cliques == _NO_CLIQUE)
-    if tile["low"][0] != tile["high"][0]:
-        counted_here &= blocks[:, None] != blocks
-    partners = (linked & counted_here) @ copies
+    nodes, copies, groups, blocks = (tile[name].to_numpy() for name in ("node", "copies", "group", "block"))
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+    similar = _similarities(tile, low, high, similarity.shingle_words) >= similarity.threshold
+    counted_here = intersection_sizes(list(tile["earlier"].to_numpy()), low, high) == 0
+    counted_here &= (groups[low, None] != groups[high]) | (groups[high] == _NO_GROUP)
+
+    def adjacency(pairs: np.ndarray) -> np.ndarray:
+        matrix, (rows, columns) = np.zeros((len(tile), len(tile)), bool), np.nonzero(pairs)
+        matrix[low[rows], high[columns]] = matrix[high[columns], low[rows]] = low[rows] != high[columns]
+        return matrix
+
+    linked, partners = adjacency(similar), np.einsum("ab,b->a", adjacency(similar & counted_here), copies)
     found = pa.table({"node": nodes, "root": nodes[_first_connected(linked)], "partners": partners})
     return found.filter(linked.any(axis=1))
 

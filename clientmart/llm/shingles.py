@@ -26,21 +26,21 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
-def intersection_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """The number of common elements of every two different sets, as a product of their incidence matrices."""
+def intersection_sizes(sets: Sequence[np.ndarray], some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many elements each of some sets shares with each different one of others, as a product of two matrices."""
     owners = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
     elements = np.concatenate(sets)
-    order = np.argsort(elements, kind="stable")
+    order = np.argsort(elements)
     repeats = np.zeros(len(order) + 1, bool)
     repeats[1:-1] = np.diff(elements[order]) == 0
     shared = repeats[1:] | repeats[:-1]
     owners, columns = owners[order][shared], np.cumsum(~repeats[:-1][shared]) - 1
 
-    sizes = np.zeros((len(sets), len(sets)), np.int32)
+    sizes = np.zeros((len(some), len(others)), np.int32)
     n_columns, step = columns.max(initial=-1) + 1, max(1, _MATRIX_CELLS // len(sets))
     for first in range(0, n_columns, step):
         start, end = np.searchsorted(columns, [first, first + step])
         incidence = np.zeros((len(sets), min(step, n_columns - first)), np.float32)
         incidence[owners[start:end], columns[start:end] - first] = 1
-        sizes += (incidence @ incidence.T).astype(np.int32)
+        sizes += (incidence[some] @ incidence[others].T).astype(np.int32)
     return sizes

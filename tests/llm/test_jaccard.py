@@ -71,6 +71,20 @@ def test_crowds_of_close_copies_and_of_boilerplate_need_almost_no_comparisons(sp
     assert tiled[0] < 50
 
 
+def test_twins_under_boilerplate_leave_their_crowd_and_templates_travel_as_differences(spark, monkeypatch):
+    chance, template, boilerplate, tiled = random.Random(3), random_words(1, 200), random_words(2, 100), []
+    pages = [boilerplate + random_words(1000 + number, 40) for number in range(100)]
+    texts = [" ".join([*page, ending]) for page in pages for ending in ("first", "second")]
+    for number in range(200):
+        places = chance.sample(range(200), chance.randint(2, 6))
+        texts.append(" ".join(f"own{number}" if at in places else word for at, word in enumerate(template)))
+    docs, tiles = list(enumerate(texts)), links._tiles
+    monkeypatch.setattr(links, "_tiles", lambda *given: tiled.extend(tiles(*given).collect()) or tiles(*given))
+    assert bag(jaccard_join(frame(spark, docs), Similarity(block_weight=20_000))) == brute_force(docs)
+    in_crowds = [row for row in tiled if row.text is None]
+    assert {row.n_shingles for row in in_crowds} == {196} and max(len(row.difference) for row in in_crowds) <= 60
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(random_words(1, 100))
     docs = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (5, "unlike"), (7, None), (8, None)]
