@@ -10,7 +10,7 @@ of those that several blocks hold; for the others a block's own count is the tot
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientmart.llm.batches import Columns, offsets_of
-from clientmart.llm.token_blocks import BLOCK_COLUMNS, SIDES, Block, apply_totals, by_block, count_rows, cut_into_blocks
+from clientmart.llm.token_blocks import (
+    BLOCK_COLUMNS,
+    COUNT_COLUMNS,
+    PLACE_COLUMNS,
+    SIDES,
+    Block,
+    apply_totals,
+    by_block,
+    count_rows,
+    cut_into_blocks,
+    numbered,
+)
 from clientmart.operators.frames import union_all
 from clientmart.runtime import scratch_folder, session_with
 
@@ -75,22 +86,23 @@ class _Step:
         self._folder.remove()
 
 
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("gram").agg(*(F.sum(side).alias(side) for side in SIDES), F.count("*").alias("blocks"))
+def _totals(grams: Callable[[str], DataFrame]) -> DataFrame:
+    sums = (F.sum(side).alias(side) for side in SIDES)
+    return grams(COUNT_COLUMNS).groupBy("gram").agg(*sums, F.count("*").alias("blocks"))
 
 
-def _handed_back(counts: DataFrame, totals: _Step) -> _Step:
+def _handed_back(grams: Callable[[str], DataFrame], totals: _Step) -> _Step:
     """For each ``block``, the totals at those places whose gram other blocks hold too."""
     shared = totals.rows.where("blocks > 1")
-    answers = _Step(by_block(counts.drop(*SIDES).join(shared, "gram").select("block", "place", *SIDES)))
+    answers = _Step(by_block(grams(PLACE_COLUMNS).join(shared, "gram").select("block", "place", *SIDES)))
     totals.free()
     return answers
 
 
 def _with_vocabulary(blocks: _Step) -> tuple[_Step, _Census]:
     """Store the blocks anew, with the corpus-wide counts of their words and without those that occur only once."""
-    counts = count_rows(blocks.rows, Block.word_rows)
-    words, known = _Step(_totals(counts)), F.col("corpus") >= _MIN_WORD_COUNT
+    grams = partial(count_rows, blocks.rows, Block.word_rows)
+    words, known = _Step(_totals(grams)), F.col("corpus") >= _MIN_WORD_COUNT
     unknown_sums = (F.sum(F.when(~known, F.col(side))) for side in SIDES)
     n_known, *sums = (n or 0 for n in words.rows.agg(F.count_if(known), *map(F.sum, SIDES), *unknown_sums).first())
     n_tokens, n_unknown = tuple(sums[:2]), tuple(sums[2:])
@@ -100,7 +112,7 @@ def _with_vocabulary(blocks: _Step) -> tuple[_Step, _Census]:
         word_counts[:, places] = totals
         yield block.with_vocabulary(word_counts, word_counts[-1] >= _MIN_WORD_COUNT, n_unknown).as_row()
 
-    answers = _handed_back(counts, words)
+    answers = _handed_back(grams, words)
     resolved = _Step(apply_totals(blocks.rows, answers.rows, resolve, BLOCK_COLUMNS), rows_per_file=_BLOCKS_PER_FILE)
     for step in (blocks, answers):
         step.free()
@@ -108,8 +120,8 @@ def _with_vocabulary(blocks: _Step) -> tuple[_Step, _Census]:
 
 
 def _bigram_totals(blocks: DataFrame, share: int, shares: int) -> _Step:
-    counts = count_rows(blocks, partial(Block.bigram_rows, share=share, shares=shares))
-    return _handed_back(counts, _Step(_totals(counts).where("blocks > 1")))
+    grams = partial(count_rows, blocks, partial(Block.bigram_rows, share=share, shares=shares))
+    return _handed_back(grams, _Step(_totals(grams).where("blocks > 1")))
 
 
 def _score_block(
@@ -124,8 +136,8 @@ def _score_block(
         owners, previous = np.repeat(np.arange(len(lengths)), lengths), block.previous[positions] - positions.start
 
         def in_own_document(numbers: np.ndarray) -> np.ndarray:
-            _, index, counts = np.unique(owners << 32 | numbers, return_inverse=True, return_counts=True)
-            return counts[index]
+            pairs = numbered(numbers * len(lengths) + owners)
+            return np.bincount(pairs)[pairs]
 
         def losses(words: np.ndarray, bigrams: np.ndarray, n_tokens: int, is_member: np.ndarray | bool) -> np.ndarray:
             seen = words[tokens] - own_words * is_member

@@ -24,7 +24,8 @@ from clientmart.llm.batches import Columns, arrow_schema, offsets_of, slices
 END = "END"
 
 SIDES = ("target", "corpus")
-COUNT_COLUMNS = "block long, place int, gram long, target long, corpus long"
+COUNT_COLUMNS = "gram long, target int, corpus int"
+PLACE_COLUMNS = "gram long, place int, block long"
 
 _PACKED = ("in_target", "lengths", "tokens", "words", "word_counts")
 BLOCK_COLUMNS = ", ".join(["block long", "doc_ids array<long>", *(f"{name} binary" for name in _PACKED)])
@@ -43,17 +44,34 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Integers in a fraction of the space of an array column: their bytes are grouped by place and compressed."""
-    return zstandard.compress(np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    octets = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8)
+    width = (int(octets.view("<u8").max(initial=1)).bit_length() + 7) // 8
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(octets[:, :width].T).tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    by_place = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(list(by_place), axis=1).view("<i8").ravel()
+    by_place = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    octets = np.zeros((by_place.shape[1], 8), np.uint8)
+    for place, values in enumerate(by_place):
+        octets[:, place] = values
+    return octets.view("<i8").ravel()
 
 
-def tally(numbers: np.ndarray, in_target: np.ndarray, size: int) -> np.ndarray:
-    """Two rows: how often each number below ``size`` occurs in target documents, and in all documents."""
-    return np.stack([np.bincount(side, minlength=size) for side in (numbers[in_target], numbers)])
+def numbered(values: np.ndarray) -> np.ndarray:
+    """The rank of each integer among the distinct ones, none of which is negative."""
+    index_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + index_bits > 63:
+        return np.unique(values, return_inverse=True)[1]
+    # Sorting values with their index attached is several times faster than sorting indexes by their values.
+    tagged, numbers = np.sort(values << index_bits | np.arange(len(values))), np.empty(len(values), np.int64)
+    numbers[tagged & (2**index_bits - 1)] = np.cumsum(np.diff(tagged >> index_bits, prepend=-1) > 0) - 1
+    return numbers
+
+
+def _tally(numbers: np.ndarray, in_target: np.ndarray) -> np.ndarray:
+    """Two rows: how often each number occurs in target documents, and in all documents."""
+    overall = np.bincount(numbers)
+    return np.stack([np.bincount(numbers[in_target], minlength=len(overall)), overall])
 
 
 @dataclass(frozen=True)
@@ -75,7 +93,7 @@ class Block:
         spellings = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         words = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
         in_target, tokens = docs["in_target"].to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
-        counts = tally(tokens, np.repeat(in_target, lengths.to_numpy()), len(words))
+        counts = _tally(tokens, np.repeat(in_target, lengths.to_numpy()))
         return cls(number, docs["doc_id"].to_pylist(), in_target, lengths.to_numpy(), tokens, words, counts)
 
     @classmethod
@@ -111,21 +129,20 @@ class Block:
             yield slice(first, end), slice(offsets[first], offsets[end])
 
     def bigrams(self, positions: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
-        """Number the distinct bigrams that end at some positions. Returns the number at each, and their ``tally``."""
-        pairs = self.tokens[self.previous[positions]] * len(self.words) + self.tokens[positions]
-        distinct, numbers = np.unique(pairs, return_inverse=True)
-        return numbers, tally(numbers, self.token_in_target[positions], len(distinct))
+        """Number the distinct bigrams that end at some positions. Returns the number at each, and their counts."""
+        numbers = numbered(self.tokens[self.previous[positions]] * len(self.words) + self.tokens[positions])
+        return numbers, _tally(numbers, self.token_in_target[positions])
 
     def _count_rows(self, places: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> Columns:
         sides = dict(zip(SIDES, counts, strict=True))
         return {"block": np.full(len(places), self.number), "place": places, "gram": grams, **sides}
 
     def word_rows(self) -> Columns:
-        """``COUNT_COLUMNS`` of each distinct word, whose ``place`` is its index."""
+        """The gram and counts of each distinct word, whose ``place`` is its index."""
         return self._count_rows(np.arange(len(self.words)), self.words, self.word_counts)
 
     def bigram_rows(self, share: int, shares: int) -> Columns:
-        """``COUNT_COLUMNS`` of one share of the distinct bigrams. The ``place`` of each is a position where it ends."""
+        """The same for one share of the distinct bigrams. The ``place`` of each is a position where it ends."""
         positions = np.flatnonzero((self.words % shares == share)[self.tokens])
         numbers, counts = self.bigrams(positions)
         places = np.empty(counts.shape[1], np.int64)
@@ -157,16 +174,16 @@ def cut_into_blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
     return docs.mapInArrow(cut, BLOCK_COLUMNS)
 
 
-def count_rows(blocks: DataFrame, count: Callable[[Block], Columns]) -> DataFrame:
-    """The rows of ``COUNT_COLUMNS`` that each block gives. Nothing is shuffled."""
-    schema = arrow_schema(COUNT_COLUMNS)
+def count_rows(blocks: DataFrame, count: Callable[[Block], Columns], columns: str) -> DataFrame:
+    """Some columns of the rows that each block gives. Nothing is shuffled."""
+    schema = arrow_schema(columns)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
                 yield pa.RecordBatch.from_pydict(count(Block.of_row(batch, at)), schema)
 
-    return blocks.mapInArrow(run, COUNT_COLUMNS)
+    return blocks.mapInArrow(run, columns)
 
 
 def by_block(totals: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from itertools import pairwise
 from pathlib import Path
 from statistics import fmean, mean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clientmart.llm import cross_entropy, queries
 from clientmart.llm.cross_entropy import BigramModels, score_cross_entropy
+from clientmart.llm.token_blocks import numbered
 from tests.llm.support import frame, stored_rows, with_clashing_columns
 
 FLAGGED = "doc_id long, text string, good boolean"
@@ -75,6 +77,11 @@ def test_spark_itself_sums_a_bigram_that_every_block_holds(spark, monkeypatch):
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(list(map(fmean, brute_force(docs, models))))
 
 
+@pytest.mark.parametrize("largest", [9, 2**60 - 1, 2**62])
+def test_integers_of_any_size_are_numbered_by_rank(largest):
+    assert numbered(np.array([largest, 0, 5, largest, 5])).tolist() == [2, 0, 1, 2, 1]
+
+
 def test_nothing_but_the_scores_is_left_behind(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     folders, settings = set(shared.iterdir()), spark.conf.getAll
