@@ -5,12 +5,13 @@ are word bigram models with one vocabulary and the same smoothing, counted over
 
 The vocabulary and the bigrams grow with the corpus and are never gathered in one place. Each block of documents
 (``token_blocks``) counts its distinct words, and later its bigrams. Spark sums these counts, and joins back the totals
-of those that several blocks hold; for the others a block's own count is the total.
+of those that several blocks hold; for the others a block's own count is the total. The hot keys of that join are
+looked up instead (``common_grams``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientmart.llm.batches import Columns, offsets_of
+from clientmart.llm.common_grams import CommonGrams
 from clientmart.llm.token_blocks import (
     BLOCK_COLUMNS,
     COUNT_COLUMNS,
@@ -42,9 +44,11 @@ _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy
 _BLOCKS_PER_FILE = 16
 
 # Every step is stored, so its shuffle files can go at once. A join hashes its totals where they measure small enough.
+# Most grams of a task are distinct, so a small hash map in front of the real one would only ever be missed.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 
@@ -54,13 +58,15 @@ class BigramModels:
 
     Attributes:
         prior: The weight, in tokens, of the next simpler model in each estimate.
-        block_tokens: The size of a unit of work. Like the next one, it has no effect on the result.
+        block_tokens: The size of a unit of work. Like the next two, it has no effect on the result.
         shares: Bigrams are summed in this many parts, one after another. More of them need less disk at a time.
+        common_grams: The most words, and bigrams of a share, whose totals are broadcast instead of joined.
     """
 
     prior: float = 1000.0
     block_tokens: int = 2_000_000
     shares: int = 3
+    common_grams: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -86,50 +92,57 @@ class _Step:
         self._folder.remove()
 
 
-def _totals(grams: Callable[[str], DataFrame]) -> DataFrame:
+def _totals(blocks: DataFrame, count: Callable[[Block], Columns]) -> DataFrame:
     sums = (F.sum(side).alias(side) for side in SIDES)
-    return grams(COUNT_COLUMNS).groupBy("gram").agg(*sums, F.count("*").alias("blocks"))
+    return count_rows(blocks, count, COUNT_COLUMNS).groupBy("gram").agg(*sums, F.count("*").alias("blocks"))
 
 
-def _handed_back(grams: Callable[[str], DataFrame], totals: _Step) -> _Step:
-    """For each ``block``, the totals at those places whose gram other blocks hold too."""
+def _handed_back(
+    blocks: DataFrame, count: Callable[[Block], Columns], totals: _Step, models: BigramModels
+) -> tuple[CommonGrams, _Step]:
+    """The totals of the commonest grams, and for each ``block`` those of its other grams that further blocks hold."""
     shared = totals.rows.where("blocks > 1")
-    answers = _Step(by_block(grams(PLACE_COLUMNS).join(shared, "gram").select("block", "place", *SIDES)))
+    common = CommonGrams.among(shared, models.common_grams)
+    places = count_rows(blocks, lambda block: common.others(count(block)), PLACE_COLUMNS)
+    answers = _Step(by_block(places.join(shared, "gram").select("block", "place", *SIDES)))
     totals.free()
-    return answers
+    return common, answers
 
 
-def _with_vocabulary(blocks: _Step) -> tuple[_Step, _Census]:
+def _with_vocabulary(blocks: _Step, models: BigramModels) -> tuple[_Step, _Census]:
     """Store the blocks anew, with the corpus-wide counts of their words and without those that occur only once."""
-    grams = partial(count_rows, blocks.rows, Block.word_rows)
-    words, known = _Step(_totals(grams)), F.col("corpus") >= _MIN_WORD_COUNT
+    words, known = _Step(_totals(blocks.rows, Block.word_rows)), F.col("corpus") >= _MIN_WORD_COUNT
     unknown_sums = (F.sum(F.when(~known, F.col(side))) for side in SIDES)
     n_known, *sums = (n or 0 for n in words.rows.agg(F.count_if(known), *map(F.sum, SIDES), *unknown_sums).first())
     n_tokens, n_unknown = tuple(sums[:2]), tuple(sums[2:])
+    common, answers = _handed_back(blocks.rows, Block.word_rows, words, models)
 
     def resolve(block: Block, places: np.ndarray, totals: np.ndarray) -> Iterator[Columns]:
         word_counts = block.word_counts.copy()
         word_counts[:, places] = totals
+        common.fill_in(block.words, word_counts)
         yield block.with_vocabulary(word_counts, word_counts[-1] >= _MIN_WORD_COUNT, n_unknown).as_row()
 
-    answers = _handed_back(grams, words)
     resolved = _Step(apply_totals(blocks.rows, answers.rows, resolve, BLOCK_COLUMNS), rows_per_file=_BLOCKS_PER_FILE)
-    for step in (blocks, answers):
+    for step in (blocks, common, answers):
         step.free()
     return resolved, _Census(n_known + any(n_unknown), n_tokens, n_unknown)
 
 
-def _bigram_totals(blocks: DataFrame, share: int, shares: int) -> _Step:
-    grams = partial(count_rows, blocks, partial(Block.bigram_rows, share=share, shares=shares))
-    return _handed_back(grams, _Step(_totals(grams).where("blocks > 1")))
+def _bigram_totals(blocks: DataFrame, share: int, models: BigramModels) -> tuple[CommonGrams, _Step]:
+    count = partial(Block.bigram_rows, share=share, shares=models.shares)
+    return _handed_back(blocks, count, _Step(_totals(blocks, count).where("blocks > 1")), models)
 
 
 def _score_block(
-    block: Block, places: np.ndarray, totals: np.ndarray, census: _Census, prior: float
+    block: Block, places: np.ndarray, totals: np.ndarray, common: Sequence[CommonGrams], census: _Census, prior: float
 ) -> Iterator[Columns]:
     """The bits that each token costs under the target and the background model, its own document left out of both."""
     bigram_numbers, bigram_counts = block.bigrams()
     bigram_counts[:, bigram_numbers[places]] = totals
+    grams = block.bigram_grams(bigram_numbers, np.arange(len(bigram_numbers)))[1]
+    for share in common:
+        share.fill_in(grams, bigram_counts)
 
     def score(documents: slice, positions: slice) -> Columns:
         lengths, tokens, bigram_at = block.lengths[documents], block.tokens[positions], bigram_numbers[positions]
@@ -184,12 +197,12 @@ def score_cross_entropy(
     spark, flag = docs.sparkSession, F.coalesce(in_target, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long"), "text", flag.alias("in_target"))
     cut = _Step(cut_into_blocks(rows, models.block_tokens), session_with(spark, _STEP_SETTINGS), _BLOCKS_PER_FILE)
-    blocks, census = _with_vocabulary(cut)
-    totals = [_bigram_totals(blocks.rows, share, models.shares) for share in range(models.shares)]
+    blocks, census = _with_vocabulary(cut, models)
+    common, totals = zip(*(_bigram_totals(blocks.rows, share, models) for share in range(models.shares)), strict=True)
 
-    score = partial(_score_block, census=census, prior=models.prior)
+    score = partial(_score_block, common=common, census=census, prior=models.prior)
     columns = _SCORES + (", token_differences array<float>" if per_token else "")
     scores = _Step(apply_totals(blocks.rows, union_all(step.rows for step in totals), score, columns), spark)
-    for step in (blocks, *totals):
+    for step in (blocks, *common, *totals):
         step.free()
     return scores.rows

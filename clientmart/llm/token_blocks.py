@@ -145,11 +145,15 @@ class Block:
         """The same for one share of the distinct bigrams. The ``place`` of each is a position where it ends."""
         positions = np.flatnonzero((self.words % shares == share)[self.tokens])
         numbers, counts = self.bigrams(positions)
-        places = np.empty(counts.shape[1], np.int64)
+        return self._count_rows(*self.bigram_grams(numbers, positions), counts)
+
+    def bigram_grams(self, numbers: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A place and the gram of each distinct bigram, given the ``numbers`` of those that end at the positions."""
+        places = np.empty(numbers.max(initial=-1) + 1, np.int64)
         places[numbers] = positions
         first, second = (self.words.view(np.uint64)[self.tokens[at]] for at in (self.previous[places], places))
         grams = (first ^ first >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + second
-        return self._count_rows(places, grams.view(np.int64), counts)
+        return places, grams.view(np.int64)
 
     def with_vocabulary(self, word_counts: np.ndarray, known: np.ndarray, unknown_counts: tuple[int, int]) -> Block:
         """The block with other counts, and with one unknown word in place of all that aren't ``known``."""
@@ -187,14 +191,27 @@ def count_rows(blocks: DataFrame, count: Callable[[Block], Columns], columns: st
 
 
 def by_block(totals: DataFrame) -> DataFrame:
-    """Totals (``block``, ``place`` and both sides) as one row per block, to be stored until they are applied."""
+    """Totals (``block``, ``place`` and both sides) as one row per block, to be stored until they are applied.
+
+    Each batch's rows of one block are combined before the shuffle, which costs far more per row than per value.
+    """
+    names = ("place", *SIDES)
+    combined = "block long, place array<int>, target array<long>, corpus array<long>"
+    schema = arrow_schema(combined)
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.take(np.argsort(batch["block"].to_numpy(), kind="stable"))
+            starts = np.flatnonzero(np.diff(ordered["block"].to_numpy(), prepend=-1))
+            lists = {name: pa.ListArray.from_arrays(np.append(starts, len(batch)), ordered[name]) for name in names}
+            yield pa.RecordBatch.from_pydict({"block": ordered["block"].take(starts), **lists}, schema)
 
     def gather(own: pa.Table) -> pa.Table:
-        columns = np.stack([own[name].to_numpy() for name in ("place", *SIDES)])
+        columns = np.stack([own[name].combine_chunks().flatten().to_numpy() for name in names])
         ordered = columns.take(np.argsort(columns[0]), axis=1)
         return pa.table({"block": own["block"][:1], "totals": [_pack(ordered)]})
 
-    return totals.groupBy("block").applyInArrow(gather, "block long, totals binary")
+    return totals.mapInArrow(combine, combined).groupBy("block").applyInArrow(gather, "block long, totals binary")
 
 
 def apply_totals(

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientmart.llm import cross_entropy, queries
+from clientmart.llm.common_grams import CommonGrams
 from clientmart.llm.cross_entropy import BigramModels, score_cross_entropy
 from clientmart.llm.token_blocks import numbered
 from tests.llm.support import frame, stored_rows, with_clashing_columns
@@ -77,6 +78,21 @@ def test_spark_itself_sums_a_bigram_that_every_block_holds(spark, monkeypatch):
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(list(map(fmean, brute_force(docs, models))))
 
 
+@pytest.mark.parametrize("common_grams", [0, 12])
+def test_scores_are_the_same_whichever_totals_are_joined(spark, common_grams):
+    docs = [(n, f"of the w{n % 50} x{n % 7} y{n // 2} z{n}", n % 3 == 0) for n in range(150)]
+    models = BigramModels(block_tokens=20, shares=2, common_grams=common_grams)
+    scored = score_cross_entropy(frame(spark, docs, FLAGGED), F.col("good"), models)
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(list(map(fmean, brute_force(docs, models))))
+
+
+@pytest.mark.parametrize(("limit", "joined"), [(0, [-1, 2, 3, 4]), (2, [2, 3, 4]), (3, [4]), (4, [])])
+def test_no_more_grams_are_broadcast_than_the_limit_even_if_they_tie(spark, limit, joined):
+    totals = [(-1, 1, 90, 90), (2, 0, 9, 9), (3, 0, 9, 9), (4, 0, 2, 2)]
+    common = CommonGrams.among(frame(spark, totals, "gram long, target long, corpus long, blocks long"), limit)
+    assert common.others({"gram": np.array([-1, 2, 3, 4])})["gram"].tolist() == joined
+
+
 @pytest.mark.parametrize("largest", [9, 2**60 - 1, 2**62])
 def test_integers_of_any_size_are_numbered_by_rank(largest):
     assert numbered(np.array([largest, 0, 5, largest, 5])).tolist() == [2, 0, 1, 2, 1]
