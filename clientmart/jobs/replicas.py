@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from clientmart.functions.sql import literal, named
 from clientmart.operators.frames import union_all
 from clientmart.operators.joins import having_keys
-from clientmart.runtime import for_each
+from clientmart.runtime import for_each, materialize
 from clientmart.sources.csv_exports import read_csv, with_export_name, write_csv_per_source_file
 from clientmart.sources.files import Folder
 from clientmart.sources.registry import FILE_KEY, SOURCES, Source
@@ -83,9 +83,11 @@ def superseded_folders(warehouse: Warehouse) -> list[str]:
         return []
     root = Folder(warehouse.spark, warehouse.root)
     stale = having_keys(tables.read(SUPERSEDED_REPLICAS), tables.read(REPLICAS).select("folder").distinct())
+    # An iterator outlasts its query, and with it the shuffle files.
+    places = materialize(stale.select("folder", "export_name"))
     paths = (
         f"{folder}/export_name={_ESCAPED_IN_FOLDERS.sub(lambda found: f'%{ord(found[0]):02X}', name)}"
-        for folder, name in stale.select("folder", "export_name").toLocalIterator()
+        for folder, name in places.toLocalIterator()
     )
     return [f"{root.path}/{path}" for path in paths if root.contains(path)]
 

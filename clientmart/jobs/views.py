@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from clientmart.jobs.runs import run_tables
 from clientmart.plans import curated, privacy
 from clientmart.plans.layers import Layers
@@ -10,10 +12,18 @@ from clientmart.sources.warehouse import Warehouse
 ACTIVITY_VIEW = "client_activity_all"
 
 
+def _publish(layers: Layers, name: str, rows: DataFrame) -> None:
+    """Create the view in the user's session. Large tables are read by another, and a union belongs to its left side."""
+    spark = layers.stored.opened_by
+    if rows.sparkSession is not spark:
+        rows = spark.createDataFrame([], rows.schema).limit(0).union(rows)
+    rows.createOrReplaceTempView(name)
+
+
 def publish_activity_view(layers: Layers) -> None:
     """Create or replace the view of client activity that hides neither deleted clients nor open trades."""
     activity = curated.unfiltered_client_activity(*(layers[table] for table in curated.ACTIVITY_INPUTS))
-    activity.createOrReplaceTempView(ACTIVITY_VIEW)
+    _publish(layers, ACTIVITY_VIEW, activity)
 
 
 def publish_identity_views(layers: Layers) -> dict[str, str]:
@@ -21,14 +31,14 @@ def publish_identity_views(layers: Layers) -> dict[str, str]:
     views = privacy.identity_views(layers["silver_client_signup"], layers["silver_client_profile"])
     names = {layer: f"{layer}_client_identity" for layer in views}
     for layer, rows in views.items():
-        rows.createOrReplaceTempView(names[layer])
+        _publish(layers, names[layer], rows)
     return names
 
 
 def publish_all_views(layers: Layers) -> None:
     """Make every stored table, and the views above, available to ``spark.sql`` by name."""
     for table in layers.stored.tables:
-        layers[table].createOrReplaceTempView(table)
+        _publish(layers, table, layers[table])
     publish_activity_view(layers)
     publish_identity_views(layers)
 
