@@ -8,12 +8,14 @@ from pathlib import Path
 import pytest
 
 from clientmart.jobs import views
-from clientmart.operators.sieves import fingerprint, flagged, sieve_of
+from clientmart.operators.sieves import fingerprint, flagged, sieve_of, without_keys
 from clientmart.plans import silver
 from clientmart.plans.entities import PROFILE, TRADE
 from clientmart.queries.context import AS_OF, open_layers
 from clientmart.queries.index import QUERIES
 from clientmart.runtime import TASK_BYTES_SETTING, materialize, session_for_input, shuffle_partitions
+from clientmart.sources.layouts import Layout
+from clientmart.sources.tables import write_load
 from tests.support.compare import assert_same_rows
 
 
@@ -22,6 +24,25 @@ def counted_as_large(configure):
     configure({TASK_BYTES_SETTING: "4k"})
 
 
+@pytest.fixture
+def no_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+def rows_shuffled(rows):
+    """The number of rows in the largest shuffle of a frame that has been collected."""
+
+    def counts(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        below = [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size()))
+        for child in below:
+            yield from counts(child)
+
+    return max(counts(rows._jdf.queryExecution().executedPlan().executedPlan()), default=0)
+
+
 def test_shuffles_get_more_partitions_as_the_input_grows(spark):
     before = spark.conf.getAll
     assert session_for_input(spark, 2**20) is spark
@@ -69,3 +90,14 @@ def test_shuffling_only_doubtful_rows_gives_the_same_verdicts(spark, messy_dir,
 
 def test_silver_is_rebuilt_alike_from_large_tables(spark, messy_dir, messy, counted_as_large):
     assert_same_rows(QUERIES["silver_rebuild"](spark, str(messy_dir)), messy.rows("silver_rebuild"))
+
+
+@pytest.mark.parametrize("layout", [None, Layout("id", buckets=4)])
+def test_a_search_shuffles_only_rows_that_may_match(spark, tmp_path, counted_as_large, no_broadcasts, layout):
+    scan, keys = write_load(spark.range(5000), str(tmp_path), layout).table.scan(spark), spark.range(0, 6000, 100)
+    found, others = scan.having(keys), without_keys(scan.rows(), keys)
+    assert sorted(row.id for row in found.collect()) == list(range(0, 5000, 100))
+    assert sorted(row.id for row in others.collect()) == [number for number in range(5000) if number % 100]
+    assert 50 <= rows_shuffled(found) < 100
+    assert 50 <= rows_shuffled(others) < 100
+    assert scan.having(keys.selectExpr("int(id) AS id")).count() == 50
