@@ -41,9 +41,16 @@ class _Staged:
     known_clients: DataFrame | None
 
 
+def _enforce_sequence_gate(draft: Draft, run: Run, entities: Sequence[Entity]) -> None:
+    """The gate needs only bronze, so it comes before anything is written that it would keep from being published."""
+    if CHANGE in entities:
+        gates.enforce_sequence_gate(Layers(draft, run.settings).rows_read(CHANGE), run.settings)
+
+
 def rebuild(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> RowCounts:
     """Replace the entities' silver tables and their quarantine rows, verify the tables and log the findings."""
     entities = _with_dependents(draft, entities)
+    _enforce_sequence_gate(draft, run, entities)
     for entity in entities:
         draft.drop(entity.table)
         backlog.take_landing(draft, entity.source)
@@ -152,6 +159,7 @@ def update(draft: Draft, run: Run, entities: Sequence[Entity] = ENTITIES) -> Row
     if any(table not in draft for entity in entities for table in (entity.table, entity.staged_table)):
         return rebuild(draft, run, entities)
     landings = {entity: landing for entity in entities if (landing := backlog.take_landing(draft, entity.source))}
+    _enforce_sequence_gate(draft, run, list(landings))
     revisions, members = {}, _Membership()
     if SIGNUP in landings:
         revisions[SIGNUP] = _revise(draft, run, SIGNUP, landings[SIGNUP], members)
@@ -295,8 +303,6 @@ def _account(
 ) -> RowCounts:
     """Apply the gates, log the findings and store the metrics of the rows that were ``read``."""
     gates.enforce_strictness(newly_rejected, run.settings)
-    if CHANGE in read:
-        gates.enforce_sequence_gate(Layers(draft, run.settings).rows_read(CHANGE), run.settings)
 
     def log_findings() -> None:
         findings = [quality.rejection_findings(newly_rejected)]

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from clientmart.jobs import views
+from clientmart.jobs.runs import Run
+from clientmart.jobs.silver import rebuild
 from clientmart.operators.sieves import fingerprint, flagged, sieve_of, without_keys
+from clientmart.operators.validation import DataQualityError
 from clientmart.plans import silver
 from clientmart.plans.entities import PROFILE, TRADE
-from clientmart.queries.context import AS_OF, open_layers
+from clientmart.queries.context import AS_OF, open_layers, trial_warehouse
 from clientmart.queries.index import QUERIES
 from clientmart.runtime import TASK_BYTES_SETTING, materialize, session_for_input, shuffle_partitions
+from clientmart.sources.files import Folder
 from clientmart.sources.layouts import Layout
 from clientmart.sources.tables import write_load
 from tests.support.compare import assert_same_rows
@@ -101,3 +106,10 @@ def test_a_search_shuffles_only_rows_that_may_match(spark, tmp_path, counted_as_
     assert 50 <= rows_shuffled(found) < 100
     assert 50 <= rows_shuffled(others) < 100
     assert scan.having(keys.selectExpr("int(id) AS id")).count() == 50
+
+
+def test_the_sequence_gate_stops_a_rebuild_before_it_writes(spark, messy_dir):
+    warehouse, gated = trial_warehouse(spark, str(messy_dir)), replace(AS_OF, enforce_sequence_gate=True)
+    with pytest.raises(DataQualityError, match="repeats an lsn"), Run(warehouse, "gated", gated) as run:
+        run.stage("silver", rebuild)
+    assert not Folder(spark, warehouse.root).find("tables/*")
