@@ -11,6 +11,7 @@ import pytest
 from clientmart.jobs import views
 from clientmart.jobs.runs import Run
 from clientmart.jobs.silver import rebuild
+from clientmart.operators.changes import changed_keys
 from clientmart.operators.sieves import fingerprint, flagged, sieve_of, without_keys
 from clientmart.operators.validation import DataQualityError
 from clientmart.plans import silver
@@ -113,3 +114,12 @@ def test_the_sequence_gate_stops_a_rebuild_before_it_writes(spark, messy_dir):
     with pytest.raises(DataQualityError, match="repeats an lsn"), Run(warehouse, "gated", gated) as run:
         run.stage("silver", rebuild)
     assert not Folder(spark, warehouse.root).find("tables/*")
+
+
+def test_a_comparison_shuffles_only_rows_that_differ(spark, counted_as_large, no_broadcasts):
+    before = materialize(spark.range(5000).selectExpr("id", "'x' AS a", "string(NULL) AS b"))
+    swapped = ["IF(id = 7, NULL, 'x') AS a", "IF(id = 7, 'x', NULL) AS b"]
+    after = materialize(spark.range(1, 5001).selectExpr("id", *swapped))
+    changes = changed_keys(before, after, "id")
+    assert sorted(changes.collect()) == [("0", "removed", None), ("5000", "inserted", None), ("7", "updated", "a,b")]
+    assert rows_shuffled(changes) < 10
