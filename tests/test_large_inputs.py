@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from clientmart.jobs import views
+from clientmart.jobs import replicas, views
 from clientmart.jobs.runs import Run
 from clientmart.jobs.silver import rebuild
 from clientmart.operators.changes import changed_keys
@@ -16,7 +16,7 @@ from clientmart.operators.sieves import fingerprint, flagged, sieve_of, without_
 from clientmart.operators.validation import DataQualityError
 from clientmart.plans import silver
 from clientmart.plans.entities import PROFILE, TRADE
-from clientmart.queries.context import AS_OF, open_layers, trial_warehouse
+from clientmart.queries.context import AS_OF, empty_warehouse, open_layers, trial_warehouse
 from clientmart.queries.index import QUERIES
 from clientmart.runtime import TASK_BYTES_SETTING, materialize, session_for_input, shuffle_partitions
 from clientmart.sources.files import Folder
@@ -123,3 +123,16 @@ def test_a_comparison_shuffles_only_rows_that_differ(spark, counted_as_large, no
     changes = changed_keys(before, after, "id")
     assert sorted(changes.collect()) == [("0", "removed", None), ("5000", "inserted", None), ("7", "updated", "a,b")]
     assert rows_shuffled(changes) < 10
+
+
+def test_small_replicas_are_read_back_many_to_a_task(spark, messy_dir, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.minPartitionNum": 2})
+    trade = spark.read.parquet(f"{messy_dir}/{TRADE.source.table}.parquet").limit(1)
+    names = spark.range(40).selectExpr("concat('client_trade_', id, '.json') AS source_file_name")
+    warehouse = empty_warehouse(spark)
+    with warehouse.transaction() as draft:
+        draft.append(TRADE.source.table, trade.drop("source_file_name").crossJoin(names))
+        replicas.update(draft)
+    records = replicas.read_back(warehouse, TRADE.source).selectExpr("export_name", "spark_partition_id()").collect()
+    assert sorted(name for name, _ in records) == sorted(f"client_trade_{number}.csv" for number in range(40))
+    assert len({task for _, task in records}) <= 3
