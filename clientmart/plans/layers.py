@@ -13,7 +13,7 @@ from clientmart.operators.frames import union_all
 from clientmart.operators.joins import having_keys, lookup
 from clientmart.plans import curated, gold, quality, silver
 from clientmart.plans.entities import DEPOSIT, ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
-from clientmart.runtime import for_each
+from clientmart.runtime import for_each, is_large
 from clientmart.settings import Settings
 from clientmart.sources.registry import FILE_KEY, MANIFEST, WITHDRAWN_FILES
 from clientmart.sources.warehouse import Snapshot
@@ -34,6 +34,7 @@ class Layers:
         self._published = stored.tables.keys() - self._tables.keys()
         self._on_disk = set(self._published)
         self._at_hand = stored.tables.keys() | self._tables.keys()
+        self._doubts: dict[Entity, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -99,6 +100,13 @@ class Layers:
         """The clients with a signup, if the entity's checks ask for them."""
         return self["known_clients"] if entity.needs_known_client else None
 
+    def doubts(self, entity: Entity) -> DataFrame | None:
+        """For a large bronze table, the sieve of the rows whose fate may depend on other rows."""
+        if entity not in self._doubts and is_large(bronze := self[entity.source.table]):
+            sieve = silver.doubts_among(entity, silver.parsed(entity.source, bronze), self.known_clients_for(entity))
+            self._doubts[entity] = self.stored.hold(sieve)
+        return self._doubts.get(entity)
+
     def rejected(self, entity: Entity) -> DataFrame:
         """The entity's share of the quarantine."""
         staged = silver.staged(entity, self.rows_read(entity), self.settings)
@@ -119,7 +127,8 @@ def _known_clients(layers: Layers) -> DataFrame:
 
 
 def _silver_table(entity: Entity, layers: Layers) -> DataFrame:
-    return silver.accepted(entity, layers.rows_read(entity), layers.known_clients_for(entity), layers.settings)
+    known = layers.known_clients_for(entity)
+    return silver.accepted(entity, layers.rows_read(entity), known, layers.settings, layers.doubts(entity))
 
 
 def _contenders(entity: Entity, layers: Layers) -> DataFrame:

@@ -16,12 +16,14 @@ from clientmart.operators.sieves import fingerprint, flagged, sieve_of, without_
 from clientmart.operators.validation import DataQualityError
 from clientmart.plans import silver
 from clientmart.plans.entities import PROFILE, TRADE
+from clientmart.plans.layers import Layers
 from clientmart.queries.context import AS_OF, empty_warehouse, open_layers, trial_warehouse
 from clientmart.queries.index import QUERIES
 from clientmart.runtime import TASK_BYTES_SETTING, materialize, session_for_input, shuffle_partitions
 from clientmart.sources.files import Folder
 from clientmart.sources.layouts import Layout
 from clientmart.sources.tables import write_load
+from clientmart.sources.warehouse import Snapshot
 from tests.support.compare import assert_same_rows
 
 
@@ -35,6 +37,23 @@ def no_broadcasts(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture
+def mostly_valid_trades(spark, counted_as_large, no_broadcasts):
+    """Layers over 5,000 made-up trades: rows 0 to 2 share an id, row 10 has no known client and row 20 no date."""
+    trades = spark.range(5000, numPartitions=1).selectExpr(
+        "IF(id < 3, concat('T0', repeat(' ', int(id))), concat('T', id)) AS trade_id",
+        "IF(id = 10, 'stranger', concat('C', id % 20)) AS client_id",
+        "IF(id = 20, NULL, '2026-01-05') AS trade_date",
+        *(f"'1' AS {name}" for name in ("instrument", "volume_lots", "realized_pnl_usd")),
+        "'closed' AS status",
+        *(f"'a' AS {name}" for name in ("source_system", "source_file_name", "source_file_sha256")),
+        "TIMESTAMP '2026-01-06T00:00:00Z' AS load_timestamp",
+        "id AS source_row_number",
+    )
+    known = spark.range(20).selectExpr("concat('C', id) AS client_id")
+    return Layers(Snapshot(spark, {}), AS_OF, {TRADE.source.table: materialize(trades), "known_clients": known})
+
+
 def rows_shuffled(rows):
     """The number of rows in the largest shuffle of a frame that has been collected."""
 
@@ -136,3 +155,13 @@ def test_small_replicas_are_read_back_many_to_a_task(spark, messy_dir, configure
     records = replicas.read_back(warehouse, TRADE.source).selectExpr("export_name", "spark_partition_id()").collect()
     assert sorted(name for name, _ in records) == sorted(f"client_trade_{number}.csv" for number in range(40))
     assert len({task for _, task in records}) <= 3
+
+
+def test_silver_derived_from_bronze_shuffles_only_doubtful_rows(mostly_valid_trades):
+    accepted = mostly_valid_trades[TRADE.table]
+    assert sorted(row.source_row_number for row in accepted.collect()) == sorted({*range(5000)} - {1, 2, 10, 20})
+    assert rows_shuffled(accepted) < 50
+
+
+def test_rows_hash_alike_in_large_tables(spark, messy_dir, messy, counted_as_large):
+    assert_same_rows(QUERIES["silver_row_hashes"](spark, str(messy_dir)), messy.rows("silver_row_hashes"))
