@@ -110,7 +110,7 @@ class Layers:
     def rejected(self, entity: Entity) -> DataFrame:
         """The entity's share of the quarantine."""
         staged = silver.staged(entity, self.rows_read(entity), self.settings)
-        return silver.rejected_staged(entity, staged, self.known_clients_for(entity))
+        return silver.rejected_staged(entity, staged, self.known_clients_for(entity), self.doubts(entity))
 
     def warnings(self, entity: Entity) -> list[DataFrame]:
         """The entity's silver findings that aren't rejections."""

@@ -165,3 +165,9 @@ def test_silver_derived_from_bronze_shuffles_only_doubtful_rows(mostly_valid_tra
 
 def test_rows_hash_alike_in_large_tables(spark, messy_dir, messy, counted_as_large):
     assert_same_rows(QUERIES["silver_row_hashes"](spark, str(messy_dir)), messy.rows("silver_row_hashes"))
+
+
+def test_rejections_are_found_without_shuffling_valid_rows(mostly_valid_trades):
+    rejected = mostly_valid_trades.rejected(TRADE)
+    assert sorted(row.source_row_number for row in rejected.collect()) == [1, 2, 10, 20]
+    assert rows_shuffled(rejected) < 50
