@@ -27,16 +27,22 @@ def _accepted(layers: Layers, entity: Entity) -> DataFrame:
     return layers[entity.table].selectExpr(f"{entity.key} AS business_key", f"{row} AS {entity.name}")
 
 
-def _landed(layers: Layers, entity: Entity) -> DataFrame:
+def _landed(layers: Layers, entity: Entity, deleted: DataFrame) -> DataFrame:
+    """The bronze rows with ``is_unread`` and ``is_deleted``.
+
+    Both are looked up in lists of the exceptions. These are stored first, so that Spark knows that it can broadcast
+    them before it has shuffled the rows.
+    """
     bronze = layers[entity.source.table]
-    read = layers.readable(entity, bronze.select(*FILE_KEY).distinct()).selectExpr("*", "true AS is_read")
+    files = bronze.select(*FILE_KEY).distinct()
+    unread = layers.stored.hold(files.exceptAll(layers.readable(entity, files)).selectExpr("*", "true AS is_unread"))
     rows = bronze.selectExpr(
         f"'{entity.name}' AS entity_name",
         *ROW_KEY,
         f"{clean(entity.key)} AS business_key",
         f"{clean('client_id')} AS client_id",
     )
-    return lookup(rows, read, FILE_KEY)
+    return lookup(lookup(rows, unread, FILE_KEY), deleted, ["client_id"])
 
 
 def fact_row_lineage(layers: Layers) -> DataFrame:
@@ -47,7 +53,8 @@ def fact_row_lineage(layers: Layers) -> DataFrame:
     """
     baseline, vendor = DEPOSIT.name, VENDOR_DEPOSIT.name
     holders = _accepted(layers, DEPOSIT).join(_accepted(layers, VENDOR_DEPOSIT), "business_key", "full")
-    deposits = union_all(_landed(layers, entity) for entity in (DEPOSIT, VENDOR_DEPOSIT))
+    deleted = layers.stored.hold(layers["dim_client_current"].where("is_deleted = 1").select("client_id", "is_deleted"))
+    deposits = union_all(_landed(layers, entity, deleted) for entity in (DEPOSIT, VENDOR_DEPOSIT))
     rows = union_all(
         [
             lookup(deposits, holders, ["business_key"]).selectExpr(
@@ -55,29 +62,24 @@ def fact_row_lineage(layers: Layers) -> DataFrame:
                 f"IF(entity_name = '{baseline}', {baseline}, {vendor}) AS silver",
                 f"coalesce({baseline}, {vendor}).origin AS gold",
             ),
-            lookup(_landed(layers, TRADE), _accepted(layers, TRADE), ["business_key"]).selectExpr(
+            lookup(_landed(layers, TRADE, deleted), _accepted(layers, TRADE), ["business_key"]).selectExpr(
                 *deposits.columns, f"{TRADE.name} AS silver", f"{TRADE.name}.origin AS gold"
             ),
         ]
     )
     fate = {
-        "is_read IS NULL": "'unread'",
+        "is_unread": "'unread'",
         f"NOT silver.origin <=> {struct(ROW_KEY)}": "'quarantined'",
         "gold != silver.origin": "'shadowed'",
         "NOT silver.counts": "'status_excluded'",
         "is_deleted = 1": "'client_deleted'",
     }
-    deleted = layers["dim_client_current"].where("is_deleted = 1").select("client_id", "is_deleted")
-    return (
-        lookup(rows, deleted, ["client_id"])
-        .selectExpr("*", f"""{case(fate, "'counted'")} AS fate""")
-        .selectExpr(
-            "entity_name",
-            *ROW_KEY,
-            "business_key",
-            "client_id",
-            "fate",
-            *(f"gold.{name} AS {name.replace('source', 'gold')}" for name in ROW_KEY),
-            "IF(fate = 'counted', silver.amount, NULL) AS counted_usd",
-        )
+    return rows.selectExpr("*", f"""{case(fate, "'counted'")} AS fate""").selectExpr(
+        "entity_name",
+        *ROW_KEY,
+        "business_key",
+        "client_id",
+        "fate",
+        *(f"gold.{name} AS {name.replace('source', 'gold')}" for name in ROW_KEY),
+        "IF(fate = 'counted', silver.amount, NULL) AS counted_usd",
     )

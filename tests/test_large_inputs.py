@@ -17,6 +17,7 @@ from clientmart.operators.validation import DataQualityError
 from clientmart.plans import silver
 from clientmart.plans.entities import PROFILE, TRADE
 from clientmart.plans.layers import Layers
+from clientmart.plans.lineage import fact_row_lineage
 from clientmart.queries.context import AS_OF, empty_warehouse, open_layers, trial_warehouse
 from clientmart.queries.index import QUERIES
 from clientmart.runtime import TASK_BYTES_SETTING, materialize, session_for_input, shuffle_partitions
@@ -171,3 +172,9 @@ def test_rejections_are_found_without_shuffling_valid_rows(mostly_valid_trades):
     rejected = mostly_valid_trades.rejected(TRADE)
     assert sorted(row.source_row_number for row in rejected.collect()) == [1, 2, 10, 20]
     assert rows_shuffled(rejected) < 50
+
+
+def test_lineage_looks_up_stored_lists_of_unread_files_and_deleted_clients(spark, messy_dir, messy):
+    lineage = fact_row_lineage(open_layers(spark, str(messy_dir), AS_OF).keep("silver_client_signup"))
+    assert not any("bronze_client_profile" in file for file in lineage.inputFiles())
+    assert_same_rows(lineage, messy.rows("fact_row_lineage"))
