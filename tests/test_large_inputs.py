@@ -178,3 +178,10 @@ def test_lineage_looks_up_stored_lists_of_unread_files_and_deleted_clients(spark
     lineage = fact_row_lineage(open_layers(spark, str(messy_dir), AS_OF).keep("silver_client_signup"))
     assert not any("bronze_client_profile" in file for file in lineage.inputFiles())
     assert_same_rows(lineage, messy.rows("fact_row_lineage"))
+
+
+def test_a_clients_bronze_rows_are_found_without_shuffling_the_others(spark, mostly_valid_trades):
+    clients = spark.createDataFrame([("stranger",), ("nobody",)], "client_id STRING")
+    found = silver.rows_matching(mostly_valid_trades.rows_read(TRADE), clients)
+    assert [row.source_row_number for row in found.collect()] == [10]
+    assert rows_shuffled(found) < 50
