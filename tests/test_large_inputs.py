@@ -7,6 +7,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from clientmart.jobs import replicas, views
 from clientmart.jobs.runs import Run
@@ -77,6 +78,16 @@ def test_shuffles_get_more_partitions_as_the_input_grows(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_session_is_made_although_a_builder_changed_an_application_setting(spark, tmp_path):
+    setting = "spark.checkpoint.dir"
+    earlier = spark.conf.get(setting)
+    try:
+        changed = SparkSession.builder.config(setting, str(tmp_path)).getOrCreate()
+        assert shuffle_partitions(session_for_input(changed, 2**30)) == 128
+    finally:
+        SparkSession.builder.config(setting, earlier).getOrCreate()
+
+
 def test_a_large_write_leaves_no_shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
 
