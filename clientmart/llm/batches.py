@@ -46,6 +46,8 @@ def map_slices(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, column, size):
             yield pa.RecordBatch.from_pydict(compute(part), result_schema)
+            # Workers outlive their task, and Arrow would keep what it has freed from all later stages.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -3,7 +3,7 @@
 A word is merged with a segment tree over the ranks of its adjacent pairs. The root holds the leftmost pair of the
 lowest rank, and a merge changes three leaves, so a word of n bytes takes n log n steps.
 
-A task reduces a few megabytes of text to its distinct words, advances all their trees together with array
+A task reduces a megabyte of text at a time to its distinct words, advances all their trees together with array
 operations, and gathers the documents' ids from the result. Nothing is shuffled.
 """
 
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from clientmart.llm.batches import Columns, map_slices, offsets_of
 
-_SLICE_BYTES = 6_000_000
+# Words, ids and decoded tokens take about thirty times the text that they come from.
+_SLICE_BYTES = 1_000_000
 _LEAVES_AT_ONCE = 1 << 16
 _GONE = -1
 

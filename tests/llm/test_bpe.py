@@ -80,3 +80,16 @@ def test_the_query_equals_the_library(spark, generated_dir):
         for doc, each in zip(docs, library.encode_batch([doc["text"] for doc in docs]), strict=True)
     ]
     assert sorted(map(tuple, queries.token_digests(spark, str(generated_dir)).collect())) == sorted(expected)
+
+
+def test_a_large_partition_is_encoded_whole_but_little_at_a_time(spark):
+    class Measuring:
+        """Gives each text one id: the bytes of text that were encoded along with it."""
+
+        def encode(self, texts):
+            return pa.array([[sum(map(len, texts.to_pylist()))]] * len(texts), pa.list_(pa.int32()))
+
+    docs = spark.range(800, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    rows = bpe.encode(docs, Measuring()).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(800))
+    assert max(row.token_ids[0] for row in rows) <= 2**20
