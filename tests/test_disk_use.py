@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 from pathlib import Path
 
 import pytest
 
+from clientmart.jobs import exports, upkeep
+from clientmart.jobs.curated import ACTIVITY
+from clientmart.queries.context import AS_OF, empty_warehouse
 from clientmart.runtime import TASK_BYTES_SETTING, materialize
 from clientmart.sources.layouts import Layout
 from clientmart.sources.tables import write_load
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -21,6 +27,19 @@ def shuffle_files(spark):
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
+def activity(spark, note, count=3):
+    return spark.range(count, numPartitions=1).selectExpr("concat('C', id) AS client_id", f"'{note}' AS note")
+
+
+def publish(warehouse, rows):
+    with warehouse.transaction() as draft:
+        draft.replace(ACTIVITY, rows)
+
+
+def stored(warehouse, pattern):
+    return list(Path(warehouse.root.removeprefix("file:")).glob(pattern))
+
+
 def test_large_input_is_written_into_few_buckets_without_a_shuffle(spark, tmp_path, counted_as_large):
     rows, before = materialize(spark.range(5000, numPartitions=2)), shuffle_files(spark)
     scan = write_load(rows, str(tmp_path), Layout("id", buckets=4)).table.scan(spark)
@@ -28,3 +47,19 @@ def test_large_input_is_written_into_few_buckets_without_a_shuffle(spark, tmp_pa
     assert sorted(row.id for row in scan.rows().collect()) == list(range(5000))
     assert scan.partitioned.where("id_bucket != pmod(hash(id), 4)").isEmpty()
     assert Layout("id", buckets=64).needs_shuffle(rows, None)
+
+
+@pytest.mark.parametrize(
+    ("chosen", "suffix", "opened"), [({}, "csv.gz", gzip.open), ({exports.COMPRESSION_SETTING: "none"}, "csv", open)]
+)
+def test_a_large_export_is_gzipped_unless_told_otherwise(spark, configure, counted_as_large, chosen, suffix, opened):
+    configure(chosen)
+    warehouse, rows = empty_warehouse(spark), activity(spark, 'é, "a"\nb', 2000)
+    publish(warehouse, rows)
+    upkeep.export_layers(spark, warehouse.root, AS_OF)
+    records = []
+    for part in stored(warehouse, f"exports/curated/**/part-*.{suffix}"):
+        with opened(part, "rt", encoding="utf-8", newline="") as lines:
+            records += [(record["client_id"], record["note"]) for record in csv.DictReader(lines)]
+    assert sorted(records) == sorted(rows.collect())
+    assert_same_rows(exports.read_export(spark, warehouse.root, ACTIVITY, rows.schema), rows)
