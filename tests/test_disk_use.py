@@ -14,6 +14,7 @@ from clientmart.queries.context import AS_OF, empty_warehouse
 from clientmart.runtime import TASK_BYTES_SETTING, materialize
 from clientmart.sources.layouts import Layout
 from clientmart.sources.tables import write_load
+from clientmart.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 
 
@@ -63,3 +64,23 @@ def test_a_large_export_is_gzipped_unless_told_otherwise(spark, configure, count
             records += [(record["client_id"], record["note"]) for record in csv.DictReader(lines)]
     assert sorted(records) == sorted(rows.collect())
     assert_same_rows(exports.read_export(spark, warehouse.root, ACTIVITY, rows.schema), rows)
+
+
+def test_only_a_warehouse_without_history_frees_superseded_loads(spark):
+    usual, frugal = empty_warehouse(spark), empty_warehouse(spark, keeps_history=False)
+    publish(usual, activity(spark, "first"))
+    earlier = usual.snapshot()
+    frugal.adopt(earlier.tables)
+    for warehouse, note in ((usual, "second"), (frugal, "second"), (frugal, "third")):
+        publish(Warehouse(spark, warehouse.root), activity(spark, note))
+    assert [len(stored(warehouse, "tables/*/*")) for warehouse in (usual, frugal)] == [2, 1]
+    assert_same_rows(earlier.read(ACTIVITY), activity(spark, "first"))
+    assert_same_rows(frugal.read(ACTIVITY), activity(spark, "third"))
+
+
+def test_a_load_stays_while_one_of_its_partitions_counts(spark):
+    warehouse, change = empty_warehouse(spark, keeps_history=False), activity(spark, "new", 1)
+    publish(warehouse, activity(spark, "old", 40))
+    with warehouse.transaction() as draft:
+        draft.upsert(ACTIVITY, change, ["client_id"])
+    assert_same_rows(warehouse.read(ACTIVITY), activity(spark, "old", 40).where("client_id != 'C0'").union(change))
