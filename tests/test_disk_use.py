@@ -84,3 +84,14 @@ def test_a_load_stays_while_one_of_its_partitions_counts(spark):
     with warehouse.transaction() as draft:
         draft.upsert(ACTIVITY, change, ["client_id"])
     assert_same_rows(warehouse.read(ACTIVITY), activity(spark, "old", 40).where("client_id != 'C0'").union(change))
+
+
+def test_without_history_a_failed_transaction_leaves_nothing_behind(spark):
+    warehouse = empty_warehouse(spark, keeps_history=False)
+    publish(warehouse, activity(spark, "published"))
+    before = stored(warehouse, "tables/*/*")
+    with pytest.raises(InterruptedError), warehouse.transaction() as draft:
+        draft.replace(ACTIVITY, activity(spark, "unpublished"))
+        raise InterruptedError
+    assert stored(warehouse, "tables/*/*") == before
+    assert_same_rows(warehouse.read(ACTIVITY), activity(spark, "published"))
