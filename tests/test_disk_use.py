@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from clientmart.jobs import exports, upkeep
+from clientmart.jobs import exports, serving, upkeep
 from clientmart.jobs.curated import ACTIVITY
-from clientmart.queries.context import AS_OF, empty_warehouse
+from clientmart.queries.context import AS_OF, empty_warehouse, served_for_a_trial
 from clientmart.runtime import TASK_BYTES_SETTING, materialize
 from clientmart.sources.layouts import Layout
 from clientmart.sources.tables import write_load
@@ -95,3 +95,20 @@ def test_without_history_a_failed_transaction_leaves_nothing_behind(spark):
         raise InterruptedError
     assert stored(warehouse, "tables/*/*") == before
     assert_same_rows(warehouse.read(ACTIVITY), activity(spark, "published"))
+
+
+def test_what_is_served_is_freed_only_once_its_successor_is_served(spark):
+    warehouse = empty_warehouse(spark, keeps_history=False)
+    old, new = activity(spark, "old"), activity(spark, "new")
+    publish(warehouse, old)
+    with served_for_a_trial(spark, warehouse.root, AS_OF) as database:
+
+        def assert_served(rows):
+            assert_same_rows(spark.table(f"{database}.{ACTIVITY}"), rows)
+            assert_same_rows(exports.read_export(spark, warehouse.root, ACTIVITY, rows.schema), rows)
+
+        publish(warehouse, new)
+        assert_served(old)
+        serving.serve(spark, warehouse.root, database, AS_OF)
+        assert_served(new)
+    assert len(stored(warehouse, "tables/*/*")) == len(stored(warehouse, "exports/curated/*/*")) == 1
