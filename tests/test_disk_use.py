@@ -8,11 +8,14 @@ from pathlib import Path
 
 import pytest
 
-from clientmart.jobs import exports, serving, upkeep
+from clientmart.jobs import bronze, exports, serving, upkeep
 from clientmart.jobs.curated import ACTIVITY
+from clientmart.jobs.runs import Run
 from clientmart.queries.context import AS_OF, empty_warehouse, served_for_a_trial
 from clientmart.runtime import TASK_BYTES_SETTING, materialize
+from clientmart.sources.inbox import read_deliveries
 from clientmart.sources.layouts import Layout
+from clientmart.sources.registry import CHANGE_LOG
 from clientmart.sources.tables import write_load
 from clientmart.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
@@ -112,3 +115,20 @@ def test_what_is_served_is_freed_only_once_its_successor_is_served(spark):
         serving.serve(spark, warehouse.root, database, AS_OF)
         assert_served(new)
     assert len(stored(warehouse, "tables/*/*")) == len(stored(warehouse, "exports/curated/*/*")) == 1
+
+
+def test_a_large_inbox_lands_in_an_empty_warehouse_as_large_input(spark, tmp_path, configure):
+    configure({TASK_BYTES_SETTING: "4k"})
+    inbox, warehouse = str(tmp_path / "inbox.parquet"), empty_warehouse(spark)
+    # Made-up events, whose hashed ids keep the inbox from compressing away.
+    events = spark.range(600).selectExpr("to_json(struct(id AS lsn, sha2(string(id), 256) AS client_id)) AS line")
+    events.selectExpr(
+        "1L AS delivery_id",
+        "'client_profile_cdc_1.jsonl' AS file_name",
+        "TIMESTAMP '2026-01-06T00:00:00Z' AS arrived_at",
+        "concat_ws(char(10), collect_list(line)) AS content",
+    ).write.parquet(inbox)
+    with Run(warehouse, "land", AS_OF) as run:
+        run.stage("bronze", bronze.land, read_deliveries(spark, inbox))
+    assert sorted(int(row.lsn) for row in warehouse.read(CHANGE_LOG.table).collect()) == list(range(600))
+    assert {part.suffixes[-2] for part in stored(warehouse, f"tables/{CHANGE_LOG.table}/**/part-*")} == {".zstd"}
