@@ -11,13 +11,14 @@ import pytest
 from clientmart.jobs import bronze, exports, serving, upkeep
 from clientmart.jobs.curated import ACTIVITY
 from clientmart.jobs.runs import Run
+from clientmart.plans.entities import DEPOSIT, TRADE
 from clientmart.queries.context import AS_OF, empty_warehouse, served_for_a_trial
 from clientmart.runtime import TASK_BYTES_SETTING, materialize
 from clientmart.sources.inbox import read_deliveries
 from clientmart.sources.layouts import Layout
 from clientmart.sources.registry import CHANGE_LOG
 from clientmart.sources.tables import write_load
-from clientmart.sources.warehouse import Warehouse
+from clientmart.sources.warehouse import Draft, Warehouse
 from tests.support.compare import assert_same_rows
 
 
@@ -53,6 +54,36 @@ def test_large_input_is_written_into_few_buckets_without_a_shuffle(spark, tmp_pa
     assert Layout("id", buckets=64).needs_shuffle(rows, None)
 
 
+def test_a_large_repair_merges_few_tables_at_a_time_in_steps_that_it_frees(
+    spark, warehouse, counted_as_large, monkeypatch
+):
+    sound, tables = warehouse.snapshot(), [TRADE.table, DEPOSIT.table, "fact_trade", "fact_deposit", ACTIVITY]
+    with warehouse.transaction() as draft:
+        draft.replace(TRADE.table, draft.read(TRADE.table).where("client_id != 'C1'"))
+        deposits = draft.read(DEPOSIT.table)
+        draft.replace(DEPOSIT.table, deposits.union(deposits.where("client_id = 'C1'")))
+    exchange, running, most_running, inputs, left_over = Draft.exchange, set(), [], {}, []
+
+    def watched(draft, table, found, rows, key):
+        if table == "fact_trade":
+            left_over.extend(file for file in inputs[TRADE.table][1] if Path(file.removeprefix("file://")).exists())
+        plans = {side._jdf.queryExecution().optimizedPlan().nodeName() for side in (found, rows)}
+        inputs[table] = plans, [*found.inputFiles(), *rows.inputFiles()]
+        running.add(table)
+        most_running.append(len(running))
+        merged = exchange(draft, table, found, rows, key)
+        running.remove(table)
+        return merged
+
+    monkeypatch.setattr(Draft, "exchange", watched)
+    upkeep.repair_clients(spark, warehouse.root, spark.sql("SELECT 'C1' AS client_id"), AS_OF)
+    assert inputs[TRADE.table][0] == {"LogicalRelation"}
+    assert max(most_running) <= 2
+    assert not left_over
+    for table in tables:
+        assert_same_rows(warehouse.read(table), sound.read(table))
+
+
 @pytest.mark.parametrize(
     ("chosen", "suffix", "opened"), [({}, "csv.gz", gzip.open), ({exports.COMPRESSION_SETTING: "none"}, "csv", open)]
 )
