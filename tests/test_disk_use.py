@@ -54,6 +54,17 @@ def test_large_input_is_written_into_few_buckets_without_a_shuffle(spark, tmp_pa
     assert Layout("id", buckets=64).needs_shuffle(rows, None)
 
 
+def test_large_input_is_written_into_few_periods_without_a_shuffle(spark, tmp_path, counted_as_large):
+    days = spark.range(5000, numPartitions=2).selectExpr("id", "date_add(DATE '2026-01-01', int(id % 90)) AS day")
+    rows, by_month = materialize(days), Layout("day", period="month")
+    assert not by_month.needs_shuffle(rows, None)
+    assert Layout("day", period="day").needs_shuffle(rows, None)
+    scan = write_load(rows, str(tmp_path), by_month).table.scan(spark)
+    assert_same_rows(scan.rows(), rows)
+    months = scan.partitioned.groupBy("day_month").agg({"day": "max"}).collect()
+    assert sorted((month, last.day) for month, last in months) == [(20260101, 31), (20260201, 28), (20260301, 31)]
+
+
 def test_a_large_repair_merges_few_tables_at_a_time_in_steps_that_it_frees(
     spark, warehouse, counted_as_large, monkeypatch
 ):
