@@ -81,7 +81,8 @@ def _build_clients(build: _Build) -> RowCounts:
 def _build_deposits(build: _Build) -> RowCounts:
     """Vendor deposits are read, and counted as read, twice: into the facts and into the reconciliation."""
     draft, run, layers = build.draft, build.run, build.layers.keep(DEPOSIT.table, VENDOR_DEPOSIT.table)
-    findings = quality.shared_deposit_id_findings(layers[DEPOSIT.table], layers[VENDOR_DEPOSIT.table])
+    repeats = layers.deposit_repeats()
+    findings = quality.shared_deposit_id_findings(layers[DEPOSIT.table], layers[VENDOR_DEPOSIT.table], repeats)
     steps = [partial(build.store, "fact_deposit"), partial(run.log_findings, draft, findings)]
     facts, shared = concurrently(draft.spark, steps)
     if run.settings.strict:

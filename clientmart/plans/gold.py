@@ -12,6 +12,7 @@ from clientmart.functions.sql import case, literal, named
 from clientmart.functions.text import or_unknown
 from clientmart.operators.history import build_history, latest_state
 from clientmart.operators.ranking import first_per_key
+from clientmart.operators.sieves import caught, fingerprint, missed
 from clientmart.settings import Settings
 from clientmart.sources.registry import BASELINE_DEPOSITS, LANDING_ORDER, VENDOR_DEPOSITS
 
@@ -90,14 +91,20 @@ def as_deposit_facts(deposits: DataFrame, source_system: str) -> DataFrame:
     )
 
 
-def fact_deposit(baseline: DataFrame, vendor: DataFrame) -> DataFrame:
+def fact_deposit(baseline: DataFrame, vendor: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
     """One row per deposit id of either source. Where both hold an id, the firm's own record is kept.
 
-    Within a source the first row wins, so the inputs need not be de-duplicated yet.
+    Within a source the first row wins, so the inputs need not be de-duplicated yet. Given a sieve of the ``repeats``
+    among all their ids, only the rows that it catches are shuffled.
     """
     both = as_deposit_facts(baseline, BASELINE_DEPOSITS.system).union(as_deposit_facts(vendor, VENDOR_DEPOSITS.system))
     order = [f"source_system = '{VENDOR_DEPOSITS.system}'", *LANDING_ORDER]
-    return first_per_key(both, ["deposit_id"], order).drop("source_row_number", "load_timestamp", "source_file_sha256")
+    if repeats is None:
+        facts = first_per_key(both, ["deposit_id"], order)
+    else:
+        number = fingerprint("deposit_id")
+        facts = missed(both, repeats, number).union(first_per_key(caught(both, repeats, number), ["deposit_id"], order))
+    return facts.drop("source_row_number", "load_timestamp", "source_file_sha256")
 
 
 def vendor_reconciliation(vendor: DataFrame, deposits: DataFrame) -> DataFrame:

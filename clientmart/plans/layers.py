@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from clientmart.functions.sql import literal
 from clientmart.operators.frames import union_all
 from clientmart.operators.joins import having_keys, lookup
+from clientmart.operators.sieves import repeated_fingerprints, sieve_of
 from clientmart.plans import curated, gold, quality, silver
 from clientmart.plans.entities import DEPOSIT, ENTITIES, SIGNUP, VENDOR_DEPOSIT, Entity
 from clientmart.runtime import for_each, is_large
@@ -35,6 +36,9 @@ class Layers:
         self._on_disk = set(self._published)
         self._at_hand = stored.tables.keys() | self._tables.keys()
         self._doubts: dict[Entity, DataFrame] = {}
+        self._strangers: dict[Entity, DataFrame] = {}
+        self._unread_files: DataFrame | None = None
+        self._deposit_repeats: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -81,8 +85,16 @@ class Layers:
         return self
 
     def rows_read(self, entity: Entity) -> DataFrame:
-        """The bronze rows that silver judges."""
-        return self.readable(entity, self[entity.source.table])
+        """The bronze rows that silver judges.
+
+        The readable vendor files of a large table are too many to broadcast, so the others are found and left out.
+        """
+        bronze = self[entity.source.table]
+        if entity is not VENDOR_DEPOSIT or not is_large(bronze):
+            return self.readable(entity, bronze)
+        if self._unread_files is None:
+            self._unread_files = self.stored.hold(silver.unread_vendor_files(bronze, self["vendor_headers"]))
+        return silver.without_files(bronze, self._unread_files)
 
     def without_withdrawn(self, rows: DataFrame) -> DataFrame:
         """Those of the given rows whose file version hasn't been withdrawn."""
@@ -100,13 +112,31 @@ class Layers:
         """The clients with a signup, if the entity's checks ask for them."""
         return self["known_clients"] if entity.needs_known_client else None
 
+    def strangers(self, entity: Entity) -> DataFrame | None:
+        """For a large bronze table, its clients without a signup, if the entity's checks ask for one."""
+        bronze = self[entity.source.table]
+        if entity.needs_known_client and entity not in self._strangers and is_large(bronze):
+            clients = silver.strangers_among(silver.parsed(entity.source, bronze), self["known_clients"])
+            self._strangers[entity] = self.stored.hold(clients)
+        return self._strangers.get(entity)
+
     def doubts(self, entity: Entity) -> DataFrame | None:
         """For a large bronze table, the sieve of the rows whose fate may depend on other rows."""
         if entity not in self._doubts and is_large(bronze := self[entity.source.table]):
-            sieve = silver.doubts_among(entity, silver.parsed(entity.source, bronze), self.known_clients_for(entity))
-            self._doubts[entity] = self.stored.hold(sieve)
+            rows, known = silver.parsed(entity.source, bronze), self.known_clients_for(entity)
+            self._doubts[entity] = self.stored.hold(silver.doubts_among(entity, rows, known, self.strangers(entity)))
         return self._doubts.get(entity)
 
+    def deposit_repeats(self) -> DataFrame | None:
+        """For large deposit tables, which are then kept, the sieve of the ids that occur more than once among both."""
+        deposits = (DEPOSIT, VENDOR_DEPOSIT)
+        inputs = (self[entity.table if self.has(entity.table) else entity.source.table] for entity in deposits)
+        if self._deposit_repeats is None and any(map(is_large, inputs)):
+            self.keep(*(entity.table for entity in deposits))
+            ids = union_all(self[entity.table].select("deposit_id") for entity in deposits)
+            self._deposit_repeats = self.stored.hold(sieve_of(repeated_fingerprints(ids, "deposit_id")))
+        return self._deposit_repeats
+
     def rejected(self, entity: Entity) -> DataFrame:
         """The entity's share of the quarantine."""
         staged = silver.staged(entity, self.rows_read(entity), self.settings)
@@ -127,8 +157,8 @@ def _known_clients(layers: Layers) -> DataFrame:
 
 
 def _silver_table(entity: Entity, layers: Layers) -> DataFrame:
-    known = layers.known_clients_for(entity)
-    return silver.accepted(entity, layers.rows_read(entity), known, layers.settings, layers.doubts(entity))
+    rows, known = layers.rows_read(entity), layers.known_clients_for(entity)
+    return silver.accepted(entity, rows, known, layers.settings, layers.doubts(entity), layers.strangers(entity))
 
 
 def _contenders(entity: Entity, layers: Layers) -> DataFrame:
@@ -139,6 +169,12 @@ def _contenders(entity: Entity, layers: Layers) -> DataFrame:
     return silver.standardized(entity, candidates, layers.settings)
 
 
+def _fact_deposit(layers: Layers) -> DataFrame:
+    """The repeats come first, so that the tables which are kept to find them are not derived again."""
+    repeats = layers.deposit_repeats()
+    return gold.fact_deposit(_contenders(DEPOSIT, layers), _contenders(VENDOR_DEPOSIT, layers), repeats)
+
+
 def _client_activity(layers: Layers) -> DataFrame:
     """Every input that has to be derived asks for the signups, so these are judged once beforehand."""
     if not all(map(layers.has, curated.ACTIVITY_INPUTS)):
@@ -175,7 +211,7 @@ _DEFINITIONS: dict[str, Callable[[Layers], DataFrame]] = {
         t["client_base_state"], t["silver_client_cdc"], t.settings.carry_balance
     ),
     "fact_signup": lambda t: gold.fact_signup(t["silver_client_signup"]),
-    "fact_deposit": lambda t: gold.fact_deposit(_contenders(DEPOSIT, t), _contenders(VENDOR_DEPOSIT, t)),
+    "fact_deposit": _fact_deposit,
     "fact_trade": lambda t: gold.fact_trade(t["silver_client_trade"]),
     "fact_vendor_deposit_reconciliation": lambda t: gold.vendor_reconciliation(
         t["silver_vendor_deposit"], t["fact_deposit"]
